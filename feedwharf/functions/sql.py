@@ -1,0 +1,38 @@
+"""Quoting and small building blocks for Spark SQL text."""
+
+import re
+import string
+from collections.abc import Iterable
+from datetime import datetime
+
+
+def literal(text: str) -> str:
+    """A string constant that stands for exactly ``text``."""
+    return "'" + re.sub(r"['\\]|(?<=\$)\{", r"\\\g<0>", text) + "'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    return ", ".join(map(literal, texts))
+
+
+def timestamp_literal(moment: datetime) -> str:
+    return f"TIMESTAMP '{moment.isoformat(sep=' ')}'"
+
+
+def identifier(name: str) -> str:
+    """A column, table or database name that may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def identifiers(names: Iterable[str]) -> str:
+    return ", ".join(map(identifier, names))
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the regular expression is found in ``text``."""
+    return f"({text} RLIKE {literal(pattern)})"
+
+
+def ascii_lower(text: str) -> str:
+    """Lower-case A to Z only, so that no look-alike letter turns into an ASCII one."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
