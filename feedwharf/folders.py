@@ -2,6 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+# On mounted storage Hadoop keeps a hidden checksum file beside every file, which doubles the files of a table with
+# many small partitions. Parquet pages carry checksums of their own.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Folder:
     """A path, resolved with the session's Hadoop configuration."""

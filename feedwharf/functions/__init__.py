@@ -1,5 +1 @@
-"""Scalar expressions.
-
-Most functions here take and return Spark SQL text, ready for ``selectExpr``, ``where`` and ``expr``. A load
-builds hundreds of such expressions, and text is far cheaper to assemble than as many ``Column`` objects.
-"""
+"""Column expressions for keys, delimited text, typed values and read conditions."""

@@ -12,7 +12,10 @@ import codecs
 import re
 from collections.abc import Iterable, Iterator
 
-from feedwharf.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from feedwharf.functions.columns import ColumnOrName
 
 DEFAULT_DELIMITER = "|"
 BYTE_ORDER_MARK = "\ufeff"
@@ -29,51 +32,50 @@ FIELD = rf'(?s)((?:"{_QUOTED_TEXT}")?+.*?)<D>'
 WHOLE_RECORDS = rf'(?:(?:[^"\n]++|{_QUOTED_FIELD}|(?!{_FIELD_START})")*+\n)*+'
 
 
-def delimiter_or_default(configured: str) -> str:
-    return f"CASE WHEN {configured} <> '' THEN {configured} ELSE {literal(DEFAULT_DELIMITER)} END"
+def delimiter_or_default(configured: Column) -> Column:
+    """The configured delimiter, or the default where it is null or empty."""
+    return F.when(configured != "", configured).otherwise(DEFAULT_DELIMITER)
 
 
-def delimiter_pattern(delimiter: str) -> str:
+def delimiter_pattern(delimiter: ColumnOrName) -> Column:
     """The delimiter as a regular expression that matches only itself."""
-    return "regexp_replace({}, '[^A-Za-z0-9]', {})".format(delimiter, literal(r"\\$0"))
+    return F.regexp_replace(delimiter, "[^A-Za-z0-9]", r"\\$0")
 
 
-def without_byte_order_mark(text: str) -> str:
-    return f"CASE WHEN startswith({text}, {literal(BYTE_ORDER_MARK)}) THEN substring({text}, 2) ELSE {text} END"
+def without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def record_lines(text: str, delimiter: str) -> str:
-    """The header and the records of a text, each still one string."""
-    return f"regexp_extract_all({text}, {_filled(RECORD, delimiter_pattern(delimiter))}, 0)"
+def record_lines(text: ColumnOrName, pattern: Column) -> Column:
+    """The header and the records of a text, each still one string. ``pattern`` is the ``delimiter_pattern``."""
+    return F.regexp_extract_all(text, _for_delimiter(RECORD, pattern), 0)
 
 
-def header_line(text: str, delimiter: str) -> str:
-    """The first line that is not empty; the empty string if there is none."""
-    return f"regexp_extract({text}, {_filled(RECORD, delimiter_pattern(delimiter))}, 0)"
+def header_line(text: ColumnOrName, pattern: Column) -> Column:
+    """The first line that is not empty; null if there is none."""
+    return F.regexp_substr(text, _for_delimiter(RECORD, pattern))
 
 
-def record_count(text: str, delimiter: str) -> str:
+def record_count(text: ColumnOrName, pattern: Column) -> Column:
     """The number of records below the header."""
-    return f"greatest(size({record_lines(text, delimiter)}) - 1L, 0L)"
+    return F.greatest(F.size(record_lines(text, pattern)) - 1, F.lit(0)).cast("bigint")
 
 
-def fields(line: str, delimiter: str, pattern: str) -> str:
-    """A record's fields, unquoted. ``pattern`` is the ``delimiter_pattern``, worked out once per file."""
-    spelled = f"regexp_extract_all(concat({line}, {delimiter}), {_filled(FIELD, pattern)}, 1)"
-    inner = "regexp_replace(field, {}, '$1')".format(literal(rf'^"({_QUOTED_TEXT})"'))
-    unquoted = f"""transform({spelled}, field -> if(startswith(field, '"'), replace({inner}, '""', '"'), field))"""
-    return f"""CASE WHEN contains({line}, '"') THEN {unquoted} ELSE split({line}, {pattern}, -1) END"""
+def fields(line: Column, delimiter: Column, pattern: Column) -> Column:
+    """A record's fields, unquoted. Most records hold no quote and are simply split."""
 
+    def unquote(field: Column) -> Column:
+        inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"', "$1")
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-def field_at(values: str, index: int | str) -> str:
-    """The field at an index from 0; null if it is empty or the record is too short."""
-    return f"CASE WHEN get({values}, {index}) <> '' THEN get({values}, {index}) END"
+    spelled = F.regexp_extract_all(F.concat(line, delimiter), _for_delimiter(FIELD, pattern), 1)
+    return F.when(line.contains('"'), F.transform(spelled, unquote)).otherwise(F.split(line, pattern))
 
 
 def cut_blocks(chunks: Iterable[bytes], delimiter: str) -> Iterator[str]:
     """Decode a file's bytes into blocks of whole records, about one per chunk. The first block holds the header.
 
-    This runs inside tasks and lets a file of any size be parsed by many tasks.
+    This runs inside the task that reads the file, and lets a file of any size be parsed by many tasks.
     """
     record, whole_records = _compiled(RECORD, delimiter), _compiled(WHOLE_RECORDS, delimiter)
     pieces = codecs.iterdecode(chunks, "utf-8", errors="replace")
@@ -95,8 +97,8 @@ def count_records(chunks: Iterable[bytes], delimiter: str) -> int:
     return max(sum(len(record.findall(block)) for block in cut_blocks(chunks, delimiter)) - 1, 0)
 
 
-def _filled(template: str, pattern: str) -> str:
-    return f"replace({literal(template)}, '<D>', {pattern})"
+def _for_delimiter(template: str, pattern: Column) -> Column:
+    return F.replace(F.lit(template), F.lit("<D>"), pattern)
 
 
 def _compiled(template: str, delimiter: str) -> re.Pattern:

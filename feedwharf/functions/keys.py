@@ -2,13 +2,20 @@
 
 Raw keys look like ``<database>/<feed>/ingest_ds=<yyyyMMdd>/ingest_ts=<HHmmss>/<file>``. The pair of day and time
 is the key's *stamp*. Both halves stay text, so leading zeros survive and stamps order as their keys do.
+
+Staged keys look like ``staging/<source>/business_date=<yyyyMMdd>/<yyyyMMdd><table>.csv``.
 """
 
+import re
 from collections.abc import Iterable
 
-from feedwharf.functions.sql import ascii_lower, literal, literals, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from feedwharf.functions.columns import ColumnOrName, ascii_lower, matches
 
-# A calendar day as yyyyMMdd: the days that every year has, or 29 February of a leap year.
+# A calendar day as yyyyMMdd: the days that every year has, or 29 February of a leap year. A pattern rejects a bad
+# day much faster than a date parser does, which pays for an exception.
 _MONTH_AND_DAY = r"(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
 _LEAP_YEAR = r"[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
 REAL_DAY = rf"(?!0000)(?:[0-9]{{4}}(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})0229)"
@@ -17,81 +24,100 @@ RAW_KEY = rf"^[^/]++/[^/]++/ingest_ds={REAL_DAY}/ingest_ts=[0-9]{{6}}/"
 DATED_CSV_NAME = r"[0-9]{8}(?=\w+\.csv)"
 
 
-def is_real_day(text: str) -> str:
+def is_real_day(text: ColumnOrName) -> Column:
+    """Whether the text is a calendar day spelled ``yyyyMMdd``."""
     return matches(text, rf"^{REAL_DAY}\z")
 
 
-def dashed(day: str) -> str:
+def dashed(day: ColumnOrName) -> Column:
     """The first eight characters as ``dddd-dd-dd``."""
-    return f"concat(substring({day}, 1, 4), '-', substring({day}, 5, 2), '-', substring({day}, 7, 2))"
+    dash = F.lit("-")
+    return F.concat(F.substring(day, 1, 4), dash, F.substring(day, 5, 2), dash, F.substring(day, 7, 2))
 
 
-def as_date(day: str) -> str:
+def as_date(day: ColumnOrName) -> Column:
     """``yyyyMMdd`` as a date, or null if it is no calendar day."""
-    return f"CASE WHEN {is_real_day(day)} THEN try_cast({dashed(day)} AS date) END"
+    return F.when(is_real_day(day), dashed(day).try_cast("date"))
 
 
-def as_day(date: str) -> str:
-    return f"date_format({date}, 'yyyyMMdd')"
+def as_day(date: ColumnOrName) -> Column:
+    """A date or time as ``yyyyMMdd``."""
+    return F.date_format(date, "yyyyMMdd")
 
 
-def segment(key: str, number: int) -> str:
+def segment(key: ColumnOrName, number: int) -> Column:
     """A key's segment, counted from 1; empty if the key has fewer."""
-    return f"split_part({key}, '/', {number})"
+    return F.split_part(key, F.lit("/"), F.lit(number))
 
 
-def file_name(key: str) -> str:
-    return f"substring_index({key}, '/', -1)"
+def file_name(key: ColumnOrName) -> Column:
+    """The text after a key's last ``/``."""
+    return F.substring_index(key, "/", -1)
 
 
-def name_day(name: str) -> str:
+def name_day(name: ColumnOrName) -> Column:
     """The eight characters with which a delivered file's name begins."""
-    return f"substring({name}, 1, 8)"
+    return F.substring(name, 1, 8)
 
 
-def is_dated(name: str) -> str:
+def is_dated(name: ColumnOrName) -> Column:
     """Whether a file name begins with a calendar day."""
     return matches(name, f"^{REAL_DAY}")
 
 
-def date_in_name(name: str) -> str:
+def date_in_name(name: ColumnOrName) -> Column:
     """The first eight digits anywhere in a name that lead up to ``.csv``, dashed; they need not be a real day."""
-    return dashed(f"regexp_substr({name}, {literal(DATED_CSV_NAME)})")
+    return dashed(F.regexp_substr(name, F.lit(DATED_CSV_NAME)))
 
 
-def is_well_formed(key: str) -> str:
+def is_well_formed(key: ColumnOrName) -> Column:
+    """Whether a key has the layout of a raw key, with a real day."""
     return matches(key, RAW_KEY)
 
 
-def raw_key_parts(key: str) -> dict[str, str]:
-    """The folder values of a well-formed raw key, by column name."""
+def ingest_ds(key: ColumnOrName) -> Column:
+    """The day in a well-formed raw key."""
+    return F.substring(F.substring_index(key, "/", 3), -8, 8)
+
+
+def ingest_ts(key: ColumnOrName) -> Column:
+    """The time of day in a well-formed raw key."""
+    return F.substring(F.substring_index(key, "/", 4), -6, 6)
+
+
+def raw_key_parts(key: ColumnOrName) -> dict[str, Column]:
+    """The four folder values of a well-formed raw key, by column name."""
     return {
-        "database_name": f"substring_index({key}, '/', 1)",
-        "feed_name": file_name(f"substring_index({key}, '/', 2)"),
-        "ingest_ds": f"substring_index(substring_index({key}, '/', 3), '=', -1)",
-        "ingest_ts": f"substring_index(substring_index({key}, '/', 4), '=', -1)",
+        "database_name": F.substring_index(key, "/", 1),
+        "feed_name": file_name(F.substring_index(key, "/", 2)),
+        "ingest_ds": ingest_ds(key),
+        "ingest_ts": ingest_ts(key),
     }
 
 
-def stamp_after(mark_ds: str, mark_ts: str) -> str:
-    """Whether a row's stamp, in ``ingest_ds`` and ``ingest_ts``, is strictly after a mark."""
-    return f"(ingest_ds > {mark_ds} OR (ingest_ds = {mark_ds} AND ingest_ts > {mark_ts}))"
+def stamp(prefix: str = "ingest") -> Column:
+    """The columns ``<prefix>_ds`` and ``<prefix>_ts`` as one value with the fields ``ds`` and ``ts``.
+
+    Stamps compare by day first, so ``stamp() > stamp("mark")`` says that an object lies after the mark.
+    """
+    return F.struct(F.col(f"{prefix}_ds").alias("ds"), F.col(f"{prefix}_ts").alias("ts"))
 
 
-def staged_key(source: str, archive_key: str, member_name: str) -> str:
+def staged_key(source: ColumnOrName, archive_key: ColumnOrName, member_name: ColumnOrName) -> Column:
     """Where a member is staged: under its source and the day in its archive's name, without inner folders."""
-    return f"concat('staging/', {source}, '/business_date=', {name_day(file_name(archive_key))}, '/', {member_name})"
+    return F.format_string("staging/%s/business_date=%s/%s", source, name_day(file_name(archive_key)), member_name)
 
 
-def staged_source(key: str) -> str:
+def staged_source(key: ColumnOrName) -> Column:
+    """The source that a staged key belongs to."""
     return segment(key, 2)
 
 
-def routed_table(name: str, tables: Iterable[str]) -> str:
+def routed_table(name: ColumnOrName, tables: Iterable[str]) -> Column:
     """The lower-case table whose extract is named ``<day><table>.csv``, case ignored; null for any other name.
 
     The whole name must match, so ``vendor_items`` is never taken for ``items``.
     """
-    rest = ascii_lower(f"substring({name}, 9)")
-    known = literals(f"{table}.csv" for table in tables) or "NULL"
-    return f"CASE WHEN {is_dated(name)} AND {rest} IN ({known}) THEN substring({rest}, 1, length({name}) - 12) END"
+    known = "|".join(map(re.escape, tables))
+    found = F.regexp_extract(name, rf"^{REAL_DAY}(?i:({known})\.csv)\z", 1)
+    return ascii_lower(F.nullif(found, F.lit("")))

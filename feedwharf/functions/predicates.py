@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
-from feedwharf.functions.sql import identifier
+from feedwharf.functions.quoting import identifier
 
 # What an entry means by the settings it leaves out.
 DEFAULTS = {

@@ -2,12 +2,18 @@
 
 Outer spaces are ignored and text that does not fit its type reads as null. Every cast sits behind a pattern:
 Spark's own casts accept more spellings (``1e3``, ``2024-7``, ``NaN``) and pay for an exception on each failure.
+
+The rules are written as SQL text because one load applies them to hundreds of columns. Building as many ``Column``
+trees, one call into the JVM per node, would take longer than loading a small delivery.
 """
 
 import re
 from collections.abc import Iterable
 
-from feedwharf.functions.sql import identifier, literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from feedwharf.functions.quoting import identifier, identifiers, literal
 
 # The spellings that are accepted for each kind of value.
 INTEGER = r"[+-]?[0-9]++"
@@ -23,8 +29,13 @@ NUMBER_TYPES = {"decimal", "dec", "numeric", "float", "real", "double"}
 TIME_TYPES = {"timestamp", "timestamp_ltz", "timestamp_ntz", "date"}
 
 
-def reading(text: str, type_name: str, time_format: str | None = None) -> str:
-    """``text`` read as a Spark type. ``time_format`` replaces the built-in spellings of dates and times."""
+def reading(name: str, type_name: str, time_format: str | None = None) -> Column:
+    """The text column ``name`` read as a Spark type. ``time_format`` replaces the built-in spellings of times."""
+    return F.expr(reading_sql(identifier(name), type_name, time_format))
+
+
+def reading_sql(text: str, type_name: str, time_format: str | None = None) -> str:
+    """``reading`` from SQL text to SQL text, for projections over many columns."""
     kind = re.match(r"\s*(\w*)", type_name.lower())[1]
     if kind == "string":
         return text
@@ -39,19 +50,10 @@ def reading(text: str, type_name: str, time_format: str | None = None) -> str:
     return f"try_cast({text} AS {type_name})"
 
 
-def integer(text: str) -> str:
-    return reading(text, "bigint")
-
-
-def iso_day(text: str) -> str:
-    """The day of a timestamp's text as ``yyyy-MM-dd``."""
-    return f"CAST({reading(text, 'date')} AS string)"
-
-
-def row_text(columns: Iterable[str]) -> str:
+def row_text(columns: Iterable[str]) -> Column:
     """The values of typed columns joined by ``|``, null as nothing: one shape for the rows of any table."""
-    values = ", ".join(f"CAST({identifier(name)} AS string)" for name in columns)
-    return f"array_join(array({values}), '|', '')"
+    values = ", ".join(f"CAST({name} AS string)" for name in identifiers(columns))
+    return F.expr(f"array_join(array({values}), '|', '')")
 
 
 def _time(text: str, time_format: str | None) -> str:
@@ -59,9 +61,10 @@ def _time(text: str, time_format: str | None) -> str:
         return f"try_to_timestamp(trim({text}), {literal(time_format)})"
     return (
         f"CASE WHEN {_spelled(text, ISO_TIME)} THEN try_cast({text} AS timestamp) "
-        f"WHEN {_spelled(text, US_TIME)} THEN try_to_timestamp(trim({text}), '{US_TIME_FORMAT}') END"
+        f"WHEN {_spelled(text, US_TIME)} THEN try_to_timestamp(trim({text}), {literal(US_TIME_FORMAT)}) END"
     )
 
 
 def _spelled(text: str, pattern: str) -> str:
-    return matches(text, rf"^ *+{pattern} *+\z")
+    whole = literal(rf"^ *+{pattern} *+\z")
+    return f"{text} RLIKE {whole}"

@@ -1,6 +1,6 @@
-"""Following links (to a parent, to a successor) until they end."""
+"""Following links, to a parent or to a successor, until they end."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.operators.joins import fits_broadcast, join_salted
@@ -22,47 +22,54 @@ def follow_links(links: DataFrame, with_path: bool = False) -> DataFrame:
     jump that finishes no node proves that all unfinished ones lead into rings.
     """
     spark = links.sparkSession
-    progress = links.selectExpr(
+    progress = links.select(
         "node",
         "link",
-        "if(link IS NULL, 'ok', NULL) AS status",
-        "node AS last_node",
-        "0L AS hops",
-        f"CAST({'node' if with_path else 'NULL'} AS string) AS path",
-        "true AS just_finished",
+        F.when(F.col("link").isNull(), "ok").alias("status"),
+        F.col("node").alias("last_node"),
+        F.lit(0).cast("bigint").alias("hops"),
+        (F.col("node") if with_path else F.lit(None)).cast("string").alias("path"),
+        F.lit(True).alias("just_finished"),
     )
     with WorkFolder(spark, "chains") as work:
-        passes = 0
-        while True:
-            # A written table, unlike a checkpoint, also resets the size estimates that self-joins multiply.
-            progress.write.parquet(f"{work.path}/{passes}")
-            progress = spark.read.schema(progress.schema).parquet(f"{work.path}/{passes}")
-            if passes and progress.where("just_finished").isEmpty():
-                break
-            progress, passes = _advance(progress), passes + 1
-        ends = [f"if(status IS NULL, NULL, {name}) AS {name}" for name in ("last_node", "hops", "path")]
-        return materialize(progress.selectExpr("node", "coalesce(status, 'cycle') AS status", *ends))
+        # A written table, unlike a checkpoint, also resets the size estimates that self-joins multiply.
+        progress = work.store(_advance(work.store(progress)))
+        while not progress.where(F.col("just_finished")).isEmpty():
+            progress = work.store(_advance(progress))
+        finished = F.col("status").isNotNull()
+        ends = progress.select(
+            "node",
+            F.coalesce("status", F.lit("cycle")).alias("status"),
+            *(F.when(finished, F.col(name)).alias(name) for name in ("last_node", "hops", "path")),
+        )
+        return materialize(ends)
 
 
 def _advance(progress: DataFrame) -> DataFrame:
-    ahead = progress.selectExpr("node AS link", "struct(link, status, last_node, hops, path) AS ahead")
-    moving = progress.where("status IS NULL")
+    """One pass. Most nodes of a tree soon point at its root, so the shuffled join is salted."""
+    ahead = progress.select(
+        F.col("node").alias("link"), F.struct("link", "status", "last_node", "hops", "path").alias("ahead")
+    )
+    moving, jump = progress.where(F.col("status").isNull()), _jump()
     if fits_broadcast(progress):
         for _ in range(BROADCAST_JUMPS):
-            moving = _jump(moving.join(F.broadcast(ahead), "link", "left"))
+            moving = moving.join(F.broadcast(ahead), "link", "left").select(jump)
     else:
-        moving = _jump(join_salted(moving, ahead, ["link"], "left"))
-    finished = progress.where("status IS NOT NULL").withColumn("just_finished", F.lit(False))
+        moving = join_salted(moving, ahead, ["link"], "left").select(jump)
+    finished = progress.where(F.col("status").isNotNull()).withColumn("just_finished", F.lit(False))
     return finished.unionByName(moving)
 
 
-def _jump(joined: DataFrame) -> DataFrame:
-    return joined.selectExpr(
-        "node",
-        "ahead.link AS link",
-        "coalesce(status, if(ahead IS NULL, 'dangling', ahead.status)) AS status",
-        "coalesce(ahead.last_node, last_node) AS last_node",
-        "hops + coalesce(ahead.hops + 1, 0) AS hops",
-        "if(ahead IS NULL, path, concat(ahead.path, '/', path)) AS path",
-        "status IS NULL AND (ahead IS NULL OR ahead.status IS NOT NULL) AS just_finished",
-    )
+def _jump() -> list[Column]:
+    """A node's progress after it has taken over that of the node ``ahead``. A finished node has none ahead."""
+    dead_end, path = F.col("ahead").isNull(), F.col("path")
+    reached = F.when(dead_end, "dangling").otherwise(F.col("ahead.status"))
+    return [
+        F.col("node"),
+        F.col("ahead.link").alias("link"),
+        F.coalesce("status", reached).alias("status"),
+        F.coalesce("ahead.last_node", "last_node").alias("last_node"),
+        (F.col("hops") + F.coalesce(F.col("ahead.hops") + 1, F.lit(0))).alias("hops"),
+        F.when(dead_end, path).otherwise(F.concat("ahead.path", F.lit("/"), path)).alias("path"),
+        (F.col("status").isNull() & reached.isNotNull()).alias("just_finished"),
+    ]

@@ -4,14 +4,25 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedwharf.errors import SchemaError
 from feedwharf.functions import keys
-from feedwharf.functions.readings import reading
-from feedwharf.functions.sql import identifier, literal, timestamp_literal
+from feedwharf.functions.columns import timestamp
+from feedwharf.functions.quoting import identifier, literal
+from feedwharf.functions.readings import reading_sql
 from feedwharf.run import Run
 
-LINEAGE_COLUMNS = ("input_file_name", "job_id", "creation_datetime", "ingest_ds", "ingest_ts", "business_date", "source")
+# The columns with which every target table ends.
+LINEAGE_COLUMNS = (
+    "input_file_name",
+    "job_id",
+    "creation_datetime",
+    "ingest_ds",
+    "ingest_ts",
+    "business_date",
+    "source",
+)
 
 
 class TargetColumn(NamedTuple):
@@ -24,13 +35,14 @@ class TargetColumn(NamedTuple):
 
 def with_lineage(rows: DataFrame, run: Run) -> DataFrame:
     """Complete the lineage of rows that have ``input_file_name`` and ``source``: which run, when, for which day."""
-    return rows.selectExpr(
-        "*",
-        f"{literal(run.run_id)} AS job_id",
-        f"{timestamp_literal(run.clock)} AS creation_datetime",
-        f"{keys.name_day('input_file_name')} AS ingest_ds",
-        f"'{run.time_of_day}' AS ingest_ts",
-        f"{keys.dashed('input_file_name')} AS business_date",
+    return rows.withColumns(
+        {
+            "job_id": F.lit(run.run_id),
+            "creation_datetime": timestamp(run.clock),
+            "ingest_ds": keys.name_day("input_file_name"),
+            "ingest_ts": F.lit(run.time_of_day),
+            "business_date": keys.dashed("input_file_name"),
+        }
     )
 
 
@@ -50,10 +62,11 @@ def conform(rows: DataFrame, target: Sequence[Sequence[str]], strict: bool = Fal
 def _converted(column: TargetColumn, from_type: str, strict: bool) -> str:
     name = identifier(column.name)
     if from_type == "string":
-        value = reading(name, column.type_name, column.time_format)
+        value = reading_sql(name, column.type_name, column.time_format)
     else:
         value = f"try_cast({name} AS {column.type_name})"
     if strict:
-        message = f"concat({literal(f'{column.name} is no {column.type_name}: ')}, CAST({name} AS string))"
-        value = f"CASE WHEN {name} IS NOT NULL THEN coalesce({value}, raise_error({message})) END"
+        complaint = literal(f"{column.name} is no {column.type_name}: ")
+        failure = f"raise_error(concat({complaint}, CAST({name} AS string)))"
+        value = f"CASE WHEN {name} IS NOT NULL THEN coalesce({value}, {failure}) END"
     return f"{value} AS {name}"

@@ -15,12 +15,16 @@ ROW_OVERHEAD_BYTES = 256
 
 
 def expand_rows(
-    rows: DataFrame, expand: Callable[..., Iterable[tuple]], inputs: Sequence[str], outputs: str, keep: Sequence[str] = ()
+    rows: DataFrame,
+    expand: Callable[..., Iterable[tuple]],
+    inputs: Sequence[str],
+    outputs: str,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Call ``expand`` with each row's ``inputs`` and make a row of every tuple it yields.
 
-    The result has the ``keep`` columns, then ``outputs`` (a DDL schema). Batches are cut by size, so a row may expand
-    to more than a task can hold.
+    The result has the ``keep`` columns, then ``outputs`` (a DDL schema). Rows travel in Arrow batches that are cut by
+    size, so one row may expand to more than a task can hold.
     """
     added = StructType.fromDDL(outputs)
     added_types = to_arrow_schema(added).types
@@ -48,6 +52,16 @@ def expand_rows(
     return rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(run, schema)
 
 
+def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Call ``action`` with the values of each row, inside tasks. A task may run twice, so it must be safe to repeat."""
+
+    def act(*values: object) -> tuple:
+        action(*values)
+        return ()
+
+    _run_to_end(expand_rows(rows, act, rows.columns, "done boolean"))
+
+
 def scan_groups(
     rows: DataFrame, order: Sequence[str], scan: Callable[[str, Iterator[tuple]], Iterable[tuple]], outputs: str
 ) -> DataFrame:
@@ -69,6 +83,15 @@ def scan_groups(
     return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(run, schema)
 
 
-def run_to_end(rows: DataFrame) -> None:
-    """Evaluate a frame for the files that its tasks write."""
+def for_each_group(rows: DataFrame, order: Sequence[str], action: Callable[[str, Iterator[tuple]], None]) -> None:
+    """``scan_groups`` for an ``action`` that returns nothing. A task may run twice, so it must be safe to repeat."""
+
+    def act(key: str, group: Iterator[tuple]) -> tuple:
+        action(key, group)
+        return ()
+
+    _run_to_end(scan_groups(rows, order, act, "done boolean"))
+
+
+def _run_to_end(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()

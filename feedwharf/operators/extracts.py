@@ -1,23 +1,25 @@
-"""Tables that hold a series of full extracts as text, told apart by the day in ``input_file_name``."""
+"""Extract tables: a series of full extracts as text columns, told apart by the day in ``input_file_name``.
+
+Such a table has its source columns, the first being the key, and then ``input_file_name`` and ``delivered_at``.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
-from feedwharf.functions.readings import integer
-from feedwharf.functions.sql import identifier
+from feedwharf.functions.quoting import identifiers
+from feedwharf.functions.readings import reading
 from feedwharf.operators.ordered import greatest_row
 
-DELIVERY_COLUMNS = ("input_file_name", "delivered_at")
+# The source column that rises with every edit of a row.
 ROW_VERSION = "ts"
-FILE_DAY = keys.name_day("input_file_name")
 
 
 def source_columns(table: DataFrame) -> list[str]:
-    """The columns that came from the source system: those before the delivery columns. The first is the key."""
-    return table.columns[: table.columns.index(DELIVERY_COLUMNS[0])]
+    """The columns that came from the source system."""
+    return table.columns[: table.columns.index("input_file_name")]
 
 
 def dated(table: DataFrame) -> DataFrame:
@@ -27,37 +29,44 @@ def dated(table: DataFrame) -> DataFrame:
 
 def with_file_day(table: DataFrame) -> DataFrame:
     """The dated rows, with their extract's day as ``ingest_ds``."""
-    return dated(table).selectExpr("*", f"{FILE_DAY} AS ingest_ds")
+    return dated(table).withColumn("ingest_ds", keys.name_day("input_file_name"))
 
 
-def days_by_arrival(table: DataFrame) -> list[str]:
-    """The extracts' days in the order in which they were delivered. The calendar bounds the length of the list."""
-    arrivals = table.groupBy(F.expr(f"{FILE_DAY} AS day")).agg(F.expr("min(delivered_at) AS arrival"))
-    return [day for _, day in sorted(arrivals.where(keys.is_real_day("day")).selectExpr("arrival", "day").collect())]
+def extract_days(table: DataFrame) -> list[str]:
+    """The extracts' days, oldest first. The calendar bounds the length of the list."""
+    return sorted(row.ingest_ds for row in with_file_day(table).select("ingest_ds").distinct().collect())
 
 
-def extract_days(table: DataFrame) -> list[str]:
-    """The extracts' days, oldest first."""
-    return sorted(days_by_arrival(table))
+def days_by_arrival(table: DataFrame) -> list[str]:
+    """The extracts' days in the order in which they were delivered."""
+    arrivals = with_file_day(table).groupBy("ingest_ds").agg(F.min("delivered_at").alias("arrival"))
+    return [day for _, day in sorted(arrivals.select("arrival", "ingest_ds").collect())]
 
 
-def extract_of(table: DataFrame, day: str | None) -> DataFrame:
-    """The extract of one day; no rows for no day. Parquet skips the row groups of other files."""
-    return table.where(f"startswith(input_file_name, '{day}')" if day else "false")
+def is_from_day(day: str) -> Column:
+    """Whether a row belongs to the extract of a day, in a form by which Parquet skips the row groups of others."""
+    return F.col("input_file_name").startswith(day)
 
 
-def newest_extract(table: DataFrame) -> DataFrame:
-    return oldest_and_newest(table)[1]
+def extract_of(table: DataFrame, day: str) -> DataFrame:
+    return table.where(is_from_day(day))
 
 
 def oldest_and_newest(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first and the last extract by file day. Both are empty if the table holds none."""
     days = extract_days(table)
-    return extract_of(table, min(days, default=None)), extract_of(table, max(days, default=None))
+    if not days:
+        return dated(table), dated(table)
+    return extract_of(table, days[0]), extract_of(table, days[-1])
+
+
+def newest_extract(table: DataFrame) -> DataFrame:
+    return oldest_and_newest(table)[1]
 
 
-def keyed(table: DataFrame) -> DataFrame:
+def with_row_key(table: DataFrame) -> DataFrame:
     """Add ``row_key``, the first column read as a number, so that padded and plain spellings are one key."""
-    return table.selectExpr("*", f"{integer(identifier(table.columns[0]))} AS row_key")
+    return table.withColumn("row_key", reading(table.columns[0], "bigint"))
 
 
 def versioned_rows(table: DataFrame, needed: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
@@ -69,13 +78,13 @@ def versioned_rows(table: DataFrame, needed: Sequence[str] | None = None, keep:
     columns = source_columns(table)
     if needed is not None:
         columns = columns[: 1 + max(columns.index(name) for name in needed)]
-    deciding = map(identifier, dict.fromkeys([ROW_VERSION, *columns]))
-    return keyed(table).selectExpr("row_key", *deciding, *keep).where("row_key IS NOT NULL")
+    deciding = identifiers(dict.fromkeys([ROW_VERSION, *columns]))
+    return with_row_key(table).where(F.col("row_key").isNotNull()).select("row_key", *deciding, *keep)
 
 
 def winners(table: DataFrame, needed: Sequence[str] | None = None, within: Sequence[str] = ()) -> DataFrame:
     """For each ``row_key``, and each value of ``within``, the row with the greatest row version."""
-    return greatest_row(versioned_rows(table, needed, within), [*within, "row_key"], [ROW_VERSION])
+    return greatest_row(versioned_rows(table, needed, within), ["row_key", *within], [ROW_VERSION])
 
 
 def current_rows(table: DataFrame, needed: Sequence[str] | None = None) -> DataFrame:

@@ -1,28 +1,36 @@
 """Sending one frame to several outputs without computing it once for each."""
 
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedwharf.functions.sql import literals
+from feedwharf.folders import WITHOUT_CHECKSUM_FILES
+from feedwharf.functions.columns import constant
 from feedwharf.scratch import WorkFolder
 from feedwharf.session import run_concurrently
 
+Result = TypeVar("Result")
 
-def fan_out(rows: DataFrame, column: str, targets: Sequence[str], job: Callable[[str, DataFrame], None]) -> list[str]:
-    """Run ``job(target, its rows)`` for each target that occurs in ``column``, and return those targets.
 
-    The rows are written once, into a folder per target, so that each job reads only its own. They are gone afterwards.
+def fan_out(
+    rows: DataFrame, column: str, targets: Sequence[str], job: Callable[[str, DataFrame], Result]
+) -> dict[str, Result]:
+    """Run ``job(target, its rows)``, side by side, for each of the ``targets`` that occurs in ``column``.
+
+    The rows are written once, without a shuffle, into a folder per target, so that each job reads only its own. The
+    folders are gone afterwards, so a job must finish its work. Returns the jobs' results by target.
     """
     spark = rows.sparkSession
-    numbered = rows.selectExpr("*", f"array_position(array({literals(targets)}), {column}) AS target_no").drop(column)
-    schema = numbered.drop("target_no").schema
+    numbered = rows.withColumn("target_no", F.array_position(constant(list(targets), "array<string>"), F.col(column)))
     with WorkFolder(spark, "fan-out") as work:
-        numbered.hint("rebalance", "target_no").write.partitionBy("target_no").parquet(work.path)
+        numbered.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy("target_no").parquet(work.path)
         folders = {target: f"target_no={number}" for number, target in enumerate(targets, 1)}
         written = set(work.matches("target_no=*"))
         found = [target for target in targets if folders[target] in written]
-        run_concurrently(
-            spark, lambda target: job(target, spark.read.schema(schema).parquet(f"{work.path}/{folders[target]}")), found
-        )
-    return found
+
+        def run(target: str) -> Result:
+            return job(target, spark.read.schema(rows.schema).parquet(f"{work.path}/{folders[target]}"))
+
+        return dict(zip(found, run_concurrently(spark, run, found)))

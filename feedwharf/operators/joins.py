@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwharf.errors import ConfigurationError
-from feedwharf.functions.sql import identifier, identifiers
+from feedwharf.functions.quoting import identifier, identifiers
 from feedwharf.session import core_count
 
 BROADCAST_BYTES = 32 << 20
@@ -25,8 +25,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         raise ConfigurationError(f"A lookup join is one of {JOIN_TYPES}, not {how!r}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    if rows.isStreaming:
-        return rows.join(lookup, list(on), how)
     return join_salted(rows, lookup, on, how)
 
 
@@ -37,35 +35,29 @@ def join_unique(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows take at most ``BROADCAST_BYTES``, going by their values rather than by an estimate."""
-    fixed = 8 * (len(rows.schema) + 2)
-    variable = filter(None, map(_variable_bytes, rows.schema))
-    size = rows.selectExpr(f"sum({' + '.join([f'{fixed}L', *variable])})").collect()[0][0]
-    return (size or 0) <= BROADCAST_BYTES
+    sizes = [F.count("*") * 8 * (len(rows.schema) + 2)]
+    for field in rows.schema:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.sum(F.octet_length(identifier(field.name))))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            sizes.append(F.sum(F.octet_length(F.col(identifier(field.name)).cast("string"))))
+    return sum(size or 0 for size in rows.agg(*sizes).first()) <= BROADCAST_BYTES
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each frequent key over many tasks, and repeats only its lookup rows."""
-    ways = min(max(core_count(rows.sparkSession), FEWEST_SALTS), MOST_SALTS)
-    key_hash = f"xxhash64({identifiers(on)})"
+    """A shuffle join that spreads each frequent key over many tasks, and repeats only its lookup rows.
+
+    The frequent keys are found with a sketch of fixed size. A stream cannot be measured beforehand, so there every
+    key is spread, over a few tasks.
+    """
     lookup = lookup.withColumns({name: F.col(identifier(name)).cast(rows.schema[name].dataType) for name in on})
-    frequent = _frequent_values(rows.selectExpr(f"{key_hash} AS value"), ways)
-    if not frequent:
-        return rows.join(lookup, list(on), how)
-    is_frequent = f"{key_hash} IN ({', '.join(map(str, frequent))})"
-    salted = rows.selectExpr("*", f"if({is_frequent}, pmod(spark_partition_id(), {ways}), 0) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, if({is_frequent}, {ways - 1}, 0))) AS _salt")
+    if rows.isStreaming:
+        ways, is_frequent = FEWEST_SALTS, F.lit(True)
+    else:
+        ways = min(max(core_count(rows.sparkSession), FEWEST_SALTS), MOST_SALTS)
+        key_hash = F.xxhash64(*identifiers(on))
+        frequent = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], support=1 / ways).first()[0]
+        is_frequent = key_hash.isin(frequent)
+    salted = rows.withColumn("_salt", F.when(is_frequent, F.spark_partition_id() % ways).otherwise(0))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_frequent, ways - 1).otherwise(0))))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
-
-
-def _frequent_values(values: DataFrame, ways: int) -> list[int]:
-    """At most ``ways`` values, among them all that fill more than one row in ``ways``; found with a small sketch."""
-    return values.freqItems(["value"], support=1 / ways).collect()[0][0]
-
-
-def _variable_bytes(field: T.StructField) -> str | None:
-    name = identifier(field.name)
-    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return f"coalesce(octet_length({name}), 0)"
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        return f"coalesce(octet_length(CAST({name} AS string)), 0)"
-    return None

@@ -4,17 +4,15 @@ A window function sorts each group in a single task. These operators cut the sor
 inside each range, and carry one summary row across each cut, so one huge group is shared by many tasks.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwharf.functions.sql import identifier, identifiers
+from feedwharf.functions.columns import constant
+from feedwharf.functions.quoting import identifiers
 from feedwharf.scratch import materialize
 
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 def greatest_row(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group by ``order``, then by the other columns from left to right; null is lowest.
@@ -22,9 +20,8 @@ def greatest_row(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     It is an aggregate, so every task reduces its rows to one per group before the shuffle.
     """
     rest = [name for name in rows.columns if name not in group and name not in order]
-    best = F.expr(f"max(struct({identifiers([*order, *rest])})) AS _best")
-    keys = [identifier(name) for name in group]
-    return rows.groupBy(*keys).agg(best).selectExpr(*keys, "_best.*")
+    best = F.max(F.struct(*identifiers([*order, *rest]))).alias("_best")
+    return rows.groupBy(*identifiers(group)).agg(best).select(*identifiers(group), "_best.*")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -32,45 +29,43 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    ranges = sorted(ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in ranges), initial=0)
-    shifts = {number: start - first_id for (number, first_id, _), start in zip(ranges, starts)}
-    by_range = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
-    return ranged.selectExpr("*", f"_id + array({by_range})[_range] AS {identifier(name)}").drop("_range", "_id")
+    # Ids are consecutive within a range, so one shift per range turns them into places.
+    shifts, rows_before = {}, 0
+    for number, first_id, size in sorted(ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()):
+        shifts[number] = rows_before - first_id
+        rows_before += size
+    by_range = constant([shifts.get(number) for number in range(max(shifts, default=0) + 1)], "array<bigint>")
+    return ranged.withColumn(name, F.col("_id") + F.get(by_range, "_range")).drop("_range", "_id")
 
 
 def with_earlier_max(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Mapping[str, str]
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Add, for each named expression, its greatest value among the earlier rows of the group; null without any.
+    """Add the greatest ``value`` among the earlier rows of each row's group; null without any.
 
     Group columns must not be null. Rows that tie in ``order`` count as earlier than one another in no fixed way.
     Choosing the ranges samples ``rows``, so pass an expensive frame materialized.
     """
-    ranged = materialize(rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS _range"))
-    inside = f"PARTITION BY {identifiers(group)}, _range ORDER BY {identifiers(order)}"
-    across = f"PARTITION BY {identifiers(group)} ORDER BY _range"
+    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    in_range = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    across_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
 
-    local = ranged.selectExpr("*", *(f"max({v}) OVER ({inside} {EARLIER_ROWS}) AS _in_{n}" for n, v in values.items()))
+    # Only one group can continue across each cut, so fewer rows are carried than there are ranges.
     carried = (
         ranged.groupBy(*group, "_range")
-        .agg(*(F.expr(f"max({value}) AS _top_{name}") for name, value in values.items()))
-        .selectExpr(
-            *group,
-            "_range",
-            f"row_number() OVER ({across}) AS _piece",
-            *(f"max(_top_{name}) OVER ({across} {EARLIER_ROWS}) AS _before_{name}" for name in values),
-        )
-        .where("_piece > 1")
+        .agg(F.max(value).alias("_top"))
+        .select(*group, "_range", F.max("_top").over(across_ranges).alias("_carried"))
+        .where(F.col("_carried").isNotNull())
     )
-    # Only one group can continue across each cut, so there are fewer carried rows than ranges.
-    return local.join(F.broadcast(carried), [*group, "_range"], "left").selectExpr(
-        *map(identifier, rows.columns), *(f"greatest(_in_{name}, _before_{name}) AS {name}" for name in values)
+    return (
+        ranged.withColumn("_local", F.max(value).over(in_range))
+        .join(F.broadcast(carried), [*group, "_range"], "left")
+        .select(*identifiers(rows.columns), F.greatest("_local", "_carried").alias(name))
     )
 
 
 def with_previous_row(rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add the struct ``previous``: ``order`` and ``columns`` of the row directly before. ``order`` must not tie."""
-    return with_earlier_max(rows, group, order, {"previous": f"struct({identifiers([*order, *columns])})"})
+    return with_earlier_max(rows, group, order, F.struct(*order, *columns), "previous")

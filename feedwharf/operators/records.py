@@ -7,36 +7,43 @@ counts a file's blocks from 0. Any other column describes the file and is passed
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedwharf.functions import delimited
-from feedwharf.functions.sql import identifier
+from feedwharf.functions.quoting import identifier, identifiers
 
 BLOCK_COLUMNS = ("text", "delimiter", "block_no")
 
 
 def as_blocks(files: DataFrame) -> DataFrame:
     """Treat each file whose whole text is in ``content`` as a single block."""
-    text = delimited.without_byte_order_mark("content")
-    return files.selectExpr("*", f"{text} AS text", "0 AS block_no").drop("content")
+    text = delimited.without_byte_order_mark(F.col("content"))
+    return files.withColumns({"text": text, "block_no": F.lit(0)}).drop("content")
 
 
 def split_records(blocks: DataFrame, header: bool = True) -> DataFrame:
     """One row per record, with its ``fields`` and its ``record_no``, which counts from 1 within the block."""
-    described = [identifier(name) for name in blocks.columns if name not in BLOCK_COLUMNS]
-    lines = blocks.selectExpr("*", f"{delimited.delimiter_pattern('delimiter')} AS _pattern").selectExpr(
-        *described,
-        "delimiter",
-        "_pattern",
-        f"if({header} AND block_no = 0, 0L, 1L) AS _first_no",
-        f"posexplode({delimited.record_lines('text', 'delimiter')}) AS (_index, _line)",
-    )
-    return lines.where("_first_no + _index > 0").selectExpr(
-        *described, "_first_no + _index AS record_no", f"{delimited.fields('_line', 'delimiter', '_pattern')} AS fields"
+    described = identifiers(name for name in blocks.columns if name not in BLOCK_COLUMNS)
+    delimiter, pattern = F.col("delimiter"), F.col("_pattern")
+    # A header is line 0 of its file, so the lines of any other block are numbered from 1.
+    first_no = F.when((F.col("block_no") == 0) & F.lit(header), 0).otherwise(1).cast("bigint")
+    return (
+        blocks.withColumn("_pattern", delimited.delimiter_pattern(delimiter))
+        .select("*", F.posexplode(delimited.record_lines("text", pattern)).alias("_index", "_line"))
+        .select(
+            *described,
+            (first_no + F.col("_index")).alias("record_no"),
+            delimited.fields(F.col("_line"), delimiter, pattern).alias("fields"),
+        )
+        .where(F.col("record_no") > 0)
     )
 
 
 def bind_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Name the fields by position. Empty and missing fields are null, and extra ones are dropped."""
-    described = [identifier(name) for name in records.columns if name not in ("record_no", "fields")]
-    bound = [f"{delimited.field_at('fields', index)} AS {identifier(name)}" for index, name in enumerate(columns)]
+    described = identifiers(name for name in records.columns if name not in ("record_no", "fields"))
+    bound = (
+        f"CASE WHEN get(fields, {index}) <> '' THEN get(fields, {index}) END AS {identifier(name)}"
+        for index, name in enumerate(columns)
+    )
     return records.selectExpr(*described, *bound)

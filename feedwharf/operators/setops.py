@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError, SchemaError
-from feedwharf.functions.sql import identifier
+from feedwharf.functions.quoting import identifiers
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
-    """Stack one or more tables that have the same column names, in any order."""
+    """Stack one or more tables that have the same column names, in any order. Halving keeps the plan shallow."""
     if len(tables) == 1:
         return tables[0]
     middle = len(tables) // 2
@@ -45,11 +45,12 @@ def table_differences(expected: DataFrame, actual: DataFrame) -> DataFrame:
     counted before the only shuffle.
     """
     _require_same_names(expected, actual)
-    both = expected.selectExpr("*", "true AS _expected").unionByName(actual.selectExpr("*", "false AS _expected"))
+    both = expected.withColumn("_expected", F.lit(True)).unionByName(actual.withColumn("_expected", F.lit(False)))
+    is_expected = F.col("_expected")
     return (
-        both.groupBy(*(F.expr(identifier(name)) for name in expected.columns))
-        .agg(F.expr("count_if(_expected) AS expected_count"), F.expr("count_if(NOT _expected) AS actual_count"))
-        .where("expected_count <> actual_count")
+        both.groupBy(*identifiers(expected.columns))
+        .agg(F.count_if(is_expected).alias("expected_count"), F.count_if(~is_expected).alias("actual_count"))
+        .where(F.col("expected_count") != F.col("actual_count"))
     )
 
 

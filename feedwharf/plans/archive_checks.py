@@ -1,99 +1,114 @@
 """Checks on archives before they are loaded. Each archive is unpacked once, and only facts about members shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
 from feedwharf.operators.ordered import greatest_row, with_previous_row
-from feedwharf.plans.feeds import with_key_parts
+from feedwharf.plans.feeds import FEED_FOLDER, with_key_parts
 from feedwharf.plans.unpack import feed_archives, with_table_name
-from feedwharf.scratch import materialize
 from feedwharf.sources.archives import Archives
 from feedwharf.sources.specs import Specs
 
-ARCHIVE_DAY = keys.name_day(keys.file_name("archive_key"))
 CONTENT_DIGEST = "sha256"
 
 
 def audit(archives: Archives, specs: Specs) -> DataFrame:
     """For each archive: whether it unpacks, and how many members are routed, named alike or dated differently."""
+    misdated = F.col("table_name").isNotNull() & (keys.name_day("file_name") != _archive_day())
     counts = {
-        "member_count": "CAST(count(position) AS int)",
-        "unpacked_bytes": "coalesce(sum(size_bytes), 0L)",
-        "routed_count": "CAST(count(table_name) AS int)",
-        "repeated_names": "CAST(count(position) - count(DISTINCT file_name) AS int)",
-        "misdated_count": f"CAST(count_if(table_name IS NOT NULL AND {keys.name_day('file_name')} <> {ARCHIVE_DAY}) AS int)",
+        "member_count": F.count("position").cast("int"),
+        "unpacked_bytes": F.coalesce(F.sum("size_bytes"), F.lit(0)),
+        "routed_count": F.count("table_name").cast("int"),
+        "repeated_names": (F.count("position") - F.count_distinct("file_name")).cast("int"),
+        "misdated_count": F.count_if(misdated).cast("int"),
     }
-    totals = (
+    readable = F.col("problem").isNull()
+    status = F.when(~readable, "unreadable").when(F.count("position") == 0, "no_members").otherwise("ok")
+    return (
         with_table_name(archives.members(), specs)
-        .groupBy("archive_key", "problem")
-        .agg(*(F.expr(f"{value} AS {name}") for name, value in counts.items()))
-    )
-    return totals.selectExpr(
-        "archive_key AS object_key",
-        "CASE WHEN problem IS NOT NULL THEN 'unreadable' WHEN member_count = 0 THEN 'no_members' ELSE 'ok' END AS status",
-        *(f"if(problem IS NULL, {name}, NULL) AS {name}" for name in counts),
+        .groupBy(F.col("archive_key").alias("object_key"), "problem")
+        .agg(status.alias("status"), *(F.when(readable, count).alias(name) for name, count in counts.items()))
+        .drop("problem")
     )
 
 
 def collisions(archives: Archives) -> DataFrame:
     """The places in staging that several members would be written to, and how many different contents meet there."""
-    members = archives.transform(lambda rows: with_key_parts(rows, "archive_key")).members(
-        ["database_name", "feed_name"], CONTENT_DIGEST
-    )
+    placed = archives.transform(lambda rows: with_key_parts(rows, "archive_key"))
     return (
-        members.where("position IS NOT NULL")
-        .groupBy("database_name", "feed_name", F.expr(f"{ARCHIVE_DAY} AS folder_date"), "file_name")
+        placed.members(FEED_FOLDER, CONTENT_DIGEST)
+        .where(F.col("position").isNotNull())
+        .groupBy(*FEED_FOLDER, _archive_day().alias("folder_date"), "file_name")
         .agg(
-            F.expr("count(*) AS member_count"),
-            F.expr("count(DISTINCT archive_key) AS archive_count"),
-            F.expr("count(DISTINCT digest) AS content_count"),
-            F.expr("max(archive_key) AS kept_archive_key"),
+            F.count("*").alias("member_count"),
+            F.count_distinct("archive_key").alias("archive_count"),
+            F.count_distinct("digest").alias("content_count"),
+            F.max("archive_key").alias("kept_archive_key"),
         )
-        .where("member_count > 1")
+        .where(F.col("member_count") > 1)
     )
 
 
 def content_changes(archives: Archives, configs: DataFrame, specs: Specs) -> DataFrame:
     """Whether each extract is the ``first`` of its feed and table, ``changed`` or byte for byte ``unchanged``."""
+    series = ["source", "table_name"]
     members = with_table_name(feed_archives(archives, configs).members(["source"], CONTENT_DIGEST), specs)
-    routed = members.where("table_name IS NOT NULL").selectExpr("source", "table_name", "archive_key", "position", "digest")
-    extracts = materialize(greatest_row(routed, ["source", "table_name", "archive_key"], ["position"]))
-    return with_previous_row(extracts, ["source", "table_name"], ["archive_key"], ["digest"]).selectExpr(
-        "source",
-        "table_name",
-        "archive_key",
-        "previous.archive_key AS previous_key",
-        "CASE WHEN previous IS NULL THEN 'first' WHEN previous.digest = digest THEN 'unchanged' ELSE 'changed' END AS status",
+    routed = members.where(F.col("table_name").isNotNull()).select(*series, "archive_key", "position", "digest")
+    extracts = greatest_row(routed, [*series, "archive_key"], ["position"])
+    status = (
+        F.when(F.col("previous").isNull(), "first")
+        .when(F.col("previous.digest") == F.col("digest"), "unchanged")
+        .otherwise("changed")
+    )
+    return with_previous_row(extracts, series, ["archive_key"], ["digest"]).select(
+        *series, "archive_key", F.col("previous.archive_key").alias("previous_key"), status.alias("status")
     )
 
 
 def record_counts(members: DataFrame, specs: Specs, *described: str) -> DataFrame:
-    """One row per feed and archive with ``counts``: the records in the last member routed to each of its tables."""
+    """One row per feed and archive with ``counts``: for each of its tables, the records in the last member.
+
+    ``counts`` is a sorted list of (``table_name``, ``record_count``), so it is no longer than ``specs``.
+    """
     archive = ["source", "archive_key", "problem", *described]
-    last_members = with_table_name(members, specs).groupBy(*archive, "table_name")
-    per_table = last_members.agg(F.expr("max_by(record_count, position) AS records"))
-    entries = "collect_list(if(table_name IS NULL, NULL, struct(table_name, records)))"
-    return per_table.groupBy(*archive).agg(F.expr(f"map_from_entries({entries}) AS counts"))
+    entry = F.when(F.col("table_name").isNotNull(), F.struct("table_name", "record_count"))
+    return (
+        with_table_name(members, specs)
+        .groupBy(*archive, "table_name")
+        .agg(F.max_by("record_count", "position").alias("record_count"))
+        .groupBy(*archive)
+        .agg(F.sort_array(F.collect_list(entry)).alias("counts"))
+    )
 
 
 def volume_drift(
     archives: Archives, configs: DataFrame, specs: Specs, shrunk_below: float = 0.5, grown_above: float = 1.5
 ) -> DataFrame:
     """Tables that went missing, appeared, shrank or grew from a feed's previous readable archive to the next."""
-    members = feed_archives(archives, configs).members(["source", "delimiter"]).where("problem IS NULL")
-    pairs = with_previous_row(materialize(record_counts(members, specs).selectExpr(
-        "source", "archive_key", "map_entries(counts) AS entries"
-    )), ["source"], ["archive_key"], ["entries"])
+    members = feed_archives(archives, configs).members(["source", "delimiter"]).where(F.col("problem").isNull())
+    pairs = with_previous_row(record_counts(members, specs), ["source"], ["archive_key"], ["counts"])
     tables = (
-        pairs.where("previous IS NOT NULL")
-        .selectExpr("source", "archive_key", "map_from_entries(previous.entries) AS was", "map_from_entries(entries) AS now")
-        .selectExpr("*", "explode(array_union(map_keys(was), map_keys(now))) AS table_name")
-        .selectExpr("*", "was[table_name] AS previous_count", "now[table_name] AS record_count")
+        pairs.where(F.col("previous").isNotNull())
+        .withColumns({"was": F.map_from_entries("previous.counts"), "now": F.map_from_entries("counts")})
+        .withColumn("table_name", F.explode(F.array_union(F.map_keys("was"), F.map_keys("now"))))
+    )
+    was, now = F.try_element_at("was", "table_name"), F.try_element_at("now", "table_name")
+    finding = (
+        F.when(now.isNull(), "missing")
+        .when(was.isNull(), "appeared")
+        .when(now < shrunk_below * was, "shrunk")
+        .when(now > grown_above * was, "grown")
+    )
+    return tables.where(finding.isNotNull()).select(
+        "source",
+        "archive_key",
+        "table_name",
+        finding.alias("finding"),
+        was.alias("previous_count"),
+        now.alias("record_count"),
     )
-    finding = f"""CASE WHEN record_count IS NULL THEN 'missing' WHEN previous_count IS NULL THEN 'appeared'
-        WHEN record_count < {shrunk_below} * previous_count THEN 'shrunk'
-        WHEN record_count > {grown_above} * previous_count THEN 'grown' END"""
-    return tables.selectExpr(
-        "source", "archive_key", "table_name", f"{finding} AS finding", "previous_count", "record_count"
-    ).where("finding IS NOT NULL")
+
+
+def _archive_day() -> Column:
+    return keys.name_day(keys.file_name("archive_key"))

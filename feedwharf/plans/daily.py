@@ -1,21 +1,22 @@
 """The daily run, from the stored marks to registered tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwharf.functions import keys
 from feedwharf.operators.joins import join_lookup
-from feedwharf.plans.feeds import DELIMITER, DELIVERS_ARCHIVES, resolve_feeds
-from feedwharf.plans.listing import key_ranges, run_listing
-from feedwharf.plans.marks import move_marks, start_run
+from feedwharf.plans.feeds import archive_feeds, is_inactive, resolve_feeds
+from feedwharf.plans.listing import run_listing
+from feedwharf.plans.marks import start_run, store_marks
 from feedwharf.plans.unpack import DELIVERY_ORDER, check_archives, members_to_load, stage_members
 from feedwharf.run import Lake, Run
 from feedwharf.scratch import materialize
-from feedwharf.sources.csv_files import read_blocks
 from feedwharf.sources.raw_store import RawStore
 from feedwharf.sources.reports import stored_report
 from feedwharf.sources.specs import Specs
+from feedwharf.sources.staging import StagedFolder
 from feedwharf.sources.state import StateStore
 from feedwharf.sources.target_tables import TargetTables
 
@@ -27,65 +28,94 @@ def run_daily(
     lake: Lake,
     database: str,
     run: Run,
+    *,
+    skip_gaps: bool = False,
     on_table_written: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """List, unpack and load what the archive feeds delivered, move their marks, and return each feed's outcome.
+    """List, unpack and load what the archive feeds delivered, move their marks, and return the report ``runs``.
 
     All feeds share the same Spark jobs. Archives are checked before anything is staged, so a feed with an absent or
-    unreadable one loads nothing and keeps its mark while the others go on.
+    unreadable one loads nothing and keeps its mark while the others go on. If a table cannot be written, the feeds
+    that delivered it keep their marks.
 
     Marks move only after the last table is written, and every earlier step replaces its own output. A run that stopped
     anywhere is therefore just started again. In test mode the state and the catalog are left alone.
     """
     spark = configs.sparkSession
     state, tables = StateStore(spark, lake.state), TargetTables(spark, lake.tables, specs)
-    configs = configs.where(DELIVERS_ARCHIVES)
+    configs = archive_feeds(configs)
     feeds = resolve_feeds(configs, state.records()) if lake.test_mode else start_run(configs, state, run)
 
-    taken = run_listing(feeds, raw, lake, run)
-    wanted = join_lookup(taken, feeds.selectExpr("source", DELIMITER), ["source"])
-    wanted = wanted.selectExpr("object_key AS archive_key", "source", "delimiter")
+    listing = run_listing(feeds, raw, lake, run, skip_gaps)
+    staged, archive_failures = _unpack(listing.objects, raw, lake, run)
+    chosen = materialize(members_to_load(staged, specs).withColumnRenamed("staged_key", "object_key"))
+    load = tables.load(StagedFolder(lake.staging_root).blocks(chosen), run, on_table_written)
+
+    results = _load_totals(chosen, load.failed).unionByName(archive_failures, allowMissingColumns=True)
+    outcomes = materialize(_outcomes(feeds, listing.summary, results))
+    if not lake.test_mode:
+        tables.register(database, load.written)
+        store_marks(outcomes.where(F.col("status") == "succeeded"), state, run)
+    return stored_report(_report(outcomes), lake, "runs", run)
+
+
+def _unpack(objects: DataFrame, raw: RawStore, lake: Lake, run: Run) -> tuple[DataFrame, DataFrame]:
+    """Stage the members of the feeds whose archives are all sound. Returns them, and the others' ``reason``."""
+    wanted = objects.select(F.col("object_key").alias("archive_key"), "source", "delimiter", "size_bytes")
     archives = raw.archives(wanted)
-    members = check_archives(wanted, archives)
-    failures = materialize(_first_problems(members))
+    members = check_archives(wanted, archives, ["source", "delimiter"])
+    reason = F.min(F.format_string("%s is %s", "archive_key", "problem")).alias("reason")
+    failures = materialize(members.where(F.col("problem").isNotNull()).groupBy("source").agg(reason))
 
     # An empty file sent later must not take the staged key of the extract that is to be loaded.
-    sound = join_lookup(members, failures, ["source"], "left_anti").selectExpr("*", "record_count > 0 AS has_records")
-    staged = stage_members(sound, archives, lake, run, order=["has_records", *DELIVERY_ORDER])
-    chosen = members_to_load(staged, specs).withColumnRenamed("staged_key", "object_key")
-    written = tables.load(read_blocks(chosen, lake.root), run, on_table_written)
+    sound = join_lookup(members, failures, ["source"], "left_anti").withColumn("has_records", F.col("record_count") > 0)
+    return stage_members(sound, archives, lake, run, order=["has_records", *DELIVERY_ORDER]), failures
 
-    if lake.test_mode:
-        marks = feeds.selectExpr("*", "mark_ds AS new_ds", "mark_ts AS new_ts")
-    else:
-        tables.register(database, written)
-        marks = move_marks(feeds, join_lookup(taken, failures, ["source"], "left_anti"), state, run)
-    return stored_report(_outcomes(marks, taken, failures, chosen), lake, "runs", run)
 
-
-def _first_problems(members: DataFrame) -> DataFrame:
-    reason = F.expr("min(concat(archive_key, ' is ', problem)) AS reason")
-    return members.where("problem IS NOT NULL").groupBy("source").agg(reason)
+def _load_totals(chosen: DataFrame, failed_tables: Iterable[str]) -> DataFrame:
+    failed_table = F.when(F.col("table_name").isin(list(failed_tables)), F.col("table_name"))
+    return chosen.groupBy("source").agg(
+        F.count("*").alias("tables_loaded"),
+        F.sum("record_count").alias("rows_loaded"),
+        F.concat(F.min(failed_table), F.lit(" could not be written")).alias("reason"),
+    )
 
 
-def _outcomes(marks: DataFrame, taken: DataFrame, failures: DataFrame, loaded: DataFrame) -> DataFrame:
-    totals = loaded.groupBy("source").agg(F.expr("count(*) AS tables"), F.expr("sum(record_count) AS records"))
-    status = """CASE WHEN active IS NOT TRUE THEN 'inactive' WHEN num_keys IS NULL THEN 'no_data'
-        WHEN reason IS NOT NULL THEN 'failed' ELSE 'succeeded' END"""
+def _outcomes(feeds: DataFrame, listed: DataFrame, results: DataFrame) -> DataFrame:
+    """The feeds with their ``status``, what they listed and loaded, and the mark that they end the run with."""
+    status = (
+        F.when(is_inactive(), "inactive")
+        .when(F.col("num_keys").isNull(), "no_data")
+        .when(F.col("reason").isNotNull(), "failed")
+        .otherwise("succeeded")
+    )
+    succeeded = status == "succeeded"
     return (
-        marks.join(key_ranges(taken, "source"), "source", "left")
-        .join(failures, "source", "left")
-        .join(totals, "source", "left")
-        .selectExpr(
-            "source",
-            f"{status} AS status",
-            "coalesce(num_keys, 0L) AS num_keys",
-            "first_key",
-            "last_key",
-            "CAST(coalesce(tables, 0) AS int) AS tables_loaded",
-            "coalesce(records, 0L) AS rows_loaded",
-            "new_ds AS mark_ds",
-            "new_ts AS mark_ts",
-            "reason",
+        feeds.join(listed, "source", "left")
+        .join(results, "source", "left")
+        .withColumns(
+            {
+                "status": status,
+                "num_keys": F.coalesce("num_keys", F.lit(0)),
+                "tables_loaded": F.coalesce(F.when(succeeded, F.col("tables_loaded")), F.lit(0)).cast("int"),
+                "rows_loaded": F.coalesce(F.when(succeeded, F.col("rows_loaded")), F.lit(0)),
+                "new_ds": F.when(succeeded, keys.ingest_ds("last_key")).otherwise(F.col("mark_ds")),
+                "new_ts": F.when(succeeded, keys.ingest_ts("last_key")).otherwise(F.col("mark_ts")),
+            }
         )
     )
+
+
+def _report(outcomes: DataFrame) -> DataFrame:
+    return outcomes.select(
+        "source",
+        "status",
+        "num_keys",
+        "first_key",
+        "last_key",
+        "tables_loaded",
+        "rows_loaded",
+        F.col("new_ds").alias("mark_ds"),
+        F.col("new_ts").alias("mark_ts"),
+        "reason",
+    )

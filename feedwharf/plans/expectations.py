@@ -1,11 +1,12 @@
-"""Learning what a feed usually delivers. Both models are made of medians, which the faults they look for cannot move."""
+"""Learning what a feed usually delivers. Both models rest on medians, which the faults they look for cannot move."""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
+from feedwharf.functions.columns import constant
 from feedwharf.operators.joins import join_lookup
 from feedwharf.plans.archive_checks import record_counts
 from feedwharf.plans.feeds import feed_objects
@@ -29,13 +30,17 @@ USUAL_SHARE, RARE_SHARE = 0.6, 0.2
 
 def daily_volumes(listing: DataFrame, configs: DataFrame, first: date, last: date) -> DataFrame:
     """The ``volume``, in distinct objects, of every ``source`` on every ``day`` from ``first`` to ``last``."""
-    objects = feed_objects(listing.selectExpr("object_key").distinct(), configs)
-    counts = objects.where(f"ingest_ds BETWEEN '{first:%Y%m%d}' AND '{last:%Y%m%d}'").groupBy("source", "ingest_ds").count()
-    calendar = configs.selectExpr("source", f"explode(sequence(DATE '{first}', DATE '{last}')) AS day")
+    counts = (
+        feed_objects(listing.select("object_key").distinct(), configs)
+        .where(F.col("ingest_ds").between(f"{first:%Y%m%d}", f"{last:%Y%m%d}"))
+        .groupBy("source", "ingest_ds")
+        .agg(F.count("*").alias("volume"))
+    )
     return (
-        calendar.selectExpr("*", f"{keys.as_day('day')} AS ingest_ds")
+        configs.select("source", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+        .withColumn("ingest_ds", keys.as_day("day"))
         .join(counts, ["source", "ingest_ds"], "left")
-        .selectExpr("source", "day", "ingest_ds", "coalesce(count, 0L) AS volume")
+        .fillna(0, "volume")
     )
 
 
@@ -45,21 +50,17 @@ def forecast_volumes(listing: DataFrame, configs: DataFrame, first: date, last:
     A prediction is the feed's level times the weekday's factor. A feed sees each weekday only once or twice in a short
     history, so the factors are learned from all feeds together, each weighted by its volume.
     """
-    volumes = daily_volumes(listing, configs, first, last + timedelta(horizon_days))
-    volumes = materialize(volumes.selectExpr("*", "weekday(day) AS weekday"))
-    past = volumes.where(f"day <= DATE '{last}'")
-
-    # A silent day is an outage of one feed and says nothing about the weekday.
-    delivered = past.where("volume > 0").selectExpr("*", "avg(volume) OVER (PARTITION BY source) AS usual")
-    factors = delivered.groupBy("weekday").agg(F.expr("sum(volume) / sum(CAST(usual AS decimal(24, 6)))")).collect()
-    by_weekday = ", ".join(f"{float(dict(factors).get(weekday, 0))}D" for weekday in range(7))
-    factor = f"array({by_weekday})[weekday]"
+    volumes = daily_volumes(listing, configs, first, last + timedelta(days=horizon_days))
+    volumes = materialize(volumes.withColumn("weekday", F.weekday("day")))
+    past = volumes.where(F.col("day") <= last)
 
-    levels = past.groupBy("source").agg(F.expr(f"coalesce(median(try_divide(volume, {factor})), 0D) AS level"))
+    factor = F.get(constant(_weekday_factors(past), "array<double>"), "weekday")
+    levels = past.groupBy("source").agg(F.median(F.try_divide("volume", factor)).alias("level"))
+    predicted = F.coalesce(F.col("level") * factor, F.lit(0.0))
     return (
-        volumes.where(f"day > DATE '{last}'")
+        volumes.where(F.col("day") > last)
         .join(levels, "source")
-        .selectExpr("source", "ingest_ds", "volume AS actual_count", f"level * {factor} AS predicted_count")
+        .select("source", "ingest_ds", F.col("volume").alias("actual_count"), predicted.alias("predicted_count"))
     )
 
 
@@ -69,76 +70,85 @@ def unusual_deliveries(
     """Compare each archive with its feed's habits, and ``hold`` it if there are ``reasons``.
 
     The archives need ``last_modified`` and ``archive_bytes``. ``score`` is the largest departure of size, time of day
-    or a record count from the feed's median, in robust standard deviations. Missing and surprising tables are reasons
-    too. A feed with fewer than ``least_history`` readable archives has no habits yet: only damage is held.
+    or a table's record count from the feed's median, in robust standard deviations. Missing and surprising tables are
+    reasons too. A feed with fewer than ``least_history`` readable archives has no habits yet: only damage is held.
     """
     described = ["last_modified", "archive_bytes"]
     members = feed_archives(archives, configs).members(["source", "delimiter", *described])
-    minute = "hour(last_modified) * 60 + minute(last_modified) AS minute"
-    deliveries = materialize(record_counts(members, specs, *described).selectExpr("*", minute))
-    habits = materialize(_habits(deliveries.where("problem IS NULL")).where(f"history >= {least_history}"))
-
-    departures = f"""concat(
-        array(struct('size' AS what, {_departure("archive_bytes", "usual_bytes")} AS score),
-              struct('arrival' AS what, {_arrival_departure()} AS score)),
-        transform(map_entries(counts), found -> struct(
-            concat('records:', found.key) AS what, {_departure("found.value", "tables[found.key].records")} AS score)))"""
-    reasons = f"""concat(
-        filter(departures, departure -> departure.score > {threshold}).what,
-        transform(array_except({_tables_with(f">= {USUAL_SHARE}")}, map_keys(counts)), name -> concat('missing:', name)),
-        transform(array_intersect({_tables_with(f"<= {RARE_SHARE}")}, map_keys(counts)), name -> concat('new:', name)))"""
-    judged = (
-        join_lookup(deliveries, habits, ["source"], "left")
-        .selectExpr("*", f"if(problem IS NULL, {departures}, NULL) AS departures")
-        .selectExpr("*", f"if(problem IS NULL, array_join(sort_array({reasons}), ', '), 'unreadable') AS reasons")
+    deliveries = materialize(record_counts(members, specs, *described))
+    measurements = _measurements(deliveries.where(F.col("problem").isNull()), specs)
+    habits = materialize(_habits(measurements).where(F.col("history") >= least_history))
+
+    absent, share = F.col("value").isNull(), F.col("share_present")
+    reason = (
+        F.when(absent & (share >= USUAL_SHARE), F.concat(F.lit("missing "), "measure"))
+        .when(~absent & (share <= RARE_SHARE), F.concat(F.lit("unexpected "), "measure"))
+        .when(F.col("departure") > threshold, F.concat(F.lit("unusual "), "measure"))
+    )
+    # An archive has one measurement per known table and two more, which bounds the list of its reasons.
+    verdicts = (
+        join_lookup(measurements, habits, ["source", "measure"])
+        .withColumn("departure", _departure())
+        .groupBy("source", "archive_key")
+        .agg(F.max("departure").alias("score"), F.array_join(F.sort_array(F.collect_list(reason)), ", ").alias("found"))
     )
-    stamp = keys.raw_key_parts("archive_key")
-    return judged.selectExpr(
+    reasons = F.when(F.col("problem").isNotNull(), "unreadable").otherwise(F.nullif("found", F.lit("")))
+    return deliveries.join(verdicts, ["source", "archive_key"], "left").select(
         "source",
         "archive_key",
-        f"{stamp['ingest_ds']} AS ingest_ds",
-        f"{stamp['ingest_ts']} AS ingest_ts",
-        "coalesce(reasons <> '', false) AS hold",
-        "array_max(departures.score) AS score",
-        "nullif(reasons, '') AS reasons",
+        keys.ingest_ds("archive_key").alias("ingest_ds"),
+        keys.ingest_ts("archive_key").alias("ingest_ts"),
+        reasons.isNotNull().alias("hold"),
+        "score",
+        reasons.alias("reasons"),
     )
 
 
-def _habits(deliveries: DataFrame) -> DataFrame:
-    """One row per feed with quartiles of everything that is measured. All of them come from mergeable summaries."""
-    half_day = MINUTES_PER_DAY // 2
-    overall = deliveries.groupBy("source").agg(
-        F.expr("count(*) AS history"),
-        F.expr(f"{_quartiles('archive_bytes')} AS usual_bytes"),
-        F.expr(f"{_quartiles('minute')} AS by_day"),
-        F.expr(f"{_quartiles(f'if(minute < {half_day}, minute + {MINUTES_PER_DAY}, minute)')} AS by_night"),
-    )
-    tables = (
-        deliveries.selectExpr("source", "explode(counts) AS (table_name, record_count)")
-        .groupBy("source", "table_name")
-        .agg(F.expr(f"struct(count(*) AS seen, {_quartiles('record_count')} AS records) AS habit"))
-        .groupBy("source")
-        .agg(F.expr("map_from_entries(collect_list(struct(table_name, habit))) AS tables"))
-    )
-    # A feed that delivers at about midnight looks regular only on a clock that starts at noon.
-    usual_minute = "if(by_night[2] - by_night[0] < by_day[2] - by_day[0], by_night, by_day) AS usual_minute"
-    return overall.join(tables, "source", "left").selectExpr("source", "history", "usual_bytes", usual_minute, "tables")
+def _weekday_factors(volumes: DataFrame) -> list[float]:
+    """From Monday on, how volumes compare with their feeds' means. A silent day is an outage and does not count."""
+    mean = F.avg("volume").over(Window.partitionBy("source"))
+    # Decimal sums do not depend on the order of the rows, so equal input gives equal factors.
+    delivered = volumes.where(F.col("volume") > 0).withColumn("mean", mean.cast("decimal(24, 6)"))
+    factors = dict(delivered.groupBy("weekday").agg((F.sum("volume") / F.sum("mean")).cast("double")).collect())
+    return [factors.get(weekday, 0.0) for weekday in range(7)]
 
 
-def _quartiles(value: str) -> str:
-    return f"percentile_approx(CAST({value} AS double), array(0.25, 0.5, 0.75))"
+def _measurements(deliveries: DataFrame, specs: Specs) -> DataFrame:
+    """A ``measure`` and ``value`` for each archive's size, minute of arrival and tables, null for one that it lacks."""
 
+    def measurement(measure: Column, value: Column) -> Column:
+        return F.struct(measure.alias("measure"), value.cast("double").alias("value"))
 
-def _departure(value: str, quartiles: str) -> str:
-    spread = f"greatest(({quartiles}[2] - {quartiles}[0]) / {QUARTILE_SPAN}, {LEAST_RELATIVE_SPREAD} * {quartiles}[1], 1)"
-    return f"abs({value} - {quartiles}[1]) / {spread}"
+    overall = F.array(
+        measurement(F.lit("size"), F.col("archive_bytes")),
+        measurement(F.lit("arrival"), F.hour("last_modified") * 60 + F.minute("last_modified")),
+    )
+    per_table = F.transform(
+        constant(list(specs), "array<string>"),
+        lambda table: measurement(F.concat(F.lit("records of "), table), F.try_element_at("counts", table)),
+    )
+    by_table = deliveries.withColumn("counts", F.map_from_entries("counts"))
+    return by_table.select("source", "archive_key", F.inline(F.concat(overall, per_table)))
+
+
+def _habits(measurements: DataFrame) -> DataFrame:
+    """What is usual for each feed and measure. The quartiles come from mergeable summaries."""
+    return measurements.groupBy("source", "measure").agg(
+        F.count("*").alias("history"),
+        (F.count("value") / F.count("*")).alias("share_present"),
+        F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("quartiles"),
+    )
 
 
-def _arrival_departure() -> str:
-    later = f"pmod(minute - usual_minute[1], {MINUTES_PER_DAY})"
-    spread = f"greatest((usual_minute[2] - usual_minute[0]) / {QUARTILE_SPAN}, {LEAST_ARRIVAL_SPREAD_MINUTES})"
-    return f"least({later}, {MINUTES_PER_DAY} - {later}) / {spread}"
+def _departure() -> Column:
+    """How far a value lies from its median, in standard deviations as the quartiles suggest them."""
+    lower, median, upper = (F.col("quartiles")[index] for index in range(3))
+    is_time = F.col("measure") == "arrival"
 
+    def distance(one: Column, other: Column) -> Column:
+        """Times of day wrap at midnight."""
+        direct = F.abs(one - other)
+        return F.when(is_time, F.least(direct, MINUTES_PER_DAY - direct)).otherwise(direct)
 
-def _tables_with(share: str) -> str:
-    return f"coalesce(map_keys(map_filter(tables, (name, habit) -> habit.seen / history {share})), array())"
+    least_spread = F.when(is_time, LEAST_ARRIVAL_SPREAD_MINUTES).otherwise(LEAST_RELATIVE_SPREAD * median)
+    return distance(F.col("value"), median) / F.greatest(distance(upper, lower) / QUARTILE_SPAN, least_spread, F.lit(1))

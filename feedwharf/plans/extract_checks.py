@@ -1,13 +1,16 @@
 """Checks on extracts that are already split into text columns."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwharf.functions.readings import integer, reading
-from feedwharf.functions.sql import identifier, identifiers, literal, literals
+from feedwharf.functions.columns import constant
+from feedwharf.functions.quoting import identifiers
+from feedwharf.functions.readings import reading
 from feedwharf.operators import extracts
 from feedwharf.operators.setops import union_all
 from feedwharf.plans.file_checks import SKETCH_PRECISION
@@ -35,41 +38,42 @@ class ForeignKey(NamedTuple):
 
 def propose_types(table: DataFrame, least_percent: int = 95) -> DataFrame:
     """For each text column, the first candidate type that ``least_percent`` of its filled values can be read as."""
-    cells = table.selectExpr(f"posexplode(array({identifiers(table.columns)})) AS (index, value)")
+    cells = table.select(F.posexplode(F.array(*identifiers(table.columns))).alias("index", "value"))
     # A row without a value for each column keeps columns in the result that have none.
-    blanks = table.sparkSession.range(0, len(table.columns), 1, 1).selectExpr("CAST(id AS int) AS index")
-    cells = cells.where("trim(value) <> ''").unionByName(blanks, allowMissingColumns=True)
-    counts = cells.groupBy("index").agg(
-        F.expr("count(value) AS filled_count"),
-        *(F.expr(f"count({reading('value', type_name)}) AS {name}") for name, type_name in CANDIDATE_TYPES.items()),
+    blanks = table.sparkSession.range(len(table.columns), numPartitions=1).select(F.col("id").alias("index"))
+    counts = (
+        cells.where(F.trim("value") != "")
+        .unionByName(blanks, allowMissingColumns=True)
+        .groupBy("index")
+        .agg(
+            F.count("value").alias("filled_count"),
+            *(F.count(reading("value", type_name)).alias(name) for name, type_name in CANDIDATE_TYPES.items()),
+        )
     )
-    fits = (f"WHEN 100 * {name} >= {least_percent} * filled_count THEN '{kind}'" for name, kind in CANDIDATE_TYPES.items())
-    return counts.selectExpr(
-        f"array({literals(table.columns)})[index] AS column_name",
+    proposed = F.when(F.col("filled_count") == 0, "string")
+    for name, type_name in CANDIDATE_TYPES.items():
+        proposed = proposed.when(100 * F.col(name) >= least_percent * F.col("filled_count"), type_name)
+    return counts.select(
+        F.get(constant(table.columns, "array<string>"), F.col("index").cast("int")).alias("column_name"),
         "filled_count",
         *CANDIDATE_TYPES,
-        f"CASE WHEN filled_count = 0 THEN 'string' {' '.join(fits)} ELSE 'string' END AS proposed_type",
+        proposed.otherwise("string").alias("proposed_type"),
     )
 
 
 def duplicate_keys(table: DataFrame) -> DataFrame:
     """Keys that an extract holds more than once: as a plain ``repeat``, in several ``versions``, or in ``conflict``."""
     key, *others = extracts.source_columns(table)
-    rows = extracts.keyed(extracts.with_file_day(table)).where("row_key IS NOT NULL")
-    variants = rows.groupBy("ingest_ds", "row_key", *others).agg(F.expr("count(*) AS copies"))
-    totals = variants.groupBy("ingest_ds", "row_key").agg(
-        F.expr("sum(copies) AS row_count"),
-        F.expr("count(*) AS variant_count"),
-        F.expr(f"count(DISTINCT struct({extracts.ROW_VERSION})) AS version_count"),
-    )
-    return totals.where("row_count > 1").selectExpr(
-        "ingest_ds",
-        f"row_key AS {identifier(key)}",
-        "row_count",
-        "variant_count",
-        "version_count",
-        "CASE variant_count WHEN 1 THEN 'repeat' WHEN version_count THEN 'versions' ELSE 'conflict' END AS kind",
+    rows = extracts.with_row_key(extracts.with_file_day(table)).where(F.col("row_key").isNotNull())
+    variants = rows.groupBy("ingest_ds", "row_key", *identifiers(others)).agg(F.count("*").alias("copies"))
+    totals = variants.groupBy("ingest_ds", F.col("row_key").alias(key)).agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("variant_count"),
+        F.count_distinct(F.struct(extracts.ROW_VERSION)).alias("version_count"),
     )
+    variant_count = F.col("variant_count")
+    kind = F.when(variant_count == 1, "repeat").when(variant_count == F.col("version_count"), "versions")
+    return totals.where(F.col("row_count") > 1).withColumn("kind", kind.otherwise("conflict"))
 
 
 def orphans(foreign_keys: Mapping[str, ForeignKey]) -> DataFrame:
@@ -77,16 +81,18 @@ def orphans(foreign_keys: Mapping[str, ForeignKey]) -> DataFrame:
 
     Both sides of all checks meet in one aggregation instead of joins, so a frequent value is counted before it moves.
     """
-    sides = [
-        table.selectExpr(f"{literal(name)} AS check_name", f"{integer(identifier(column))} AS missing_key", f"{known} AS known")
-        for name, link in foreign_keys.items()
-        for table, column, known in ((link.table, link.column, False), (link.target_table, link.target_column, True))
-    ]
+
+    def values(check: str, table: DataFrame, column: str, known: bool) -> DataFrame:
+        key = reading(column, "bigint").alias("missing_key")
+        return table.select(F.lit(check).alias("check_name"), key, F.lit(known).alias("known"))
+
+    used = [values(name, link.table, link.column, False) for name, link in foreign_keys.items()]
+    offered = [values(name, link.target_table, link.target_column, True) for name, link in foreign_keys.items()]
     return (
-        union_all(sides)
+        union_all(used + offered)
         .groupBy("check_name", "missing_key")
-        .agg(F.expr("count(missing_key) AS row_count"), F.expr("bool_or(known) AS known"))
-        .where("row_count > 0 AND NOT known")
+        .agg(F.count("missing_key").alias("row_count"), F.bool_or("known").alias("known"))
+        .where((F.col("row_count") > 0) & ~F.col("known"))
         .drop("known")
     )
 
@@ -99,20 +105,22 @@ def key_growth(table: DataFrame, table_name: str, summary_path: str) -> DataFram
     """
 
     def summaries() -> DataFrame:
-        return read_table(table.sparkSession, summary_path, KEY_SUMMARY_SCHEMA).where(f"table_name = {literal(table_name)}")
-
-    new_rows = extracts.keyed(extracts.with_file_day(table))
-    if summarized := [day for (day,) in summaries().selectExpr("ingest_ds").collect()]:
-        new_days = sorted(set(extracts.extract_days(table)) - set(summarized))
-        new_rows = new_rows.where(" OR ".join(f"startswith(input_file_name, '{day}')" for day in new_days) or "false")
-    sketches = new_rows.groupBy(F.expr(f"{literal(table_name)} AS table_name"), "ingest_ds").agg(
-        F.expr("count(*) AS row_count"), F.expr(f"hll_sketch_agg(row_key, {SKETCH_PRECISION}) AS sketch")
+        return read_table(table.sparkSession, summary_path, KEY_SUMMARY_SCHEMA).where(F.col("table_name") == table_name)
+
+    if summarized := {row.ingest_ds for row in summaries().select("ingest_ds").collect()}:
+        new_days = (day for day in extracts.extract_days(table) if day not in summarized)
+        table = table.where(reduce(operator.or_, map(extracts.is_from_day, new_days), F.lit(False)))
+    sketches = (
+        extracts.with_row_key(extracts.with_file_day(table))
+        .groupBy(F.lit(table_name).alias("table_name"), "ingest_ds")
+        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("row_key", SKETCH_PRECISION).alias("sketch"))
     )
     write_partitions(sketches, summary_path, ["table_name", "ingest_ds"])
-    so_far = "hll_union_agg(sketch) OVER (PARTITION BY table_name ORDER BY ingest_ds ROWS UNBOUNDED PRECEDING)"
-    return summaries().selectExpr(
+
+    so_far = Window.partitionBy("table_name").orderBy("ingest_ds")
+    return summaries().select(
         "ingest_ds",
         "row_count",
-        "hll_sketch_estimate(sketch) AS approx_keys",
-        f"hll_sketch_estimate({so_far}) AS approx_keys_so_far",
+        F.hll_sketch_estimate("sketch").alias("approx_keys"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("approx_keys_so_far"),
     )

@@ -2,95 +2,112 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
 from feedwharf.functions.delimited import delimiter_or_default
-from feedwharf.functions.readings import integer
+from feedwharf.functions.readings import reading
 from feedwharf.operators.joins import join_lookup
 from feedwharf.run import Run
 from feedwharf.scratch import materialize
-from feedwharf.sources.state import SETTINGS, current_records
+from feedwharf.sources.state import RECORD_KEY, SETTINGS, current_records
 
+FEED_FOLDER = ("database_name", "feed_name")
 FEED_RECORD_TYPE = "custom"
-HWM_ID = "concat_ws('#', subtenant, source, database_name, feed_name)"
+ARCHIVE_FORMAT = "csv"
 
-DELIVERS_ARCHIVES = "file_format = 'csv'"
-DELIMITER = f"{delimiter_or_default('delimiters')} AS delimiter"
-MARK_DATE = keys.as_date("mark_ds")
-DAY_LIMIT = f"greatest({integer('max_days')}, 1L)"
-OBJECT_LIMIT = f"greatest({integer('max_objects')}, 1L)"
-
-# No pattern matches every key. One that does not compile matches none, instead of failing the run of every feed.
-KEY_PATTERN = """CASE WHEN pattern IS NULL THEN ''
-    WHEN try_reflect('java.util.regex.Pattern', 'compile', pattern) IS NULL THEN '(?!)' ELSE pattern END"""
+CONFIG_SCHEMA = """source string, subtenant string, database_name string, feed_name string, file_format string,
+    delimiters string, active boolean, pattern string, ingest_ds string, ingest_ts string, max_days string,
+    max_objects string, exclude_keys array<string>"""
 
 
 def resolve_feeds(configs: DataFrame, records: DataFrame) -> DataFrame:
     """One row per feed with the settings in force: all those of its last state record, else its deployed defaults.
 
-    The stored stamp becomes ``mark_ds`` and ``mark_ts``, the deployed one ``default_ds`` and ``default_ts``. Nearly
-    every job reads the result several times, so it is materialized.
+    The stamp in force becomes ``mark_ds`` and ``mark_ts``, the deployed one ``default_ds`` and ``default_ts``. The
+    settings stay as they were stored; what they mean is added as ``delimiter``, ``key_pattern``, ``mark_date`` (null
+    for an unusable mark), ``day_limit`` and ``object_limit``. Jobs read the result often, so it is materialized.
     """
-    settings = f"struct({', '.join(SETTINGS)})"
-    stored = current_records(records.where(f"hwm_type = '{FEED_RECORD_TYPE}'"))
-    feeds = configs.selectExpr("*", f"{HWM_ID} AS hwm_id").join(
-        stored.selectExpr("hwm_id", "audit_timestamp", f"{settings} AS stored"), "hwm_id", "left"
+    deployed = configs.select(
+        "source",
+        *FEED_FOLDER,
+        "file_format",
+        "delimiters",
+        "exclude_keys",
+        F.col("ingest_ds").alias("default_ds"),
+        F.col("ingest_ts").alias("default_ts"),
+        F.concat_ws("#", "subtenant", "source", *FEED_FOLDER).alias("hwm_id"),
+        F.lit(FEED_RECORD_TYPE).alias("hwm_type"),
+        F.struct(*SETTINGS).alias("defaults"),
+    )
+    stored = current_records(records.where(F.col("hwm_type") == FEED_RECORD_TYPE)).select(
+        *RECORD_KEY, "audit_timestamp", F.struct(*SETTINGS).alias("stored")
     )
-    return materialize(
-        feeds.selectExpr("*", f"coalesce(stored, {settings}) AS settings").selectExpr(
-            "source",
-            "database_name",
-            "feed_name",
-            "file_format",
-            "delimiters",
-            "exclude_keys",
-            "ingest_ds AS default_ds",
-            "ingest_ts AS default_ts",
-            "hwm_id",
-            f"'{FEED_RECORD_TYPE}' AS hwm_type",
-            "if(stored IS NULL, 'default', 'stored') AS origin",
-            "audit_timestamp",
-            "settings.active",
-            "settings.pattern",
-            "settings.ingest_ds AS mark_ds",
-            "settings.ingest_ts AS mark_ts",
-            "settings.max_days",
-            "settings.max_objects",
-        )
+    feeds = (
+        deployed.join(stored, list(RECORD_KEY), "left")
+        .withColumn("settings", F.coalesce("stored", "defaults"))
+        .select("*", "settings.*", F.when(F.col("stored").isNull(), "default").otherwise("stored").alias("origin"))
+        .drop("defaults", "stored", "settings")
+        .withColumnsRenamed({"ingest_ds": "mark_ds", "ingest_ts": "mark_ts"})
     )
+    meanings = {
+        "delimiter": delimiter_or_default(F.col("delimiters")),
+        "key_pattern": _usable_pattern(F.col("pattern")),
+        "mark_date": keys.as_date("mark_ds"),
+        "day_limit": F.greatest(reading("max_days", "bigint"), F.lit(1)),
+        "object_limit": F.greatest(reading("max_objects", "bigint"), F.lit(1)),
+    }
+    return materialize(feeds.withColumns(meanings))
+
+
+def active_feeds(feeds: DataFrame) -> DataFrame:
+    return feeds.where(F.col("active"))
+
+
+def archive_feeds(feeds: DataFrame) -> DataFrame:
+    """The feeds that deliver archives of extracts. The others deliver loose files, which are only listed."""
+    return feeds.where(F.col("file_format") == ARCHIVE_FORMAT)
+
+
+def is_inactive() -> Column:
+    """A feed whose ``active`` is null is switched off too."""
+    return ~F.col("active").eqNullSafe(True)
 
 
 def with_key_parts(objects: DataFrame, key: str = "object_key") -> DataFrame:
     """The objects with a well-formed key, and its ``database_name``, ``feed_name``, ``ingest_ds`` and ``ingest_ts``."""
-    parts = (f"{value} AS {name}" for name, value in keys.raw_key_parts(key).items())
-    return objects.where(keys.is_well_formed(key)).selectExpr("*", *parts)
+    return objects.where(keys.is_well_formed(key)).withColumns(keys.raw_key_parts(key))
 
 
 def feed_objects(objects: DataFrame, feeds: DataFrame, take: Sequence[str] = (), key: str = "object_key") -> DataFrame:
-    """The objects in the feeds' folders, each with its feed's ``source`` and the feed expressions in ``take``."""
-    folders = feeds.selectExpr("database_name", "feed_name", "source", *take)
-    return join_lookup(with_key_parts(objects, key), folders, ["database_name", "feed_name"])
-
+    """The objects in the feeds' folders, each with its feed's ``source`` and the feed columns in ``take``."""
+    return join_lookup(with_key_parts(objects, key), feeds.select(*FEED_FOLDER, "source", *take), FEED_FOLDER)
 
-def eligible_objects(listing: DataFrame, feeds: DataFrame, take: Sequence[str] = (), where: str = "true") -> DataFrame:
-    """The feeds' objects that have bytes and match their feed's pattern, with its mark. Repeated rows remain.
 
-    ``where`` is checked first, which spares most objects the pattern.
-    """
-    take = ["mark_ds", "mark_ts", f"{KEY_PATTERN} AS key_pattern", *take]
-    objects = feed_objects(listing.where("size_bytes > 0"), feeds, take)
-    return objects.where(f"({where}) AND regexp_instr(object_key, key_pattern) > 0").drop("key_pattern")
+def eligible_objects(listing: DataFrame, feeds: DataFrame, take: Sequence[str] = ()) -> DataFrame:
+    """The feeds' objects that have bytes and match their feed's pattern. Repeated listing rows remain."""
+    objects = feed_objects(listing.where(F.col("size_bytes") > 0), feeds, ["key_pattern", *take])
+    # Unlike rlike, regexp_instr compiles a pattern only when it differs from that of the row before.
+    return objects.where(F.regexp_instr("object_key", F.col("key_pattern")) > 0).drop("key_pattern")
 
 
-def objects_past_mark(listing: DataFrame, feeds: DataFrame, take: Sequence[str] = ()) -> DataFrame:
-    """The eligible objects after a usable mark, with ``days_past_mark``, ``day_limit`` and ``object_limit``."""
-    limits = [f"{MARK_DATE} AS mark_date", f"{DAY_LIMIT} AS day_limit", f"{OBJECT_LIMIT} AS object_limit"]
-    usable = feeds.where(keys.is_real_day("mark_ds"))
-    objects = eligible_objects(listing, usable, [*limits, *take], keys.stamp_after("mark_ds", "mark_ts"))
-    return objects.selectExpr("*", f"datediff({keys.as_date('ingest_ds')}, mark_date) AS days_past_mark")
+def objects_past_mark(listing: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The eligible objects after a usable mark, with ``days_past_mark`` and their feed's delimiter and limits."""
+    take = ["delimiter", "mark_ds", "mark_ts", "mark_date", "day_limit", "object_limit"]
+    return (
+        eligible_objects(listing, feeds.where(F.col("mark_date").isNotNull()), take)
+        .where(keys.stamp() > keys.stamp("mark"))
+        .withColumn("days_past_mark", F.datediff(keys.as_date("ingest_ds"), "mark_date"))
+    )
 
 
-def pending_objects(listing: DataFrame, feeds: DataFrame, run: Run, take: Sequence[str] = ()) -> DataFrame:
+def pending_objects(listing: DataFrame, feeds: DataFrame, run: Run) -> DataFrame:
     """What is waiting to be loaded: the objects past the mark, except those in folders dated after today."""
-    return objects_past_mark(listing, feeds, take).where(f"ingest_ds <= '{run.today}'")
+    return objects_past_mark(listing, feeds).where(F.col("ingest_ds") <= run.today)
+
+
+def _usable_pattern(pattern: Column) -> Column:
+    """No pattern matches every key. One that does not compile matches none, instead of failing every feed's run."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    return F.when(pattern.isNull(), "").when(compiled.isNull(), "(?!)").otherwise(pattern)

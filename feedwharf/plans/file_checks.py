@@ -1,23 +1,22 @@
 """Checks on the text of staged files.
 
 All tables are checked by one plan: a record is an array of fields, and its table's layout is looked up in a constant.
-The jobs take ``blocks`` of routed files, one block per file.
+The jobs take ``blocks`` of routed files. Those that report on single files or records need one block per file.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions import delimited
-from feedwharf.functions.readings import reading
-from feedwharf.functions.sql import ascii_lower, literal, literals
+from feedwharf.functions.columns import ascii_lower, constant
+from feedwharf.functions.readings import reading_sql
+from feedwharf.operators.conform import with_lineage
 from feedwharf.operators.fan_out import fan_out
-from feedwharf.operators.records import split_records
+from feedwharf.operators.records import BLOCK_COLUMNS, split_records
 from feedwharf.run import Lake, Run
 from feedwharf.sources.parquet import small_write_tasks
 from feedwharf.sources.reports import read_report, write_report
-from feedwharf.sources.specs import Specs, TableSpec
+from feedwharf.sources.specs import Specs
 from feedwharf.sources.target_tables import TargetTables
 
 QUARANTINE = "quarantine"
@@ -28,122 +27,145 @@ SKETCH_PRECISION = 14
 
 def header_drift(blocks: DataFrame, specs: Specs) -> DataFrame:
     """How each file's header differs from its table's source columns, which fields bind to by position."""
-    line = delimited.header_line("text", "delimiter")
-    names = delimited.fields(ascii_lower("line"), ascii_lower("delimiter"), delimited.delimiter_pattern(ascii_lower("delimiter")))
-    headers = blocks.selectExpr("object_key", "table_name", "delimiter", f"{line} AS line").selectExpr(
-        "object_key", "table_name", f"{_source_columns(specs)} AS expected", f"if(line = '', array(), {names}) AS found"
+    line, pattern = F.col("line"), delimited.delimiter_pattern("delimiter")
+    names = F.transform(delimited.fields(line, F.col("delimiter"), pattern), lambda name: ascii_lower(name))
+    headers = blocks.withColumn("line", delimited.header_line("text", pattern)).withColumns(
+        {"expected": _source_columns(specs), "found": F.when(line.isNotNull(), names).otherwise(F.array())}
+    )
+    expected, found = F.col("expected"), F.col("found")
+    status = (
+        F.when(line.isNull(), "no_header")
+        .when(found == expected, "ok")
+        .when(F.sort_array(found) == F.sort_array(expected), "reordered")
+        .when(F.size(found) > F.size(expected), "more_columns")
+        .when(F.size(found) < F.size(expected), "fewer_columns")
+        .otherwise("renamed")
     )
-    status = """CASE WHEN size(found) = 0 THEN 'no_header' WHEN found = expected THEN 'ok'
-        WHEN sort_array(found) = sort_array(expected) THEN 'reordered'
-        WHEN size(found) > size(expected) THEN 'more_columns' WHEN size(found) < size(expected) THEN 'fewer_columns'
-        ELSE 'renamed' END"""
-    difference = "array_position(zip_with(found, expected, (one, other) -> one <=> other), false)"
-    return headers.selectExpr(
+    agreement = F.zip_with(found, expected, lambda one, other: one.eqNullSafe(other))
+    return headers.select(
         "object_key",
         "table_name",
-        f"{status} AS status",
-        "size(expected) AS expected_count",
-        "size(found) AS found_count",
-        f"CAST(nullif({difference}, 0) AS int) AS first_difference",
+        status.alias("status"),
+        F.size(expected).alias("expected_count"),
+        F.size(found).alias("found_count"),
+        F.nullifzero(F.array_position(agreement, False)).cast("int").alias("first_difference"),
     )
 
 
 def cast_failures(blocks: DataFrame, specs: Specs) -> DataFrame:
     """For each table and typed target column, the fields that are empty and those that conforming would make null."""
-    cells = split_records(blocks.selectExpr("table_name", "delimiter", "block_no", "text"))
-    cells = cells.selectExpr("table_name", "fields", f"explode({_typed_columns(specs)}) AS typed").selectExpr(
-        "table_name", "typed.*", f"{delimited.field_at('fields', 'typed.index')} AS value"
+    cells = (
+        split_records(blocks.select("table_name", *BLOCK_COLUMNS))
+        .select("table_name", "fields", F.inline(_typed_columns(specs)))
+        .withColumn("value", _field_at(F.col("index")))
+        .withColumn("failed", F.when(F.expr(_is_unfit("value", "rule", specs)), F.col("value")))
     )
-    failed = cells.selectExpr("*", f"if(value IS NOT NULL AND {_unfit('value', 'rule', specs)}, value, NULL) AS failed")
     # The least of a text needs a sort. Counting equal failures first leaves it only the few distinct ones.
     column = ["table_name", "column_name", "column_type"]
-    counted = failed.groupBy(*column, "failed").agg(F.expr("count(*) AS cells"), F.expr("count(value) AS filled"))
+    counted = cells.groupBy(*column, "failed").agg(F.count("*").alias("cells"), F.count("value").alias("filled"))
     return counted.groupBy(*column).agg(
-        F.expr("sum(cells) AS record_count"),
-        F.expr("sum(cells - filled) AS null_count"),
-        F.expr("sum(if(failed IS NULL, 0, cells)) AS failed_count"),
-        F.expr("min(failed) AS least_failed"),
+        F.sum("cells").alias("record_count"),
+        (F.sum("cells") - F.sum("filled")).alias("null_count"),
+        F.sum(F.when(F.col("failed").isNotNull(), F.col("cells")).otherwise(0)).alias("failed_count"),
+        F.min("failed").alias("least_failed"),
     )
 
 
 def column_profile(blocks: DataFrame, specs: Specs) -> DataFrame:
     """For each table and source column: exact counts, the longest field and an estimate of the distinct ones."""
-    records = split_records(blocks.selectExpr("table_name", "delimiter", "block_no", "text"))
-    cells = records.selectExpr("table_name", "fields", f"posexplode({_source_columns(specs)}) AS (index, column_name)")
     return (
-        cells.selectExpr("table_name", "column_name", f"{delimited.field_at('fields', 'index')} AS value")
+        split_records(blocks.select("table_name", *BLOCK_COLUMNS))
+        .select("table_name", "fields", F.posexplode(_source_columns(specs)).alias("index", "column_name"))
+        .withColumn("value", _field_at(F.col("index")))
         .groupBy("table_name", "column_name")
         .agg(
-            F.expr("count(*) AS record_count"),
-            F.expr("count(*) - count(value) AS null_count"),
-            F.expr("max(length(value)) AS max_length"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(value, {SKETCH_PRECISION})) AS approx_distinct"),
+            F.count("*").alias("record_count"),
+            (F.count("*") - F.count("value")).alias("null_count"),
+            F.max(F.length("value")).alias("max_length"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_PRECISION)).alias("approx_distinct"),
         )
     )
 
 
 def check_records(blocks: DataFrame, specs: Specs) -> DataFrame:
     """Every record with the ``reason`` why it is bad, or null, and for a bad value its column and text."""
-    value = "get(fields, typed.index)"
-    unfit = f"filter({_typed_columns(specs)}, typed -> {value} <> '' AND {_unfit(value, 'typed.rule', specs)})"
-    width = f"size({_source_columns(specs)})"
     records = split_records(blocks)
-    checked = records.selectExpr("*", f"if(size(fields) = {width}, get({unfit}, 0), NULL) AS typed")
-    reason = f"""CASE WHEN size(fields) < {width} THEN 'too_few_fields' WHEN size(fields) > {width} THEN 'too_many_fields'
-        WHEN typed IS NOT NULL THEN 'bad_value' END"""
-    return checked.selectExpr(
-        *records.columns, f"{reason} AS reason", "size(fields) AS field_count", "typed.column_name", f"{value} AS raw_value"
+    width, field_count = F.size(_source_columns(specs)), F.size("fields")
+    unfit = F.expr(f"filter(typed_columns, typed -> {_is_unfit('get(fields, typed.index)', 'typed.rule', specs)})")
+    reason = (
+        F.when(field_count < width, "too_few_fields")
+        .when(field_count > width, "too_many_fields")
+        .when(F.col("first_unfit").isNotNull(), "bad_value")
+    )
+    return (
+        records.withColumn("typed_columns", _typed_columns(specs))
+        .withColumn("first_unfit", F.when(field_count == width, F.get(unfit, 0)))
+        .select(
+            *records.columns,
+            reason.alias("reason"),
+            field_count.alias("field_count"),
+            "first_unfit.column_name",
+            F.get("fields", F.col("first_unfit.index")).alias("raw_value"),
+        )
     )
 
 
 def load_strictly(blocks: DataFrame, tables: TargetTables, lake: Lake, run: Run) -> DataFrame:
     """Store the clean records of all files in their tables and the bad ones in quarantine, and return the bad ones."""
     checked = check_records(blocks, tables.specs)
+    # No table has this name, because a table's name is part of a file name.
     set_aside = f"/{QUARANTINE}"
 
     def store(target: str, records: DataFrame) -> None:
         if target == set_aside:
-            write_report(records, lake, QUARANTINE, run)
+            write_report(records.drop("target"), lake, QUARANTINE, run)
         else:
-            tables.write(target, records.selectExpr("source", "input_file_name", "fields"), run)
+            tables.write(target, with_lineage(records.select("source", "input_file_name", "fields"), run))
 
-    targeted = checked.selectExpr("*", f"if(reason IS NULL, table_name, '{set_aside}') AS target")
+    targeted = checked.withColumn("target", F.when(F.col("reason").isNull(), F.col("table_name")).otherwise(set_aside))
     with small_write_tasks(blocks.sparkSession):
-        fan_out(targeted, "target", [*tables.specs, set_aside], store)
+        fan_out(targeted, "target", [set_aside, *tables.widest_first()], store)
     return read_report(blocks.sparkSession, lake, QUARANTINE, run, checked.schema)
 
 
-def _per_table(specs: Specs, value: Callable[[TableSpec], str]) -> str:
-    """The constant that belongs to a row's ``table_name``."""
-    return f"map({', '.join(f'{literal(name)}, {value(spec)}' for name, spec in specs.items())})[table_name]"
+def _field_at(index: Column) -> Column:
+    """A record's field at an index from 0; null if it is empty or the record is too short."""
+    field = F.get("fields", index)
+    return F.when(field != "", field)
 
 
-def _source_columns(specs: Specs) -> str:
-    return _per_table(specs, lambda spec: f"array({literals(spec.source_columns)})")
+def _source_columns(specs: Specs) -> Column:
+    """The source column names of a row's table."""
+    names = {name: spec.source_columns for name, spec in specs.items()}
+    return F.try_element_at(constant(names, "map<string, array<string>>"), "table_name")
 
 
-def _typed_columns(specs: Specs) -> str:
-    """A row's target columns that are not text, in target order, with their field's ``index`` and their ``rule``."""
+def _typed_columns(specs: Specs) -> Column:
+    """The target columns of a row's table that are not text, in order, with their field's ``index`` and ``rule``."""
     rules = _rules(specs)
-    shape = "array<struct<column_name: string, column_type: string, index: int, rule: int>>"
-
-    def columns(spec: TableSpec) -> str:
-        entries = (
-            f"struct({literals(column[:2])}, {spec.source_columns.index(column.name.lower())}, {rules.index(column[1:])})"
-            for column in spec.data_columns
-            if column[1:] in rules
-        )
-        return f"CAST(array({', '.join(entries)}) AS {shape})"
-
-    return _per_table(specs, columns)
-
-
-def _rules(specs: Specs) -> list[tuple]:
-    """The different pairs of type and time format by which text is read."""
-    columns = (column for spec in specs.values() for column in spec.data_columns if column.type_name != "string")
-    return list(dict.fromkeys(column[1:] for column in columns))
-
-
-def _unfit(value: str, rule: str, specs: Specs) -> str:
-    branches = [f"WHEN {number} THEN {reading(value, *how)} IS NULL" for number, how in enumerate(_rules(specs))]
-    return f"CASE {rule} {' '.join(branches)} END" if branches else "false"
+    columns = {
+        name: [
+            {
+                "column_name": column.name,
+                "column_type": column.type_name,
+                "index": spec.source_columns.index(column.name.lower()),
+                "rule": rules.index((column.type_name, column.time_format)),
+            }
+            for column in spec.typed_columns
+        ]
+        for name, spec in specs.items()
+    }
+    layout = "map<string, array<struct<column_name: string, column_type: string, index: int, rule: int>>>"
+    return F.try_element_at(constant(columns, layout), "table_name")
+
+
+def _rules(specs: Specs) -> list[tuple[str, str | None]]:
+    """The different pairs of type and time format by which text is read. A ``rule`` is an index into them."""
+    pairs = ((column.type_name, column.time_format) for spec in specs.values() for column in spec.typed_columns)
+    return list(dict.fromkeys(pairs))
+
+
+def _is_unfit(value: str, rule: str, specs: Specs) -> str:
+    """SQL for whether a text is not empty and yet reads as null under its rule."""
+    branches = [f"WHEN {number} THEN {reading_sql(value, *how)} IS NULL" for number, how in enumerate(_rules(specs))]
+    return f"{value} <> '' AND CASE {rule} {' '.join(branches)} END" if branches else "false"

@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedwharf.errors import TableWriteError
 from feedwharf.functions import keys
+from feedwharf.functions.columns import constant
+from feedwharf.functions.quoting import identifiers
 from feedwharf.functions.readings import reading
-from feedwharf.functions.sql import identifier, identifiers, literal, literals
 from feedwharf.operators import extracts
 from feedwharf.operators.conform import conform, with_lineage
 from feedwharf.run import Run
@@ -19,21 +20,19 @@ from feedwharf.sources.specs import TableSpec
 
 log = logging.getLogger(__name__)
 
-# A key has one winner per extract, so this window is never longer than the number of extracts.
-KEY_OVER_TIME = "OVER (PARTITION BY row_key ORDER BY extract_no)"
-
 
 def conform_extracts(table: DataFrame, spec: TableSpec, source: str, run: Run) -> DataFrame:
     """The dated rows of one source's extracts, with lineage and in the shape of their target table."""
-    return conform(with_lineage(extracts.dated(table).selectExpr("*", f"{literal(source)} AS source"), run), spec.target)
+    return conform(with_lineage(extracts.dated(table).withColumn("source", F.lit(source)), run), spec.target)
 
 
 def append_once(rows: DataFrame, path: str, partition_by: Sequence[str], run: Run) -> bool:
     """Append the conformed rows of a run unless the table already holds that run. False means that it did.
 
     The table itself is the record of what is stored. Each file holds one run, so the check reads little but footers.
+    A run that is stored with another number of rows was cut short or has changed, which is an error.
     """
-    stored = read_table(rows.sparkSession, path, rows.schema).where(f"job_id = {literal(run.run_id)}").count()
+    stored = read_table(rows.sparkSession, path, rows.schema).where(F.col("job_id") == run.run_id).count()
     if not stored:
         write_partitions(rows, path, partition_by, mode="append")
         return True
@@ -48,17 +47,20 @@ def change_feed(table: DataFrame, spec: TableSpec) -> DataFrame:
 
     ``old`` and ``new`` hold the typed values, so a new spelling or a new row version alone is no change.
     """
-    days = extracts.extract_days(table)
-    steps = _key_steps(table, spec, days)
-    arrival = "CASE WHEN old IS NULL THEN 'insert' WHEN old <> new THEN 'update' END"
-    changes = steps.selectExpr(
-        "row_key",
-        f"""inline(array(
-            struct(extract_no, {arrival} AS change, old, new),
-            struct(extract_no + 1 AS extract_no, if(stays, NULL, 'delete') AS change, new AS old, NULL AS new)))""",
-    )
-    return changes.where(f"change IS NOT NULL AND extract_no BETWEEN 1 AND {len(days) - 1}").selectExpr(
-        f"{_day_of('extract_no', days)} AS ingest_ds", "row_key", "change", "old", "new"
+
+    def event(extract_no: Column, change: Column, old: Column, new: Column) -> Column:
+        return F.struct(extract_no.alias("extract_no"), change.alias("change"), old.alias("old"), new.alias("new"))
+
+    days = constant(extracts.extract_days(table), "array<string>")
+    number, old, new = F.col("extract_no"), F.col("old"), F.col("new")
+    # A key's row tells how it entered this extract, and whether it is missing from the next.
+    entry = event(number, F.when(old.isNull(), "insert").when(old != new, "update"), old, new)
+    departure = event(number + 1, F.when(~F.col("stays"), "delete"), new, F.lit(None))
+    return (
+        _key_steps(table, spec, days)
+        .select("row_key", F.inline(F.array(entry, departure)))
+        .where(F.col("change").isNotNull() & (number > 0) & (number < F.size(days)))
+        .select(F.get(days, number).alias("ingest_ds"), "row_key", "change", "old", "new")
     )
 
 
@@ -68,76 +70,86 @@ def version_history(table: DataFrame, spec: TableSpec) -> DataFrame:
     ``valid_to`` is the day of the first extract after the run, or null. Extracts are placed by their file day, so one
     that arrived late splits the versions that it falls into.
     """
-    days = extracts.extract_days(table)
-    steps = _key_steps(table, spec, days).selectExpr(
-        "*", "NOT old <=> new AS opens", f"NOT (stays AND lead(new) {KEY_OVER_TIME} = new) AS closes"
-    )
-    # Between the first and the last extract of a version nothing is left, so the next row is where it ends.
-    versions = steps.where("opens OR closes").selectExpr(
-        "*",
-        f"count_if(opens) {KEY_OVER_TIME} AS version_no",
-        f"if(closes, extract_no, lead(extract_no) {KEY_OVER_TIME}) AS last_no",
+    days, over_time = constant(extracts.extract_days(table), "array<string>"), _key_over_time()
+    number, new, opens, closes = F.col("extract_no"), F.col("new"), F.col("opens"), F.col("closes")
+    continued = F.col("stays") & (F.lead(new).over(over_time) == new)
+    steps = _key_steps(table, spec, days).withColumns({"opens": ~new.eqNullSafe(F.col("old")), "closes": ~continued})
+
+    # Only the first and the last extract of each version are kept, so the next row is where a version ends.
+    last_number = F.when(closes, number).otherwise(F.lead(number).over(over_time))
+    ends = steps.where(opens | closes).withColumns(
+        {"version_no": F.count_if(opens).over(over_time).cast("int"), "next_no": last_number + 1}
     )
-    return versions.where("opens").selectExpr(
-        f"row_key AS {identifier(spec.source_columns[0])}",
-        "CAST(version_no AS int) AS version_no",
-        f"{keys.as_date(_day_of('extract_no', days))} AS valid_from",
-        f"{keys.as_date(_day_of('last_no + 1', days))} AS valid_to",
+    return ends.where(opens).select(
+        F.col("row_key").alias(spec.source_columns[0]),
+        "version_no",
+        keys.as_date(F.get(days, number)).alias("valid_from"),
+        keys.as_date(F.get(days, "next_no")).alias("valid_to"),
         "new.*",
     )
 
 
 class MergedExtracts:
-    """A keyed table that holds each key's winning row from all extracts merged so far, whatever their order."""
+    """A keyed table that holds each key's winning row from all extracts merged so far, whatever their order.
+
+    ``like`` is any frame with the columns of the extracts.
+    """
 
     def __init__(self, like: DataFrame, folder: str):
-        self.spark, self.keyless_path = like.sparkSession, f"{folder}/keyless"
+        self._spark = like.sparkSession
+        self._keyless_path = f"{folder}/keyless"
         self._keyless_schema = extracts.with_file_day(like).schema
-        self._table = KeyedTable(self.spark, f"{folder}/keyed", self._entries(like).schema, self._combine, rewrite_every=4)
+        # A full extract is about as large as the table, so readers should not have to combine many.
+        schema = self._entries(like).schema
+        self._table = KeyedTable(self._spark, f"{folder}/keyed", schema, self._combine, rewrite_every=4)
 
     def merge(self, extract: DataFrame) -> None:
         """Merge one extract. Its rows without a key cannot be merged and are set aside."""
-        keyless = extracts.keyed(extracts.with_file_day(extract)).where("row_key IS NULL").drop("row_key")
-        write_partitions(keyless, self.keyless_path, ["ingest_ds"])
+        rows = extracts.with_row_key(extracts.with_file_day(extract))
+        write_partitions(rows.where(F.col("row_key").isNull()).drop("row_key"), self._keyless_path, ["ingest_ds"])
         self._table.merge(self._entries(extract))
 
     def read(self) -> DataFrame:
         """The raw winners with ``last_seen``, and ``deleted`` for the keys that the newest extract lacks."""
-        rows = self._table.read()
-        days = rows.selectExpr("last_seen").union(self.keyless().selectExpr("ingest_ds"))
-        newest = days.selectExpr("max(last_seen)").collect()[0][0]
-        return rows.selectExpr("*", f"last_seen < {literal(newest or '')} AS deleted")
+        days = self._table.read_uncombined().select("last_seen").union(self.keyless().select("ingest_ds"))
+        newest = days.agg(F.max("last_seen")).first()[0]
+        return self._table.read().withColumn("deleted", F.col("last_seen") < (newest or ""))
 
     def keyless(self) -> DataFrame:
-        return read_table(self.spark, self.keyless_path, self._keyless_schema)
+        """The rows that were set aside."""
+        return read_table(self._spark, self._keyless_path, self._keyless_schema)
 
     @staticmethod
     def _entries(extract: DataFrame) -> DataFrame:
-        return extracts.versioned_rows(extracts.dated(extract), keep=[f"{extracts.FILE_DAY} AS last_seen"])
+        rows = extracts.versioned_rows(extracts.with_file_day(extract), keep=["ingest_ds"])
+        return rows.withColumnRenamed("ingest_ds", "last_seen")
 
     @staticmethod
     def _combine(entries: DataFrame) -> DataFrame:
-        winner = F.expr(f"max(struct({identifiers(entries.columns[1:-1])})) AS winner")
-        merged = entries.groupBy("row_key").agg(winner, F.expr("max(last_seen) AS last_seen"))
-        return merged.selectExpr("row_key", "winner.*", "last_seen")
+        deciding = identifiers(name for name in entries.columns if name not in ("row_key", "last_seen"))
+        return (
+            entries.groupBy("row_key")
+            .agg(F.max(F.struct(*deciding)).alias("winner"), F.max("last_seen").alias("last_seen"))
+            .select("row_key", "winner.*", "last_seen")
+        )
 
 
-def _key_steps(table: DataFrame, spec: TableSpec, days: Sequence[str]) -> DataFrame:
+def _key_steps(table: DataFrame, spec: TableSpec, days: Column) -> DataFrame:
     """Each key's ``new`` values in each extract, the ``old`` ones directly before, and whether it ``stays`` after."""
-    tracked = [column for column in spec.data_columns if column.name not in (spec.source_columns[0], extracts.ROW_VERSION)]
-    values = ", ".join(f"{reading(identifier(c.name), c.type_name, c.time_format)} AS {identifier(c.name)}" for c in tracked)
-    number = f"CAST(array_position({_day_list(days)}, {extracts.FILE_DAY}) - 1 AS int) AS extract_no"
-    winners = extracts.winners(extracts.dated(table).selectExpr("*", number), within=["extract_no"])
-    return winners.selectExpr("row_key", "extract_no", f"struct({values}) AS new").selectExpr(
-        "*",
-        f"if(lag(extract_no) {KEY_OVER_TIME} = extract_no - 1, lag(new) {KEY_OVER_TIME}, NULL) AS old",
-        f"lead(extract_no) {KEY_OVER_TIME} <=> extract_no + 1 AS stays",
+    untracked = (spec.source_columns[0], extracts.ROW_VERSION)
+    values = [reading(*column).alias(column.name) for column in spec.data_columns if column.name not in untracked]
+    place = F.array_position(days, keys.name_day("input_file_name")) - 1
+    winners = extracts.winners(extracts.dated(table).withColumn("extract_no", place.cast("int")), within=["extract_no"])
+
+    number, over_time = F.col("extract_no"), _key_over_time()
+    return winners.select("row_key", number, F.struct(*values).alias("new")).withColumns(
+        {
+            "old": F.when(F.lag(number).over(over_time) == number - 1, F.lag("new").over(over_time)),
+            "stays": F.lead(number).over(over_time).eqNullSafe(number + 1),
+        }
     )
 
 
-def _day_list(days: Sequence[str]) -> str:
-    return f"CAST(array({literals(days)}) AS array<string>)"
-
-
-def _day_of(extract_no: str, days: Sequence[str]) -> str:
-    return f"get({_day_list(days)}, {extract_no})"
+def _key_over_time() -> WindowSpec:
+    """A key has one winner per extract, so this window is never longer than the number of extracts."""
+    return Window.partitionBy("row_key").orderBy("extract_no")

@@ -1,24 +1,29 @@
 """A downstream consumer that follows a catalog table under a high-water mark of its own."""
 
+import logging
 from collections.abc import Callable
 
+from pyspark.sql import functions as F
+
 from feedwharf.errors import ConfigurationError, NoNewDataError
 from feedwharf.functions.predicates import Bounds
-from feedwharf.functions.sql import literal
 from feedwharf.run import Run
 from feedwharf.sources.catalog import CatalogTable
 from feedwharf.sources.parquet import write_partitions
 from feedwharf.sources.state import WRITE_ORDER, StateStore
 
+log = logging.getLogger(__name__)
+
 
 def copy_new_partitions(
     table: CatalogTable,
     path: str,
     state: StateStore,
+    run: Run,
+    *,
     consumer: str,
     first_mark: str,
     window_days: int,
-    run: Run,
     on_written: Callable[[int], None] | None = None,
 ) -> None:
     """Copy the ``ingest_ds`` partitions after the consumer's mark to ``path``, a window at a time, up to today.
@@ -28,13 +33,15 @@ def copy_new_partitions(
     """
     if window_days < 1:
         raise ConfigurationError("A window is at least one day long")
-    hwm_id, hwm_type = literal(f"{consumer}#{table.database}#{table.name}#ingest_ds"), literal(table.database)
-    own_records = state.records().where(f"hwm_id = {hwm_id} AND hwm_type = {hwm_type}")
-    run_no, mark, audit_timestamp = own_records.selectExpr(
-        "count(*)",
-        f"coalesce(max_by(ingest_ds, struct({', '.join(WRITE_ORDER)})), {literal(first_mark)})",
-        f"greatest(max(audit_timestamp), '{run.audit_timestamp}')",
-    ).collect()[0]
+    hwm_id, hwm_type = f"{consumer}#{table.database}#{table.name}#ingest_ds", table.database
+    own_records = state.records().where((F.col("hwm_id") == hwm_id) & (F.col("hwm_type") == hwm_type))
+    run_no, last = own_records.agg(F.count("*"), F.max(F.struct(*WRITE_ORDER, "ingest_ds"))).first()
+    mark = last.ingest_ds if last else first_mark
+    record = table.spark.range(1, numPartitions=1).select(
+        F.lit(hwm_id).alias("hwm_id"),
+        F.lit(hwm_type).alias("hwm_type"),
+        F.lit(max(last.audit_timestamp, run.audit_timestamp) if last else run.audit_timestamp).alias("audit_timestamp"),
+    )
 
     while mark < run.today:
         window = {"type": "date", "format": "%Y%m%d", "value": mark, "increment": window_days}
@@ -42,15 +49,10 @@ def copy_new_partitions(
         try:
             rows = table.read(where={"ingest_ds": window})
         except NoNewDataError:
-            pass
+            log.info("%s has nothing in the %d days up to %s", table, window_days, mark)
         else:
-            write_partitions(rows.selectExpr("*", f"{run_no} AS run_no", f"'{mark}' AS mark_after"), path, ["ingest_ds"])
+            tagged = rows.withColumns({"run_no": F.lit(run_no), "mark_after": F.lit(mark)})
+            write_partitions(tagged, path, ["ingest_ds"])
             if on_written:
                 on_written(run_no)
-        record = table.spark.range(0, 1, 1, 1).selectExpr(
-            f"{hwm_id} AS hwm_id",
-            f"{hwm_type} AS hwm_type",
-            f"{literal(audit_timestamp)} AS audit_timestamp",
-            f"'{mark}' AS ingest_ds",
-        )
-        state.append(record)
+        state.append(record.withColumn("ingest_ds", F.lit(mark)))

@@ -6,8 +6,9 @@ a day has at most a million however many objects arrive, and the objects themsel
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
@@ -15,46 +16,60 @@ from feedwharf.functions import keys
 from feedwharf.operators.expand import scan_groups
 from feedwharf.operators.joins import join_lookup
 from feedwharf.operators.ordered import number_rows
-from feedwharf.plans.feeds import DAY_LIMIT, MARK_DATE, objects_past_mark, pending_objects
+from feedwharf.plans.feeds import FEED_FOLDER, active_feeds, objects_past_mark, pending_objects
 from feedwharf.plans.marks import move_marks
 from feedwharf.run import Lake, Run
 from feedwharf.scratch import materialize
 from feedwharf.sources.manifests import LISTING, write_manifests
 from feedwharf.sources.raw_store import RawStore
-from feedwharf.sources.reports import stored_report, write_report
+from feedwharf.sources.reports import stored_report
 from feedwharf.sources.state import StateStore
 
-TAKEN_COLUMNS = ("source", "object_key", "size_bytes", "ingest_ds", "ingest_ts")
+DELIVERY = ("source", "ingest_ds", "ingest_ts")
+TAKEN_COLUMNS = (*DELIVERY, "object_key", "size_bytes", "delimiter")
+LIMIT_COLUMNS = ("days_past_mark", "day_limit", "object_limit")
 
 
-def run_listing(feeds: DataFrame, raw: RawStore, lake: Lake, run: Run) -> DataFrame:
-    """Choose each feed's new objects, write its listing manifest and a summary, and return the objects."""
-    taken = materialize(new_objects(raw.listing(day_windows(feeds, run)), feeds, run))
+class Listing(NamedTuple):
+    """The objects that a run takes, and the ``key_ranges`` of each feed that takes any."""
+
+    objects: DataFrame
+    summary: DataFrame
+
+
+def run_listing(feeds: DataFrame, raw: RawStore, lake: Lake, run: Run, skip_gaps: bool = False) -> Listing:
+    """Choose each active feed's new objects, and write its listing manifest and the report ``listings``.
+
+    With ``skip_gaps`` a feed's day window starts on its first day with pending objects instead of its mark's day.
+    """
+    choose = new_objects_after_gap if skip_gaps else new_objects
+    taken = materialize(choose(raw.listing(day_windows(feeds, run, skip_gaps)), feeds, run))
     write_manifests(taken, lake.manifests, LISTING, run.run_id)
-    write_report(key_ranges(taken, "source"), lake, "listings", run)
-    return taken
+    return Listing(taken, stored_report(key_ranges(taken, "source"), lake, "listings", run))
 
 
-def day_windows(feeds: DataFrame, run: Run) -> DataFrame:
+def day_windows(feeds: DataFrame, run: Run, until_today: bool = False) -> DataFrame:
     """The day folders in which the active feeds' new objects can lie."""
-    days_left = f"datediff(DATE '{run.clock.date()}', {MARK_DATE})"
-    last_date = f"date_add({MARK_DATE}, CAST(least({DAY_LIMIT} - 1, {days_left}) AS int))"
-    return feeds.where(f"active AND {keys.is_real_day('mark_ds')}").selectExpr(
-        "database_name", "feed_name", "mark_ds AS first_day", f"{keys.as_day(last_date)} AS last_day"
-    )
+    days = F.datediff(F.lit(run.clock.date()), "mark_date")
+    if not until_today:
+        days = F.least(days, F.col("day_limit") - 1).cast("int")
+    last_day = keys.as_day(F.date_add("mark_date", days))
+    usable = active_feeds(feeds).where(F.col("mark_date").isNotNull())
+    return usable.select(*FEED_FOLDER, F.col("mark_ds").alias("first_day"), last_day.alias("last_day"))
 
 
 def new_objects(listing: DataFrame, feeds: DataFrame, run: Run) -> DataFrame:
     """The active feeds' pending objects within ``max_days`` from the mark's day and within the object budget."""
-    return _within_budget(pending_objects(listing, feeds.where("active"), run).where("days_past_mark < day_limit"))
+    pending = pending_objects(listing, active_feeds(feeds), run)
+    return _within_budget(pending.where(F.col("days_past_mark") < F.col("day_limit")))
 
 
 def new_objects_except_excluded(listing: DataFrame, feeds: DataFrame) -> DataFrame:
     """Like ``new_objects`` without each feed's ``exclude_keys``, over a window one day longer that may pass today."""
-    excluded = feeds.selectExpr("*", "explode(exclude_keys) AS relative_key").selectExpr(
-        "source", "concat(database_name, '/', feed_name, '/', relative_key) AS object_key"
+    excluded = feeds.withColumn("relative_key", F.explode(F.array_compact("exclude_keys"))).select(
+        "source", F.concat_ws("/", *FEED_FOLDER, "relative_key").alias("object_key")
     )
-    candidates = objects_past_mark(listing, feeds.where("active")).where("days_past_mark <= day_limit")
+    candidates = objects_past_mark(listing, active_feeds(feeds)).where(F.col("days_past_mark") <= F.col("day_limit"))
     return _within_budget(join_lookup(candidates, excluded, ["source", "object_key"], "left_anti"))
 
 
@@ -63,31 +78,25 @@ def new_objects_after_gap(listing: DataFrame, feeds: DataFrame, run: Run) -> Dat
 
     Adds that day as ``window_start``, and ``days_skipped`` to get there.
     """
-    pending = pending_objects(listing, feeds.where("active"), run)
-    pending = materialize(pending.selectExpr(*TAKEN_COLUMNS, "mark_date", "days_past_mark", "day_limit", "object_limit"))
-    gaps = pending.groupBy("source").agg(F.expr("min(days_past_mark) AS days_skipped"))
-    candidates = join_lookup(pending, gaps, ["source"]).where("days_past_mark - days_skipped < day_limit")
-    window_start = keys.as_day("date_add(mark_date, days_skipped)")
-    return _within_budget(candidates, f"{window_start} AS window_start", "days_skipped")
+    pending = _distinct_objects(pending_objects(listing, active_feeds(feeds), run))
+    so_far = _deliveries_so_far()
+    deliveries = _deliveries(pending).withColumns(
+        {"window_start": F.first("ingest_ds").over(so_far), "days_skipped": F.first("days_past_mark").over(so_far)}
+    )
+    in_window = deliveries.where(F.col("days_past_mark") - F.col("days_skipped") < F.col("day_limit"))
+    return _objects_of_affordable(pending, in_window, "window_start", "days_skipped")
 
 
 def catch_up(listing: DataFrame, feeds: DataFrame, state: StateStore, lake: Lake, run: Run) -> DataFrame:
-    """Plan the listing runs that work off each active feed's backlog, store their keys and the final marks.
+    """Plan the listing runs that work off each active feed's backlog, and store their keys and the final marks.
 
     Returns the keys with their ``run_no``. All runs follow from one pass over the listing, however many there are.
     """
-    pending = pending_objects(listing, feeds.where("active"), run)
-    delivery = ["source", "ingest_ds", "ingest_ts"]
-    limits = ["days_past_mark", "day_limit", "object_limit"]
-    pending = materialize(pending.selectExpr(*delivery, *limits, "object_key").distinct())
-    runs = scan_groups(
-        pending.groupBy(*delivery, *limits).count(),
-        ["ingest_ds", "ingest_ts"],
-        _number_runs,
-        "source string, ingest_ds string, ingest_ts string, run_no int",
-    )
-    runs = materialize(runs)
-    taken = stored_report(join_lookup(pending.drop(*limits), runs, delivery), lake, "catch_up_keys", run)
+    pending = _distinct_objects(pending_objects(listing, active_feeds(feeds), run))
+    schema = "source string, ingest_ds string, ingest_ts string, run_no int"
+    runs = materialize(scan_groups(_deliveries(pending), ["ingest_ds", "ingest_ts"], _number_runs, schema))
+    numbered = join_lookup(pending.select(*DELIVERY, "object_key"), runs, DELIVERY)
+    taken = stored_report(numbered, lake, "catch_up_keys", run)
     move_marks(feeds, runs, state, run)
     return taken
 
@@ -95,7 +104,7 @@ def catch_up(listing: DataFrame, feeds: DataFrame, state: StateStore, lake: Lake
 def key_ranges(objects: DataFrame, *group: str) -> DataFrame:
     """``num_keys``, ``first_key`` and ``last_key`` for each group of distinct objects."""
     return objects.groupBy(*group).agg(
-        F.expr("count(*) AS num_keys"), F.expr("min(object_key) AS first_key"), F.expr("max(object_key) AS last_key")
+        F.count("*").alias("num_keys"), F.min("object_key").alias("first_key"), F.max("object_key").alias("last_key")
     )
 
 
@@ -103,39 +112,59 @@ def batch_keys(listing: DataFrame, batch_size: int) -> DataFrame:
     """Cut the sorted keys of all objects with bytes into numbered batches; only the last may be shorter."""
     if batch_size < 1:
         raise ConfigurationError("A batch holds at least one key")
-    distinct = listing.where("size_bytes > 0").selectExpr("object_key").distinct()
-    return number_rows(distinct, ["object_key"], "place").selectExpr(
+    distinct = listing.where(F.col("size_bytes") > 0).select("object_key").distinct()
+    batches_before = F.floor(F.col("place") / batch_size)
+    return number_rows(distinct, ["object_key"], "place").select(
         "object_key",
-        f"concat('batch_', place DIV {batch_size} + 1) AS batch_id",
-        f"CAST(place - place DIV {batch_size} * {batch_size} + 1 AS int) AS position",
+        F.concat(F.lit("batch_"), (batches_before + 1).cast("string")).alias("batch_id"),
+        (F.col("place") - batches_before * batch_size + 1).cast("int").alias("position"),
     )
 
 
-def _within_budget(candidates: DataFrame, *extra: str) -> DataFrame:
-    """Each feed's distinct candidates up to and including the delivery that uses up its ``object_limit``."""
-    candidates = materialize(candidates.selectExpr(*TAKEN_COLUMNS, *extra, "object_limit").distinct())
-    spent = "sum(count) OVER (PARTITION BY source ORDER BY ingest_ds, ingest_ts ROWS UNBOUNDED PRECEDING)"
+def _within_budget(candidates: DataFrame) -> DataFrame:
+    objects = _distinct_objects(candidates)
+    return _objects_of_affordable(objects, _deliveries(objects))
+
+
+def _distinct_objects(candidates: DataFrame) -> DataFrame:
+    return materialize(candidates.select(*TAKEN_COLUMNS, *LIMIT_COLUMNS).distinct())
+
+
+def _deliveries(objects: DataFrame) -> DataFrame:
+    return objects.groupBy(*DELIVERY, *LIMIT_COLUMNS).agg(F.count("*").alias("object_count"))
+
+
+def _deliveries_so_far() -> WindowSpec:
+    in_order = Window.partitionBy("source").orderBy("ingest_ds", "ingest_ts")
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _objects_of_affordable(objects: DataFrame, deliveries: DataFrame, *per_feed: str) -> DataFrame:
+    """The objects of each feed's deliveries up to and including the one that uses up its ``object_limit``."""
+    spent_before = F.sum("object_count").over(_deliveries_so_far()) - F.col("object_count")
     last_deliveries = (
-        candidates.groupBy("source", "object_limit", "ingest_ds", "ingest_ts")
-        .count()
-        .selectExpr("*", f"{spent} AS spent")
-        .where("spent >= object_limit AND spent - count < object_limit")
-        .selectExpr("source", "ingest_ds AS last_ds", "ingest_ts AS last_ts")
+        deliveries.withColumn("spent_before", spent_before)
+        .where(F.col("spent_before") < F.col("object_limit"))
+        .groupBy("source", *per_feed)
+        .agg(F.max(keys.stamp()).alias("last_stamp"))
     )
     return (
-        join_lookup(candidates, materialize(last_deliveries), ["source"], "left")
-        .where(f"last_ds IS NULL OR NOT {keys.stamp_after('last_ds', 'last_ts')}")
-        .drop("object_limit", "last_ds", "last_ts")
+        join_lookup(objects, materialize(last_deliveries), ["source"])
+        .where(keys.stamp() <= F.col("last_stamp"))
+        .select(*TAKEN_COLUMNS, *per_feed)
     )
 
 
 def _number_runs(source: str, deliveries: Iterator[tuple]) -> Iterator[tuple]:
-    """Walk one feed's deliveries in order. A run ends with its budget or its window, and a run without keys is last."""
+    """Walk one feed's deliveries in order. A run ends with its budget or its window, and a run without keys is last.
+
+    Where a run ends depends on where the one before did, which no window function can express.
+    """
     run_no, mark_day, last_day, taken = 1, 0, 0, 0
-    for _, ingest_ds, ingest_ts, day, day_limit, object_limit, count in deliveries:
+    for _, ingest_ds, ingest_ts, day, day_limit, object_limit, object_count in deliveries:
         if taken and (taken >= object_limit or day - mark_day >= day_limit):
             run_no, mark_day, taken = run_no + 1, last_day, 0
         if day - mark_day >= day_limit:
             return
-        last_day, taken = day, taken + count
+        last_day, taken = day, taken + object_count
         yield source, ingest_ds, ingest_ts, run_no

@@ -1,35 +1,40 @@
 """What the raw store's listing says about the health of the feeds."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
 from feedwharf.operators.joins import join_lookup
 from feedwharf.operators.ordered import with_earlier_max
-from feedwharf.plans.feeds import DAY_LIMIT, MARK_DATE, eligible_objects, pending_objects, with_key_parts
+from feedwharf.plans.feeds import (
+    FEED_FOLDER,
+    active_feeds,
+    eligible_objects,
+    is_inactive,
+    pending_objects,
+    with_key_parts,
+)
 from feedwharf.run import Run
-from feedwharf.sources.manifests import LISTING, manifest_keys
+from feedwharf.sources.state import RECORD_KEY, WRITE_ORDER
 
 
 def inventory(listing: DataFrame, configs: DataFrame) -> DataFrame:
     """Each distinct key with its folder values, and whether it is ``malformed``, ``claimed`` by a feed or not."""
-    well_formed = keys.is_well_formed("object_key")
-    parts = keys.raw_key_parts("object_key")
+    well_formed = F.col("well_formed")
+    parts = {name: F.when(well_formed, value) for name, value in keys.raw_key_parts("object_key").items()}
     parsed = (
-        listing.selectExpr("object_key")
+        listing.select("object_key")
         .distinct()
-        .selectExpr("object_key", f"{well_formed} AS well_formed")
-        .selectExpr("*", *(f"if(well_formed, {value}, NULL) AS {name}" for name, value in parts.items()))
+        .withColumn("well_formed", keys.is_well_formed("object_key"))
+        .withColumns(parts)
     )
-    folders = configs.selectExpr("database_name", "feed_name", "true AS claimed").distinct()
-    return join_lookup(parsed, folders, ["database_name", "feed_name"], "left").selectExpr(
-        "object_key",
-        "CASE WHEN claimed THEN 'claimed' WHEN well_formed THEN 'unclaimed' ELSE 'malformed' END AS status",
-        *parts,
-        f"{keys.file_name('object_key')} AS file_name",
+    folders = configs.select(*FEED_FOLDER, F.lit(True).alias("claimed")).distinct()
+    status = F.when(F.col("claimed"), "claimed").when(well_formed, "unclaimed").otherwise("malformed")
+    return join_lookup(parsed, folders, FEED_FOLDER, "left").select(
+        "object_key", status.alias("status"), *parts, keys.file_name("object_key").alias("file_name")
     )
 
 
@@ -38,73 +43,69 @@ def feed_totals(listing: DataFrame, feeds: DataFrame) -> DataFrame:
 
     ``max_ds`` and ``max_ts`` are separate maxima and need not form a stamp that exists; ``last_ts`` is the true one.
     """
-    objects = eligible_objects(listing, feeds).selectExpr("source", "object_key", "size_bytes", "ingest_ts").distinct()
+    objects = eligible_objects(listing, feeds).select("source", "object_key", "size_bytes", "ingest_ts").distinct()
     totals = objects.groupBy("source").agg(
-        F.expr("count(*) AS num_keys"),
-        F.expr("sum(size_bytes) AS total_bytes"),
-        F.expr("min(object_key) AS first_key"),
-        F.expr("max(object_key) AS last_key"),
-        F.expr("max(ingest_ts) AS max_ts"),
-    )
-    last = keys.raw_key_parts("last_key")
-    return feeds.join(totals, "source", "left").selectExpr(
-        "source",
-        "coalesce(num_keys, 0L) AS num_keys",
-        "coalesce(total_bytes, 0L) AS total_bytes",
-        "first_key",
-        "last_key",
-        f"{last['ingest_ds']} AS max_ds",
-        "max_ts",
-        f"{last['ingest_ts']} AS last_ts",
+        F.count("*").alias("num_keys"),
+        F.sum("size_bytes").alias("total_bytes"),
+        F.min("object_key").alias("first_key"),
+        F.max("object_key").alias("last_key"),
+        keys.ingest_ds(F.max("object_key")).alias("max_ds"),
+        F.max("ingest_ts").alias("max_ts"),
+        keys.ingest_ts(F.max("object_key")).alias("last_ts"),
     )
+    return feeds.select("source").join(totals, "source", "left").fillna(0)
 
 
 def backlog(listing: DataFrame, feeds: DataFrame, run: Run) -> DataFrame:
     """What is pending for each feed. A feed is ``stalled`` if all of it lies beyond its day window."""
-    pending = pending_objects(listing, feeds, run)
-    deliveries = (
-        pending.selectExpr("source", "ingest_ds", "ingest_ts", "object_key", "size_bytes")
+    totals = (
+        pending_objects(listing, feeds, run)
+        .select("source", "ingest_ds", "ingest_ts", "object_key", "size_bytes")
         .distinct()
-        .groupBy("source", "ingest_ds", "ingest_ts")
-        .agg(F.expr("count(*) AS objects"), F.expr("sum(size_bytes) AS bytes"))
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("pending_keys"),
+            F.sum("size_bytes").alias("pending_bytes"),
+            F.count_distinct("ingest_ds", "ingest_ts").alias("pending_deliveries"),
+            F.min(keys.as_date("ingest_ds")).alias("first_date"),
+        )
     )
-    totals = deliveries.groupBy("source").agg(
-        F.expr("sum(objects) AS objects"),
-        F.expr("sum(bytes) AS bytes"),
-        F.expr("count(*) AS deliveries"),
-        F.expr("min(ingest_ds) AS first_pending_day"),
+    status = (
+        F.when(is_inactive(), "inactive")
+        .when(F.col("mark_date").isNull() | (F.col("mark_ds") > run.today), "bad_mark")
+        .when(F.col("first_date").isNull(), "up_to_date")
+        .when(F.datediff("first_date", "mark_date") >= F.col("day_limit"), "stalled")
+        .otherwise("behind")
     )
-    status = f"""CASE WHEN active IS NOT TRUE THEN 'inactive'
-        WHEN NOT {keys.is_real_day("mark_ds")} OR mark_ds > '{run.today}' THEN 'bad_mark'
-        WHEN objects IS NULL THEN 'up_to_date'
-        WHEN datediff({keys.as_date("first_pending_day")}, {MARK_DATE}) >= {DAY_LIMIT} THEN 'stalled'
-        ELSE 'behind' END"""
-    return feeds.join(totals, "source", "left").selectExpr(
-        "source",
-        f"{status} AS status",
-        "coalesce(objects, 0L) AS pending_keys",
-        "coalesce(bytes, 0L) AS pending_bytes",
-        "coalesce(deliveries, 0L) AS pending_deliveries",
-        "first_pending_day",
+    counts = ["pending_keys", "pending_bytes", "pending_deliveries"]
+    return (
+        feeds.join(totals, "source", "left")
+        .select("source", status.alias("status"), *counts, keys.as_day("first_date").alias("first_pending_day"))
+        .fillna(0, counts)
     )
 
 
 def delivery_gaps(listing: DataFrame, feeds: DataFrame, first: date, last: date) -> DataFrame:
     """The unbroken stretches of days from ``first`` to ``last`` on which an active feed has no eligible object."""
-    active = feeds.where("active")
-    objects = eligible_objects(listing, active, where=f"ingest_ds BETWEEN '{first:%Y%m%d}' AND '{last:%Y%m%d}'")
-    days = objects.selectExpr("source", "ingest_ds").distinct().selectExpr("source", f"{keys.as_date('ingest_ds')} AS day")
+    active = active_feeds(feeds)
+    delivered = (
+        eligible_objects(listing, active)
+        .where(F.col("ingest_ds").between(f"{first:%Y%m%d}", f"{last:%Y%m%d}"))
+        .select("source", "ingest_ds")
+        .distinct()
+        .select("source", keys.as_date("ingest_ds").alias("day"))
+    )
     # A gap is found from the day after it, so every feed gets the day after the span as well.
-    days = days.unionByName(active.selectExpr("source", f"DATE '{last}' + 1 AS day"))
-    gap_start = f"coalesce(lag(day) OVER (PARTITION BY source ORDER BY day) + 1, DATE '{first}')"
+    days = delivered.unionByName(active.select("source", F.lit(last + timedelta(days=1)).alias("day")))
+    day_before = F.lag("day").over(Window.partitionBy("source").orderBy("day"))
     return (
-        days.selectExpr("*", f"{gap_start} AS gap_start")
-        .where("gap_start < day")
-        .selectExpr(
+        days.withColumn("gap_start", F.coalesce(F.date_add(day_before, 1), F.lit(first)))
+        .where(F.col("gap_start") < F.col("day"))
+        .select(
             "source",
-            f"{keys.as_day('gap_start')} AS first_day",
-            f"{keys.as_day('day - 1')} AS last_day",
-            "datediff(day, gap_start) AS day_count",
+            keys.as_day("gap_start").alias("first_day"),
+            keys.as_day(F.date_sub("day", 1)).alias("last_day"),
+            F.datediff("day", "gap_start").alias("day_count"),
         )
     )
 
@@ -115,54 +116,35 @@ def arrived_behind_mark(listing: DataFrame, feeds: DataFrame, records: DataFrame
     This is an as-of join: a feed's ``records`` and arrivals are put on one time line, and each arrival looks back to
     the last record before it. No object is paired with more than one record.
     """
-    writes = join_lookup(records, feeds.selectExpr("hwm_id", "hwm_type", "source"), ["hwm_id", "hwm_type"]).selectExpr(
+    writes = join_lookup(records, feeds.select(*RECORD_KEY, "source"), RECORD_KEY).select(
         "source",
-        "audit_timestamp AS moment",
-        "struct(audit_timestamp, write_id, ingest_ds AS mark_ds, ingest_ts AS mark_ts) AS record",
+        F.col("audit_timestamp").alias("moment"),
+        F.struct(*WRITE_ORDER, keys.stamp().alias("mark")).alias("record"),
     )
-    arrivals = eligible_objects(listing, feeds).selectExpr(
-        "source", "date_format(last_modified, 'yyyyMMddHHmmss') AS moment", "object_key", "last_modified"
+    arrivals = eligible_objects(listing, feeds).select(
+        "source",
+        F.date_format("last_modified", "yyyyMMddHHmmss").alias("moment"),
+        "object_key",
+        "last_modified",
+        "ingest_ds",
+        "ingest_ts",
     )
     # Records have no key, and null sorts first: a record counts for arrivals in its own second.
-    time_line = writes.unionByName(arrivals, allowMissingColumns=True)
-    in_force = with_earlier_max(time_line, ["source"], ["moment", "object_key"], {"in_force": "record"})
-    return (
-        with_key_parts(in_force)
-        .where(f"NOT {keys.stamp_after('in_force.mark_ds', 'in_force.mark_ts')}")
-        .selectExpr("source", "object_key", "last_modified", "in_force.mark_ds", "in_force.mark_ts")
-        .distinct()
-    )
-
-
-def manifest_findings(listing: DataFrame, feeds: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Keys that were not handed to exactly one run: ``gone`` from the store, ``repeated``, or ``never_listed``."""
-    handed = join_lookup(manifest_keys(manifests, LISTING), feeds.selectExpr("source"), ["source"], "left_semi")
-    behind_mark = f"{keys.stamp_after('default_ds', 'default_ts')} AND NOT {keys.stamp_after('mark_ds', 'mark_ts')}"
-    due = eligible_objects(listing, feeds, ["default_ds", "default_ts"], behind_mark)
-    counts = (
-        handed.selectExpr("source", "object_key", "1 AS manifests")
-        .unionByName(due.selectExpr("source", "object_key", "0 AS manifests"))
-        .groupBy("source", "object_key")
-        .agg(F.expr("sum(manifests) AS manifest_count"))
-    )
-    present = listing.selectExpr("object_key", "true AS present").distinct()
-    finding = """CASE WHEN present IS NULL THEN 'gone' WHEN manifest_count > 1 THEN 'repeated'
-        WHEN manifest_count = 0 THEN 'never_listed' END"""
+    time_line = writes.unionByName(arrivals.distinct(), allowMissingColumns=True)
+    mark = F.col("in_force.mark")
     return (
-        counts.join(present, "object_key", "left")
-        .selectExpr("source", "object_key", f"{finding} AS finding", "manifest_count")
-        .where("finding IS NOT NULL")
+        with_earlier_max(time_line, ["source"], ["moment", "object_key"], F.col("record"), "in_force")
+        .where(F.col("object_key").isNotNull() & (keys.stamp() <= mark))
+        .select("source", "object_key", "last_modified", mark["ds"].alias("mark_ds"), mark["ts"].alias("mark_ts"))
     )
 
 
 def size_percentiles(listing: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 1000) -> DataFrame:
     """Object size percentiles per feed folder, from mergeable summaries whose rank error is 1 / ``accuracy``."""
-    objects = with_key_parts(listing.where("size_bytes > 0").selectExpr("object_key", "size_bytes").distinct())
-    shares = ", ".join(str(percent / 100) for percent in percents)
-    summary = objects.groupBy("database_name", "feed_name").agg(
-        F.expr("count(*) AS object_count"),
-        F.expr(f"percentile_approx(size_bytes, array({shares}), {accuracy}) AS sizes"),
-        F.expr("max(size_bytes) AS max_bytes"),
+    objects = with_key_parts(listing.where(F.col("size_bytes") > 0).select("object_key", "size_bytes").distinct())
+    sizes = F.percentile_approx("size_bytes", [percent / 100 for percent in percents], accuracy)
+    return objects.groupBy(*FEED_FOLDER).agg(
+        F.count("*").alias("object_count"),
+        *(sizes[index].alias(f"p{percent}_bytes") for index, percent in enumerate(percents)),
+        F.max("size_bytes").alias("max_bytes"),
     )
-    named = (f"sizes[{index}] AS p{percent}_bytes" for index, percent in enumerate(percents))
-    return summary.selectExpr("database_name", "feed_name", "object_count", *named, "max_bytes")

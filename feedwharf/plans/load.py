@@ -1,4 +1,4 @@
-"""Loading staged files into the target tables. Staged files are rows with an ``object_key`` and their ``content``."""
+"""Loading staged files into the target tables."""
 
 import logging
 from collections.abc import Iterable
@@ -7,89 +7,109 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.errors import TableWriteError
-from feedwharf.functions import delimited, keys
-from feedwharf.functions.sql import literal
-from feedwharf.operators.joins import join_lookup, join_unique
-from feedwharf.operators.ordered import greatest_row
-from feedwharf.operators.records import as_blocks
-from feedwharf.plans.feeds import DELIMITER
-from feedwharf.run import Run
+from feedwharf.functions import keys
+from feedwharf.functions.delimited import delimiter_or_default
+from feedwharf.operators.joins import join_lookup
+from feedwharf.plans.feeds import is_inactive
+from feedwharf.run import Lake, Run
 from feedwharf.scratch import materialize
 from feedwharf.sources.manifests import MEMBERS, manifest_keys
+from feedwharf.sources.reports import stored_report
+from feedwharf.sources.staging import Staging
 from feedwharf.sources.target_tables import TargetTables
 
 log = logging.getLogger(__name__)
 
-FILE_NAME = keys.file_name("object_key")
-RECORD_COUNT = f"{delimited.record_count('text', 'delimiter')} AS record_count"
 
+def run_load(
+    feeds: DataFrame, manifests: DataFrame, staging: Staging, tables: TargetTables, lake: Lake, run: Run
+) -> DataFrame:
+    """Load the files in the active feeds' member manifests, and account for each key in the report ``loads``.
 
-def route_files(files: DataFrame, tables: Iterable[str], area: str) -> DataFrame:
-    """For each file, the table, business date and folder in ``area`` that its name stands for, if any."""
-    return files.selectExpr("object_key", f"{keys.routed_table(FILE_NAME, tables)} AS table_name").selectExpr(
-        "object_key",
-        "table_name",
-        f"if(table_name IS NULL, NULL, {keys.dashed(FILE_NAME)}) AS business_date",
-        f"concat({literal(area)}, '/', table_name, '/') AS target_path",
-        f"{keys.date_in_name(FILE_NAME)} AS name_date",
-    )
-
-
-def routed_files(files: DataFrame, configs: DataFrame, tables: Iterable[str]) -> DataFrame:
-    """The files of ``tables``, with ``table_name``, ``source``, ``input_file_name`` and their feed's ``delimiter``."""
-    routed = files.selectExpr(
-        "*",
-        f"{keys.staged_source('object_key')} AS source",
-        f"{FILE_NAME} AS input_file_name",
-        f"{keys.routed_table(FILE_NAME, tables)} AS table_name",
-    ).where("table_name IS NOT NULL")
-    configured = join_lookup(routed, configs.selectExpr("source", "delimiters"), ["source"], "left")
-    return configured.selectExpr("*", DELIMITER).drop("delimiters")
-
-
-def load_files(files: DataFrame, configs: DataFrame, tables: TargetTables, run: Run) -> DataFrame:
-    """Give each table's partition for a source the file with the greatest key among those that have records.
-
-    That is where replacing partitions file by file would end, for one write. Returns the routed files with their
-    ``table_name``, ``source``, ``record_count`` and whether they were ``loaded``.
+    Its ``status`` is one of those of ``with_load_status``, or ``inactive``, or ``missing`` if it names no staged file
+    of its own feed. Missing keys are skipped and stop nothing. Returns the report.
     """
-    blocks = as_blocks(routed_files(files, configs, tables.specs))
-    counted = materialize(blocks.selectExpr("object_key", "table_name", "source", RECORD_COUNT))
-    newest = greatest_row(counted.where("record_count > 0"), ["table_name", "source"], ["object_key"])
-    newest = materialize(newest.selectExpr("object_key", "true AS loaded"))
-    tables.load(join_unique(blocks, newest, ["object_key"], "left_semi"), run)
-    return counted.join(newest, "object_key", "left").fillna({"loaded": False})
+    listed = join_lookup(manifest_keys(manifests, MEMBERS), feeds.select("source", "active"), ["source"])
+    listed = materialize(listed.distinct())
+    wanted = listed.where(F.col("active") & (keys.staged_source("object_key") == F.col("source")))
+    outcomes = load_files(wanted.select("object_key"), staging, feeds, tables, run)
+
+    status = F.when(is_inactive(), "inactive").otherwise(F.coalesce("status", F.lit("missing")))
+    statuses = listed.join(outcomes, ["source", "object_key"], "left").select(
+        "source", "object_key", status.alias("status"), "table_name", "record_count"
+    )
+    report = stored_report(statuses, lake, "loads", run)
+    if missing := report.where(F.col("status") == "missing").first():
+        log.warning("Run %s skipped keys such as %s; see %s", run.run_id, missing.object_key, lake.report("loads"))
+    return report
 
 
-def run_load(feeds: DataFrame, manifests: DataFrame, files: DataFrame, tables: TargetTables, run: Run) -> DataFrame:
-    """Load the files in the active feeds' member manifests, and return a ``status`` for each feed and listed key.
+def load_files(files: DataFrame, staging: Staging, configs: DataFrame, tables: TargetTables, run: Run) -> DataFrame:
+    """Give each table's partition for a source the file with the greatest ``object_key`` among those with records.
 
-    A key that names no staged file of its own feed is ``missing``. It is skipped and stops nothing.
+    That is where replacing partitions file by file would end, for one write. Returns the files that are there, as
+    ``with_load_status`` does.
     """
-    listed = join_lookup(manifest_keys(manifests, MEMBERS), feeds.selectExpr("source", "active"), ["source"]).distinct()
-    own_keys = files.selectExpr("object_key", f"{keys.staged_source('object_key')} AS source", "true AS staged")
-    handed = materialize(listed.join(own_keys, ["source", "object_key"], "left"))
-    if missing := handed.where("active AND staged IS NULL").count():
-        log.warning("Run %s skips %d listed keys that are not staged for their feed", run.run_id, missing)
-
-    wanted = handed.where("active AND staged").selectExpr("object_key")
-    outcome = load_files(join_unique(files, wanted, ["object_key"], "left_semi"), feeds, tables, run)
-    status = """CASE WHEN active IS NOT TRUE THEN 'inactive' WHEN staged IS NULL THEN 'missing'
-        WHEN table_name IS NULL THEN 'unrouted' WHEN record_count = 0 THEN 'empty'
-        WHEN loaded THEN 'loaded' ELSE 'superseded' END"""
-    return handed.join(outcome, ["source", "object_key"], "left").selectExpr(
-        "source", "object_key", f"{status} AS status", "table_name", "record_count"
+    counted = materialize(staging.with_record_counts(describe_files(files, configs, tables.specs)))
+    outcomes = materialize(with_load_status(counted))
+    tables.load(staging.blocks(outcomes.where(F.col("status") == "loaded")), run).require_success()
+    return outcomes
+
+
+def with_load_status(counted: DataFrame) -> DataFrame:
+    """Add what a load does with each counted file: ``unrouted``, ``empty``, ``superseded`` or ``loaded``."""
+    routed, has_records = F.col("table_name").isNotNull(), F.col("record_count") > 0
+    last_keys = (
+        counted.where(routed & has_records)
+        .groupBy("table_name", "source")
+        .agg(F.max("object_key").alias("object_key"))
+        .select("object_key", F.lit(True).alias("is_last"))
+    )
+    status = F.when(~routed, "unrouted").when(~has_records, "empty").when(F.col("is_last"), "loaded")
+    return (
+        counted.join(last_keys, "object_key", "left")
+        .withColumns({"status": status.otherwise("superseded"), "record_count": F.when(routed, F.col("record_count"))})
+        .drop("is_last")
     )
 
 
 def verify_load(statuses: DataFrame, tables: TargetTables) -> DataFrame:
     """Add ``stored_rows`` as read back from the tables, and fail if a loaded file's records did not all arrive."""
-    stored = tables.read_all("source").groupBy("table_name", "source").count().selectExpr("*", "'loaded' AS status")
-    report = materialize(
-        join_lookup(statuses, materialize(stored), ["table_name", "source", "status"], "left").selectExpr(
-            *statuses.columns, "coalesce(count, 0L) AS stored_rows"
-        )
+    stored = tables.read_all("source").groupBy("table_name", "source").count().withColumn("status", F.lit("loaded"))
+    report = join_lookup(statuses, materialize(stored), ["table_name", "source", "status"], "left").select(
+        *statuses.columns, F.coalesce("count", F.lit(0)).alias("stored_rows")
     )
-    if wrong := report.where("status = 'loaded' AND stored_rows <> record_count").first():
-        raise TableWriteError(f"{wrong.object_key} has {wrong.record_count} records, but {wrong.stored_rows} are stored")
+    if short := report.where((F.col("status") == "loaded") & (F.col("stored_rows") != F.col("record_count"))).first():
+        raise TableWriteError(f"{short.object_key} has {short.record_count} records; {short.stored_rows} are stored")
     return report
+
+
+def route_files(files: DataFrame, tables: Iterable[str], area: str) -> DataFrame:
+    """For each file, the table, business date and folder in ``area`` that its name stands for, if any."""
+    name, table = keys.file_name("object_key"), F.col("table_name")
+    return files.withColumn("table_name", keys.routed_table(name, tables)).select(
+        "object_key",
+        table,
+        F.when(table.isNotNull(), keys.dashed(name)).alias("business_date"),
+        F.concat(F.lit(f"{area}/"), table, F.lit("/")).alias("target_path"),
+        keys.date_in_name(name).alias("name_date"),
+    )
+
+
+def describe_files(files: DataFrame, configs: DataFrame, tables: Iterable[str]) -> DataFrame:
+    """Add each staged file's ``source``, ``input_file_name``, ``delimiter`` and ``table_name``, null if unrouted."""
+    name = keys.file_name("object_key")
+    named = files.withColumns(
+        {
+            "source": keys.staged_source("object_key"),
+            "input_file_name": name,
+            "table_name": keys.routed_table(name, tables),
+        }
+    )
+    configured = join_lookup(named, configs.select("source", "delimiters"), ["source"], "left")
+    return configured.withColumn("delimiter", delimiter_or_default(F.col("delimiters"))).drop("delimiters")
+
+
+def routed_files(files: DataFrame, configs: DataFrame, tables: Iterable[str]) -> DataFrame:
+    """``describe_files`` for only the files that belong to one of the tables."""
+    return describe_files(files, configs, tables).where(F.col("table_name").isNotNull())

@@ -1,8 +1,9 @@
 """High-water marks: reading them at the start of a run, moving them at its end, and looking back at their moves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwharf.functions import keys
 from feedwharf.operators.ordered import with_previous_row
 from feedwharf.plans.feeds import feed_objects, resolve_feeds
 from feedwharf.run import Run
@@ -14,71 +15,85 @@ from feedwharf.sources.state import RECORD_KEY, WRITE_ORDER, StateStore
 def start_run(configs: DataFrame, state: StateStore, run: Run) -> DataFrame:
     """Resolve every feed's settings and write them back under the run's clock, which stores a new feed's defaults."""
     feeds = resolve_feeds(configs, state.records())
-    state.append(_as_records(feeds, "mark_ds", "mark_ts", f"'{run.audit_timestamp}'"))
+    state.append(_as_records(feeds, "mark", F.lit(run.audit_timestamp)))
     return feeds
 
 
-def mark_moves(feeds: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The feeds with ``moved``, ``new_ds`` and ``new_ts``, given the ``source`` and stamp of the loaded objects.
+def store_marks(feeds: DataFrame, state: StateStore, run: Run) -> None:
+    """Make ``new_ds`` and ``new_ts`` the marks of these feeds. Their other settings stay as they are."""
+    # A record from a clock that ran ahead would otherwise outrank every new mark.
+    state.append(_as_records(feeds, "new", F.greatest("audit_timestamp", F.lit(run.audit_timestamp))))
+
+
+def move_marks(feeds: DataFrame, loaded: DataFrame, state: StateStore, run: Run) -> DataFrame:
+    """Move each active feed's mark to the greatest stamp among its ``loaded`` objects, and never back.
 
-    An active feed's mark moves to its greatest loaded stamp, and never back.
+    Returns each feed's ``source``, ``old_ds``, ``old_ts``, ``new_ds``, ``new_ts`` and whether the mark ``moved``.
     """
-    reached = loaded.groupBy("source").agg(F.expr("max(struct(ingest_ds AS mark_ds, ingest_ts AS mark_ts)) AS reached"))
-    moved = "coalesce(active AND reached > struct(mark_ds, mark_ts), false)"
-    return feeds.join(reached, "source", "left").selectExpr(
-        *feeds.columns,
-        f"if({moved}, reached.mark_ds, mark_ds) AS new_ds",
-        f"if({moved}, reached.mark_ts, mark_ts) AS new_ts",
-        f"{moved} AS moved",
-    )
+    targets = loaded.groupBy("source").agg(F.max(keys.stamp()).alias("target"))
+    return _set_marks(feeds, targets, F.col("target") > keys.stamp("mark"), state, run)
 
 
-def move_marks(feeds: DataFrame, loaded: DataFrame, state: StateStore, run: Run) -> DataFrame:
-    """Store the marks that ``mark_moves`` moves, with each feed's other settings, and return its rows."""
-    moves = materialize(mark_moves(feeds, loaded))
-    # A record from a clock that ran ahead would otherwise outrank every new mark.
-    audit_timestamp = f"greatest(audit_timestamp, '{run.audit_timestamp}')"
-    state.append(_as_records(moves.where("moved"), "new_ds", "new_ts", audit_timestamp))
-    return moves
+def rewind_marks(feeds: DataFrame, missed: DataFrame, state: StateStore, run: Run) -> DataFrame:
+    """Set each active feed's mark to just before the least stamp among its ``missed`` objects, and never ahead.
+
+    The next runs then list those objects and all later ones. Returns the same columns as ``move_marks``.
+    """
+    day, time = F.col("first.ds"), F.col("first.ts").cast("int")
+    just_before = F.struct(
+        F.when(time > 0, day).otherwise(keys.as_day(F.date_sub(keys.as_date(day), 1))).alias("ds"),
+        F.format_string("%06d", F.when(time > 0, time - 1).otherwise(999_999)).alias("ts"),
+    )
+    firsts = missed.groupBy("source").agg(F.min(keys.stamp()).alias("first"))
+    targets = firsts.select("source", just_before.alias("target"))
+    return _set_marks(feeds, targets, F.col("target") < keys.stamp("mark"), state, run)
 
 
 def commit_listed_runs(feeds: DataFrame, manifests: DataFrame, state: StateStore, run: Run) -> DataFrame:
     """Move each feed's mark past the keys of its listing manifests that lie in its own folder."""
     listed = manifest_keys(manifests, LISTING).withColumnRenamed("source", "listed_for")
-    return move_marks(feeds, feed_objects(listed, feeds).where("source = listed_for"), state, run)
+    own = feed_objects(listed, feeds).where(F.col("source") == F.col("listed_for"))
+    return move_marks(feeds, own, state, run)
 
 
 def summarize_marks(records: DataFrame) -> DataFrame:
     """For each id and type: its current mark, and how often a write advanced or rewound it."""
-    records = records.selectExpr(*RECORD_KEY, *WRITE_ORDER, "struct(ingest_ds, ingest_ts) AS mark")
-    steps = with_previous_row(records, RECORD_KEY, WRITE_ORDER, ["mark"])
-    totals = steps.groupBy(*RECORD_KEY).agg(
-        F.expr("max(struct(audit_timestamp, write_id, mark)) AS latest"),
-        F.expr("max(mark) AS highest"),
-        F.expr("count(*) AS write_count"),
-        F.expr("count_if(mark > previous.mark) AS advance_count"),
-        F.expr("count_if(mark < previous.mark) AS rewind_count"),
+    writes = records.select(*RECORD_KEY, *WRITE_ORDER, F.struct("ingest_ds", "ingest_ts").alias("mark"))
+    mark, mark_before = F.col("mark"), F.col("previous.mark")
+    return (
+        with_previous_row(writes, RECORD_KEY, WRITE_ORDER, ["mark"])
+        .groupBy(*RECORD_KEY)
+        .agg(
+            F.max(F.struct(*WRITE_ORDER, "mark")).alias("latest"),
+            F.max(mark).alias("highest"),
+            F.count("*").alias("write_count"),
+            F.count_if(mark > mark_before).alias("advance_count"),
+            F.count_if(mark < mark_before).alias("rewind_count"),
+        )
+        .select(
+            *RECORD_KEY,
+            "latest.mark.*",
+            "latest.audit_timestamp",
+            "write_count",
+            "advance_count",
+            "rewind_count",
+            (F.col("latest.mark") == F.col("highest")).alias("at_highest"),
+        )
     )
-    return totals.selectExpr(
-        *RECORD_KEY,
-        "latest.mark.*",
-        "latest.audit_timestamp",
-        "write_count",
-        "advance_count",
-        "rewind_count",
-        "latest.mark = highest AS at_highest",
+
+
+def _set_marks(feeds: DataFrame, targets: DataFrame, allowed: Column, state: StateStore, run: Run) -> DataFrame:
+    moved = (F.col("active") & allowed).eqNullSafe(True)
+    new = F.when(moved, F.col("target")).otherwise(keys.stamp("mark"))
+    moves = materialize(
+        feeds.join(targets, "source", "left").withColumns({"new_ds": new["ds"], "new_ts": new["ts"], "moved": moved})
     )
+    store_marks(moves.where(F.col("moved")), state, run)
+    old = (F.col("mark_ds").alias("old_ds"), F.col("mark_ts").alias("old_ts"))
+    return moves.select("source", *old, "new_ds", "new_ts", "moved")
 
 
-def _as_records(feeds: DataFrame, mark_ds: str, mark_ts: str, audit_timestamp: str) -> DataFrame:
-    return feeds.selectExpr(
-        "hwm_id",
-        "hwm_type",
-        f"{audit_timestamp} AS audit_timestamp",
-        "active",
-        "pattern",
-        f"{mark_ds} AS ingest_ds",
-        f"{mark_ts} AS ingest_ts",
-        "max_days",
-        "max_objects",
+def _as_records(feeds: DataFrame, mark: str, audit_timestamp: Column) -> DataFrame:
+    return feeds.withColumns(
+        {"ingest_ds": F.col(f"{mark}_ds"), "ingest_ts": F.col(f"{mark}_ts"), "audit_timestamp": audit_timestamp}
     )

@@ -1,13 +1,12 @@
 """What the back office asks of the loaded retail tables. The jobs take extract tables and use their current rows."""
 
-from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwharf.functions.columns import timestamp
 from feedwharf.functions.readings import reading
-from feedwharf.functions.sql import timestamp_literal
 from feedwharf.operators.chains import follow_links
 from feedwharf.operators.extracts import current_rows
 from feedwharf.operators.joins import join_lookup
@@ -19,91 +18,106 @@ AMOUNT = "decimal(18,5)"
 
 def group_paths(item_groups: DataFrame) -> DataFrame:
     """Each merchandise group's root, depth and path, unless it hangs below a missing group or a ring."""
-    links = _current(item_groups, {"link": ("itemgrp_parent_itemgrp_key", "bigint")}, key="node")
-    return follow_links(links, with_path=True).selectExpr(
-        "node AS itemgrp_key",
-        "if(status = 'dangling', 'orphan', status) AS status",
-        "if(status = 'ok', last_node, NULL) AS root_key",
-        "if(status = 'ok', CAST(hops AS int), NULL) AS depth",
-        "if(status = 'ok', path, NULL) AS path",
+    links = _current(item_groups, "node", link=("itemgrp_parent_itemgrp_key", "bigint"))
+    status = F.col("status")
+    rooted = status == "ok"
+    return follow_links(links, with_path=True).select(
+        F.col("node").alias("itemgrp_key"),
+        F.when(status == "dangling", "orphan").otherwise(status).alias("status"),
+        F.when(rooted, F.col("last_node")).alias("root_key"),
+        F.when(rooted, F.col("hops").cast("int")).alias("depth"),
+        F.when(rooted, F.col("path")).alias("path"),
     )
 
 
 def final_replacements(vendor_items: DataFrame) -> DataFrame:
     """For each vendor item, the last item in its chain of replacements."""
-    links = _current(vendor_items, {"link": ("venditem_repl_venditem_key", "bigint")}, key="node")
-    return follow_links(links).selectExpr(
-        "node AS venditem_key", "status", "last_node AS final_key", "CAST(hops AS int) AS hops"
+    links = _current(vendor_items, "node", link=("venditem_repl_venditem_key", "bigint"))
+    return follow_links(links).select(
+        F.col("node").alias("venditem_key"), "status", F.col("last_node").alias("final_key"), F.col("hops").cast("int")
     )
 
 
-def costs_in_effect(vendor_costs: DataFrame, zone_sites: DataFrame, vendor_items: DataFrame, moment: datetime) -> DataFrame:
+def costs_in_effect(
+    vendor_costs: DataFrame, zone_sites: DataFrame, vendor_items: DataFrame, moment: datetime
+) -> DataFrame:
     """The pack and unit cost at ``moment`` for each site and vendor item: the latest of its own and its zones' costs.
 
     A zone's costs are reduced to one per item before they are handed to its sites, so the price history of an item is
     never multiplied by the number of sites.
     """
-    costs = _current(
-        vendor_costs,
-        {
-            "venditem_key": ("vendcost_venditem_key", "bigint"),
-            "site_key": ("vendcost_site_key", "bigint"),
-            "zone_key": ("vendcost_vendcostzone_key", "bigint"),
-            "effective": ("vendcost_effdate", "timestamp"),
-            "promo_end": ("vendcost_promo_end_date", "date"),
-            "discontinued": ("vendcost_discontinue", "boolean"),
-            "pack_cost": ("vendcost_pack_cost", AMOUNT),
-        },
-        key="vendcost_key",
-    ).where(
-        f"""venditem_key IS NOT NULL AND pack_cost IS NOT NULL AND effective <= {timestamp_literal(moment)}
-        AND (promo_end < DATE '{moment.date()}') IS NOT TRUE AND discontinued IS NOT TRUE"""
-    )
     zones = _current(
-        zone_sites, {"zone_key": ("vendczsites_vendcostzone_key", "bigint"), "zone_site": ("vendczsites_site_key", "bigint")}
+        zone_sites,
+        "row_key",
+        zone_key=("vendczsites_vendcostzone_key", "bigint"),
+        zone_site=("vendczsites_site_key", "bigint"),
     )
-    packs = _current(vendor_items, {"pack_qty": ("venditem_pack_qty", AMOUNT)}, key="venditem_key")
+    zones = materialize(zones.select("zone_key", "zone_site").distinct())
+    packs = materialize(_current(vendor_items, "venditem_key", pack_qty=("venditem_pack_qty", AMOUNT)))
 
     precedence = ["effective", "vendcost_key"]
-    scoped = costs.selectExpr(
-        "venditem_key", "site_key", "if(site_key IS NULL, zone_key, NULL) AS zone_key", *precedence, "pack_cost"
-    )
-    latest = greatest_row(scoped, ["venditem_key", "site_key", "zone_key"], precedence)
-    priced = join_lookup(latest, materialize(packs), ["venditem_key"], "left")
-    members = materialize(zones.selectExpr("zone_key", "zone_site").distinct())
-    at_sites = join_lookup(priced, members, ["zone_key"], "left").selectExpr(
-        "coalesce(site_key, zone_site) AS site_key",
+    latest = greatest_row(_valid_costs(vendor_costs, moment), ["venditem_key", "site_key", "zone_key"], precedence)
+    priced = join_lookup(latest, packs, ["venditem_key"], "left")
+    at_sites = join_lookup(priced, zones, ["zone_key"], "left").select(
+        F.coalesce("site_key", "zone_site").alias("site_key"),
         "venditem_key",
         *precedence,
         "pack_cost",
-        "try_divide(CAST(pack_cost AS double), CAST(pack_qty AS double)) AS unit_cost",
+        F.try_divide(F.col("pack_cost").cast("double"), F.col("pack_qty").cast("double")).alias("unit_cost"),
     )
-    return greatest_row(at_sites.where("site_key IS NOT NULL"), ["site_key", "venditem_key"], precedence).drop("effective")
+    applicable = at_sites.where(F.col("site_key").isNotNull())
+    return greatest_row(applicable, ["site_key", "venditem_key"], precedence).drop("effective")
 
 
 def paperwork_gaps(paperwork_batches: DataFrame, first: date, last: date) -> DataFrame:
     """For each site, the business days from ``first`` to ``last`` that it reported, skipped or handed in twice."""
     batches = _current(
-        paperwork_batches, {"site_key": ("paperworkbatch_site_key", "bigint"), "day": ("paperworkbatch_busdate", "date")}
+        paperwork_batches,
+        "row_key",
+        site_key=("paperworkbatch_site_key", "bigint"),
+        day=("paperworkbatch_busdate", "date"),
     )
-    days = batches.groupBy("site_key", "day").count()
-    days = days.where(f"site_key IS NOT NULL AND day BETWEEN DATE '{first}' AND DATE '{last}'")
-    skipped = "coalesce(datediff(day, lag(day) OVER (PARTITION BY site_key ORDER BY day)) - 1, 0) AS skipped"
+    day_before = F.lag("day").over(Window.partitionBy("site_key").orderBy("day"))
     return (
-        days.selectExpr("*", skipped)
+        batches.where(F.col("site_key").isNotNull() & F.col("day").between(first, last))
+        .groupBy("site_key", "day")
+        .agg(F.count("*").alias("batches"))
+        .withColumn("skipped", F.coalesce(F.datediff("day", day_before) - 1, F.lit(0)))
         .groupBy("site_key")
         .agg(
-            F.expr("min(day) AS first_day"),
-            F.expr("max(day) AS last_day"),
-            F.expr("CAST(count(*) AS int) AS reported_days"),
-            F.expr("CAST(sum(skipped) AS int) AS missing_days"),
-            F.expr("max(skipped) AS longest_gap"),
-            F.expr("CAST(count_if(count > 1) AS int) AS doubled_days"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").cast("int").alias("reported_days"),
+            F.sum("skipped").cast("int").alias("missing_days"),
+            F.max("skipped").alias("longest_gap"),
+            F.count_if(F.col("batches") > 1).cast("int").alias("doubled_days"),
         )
     )
 
 
-def _current(table: DataFrame, columns: Mapping[str, tuple[str, str]], key: str = "row_key") -> DataFrame:
-    """The current rows, as their key and the given source columns read as the given types."""
+def _valid_costs(vendor_costs: DataFrame, moment: datetime) -> DataFrame:
+    """The costs that have begun and not ended at ``moment``. A cost for one site has no ``zone_key``."""
+    costs = _current(
+        vendor_costs,
+        "vendcost_key",
+        venditem_key=("vendcost_venditem_key", "bigint"),
+        site_key=("vendcost_site_key", "bigint"),
+        zone_key=("vendcost_vendcostzone_key", "bigint"),
+        effective=("vendcost_effdate", "timestamp"),
+        promo_end=("vendcost_promo_end_date", "date"),
+        discontinued=("vendcost_discontinue", "boolean"),
+        pack_cost=("vendcost_pack_cost", AMOUNT),
+    )
+    ended = ((F.col("promo_end") < moment.date()) | F.col("discontinued")).eqNullSafe(True)
+    return (
+        costs.dropna(subset=["venditem_key", "pack_cost"])
+        .where((F.col("effective") <= timestamp(moment)) & ~ended)
+        .withColumn("zone_key", F.when(F.col("site_key").isNull(), F.col("zone_key")))
+        .drop("promo_end", "discontinued")
+    )
+
+
+def _current(table: DataFrame, key: str, **columns: tuple[str, str]) -> DataFrame:
+    """The current rows, as their row key under the name ``key`` and the named (source column, type) readings."""
     rows = current_rows(table, [column for column, _ in columns.values()])
-    return rows.selectExpr(f"row_key AS {key}", *(f"{reading(*how)} AS {name}" for name, how in columns.items()))
+    return rows.select(F.col("row_key").alias(key), *(reading(*how).alias(name) for name, how in columns.items()))

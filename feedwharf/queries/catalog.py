@@ -3,14 +3,14 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwharf.errors import NoNewDataError
-from feedwharf.functions.readings import integer, reading
-from feedwharf.operators import extracts
+from feedwharf.functions.readings import reading
+from feedwharf.operators.extracts import newest_extract, oldest_and_newest, with_file_day
 from feedwharf.operators.setops import union_all
 from feedwharf.plans.incremental import copy_new_partitions
 from feedwharf.queries.inputs import RUN, Inputs
-from feedwharf.queries.tables import BUS_DATE
 from feedwharf.sources.catalog import CatalogTable, create_database
 from feedwharf.sources.parquet import read_table
 from feedwharf.sources.state import StateStore
@@ -22,47 +22,48 @@ def catalog_read_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read four columns of ``retail.item_groups``, and of its production copy, which holds the newer extract."""
     inputs = Inputs(spark, data_dir)
     table = CatalogTable(spark, "retail", "item_groups")
-    versions = extracts.oldest_and_newest(extracts.with_file_day(inputs.table(table.name)))
+    versions = oldest_and_newest(with_file_day(inputs.table(table.name)))
     for copy, rows in zip((table, table.in_production()), versions):
         folder = inputs.lake.folder(copy.database)
         create_database(spark, copy.database, folder)
         copy.publish(rows, f"{folder}/{copy.name}", ["ingest_ds"], relocate=True)
-    columns = ["itemgrp_description", "itemgrp_key", "itemgrp_target_rtl_margin_pct", "ts"]
-    return union_all(
-        [
-            table.read(columns, use_prod_data=choice, allow_empty=True).selectExpr(f"{choice} AS use_prod_data", "*")
-            for choice in (False, True)
-        ]
-    )
+
+    def answer(use_prod_data: bool) -> DataFrame:
+        columns = ["itemgrp_description", "itemgrp_key", "itemgrp_target_rtl_margin_pct", "ts"]
+        rows = table.read(columns, use_prod_data=use_prod_data, allow_empty=True)
+        return rows.select(F.lit(use_prod_data).alias("use_prod_data"), "*")
+
+    return answer(False).unionByName(answer(True))
 
 
 def catalog_read_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the vendor costs under two partition conditions. One that finds nothing yields a ``no_new_data`` row."""
     inputs = Inputs(spark, data_dir)
-    costs = _all_extracts(inputs, "vendor_costs", f"{integer('vendcost_type')} AS cost_type")
+    costs = with_file_day(inputs.table("vendor_costs")).withColumn("cost_type", reading("vendcost_type", "bigint"))
     table = _publish(inputs, "vendor_costs", costs, ["ingest_ds", "cost_type"])
-    columns = {"ingest_ds": "string", "cost_type": "bigint", "vendcost_key": "string", "ts": "string"}
+    columns, day = ["ingest_ds", "cost_type", "vendcost_key", "ts"], F.col("ingest_ds")
     requests = {
-        "recent": "ingest_ds >= '20240731' OR (cost_type = 1 AND ingest_ds = '20240726')",
-        "ahead": f"ingest_ds > '{RUN.today}'",
+        "recent": (day >= "20240731") | ((F.col("cost_type") == 1) & (day == "20240726")),
+        "ahead": day > RUN.today,
     }
 
-    def answer(request: str, condition: str) -> DataFrame:
+    def answer(request: str) -> DataFrame:
         try:
-            status, rows = "data", table.read(list(columns), condition)
+            status, rows = "data", table.read(columns, requests[request])
         except NoNewDataError:
-            nulls = (f"CAST(NULL AS {type_name}) AS {name}" for name, type_name in columns.items())
-            status, rows = "no_new_data", spark.range(0, 1, 1, 1).selectExpr(*nulls)
-        return rows.selectExpr(f"'{request}' AS request", f"'{status}' AS status", "*")
+            nulls = (F.lit(None).cast(costs.schema[name].dataType).alias(name) for name in columns)
+            status, rows = "no_new_data", spark.range(1, numPartitions=1).select(*nulls)
+        return rows.select(F.lit(request).alias("request"), F.lit(status).alias("status"), "*")
 
-    return union_all([answer(request, condition) for request, condition in requests.items()])
+    return union_all([answer(request) for request in requests])
 
 
 def predicate_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the newest vendor costs by their effective time: with the defaults, a look-back and a window of days."""
     inputs = Inputs(spark, data_dir)
-    stamp = f"date_format({reading('vendcost_effdate', 'timestamp')}, 'yyyyMMddHHmmssSSS') AS eff_stamp"
-    table = _publish(inputs, "vendor_costs", _newest_extract(inputs, "vendor_costs", stamp), ["ingest_ds"])
+    eff_stamp = F.date_format(reading("vendcost_effdate", "timestamp"), "yyyyMMddHHmmssSSS")
+    costs = with_file_day(newest_extract(inputs.table("vendor_costs"))).withColumn("eff_stamp", eff_stamp)
+    table = _publish(inputs, "vendor_costs", costs, ["ingest_ds"])
     configurations = {
         "default": {},
         "back": {"value": "20240701000000000", "operator": ">=", "increment": -7},
@@ -73,42 +74,49 @@ def predicate_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicate_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the newest paperwork by business date: one day, a look-back and a window of days."""
+    inputs = Inputs(spark, data_dir)
+    table = _publish(inputs, "paperwork_batches", newest_extract(inputs.paperwork), ["bus_date"], rebalance=True)
     days = {"type": "date", "format": ISO_DATE}
     configurations = {
         "same": {**days, "value": "2024-07-04", "operator": "=", "increment": 0},
         "back": {**days, "value": "2024-07-31", "operator": ">=", "increment": -7},
         "window": {**days, "value": "2024-06-28", "operator": "<", "increment": 5},
     }
-    return _read_paperwork(Inputs(spark, data_dir), BUS_DATE, configurations)
+    return _read_each(table, "bus_date", configurations, ["paperworkbatch_key", "ts"])
 
 
 def predicate_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the newest paperwork by month ends: this month, a look-back and a window of months."""
+    inputs = Inputs(spark, data_dir)
+    table = _publish(inputs, "paperwork_batches", newest_extract(inputs.paperwork), ["bus_date"], rebalance=True)
     months = {"type": "month", "format": ISO_DATE}
     configurations = {
         "this": {**months, "value": "2024-07-15", "operator": ">", "increment": 0},
         "back": {**months, "value": "2024-07-15", "operator": "<=", "increment": -3},
         "window": {**months, "value": "2024-03-31", "increment": 2},
     }
-    return _read_paperwork(Inputs(spark, data_dir), BUS_DATE, configurations)
+    return _read_each(table, "bus_date", configurations, ["paperworkbatch_key", "ts"])
 
 
 def predicate_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the newest paperwork by form version: an offset bound, a range and an untyped value."""
+    inputs = Inputs(spark, data_dir)
+    form_version = reading("paperworkbatch_paperworkver_key", "bigint")
+    batches = newest_extract(inputs.table("paperwork_batches")).withColumn("form_version", form_version)
+    table = _publish(inputs, "paperwork_batches", batches, ["form_version"], rebalance=True)
     configurations = {
         "back": {"type": "numeric", "value": 40, "increment": -5},
         "window": {"type": "numeric", "value": 8, "increment": 4},
         "untyped": {"type": "plain", "value": 2, "operator": "=", "increment": -1},
     }
-    form_version = f"{integer('paperworkbatch_paperworkver_key')} AS form_version"
-    return _read_paperwork(Inputs(spark, data_dir), form_version, configurations)
+    return _read_each(table, "form_version", configurations, ["paperworkbatch_key", "ts"])
 
 
 def predicate_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the paperwork by one configuration with a string, a month and a numeric condition."""
     inputs = Inputs(spark, data_dir)
-    submit_status = f"{integer('paperworkbatch_submit_status')} AS submit_status"
-    batches = _all_extracts(inputs, "paperwork_batches", BUS_DATE, submit_status)
+    submit_status = reading("paperworkbatch_submit_status", "bigint")
+    batches = with_file_day(inputs.paperwork).withColumn("submit_status", submit_status)
     table = _publish(inputs, "paperwork_batches", batches, ["ingest_ds", "submit_status"])
     configuration = {
         "ingest_ds": {"type": "string", "value": "20240731", "operator": ">", "increment": 3},
@@ -121,59 +129,54 @@ def predicate_combined(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_read_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the costs of the vendor items that the newest extract shows as not replaced."""
     inputs = Inputs(spark, data_dir)
-    costs = _all_extracts(inputs, "vendor_costs", f"{integer('vendcost_venditem_key')} AS venditem_key")
+    venditem_key = reading("vendcost_venditem_key", "bigint")
+    costs = with_file_day(inputs.table("vendor_costs")).withColumn("venditem_key", venditem_key)
     table = _publish(inputs, "vendor_costs", costs, ["ingest_ds"])
-    items = extracts.newest_extract(inputs.table("vendor_items")).where(f"{integer('venditem_repl_venditem_key')} IS NULL")
-    keys = items.selectExpr(f"{integer('venditem_key')} AS venditem_key")
-    return table.read(["ingest_ds", "venditem_key", "vendcost_key", "vendcost_pack_cost", "ts"], keys, allow_empty=True)
+    not_replaced = (
+        newest_extract(inputs.table("vendor_items"))
+        .where(reading("venditem_repl_venditem_key", "bigint").isNull())
+        .select(reading("venditem_key", "bigint").alias("venditem_key"))
+    )
+    columns = ["ingest_ds", "venditem_key", "vendcost_key", "vendcost_pack_cost", "ts"]
+    return table.read(columns, not_replaced, allow_empty=True)
 
 
 def catalog_read_by_key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read again the paperwork partitions that hold a batch with at least two errors and two warnings."""
     inputs = Inputs(spark, data_dir)
-    partition = ["ingest_ds", "bus_date"]
-    batches = _all_extracts(inputs, "paperwork_batches", BUS_DATE)
-    table = _publish(inputs, "paperwork_batches", batches, partition)
-    troubled = batches.where(f"{integer('paperworkbatch_errors')} >= 2 AND {integer('paperworkbatch_warnings')} >= 2")
-    return table.read([*partition, "paperworkbatch_key", "ts"], troubled.selectExpr(*partition), allow_empty=True)
+    batches, partition = with_file_day(inputs.paperwork), ["ingest_ds", "bus_date"]
+    table = _publish(inputs, "paperwork_batches", batches, partition, rebalance=True)
+    errors, warnings = reading("paperworkbatch_errors", "bigint"), reading("paperworkbatch_warnings", "bigint")
+    troubled = batches.where((errors >= 2) & (warnings >= 2)).select(partition)
+    return table.read([*partition, "paperworkbatch_key", "ts"], troubled, allow_empty=True)
 
 
 def incremental_partition_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the vendor costs downstream two days at a time, and return each copied day's run, mark and rows."""
     inputs = Inputs(spark, data_dir)
-    table = _publish(inputs, "vendor_costs", _all_extracts(inputs, "vendor_costs"), ["ingest_ds"])
+    table = _publish(inputs, "vendor_costs", with_file_day(inputs.table("vendor_costs")), ["ingest_ds"])
     path, state = inputs.lake.folder("downstream"), StateStore(spark, inputs.lake.state)
-    copy_new_partitions(table, path, state, "downstream", first_mark="20240726", window_days=2, run=RUN)
+    copy_new_partitions(table, path, state, RUN, consumer="downstream", first_mark="20240726", window_days=2)
     copied = read_table(spark, path, "ingest_ds string, run_no int, mark_after string")
-    return copied.groupBy("ingest_ds", "run_no", "mark_after").count().withColumnRenamed("count", "row_count")
-
-
-def _all_extracts(inputs: Inputs, name: str, *added: str) -> DataFrame:
-    return extracts.with_file_day(inputs.table(name)).selectExpr("*", *added)
+    return copied.groupBy("ingest_ds", "run_no", "mark_after").agg(F.count("*").alias("row_count"))
 
 
-def _newest_extract(inputs: Inputs, name: str, *added: str) -> DataFrame:
-    return extracts.with_file_day(extracts.newest_extract(inputs.table(name))).selectExpr("*", *added)
-
-
-def _publish(inputs: Inputs, name: str, rows: DataFrame, partition_by: Sequence[str]) -> CatalogTable:
+def _publish(
+    inputs: Inputs, name: str, rows: DataFrame, partition_by: Sequence[str], rebalance: bool = False
+) -> CatalogTable:
     table = CatalogTable(inputs.spark, inputs.database, name)
     create_database(inputs.spark, table.database, inputs.lake.tables)
-    table.publish(rows, f"{inputs.lake.tables}/{name}", partition_by)
+    table.publish(rows, f"{inputs.lake.tables}/{name}", partition_by, rebalance)
     return table
 
 
-def _read_paperwork(inputs: Inputs, partition: str, configurations: Mapping[str, Mapping]) -> DataFrame:
-    batches = _newest_extract(inputs, "paperwork_batches", partition)
-    column = batches.columns[-1]
-    table = _publish(inputs, "paperwork_batches", batches, [column])
-    return _read_each(table, column, configurations, ["paperworkbatch_key", "ts"])
+def _read_each(
+    table: CatalogTable, column: str, configurations: Mapping[str, Mapping], others: Sequence[str]
+) -> DataFrame:
+    """The rows that each configuration of one column selects, under its ``config_name``."""
 
+    def answer(name: str) -> DataFrame:
+        rows = table.read([column, *others], {column: configurations[name]}, allow_empty=True)
+        return rows.select(F.lit(name).alias("config_name"), "*")
 
-def _read_each(table: CatalogTable, column: str, configurations: Mapping[str, Mapping], others: Sequence[str]) -> DataFrame:
-    return union_all(
-        [
-            table.read([column, *others], {column: entry}, allow_empty=True).selectExpr(f"'{name}' AS config_name", "*")
-            for name, entry in configurations.items()
-        ]
-    )
+    return union_all([answer(name) for name in configurations])

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwharf.operators import extracts
 from feedwharf.operators.conform import conform
@@ -17,8 +18,8 @@ from feedwharf.sources.parquet import read_table, write_partitions
 def compare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in which the newest paperwork extract differs from the oldest, over all source columns."""
     batches = Inputs(spark, data_dir).table("paperwork_batches")
-    expected, actual = (side.selectExpr(*extracts.source_columns(batches)) for side in extracts.oldest_and_newest(batches))
-    return table_differences(expected, actual).selectExpr(
+    expected, actual = (side.select(*extracts.source_columns(batches)) for side in extracts.oldest_and_newest(batches))
+    return table_differences(expected, actual).select(
         "paperworkbatch_key", "paperworkbatch_warnings", "ts", "expected_count", "actual_count"
     )
 
@@ -26,7 +27,7 @@ def compare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a target type for each text column of the paperwork, tolerating a few bad values."""
     batches = Inputs(spark, data_dir).table("paperwork_batches")
-    return extract_checks.propose_types(extracts.dated(batches).selectExpr(*extracts.source_columns(batches)))
+    return extract_checks.propose_types(extracts.dated(batches).select(*extracts.source_columns(batches)))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the newest extracts point to and do not hold."""
     inputs = Inputs(spark, data_dir)
     names = ("vendor_costs", "vendor_items", "vendor_costzonesites", "item_groups")
-    costs, items, zones, groups = run_concurrently(spark, lambda name: extracts.newest_extract(inputs.table(name)), names)
+    costs, items, zones, groups = run_concurrently(spark, extracts.newest_extract, map(inputs.table, names))
     return extract_checks.orphans(
         {
             "cost_item": ForeignKey(costs, "vendcost_venditem_key", items, "venditem_key"),
@@ -58,12 +59,12 @@ def approx_key_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes from each vendor cost extract to the next, with the old and new pack cost."""
     inputs = Inputs(spark, data_dir)
-    return history.change_feed(inputs.table("vendor_costs"), inputs.specs["vendor_costs"]).selectExpr(
+    return history.change_feed(inputs.table("vendor_costs"), inputs.specs["vendor_costs"]).select(
         "ingest_ds",
-        "row_key AS vendcost_key",
+        F.col("row_key").alias("vendcost_key"),
         "change",
-        "old.vendcost_pack_cost AS old_pack_cost",
-        "new.vendcost_pack_cost AS new_pack_cost",
+        F.col("old.vendcost_pack_cost").alias("old_pack_cost"),
+        F.col("new.vendcost_pack_cost").alias("new_pack_cost"),
     )
 
 
@@ -74,7 +75,7 @@ def cost_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = history.version_history(inputs.table("vendor_costs"), inputs.specs["vendor_costs"])
     write_partitions(versions, path, ["valid_from"])
     stored = read_table(spark, path, versions.schema)
-    return stored.selectExpr("vendcost_key", "version_no", "valid_from", "valid_to", "vendcost_pack_cost")
+    return stored.select("vendcost_key", "version_no", "valid_from", "valid_to", "vendcost_pack_cost")
 
 
 def upsert_by_row_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,18 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
-from feedwharf.functions.sql import literal
 from feedwharf.operators.setops import union_all
 from feedwharf.plans.daily import run_daily
 from feedwharf.plans.feeds import resolve_feeds
 from feedwharf.plans.load import load_files, run_load, verify_load
 from feedwharf.plans.marks import commit_listed_runs, start_run
+from feedwharf.plans.table_checks import catalog_partitions, freshness
 from feedwharf.plans.unpack import run_unpack
 from feedwharf.queries.inputs import RUN, Inputs
-from feedwharf.run import Run
+from feedwharf.run import Lake, Run
 from feedwharf.sources.target_tables import TargetTables
 
 RECORD_COLUMNS = ("source", "input_file_name", "business_date", "job_id", "row_text")
@@ -61,25 +62,25 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         _run_daily(inputs, on_table_written=stop)
     except RunStopped:
         _run_daily(inputs)
-    marks = resolve_feeds(inputs.configs, state.records()).selectExpr("source", "mark_ds", "mark_ts")
     totals = inputs.tables.totals("source", "input_file_name")
-    return totals.join(marks, "source").selectExpr(*totals.columns, "mark_ds", "mark_ts")
+    marks = resolve_feeds(inputs.configs, state.records())
+    return totals.join(marks, "source").select(*totals.columns, "mark_ds", "mark_ts")
 
 
 def resolve_feed_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a run and return the settings record that each feed gets, and whether it was stored or is its default."""
     inputs = Inputs(spark, data_dir)
-    return start_run(inputs.configs, inputs.restore_state(), RUN).selectExpr(
+    return start_run(inputs.configs, inputs.restore_state(), RUN).select(
         "source",
         "hwm_id",
         "origin",
         "active",
         "pattern",
-        "mark_ds AS ingest_ds",
-        "mark_ts AS ingest_ts",
+        F.col("mark_ds").alias("ingest_ds"),
+        F.col("mark_ts").alias("ingest_ts"),
         "max_days",
         "max_objects",
-        f"'{RUN.audit_timestamp}' AS audit_timestamp",
+        F.lit(RUN.audit_timestamp).alias("audit_timestamp"),
     )
 
 
@@ -87,7 +88,7 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archives of all listing manifests into staging and return the staged files."""
     inputs = Inputs(spark, data_dir)
     staged = run_unpack(inputs.configs, inputs.manifests, inputs.raw_store, inputs.lake, RUN)
-    return staged.selectExpr("source", "staged_key", "archive_key", "size_bytes", "digest AS md5")
+    return staged.select("source", "staged_key", "archive_key", "size_bytes", F.col("digest").alias("md5"))
 
 
 def load_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,42 +104,54 @@ def load_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_load(_run_load(inputs), inputs.tables)
 
 
+def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files of all member manifests and return how old each partition is, alone and beside its feed's."""
+    inputs = Inputs(spark, data_dir)
+    _run_load(inputs)
+    return freshness(inputs.tables, RUN)
+
+
 def load_in_test_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one staging day live and the next in test mode, and return the partitions of both areas."""
     inputs = Inputs(spark, data_dir)
     lakes = {"20240716": inputs.lake, "20240717": replace(inputs.lake, test_mode=True)}
-    areas = {lake.table_area: TargetTables(spark, lake.tables, inputs.specs) for lake in lakes.values()}
+    staged_keys = inputs.table("staged_files").select("object_key")
     for day, lake in lakes.items():
-        files = inputs.staged_files.where(f"{keys.segment('object_key', 3)} = 'business_date={day}'")
-        load_files(files, inputs.configs, areas[lake.table_area], RUN)
-    rows = [
-        tables.read_all("source", "input_file_name").selectExpr("*", f"concat('{area}/', table_name, '/') AS target_path")
-        for area, tables in areas.items()
-    ]
-    return union_all(rows).groupBy("target_path", "source", "input_file_name").count().withColumnRenamed("count", "row_count")
+        files = staged_keys.where(keys.segment("object_key", 3) == f"business_date={day}")
+        load_files(files, inputs.staging, inputs.configs, TargetTables(spark, lake.tables, inputs.specs), RUN)
+
+    def stored_rows(lake: Lake) -> DataFrame:
+        rows = TargetTables(spark, lake.tables, inputs.specs).read_all("source", "input_file_name")
+        return rows.withColumn("target_path", F.concat(F.lit(f"{lake.table_area}/"), "table_name", F.lit("/")))
+
+    rows = union_all([stored_rows(lake) for lake in lakes.values()])
+    return rows.groupBy("target_path", "source", "input_file_name").agg(F.count("*").alias("row_count"))
 
 
 def advance_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit the runs that left a listing manifest and return each feed's old and new mark."""
     inputs = Inputs(spark, data_dir)
-    moves = commit_listed_runs(inputs.feeds, inputs.manifests, inputs.restore_state(), RUN)
-    return moves.selectExpr("source", "mark_ds AS old_ds", "mark_ts AS old_ts", "new_ds", "new_ts", "moved")
+    return commit_listed_runs(inputs.feeds, inputs.manifests, inputs.restore_state(), RUN)
 
 
 def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged files, register the tables, and return each partition as the catalog shows it."""
     inputs = Inputs(spark, data_dir)
     _run_load(inputs)
-    shown = [spark.range(0).selectExpr("'' AS table_name", "'' AS source", "0 AS column_count")]
-    for table in inputs.tables.register(inputs.database):
-        rows = table.read(allow_empty=True)
-        shown.append(rows.selectExpr(f"{literal(table.name)} AS table_name", "source", f"{len(rows.columns)} AS column_count"))
-    return union_all(shown).groupBy("table_name", "source", "column_count").count().withColumnRenamed("count", "row_count")
+    return catalog_partitions(spark, inputs.tables.register(inputs.database))
 
 
 def _run_daily(inputs: Inputs, on_table_written: Callable[[str], None] | None = None) -> DataFrame:
-    return run_daily(inputs.configs, inputs.specs, inputs.raw_store, inputs.lake, inputs.database, RUN, on_table_written)
+    return run_daily(
+        inputs.configs,
+        inputs.specs,
+        inputs.raw_store,
+        inputs.lake,
+        inputs.database,
+        RUN,
+        on_table_written=on_table_written,
+    )
 
 
 def _run_load(inputs: Inputs, run: Run = RUN) -> DataFrame:
-    return run_load(inputs.feeds, inputs.manifests, inputs.staged_files, inputs.tables, run)
+    return run_load(inputs.feeds, inputs.manifests, inputs.staging, inputs.tables, inputs.lake, run)

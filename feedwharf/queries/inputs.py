@@ -5,15 +5,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwharf.functions.readings import reading
 from feedwharf.operators.records import as_blocks
-from feedwharf.plans.feeds import resolve_feeds
+from feedwharf.plans.feeds import CONFIG_SCHEMA, resolve_feeds
 from feedwharf.plans.load import routed_files
 from feedwharf.run import Lake, Run
 from feedwharf.scratch import new_folder
-from feedwharf.session import spread
+from feedwharf.session import spread_scan
 from feedwharf.sources.archives import Archives
-from feedwharf.sources.raw_store import RawTables
+from feedwharf.sources.raw_store import LISTING_SCHEMA, RawTables
 from feedwharf.sources.specs import Specs, read_specs
+from feedwharf.sources.staging import StagedTable
 from feedwharf.sources.state import RECORD_SCHEMA, StateStore
 from feedwharf.sources.target_tables import TargetTables
 
@@ -22,14 +24,13 @@ RUN = Run("run-1", datetime(2024, 8, 1, 15, 30))
 # The feed whose extracts are kept as tables of text columns.
 EXTRACT_SOURCE = "central"
 
+# The columns that are read from the tables with a fixed layout. Extract tables are read as they are.
 SCHEMAS = {
-    "object_listing": "object_key string, size_bytes bigint, last_modified timestamp_ntz",
+    "object_listing": LISTING_SCHEMA,
     "raw_archives": "object_key string, last_modified timestamp_ntz, content binary",
     "staged_files": "object_key string, content string",
     "run_manifests": "manifest_key string, body string",
-    "feed_configs": """source string, subtenant string, database_name string, feed_name string, file_format string,
-        delimiters string, active boolean, pattern string, ingest_ds string, ingest_ts string, max_days string,
-        max_objects string, exclude_keys array<string>""",
+    "feed_configs": CONFIG_SCHEMA,
     "hwm_records": RECORD_SCHEMA,
     "table_specs": """table_name string, source_schema string,
         target_schema array<struct<column_name: string, column_type: string>>, object_per_partition string""",
@@ -40,7 +41,8 @@ class Inputs:
     """A folder with one ``<name>.parquet`` per input table, and a fresh lake to write to."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, data_dir
+        self.spark = spark
+        self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
@@ -64,11 +66,11 @@ class Inputs:
 
     @cached_property
     def staged_files(self) -> DataFrame:
-        return spread(self.table("staged_files"), "object_key")
+        return spread_scan(self.table("staged_files"), "object_key")
 
     @cached_property
     def raw_archives(self) -> DataFrame:
-        return spread(self.table("raw_archives"), "object_key")
+        return spread_scan(self.table("raw_archives"), "object_key")
 
     @cached_property
     def specs(self) -> Specs:
@@ -78,6 +80,11 @@ class Inputs:
     def feeds(self) -> DataFrame:
         return resolve_feeds(self.configs, self.records)
 
+    @property
+    def paperwork(self) -> DataFrame:
+        """The paperwork extracts with their ``bus_date``."""
+        return with_bus_date(self.table("paperwork_batches"))
+
     @property
     def archives(self) -> Archives:
         return Archives.from_table(self.raw_archives)
@@ -86,6 +93,10 @@ class Inputs:
     def raw_store(self) -> RawTables:
         return RawTables(self.listing, self.raw_archives)
 
+    @property
+    def staging(self) -> StagedTable:
+        return StagedTable(self.staged_files)
+
     @property
     def routed_blocks(self) -> DataFrame:
         """The text of every staged file that belongs to a known table."""
@@ -109,3 +120,8 @@ class Inputs:
         state = StateStore(self.spark, self.lake.state)
         state.restore(self.records)
         return state
+
+
+def with_bus_date(paperwork: DataFrame) -> DataFrame:
+    """Add each paperwork batch's business day as the text ``yyyy-MM-dd``."""
+    return paperwork.withColumn("bus_date", reading("paperworkbatch_busdate", "date").cast("string"))

@@ -3,14 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
-from feedwharf.plans import listing, listing_checks
+from feedwharf.plans import listing, listing_checks, marks, run_checks
 from feedwharf.plans.expectations import forecast_volumes
-from feedwharf.plans.marks import summarize_marks
+from feedwharf.plans.feeds import with_key_parts
 from feedwharf.queries.inputs import RUN, Inputs
 from feedwharf.sources.manifests import manifest_entries
-from feedwharf.sources.object_store import list_feed_folders, list_objects, write_objects
+from feedwharf.sources.object_store import write_objects
+from feedwharf.sources.raw_store import RawFolder
 
 FIRST_LISTED_DAY = date(2024, 7, 18)
 
@@ -18,29 +20,30 @@ FIRST_LISTED_DAY = date(2024, 7, 18)
 def list_new_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the listing job and return each active feed's new objects."""
     inputs = Inputs(spark, data_dir)
-    return listing.run_listing(inputs.feeds, inputs.raw_store, inputs.lake, RUN).drop("size_bytes")
+    taken = listing.run_listing(inputs.feeds, inputs.raw_store, inputs.lake, RUN).objects
+    return taken.select("source", "object_key", "ingest_ds", "ingest_ts")
 
 
 def list_with_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active feed's new objects without those on its exclude list, over a window that includes its last day."""
     inputs = Inputs(spark, data_dir)
-    return listing.new_objects_except_excluded(inputs.listing, inputs.feeds).drop("ingest_ds", "ingest_ts")
+    taken = listing.new_objects_except_excluded(inputs.listing, inputs.feeds)
+    return taken.select("source", "object_key", "size_bytes")
 
 
 def list_after_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active feed's new objects in a window that starts on the first day that holds any."""
     inputs = Inputs(spark, data_dir)
     taken = listing.new_objects_after_gap(inputs.listing, inputs.feeds, RUN)
-    return taken.selectExpr("source", "object_key", "window_start", "days_skipped")
+    return taken.select("source", "object_key", "window_start", "days_skipped")
 
 
 def catch_up_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounded listing runs that work off each feed's backlog, and the mark after each."""
     inputs = Inputs(spark, data_dir)
     taken = listing.catch_up(inputs.listing, inputs.feeds, inputs.restore_state(), inputs.lake, RUN)
-    mark = keys.raw_key_parts("last_key")
     runs = listing.key_ranges(taken, "source", "run_no")
-    return runs.selectExpr("*", f"{mark['ingest_ds']} AS mark_ds", f"{mark['ingest_ts']} AS mark_ts")
+    return runs.withColumns({"mark_ds": keys.ingest_ds("last_key"), "mark_ts": keys.ingest_ts("last_key")})
 
 
 def batch_listed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +54,13 @@ def batch_listed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archives as files under their keys, then list one week of day folders without opening a file."""
     inputs = Inputs(spark, data_dir)
-    root = inputs.lake.folder("raw")
-    write_objects(inputs.raw_archives.where(f"{keys.is_well_formed('object_key')} AND NOT endswith(object_key, '/')"), root)
-    week = list_feed_folders(spark, root).selectExpr("*", "'20240722' AS first_day", "'20240728' AS last_day")
-    stamp = keys.raw_key_parts("object_key")
-    return (
-        list_objects(week, root)
-        .where("size_bytes > 0")
-        .selectExpr("object_key", "size_bytes", f"{stamp['ingest_ds']} AS ingest_ds", f"{stamp['ingest_ts']} AS ingest_ts")
-    )
+    raw = RawFolder(inputs.lake.folder("raw"))
+    is_file = keys.is_well_formed("object_key") & (keys.file_name("object_key") != "")
+    write_objects(inputs.raw_archives.where(is_file), raw.root)
+
+    week = raw.feed_folders(spark).withColumns({"first_day": F.lit("20240722"), "last_day": F.lit("20240728")})
+    found = with_key_parts(raw.listing(week).where(F.col("size_bytes") > 0))
+    return found.select("object_key", "size_bytes", "ingest_ds", "ingest_ts")
 
 
 def parse_object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +112,22 @@ def read_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that were skipped, handed to several runs, or are gone from the raw store."""
     inputs = Inputs(spark, data_dir)
-    return listing_checks.manifest_findings(inputs.listing, inputs.feeds, inputs.manifests)
+    return run_checks.manifest_findings(inputs.listing, inputs.feeds, inputs.manifests)
+
+
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each earlier run of each feed, with what it listed and staged and whether its mark was committed."""
+    inputs = Inputs(spark, data_dir)
+    return run_checks.run_history(inputs.manifests, inputs.feeds)
 
 
 def mark_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record for each state key, and how often its mark advanced or was rewound."""
-    return summarize_marks(Inputs(spark, data_dir).records)
+    return marks.summarize_marks(Inputs(spark, data_dir).records)
+
+
+def rewind_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the marks back to before the first object that no run was handed, and return the old and new marks."""
+    inputs = Inputs(spark, data_dir)
+    missed = run_checks.never_listed(inputs.listing, inputs.feeds, inputs.manifests)
+    return marks.rewind_marks(inputs.feeds, missed, inputs.restore_state(), RUN)

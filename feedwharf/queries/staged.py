@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwharf.operators.records import as_blocks
-from feedwharf.plans import file_checks
+from feedwharf.plans import file_checks, run_checks
 from feedwharf.plans.load import route_files, routed_files
 from feedwharf.queries.inputs import RUN, Inputs
 from feedwharf.sources.csv_files import parse_blocks, read_listed_files
@@ -37,17 +37,24 @@ def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = inputs.specs["retail_prices"]
     files = routed_files(inputs.staged_files, inputs.configs, [spec.name])
     write_objects(files, inputs.lake.root)
-    return read_listed_files(files.selectExpr("object_key", "delimiter"), inputs.lake.root, spec.source_schema)
+    return read_listed_files(files.select("object_key", "delimiter"), inputs.lake.root, spec.source_schema)
 
 
 def read_csv_with_type_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all staged vendor cost extracts, typed by a JSON type map."""
     inputs = Inputs(spark, data_dir)
     files = routed_files(inputs.staged_files, inputs.configs, ["vendor_costs"])
-    blocks = as_blocks(files.selectExpr("object_key", "delimiter", "content"))
+    blocks = as_blocks(files.select("object_key", "delimiter", "content"))
     return parse_blocks(blocks, schema_from_type_map(VENDOR_COST_TYPES))
 
 
+def staging_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each staged file, whether a reload would still need it, and why or why not."""
+    inputs = Inputs(spark, data_dir)
+    files = inputs.table("staged_files").select("object_key")
+    return run_checks.staging_retention(files, inputs.staging, inputs.manifests, inputs.configs, inputs.specs)
+
+
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each routed file's header differs from its table's source columns."""
     inputs = Inputs(spark, data_dir)
@@ -58,7 +65,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the clean records of all routed files, and return the quarantined ones with their reasons."""
     inputs = Inputs(spark, data_dir)
     bad = file_checks.load_strictly(inputs.routed_blocks, inputs.tables, inputs.lake, RUN)
-    return bad.selectExpr("object_key", "record_no", "table_name", "reason", "field_count", "column_name", "raw_value")
+    return bad.select("object_key", "record_no", "table_name", "reason", "field_count", "column_name", "raw_value")
 
 
 def cast_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Queries that replay an input table through a stream job, which stops and resumes between the waves."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedwharf.functions.readings import integer
-from feedwharf.queries.inputs import RUN, Inputs
-from feedwharf.queries.tables import BUS_DATE
+from feedwharf.functions.readings import reading
+from feedwharf.queries.inputs import RUN, Inputs, with_bus_date
 from feedwharf.streaming.arrivals import DeliveryMonitor, LateArrivals
 from feedwharf.streaming.ingest import ArchiveStream, UpsertStream, append_staged_files
 from feedwharf.streaming.replay import replay, replay_in_order
@@ -14,7 +14,7 @@ def stream_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the archives as a stream and return every record of the final tables."""
     inputs = Inputs(spark, data_dir)
     job = ArchiveStream(inputs.feeds, inputs.specs, inputs.lake, RUN)
-    replay(inputs.raw_archives, job.consume, scatter_by="object_key")
+    replay(inputs.raw_archives, job.consume, scatter_by=["object_key"])
     return job.tables.read_all("source", "archive_key", "input_file_name", "row_text")
 
 
@@ -22,14 +22,14 @@ def stream_append_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each staged retail price extract exactly once to a dated history table, and return its records."""
     inputs = Inputs(spark, data_dir)
     spec = inputs.specs["retail_prices"]
+    path, progress = inputs.tables.path(spec.name), inputs.lake.stream(spec.name)
 
     def append(stream: DataFrame) -> None:
-        append_staged_files(stream, inputs.configs, spec, inputs.tables.path(spec.name), inputs.lake.stream(spec.name), RUN)
+        append_staged_files(stream, inputs.configs, spec, path, progress, RUN)
 
-    replay(inputs.staged_files, append, scatter_by="object_key")
-    return inputs.tables.read(spec.name).selectExpr(
-        "source", "input_file_name", "business_date", *(column.name for column in spec.data_columns)
-    )
+    replay(inputs.staged_files, append, scatter_by=["object_key"])
+    data_columns = (column.name for column in spec.data_columns)
+    return inputs.tables.read(spec.name).select("source", "input_file_name", "business_date", *data_columns)
 
 
 def stream_upsert_paperwork(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +38,22 @@ def stream_upsert_paperwork(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = inputs.table("paperwork_batches")
     site, status, warnings = "paperworkbatch_site_key", "paperworkbatch_submit_status", "paperworkbatch_warnings"
     job = UpsertStream(batches, inputs.lake.stream("paperwork"), [site, "paperworkbatch_busdate", status, warnings])
-    replay(batches, job.consume, scatter_by="paperworkbatch_key, ts, input_file_name")
-    site, status, warnings = (f"{integer(name)} AS {name}" for name in (site, status, warnings))
-    return job.table.read().selectExpr("row_key AS paperworkbatch_key", site, BUS_DATE, status, warnings, "ts")
+    replay(batches, job.consume, scatter_by=["paperworkbatch_key", "ts", "input_file_name"])
+    return with_bus_date(job.table.read()).select(
+        F.col("row_key").alias("paperworkbatch_key"),
+        reading(site, "bigint").alias(site),
+        "bus_date",
+        reading(status, "bigint").alias(status),
+        reading(warnings, "bigint").alias(warnings),
+        "ts",
+    )
 
 
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily totals per feed folder from a stream of arrival notices, and return them."""
     inputs = Inputs(spark, data_dir)
     job = DeliveryMonitor(spark, inputs.lake.stream("deliveries"))
-    replay(inputs.listing, job.consume, scatter_by="object_key")
+    replay(inputs.listing, job.consume, scatter_by=["object_key"])
     return job.totals.read()
 
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwharf.functions.readings import iso_day, row_text
+from feedwharf.functions.readings import row_text
 from feedwharf.operators import extracts
 from feedwharf.operators.setops import union_all
 from feedwharf.plans.history import append_once, conform_extracts
@@ -13,8 +13,6 @@ from feedwharf.queries.inputs import EXTRACT_SOURCE, RUN, Inputs
 from feedwharf.session import run_concurrently
 from feedwharf.sources import parquet
 
-BUS_DATE = f"{iso_day('paperworkbatch_busdate')} AS bus_date"
-
 
 def conform_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vendor cost extracts with lineage, in the order and types of their target table."""
@@ -26,11 +24,12 @@ def replace_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the item group extracts oldest first, each replacing the one before, and return what is stored."""
     inputs = Inputs(spark, data_dir)
     groups, spec = inputs.table("item_groups"), inputs.specs["item_groups"]
+    path = inputs.tables.path(spec.name)
     for day in extracts.extract_days(groups):
         rows = conform_extracts(extracts.extract_of(groups, day), spec, EXTRACT_SOURCE, RUN)
-        parquet.write_partitions(rows, inputs.tables.path(spec.name), ["source"], "overwrite", spec.files_per_partition)
-    printed = row_text(column.name for column in spec.data_columns)
-    return inputs.tables.read(spec.name).selectExpr("itemgrp_key", "business_date", "source", f"{printed} AS row_text")
+        parquet.write_partitions(rows, path, ["source"], files_per_partition=spec.files_per_partition)
+    printed = row_text(column.name for column in spec.data_columns).alias("row_text")
+    return inputs.tables.read(spec.name).select("itemgrp_key", "business_date", "source", printed)
 
 
 def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +39,11 @@ def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     path = f"{inputs.lake.tables}/paperwork_batches"
-    oldest, newest = extracts.oldest_and_newest(inputs.table("paperwork_batches").selectExpr("*", BUS_DATE))
-    for batch in (oldest, newest.where("bus_date >= '2024-07-01'"), newest.where("false")):
-        parquet.write_batch(batch, path, ["bus_date"])
-    return parquet.read_table(spark, path, oldest.schema).selectExpr(
-        "bus_date", "paperworkbatch_key", "paperworkbatch_warnings", "ts", "input_file_name"
-    )
+    oldest, newest = extracts.oldest_and_newest(inputs.paperwork)
+    for batch in (oldest, newest.where(F.col("bus_date") >= "2024-07-01"), newest.where(F.lit(False))):
+        parquet.write_batch(batch, path, ["bus_date"], rebalance=True)
+    stored = parquet.read_table(spark, path, oldest.schema)
+    return stored.select("bus_date", "paperworkbatch_key", "paperworkbatch_warnings", "ts", "input_file_name")
 
 
 def append_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +55,11 @@ def append_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         run = replace(RUN, run_id=f"run-{day}")
         rows = conform_extracts(extracts.extract_of(costs, day), spec, EXTRACT_SOURCE, run)
         append_once(rows, inputs.tables.path(spec.name), ["source"], run)
-    runs = inputs.tables.read(spec.name).groupBy("job_id")
-    return runs.agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT vendcost_key) AS key_count"),
-        F.expr("sum(vendcost_pack_cost) AS total_pack_cost"),
+    stored = inputs.tables.read(spec.name)
+    return stored.groupBy("job_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("vendcost_key").alias("key_count"),
+        F.sum("vendcost_pack_cost").alias("total_pack_cost"),
     )
 
 
@@ -74,9 +72,10 @@ def limit_files_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
         path = f"{folder}/vendor_costs_{limit}"
         parquet.write_partitions(costs, path, ["ingest_ds"], files_per_partition=limit)
         sizes = parquet.partition_sizes(parquet.read_table(spark, path, costs.schema), ["ingest_ds"])
-        return sizes.selectExpr(f"{limit} AS object_per_partition", "*")
+        return sizes.select(F.lit(limit).alias("object_per_partition"), "*")
 
-    return union_all(run_concurrently(spark, written, (0, 1, 4)))
+    with parquet.small_write_tasks(spark), parquet.partition_discovery(spark):
+        return union_all(run_concurrently(spark, written, (0, 1, 4)))
 
 
 def read_parquet_partition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,18 +83,18 @@ def read_parquet_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     path = f"{inputs.lake.tables}/vendor_costs"
     costs = extracts.with_file_day(inputs.table("vendor_costs"))
-    costs = costs.selectExpr("*", "date_format(delivered_at, 'HHmmss') AS ingest_ts")
+    costs = costs.withColumn("ingest_ts", F.date_format("delivered_at", "HHmmss"))
     parquet.write_partitions(costs, path, ["ingest_ds", "ingest_ts"])
     found = parquet.read_paths(spark, path, ["ingest_ds=20240730"], costs.schema)
-    return found.rows.selectExpr("ingest_ds", "ingest_ts", "vendcost_key", "vendcost_pack_cost", "ts")
+    return found.rows.select("ingest_ds", "ingest_ts", "vendcost_key", "vendcost_pack_cost", "ts")
 
 
 def read_existing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest paperwork extract by business date, and read those of some paths and wildcards that exist."""
     inputs = Inputs(spark, data_dir)
     path = f"{inputs.lake.tables}/paperwork_batches"
-    batches = extracts.newest_extract(inputs.table("paperwork_batches")).selectExpr("*", BUS_DATE)
-    parquet.write_partitions(batches, path, ["bus_date"])
+    batches = extracts.newest_extract(inputs.paperwork)
+    parquet.write_partitions(batches, path, ["bus_date"], rebalance=True)
     days = ["2024-06-1*", "2024-07-04", "2024-07-30", "2024-09-01", "2023-*"]
     found = parquet.read_paths(spark, path, [f"bus_date={day}" for day in days], batches.schema)
-    return found.rows.selectExpr("bus_date", "paperworkbatch_key", "paperworkbatch_site_key", "ts")
+    return found.rows.select("bus_date", "paperworkbatch_key", "paperworkbatch_site_key", "ts")

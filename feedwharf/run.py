@@ -1,8 +1,11 @@
 """Who is running, when, and where the results go."""
 
+import re
 from dataclasses import dataclass
 from datetime import datetime
 
+from feedwharf.errors import ConfigurationError
+
 
 @dataclass(frozen=True)
 class Run:
@@ -11,6 +14,10 @@ class Run:
     run_id: str
     clock: datetime
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", self.run_id):
+            raise ConfigurationError(f"A run id names files; use letters, digits, '-' and '_', not {self.run_id!r}")
+
     @property
     def today(self) -> str:
         return f"{self.clock:%Y%m%d}"
@@ -28,7 +35,6 @@ class Run:
 class Lake:
     """The folders below one root that the jobs write to.
 
-    Staged files lie directly below the root, under keys that start with ``staging/``.
     In test mode results are written beside the live ones, to folders that end in ``_tmp``.
     """
 
@@ -47,6 +53,11 @@ class Lake:
     def manifests(self) -> str:
         return self.folder("manifests")
 
+    @property
+    def staging_root(self) -> str:
+        """What staged keys, which all start with ``staging/``, are relative to."""
+        return self.folder("staging") if self.test_mode else self.root.rstrip("/")
+
     @property
     def state(self) -> str:
         """Test mode reads the live state too."""

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwharf.errors import ConfigurationError
-from feedwharf.folders import Folder
+from feedwharf.folders import WITHOUT_CHECKSUM_FILES, Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,3 +45,9 @@ class WorkFolder(Folder):
 
     def __exit__(self, *error: object) -> None:
         self._fs.delete(self._path, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write a frame into this folder and return it as stored. It can be read until the block ends."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.options(**WITHOUT_CHECKSUM_FILES).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,6 @@
-"""Session set-up and the helpers that decide how work is handed to Spark."""
+"""Session set-up, and the helpers that decide how work is handed to Spark."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
@@ -7,16 +8,22 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 12
+
+# How many bytes of files one task should have to open.
+TASK_BYTES = 128 << 20
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A load generates code for every table, far more classes than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -31,18 +38,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a block and put the earlier values back afterwards."""
+    """Apply SQL settings inside a block and put the earlier values back afterwards.
+
+    Settings belong to the whole session. Where concurrent jobs need them, also apply them around all of those jobs.
+    """
     earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    changed = [key for key in settings if earlier[key] != settings[key]]
+    for key in changed:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
+        for key in changed:
+            if earlier[key] is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, earlier[key])
 
 
 def core_count(spark: SparkSession) -> int:
@@ -50,7 +61,7 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
+def spread_scan(scan: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of a file scan whose rows are much more work than their stored size suggests.
 
     A scan that is split widely enough, as any large one is, is returned as it is and costs no shuffle.
@@ -59,6 +70,16 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *by)
 
 
+def spread_names(names: DataFrame, *by: str) -> DataFrame:
+    """Deal out names of files or folders to the tasks that will open them.
+
+    Left alone, Spark would size these tasks by the few bytes of the names. Here every core gets a share, and if the
+    rows tell their files' ``size_bytes``, there are enough tasks to keep each near ``TASK_BYTES``.
+    """
+    total = names.agg(F.sum("size_bytes")).first()[0] if "size_bytes" in names.columns else None
+    return names.repartition(max(core_count(names.sparkSession), math.ceil((total or 0) / TASK_BYTES)), *by)
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle.
 

@@ -14,16 +14,16 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions.delimited import count_records, cut_blocks
-from feedwharf.functions.sql import identifiers
-from feedwharf.operators.expand import expand_rows, run_to_end
+from feedwharf.operators.expand import expand_rows, for_each_row
 from feedwharf.operators.joins import join_unique
-from feedwharf.sources.object_store import ObjectStore, chunks_of, spread_keys
+from feedwharf.session import spread_names
+from feedwharf.sources.object_store import ObjectStore, chunks_of
 
 ABSENT = "absent"
 
@@ -41,7 +41,18 @@ DAMAGE = (
     ValueError,
 )
 
-MEMBER_FACTS = "problem string, position int, file_name string, size_bytes bigint, record_count bigint, digest string"
+MEMBER_SCHEMA = "position int, file_name string, size_bytes bigint, record_count bigint, digest string, problem string"
+
+
+class Member(NamedTuple):
+    """What the first pass learns about a member, or about an archive that yields none."""
+
+    position: int | None = None
+    file_name: str | None = None
+    size_bytes: int | None = None
+    record_count: int | None = None
+    digest: str | None = None
+    problem: str | None = None
 
 
 @dataclass(frozen=True)
@@ -71,8 +82,8 @@ class Archives:
     def named_in(self, wanted: DataFrame) -> "Archives":
         """The archives of the same table or store that ``wanted`` names by ``archive_key``, described by its rows."""
         if self.store:
-            return replace(self, rows=spread_keys(wanted, "archive_key"))
-        return replace(self, rows=join_unique(self.rows.selectExpr("archive_key", "content"), wanted, ["archive_key"]))
+            return replace(self, rows=spread_names(wanted, "archive_key"))
+        return replace(self, rows=join_unique(self.rows.select("archive_key", "content"), wanted, ["archive_key"]))
 
     def members(self, keep: Sequence[str] = (), digest: str | None = None) -> DataFrame:
         """Check every archive and describe its members, with ``archive_key`` and the ``keep`` columns.
@@ -83,25 +94,22 @@ class Archives:
         """
         opener = self._opener
 
-        def describe(locator: bytes | str, delimiter: str | None = None) -> list[tuple]:
+        def describe(locator: bytes | str, delimiter: str | None = None) -> list[Member]:
             try:
                 with _open_zip(opener, locator) as archive:
                     facts = [(entry, _entry_facts(archive, entry, delimiter, digest)) for entry in archive.infolist()]
             except FileNotFoundError:
-                return [(ABSENT, None, None, None, None, None)]
+                return [Member(problem=ABSENT)]
             except DAMAGE as error:
-                return [(f"unreadable: {error}", None, None, None, None, None)]
+                return [Member(problem=f"unreadable: {error}")]
             members = [(entry.filename.rpartition("/")[2], *rest) for entry, rest in facts if _is_member(entry)]
-            return [(None, position, *member) for position, member in enumerate(members, 1)] or [(None,) * 6]
+            return [Member(position, *member) for position, member in enumerate(members, 1)] or [Member()]
 
         inputs = [self._locator, "delimiter"] if "delimiter" in keep else [self._locator]
-        return expand_rows(self.rows, describe, inputs, MEMBER_FACTS, ["archive_key", *keep])
+        return expand_rows(self.rows, describe, inputs, MEMBER_SCHEMA, ["archive_key", *keep])
 
     def read_blocks(self, chosen: DataFrame) -> DataFrame:
-        """The text of the members that ``chosen`` names by ``archive_key`` and ``position``, as blocks.
-
-        ``chosen`` also gives the ``delimiter``; all its columns stay with the blocks.
-        """
+        """The text of some rows of ``members`` that have a ``delimiter``, as blocks with all their columns."""
         opener = self._opener
 
         def read(locator: bytes | str, wanted: list[dict]) -> Iterator[tuple]:
@@ -111,24 +119,25 @@ class Archives:
 
         outputs = f"member {chosen.schema.simpleString()}, block_no int, text string"
         blocks = expand_rows(self._with_wanted(chosen), read, [self._locator, "wanted"], outputs)
-        return blocks.selectExpr("member.*", "block_no", "text")
+        return blocks.select("member.*", "block_no", "text")
 
     def copy_members(self, chosen: DataFrame, root: str) -> None:
-        """Copy the members that ``chosen`` names, byte for byte, to their ``staged_key`` below ``root``."""
+        """Copy some rows of ``members``, byte for byte, to their ``staged_key`` below ``root``."""
         opener, target = self._opener, ObjectStore(chosen.sparkSession, root)
 
-        def copy(locator: bytes | str, wanted: list[dict]) -> tuple:
+        def copy(locator: bytes | str, wanted: list[dict]) -> None:
             for member, stream in _open_members(opener, locator, wanted):
                 target.copy_from(stream, member["staged_key"])
-            return ()
 
-        archives = self._with_wanted(chosen.selectExpr("archive_key", "position", "staged_key"))
-        run_to_end(expand_rows(archives, copy, [self._locator, "wanted"], "staged_key string"))
+        archives = self._with_wanted(chosen.select("archive_key", "position", "size_bytes", "staged_key"))
+        for_each_row(archives.select(self._locator, "wanted"), copy)
 
     def _with_wanted(self, chosen: DataFrame) -> DataFrame:
         """Each list is no longer than its archive's own directory, which the task has to hold anyway."""
-        listed = F.expr(f"collect_list(struct({identifiers(chosen.columns)})) AS wanted")
-        return self.named_in(chosen.groupBy("archive_key").agg(listed)).rows
+        per_archive = chosen.groupBy("archive_key").agg(
+            F.collect_list(F.struct(*chosen.columns)).alias("wanted"), F.sum("size_bytes").alias("size_bytes")
+        )
+        return self.named_in(per_archive).rows
 
     @property
     def _locator(self) -> str:

@@ -1,5 +1,6 @@
 """Stored tables by name: registering their folders, and reading just the partitions a consumer needs."""
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -8,11 +9,12 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedwharf.errors import NoNewDataError, TableReadError, TableWriteError
 from feedwharf.folders import Folder
 from feedwharf.functions.predicates import configured_condition
-from feedwharf.functions.sql import identifier, identifiers, literal, literals
+from feedwharf.functions.quoting import identifier, identifiers, literal
 from feedwharf.operators.joins import join_lookup
 from feedwharf.scratch import materialize
 from feedwharf.sources.parquet import partition_discovery, write_partitions
@@ -23,7 +25,9 @@ PRODUCTION_PREFIX = "prod_"
 LOCATION_PROPERTY = "feedwharf.location"
 
 # Up to this many partitions are named one by one in a read; beyond it, only the range that they span.
-MOST_NAMED_PARTITIONS = 10_000
+MOST_NAMED_PARTITIONS = 5_000
+
+RowChoice = Column | str | Mapping[str, Mapping[str, Any]] | DataFrame | None
 
 
 @dataclass(frozen=True)
@@ -51,11 +55,11 @@ class CatalogTable:
         ``relocate``, and only if this package registered it; the old folder stays as it is.
         """
         location = Folder(self.spark, path).uri
-        layout = ", ".join(f"{identifier(column[0])} {column[1]}" for column in columns)
+        layout = ", ".join(f"{identifier(name)} {type_name}" for name, type_name, *_ in columns)
         if not self.spark.catalog.tableExists(self._quoted):
             self._create(location, layout, partition_by)
-        elif (registered := self._registered_location()) == location:
-            self._log_schema_change(columns)
+        elif (registered := self._description().get("table_properties", {}).get(LOCATION_PROPERTY)) == location:
+            self._log_schema_change(layout)
         elif registered and relocate:
             self.spark.sql(f"DROP TABLE {self._quoted}")
             self._create(location, layout, partition_by)
@@ -64,15 +68,18 @@ class CatalogTable:
         with partition_discovery(self.spark):
             self.spark.catalog.recoverPartitions(self._quoted)
 
-    def publish(self, rows: DataFrame, path: str, partition_by: Sequence[str], relocate: bool = False) -> None:
+    def publish(
+        self, rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = False, relocate: bool = False
+    ) -> None:
         """Write rows as partitions at ``path`` and register them."""
-        write_partitions(rows, path, partition_by)
+        write_partitions(rows, path, partition_by, rebalance=rebalance)
         self.register(path, rows.dtypes, partition_by, relocate)
 
     def read(
         self,
         columns: Sequence[str] | None = None,
-        where: Column | str | Mapping[str, Mapping[str, Any]] | DataFrame | None = None,
+        where: RowChoice = None,
+        *,
         use_prod_data: bool = False,
         allow_empty: bool = False,
     ) -> DataFrame:
@@ -85,7 +92,7 @@ class CatalogTable:
         table = self.in_production() if use_prod_data else self
         try:
             rows = table._filtered(where)
-            rows = rows if columns is None else rows.selectExpr(*map(identifier, columns))
+            rows = rows if columns is None else rows.select(*identifiers(columns))
         except AnalysisException as error:
             raise TableReadError(f"Cannot read {table}: {error.getCondition()}") from error
         if not allow_empty and rows.isEmpty():
@@ -96,31 +103,27 @@ class CatalogTable:
     def _quoted(self) -> str:
         return f"{identifier(self.database)}.{identifier(self.name)}"
 
-    def _filtered(self, where: Column | str | Mapping | DataFrame | None) -> DataFrame:
+    def _filtered(self, where: RowChoice) -> DataFrame:
         rows = self.spark.table(self._quoted)
         if isinstance(where, DataFrame):
-            return _having_keys(rows, where, self._partition_columns())
+            return _having_keys(rows, where, self._description().get("partition_columns", []))
         if isinstance(where, Mapping):
             return rows.where(configured_condition(where))
         return rows.where(where) if isinstance(where, Column) or where else rows
 
-    def _partition_columns(self) -> list[str]:
-        names = [row[0] for row in self.spark.sql(f"DESCRIBE TABLE {self._quoted}").collect()]
-        heading = "# Partition Information"
-        return [name for name in names[names.index(heading) :] if not name.startswith("#")] if heading in names else []
+    def _description(self) -> dict[str, Any]:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._quoted} AS JSON").first()[0])
 
     def _create(self, location: str, layout: str, partition_by: Sequence[str]) -> None:
         self.spark.sql(
-            f"CREATE TABLE {self._quoted} ({layout}) USING parquet PARTITIONED BY ({identifiers(partition_by)}) "
-            f"LOCATION {literal(location)} TBLPROPERTIES ('{LOCATION_PROPERTY}' = {literal(location)})"
+            f"CREATE TABLE {self._quoted} ({layout}) USING parquet "
+            f"PARTITIONED BY ({', '.join(identifiers(partition_by))}) LOCATION {literal(location)} "
+            f"TBLPROPERTIES ({literal(LOCATION_PROPERTY)} = {literal(location)})"
         )
 
-    def _registered_location(self) -> str | None:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._quoted}").collect()).get(LOCATION_PROPERTY)
-
-    def _log_schema_change(self, columns: Sequence[Sequence[str]]) -> None:
-        typed = ", ".join(f"CAST(NULL AS {column[1]}) AS {identifier(column[0])}" for column in columns)
-        known, found = set(self.spark.table(self._quoted).dtypes), set(self.spark.sql(f"SELECT {typed}").dtypes)
+    def _log_schema_change(self, layout: str) -> None:
+        known = set(self.spark.table(self._quoted).dtypes)
+        found = {(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(layout)}
         if known != found:
             gone, new = sorted(known - found), sorted(found - known)
             log.warning("The schema of %s changed and was not applied: gone %s, new %s", self, gone, new)
@@ -134,24 +137,20 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
 def _having_keys(rows: DataFrame, keys: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
     """A semi join. Spark prunes partitions by one only if the keys are filtered, so the pruning is spelled out."""
     keys = materialize(keys.dropna().distinct())
-    pruning = [name for name in keys.columns if name in partition_columns]
-    if pruning:
-        rows = rows.where(_partition_condition(keys, {name: dict(rows.dtypes)[name] for name in pruning}))
-    return join_lookup(rows, keys, keys.columns, "left_semi").selectExpr(*map(identifier, rows.columns))
-
-
-def _partition_condition(keys: DataFrame, types: Mapping[str, str]) -> str:
-    """A condition on partition columns that holds for every partition named in ``keys``."""
-    typed = keys.selectExpr(*(f"try_cast({identifier(n)} AS {t}) AS {identifier(n)}" for n, t in types.items())).dropna()
-    as_text = [f"CAST({identifier(name)} AS string)" for name in types]
-    named = typed.selectExpr(*as_text).distinct().limit(MOST_NAMED_PARTITIONS + 1).collect()
-    if not named:
-        return "false"
-    ends = typed.agg(*(F.expr(f"CAST(array(min({n}), max({n})) AS array<string>)") for n in map(identifier, types)))
-    conditions = [
-        f"{identifier(name)} BETWEEN CAST({literal(low)} AS {kind}) AND CAST({literal(high)} AS {kind})"
-        for (name, kind), (low, high) in zip(types.items(), ends.collect()[0])
-    ]
-    if len(named) <= MOST_NAMED_PARTITIONS:
-        conditions.append(f"concat_ws('/', {', '.join(as_text)}) IN ({literals('/'.join(row) for row in named)})")
-    return " AND ".join(conditions)
+    if pruning := [name for name in keys.columns if name in partition_columns]:
+        partitions = keys.select(*(F.col(identifier(name)).try_cast(rows.schema[name].dataType) for name in pruning))
+        rows = rows.where(_covering_condition(partitions.dropna()))
+    return join_lookup(rows, keys, keys.columns, "left_semi").select(*identifiers(rows.columns))
+
+
+def _covering_condition(partitions: DataFrame) -> Column:
+    """A condition of bounded size that holds for at least these partitions. The join makes the result exact."""
+    columns = [F.col(name) for name in identifiers(partitions.columns)]
+    folder = F.concat_ws("/", *(column.cast("string") for column in columns))
+    named = [name for (name,) in partitions.select(folder).distinct().take(MOST_NAMED_PARTITIONS + 1)]
+    condition = folder.isin(named) if len(named) <= MOST_NAMED_PARTITIONS else F.lit(True)
+    # Ranges are also what a metastore can evaluate itself.
+    spans = partitions.agg(*(F.array(F.min(column), F.max(column)) for column in columns)).first()
+    for column, (low, high) in zip(columns, spans):
+        condition &= column.between(low, high)
+    return condition

@@ -4,15 +4,16 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedwharf.errors import FileReadError
 from feedwharf.functions.delimited import DEFAULT_DELIMITER, cut_blocks
-from feedwharf.functions.sql import literal
 from feedwharf.operators.conform import conform
 from feedwharf.operators.expand import expand_rows
 from feedwharf.operators.records import bind_columns, split_records
-from feedwharf.sources.object_store import ObjectStore, chunks_of, spread_keys
+from feedwharf.session import spread_names
+from feedwharf.sources.object_store import ObjectStore, chunks_of
 
 
 def read_blocks(files: DataFrame, root: str) -> DataFrame:
@@ -26,7 +27,7 @@ def read_blocks(files: DataFrame, root: str) -> DataFrame:
         except OSError as error:
             raise FileReadError(f"Cannot read {store.root}/{key}") from error
 
-    files = spread_keys(files, "object_key")
+    files = spread_names(files, "object_key")
     return expand_rows(files, read, ["object_key", "delimiter"], "block_no int, text string", files.columns)
 
 
@@ -36,10 +37,11 @@ def read_listed_files(
     """Read any number of files, named by ``object_key`` below ``root``, as one table.
 
     Every record keeps its file's columns. A ``delimiter`` column in ``files`` takes the place of the argument. Fields
-    bind to ``schema`` by position, and one that does not fit its type is null.
+    bind to ``schema`` by position, and one that does not fit its type is null. A file that cannot be read fails the
+    job with its path.
     """
     if "delimiter" not in files.columns:
-        files = files.selectExpr("*", f"{literal(delimiter)} AS delimiter")
+        files = files.withColumn("delimiter", F.lit(delimiter))
     return parse_blocks(read_blocks(files, root), schema, header)
 
 
@@ -59,18 +61,18 @@ def read_csv(
     """Read one or more paths with Spark's CSV source, adding each row's ``file_path``.
 
     This is the reader for other dialects, encodings and compressed files: ``options`` go to that source unchanged.
-    Values are typed by the same rules as everywhere else.
+    ``enforceSchema=False``, for one, makes it check the header. Values are typed by the same rules as everywhere else.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
     if not paths:
         return spark.createDataFrame([], StructType([StructField("file_path", StringType()), *schema]))
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
     dialect = {"sep": delimiter, "header": header, "multiLine": True, "escape": '"'}
     try:
         rows = spark.read.schema(as_text).options(**{**dialect, **options}).csv(paths)
     except AnalysisException as error:
         raise FileReadError(f"Cannot read {(error.getMessageParameters() or {}).get('path', paths[0])}") from error
-    return _typed(rows.selectExpr("_metadata.file_path AS file_path", "*"), schema)
+    return _typed(rows.select("_metadata.file_path", "*"), schema)
 
 
 def _typed(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -1,33 +1,32 @@
 """A Parquet table that batches are merged into by key."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedwharf.folders import Folder
+from feedwharf.folders import WITHOUT_CHECKSUM_FILES, Folder
 
 WHOLE, CHANGES = "whole", "changes"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """Each merge writes a new numbered folder, which counts only once Spark has marked it complete.
 
     So a merge that stops leaves the table as it was. ``combine`` reduces rows to those that the table keeps; it must
     not depend on their order or repetition, which makes a repeated merge harmless. Every ``rewrite_every``-th merge
     writes the whole table. The others write only their own rows, and readers combine those with the last whole table.
+    Folders before that one are no longer read, and are left to the storage's retention rules.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        combine: Callable[[DataFrame], DataFrame],
-        rewrite_every: int = 16,
-    ):
-        self.spark, self.path, self.schema = spark, path, schema
-        self.combine, self.rewrite_every = combine, rewrite_every
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    combine: Callable[[DataFrame], DataFrame]
+    rewrite_every: int = 16
 
     def exists(self) -> bool:
         return bool(self._current_folders())
@@ -36,18 +35,23 @@ class KeyedTable:
         folders = self._current_folders()
         return self.combine(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
+    def read_uncombined(self) -> DataFrame:
+        """The stored rows, a key possibly several times. This spares a shuffle where that does not matter."""
+        return self._scan(self._current_folders())
+
     def merge(self, rows: DataFrame) -> None:
         folders = self._current_folders()
         rewrite = len(folders) >= self.rewrite_every
         merged = self.combine(self._scan(folders).unionByName(rows) if rewrite else rows)
         taken = Folder(self.spark, self.path).matches("[0-9]*")
         number = int(taken[-1].partition("-")[0]) + 1 if taken else 1
-        writer = merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:010d}-{WHOLE if rewrite else CHANGES}")
+        folder = f"{self.path}/{number:010d}-{WHOLE if rewrite else CHANGES}"
+        merged.write.options(**MARK_SUCCESS, **WITHOUT_CHECKSUM_FILES).parquet(folder)
 
     def _current_folders(self) -> list[str]:
         complete = [marker.partition("/")[0] for marker in Folder(self.spark, self.path).matches("[0-9]*/_SUCCESS")]
-        return complete[max((index for index, name in enumerate(complete) if name.endswith(WHOLE)), default=0) :]
+        last_whole = max((index for index, name in enumerate(complete) if name.endswith(WHOLE)), default=0)
+        return complete[last_whole:]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))

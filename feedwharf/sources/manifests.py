@@ -3,12 +3,12 @@
 import json
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwharf.folders import Folder
 from feedwharf.functions import keys
-from feedwharf.functions.sql import literal
-from feedwharf.operators.expand import run_to_end, scan_groups
+from feedwharf.operators.expand import for_each_group
 from feedwharf.sources.object_store import ObjectStore
 
 # The folder names of the two kinds of manifest: raw keys chosen by a listing, and staged keys of unpacked members.
@@ -25,62 +25,68 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
     ``from_json`` alone would turn numbers into strings and overlook text after the object. So the elements are read
     with their types, and the body is parsed in front of an end marker that only a complete body leaves in place.
     """
-    document = """concat('[', body, ', {"end of manifest": true}]')"""
-    layout = "array<struct<keys: array<variant>, `end of manifest`: boolean>>"
-    parsed = manifests.selectExpr(
-        "manifest_key", f"from_json({document}, '{layout}', map('allowSingleQuotes', 'false')) AS parts"
-    )
-    complete = "size(parts) = 2 AND get(parts, 1).`end of manifest`"
-    strings = "forall(get(parts, 0).keys, element -> schema_of_variant(element) <=> 'STRING')"
-    return parsed.selectExpr(
-        "manifest_key", f"CASE WHEN {complete} AND {strings} THEN CAST(get(parts, 0).keys AS array<string>) END AS keys"
-    )
+    document = F.concat(F.lit("["), "body", F.lit(', {"end_of_manifest": true}]'))
+    layout = "array<struct<keys: array<variant>, end_of_manifest: boolean>>"
+    parsed = manifests.withColumn("parts", F.from_json(document, layout, {"allowSingleQuotes": "false"}))
+
+    elements = F.get("parts", 0)["keys"]
+    complete = (F.size("parts") == 2) & F.get("parts", 1)["end_of_manifest"]
+    all_text = F.forall(elements, lambda element: F.schema_of_variant(element).eqNullSafe("STRING"))
+    return parsed.select("manifest_key", F.when(complete & all_text, elements.cast("array<string>")).alias("keys"))
 
 
 def manifest_entries(manifests: DataFrame) -> DataFrame:
     """One row per manifest and listed key. Empty and broken manifests stay visible, as one row at position 0."""
-    entries = parse_manifests(manifests).selectExpr(
-        "manifest_key",
-        "if(keys IS NULL, 0, size(keys)) AS num_keys",
-        "keys IS NOT NULL AS valid",
-        "posexplode_outer(keys) AS (index, object_key)",
+    valid = F.col("keys").isNotNull()
+    return (
+        parse_manifests(manifests)
+        .withColumns({"num_keys": F.when(valid, F.size("keys")).otherwise(0), "valid": valid})
+        .select("manifest_key", "num_keys", "valid", F.posexplode_outer("keys").alias("index", "object_key"))
+        .withColumn("position", F.coalesce(F.col("index") + 1, F.lit(0)))
+        .select("manifest_key", "position", "object_key", "num_keys", "valid")
     )
-    return entries.selectExpr("manifest_key", "coalesce(index + 1, 0) AS position", "object_key", "num_keys", "valid")
 
 
 def manifest_keys(manifests: DataFrame, kind: str) -> DataFrame:
     """``source`` and ``object_key``, once for each manifest of one kind that holds the key."""
-    of_kind = manifests.where(f"{keys.segment('manifest_key', 2)} = {literal(kind)}")
-    return parse_manifests(of_kind).selectExpr(
-        f"{keys.segment('manifest_key', 1)} AS source", "explode(array_distinct(keys)) AS object_key"
+    return parse_manifests(manifests.where(keys.segment("manifest_key", 2) == kind)).select(
+        keys.segment("manifest_key", 1).alias("source"), F.explode(F.array_distinct("keys")).alias("object_key")
     )
 
 
-def read_manifest_files(spark: SparkSession, root: str) -> DataFrame:
-    """``manifest_key`` and ``body`` of the manifests that were written below ``root``."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json").load(root)
-    return files.selectExpr("substring_index(path, '/', -3) AS manifest_key", "CAST(content AS string) AS body")
+def manifest_run(manifest_key: str) -> Column:
+    """The id of the run that wrote a manifest."""
+    return F.regexp_replace(keys.file_name(manifest_key), r"(\.[0-9]+)?\.json\z", "")
+
+
+def read_manifest_files(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """``manifest_key`` and ``body`` of the manifests below ``root``: those of one run, or all."""
+    names = f"{run_id}.*json" if run_id else "*.json"
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+    return reader.load([root] if Folder(spark, root).exists() else []).select(
+        F.substring_index("path", "/", -3).alias("manifest_key"), F.col("content").cast("string").alias("body")
+    )
 
 
 def write_manifests(listed: DataFrame, root: str, kind: str, run_id: str) -> None:
     """Write one manifest of sorted keys for each ``source`` that has any ``object_key``. ``listed`` is read twice.
 
     Keys are sorted by Spark and streamed to the file. A feed with more than ``MOST_KEYS`` is split by a hash of the
-    key into ``<run id>.json``, ``<run id>.1.json`` and so on; readers take all of a feed's manifests anyway.
+    key into ``<run id>.json``, ``<run id>.1.json`` and so on; readers take all of them.
     """
     store = ObjectStore(listed.sparkSession, root)
-    # One row per million keys at most, which bounds the broadcast.
-    oversized = listed.groupBy("source").agg(F.expr(f"ceil(count(*) / {MOST_KEYS}) AS parts")).where("parts > 1")
-    part = "pmod(xxhash64(object_key), coalesce(parts, 1))"
-    name = f"concat(source, {literal(f'/{kind}/{run_id}')}, if({part} = 0, '', concat('.', {part})), '.json')"
-    entries = listed.join(F.broadcast(oversized), "source", "left").selectExpr(f"{name} AS manifest_key", "object_key")
 
-    def write(manifest_key: str, rows: Iterator[tuple]) -> tuple:
+    def write(manifest_key: str, rows: Iterator[tuple]) -> None:
         with store.create(manifest_key) as target:
             target.write(b'{"keys": [')
             for index, (_, key) in enumerate(rows):
                 target.write(f"{', ' if index else ''}{json.dumps(key)}".encode())
             target.write(b"]}")
-        return ()
 
-    run_to_end(scan_groups(entries, ["object_key"], write, "manifest_key string"))
+    # There is at most one oversized feed per million keys, which bounds the broadcast.
+    parts = F.ceil(F.count("*") / MOST_KEYS).alias("parts")
+    oversized = listed.groupBy("source").agg(parts).where(F.col("parts") > 1)
+    part = F.nullifzero(F.pmod(F.xxhash64("object_key"), F.col("parts")))
+    name = F.concat_ws(".", F.concat("source", F.lit(f"/{kind}/{run_id}")), part.cast("string"), F.lit("json"))
+    entries = listed.join(F.broadcast(oversized), "source", "left").select(name.alias("manifest_key"), "object_key")
+    for_each_group(entries, ["object_key"], write)

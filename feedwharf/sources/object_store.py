@@ -17,11 +17,10 @@ from urllib.parse import quote, unquote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwharf.folders import Folder
-from feedwharf.functions import keys
-from feedwharf.operators.expand import expand_rows, run_to_end
-from feedwharf.session import core_count
+from feedwharf.operators.expand import for_each_row
 
 CHUNK_BYTES = 8 << 20
 LONGEST_NAME_BYTES = 255
@@ -99,56 +98,11 @@ def chunks_of(stream: BinaryIO) -> Iterator[bytes]:
         yield chunk
 
 
-def spread_keys(names: DataFrame, *by: str) -> DataFrame:
-    """Deal out names of files or folders to all cores. Left alone, Spark would size tasks by the names' few bytes."""
-    return names.repartition(core_count(names.sparkSession), *by)
-
-
 def write_objects(objects: DataFrame, root: str) -> None:
     """Store each row's ``content``, text or bytes, as a file at its ``object_key``."""
     store = ObjectStore(objects.sparkSession, root)
-
-    def write(key: str, content: bytes) -> tuple:
-        store.copy_from(io.BytesIO(content), key)
-        return ()
-
-    payloads = objects.selectExpr("object_key", "CAST(content AS binary) AS content")
-    run_to_end(expand_rows(payloads, write, ["object_key", "content"], "object_key string"))
-
-
-def list_feed_folders(spark: SparkSession, root: str) -> DataFrame:
-    """``database_name`` and ``feed_name`` of every feed folder in a raw store."""
-    store = ObjectStore(spark, root)
-
-    def feeds(_: int) -> Iterator[tuple]:
-        return ((database, feed) for database in store.folders() for feed in store.folders(database))
-
-    return expand_rows(spark.range(0, 1, 1, 1), feeds, ["id"], "database_name string, feed_name string")
-
-
-def list_objects(windows: DataFrame, root: str) -> DataFrame:
-    """List raw objects as ``object_key``, ``size_bytes`` and ``last_modified``, without opening them.
-
-    ``windows`` names the folders: ``database_name``, ``feed_name`` and the days from ``first_day`` to ``last_day``.
-    No other day folder is entered, and the deliveries of even one feed and day are listed by many tasks.
-    """
-    store = ObjectStore(windows.sparkSession, root)
-
-    def deliveries(database: str, feed: str, first_day: str, last_day: str) -> Iterator[tuple]:
-        for day in store.folders(f"{database}/{feed}"):
-            if f"ingest_ds={first_day}" <= day <= f"ingest_ds={last_day}":
-                folder = f"{database}/{feed}/{day}"
-                yield from ((f"{folder}/{time}",) for time in store.folders(folder))
-
-    feeds = spread_keys(windows, "database_name", "feed_name")
-    folders = expand_rows(feeds, deliveries, ["database_name", "feed_name", "first_day", "last_day"], "prefix string")
-    objects = expand_rows(
-        spread_keys(folders, "prefix").distinct(),
-        store.objects,
-        ["prefix"],
-        "object_key string, size_bytes bigint, last_modified timestamp_ntz",
-    )
-    return objects.where(keys.is_well_formed("object_key"))
+    payloads = objects.select("object_key", F.col("content").cast("binary"))
+    for_each_row(payloads, lambda key, content: store.copy_from(io.BytesIO(content), key))
 
 
 def _storable(segment: str) -> str:

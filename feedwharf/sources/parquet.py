@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwharf.errors import ConfigurationError, TableReadError, TableWriteError
-from feedwharf.folders import Folder
-from feedwharf.functions.sql import identifier, identifiers
+from feedwharf.folders import WITHOUT_CHECKSUM_FILES, Folder
+from feedwharf.functions.quoting import identifiers
 from feedwharf.operators.conform import conform
 from feedwharf.session import core_count, session_settings
 
@@ -28,23 +28,33 @@ class PathRead(NamedTuple):
 
 
 def write_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite", files_per_partition: int = 0
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    *,
+    mode: str = "overwrite",
+    files_per_partition: int = 0,
+    rebalance: bool = False,
 ) -> None:
     """Replace the partitions that occur in ``rows``, or with the mode ``append`` add to them. Others stay untouched.
 
     ``files_per_partition`` is the most files this write leaves in a partition, and so the most tasks that can write
-    one. With 0 there is no limit: Spark splits large partitions and merges small ones into files of a good size.
+    one. With 0 there is no limit and no shuffle: each task writes a file to each partition that it meets. If the
+    partitions are many and mixed in the input, ``rebalance`` gathers them first, splitting large ones.
     """
     if mode not in ("overwrite", "append"):
         raise ConfigurationError(f"The mode is 'overwrite' or 'append', not {mode!r}")
     if not partition_by or files_per_partition < 0:
         raise ConfigurationError("A table needs a partition column and a file limit of 0 or more")
-    spark = rows.sparkSession
-    writer = _clustered(rows, partition_by, files_per_partition).write.mode(mode).partitionBy(*partition_by)
-    options = {"partitionOverwriteMode": "dynamic", **({"maxRecordsPerFile": "0"} if files_per_partition else {})}
+    options = {"partitionOverwriteMode": "dynamic", **WITHOUT_CHECKSUM_FILES}
+    if files_per_partition:
+        rows = _in_file_slots(rows, partition_by, files_per_partition)
+        options["maxRecordsPerFile"] = "0"
+    elif rebalance:
+        rows = rows.hint("rebalance", *partition_by)
     try:
-        with small_write_tasks(spark):
-            writer.options(**options).parquet(path)
+        with small_write_tasks(rows.sparkSession):
+            rows.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
     except (PySparkException, Py4JJavaError) as error:
         raise TableWriteError(f"Cannot write the table at {path}") from error
 
@@ -53,16 +63,15 @@ def write_batch(
     rows: DataFrame,
     path: str,
     partition_by: Sequence[str],
-    mode: str = "overwrite",
-    files_per_partition: int = 0,
     target: Sequence[Sequence[str]] | None = None,
+    **how: str | int | bool,
 ) -> bool:
     """``write_partitions`` for a batch that may be empty, conformed to ``target`` if given. False means no new data."""
     rows = rows if target is None else conform(rows, target)
     if rows.isEmpty():
         log.info("No new data for %s", path)
         return False
-    write_partitions(rows, path, partition_by, mode, files_per_partition)
+    write_partitions(rows, path, partition_by, **how)
     return True
 
 
@@ -91,7 +100,7 @@ def partition_sizes(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """``row_count`` and ``file_count`` for each partition of a table as ``read_table`` returns it."""
     files = table.groupBy(*partition_by, "_metadata.file_name").count()
     return files.groupBy(*partition_by).agg(
-        F.expr("sum(count) AS row_count"), F.expr("CAST(count(*) AS int) AS file_count")
+        F.sum("count").alias("row_count"), F.count("*").cast("int").alias("file_count")
     )
 
 
@@ -101,24 +110,21 @@ def small_write_tasks(spark: SparkSession) -> AbstractContextManager:
 
 
 def partition_discovery(spark: SparkSession) -> AbstractContextManager:
-    """List partition folders in one task per core instead of one per folder, and do not guess their types."""
+    """List partition folders in one task per core instead of one per folder, and neither type nor measure them."""
     return session_settings(
         spark,
         {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark)),
             "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+            "spark.sql.hive.gatherFastStats": "false",
         },
     )
 
 
-def _clustered(rows: DataFrame, partition_by: Sequence[str], files_per_partition: int) -> DataFrame:
-    """Shuffle so that each partition meets few tasks. The slots follow from the values, so a retry finds the same."""
-    if not files_per_partition:
-        return rows.hint("rebalance", *partition_by)
-    by = [identifier(name) for name in partition_by]
-    if files_per_partition > 1:
-        by.append(f"pmod(xxhash64({identifiers(rows.columns)}), {files_per_partition})")
-    return rows.repartition(*map(F.expr, by))
+def _in_file_slots(rows: DataFrame, partition_by: Sequence[str], slots: int) -> DataFrame:
+    """Shuffle so that each partition meets at most ``slots`` tasks. Values decide, so a retry finds the same slot."""
+    slot = [F.pmod(F.xxhash64(*identifiers(rows.columns)), F.lit(slots))] if slots > 1 else []
+    return rows.repartition(*identifiers(partition_by), *slot)
 
 
 def _read(spark: SparkSession, base: str, folders: list[str], schema: StructType | str | None) -> DataFrame:

@@ -1,17 +1,30 @@
 """The raw store that feeds deliver to, in the two forms in which jobs can be given it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedwharf.functions import keys
+from feedwharf.functions.columns import constant
+from feedwharf.operators.expand import expand_rows
+from feedwharf.session import spread_names
 from feedwharf.sources.archives import Archives
-from feedwharf.sources.object_store import list_objects
+from feedwharf.sources.object_store import ObjectStore
+
+LISTING_SCHEMA = "object_key string, size_bytes bigint, last_modified timestamp_ntz"
 
 
 class RawStore(Protocol):
+    """What a run needs from the raw store."""
+
     def listing(self, windows: DataFrame) -> DataFrame:
-        """``object_key``, ``size_bytes`` and ``last_modified`` of at least the objects in some feeds' day windows."""
+        """``object_key``, ``size_bytes`` and ``last_modified`` of at least the objects in some day folders.
+
+        ``windows`` names them: ``database_name``, ``feed_name`` and the days from ``first_day`` to ``last_day``.
+        """
 
     def archives(self, wanted: DataFrame) -> Archives:
         """The archives that ``wanted`` names by ``archive_key``, described by its columns."""
@@ -23,8 +36,31 @@ class RawFolder:
 
     root: str
 
+    def feed_folders(self, spark: SparkSession) -> DataFrame:
+        """``database_name`` and ``feed_name`` of every feed folder, whether or not a feed is configured for it."""
+        store = ObjectStore(spark, self.root)
+
+        def feeds(database: str) -> Iterator[tuple]:
+            return ((database, feed) for feed in store.folders(database))
+
+        names = F.explode(constant(store.folders(), "array<string>")).alias("database")
+        databases = spread_names(spark.range(1, numPartitions=1).select(names), "database")
+        return expand_rows(databases, feeds, ["database"], "database_name string, feed_name string")
+
     def listing(self, windows: DataFrame) -> DataFrame:
-        return list_objects(windows, self.root)
+        """No file is opened and no other day folder entered. Many tasks share the deliveries of even one feed."""
+        store = ObjectStore(windows.sparkSession, self.root)
+
+        def deliveries(database: str, feed: str, first_day: str, last_day: str) -> Iterator[tuple]:
+            for day in store.folders(f"{database}/{feed}"):
+                if f"ingest_ds={first_day}" <= day <= f"ingest_ds={last_day}":
+                    folder = f"{database}/{feed}/{day}"
+                    yield from ((f"{folder}/{time}",) for time in store.folders(folder))
+
+        window = ["database_name", "feed_name", "first_day", "last_day"]
+        folders = expand_rows(spread_names(windows, "database_name", "feed_name"), deliveries, window, "prefix string")
+        objects = expand_rows(spread_names(folders, "prefix").distinct(), store.objects, ["prefix"], LISTING_SCHEMA)
+        return objects.where(keys.is_well_formed("object_key"))
 
     def archives(self, wanted: DataFrame) -> Archives:
         return Archives.from_files(wanted, self.root)
@@ -38,6 +74,7 @@ class RawTables:
     contents: DataFrame
 
     def listing(self, windows: DataFrame) -> DataFrame:
+        """The whole inventory: filtering it by feed is the join that the caller does anyway."""
         return self.inventory
 
     def archives(self, wanted: DataFrame) -> Archives:

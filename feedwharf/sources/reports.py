@@ -1,22 +1,21 @@
 """Tables in which jobs account for what a run did, with a partition for each run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedwharf.functions.sql import literal
 from feedwharf.run import Lake, Run
 from feedwharf.sources.parquet import read_table, write_partitions
 
 
 def write_report(rows: DataFrame, lake: Lake, name: str, run: Run) -> None:
-    """Store a run's rows in the report ``name``. A repeated run replaces its own rows."""
-    write_partitions(rows.selectExpr("*", f"{literal(run.run_id)} AS run_id"), lake.report(name), ["run_id"])
+    """Store a run's rows in the report ``name``. Those of a repeated run replace its earlier ones."""
+    write_partitions(rows.withColumn("run_id", F.lit(run.run_id)), lake.report(name), ["run_id"])
 
 
-def read_report(spark: SparkSession, lake: Lake, name: str, run: Run, schema: StructType) -> DataFrame:
-    """The rows that a run stored in the report ``name``."""
-    stored = read_table(spark, lake.report(name), StructType([*schema, StructField("run_id", StringType())]))
-    return stored.where(f"run_id = {literal(run.run_id)}").drop("run_id")
+def read_report(spark: SparkSession, lake: Lake, name: str, run: Run, schema: StructType | None = None) -> DataFrame:
+    """The rows that a run stored in the report ``name``. With a ``schema`` there need not be any."""
+    return read_table(spark, f"{lake.report(name)}/run_id={run.run_id}", schema)
 
 
 def stored_report(rows: DataFrame, lake: Lake, name: str, run: Run) -> DataFrame:

@@ -30,13 +30,21 @@ class TableSpec:
     target: tuple[TargetColumn, ...]
     files_per_partition: int = 0
 
+    def __post_init__(self) -> None:
+        if unknown := [column.name for column in self.data_columns if column.name.lower() not in self.source_columns]:
+            raise SchemaError(f"The target columns {unknown} of {self.name} are neither source columns nor lineage")
+
     @classmethod
     def from_config(cls, entry: Mapping[str, Any]) -> "TableSpec":
-        """From ``table_name``, ``source_schema`` (Spark schema JSON), ``target_schema`` and ``object_per_partition``."""
-        source = T.StructType.fromJson(_document(entry["source_schema"]))
+        """From ``table_name``, ``source_schema``, ``target_schema`` and ``object_per_partition``.
+
+        The source schema is Spark schema JSON, or just a list of column names.
+        """
+        source = _document(entry["source_schema"])
+        names = source if isinstance(source, list) else T.StructType.fromJson(source).names
         return cls(
             name=entry["table_name"].lower(),
-            source_columns=tuple(name.lower() for name in source.names),
+            source_columns=tuple(name.lower() for name in names),
             target=tuple(TargetColumn(*column) for column in entry["target_schema"]),
             files_per_partition=int(entry.get("object_per_partition") or 0),
         )
@@ -50,6 +58,11 @@ class TableSpec:
         """The target columns that come from the source system, without lineage."""
         return [column for column in self.target if column.name not in LINEAGE_COLUMNS]
 
+    @property
+    def typed_columns(self) -> list[TargetColumn]:
+        """The data columns that are not stored as text, so that a value may not fit them."""
+        return [column for column in self.data_columns if column.type_name != "string"]
+
 
 Specs = Mapping[str, TableSpec]
 
@@ -65,13 +78,14 @@ def read_specs(table_specs: DataFrame) -> Specs:
 
 def schema_from_type_map(type_map: str | Mapping[str, Mapping[str, Any]]) -> T.StructType:
     """A schema from a JSON map of column name to ``type``, ``nullable`` and ``metadata``, in the map's order."""
-    fields = []
+    schema = T.StructType()
     for name, entry in _document(type_map).items():
-        if entry.get("type") not in TYPE_NAMES:
-            raise SchemaError(f"Column {name} has the unknown type {entry.get('type')!r}; use one of {list(TYPE_NAMES)}")
-        fields.append(T.StructField(name, TYPE_NAMES[entry["type"]], entry.get("nullable", True), entry.get("metadata")))
-    return T.StructType(fields)
+        type_name = entry.get("type")
+        if type_name not in TYPE_NAMES:
+            raise SchemaError(f"Column {name} has the unknown type {type_name!r}; use one of {list(TYPE_NAMES)}")
+        schema.add(name, TYPE_NAMES[type_name], entry.get("nullable", True), entry.get("metadata"))
+    return schema
 
 
-def _document(value: str | Mapping) -> Mapping:
+def _document(value: str | Mapping | list) -> Mapping | list:
     return json.loads(value) if isinstance(value, str) else value

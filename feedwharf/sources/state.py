@@ -1,6 +1,7 @@
 """The state store: an append-only table of high-water mark records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwharf.operators.ordered import greatest_row
 from feedwharf.sources.parquet import read_table
@@ -33,7 +34,8 @@ class StateStore:
     """Records are only ever added, so a write cannot damage earlier state. One run may write at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+        self.spark = spark
+        self.path = path
 
     def records(self) -> DataFrame:
         """Every record. A store that was never written is empty; a damaged one fails and never reads as empty."""
@@ -41,15 +43,14 @@ class StateStore:
 
     def restore(self, records: DataFrame) -> None:
         """Take over the records of another store, with their own sequence numbers."""
-        records.selectExpr(*RECORD_TYPES).write.mode("append").parquet(self.path)
+        typed = records.select(*(F.col(name).cast(type_name) for name, type_name in RECORD_TYPES.items()))
+        typed.write.mode("append").parquet(self.path)
 
     def append(self, records: DataFrame) -> None:
         """Add records, at most one per id and type, under sequence numbers above all stored ones.
 
         Settings that ``records`` has no column for are stored as null.
         """
-        last_id = self.records().selectExpr("max(write_id)").collect()[0][0] or 0
-        numbered = records.selectExpr("*", f"{last_id + 1}L + monotonically_increasing_id() AS write_id")
-        present = numbered.columns
-        columns = (f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in RECORD_TYPES.items())
-        self.restore(numbered.selectExpr(*columns))
+        last_id = self.records().agg(F.max("write_id")).first()[0] or 0
+        unset = {name: F.lit(None) for name in SETTINGS if name not in records.columns}
+        self.restore(records.withColumns({**unset, "write_id": F.monotonically_increasing_id() + (last_id + 1)}))

@@ -3,13 +3,15 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwharf.errors import TableWriteError
 from feedwharf.folders import Folder
+from feedwharf.functions.quoting import identifier
 from feedwharf.functions.readings import row_text
-from feedwharf.functions.sql import identifier, literal
 from feedwharf.operators.conform import TargetColumn, conform, with_lineage
 from feedwharf.operators.fan_out import fan_out
 from feedwharf.operators.records import BLOCK_COLUMNS, bind_columns, split_records
@@ -23,6 +25,17 @@ from feedwharf.sources.specs import Specs
 log = logging.getLogger(__name__)
 
 
+class LoadResult(NamedTuple):
+    """The tables that a load wrote, and why it could not write the others."""
+
+    written: list[str]
+    failed: dict[str, TableWriteError]
+
+    def require_success(self) -> None:
+        if self.failed:
+            raise TableWriteError(f"Cannot write the tables {sorted(self.failed)}") from self.failed[min(self.failed)]
+
+
 @dataclass(frozen=True)
 class TargetTables:
     """Tables with the target schemas of ``specs``, followed by any ``extra_columns`` of text."""
@@ -39,28 +52,41 @@ class TargetTables:
     def columns(self, name: str) -> list[TargetColumn]:
         return [*self.specs[name].target, *(TargetColumn(extra, "string") for extra in self.extra_columns)]
 
-    def load(self, blocks: DataFrame, run: Run, on_written: Callable[[str], None] | None = None) -> list[str]:
-        """Replace partitions with the records in blocks of text, and return the tables that were written.
+    def load(self, blocks: DataFrame, run: Run, on_written: Callable[[str], None] | None = None) -> LoadResult:
+        """Replace partitions with the records in blocks of text. A table that cannot be written stops no other.
 
         Blocks carry ``table_name``, ``source``, ``input_file_name`` and the extra columns. They are read once for all
         tables, which are then written side by side. ``on_written`` hears of each finished table.
         """
 
-        def load_table(name: str, own_blocks: DataFrame) -> None:
-            self.write(name, split_records(own_blocks), run)
+        def load_table(name: str, own_blocks: DataFrame) -> TableWriteError | None:
+            try:
+                self.write(name, split_records(own_blocks))
+            except TableWriteError as error:
+                log.exception("Run %s could not write %s", run.run_id, name)
+                return error
             if on_written:
                 on_written(name)
+            return None
+
+        blocks = blocks.select("table_name", "source", "input_file_name", *self.extra_columns, *BLOCK_COLUMNS)
+        with small_write_tasks(blocks.sparkSession):
+            errors = fan_out(with_lineage(blocks, run), "table_name", self.widest_first(), load_table)
+        return LoadResult(
+            written=[name for name, error in errors.items() if not error],
+            failed={name: error for name, error in errors.items() if error},
+        )
 
-        needed = blocks.selectExpr("table_name", "source", "input_file_name", *self.extra_columns, *BLOCK_COLUMNS)
-        with small_write_tasks(needed.sparkSession):
-            return fan_out(needed, "table_name", list(self.specs), load_table)
-
-    def write(self, name: str, records: DataFrame, run: Run) -> None:
-        """Bind the ``fields`` of one table's records, add lineage, conform them and replace their partitions."""
+    def write(self, name: str, records: DataFrame) -> None:
+        """Bind the ``fields`` of one table's records, which have their lineage, conform them and replace partitions."""
         spec = self.specs[name]
-        rows = conform(with_lineage(bind_columns(records, spec.source_columns), run), self.columns(name))
+        rows = conform(bind_columns(records.drop("table_name"), spec.source_columns), self.columns(name))
         write_partitions(rows, self.path(name), self.partition_by, files_per_partition=spec.files_per_partition)
-        log.info("Run %s wrote %s", run.run_id, self.path(name))
+        log.info("Wrote %s", self.path(name))
+
+    def widest_first(self) -> list[str]:
+        """The order in which to start the tables' jobs, so that none of the slowest is left to run alone at the end."""
+        return sorted(self.specs, key=lambda name: -len(self.specs[name].target))
 
     def stored(self) -> list[str]:
         """The tables that have a folder."""
@@ -75,22 +101,22 @@ class TargetTables:
         """The rows of all tables in one shape: ``table_name``, then text columns that they share, or ``row_text``."""
 
         def flattened(name: str) -> DataFrame:
-            printed = row_text(column.name for column in self.specs[name].data_columns)
-            selected = (f"{printed} AS row_text" if column == "row_text" else column for column in columns)
-            return self.read(name).selectExpr(f"{literal(name)} AS table_name", *selected)
+            printed = row_text(column.name for column in self.specs[name].data_columns).alias("row_text")
+            selected = (printed if column == "row_text" else column for column in columns)
+            return self.read(name).select(F.lit(name).alias("table_name"), *selected)
 
         with partition_discovery(self.spark):
             tables = run_concurrently(self.spark, flattened, self.stored())
-        if tables:
-            return union_all(tables)
-        return self.spark.range(0).selectExpr(*(f"CAST(NULL AS string) AS {name}" for name in ("table_name", *columns)))
+        if not tables:
+            return self.spark.createDataFrame([], ", ".join(f"{name} string" for name in ("table_name", *columns)))
+        return union_all(tables)
 
     def totals(self, *columns: str) -> DataFrame:
         """``row_count`` and ``text_length``, a cheap fingerprint of the values, per table and shared columns."""
         return (
             self.read_all(*columns, "row_text")
             .groupBy("table_name", *columns)
-            .agg(F.expr("count(*) AS row_count"), F.expr("sum(length(row_text)) AS text_length"))
+            .agg(F.count("*").alias("row_count"), F.sum(F.length("row_text")).alias("text_length"))
         )
 
     def register(self, database: str, names: Sequence[str] | None = None) -> list[CatalogTable]:

@@ -5,25 +5,25 @@ from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
 from feedwharf.operators.ordered import greatest_row, with_earlier_max
-from feedwharf.plans.feeds import with_key_parts
+from feedwharf.plans.feeds import FEED_FOLDER, with_key_parts
 from feedwharf.scratch import materialize
 from feedwharf.session import core_count, session_settings
 from feedwharf.sources.keyed_table import KeyedTable
 from feedwharf.sources.parquet import read_table, write_partitions
 from feedwharf.streaming.runner import run_available
 
-FEED_FOLDER = ("database_name", "feed_name")
-ARRIVAL_DAY = keys.as_day("last_modified")
-
 # Every key ever seen is remembered, so the state has to live on disk rather than on the heap.
 STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 class DeliveryMonitor:
-    """Keeps totals per feed folder and day. A key counts once, whenever it is announced again, and none is too late.
+    """Keeps ``totals`` per feed folder and day. A key counts once, whenever it comes again, and none is too late.
 
     ``state_partitions`` is fixed by the stream's first start; it defaults to the number of cores.
     """
@@ -32,7 +32,9 @@ class DeliveryMonitor:
         empty_count bigint, late_count bigint, last_ts string, last_arrival timestamp_ntz"""
 
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
-        self.spark, self.folder, self.state_partitions = spark, folder, state_partitions or core_count(spark)
+        self._spark = spark
+        self._folder = folder
+        self._settings = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_partitions or core_count(spark))}
         # Every update of a day adds an object, so its newest totals are those with the greatest count.
         self.totals = KeyedTable(
             spark,
@@ -42,68 +44,85 @@ class DeliveryMonitor:
         )
 
     def consume(self, stream: DataFrame) -> None:
-        objects = with_key_parts(stream).dropDuplicates(["object_key"])
+        objects = with_key_parts(stream.dropDuplicates(["object_key"]))
         totals = objects.groupBy(*FEED_FOLDER, "ingest_ds").agg(
-            F.expr("count(*) AS object_count"),
-            F.expr("sum(size_bytes) AS total_bytes"),
-            F.expr("count_if(size_bytes <= 0) AS empty_count"),
-            F.expr(f"count_if({ARRIVAL_DAY} > ingest_ds) AS late_count"),
-            F.expr("format_string('%06d', max(CAST(ingest_ts AS int))) AS last_ts"),
-            F.expr("max(last_modified) AS last_arrival"),
+            F.count("*").alias("object_count"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.count_if(F.col("size_bytes") <= 0).alias("empty_count"),
+            F.count_if(keys.as_day("last_modified") > F.col("ingest_ds")).alias("late_count"),
+            # The greatest of numbers, unlike that of texts, needs no sort.
+            F.format_string("%06d", F.max(F.col("ingest_ts").cast("int"))).alias("last_ts"),
+            F.max("last_modified").alias("last_arrival"),
         )
         writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: self.totals.merge(batch))
-        with session_settings(self.spark, {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(self.state_partitions)}):
-            run_available(writer, f"{self.folder}/progress")
+        with session_settings(self._spark, self._settings):
+            run_available(writer, f"{self._folder}/progress")
 
 
 class LateArrivals:
-    """Tracks a running mark per feed folder on a stream in order of arrival, and stores the objects behind it.
+    """Tracks running ``marks`` per feed folder on a stream in order of arrival, and stores the objects behind them.
 
     The state is one row per feed folder, in a table rather than in a keyed stateful operator, which would give all
     arrivals of a busy feed to one task. It also holds the mark from before the last moment of arrival, because the
     next batch may continue that moment, and objects that arrive together do not make each other late.
     """
 
-    STAMP = "struct<mark_ds: string, mark_ts: string>"
+    STAMP = "struct<ds: string, ts: string>"
     MARK_SCHEMA = f"database_name string, feed_name string, last_modified timestamp_ntz, mark {STAMP}, before {STAMP}"
     LATE_SCHEMA = "object_key string, last_modified timestamp_ntz, mark_ds string, mark_ts string, arrival_ds string"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self._spark = spark
+        self._folder = folder
         self.marks = KeyedTable(
             spark, f"{folder}/marks", self.MARK_SCHEMA, lambda rows: greatest_row(rows, FEED_FOLDER, ["last_modified"])
         )
 
     def consume(self, stream: DataFrame) -> None:
-        run_available(stream.writeStream.foreachBatch(lambda batch, _: self.add_batch(batch)), f"{self.folder}/progress")
+        writer = stream.writeStream.foreachBatch(lambda batch, _: self.add_batch(batch))
+        run_available(writer, f"{self._folder}/progress")
 
     def late_objects(self) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/late", self.LATE_SCHEMA)
+        return read_table(self._spark, f"{self._folder}/late", self.LATE_SCHEMA)
 
     def add_batch(self, batch: DataFrame) -> None:
         """Late objects are stored before the marks move, and only those not stored yet, so a replay is harmless."""
-        arrivals = with_key_parts(batch).where(f"ingest_ds <= {ARRIVAL_DAY}")
-        arrivals = arrivals.selectExpr(
-            *FEED_FOLDER, "last_modified", "struct(ingest_ds AS mark_ds, ingest_ts AS mark_ts) AS stamp", "object_key"
-        )
-        remembered = self.marks.read().selectExpr(
-            *FEED_FOLDER,
-            "stack(2, last_modified - INTERVAL 1 MICROSECOND, before, last_modified, mark) AS (last_modified, stamp)",
+        arrivals = (
+            with_key_parts(batch)
+            .where(F.col("ingest_ds") <= keys.as_day("last_modified"))
+            .select(*FEED_FOLDER, "last_modified", keys.stamp().alias("stamp"), "object_key")
+            .distinct()
         )
         # Within one moment the smaller stamps come first, so only an earlier moment can put a greater one ahead.
-        time_line = arrivals.unionByName(remembered, allowMissingColumns=True)
-        judged = with_earlier_max(time_line, FEED_FOLDER, ["last_modified", "stamp"], {"reached": "stamp"})
-        judged = materialize(judged.where("object_key IS NOT NULL"))
-
-        self._divert(judged.where("stamp < reached"))
-        moments = judged.groupBy(*FEED_FOLDER, "last_modified")
-        self.marks.merge(
-            moments.agg(F.expr("max(greatest(stamp, reached)) AS mark"), F.expr("min(struct(reached)).reached AS before"))
+        order = ["last_modified", "stamp", "object_key"]
+        time_line = arrivals.unionByName(self._remembered_stamps(), allowMissingColumns=True)
+        judged = with_earlier_max(time_line, FEED_FOLDER, order, F.col("stamp"), "reached")
+        judged = materialize(judged.where(F.col("object_key").isNotNull()))
+
+        self._divert(judged.where(F.col("stamp") < F.col("reached")))
+        moments = judged.groupBy(*FEED_FOLDER, "last_modified").agg(
+            F.max(F.greatest("stamp", "reached")).alias("mark"),
+            F.min_by("reached", F.struct(*order)).alias("before"),
+        )
+        self.marks.merge(moments)
+
+    def _remembered_stamps(self) -> DataFrame:
+        """The stored marks as entries of a time line."""
+        marks = self.marks.read()
+        just_before = (F.col("last_modified") - F.expr("INTERVAL 1 MICROSECOND")).alias("last_modified")
+        return marks.select(*FEED_FOLDER, just_before, F.col("before").alias("stamp")).unionByName(
+            marks.select(*FEED_FOLDER, "last_modified", F.col("mark").alias("stamp"))
         )
 
     def _divert(self, late: DataFrame) -> None:
-        late = late.selectExpr("object_key", "last_modified", "reached.*", f"{ARRIVAL_DAY} AS arrival_ds")
-        if first_day := late.selectExpr("min(arrival_ds)").collect()[0][0]:
-            stored = self.late_objects().where(f"arrival_ds >= '{first_day}'")
-            new = late.distinct().join(stored, "object_key", "left_anti")
-            write_partitions(new, f"{self.folder}/late", ["arrival_ds"], mode="append")
+        late = late.select(
+            "object_key",
+            "last_modified",
+            F.col("reached.ds").alias("mark_ds"),
+            F.col("reached.ts").alias("mark_ts"),
+            keys.as_day("last_modified").alias("arrival_ds"),
+        )
+        if first_day := late.agg(F.min("arrival_ds")).first()[0]:
+            stored = self.late_objects().where(F.col("arrival_ds") >= first_day)
+            new = late.join(stored, "object_key", "left_anti")
+            write_partitions(new, f"{self._folder}/late", ["arrival_ds"], mode="append")

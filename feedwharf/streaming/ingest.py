@@ -1,14 +1,16 @@
 """Streams that keep target tables current."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedwharf.operators import extracts
 from feedwharf.operators.conform import conform, with_lineage
 from feedwharf.operators.ordered import greatest_row
 from feedwharf.operators.records import as_blocks, bind_columns, split_records
-from feedwharf.plans.feeds import DELIMITER, DELIVERS_ARCHIVES, pending_objects
+from feedwharf.plans.feeds import active_feeds, archive_feeds, pending_objects
 from feedwharf.plans.load import routed_files
 from feedwharf.plans.unpack import members_to_load, report_skipped
 from feedwharf.run import Lake, Run
@@ -19,6 +21,8 @@ from feedwharf.sources.specs import Specs, TableSpec
 from feedwharf.sources.target_tables import TargetTables
 from feedwharf.streaming.runner import run_available
 
+PARTITION = ("table_name", "source")
+
 
 class ArchiveStream:
     """Keeps each table's partitions at their newest delivery, from archives that may come in any order.
@@ -29,51 +33,57 @@ class ArchiveStream:
     """
 
     def __init__(self, feeds: DataFrame, specs: Specs, lake: Lake, run: Run):
-        spark, partition = feeds.sparkSession, ["table_name", "source"]
-        self.lake, self.run, self.folder = lake, run, lake.stream("archives")
-        self.tables = TargetTables(spark, lake.tables, specs, extra_columns=("archive_key",))
-        self._feeds = _as_first_seen(feeds.where(f"active AND {DELIVERS_ARCHIVES}"), f"{self.folder}/feeds")
+        self.tables = TargetTables(feeds.sparkSession, lake.tables, specs, extra_columns=("archive_key",))
+        self._lake = lake
+        self._run = run
+        self._folder = lake.stream("archives")
+        self._feeds = _as_first_seen(archive_feeds(active_feeds(feeds)), f"{self._folder}/feeds")
         self._loaded = KeyedTable(
-            spark,
-            f"{self.folder}/loaded",
+            feeds.sparkSession,
+            f"{self._folder}/loaded",
             "table_name string, source string, loaded_key string",
-            lambda rows: greatest_row(rows, partition, ["loaded_key"]),
+            lambda rows: greatest_row(rows, PARTITION, ["loaded_key"]),
         )
 
     def consume(self, stream: DataFrame) -> None:
         """Work off a stream of ``object_key`` and ``content``."""
-        run_available(stream.writeStream.foreachBatch(self.load_batch), f"{self.folder}/progress")
+        run_available(stream.writeStream.foreachBatch(self.load_batch), f"{self._folder}/progress")
 
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        objects = batch.selectExpr("object_key", "content", "octet_length(content) AS size_bytes")
-        pending = Archives.from_table(pending_objects(objects, self._feeds, self.run, [DELIMITER]))
+        """Unreadable archives go to the report ``skipped_archives``, under a run id that names the batch."""
+        objects = batch.select("object_key", "content", F.octet_length("content").alias("size_bytes"))
+        pending = Archives.from_table(pending_objects(objects, self._feeds, self._run))
         members = materialize(pending.members(["source", "delimiter"]))
-        report_skipped(members, self.lake, Run(f"{self.run.run_id}-batch-{batch_id}", self.run.clock))
+        report_skipped(members, self._lake, replace(self._run, run_id=f"{self._run.run_id}-batch-{batch_id}"))
 
-        newest = members_to_load(members, self.tables.specs).join(self._loaded.read(), ["table_name", "source"], "left")
-        chosen = materialize(newest.where("loaded_key IS NULL OR archive_key > loaded_key"))
-        self.tables.load(Archives.from_table(batch).read_blocks(chosen), self.run)
-        self._loaded.merge(chosen.selectExpr("table_name", "source", "archive_key AS loaded_key"))
+        newest = members_to_load(members, self.tables.specs).join(self._loaded.read(), list(PARTITION), "left")
+        chosen = materialize(newest.where(F.col("loaded_key").isNull() | (F.col("archive_key") > F.col("loaded_key"))))
+        self.tables.load(Archives.from_table(batch).read_blocks(chosen), self._run).require_success()
+        self._loaded.merge(chosen.select(*PARTITION, F.col("archive_key").alias("loaded_key")))
 
 
-def append_staged_files(stream: DataFrame, configs: DataFrame, spec: TableSpec, path: str, progress: str, run: Run) -> None:
+def append_staged_files(
+    stream: DataFrame, configs: DataFrame, spec: TableSpec, path: str, progress: str, run: Run
+) -> None:
     """Append the records of one table's files, from a stream of ``object_key`` and ``content``, by business date.
 
     Spark's file sink lists each batch's files in the table's own log, so a replayed batch is never seen twice.
     """
-    blocks = as_blocks(routed_files(stream.selectExpr("object_key", "content"), configs, [spec.name]))
-    rows = conform(with_lineage(bind_columns(split_records(blocks), spec.source_columns), run), spec.target)
+    files = with_lineage(routed_files(stream.select("object_key", "content"), configs, [spec.name]), run)
+    rows = conform(bind_columns(split_records(as_blocks(files)), spec.source_columns), spec.target)
     run_available(rows.writeStream.format("parquet").partitionBy("business_date").option("path", path), progress)
 
 
 class UpsertStream:
     """Keeps each key's winning row from a stream of extract rows that come repeated and out of order.
 
-    The winner is a maximum, so order, repeats and replays cannot change it, and no row is too late.
+    The winner is a maximum, so order, repeats and replays cannot change it, and no row is too late. ``like`` is any
+    frame with the columns of the stream, and ``columns`` are the source columns that the table must have.
     """
 
     def __init__(self, like: DataFrame, folder: str, columns: Sequence[str] | None = None):
-        self.folder, self.columns = folder, columns
+        self._folder = folder
+        self._columns = columns
         self.table = KeyedTable(
             like.sparkSession,
             f"{folder}/table",
@@ -83,10 +93,10 @@ class UpsertStream:
 
     def consume(self, stream: DataFrame) -> None:
         writer = self._entries(stream).writeStream.foreachBatch(lambda batch, _: self.table.merge(batch))
-        run_available(writer, f"{self.folder}/progress")
+        run_available(writer, f"{self._folder}/progress")
 
     def _entries(self, rows: DataFrame) -> DataFrame:
-        return extracts.versioned_rows(extracts.dated(rows), self.columns)
+        return extracts.versioned_rows(extracts.dated(rows), self._columns)
 
 
 def _as_first_seen(rows: DataFrame, path: str) -> DataFrame:

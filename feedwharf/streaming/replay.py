@@ -1,38 +1,41 @@
 """Sending a stored table through a stream job, to reprocess it or to try the job on past data."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
-from feedwharf.folders import Folder
+from feedwharf.folders import WITHOUT_CHECKSUM_FILES, Folder
 from feedwharf.scratch import WorkFolder
 from feedwharf.streaming.runner import inbox_stream
 
 WAVES = 3
 
+StreamJob = Callable[[DataFrame], None]
 
-def replay(table: DataFrame, job: Callable[[DataFrame], None], scatter_by: str, waves: int = WAVES) -> None:
+
+def replay(table: DataFrame, job: StreamJob, scatter_by: Sequence[str], waves: int = WAVES) -> None:
     """Deliver all rows in ``waves`` of about equal size, in an order that has nothing to do with their values."""
-    _deliver(table, f"pmod(xxhash64({scatter_by}), {waves})", job)
+    _deliver(table, F.pmod(F.xxhash64(*scatter_by), F.lit(waves)), job)
 
 
-def replay_in_order(table: DataFrame, job: Callable[[DataFrame], None], time_column: str, waves: int = WAVES) -> None:
+def replay_in_order(table: DataFrame, job: StreamJob, time_column: str, waves: int = WAVES) -> None:
     """Deliver all rows in ``waves`` of about equal size, each later in ``time_column`` than the one before."""
     if waves < 2:
         raise ConfigurationError("A replay in order needs at least two waves")
-    moment = f"unix_micros(CAST({time_column} AS timestamp))"
-    shares = ", ".join(str(wave / waves) for wave in range(1, waves))
-    cuts = table.selectExpr(f"percentile_approx({moment}, array({shares}), 100)").collect()[0][0] or [0]
-    _deliver(table, " + ".join(f"if({moment} > {cut}, 1, 0)" for cut in cuts), job)
+    moment = F.unix_micros(F.col(time_column).cast("timestamp"))
+    cuts = table.agg(F.percentile_approx(moment, [wave / waves for wave in range(1, waves)], 100)).first()[0]
+    _deliver(table, sum(((moment > cut).cast("int") for cut in cuts or []), F.lit(0)), job)
 
 
-def _deliver(table: DataFrame, wave: str, job: Callable[[DataFrame], None]) -> None:
+def _deliver(table: DataFrame, wave: Column, job: StreamJob) -> None:
     """Move one wave at a time into an inbox, and start the job again on its stream after each."""
     spark = table.sparkSession
     with WorkFolder(spark, "replay") as work:
+        waves = table.withColumn("wave", F.format_string("%06d", wave))
+        waves.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy("wave").parquet(work.path)
         inbox = f"{work.path}/inbox"
-        table.selectExpr("*", f"format_string('%06d', {wave}) AS wave").write.partitionBy("wave").parquet(work.path)
         Folder(spark, inbox).create()
         for name in work.matches("wave=*"):
             Folder(spark, f"{work.path}/{name}").move_to(f"{inbox}/{name.removeprefix('wave=')}")

@@ -1,15 +1,34 @@
-"""Reading an inbox as a stream, and running a stream until nothing is left."""
+"""Reading folders as streams, and running a stream until nothing is left."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from feedwharf.folders import Folder
+
 BATCH_BYTES = 64 << 30
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def inbox_stream(spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def inbox_stream(
+    spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The rows of the Parquet files that appear below ``inbox``, oldest file first, in batches of bounded size."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(inbox)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(inbox)
+
+
+def archive_stream(spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """``object_key`` and ``content`` of the ZIP files that appear in a raw folder. Each must be smaller than 2 GB."""
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .options(recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]", maxBytesPerTrigger=batch_bytes)
+        .load(root)
+    )
+    key_start = len(Folder(spark, root).uri.rstrip("/") + "/") + 1
+    return files.select(F.substr("path", F.lit(key_start)).alias("object_key"), "content")
 
 
 def run_available(writer: DataStreamWriter, progress: str) -> None:
