@@ -65,8 +65,10 @@ def fields(line: Column, delimiter: Column, pattern: Column) -> Column:
     """A record's fields, unquoted. Most records hold no quote and are simply split."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        """Text after the closing quote, or after a quote that never closes, stays as it is."""
+        quoted = f'^"({_QUOTED_TEXT})"'
+        inner = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.concat(inner, F.regexp_replace(field, quoted, ""))).otherwise(field)
 
     spelled = F.regexp_extract_all(F.concat(line, delimiter), _for_delimiter(FIELD, pattern), 1)
     return F.when(line.contains('"'), F.transform(spelled, unquote)).otherwise(F.split(line, pattern))

@@ -23,6 +23,8 @@ REAL_DAY = rf"(?!0000)(?:[0-9]{{4}}(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})0229)"
 RAW_KEY = rf"^[^/]++/[^/]++/ingest_ds={REAL_DAY}/ingest_ts=[0-9]{{6}}/"
 DATED_CSV_NAME = r"[0-9]{8}(?=\w+\.csv)"
 
+_VALUE_START = len("ingest_ds=") + 1
+
 
 def is_real_day(text: ColumnOrName) -> Column:
     """Whether the text is a calendar day spelled ``yyyyMMdd``."""
@@ -75,24 +77,29 @@ def is_well_formed(key: ColumnOrName) -> Column:
     return matches(key, RAW_KEY)
 
 
+def raw_key_segments(key: ColumnOrName) -> Column:
+    """A raw key's four folders and its rest."""
+    return F.split(key, "/", 5)
+
+
+def folder_values(segments: ColumnOrName) -> dict[str, Column]:
+    """What the ``raw_key_segments`` of a well-formed key stand for, by column name."""
+    return {
+        "database_name": F.get(segments, 0),
+        "feed_name": F.get(segments, 1),
+        "ingest_ds": F.substring(F.get(segments, 2), _VALUE_START, 8),
+        "ingest_ts": F.substring(F.get(segments, 3), _VALUE_START, 6),
+    }
+
+
 def ingest_ds(key: ColumnOrName) -> Column:
     """The day in a well-formed raw key."""
-    return F.substring(F.substring_index(key, "/", 3), -8, 8)
+    return F.substring(segment(key, 3), _VALUE_START, 8)
 
 
 def ingest_ts(key: ColumnOrName) -> Column:
     """The time of day in a well-formed raw key."""
-    return F.substring(F.substring_index(key, "/", 4), -6, 6)
-
-
-def raw_key_parts(key: ColumnOrName) -> dict[str, Column]:
-    """The four folder values of a well-formed raw key, by column name."""
-    return {
-        "database_name": F.substring_index(key, "/", 1),
-        "feed_name": file_name(F.substring_index(key, "/", 2)),
-        "ingest_ds": ingest_ds(key),
-        "ingest_ts": ingest_ts(key),
-    }
+    return F.substring(segment(key, 4), _VALUE_START, 6)
 
 
 def stamp(prefix: str = "ingest") -> Column:

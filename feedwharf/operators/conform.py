@@ -13,16 +13,16 @@ from feedwharf.functions.quoting import identifier, literal
 from feedwharf.functions.readings import reading_sql
 from feedwharf.run import Run
 
-# The columns with which every target table ends.
-LINEAGE_COLUMNS = (
-    "input_file_name",
-    "job_id",
-    "creation_datetime",
-    "ingest_ds",
-    "ingest_ts",
-    "business_date",
-    "source",
-)
+# The columns with which every target table ends, and their types.
+LINEAGE_COLUMNS = {
+    "input_file_name": "string",
+    "job_id": "string",
+    "creation_datetime": "timestamp",
+    "ingest_ds": "string",
+    "ingest_ts": "string",
+    "business_date": "string",
+    "source": "string",
+}
 
 
 class TargetColumn(NamedTuple):

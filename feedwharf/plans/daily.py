@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
 from feedwharf.operators.joins import join_lookup
-from feedwharf.plans.feeds import archive_feeds, is_inactive, resolve_feeds
+from feedwharf.plans.feeds import archive_feeds, is_inactive, resolve_feeds, with_key_parts
 from feedwharf.plans.listing import run_listing
-from feedwharf.plans.marks import start_run, store_marks
+from feedwharf.plans.marks import move_marks, start_run, store_marks
 from feedwharf.plans.unpack import DELIVERY_ORDER, check_archives, members_to_load, stage_members
 from feedwharf.run import Lake, Run
 from feedwharf.scratch import materialize
+from feedwharf.sources.manifests import MEMBERS, manifest_keys
 from feedwharf.sources.raw_store import RawStore
-from feedwharf.sources.reports import stored_report
+from feedwharf.sources.reports import read_report, stored_report
 from feedwharf.sources.specs import Specs
 from feedwharf.sources.staging import StagedFolder
 from feedwharf.sources.state import StateStore
@@ -59,6 +60,21 @@ def run_daily(
     return stored_report(_report(outcomes), lake, "runs", run)
 
 
+def commit_run(feeds: DataFrame, manifests: DataFrame, lake: Lake, run: Run) -> DataFrame:
+    """End a run whose steps were separate jobs, given its ``manifests``, and return the moves of the marks.
+
+    A feed's mark moves only if the run's reports show that none of its archives was skipped and that the load has dealt
+    with all of its staged files. So committing too early, or after a failure, loses nothing.
+    """
+    spark = feeds.sparkSession
+    unpacked = read_report(spark, lake, "unpacked", run, "source string, last_key string, skipped bigint")
+    loads = read_report(spark, lake, "loads", run, "source string, object_key string, status string")
+    dealt_with = loads.where(~F.col("status").isin("missing", "inactive"))
+    unfinished = manifest_keys(manifests, MEMBERS).join(dealt_with, ["source", "object_key"], "left_anti")
+    finished = unpacked.where(F.col("skipped") == 0).join(unfinished.select("source").distinct(), "source", "left_anti")
+    return move_marks(feeds, with_key_parts(finished, "last_key"), StateStore(spark, lake.state), run)
+
+
 def _unpack(objects: DataFrame, raw: RawStore, lake: Lake, run: Run) -> tuple[DataFrame, DataFrame]:
     """Stage the members of the feeds whose archives are all sound. Returns them, and the others' ``reason``."""
     wanted = objects.select(F.col("object_key").alias("archive_key"), "source", "delimiter", "size_bytes")

@@ -80,9 +80,11 @@ def unusual_deliveries(
     habits = materialize(_habits(measurements).where(F.col("history") >= least_history))
 
     absent, share = F.col("value").isNull(), F.col("share_present")
+    # A feed may send its tables in turns, so a rare one is surprising only on top of the usual number.
+    surplus = F.col("table_count") > F.col("usual_table_count")
     reason = (
         F.when(absent & (share >= USUAL_SHARE), F.concat(F.lit("missing "), "measure"))
-        .when(~absent & (share <= RARE_SHARE), F.concat(F.lit("unexpected "), "measure"))
+        .when(~absent & (share <= RARE_SHARE) & surplus, F.concat(F.lit("unexpected "), "measure"))
         .when(F.col("departure") > threshold, F.concat(F.lit("unusual "), "measure"))
     )
     # An archive has one measurement per known table and two more, which bounds the list of its reasons.
@@ -127,28 +129,33 @@ def _measurements(deliveries: DataFrame, specs: Specs) -> DataFrame:
         constant(list(specs), "array<string>"),
         lambda table: measurement(F.concat(F.lit("records of "), table), F.try_element_at("counts", table)),
     )
-    by_table = deliveries.withColumn("counts", F.map_from_entries("counts"))
-    return by_table.select("source", "archive_key", F.inline(F.concat(overall, per_table)))
+    by_table = deliveries.withColumns({"table_count": F.size("counts"), "counts": F.map_from_entries("counts")})
+    return by_table.select("source", "archive_key", "table_count", F.inline(F.concat(overall, per_table)))
 
 
 def _habits(measurements: DataFrame) -> DataFrame:
     """What is usual for each feed and measure. The quartiles come from mergeable summaries."""
+    value, noon = F.col("value"), MINUTES_PER_DAY // 2
+    # A feed that delivers at about midnight looks regular only on a clock that starts at noon.
+    from_noon = F.when(_is_time_of_day(), F.pmod(value - noon, F.lit(MINUTES_PER_DAY)) + noon)
+    plain, shifted = (F.percentile_approx(values, [0.25, 0.5, 0.75]) for values in (value, from_noon))
     return measurements.groupBy("source", "measure").agg(
         F.count("*").alias("history"),
-        (F.count("value") / F.count("*")).alias("share_present"),
-        F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("quartiles"),
+        (F.count(value) / F.count("*")).alias("share_present"),
+        F.when(shifted[2] - shifted[0] < plain[2] - plain[0], shifted).otherwise(plain).alias("quartiles"),
+        F.percentile_approx("table_count", 0.75).alias("usual_table_count"),
     )
 
 
 def _departure() -> Column:
     """How far a value lies from its median, in standard deviations as the quartiles suggest them."""
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-    is_time = F.col("measure") == "arrival"
+    distance = F.abs(F.col("value") - median)
+    around_the_clock = F.least(distance % MINUTES_PER_DAY, MINUTES_PER_DAY - distance % MINUTES_PER_DAY)
+    least_spread = F.when(_is_time_of_day(), LEAST_ARRIVAL_SPREAD_MINUTES).otherwise(LEAST_RELATIVE_SPREAD * median)
+    spread = F.greatest((upper - lower) / QUARTILE_SPAN, least_spread, F.lit(1))
+    return F.when(_is_time_of_day(), around_the_clock).otherwise(distance) / spread
 
-    def distance(one: Column, other: Column) -> Column:
-        """Times of day wrap at midnight."""
-        direct = F.abs(one - other)
-        return F.when(is_time, F.least(direct, MINUTES_PER_DAY - direct)).otherwise(direct)
 
-    least_spread = F.when(is_time, LEAST_ARRIVAL_SPREAD_MINUTES).otherwise(LEAST_RELATIVE_SPREAD * median)
-    return distance(F.col("value"), median) / F.greatest(distance(upper, lower) / QUARTILE_SPAN, least_spread, F.lit(1))
+def _is_time_of_day() -> Column:
+    return F.col("measure") == "arrival"

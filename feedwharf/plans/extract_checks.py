@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwharf.functions.columns import constant
@@ -39,16 +39,19 @@ class ForeignKey(NamedTuple):
 def propose_types(table: DataFrame, least_percent: int = 95) -> DataFrame:
     """For each text column, the first candidate type that ``least_percent`` of its filled values can be read as."""
     cells = table.select(F.posexplode(F.array(*identifiers(table.columns))).alias("index", "value"))
-    # A row without a value for each column keeps columns in the result that have none.
+    # Most columns repeat a few values. Counted first, each is read only once.
+    values = cells.groupBy("index", "value").count()
+    # A row without a value for each column keeps the columns of an empty table in the result.
     blanks = table.sparkSession.range(len(table.columns), numPartitions=1).select(F.col("id").alias("index"))
+
+    def cells_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    readable = (cells_where(reading("value", kind).isNotNull()).alias(name) for name, kind in CANDIDATE_TYPES.items())
     counts = (
-        cells.where(F.trim("value") != "")
-        .unionByName(blanks, allowMissingColumns=True)
+        values.unionByName(blanks, allowMissingColumns=True)
         .groupBy("index")
-        .agg(
-            F.count("value").alias("filled_count"),
-            *(F.count(reading("value", type_name)).alias(name) for name, type_name in CANDIDATE_TYPES.items()),
-        )
+        .agg(cells_where(F.trim("value") != "").alias("filled_count"), *readable)
     )
     proposed = F.when(F.col("filled_count") == 0, "string")
     for name, type_name in CANDIDATE_TYPES.items():

@@ -77,7 +77,10 @@ def is_inactive() -> Column:
 
 def with_key_parts(objects: DataFrame, key: str = "object_key") -> DataFrame:
     """The objects with a well-formed key, and its ``database_name``, ``feed_name``, ``ingest_ds`` and ``ingest_ts``."""
-    return objects.where(keys.is_well_formed(key)).withColumns(keys.raw_key_parts(key))
+    # Exploding one element splits each key once. Spark would repeat a plain split in every filter that it pushes down.
+    segments = F.explode(F.array(keys.raw_key_segments(key)))
+    split = objects.where(keys.is_well_formed(key)).withColumn("_segments", segments)
+    return split.withColumns(keys.folder_values("_segments")).drop("_segments")
 
 
 def feed_objects(objects: DataFrame, feeds: DataFrame, take: Sequence[str] = (), key: str = "object_key") -> DataFrame:
@@ -85,21 +88,25 @@ def feed_objects(objects: DataFrame, feeds: DataFrame, take: Sequence[str] = (),
     return join_lookup(with_key_parts(objects, key), feeds.select(*FEED_FOLDER, "source", *take), FEED_FOLDER)
 
 
-def eligible_objects(listing: DataFrame, feeds: DataFrame, take: Sequence[str] = ()) -> DataFrame:
-    """The feeds' objects that have bytes and match their feed's pattern. Repeated listing rows remain."""
+def eligible_objects(
+    listing: DataFrame, feeds: DataFrame, take: Sequence[str] = (), where: Column | bool = True
+) -> DataFrame:
+    """The feeds' objects that have bytes and match their feed's pattern. Repeated listing rows remain.
+
+    ``where`` is checked before the pattern, which costs more than all else that is done to a key.
+    """
     objects = feed_objects(listing.where(F.col("size_bytes") > 0), feeds, ["key_pattern", *take])
     # Unlike rlike, regexp_instr compiles a pattern only when it differs from that of the row before.
-    return objects.where(F.regexp_instr("object_key", F.col("key_pattern")) > 0).drop("key_pattern")
+    matching = F.regexp_instr("object_key", F.col("key_pattern")) > 0
+    return objects.where(F.lit(where) & matching).drop("key_pattern")
 
 
 def objects_past_mark(listing: DataFrame, feeds: DataFrame) -> DataFrame:
     """The eligible objects after a usable mark, with ``days_past_mark`` and their feed's delimiter and limits."""
+    usable = feeds.where(F.col("mark_date").isNotNull())
     take = ["delimiter", "mark_ds", "mark_ts", "mark_date", "day_limit", "object_limit"]
-    return (
-        eligible_objects(listing, feeds.where(F.col("mark_date").isNotNull()), take)
-        .where(keys.stamp() > keys.stamp("mark"))
-        .withColumn("days_past_mark", F.datediff(keys.as_date("ingest_ds"), "mark_date"))
-    )
+    objects = eligible_objects(listing, usable, take, where=keys.stamp() > keys.stamp("mark"))
+    return objects.withColumn("days_past_mark", F.datediff(keys.as_date("ingest_ds"), "mark_date"))
 
 
 def pending_objects(listing: DataFrame, feeds: DataFrame, run: Run) -> DataFrame:

@@ -14,7 +14,9 @@ from feedwharf.operators.conform import with_lineage
 from feedwharf.operators.fan_out import fan_out
 from feedwharf.operators.records import BLOCK_COLUMNS, split_records
 from feedwharf.run import Lake, Run
-from feedwharf.sources.parquet import small_write_tasks
+from feedwharf.scratch import materialize
+from feedwharf.session import session_settings
+from feedwharf.sources.parquet import write_settings
 from feedwharf.sources.reports import read_report, write_report
 from feedwharf.sources.specs import Specs
 from feedwharf.sources.target_tables import TargetTables
@@ -73,7 +75,7 @@ def cast_failures(blocks: DataFrame, specs: Specs) -> DataFrame:
 
 def column_profile(blocks: DataFrame, specs: Specs) -> DataFrame:
     """For each table and source column: exact counts, the longest field and an estimate of the distinct ones."""
-    return (
+    profile = (
         split_records(blocks.select("table_name", *BLOCK_COLUMNS))
         .select("table_name", "fields", F.posexplode(_source_columns(specs)).alias("index", "column_name"))
         .withColumn("value", _field_at(F.col("index")))
@@ -85,6 +87,11 @@ def column_profile(blocks: DataFrame, specs: Specs) -> DataFrame:
             F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_PRECISION)).alias("approx_distinct"),
         )
     )
+    # Past 128 groups Spark would sort all cells rather than keep more sketches. There is only one for each column.
+    column_count = sum(len(spec.source_columns) for spec in specs.values())
+    all_in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(column_count + 1)}
+    with session_settings(blocks.sparkSession, all_in_memory):
+        return materialize(profile)
 
 
 def check_records(blocks: DataFrame, specs: Specs) -> DataFrame:
@@ -123,7 +130,7 @@ def load_strictly(blocks: DataFrame, tables: TargetTables, lake: Lake, run: Run)
             tables.write(target, with_lineage(records.select("source", "input_file_name", "fields"), run))
 
     targeted = checked.withColumn("target", F.when(F.col("reason").isNull(), F.col("table_name")).otherwise(set_aside))
-    with small_write_tasks(blocks.sparkSession):
+    with write_settings(blocks.sparkSession):
         fan_out(targeted, "target", [set_aside, *tables.widest_first()], store)
     return read_report(blocks.sparkSession, lake, QUARANTINE, run, checked.schema)
 

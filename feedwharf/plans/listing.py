@@ -43,18 +43,18 @@ def run_listing(feeds: DataFrame, raw: RawStore, lake: Lake, run: Run, skip_gaps
     With ``skip_gaps`` a feed's day window starts on its first day with pending objects instead of its mark's day.
     """
     choose = new_objects_after_gap if skip_gaps else new_objects
-    taken = materialize(choose(raw.listing(day_windows(feeds, run, skip_gaps)), feeds, run))
+    taken = materialize(choose(raw.listing(day_windows(active_feeds(feeds), run, skip_gaps)), feeds, run))
     write_manifests(taken, lake.manifests, LISTING, run.run_id)
     return Listing(taken, stored_report(key_ranges(taken, "source"), lake, "listings", run))
 
 
 def day_windows(feeds: DataFrame, run: Run, until_today: bool = False) -> DataFrame:
-    """The day folders in which the active feeds' new objects can lie."""
+    """The day folders in which the feeds' new objects can lie."""
     days = F.datediff(F.lit(run.clock.date()), "mark_date")
     if not until_today:
         days = F.least(days, F.col("day_limit") - 1).cast("int")
     last_day = keys.as_day(F.date_add("mark_date", days))
-    usable = active_feeds(feeds).where(F.col("mark_date").isNotNull())
+    usable = feeds.where(F.col("mark_date").isNotNull())
     return usable.select(*FEED_FOLDER, F.col("mark_ds").alias("first_day"), last_day.alias("last_day"))
 
 

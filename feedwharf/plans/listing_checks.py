@@ -23,16 +23,11 @@ from feedwharf.sources.state import RECORD_KEY, WRITE_ORDER
 
 def inventory(listing: DataFrame, configs: DataFrame) -> DataFrame:
     """Each distinct key with its folder values, and whether it is ``malformed``, ``claimed`` by a feed or not."""
-    well_formed = F.col("well_formed")
-    parts = {name: F.when(well_formed, value) for name, value in keys.raw_key_parts("object_key").items()}
-    parsed = (
-        listing.select("object_key")
-        .distinct()
-        .withColumn("well_formed", keys.is_well_formed("object_key"))
-        .withColumns(parts)
-    )
+    segments = F.when(keys.is_well_formed("object_key"), keys.raw_key_segments("object_key"))
+    parts = keys.folder_values("segments")
+    parsed = listing.select("object_key").distinct().withColumn("segments", segments).withColumns(parts)
     folders = configs.select(*FEED_FOLDER, F.lit(True).alias("claimed")).distinct()
-    status = F.when(F.col("claimed"), "claimed").when(well_formed, "unclaimed").otherwise("malformed")
+    status = F.when(F.col("claimed"), "claimed").when(F.col("segments").isNull(), "malformed").otherwise("unclaimed")
     return join_lookup(parsed, folders, FEED_FOLDER, "left").select(
         "object_key", status.alias("status"), *parts, keys.file_name("object_key").alias("file_name")
     )

@@ -17,9 +17,8 @@ from feedwharf.sources.staging import Staging
 def manifest_findings(listing: DataFrame, feeds: DataFrame, manifests: DataFrame) -> DataFrame:
     """Keys that were not handed to exactly one run: ``gone`` from the store, ``repeated``, or ``never_listed``."""
     handed = join_lookup(manifest_keys(manifests, LISTING), feeds.select("source"), ["source"], "left_semi")
-    due = eligible_objects(listing, feeds, ["default_ds", "default_ts", "mark_ds", "mark_ts"]).where(
-        (keys.stamp() > keys.stamp("default")) & (keys.stamp() <= keys.stamp("mark"))
-    )
+    behind_mark = (keys.stamp() > keys.stamp("default")) & (keys.stamp() <= keys.stamp("mark"))
+    due = eligible_objects(listing, feeds, ["default_ds", "default_ts", "mark_ds", "mark_ts"], where=behind_mark)
     counts = (
         handed.withColumn("handed", F.lit(True))
         .unionByName(due.select("source", "object_key"), allowMissingColumns=True)

@@ -29,11 +29,12 @@ READINGS = {
 
 def statements() -> dict[str, str]:
     """One self-contained statement for each query that has SQL, by query name."""
-    shared = {path.stem: path.read_text() for path in FOLDER.glob("shared/*.sql")}
-    return {path.stem: _completed(path.read_text(), shared) for path in sorted(FOLDER.glob("*.sql"))}
+    return {path.stem: completed(path.read_text()) for path in sorted(FOLDER.glob("*.sql"))}
 
 
-def _completed(body: str, shared: dict[str, str]) -> str:
+def completed(body: str) -> str:
+    """A statement with the shared relations and readings that it uses spelled out."""
+    shared = {path.stem: path.read_text() for path in FOLDER.glob("shared/*.sql")}
     relations = ",\n".join(f"{name} AS (\n{shared[name]})" for name in dict.fromkeys(_needed(body, shared)))
     statement = f"WITH {relations}\nSELECT * FROM (\n{body})" if relations else body
     call = rf"\b({'|'.join(READINGS)})\(([\w.]+)\)"

@@ -74,7 +74,7 @@ def limit_files_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
         sizes = parquet.partition_sizes(parquet.read_table(spark, path, costs.schema), ["ingest_ds"])
         return sizes.select(F.lit(limit).alias("object_per_partition"), "*")
 
-    with parquet.small_write_tasks(spark), parquet.partition_discovery(spark):
+    with parquet.write_settings(spark), parquet.partition_discovery(spark):
         return union_all(run_concurrently(spark, written, (0, 1, 4)))
 
 

@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Extracts compress so well that even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # A load generates code for every table, far more classes than the default cache keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -53,7 +53,7 @@ def write_partitions(
     elif rebalance:
         rows = rows.hint("rebalance", *partition_by)
     try:
-        with small_write_tasks(rows.sparkSession):
+        with write_settings(rows.sparkSession):
             rows.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
     except (PySparkException, Py4JJavaError) as error:
         raise TableWriteError(f"Cannot write the table at {path}") from error
@@ -104,9 +104,17 @@ def partition_sizes(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     )
 
 
-def small_write_tasks(spark: SparkSession) -> AbstractContextManager:
-    """Opening a file costs more than a few rows do, so keep Spark from giving many small partitions to one task."""
-    return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"})
+def write_settings(spark: SparkSession) -> AbstractContextManager:
+    """The settings under which partitions are written."""
+    return session_settings(
+        spark,
+        {
+            # Opening a file costs more than a few rows do, so many small partitions should not go to one task.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+            # A task that meets only a few partitions keeps their files open instead of sorting its rows first.
+            "spark.sql.maxConcurrentOutputFileWriters": "16",
+        },
+    )
 
 
 def partition_discovery(spark: SparkSession) -> AbstractContextManager:

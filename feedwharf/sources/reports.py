@@ -13,8 +13,8 @@ def write_report(rows: DataFrame, lake: Lake, name: str, run: Run) -> None:
     write_partitions(rows.withColumn("run_id", F.lit(run.run_id)), lake.report(name), ["run_id"])
 
 
-def read_report(spark: SparkSession, lake: Lake, name: str, run: Run, schema: StructType | None = None) -> DataFrame:
-    """The rows that a run stored in the report ``name``. With a ``schema`` there need not be any."""
+def read_report(spark: SparkSession, lake: Lake, name: str, run: Run, schema: StructType | str) -> DataFrame:
+    """The columns in ``schema`` of the rows, if any, that a run stored in the report ``name``."""
     return read_table(spark, f"{lake.report(name)}/run_id={run.run_id}", schema)
 
 

@@ -38,14 +38,18 @@ class TableSpec:
     def from_config(cls, entry: Mapping[str, Any]) -> "TableSpec":
         """From ``table_name``, ``source_schema``, ``target_schema`` and ``object_per_partition``.
 
-        The source schema is Spark schema JSON, or just a list of column names.
+        The source schema is Spark schema JSON, or just a list of column names. A target schema without any lineage
+        column gets all of them.
         """
         source = _document(entry["source_schema"])
         names = source if isinstance(source, list) else T.StructType.fromJson(source).names
+        target = [TargetColumn(*column) for column in entry["target_schema"]]
+        if not any(column.name in LINEAGE_COLUMNS for column in target):
+            target += [TargetColumn(*column) for column in LINEAGE_COLUMNS.items()]
         return cls(
             name=entry["table_name"].lower(),
             source_columns=tuple(name.lower() for name in names),
-            target=tuple(TargetColumn(*column) for column in entry["target_schema"]),
+            target=tuple(target),
             files_per_partition=int(entry.get("object_per_partition") or 0),
         )
 

@@ -19,7 +19,7 @@ from feedwharf.operators.setops import union_all
 from feedwharf.run import Run
 from feedwharf.session import run_concurrently
 from feedwharf.sources.catalog import CatalogTable, create_database
-from feedwharf.sources.parquet import partition_discovery, read_table, small_write_tasks, write_partitions
+from feedwharf.sources.parquet import partition_discovery, read_table, write_partitions, write_settings
 from feedwharf.sources.specs import Specs
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ class TargetTables:
             return None
 
         blocks = blocks.select("table_name", "source", "input_file_name", *self.extra_columns, *BLOCK_COLUMNS)
-        with small_write_tasks(blocks.sparkSession):
+        with write_settings(blocks.sparkSession):
             errors = fan_out(with_lineage(blocks, run), "table_name", self.widest_first(), load_table)
         return LoadResult(
             written=[name for name, error in errors.items() if not error],

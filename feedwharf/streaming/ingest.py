@@ -27,8 +27,8 @@ PARTITION = ("table_name", "source")
 class ArchiveStream:
     """Keeps each table's partitions at their newest delivery, from archives that may come in any order.
 
-    An archive counts if it was pending under its feed's mark when the stream first started. A small table remembers
-    which archive each partition came from, so that an older delivery that arrives later is not even unpacked again.
+    An archive counts if it was pending under its feed's mark when the stream first started. The table ``loaded`` has
+    the archive that each partition came from, so that an older delivery that arrives later is not unpacked again.
     It is updated after the partitions, so a batch that stopped halfway is done again.
     """
 
@@ -38,7 +38,7 @@ class ArchiveStream:
         self._run = run
         self._folder = lake.stream("archives")
         self._feeds = _as_first_seen(archive_feeds(active_feeds(feeds)), f"{self._folder}/feeds")
-        self._loaded = KeyedTable(
+        self.loaded = KeyedTable(
             feeds.sparkSession,
             f"{self._folder}/loaded",
             "table_name string, source string, loaded_key string",
@@ -56,10 +56,10 @@ class ArchiveStream:
         members = materialize(pending.members(["source", "delimiter"]))
         report_skipped(members, self._lake, replace(self._run, run_id=f"{self._run.run_id}-batch-{batch_id}"))
 
-        newest = members_to_load(members, self.tables.specs).join(self._loaded.read(), list(PARTITION), "left")
+        newest = members_to_load(members, self.tables.specs).join(self.loaded.read(), list(PARTITION), "left")
         chosen = materialize(newest.where(F.col("loaded_key").isNull() | (F.col("archive_key") > F.col("loaded_key"))))
         self.tables.load(Archives.from_table(batch).read_blocks(chosen), self._run).require_success()
-        self._loaded.merge(chosen.select(*PARTITION, F.col("archive_key").alias("loaded_key")))
+        self.loaded.merge(chosen.select(*PARTITION, F.col("archive_key").alias("loaded_key")))
 
 
 def append_staged_files(

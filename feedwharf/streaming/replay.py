@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
-from feedwharf.folders import WITHOUT_CHECKSUM_FILES, Folder
+from feedwharf.folders import Folder
 from feedwharf.scratch import WorkFolder
+from feedwharf.sources.parquet import write_partitions
 from feedwharf.streaming.runner import inbox_stream
 
 WAVES = 3
@@ -33,8 +34,7 @@ def _deliver(table: DataFrame, wave: Column, job: StreamJob) -> None:
     """Move one wave at a time into an inbox, and start the job again on its stream after each."""
     spark = table.sparkSession
     with WorkFolder(spark, "replay") as work:
-        waves = table.withColumn("wave", F.format_string("%06d", wave))
-        waves.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy("wave").parquet(work.path)
+        write_partitions(table.withColumn("wave", F.lpad(wave.cast("string"), 6, "0")), work.path, ["wave"])
         inbox = f"{work.path}/inbox"
         Folder(spark, inbox).create()
         for name in work.matches("wave=*"):

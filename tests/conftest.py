@@ -1,11 +1,13 @@
-"""One local session for all tests, and the folders with the input tables."""
+"""One local session for all tests, and the places that they read from and write to."""
 
 import os
+import uuid
 from datetime import datetime
 
 import pytest
 
 from feedwharf import Lake, Run
+from feedwharf.operators import joins
 from feedwharf.session import build_session
 
 
@@ -27,8 +29,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+def data_dir() -> str:
+    """The folder of input tables that the queries are checked on."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture
@@ -39,3 +42,25 @@ def lake(tmp_path) -> Lake:
 @pytest.fixture
 def run() -> Run:
     return Run("run-1", datetime(2024, 8, 1, 15, 30))
+
+
+@pytest.fixture
+def database() -> str:
+    return f"test_{uuid.uuid4().hex}"
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Makes every lookup count as too large to broadcast, as it would be in a very large installation."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def all_partitions(spark):
+    """Keeps Spark from merging the shuffle partitions of a small input, so that groups really span tasks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

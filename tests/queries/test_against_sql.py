@@ -1,18 +1,44 @@
-"""Every query that has SQL returns what DuckDB computes from that SQL."""
+"""Every query that has SQL returns what DuckDB computes from that SQL, by a plan that can scale."""
 
 import pytest
 
-from feedwharf.queries import archives, catalog, extracts, ingest, listing, sql, staged, streams, tables
-from tests.support.compare import assert_same_rows, run_sql
+from feedwharf.queries import sql
+from feedwharf.queries.registry import queries_by_name
+from tests.support.compare import assert_same_rows, plan_of, run_sql
 
+QUERIES = queries_by_name()
 STATEMENTS = sql.statements()
-MODULES = (archives, catalog, extracts, ingest, listing, staged, streams, tables)
+
+# Operators that pair all rows, or hand them to Python one at a time.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+LISTING_QUERIES = (
+    "advance_marks",
+    "feed_backlog",
+    "list_new_objects",
+    "parse_object_keys",
+    "read_manifests",
+    "route_staged_files",
+    "run_history",
+    "scan_object_store",
+)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.001"
-    query = next(getattr(module, name) for module in MODULES if hasattr(module, name))
-    result, expected = query(spark, data_dir), run_sql(STATEMENTS[name], data_dir)
+def test_query_equals_its_sql(spark, data_dir, name):
+    result, expected = QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
+    assert expected.num_rows > 0
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+    plan = plan_of(result)
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+
+
+@pytest.mark.parametrize("name", LISTING_QUERIES)
+def test_query_equals_its_sql_on_odd_rows(spark, sample_dir, name):
+    assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(STATEMENTS[name], sample_dir))
+
+
+@pytest.mark.parametrize("name", ["list_with_exclusions", "late_objects", "site_costs_in_effect"])
+def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, data_dir, no_broadcasts, all_partitions, name):
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))

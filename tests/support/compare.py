@@ -1,7 +1,9 @@
 """Comparing results as bags of rows."""
 
+import io
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -28,6 +30,18 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     )
 
 
+def values_of(result: DataFrame, column: str) -> list:
+    """The sorted values of one column."""
+    return sorted(value for (value,) in rows_of(result.select(column)))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with the details of every node."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:

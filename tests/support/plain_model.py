@@ -69,7 +69,7 @@ class PlainModel:
         self.archives = {row["object_key"]: row for row in self._rows("raw_archives")}
         self.staged = {row["object_key"]: row["content"] for row in self._rows("staged_files")}
         self.feeds = {config["source"]: config for config in self._rows("feed_configs")}
-        by_id = {"#".join(f[n] for n in ("subtenant", "source", "database_name", "feed_name")): f for f in self.feeds.values()}
+        by_id = {"{subtenant}#{source}#{database_name}#{feed_name}".format(**f): f for f in self.feeds.values()}
         for record in sorted(self._rows("hwm_records"), key=lambda row: (row["audit_timestamp"], row["write_id"])):
             if record["hwm_type"] == "custom" and record["hwm_id"] in by_id:
                 by_id[record["hwm_id"]].update(record)
@@ -104,7 +104,27 @@ class PlainModel:
         return self._stored_records(self._staged_load)
 
     def register_tables(self):
-        return [(e.table, e.source, len(self.specs[e.table]["target_schema"]), len(e.records)) for e in self._staged_load]
+        for extract in self._staged_load:
+            yield extract.table, extract.source, len(self.specs[extract.table]["target_schema"]), len(extract.records)
+
+    def table_freshness(self):
+        for extract in self._staged_load:
+            day = real_date(extract.name[:8])
+            newest = max(real_date(other.name[:8]) for other in self._staged_load if other.source == extract.source)
+            ages = (real_date(TODAY) - day).days, (newest - day).days
+            yield extract.table, extract.source, extract.name[:8], "153000", *ages
+
+    def staging_retention(self):
+        newest = {extract.origin for extract in last_with_records(self._staged_extracts.values())}
+        for key in self.staged:
+            source, extract = key.split("/")[1], self._staged_extracts.get(key)
+            if extract is None:
+                yield key, source, None, False, "unrouted"
+            elif key not in newest:
+                yield key, source, extract.table, False, "superseded" if extract.records else "empty"
+            else:
+                handed_on = key in self._manifest_keys[source, "unzip_file"]
+                yield key, source, extract.table, True, "current" if handed_on else "never_handed_on"
 
     def load_status_report(self):
         loaded = {extract.origin for extract in self._staged_load}
@@ -132,10 +152,14 @@ class PlainModel:
 
     def read_csv_with_type_map(self):
         types = ["string"] * 3 + ["timestamp", "boolean", "date", "double", "string", "string", "boolean", "string"]
-        return [(e.origin, *map(read, row.values(), types)) for e in self._staged_of("vendor_costs") for row in self._bound(e)]
+        for extract in self._staged_of("vendor_costs"):
+            for fields in extract.records:
+                padded = fields + [""] * len(types)
+                yield extract.origin, *(read(field or None, kind) for field, kind in zip(padded, types))
 
     def stream_append_staged_files(self):
-        return [(e.source, e.name, e.business_date, *row) for e in self._staged_of("retail_prices") for row in self._typed(e)]
+        for extract in self._staged_of("retail_prices"):
+            yield from ((extract.source, extract.name, extract.business_date, *row) for row in self._typed(extract))
 
     def header_drift_report(self):
         for key, extract in self._staged_extracts.items():
@@ -150,7 +174,8 @@ class PlainModel:
                 "renamed": True,
             }
             differences = (place for place, pair in enumerate(zip_longest(found, expected), 1) if pair[0] != pair[1])
-            yield key, extract.table, next(filter(verdicts.get, verdicts)), len(expected), len(found), next(differences, None)
+            status = next(filter(verdicts.get, verdicts))
+            yield key, extract.table, status, len(expected), len(found), next(differences, None)
 
     def quarantine_bad_records(self):
         for key, extract in self._staged_extracts.items():
@@ -183,7 +208,8 @@ class PlainModel:
                 continue
             routed = [name for name, _ in members if self._route(name)]
             counts = len(members), sum(len(data) for _, data in members), len(routed), len(members) - len(dict(members))
-            yield key, "ok" if members else "no_members", *counts, sum(name[:8] != file_name(key)[:8] for name in routed)
+            misdated = sum(name[:8] != file_name(key)[:8] for name in routed)
+            yield key, "ok" if members else "no_members", *counts, misdated
 
     def staging_collisions(self):
         places = defaultdict(list)
@@ -206,7 +232,10 @@ class PlainModel:
 
     def table_volume_drift(self):
         for feed in self.feeds.values():
-            counts = {key: {e.table: len(e.records) for e in self._extracts_in(feed, [key])} for key in self._readable_keys(feed)}
+            counts = {
+                key: {extract.table: len(extract.records) for extract in self._extracts_in(feed, [key])}
+                for key in self._readable_keys(feed)
+            }
             for earlier, key in pairwise(counts):
                 for table in counts[earlier] | counts[key]:
                     was, now = counts[earlier].get(table), counts[key].get(table)
@@ -266,8 +295,8 @@ class PlainModel:
             wanted = re.search(feed["pattern"] or "", key, re.ASCII)
         except re.error:
             return False
-        stamp = key_parts(key)[2:]
-        return bool(wanted and real_date(feed["ingest_ds"])) and stamp > (feed["ingest_ds"], feed["ingest_ts"]) and stamp[0] <= TODAY
+        stamp, mark = key_parts(key)[2:], (feed["ingest_ds"], feed["ingest_ts"])
+        return bool(wanted and real_date(mark[0])) and stamp > mark and stamp[0] <= TODAY
 
     @cached_property
     def _manifest_keys(self) -> dict[tuple, list[str]]:
@@ -284,7 +313,8 @@ class PlainModel:
 
     @cached_property
     def _staged_extracts(self) -> dict[str, Extract]:
-        found = (self._extract(key.split("/")[1], key, file_name(key), self.staged[key].encode()) for key in sorted(self.staged))
+        files = sorted(self.staged.items())
+        found = (self._extract(key.split("/")[1], key, file_name(key), text.encode()) for key, text in files)
         return {extract.origin: extract for extract in found if extract}
 
     @cached_property
@@ -325,8 +355,9 @@ class PlainModel:
 
     def _extract(self, source: str, origin: str, name: str, data: bytes) -> Extract | None:
         delimiter = self.feeds.get(source, {}).get("delimiters") or "|"
-        table = self._route(name)
-        return Extract(table, source, origin, name, data, parse(data.decode(errors="replace"), delimiter)) if table else None
+        if table := self._route(name):
+            return Extract(table, source, origin, name, data, parse(data.decode(errors="replace"), delimiter))
+        return None
 
     def _route(self, name: str) -> str | None:
         table = ascii_lower(name[8:-4])
@@ -340,7 +371,8 @@ class PlainModel:
 
     def _bound(self, extract: Extract) -> list[dict]:
         names = self._source_columns(extract.table)
-        return [{name: value or None for name, value in zip(names, fields + [""] * len(names))} for fields in extract.records]
+        padded = (fields + [""] * len(names) for fields in extract.records)
+        return [{name: value or None for name, value in zip(names, fields)} for fields in padded]
 
     def _typed(self, extract: Extract) -> list[list]:
         target = self._target(extract.table)
@@ -349,8 +381,10 @@ class PlainModel:
     def _totals(self, extract: Extract) -> tuple[int, int]:
         return len(extract.records), sum(len(printed(row)) for row in self._typed(extract))
 
-    def _stored_records(self, extracts) -> list[tuple]:
-        return [(e.table, e.source, e.name, e.business_date, "run-1", printed(row)) for e in extracts for row in self._typed(e)]
+    def _stored_records(self, extracts):
+        for extract in extracts:
+            lineage = extract.source, extract.name, extract.business_date, "run-1"
+            yield from ((extract.table, *lineage, printed(row)) for row in self._typed(extract))
 
     def _rows(self, table: str) -> list[dict]:
         return pq.read_table(f"{self.data_dir}/{table}.parquet").to_pylist()

@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 
 def parse(text: str, delimiter: str) -> list[list[str]]:
     """The header and the records of a text."""
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     lines, at = [], 0
     while at < len(text):
         start, fields = at, []
@@ -79,7 +79,8 @@ def _moment(text: str) -> datetime | None:
 
 
 def printed(values: list) -> str:
-    return "|".join("" if value is None else str(value).lower() if isinstance(value, bool) else str(value) for value in values)
+    texts = (str(value).lower() if isinstance(value, bool) else value for value in values)
+    return "|".join("" if text is None else str(text) for text in texts)
 
 
 def ascii_lower(text: str) -> str:
