@@ -65,6 +65,9 @@ def build_parser() -> argparse.ArgumentParser:
         add_job(name).add_argument("--skip-gaps", action="store_true", help="start day windows at the first new object")
     for name in (*LATER_STEPS, *OTHER_JOBS):
         add_job(name)
+    change = add_job("set")
+    change.add_argument("source", help="the feed")
+    change.add_argument("changes", nargs="+", type=_setting, metavar="NAME=VALUE", help="such as active=false")
     restore = add_job("restore")
     restore.add_argument("--table", required=True)
     restore.add_argument("--as-of", type=_utc_time, required=True, help="the moment to go back to")
@@ -81,8 +84,21 @@ def _execute(arguments: argparse.Namespace, spark: SparkSession) -> DataFrame:
     clock = arguments.clock or datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     run = Run(arguments.run_id or f"run-{clock:%Y%m%d-%H%M%S}", clock)
     jobs = Jobs(spark, Deployment.from_file(arguments.deployment), run, arguments.test)
-    options = {name: value for name, value in vars(arguments).items() if name in ("skip_gaps", "table", "as_of")}
-    return getattr(jobs, arguments.command)(**options)
+    job = getattr(jobs, arguments.command)
+    match arguments.command:
+        case "daily" | "list":
+            return job(arguments.skip_gaps)
+        case "set":
+            return job(arguments.source, dict(arguments.changes))
+        case "restore":
+            return job(arguments.table, arguments.as_of)
+        case _:
+            return job()
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _utc_time(text: str) -> datetime:

@@ -1,10 +1,12 @@
 """The jobs of one deployment, bound to its folders. This is what a scheduler or the command line calls."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwharf.deployment import Deployment
 from feedwharf.errors import ConfigurationError
@@ -13,7 +15,7 @@ from feedwharf.plans.daily import commit_run, run_daily
 from feedwharf.plans.feeds import resolve_feeds
 from feedwharf.plans.listing import day_windows, run_listing
 from feedwharf.plans.load import run_load
-from feedwharf.plans.marks import start_run
+from feedwharf.plans.marks import change_settings, start_run
 from feedwharf.plans.unpack import run_unpack, stored_archives
 from feedwharf.run import Lake, Run
 from feedwharf.sources.archives import Archives
@@ -69,6 +71,17 @@ class Jobs:
         self._require_live("move marks")
         return commit_run(self._feeds(), self._manifests(), self.lake, self.run)
 
+    def set(self, source: str, changes: Mapping[str, str]) -> DataFrame:
+        """Change a feed's stored settings or its mark."""
+        own = F.col("source") == source
+        feed = self._feeds().where(own)
+        if feed.isEmpty():
+            raise ConfigurationError(f"The deployment has no feed {source}")
+        self._require_live("change settings")
+        change_settings(feed, changes, self._state, self.run)
+        shown = ["source", "active", "pattern", "mark_ds", "mark_ts", "max_days", "max_objects"]
+        return self._feeds().where(own).select(shown)
+
     def stream(self) -> DataFrame:
         """Load the archives that appeared since the stream last ran, in place of the daily run."""
         job = ArchiveStream(self._feeds(), self.deployment.specs, self.lake, self.run)

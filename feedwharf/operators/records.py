@@ -4,7 +4,7 @@ Text travels as *blocks*: rows with the ``text`` of whole records, the file's ``
 counts a file's blocks from 0. Any other column describes the file and is passed on to its records.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,20 +23,24 @@ def as_blocks(files: DataFrame) -> DataFrame:
 
 def split_records(blocks: DataFrame, header: bool = True) -> DataFrame:
     """One row per record, with its ``fields`` and its ``record_no``, which counts from 1 within the block."""
-    described = identifiers(name for name in blocks.columns if name not in BLOCK_COLUMNS)
+    return record_splitter(header)(blocks)
+
+
+def record_splitter(header: bool = True) -> Callable[[DataFrame], DataFrame]:
+    """``split_records`` for use on many frames, with its expressions built only once."""
     delimiter, pattern = F.col("delimiter"), F.col("_pattern")
+    per_block = delimited.delimiter_pattern(delimiter)
+    lines = F.posexplode(delimited.record_lines("text", pattern)).alias("_index", "_line")
     # A header is line 0 of its file, so the lines of any other block are numbered from 1.
     first_no = F.when((F.col("block_no") == 0) & F.lit(header), 0).otherwise(1).cast("bigint")
-    return (
-        blocks.withColumn("_pattern", delimited.delimiter_pattern(delimiter))
-        .select("*", F.posexplode(delimited.record_lines("text", pattern)).alias("_index", "_line"))
-        .select(
-            *described,
-            (first_no + F.col("_index")).alias("record_no"),
-            delimited.fields(F.col("_line"), delimiter, pattern).alias("fields"),
-        )
-        .where(F.col("record_no") > 0)
-    )
+    per_line = {"record_no": first_no + F.col("_index"), "fields": delimited.fields(F.col("_line"), delimiter, pattern)}
+    is_record = F.col("record_no") > 0
+
+    def split(blocks: DataFrame) -> DataFrame:
+        records = blocks.withColumn("_pattern", per_block).select("*", lines).withColumns(per_line).where(is_record)
+        return records.drop(*BLOCK_COLUMNS, "_pattern", "_index", "_line")
+
+    return split
 
 
 def bind_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:

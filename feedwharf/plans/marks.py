@@ -1,15 +1,28 @@
 """High-water marks: reading them at the start of a run, moving them at its end, and looking back at their moves."""
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwharf.errors import ConfigurationError
 from feedwharf.functions import keys
 from feedwharf.operators.ordered import with_previous_row
 from feedwharf.plans.feeds import feed_objects, resolve_feeds
 from feedwharf.run import Run
 from feedwharf.scratch import materialize
 from feedwharf.sources.manifests import LISTING, manifest_keys
-from feedwharf.sources.state import RECORD_KEY, WRITE_ORDER, StateStore
+from feedwharf.sources.state import RECORD_KEY, SETTINGS, WRITE_ORDER, StateStore
+
+# What a setting may be changed to by hand. A pattern may be any text.
+SETTING_SPELLINGS = {
+    "active": "true|false",
+    "ingest_ds": keys.REAL_DAY,
+    "ingest_ts": "[0-9]{6}",
+    "max_days": "[1-9][0-9]*",
+    "max_objects": "[1-9][0-9]*",
+}
 
 
 def start_run(configs: DataFrame, state: StateStore, run: Run) -> DataFrame:
@@ -21,8 +34,18 @@ def start_run(configs: DataFrame, state: StateStore, run: Run) -> DataFrame:
 
 def store_marks(feeds: DataFrame, state: StateStore, run: Run) -> None:
     """Make ``new_ds`` and ``new_ts`` the marks of these feeds. Their other settings stay as they are."""
-    # A record from a clock that ran ahead would otherwise outrank every new mark.
-    state.append(_as_records(feeds, "new", F.greatest("audit_timestamp", F.lit(run.audit_timestamp))))
+    state.append(_as_records(feeds, "new", _next_audit_timestamp(run)))
+
+
+def change_settings(feeds: DataFrame, changes: Mapping[str, str | None], state: StateStore, run: Run) -> None:
+    """Store new values for some of the ``SETTINGS`` of these feeds. This may move a mark in either direction."""
+    if unknown := sorted(set(changes) - set(SETTINGS)):
+        raise ConfigurationError(f"{unknown} are not among the settings {list(SETTINGS)}")
+    for name, value in changes.items():
+        if name in SETTING_SPELLINGS and not re.fullmatch(SETTING_SPELLINGS[name], value or ""):
+            raise ConfigurationError(f"{name} cannot be {value!r}")
+    records = _as_records(feeds, "mark", _next_audit_timestamp(run))
+    state.append(records.withColumns({name: F.lit(value) for name, value in changes.items()}))
 
 
 def move_marks(feeds: DataFrame, loaded: DataFrame, state: StateStore, run: Run) -> DataFrame:
@@ -93,6 +116,11 @@ def _set_marks(feeds: DataFrame, targets: DataFrame, allowed: Column, state: Sta
     return moves.select("source", *old, "new_ds", "new_ts", "moved")
 
 
+def _next_audit_timestamp(run: Run) -> Column:
+    """The run's clock, unless a feed's last record came from a clock that ran ahead and would outrank the new one."""
+    return F.greatest("audit_timestamp", F.lit(run.audit_timestamp))
+
+
 def _as_records(feeds: DataFrame, mark: str, audit_timestamp: Column) -> DataFrame:
     return feeds.withColumns(
         {"ingest_ds": F.col(f"{mark}_ds"), "ingest_ts": F.col(f"{mark}_ts"), "audit_timestamp": audit_timestamp}

@@ -14,7 +14,7 @@ from feedwharf.functions.quoting import identifier
 from feedwharf.functions.readings import row_text
 from feedwharf.operators.conform import TargetColumn, conform, with_lineage
 from feedwharf.operators.fan_out import fan_out
-from feedwharf.operators.records import BLOCK_COLUMNS, bind_columns, split_records
+from feedwharf.operators.records import BLOCK_COLUMNS, bind_columns, record_splitter
 from feedwharf.operators.setops import union_all
 from feedwharf.run import Run
 from feedwharf.session import run_concurrently
@@ -58,6 +58,7 @@ class TargetTables:
         Blocks carry ``table_name``, ``source``, ``input_file_name`` and the extra columns. They are read once for all
         tables, which are then written side by side. ``on_written`` hears of each finished table.
         """
+        split_records = record_splitter()
 
         def load_table(name: str, own_blocks: DataFrame) -> TableWriteError | None:
             try:

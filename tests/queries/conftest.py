@@ -1,9 +1,49 @@
+"""Inputs for the query tests, and a way to run many small queries at once."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
 
+from feedwharf.queries.registry import queries_by_name
+from tests.support.compare import plan_of
 from tests.support.sample_tables import write_sample_tables
 
+QUERIES_AT_ONCE = 4
+
+
+class Answer(NamedTuple):
+    rows: pa.Table
+    plan: str
+
 
 @pytest.fixture(scope="session")
 def sample_dir(spark, tmp_path_factory) -> str:
     """A folder of small, odd input tables."""
     return write_sample_tables(tmp_path_factory.mktemp("sample"))
+
+
+@pytest.fixture(scope="class")
+def answer(spark, request) -> Iterator[Callable[[str, str], Answer]]:
+    """Runs a query, by name, on a folder.
+
+    On small tables a query leaves most cores idle. So the first call also starts the queries of the other selected
+    tests in its class, each in a session of its own.
+    """
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    started: dict[tuple[str, str], Future] = {}
+
+    def run_query(name: str, folder: str) -> Answer:
+        result = queries_by_name()[name](spark.newSession(), folder)
+        return Answer(result.toArrow(), plan_of(result))
+
+    def get(name: str, folder: str) -> Answer:
+        if (name, folder) not in started:
+            started.update({(other, folder): pool.submit(run_query, other, folder) for other in selected})
+        return started[name, folder].result()
+
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield get
+    pool.shutdown(cancel_futures=True)

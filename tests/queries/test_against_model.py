@@ -21,25 +21,28 @@ ESTIMATES = {
 }
 
 
-def check(spark, folder, name):
+def check(rows, name, folder):
     expected = list(getattr(PlainModel(folder), name)())
     assert expected
-    assert_same_rows(QUERIES[name](spark, folder), expected)
+    assert_same_rows(rows, expected)
 
 
-@pytest.mark.parametrize("name", [name for name in MODELLED if name != "replace_snapshot"])
-def test_query_equals_the_model_on_odd_rows(spark, sample_dir, name):
-    check(spark, sample_dir, name)
+class TestOnOddRows:
+    @pytest.mark.parametrize("name", [name for name in MODELLED if name != "replace_snapshot"])
+    def test_query_equals_the_model(self, answer, sample_dir, name):
+        check(answer(name, sample_dir).rows, name, sample_dir)
 
 
-@pytest.mark.parametrize("name", ["daily_ingest", "replace_snapshot", "cast_failure_counts", "table_volume_drift"])
-def test_query_equals_the_model_on_all_tables(spark, data_dir, name):
-    check(spark, data_dir, name)
+class TestOnAllTables:
+    @pytest.mark.parametrize("name", ["daily_ingest", "replace_snapshot", "cast_failure_counts", "table_volume_drift"])
+    def test_query_equals_the_model(self, answer, data_dir, name):
+        check(answer(name, data_dir).rows, name, data_dir)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("name", ["ingest_run_report", "stream_append_staged_files"])
-def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, sample_dir, no_broadcasts, name):
-    check(spark, sample_dir, name)
+def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, sample_dir, name):
+    check(QUERIES[name](spark, sample_dir), name, sample_dir)
 
 
 def test_every_query_is_checked_in_some_way():

@@ -4,7 +4,7 @@ import pytest
 
 from feedwharf.queries import sql
 from feedwharf.queries.registry import queries_by_name
-from tests.support.compare import assert_same_rows, plan_of, run_sql
+from tests.support.compare import assert_same_rows, run_sql
 
 QUERIES = queries_by_name()
 STATEMENTS = sql.statements()
@@ -24,21 +24,27 @@ LISTING_QUERIES = (
 )
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
+def check(found, name, folder):
+    expected = run_sql(STATEMENTS[name], folder)
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert found.rows.column_names == expected.column_names
+    assert_same_rows(found.rows, expected)
+    assert not [operator for operator in UNSCALABLE if operator in found.plan]
 
 
-@pytest.mark.parametrize("name", LISTING_QUERIES)
-def test_query_equals_its_sql_on_odd_rows(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(STATEMENTS[name], sample_dir))
+class TestOnAllTables:
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_query_equals_its_sql(self, answer, data_dir, name):
+        check(answer(name, data_dir), name, data_dir)
 
 
+class TestOnOddRows:
+    @pytest.mark.parametrize("name", LISTING_QUERIES)
+    def test_query_equals_its_sql(self, answer, sample_dir, name):
+        check(answer(name, sample_dir), name, sample_dir)
+
+
+@pytest.mark.usefixtures("no_broadcasts", "all_partitions")
 @pytest.mark.parametrize("name", ["list_with_exclusions", "late_objects", "site_costs_in_effect"])
-def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, data_dir, no_broadcasts, all_partitions, name):
+def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, data_dir, name):
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))

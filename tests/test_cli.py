@@ -37,7 +37,7 @@ def job(spark, deployment, tmp_path):
     def call(name, *options, status=SUCCEEDED):
         output = str(tmp_path / uuid.uuid4().hex)
         run = ["--run-id", "run-1", "--clock", "2024-08-01T17:30+02:00"]
-        assert main([name, deployment, *run, "--output", output, *options], spark) == status
+        assert main([name, deployment, *options, *run, "--output", output], spark) == status
         return spark.read.parquet(output)
 
     return call
@@ -63,6 +63,13 @@ def test_a_run_in_steps_commits_only_what_was_unpacked_and_loaded(job):
     assert_same_rows(job("commit").where("moved").select("source", "new_ds"), [("a", "20240728")])
 
 
+def test_changed_settings_count_from_then_on(spark, deployment, job):
+    changed = job("set", "a", "active=false", "ingest_ds=20240701", "pattern=a=b")
+    assert_same_rows(changed, [("a", False, "a=b", "20240701", "120000", "10", "100")])
+    for mistake in (["a", "ingest_ds=20240231"], ["a", "colour=red"], ["nobody", "active=true"]):
+        assert main(["set", deployment, *mistake], spark) == JOB_FAILED
+
+
 def test_jobs_on_all_stored_archives(job):
     assert values_of(job("audit"), "status") == ["ok", "ok", "ok", "unreadable"]
     assert values_of(job("unusual").where("hold"), "source") == ["damaged"]
