@@ -21,15 +21,15 @@ DEFAULT_DELIMITER = "|"
 BYTE_ORDER_MARK = "\ufeff"
 
 # A quote that is still open after this many characters is taken for a stray one when a file is cut into blocks.
-LONGEST_QUOTED_FIELD = 256 << 20
+LONGEST_QUOTED_FIELD = 64 << 20
 
 # <D> stands for the delimiter. All repetition is possessive, so matching is linear and needs no stack.
-_FIELD_START = r"(?:(?<![^\n])|(?<=<D>))"
+_OPENING_QUOTE = r'"(?:(?<![^\n]")|(?<=<D>"))'
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_QUOTED_FIELD = rf'{_FIELD_START}"{_QUOTED_TEXT}"'
-RECORD = rf'(?:[^"\r\n]++|{_QUOTED_FIELD}|"|\r(?!\n))++'
+QUOTED_FIELD = rf'{_OPENING_QUOTE}{_QUOTED_TEXT}"'
+QUOTED_OR_OPEN_FIELD = rf"{QUOTED_FIELD}?"
+RECORD = rf'(?:[^"\r\n]++|{QUOTED_FIELD}|"|\r(?!\n))++'
 FIELD = rf'(?s)((?:"{_QUOTED_TEXT}")?+.*?)<D>'
-WHOLE_RECORDS = rf'(?:(?:[^"\n]++|{_QUOTED_FIELD}|(?!{_FIELD_START})")*+\n)*+'
 
 
 def delimiter_or_default(configured: Column) -> Column:
@@ -79,11 +79,11 @@ def cut_blocks(chunks: Iterable[bytes], delimiter: str) -> Iterator[str]:
 
     This runs inside the task that reads the file, and lets a file of any size be parsed by many tasks.
     """
-    record, whole_records = _compiled(RECORD, delimiter), _compiled(WHOLE_RECORDS, delimiter)
+    record, quoted = _compiled(RECORD, delimiter), _compiled(QUOTED_OR_OPEN_FIELD, delimiter)
     pieces = codecs.iterdecode(chunks, "utf-8", errors="replace")
     pending = next(pieces, "").removeprefix(BYTE_ORDER_MARK)
     for piece in pieces:
-        end = whole_records.match(pending).end()
+        end = _end_of_last_record(pending, quoted)
         if len(pending) - end > LONGEST_QUOTED_FIELD:
             end = pending.rfind("\n") + 1
         if record.search(pending, 0, end):
@@ -95,8 +95,22 @@ def cut_blocks(chunks: Iterable[bytes], delimiter: str) -> Iterator[str]:
 
 def count_records(chunks: Iterable[bytes], delimiter: str) -> int:
     """``record_count`` for bytes that a task is reading anyway."""
-    record = _compiled(RECORD, delimiter)
-    return max(sum(len(record.findall(block)) for block in cut_blocks(chunks, delimiter)) - 1, 0)
+    quoted, count = _compiled(QUOTED_FIELD, delimiter), 0
+    for block in cut_blocks(chunks, delimiter):
+        *ended, rest = quoted.sub("field", block).split("\n")
+        count += len(ended) - ended.count("") - ended.count("\r") + bool(rest)
+    return max(count - 1, 0)
+
+
+def _end_of_last_record(text: str, quoted: re.Pattern) -> int:
+    """The place after the last line break that is in no quoted field; 0 if there is none."""
+    line_break = text.rfind("\n")
+    for field in reversed(list(quoted.finditer(text))):
+        if field.end() <= line_break:
+            break
+        if field.start() < line_break:
+            line_break = text.rfind("\n", 0, field.start())
+    return line_break + 1
 
 
 def _for_delimiter(template: str, pattern: Column) -> Column:

@@ -10,35 +10,48 @@ from feedwharf.scratch import WorkFolder, materialize
 BROADCAST_JUMPS = 7
 
 
-def follow_links(links: DataFrame, with_path: bool = False) -> DataFrame:
+def follow_links(links: DataFrame) -> DataFrame:
     """Find where the chain from each node ends. ``links`` has one row per ``node`` and its nullable ``link``.
 
-    Returns ``node``, ``status``, ``last_node``, ``hops`` and ``path`` (from the last node back to this one, joined by
-    ``/``; null unless asked for). The status is ``ok`` if the last node has no link, ``dangling`` if it links to an
-    unknown node, and ``cycle``, with nulls in the other columns, if the chain never ends.
+    Adds ``status``, ``last_node`` and ``hops``. The status is ``ok`` if the last node has no link, ``dangling`` if it
+    links to an unknown node, and ``cycle``, with nulls in the other two columns, if the chain never ends.
+    """
+    return _follow(links, with_path=False).drop("path")
+
+
+def trace_paths(links: DataFrame) -> DataFrame:
+    """``follow_links``, and for each ``ok`` node the ``path`` from the last node back to it, joined by ``/``.
+
+    Paths are built only after the rings are known, because on a ring their length would double with every jump.
+    """
+    ends, is_ok = _follow(links, with_path=False), F.col("status") == "ok"
+    return _follow(ends.where(is_ok), with_path=True).unionByName(ends.where(~is_ok))
+
+
+def _follow(links: DataFrame, with_path: bool) -> DataFrame:
+    """Pointer jumping: each node takes over the progress of the node that it has reached.
 
-    Each node takes over the progress of the node it has reached (pointer jumping), so the number of passes is
-    logarithmic in the longest chain. A chain with n links has a node at every shorter distance from its end. Hence a
-    jump that finishes no node proves that all unfinished ones lead into rings.
+    So the number of passes is logarithmic in the longest chain. A chain with n links has a node at every shorter
+    distance from its end. Hence a jump that finishes no node proves that all unfinished ones lead into rings.
     """
-    spark = links.sparkSession
-    progress = links.select(
+    start = links.select(
         "node",
         "link",
+        F.col("link").alias("next_node"),
         F.when(F.col("link").isNull(), "ok").alias("status"),
         F.col("node").alias("last_node"),
         F.lit(0).cast("bigint").alias("hops"),
         (F.col("node") if with_path else F.lit(None)).cast("string").alias("path"),
-        F.lit(True).alias("just_finished"),
     )
-    with WorkFolder(spark, "chains") as work:
+    with WorkFolder(links.sparkSession, "chains") as work:
         # A written table, unlike a checkpoint, also resets the size estimates that self-joins multiply.
-        progress = work.store(_advance(work.store(progress)))
+        progress = work.store(_advance(work.store(start)))
         while not progress.where(F.col("just_finished")).isEmpty():
             progress = work.store(_advance(progress))
         finished = F.col("status").isNotNull()
         ends = progress.select(
             "node",
+            "link",
             F.coalesce("status", F.lit("cycle")).alias("status"),
             *(F.when(finished, F.col(name)).alias(name) for name in ("last_node", "hops", "path")),
         )
@@ -48,14 +61,14 @@ def follow_links(links: DataFrame, with_path: bool = False) -> DataFrame:
 def _advance(progress: DataFrame) -> DataFrame:
     """One pass. Most nodes of a tree soon point at its root, so the shuffled join is salted."""
     ahead = progress.select(
-        F.col("node").alias("link"), F.struct("link", "status", "last_node", "hops", "path").alias("ahead")
+        F.col("node").alias("next_node"), F.struct("next_node", "status", "last_node", "hops", "path").alias("ahead")
     )
     moving, jump = progress.where(F.col("status").isNull()), _jump()
     if fits_broadcast(progress):
         for _ in range(BROADCAST_JUMPS):
-            moving = moving.join(F.broadcast(ahead), "link", "left").select(jump)
+            moving = moving.join(F.broadcast(ahead), "next_node", "left").select(jump)
     else:
-        moving = join_salted(moving, ahead, ["link"], "left").select(jump)
+        moving = join_salted(moving, ahead, ["next_node"], "left").select(jump)
     finished = progress.where(F.col("status").isNotNull()).withColumn("just_finished", F.lit(False))
     return finished.unionByName(moving)
 
@@ -66,7 +79,8 @@ def _jump() -> list[Column]:
     reached = F.when(dead_end, "dangling").otherwise(F.col("ahead.status"))
     return [
         F.col("node"),
-        F.col("ahead.link").alias("link"),
+        F.col("link"),
+        F.col("ahead.next_node").alias("next_node"),
         F.coalesce("status", reached).alias("status"),
         F.coalesce("ahead.last_node", "last_node").alias("last_node"),
         (F.col("hops") + F.coalesce(F.col("ahead.hops") + 1, F.lit(0))).alias("hops"),

@@ -6,7 +6,6 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwharf.folders import WITHOUT_CHECKSUM_FILES
 from feedwharf.functions.columns import constant
 from feedwharf.scratch import WorkFolder
 from feedwharf.session import run_concurrently
@@ -23,14 +22,12 @@ def fan_out(
     folders are gone afterwards, so a job must finish its work. Returns the jobs' results by target.
     """
     spark = rows.sparkSession
-    numbered = rows.withColumn("target_no", F.array_position(constant(list(targets), "array<string>"), F.col(column)))
+    place = F.array_position(constant(list(targets), "array<string>"), F.col(column))
     with WorkFolder(spark, "fan-out") as work:
-        numbered.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy("target_no").parquet(work.path)
-        folders = {target: f"target_no={number}" for number, target in enumerate(targets, 1)}
-        written = set(work.matches("target_no=*"))
-        found = [target for target in targets if folders[target] in written]
+        parts = work.store_parts(rows, place)
+        folders = {target: parts[number] for number, target in enumerate(targets, 1) if number in parts}
 
         def run(target: str) -> Result:
-            return job(target, spark.read.schema(rows.schema).parquet(f"{work.path}/{folders[target]}"))
+            return job(target, spark.read.schema(rows.schema).parquet(folders[target]))
 
-        return dict(zip(found, run_concurrently(spark, run, found)))
+        return dict(zip(folders, run_concurrently(spark, run, folders)))

@@ -12,8 +12,10 @@ from feedwharf.functions.columns import constant
 from feedwharf.functions.quoting import identifiers
 from feedwharf.functions.readings import reading
 from feedwharf.operators import extracts
+from feedwharf.operators.joins import join_lookup
 from feedwharf.operators.setops import union_all
 from feedwharf.plans.file_checks import SKETCH_PRECISION
+from feedwharf.scratch import materialize
 from feedwharf.sources.parquet import read_table, write_partitions
 
 # The types to propose for a text column, from the most specific, by the name of their count.
@@ -65,10 +67,19 @@ def propose_types(table: DataFrame, least_percent: int = 95) -> DataFrame:
 
 
 def duplicate_keys(table: DataFrame) -> DataFrame:
-    """Keys that an extract holds more than once: as a plain ``repeat``, in several ``versions``, or in ``conflict``."""
+    """Keys that an extract holds more than once: as a plain ``repeat``, in several ``versions``, or in ``conflict``.
+
+    The keys are counted first, so that only the few rows of repeated ones are shuffled with all their columns.
+    """
     key, *others = extracts.source_columns(table)
-    rows = extracts.with_row_key(extracts.with_file_day(table)).where(F.col("row_key").isNotNull())
-    variants = rows.groupBy("ingest_ds", "row_key", *identifiers(others)).agg(F.count("*").alias("copies"))
+    place = ["ingest_ds", "row_key"]
+    rows = extracts.with_row_key(extracts.with_file_day(table))
+    repeated = materialize(rows.groupBy(place).count().where(F.col("count") > 1).select(place))
+    variants = (
+        join_lookup(rows, repeated, place, "left_semi")
+        .groupBy(*place, *identifiers(others))
+        .agg(F.count("*").alias("copies"))
+    )
     totals = variants.groupBy("ingest_ds", F.col("row_key").alias(key)).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("variant_count"),

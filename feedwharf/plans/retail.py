@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwharf.functions.columns import timestamp
 from feedwharf.functions.readings import reading
-from feedwharf.operators.chains import follow_links
+from feedwharf.operators.chains import follow_links, trace_paths
 from feedwharf.operators.extracts import current_rows
 from feedwharf.operators.joins import join_lookup
 from feedwharf.operators.ordered import greatest_row
@@ -21,7 +21,7 @@ def group_paths(item_groups: DataFrame) -> DataFrame:
     links = _current(item_groups, "node", link=("itemgrp_parent_itemgrp_key", "bigint"))
     status = F.col("status")
     rooted = status == "ok"
-    return follow_links(links, with_path=True).select(
+    return trace_paths(links).select(
         F.col("node").alias("itemgrp_key"),
         F.when(status == "dangling", "orphan").otherwise(status).alias("status"),
         F.when(rooted, F.col("last_node")).alias("root_key"),

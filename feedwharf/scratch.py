@@ -3,11 +3,19 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedwharf.errors import ConfigurationError
 from feedwharf.folders import WITHOUT_CHECKSUM_FILES, Folder
 
+# A row may hold a whole file. By default Parquet looks at the size of a page only every 100 to 10,000 rows, and a
+# reader unpacks a row group of 128 MB at once, both of which could then take gigabytes.
+FOR_LARGE_ROWS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+    "parquet.block.size": str(8 << 20),
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -51,3 +59,11 @@ class WorkFolder(Folder):
         path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.options(**WITHOUT_CHECKSUM_FILES).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def store_parts(self, rows: DataFrame, number: Column) -> dict[int, str]:
+        """Write rows of any size, without a shuffle, to a folder for each ``number``. Returns the folders by number."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        writer = rows.withColumn("part_no", number).write.options(**WITHOUT_CHECKSUM_FILES, **FOR_LARGE_ROWS)
+        writer.partitionBy("part_no").parquet(path)
+        names = Folder(rows.sparkSession, path).matches("part_no=[0-9]*")
+        return dict(sorted((int(name.removeprefix("part_no=")), f"{path}/{name}") for name in names))

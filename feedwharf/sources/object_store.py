@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feedwharf.folders import Folder
 from feedwharf.operators.expand import for_each_row
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 1 << 20
 LONGEST_NAME_BYTES = 255
 
 # File systems that show a file before it is complete, and that have real folders with rules for names.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedwharf.errors import ConfigurationError
 from feedwharf.folders import Folder
 from feedwharf.scratch import WorkFolder
-from feedwharf.sources.parquet import write_partitions
+from feedwharf.sources.parquet import write_settings
 from feedwharf.streaming.runner import inbox_stream
 
 WAVES = 3
@@ -27,16 +27,17 @@ def replay_in_order(table: DataFrame, job: StreamJob, time_column: str, waves: i
         raise ConfigurationError("A replay in order needs at least two waves")
     moment = F.unix_micros(F.col(time_column).cast("timestamp"))
     cuts = table.agg(F.percentile_approx(moment, [wave / waves for wave in range(1, waves)], 100)).first()[0]
-    _deliver(table, sum(((moment > cut).cast("int") for cut in cuts or []), F.lit(0)), job)
+    _deliver(table, sum((F.when(moment > cut, 1).otherwise(0) for cut in cuts or []), F.lit(0)), job)
 
 
 def _deliver(table: DataFrame, wave: Column, job: StreamJob) -> None:
     """Move one wave at a time into an inbox, and start the job again on its stream after each."""
     spark = table.sparkSession
     with WorkFolder(spark, "replay") as work:
-        write_partitions(table.withColumn("wave", F.lpad(wave.cast("string"), 6, "0")), work.path, ["wave"])
         inbox = f"{work.path}/inbox"
         Folder(spark, inbox).create()
-        for name in work.matches("wave=*"):
-            Folder(spark, f"{work.path}/{name}").move_to(f"{inbox}/{name.removeprefix('wave=')}")
+        with write_settings(spark):
+            waves = work.store_parts(table, wave)
+        for number, folder in waves.items():
+            Folder(spark, folder).move_to(f"{inbox}/{number}")
             job(inbox_stream(spark, inbox, table.schema))

@@ -74,6 +74,15 @@ def test_blocks_hold_whole_records_wherever_the_chunks_end(records, chunk_size):
     assert delimited.count_records(chunks, ",") == max(len(records) - 1, 0)
 
 
+@settings(database=None, deadline=None, derandomize=True, max_examples=1000)
+@given(text=st.text('a,"\r\n', max_size=30), chunk_size=st.integers(1, 12))
+def test_cutting_changes_no_record_even_where_quotes_are_badly_closed(text, chunk_size):
+    chunks = [text[start : start + chunk_size].encode() for start in range(0, len(text), chunk_size)]
+    lines = parse(text, ",")
+    assert [fields for block in delimited.cut_blocks(chunks, ",") for fields in parse(block, ",")] == lines
+    assert delimited.count_records(chunks, ",") == len(lines[1:])
+
+
 def test_a_stray_quote_does_not_make_the_rest_of_a_file_one_block(monkeypatch):
     monkeypatch.setattr(delimited, "LONGEST_QUOTED_FIELD", 100)
     chunks = [b'h\n"stray\n', *[b"a,b\n"] * 200]

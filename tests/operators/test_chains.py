@@ -1,6 +1,6 @@
 import random
 
-from feedwharf.operators.chains import follow_links
+from feedwharf.operators.chains import trace_paths
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
 
@@ -11,11 +11,13 @@ def walk(links: dict, node: int) -> tuple:
         if link in path:
             return node, "cycle", None, None, None
         path.append(link)
-    return node, "ok" if link is None else "dangling", path[-1], len(path) - 1, "/".join(map(str, reversed(path)))
+    if link is not None:
+        return node, "dangling", path[-1], len(path) - 1, None
+    return node, "ok", path[-1], len(path) - 1, "/".join(map(str, reversed(path)))
 
 
 def check(spark, links: dict) -> None:
-    found = follow_links(frame(spark, links.items(), "node bigint, link bigint"), with_path=True)
+    found = trace_paths(frame(spark, links.items(), "node bigint, link bigint")).drop("link")
     assert_same_rows(found, [walk(links, node) for node in links])
 
 
