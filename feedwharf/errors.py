@@ -18,7 +18,7 @@ class NoNewDataError(FeedwharfError):
 
 
 class FileReadError(FeedwharfError):
-    """A named file is absent or cannot be opened."""
+    """A named file is absent, or the storage fails to deliver it."""
 
 
 class TableReadError(FeedwharfError):

@@ -29,6 +29,10 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def size_bytes(self) -> int:
+        """The size of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def has_match(self, pattern: str) -> bool:
         """Whether anything below this folder matches a glob pattern."""
         return len(self._glob(pattern)) > 0

@@ -1,17 +1,22 @@
 """Sending one frame to several outputs without computing it once for each."""
 
+import math
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwharf.folders import Folder
 from feedwharf.functions.columns import constant
 from feedwharf.scratch import WorkFolder
 from feedwharf.session import run_concurrently
 
 Result = TypeVar("Result")
 
+# Spark would split even a tiny target among all cores, which the other targets' jobs keep busy anyway.
+LEAST_TASK_BYTES = 128 << 10
+
 
 def fan_out(
     rows: DataFrame, column: str, targets: Sequence[str], job: Callable[[str, DataFrame], Result]
@@ -28,6 +33,7 @@ def fan_out(
         folders = {target: parts[number] for number, target in enumerate(targets, 1) if number in parts}
 
         def run(target: str) -> Result:
-            return job(target, spark.read.schema(rows.schema).parquet(folders[target]))
+            most_tasks = math.ceil(Folder(spark, folders[target]).size_bytes() / LEAST_TASK_BYTES)
+            return job(target, spark.read.schema(rows.schema).parquet(folders[target]).coalesce(most_tasks))
 
         return dict(zip(folders, run_concurrently(spark, run, folders)))

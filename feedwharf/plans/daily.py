@@ -91,7 +91,7 @@ def _unpack(objects: DataFrame, raw: RawStore, lake: Lake, run: Run) -> tuple[Da
 def _load_totals(chosen: DataFrame, failed_tables: Iterable[str]) -> DataFrame:
     failed_table = F.when(F.col("table_name").isin(list(failed_tables)), F.col("table_name"))
     return chosen.groupBy("source").agg(
-        F.count("*").alias("tables_loaded"),
+        F.count_distinct("table_name").alias("tables_loaded"),
         F.sum("record_count").alias("rows_loaded"),
         F.concat(F.min(failed_table), F.lit(" could not be written")).alias("reason"),
     )

@@ -14,6 +14,7 @@ from feedwharf.functions.readings import reading
 from feedwharf.operators import extracts
 from feedwharf.operators.conform import conform, with_lineage
 from feedwharf.run import Run
+from feedwharf.session import run_together
 from feedwharf.sources.keyed_table import KeyedTable
 from feedwharf.sources.parquet import read_table, write_partitions
 from feedwharf.sources.specs import TableSpec
@@ -106,8 +107,12 @@ class MergedExtracts:
     def merge(self, extract: DataFrame) -> None:
         """Merge one extract. Its rows without a key cannot be merged and are set aside."""
         rows = extracts.with_row_key(extracts.with_file_day(extract))
-        write_partitions(rows.where(F.col("row_key").isNull()).drop("row_key"), self._keyless_path, ["ingest_ds"])
-        self._table.merge(self._entries(extract))
+        keyless = rows.where(F.col("row_key").isNull()).drop("row_key")
+        run_together(
+            self._spark,
+            lambda: write_partitions(keyless, self._keyless_path, ["ingest_ds"]),
+            lambda: self._table.merge(self._entries(extract)),
+        )
 
     def read(self) -> DataFrame:
         """The raw winners with ``last_seen``, and ``deleted`` for the keys that the newest extract lacks."""

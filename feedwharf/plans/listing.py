@@ -20,6 +20,7 @@ from feedwharf.plans.feeds import FEED_FOLDER, active_feeds, objects_past_mark,
 from feedwharf.plans.marks import move_marks
 from feedwharf.run import Lake, Run
 from feedwharf.scratch import materialize
+from feedwharf.session import run_together
 from feedwharf.sources.manifests import LISTING, write_manifests
 from feedwharf.sources.raw_store import RawStore
 from feedwharf.sources.reports import stored_report
@@ -44,8 +45,12 @@ def run_listing(feeds: DataFrame, raw: RawStore, lake: Lake, run: Run, skip_gaps
     """
     choose = new_objects_after_gap if skip_gaps else new_objects
     taken = materialize(choose(raw.listing(day_windows(active_feeds(feeds), run, skip_gaps)), feeds, run))
-    write_manifests(taken, lake.manifests, LISTING, run.run_id)
-    return Listing(taken, stored_report(key_ranges(taken, "source"), lake, "listings", run))
+    summary, _ = run_together(
+        feeds.sparkSession,
+        lambda: stored_report(key_ranges(taken, "source"), lake, "listings", run),
+        lambda: write_manifests(taken, lake.manifests, LISTING, run.run_id),
+    )
+    return Listing(taken, summary)
 
 
 def day_windows(feeds: DataFrame, run: Run, until_today: bool = False) -> DataFrame:

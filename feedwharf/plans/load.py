@@ -15,6 +15,7 @@ from feedwharf.run import Lake, Run
 from feedwharf.scratch import materialize
 from feedwharf.sources.manifests import MEMBERS, manifest_keys
 from feedwharf.sources.reports import stored_report
+from feedwharf.sources.specs import Specs, partition_day
 from feedwharf.sources.staging import Staging
 from feedwharf.sources.target_tables import TargetTables
 
@@ -45,23 +46,23 @@ def run_load(
 
 
 def load_files(files: DataFrame, staging: Staging, configs: DataFrame, tables: TargetTables, run: Run) -> DataFrame:
-    """Give each table's partition for a source the file with the greatest ``object_key`` among those with records.
+    """Give each partition the file with the greatest ``object_key`` among those for it that have records.
 
     That is where replacing partitions file by file would end, for one write. Returns the files that are there, as
     ``with_load_status`` does.
     """
     counted = materialize(staging.with_record_counts(describe_files(files, configs, tables.specs)))
-    outcomes = materialize(with_load_status(counted))
+    outcomes = materialize(with_load_status(counted, tables.specs))
     tables.load(staging.blocks(outcomes.where(F.col("status") == "loaded")), run).require_success()
     return outcomes
 
 
-def with_load_status(counted: DataFrame) -> DataFrame:
+def with_load_status(counted: DataFrame, specs: Specs) -> DataFrame:
     """Add what a load does with each counted file: ``unrouted``, ``empty``, ``superseded`` or ``loaded``."""
     routed, has_records = F.col("table_name").isNotNull(), F.col("record_count") > 0
     last_keys = (
         counted.where(routed & has_records)
-        .groupBy("table_name", "source")
+        .groupBy("table_name", "source", partition_day(specs))
         .agg(F.max("object_key").alias("object_key"))
         .select("object_key", F.lit(True).alias("is_last"))
     )
@@ -75,8 +76,10 @@ def with_load_status(counted: DataFrame) -> DataFrame:
 
 def verify_load(statuses: DataFrame, tables: TargetTables) -> DataFrame:
     """Add ``stored_rows`` as read back from the tables, and fail if a loaded file's records did not all arrive."""
-    stored = tables.read_all("source").groupBy("table_name", "source").count().withColumn("status", F.lit("loaded"))
-    report = join_lookup(statuses, materialize(stored), ["table_name", "source", "status"], "left").select(
+    origin = ["table_name", "source", "input_file_name"]
+    stored = tables.read_all("source", "input_file_name").groupBy(origin).count().withColumn("status", F.lit("loaded"))
+    files = statuses.withColumn("input_file_name", keys.file_name("object_key"))
+    report = join_lookup(files, materialize(stored), [*origin, "status"], "left").select(
         *statuses.columns, F.coalesce("count", F.lit(0)).alias("stored_rows")
     )
     if short := report.where((F.col("status") == "loaded") & (F.col("stored_rows") != F.col("record_count"))).first():

@@ -1,7 +1,5 @@
 """What the manifests say about earlier runs, and about what those runs left in staging."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from feedwharf.plans.feeds import eligible_objects, with_key_parts
 from feedwharf.plans.load import describe_files, with_load_status
 from feedwharf.scratch import materialize
 from feedwharf.sources.manifests import LISTING, MEMBERS, manifest_keys, manifest_run, parse_manifests
+from feedwharf.sources.specs import Specs
 from feedwharf.sources.staging import Staging
 
 
@@ -77,14 +76,15 @@ def run_history(manifests: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def staging_retention(
-    files: DataFrame, staging: Staging, manifests: DataFrame, configs: DataFrame, tables: Iterable[str]
+    files: DataFrame, staging: Staging, manifests: DataFrame, configs: DataFrame, specs: Specs
 ) -> DataFrame:
     """For each staged file, whether to ``keep`` it, and the ``reason``. Nothing is removed.
 
     The newest file with records of each table and source is all that a reload needs. It is ``current``, or
     ``never_handed_on`` if no member manifest names it. Other files are ``superseded``, ``empty`` or ``unrouted``.
     """
-    outcomes = with_load_status(materialize(staging.with_record_counts(describe_files(files, configs, tables))))
+    counted = materialize(staging.with_record_counts(describe_files(files, configs, specs)))
+    outcomes = with_load_status(counted, specs)
     handed = manifest_keys(manifests, MEMBERS).distinct().withColumn("handed", F.lit(True))
     keep = F.col("status") == "loaded"
     reason = F.when(~keep, F.col("status")).when(F.col("handed"), "current").otherwise("never_handed_on")

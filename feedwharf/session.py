@@ -95,3 +95,8 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """``run_concurrently`` for jobs of different kinds."""
+    return run_concurrently(spark, lambda job: job(), jobs)

@@ -2,8 +2,10 @@
 
 import json
 import logging
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -145,12 +147,14 @@ def _having_keys(rows: DataFrame, keys: DataFrame, partition_columns: Sequence[s
 
 def _covering_condition(partitions: DataFrame) -> Column:
     """A condition of bounded size that holds for at least these partitions. The join makes the result exact."""
-    columns = [F.col(name) for name in identifiers(partitions.columns)]
-    folder = F.concat_ws("/", *(column.cast("string") for column in columns))
-    named = [name for (name,) in partitions.select(folder).distinct().take(MOST_NAMED_PARTITIONS + 1)]
-    condition = folder.isin(named) if len(named) <= MOST_NAMED_PARTITIONS else F.lit(True)
-    # Ranges are also what a metastore can evaluate itself.
+    columns = identifiers(partitions.columns)
+    # Ranges are what a metastore can evaluate itself.
     spans = partitions.agg(*(F.array(F.min(column), F.max(column)) for column in columns)).first()
-    for column, (low, high) in zip(columns, spans):
-        condition &= column.between(low, high)
-    return condition
+    conditions = [F.col(column).between(low, high) for column, (low, high) in zip(columns, spans)]
+
+    folder = "concat_ws('/', {})".format(", ".join(f"CAST({column} AS string)" for column in columns))
+    named = [literal(name) for (name,) in partitions.selectExpr(folder).distinct().take(MOST_NAMED_PARTITIONS + 1)]
+    if 0 < len(named) <= MOST_NAMED_PARTITIONS:
+        # As text, because isin makes several calls into the JVM for each value.
+        conditions.append(F.expr(f"{folder} IN ({', '.join(named)})"))
+    return reduce(operator.and_, conditions)

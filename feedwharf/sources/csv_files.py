@@ -24,8 +24,8 @@ def read_blocks(files: DataFrame, root: str) -> DataFrame:
         try:
             with store.open(key) as stream:
                 yield from enumerate(cut_blocks(chunks_of(stream), delimiter))
-        except OSError as error:
-            raise FileReadError(f"Cannot read {store.root}/{key}") from error
+        except FileNotFoundError as error:
+            raise FileReadError(f"There is no file {store.root}/{key}") from error
 
     files = spread_names(files, "object_key")
     return expand_rows(files, read, ["object_key", "delimiter"], "block_no int, text string", files.columns)

@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwharf.errors import FileReadError
 from feedwharf.folders import Folder
 from feedwharf.operators.expand import for_each_row
 
@@ -42,7 +43,8 @@ class ObjectStore:
         self._has_folders = self.root.partition(":")[0] in FOLDER_SCHEMES
 
     def open(self, key: str) -> BinaryIO:
-        return self._files.open_input_file(self._path(key))
+        """Read an object through a buffer, since every read may be a request. An absent one is a FileNotFoundError."""
+        return io.BufferedReader(_StoredFile(self._files, self._path(key)), CHUNK_BYTES)
 
     @contextmanager
     def create(self, key: str) -> Iterator[BinaryIO]:
@@ -93,6 +95,43 @@ class ObjectStore:
         return _restored(stored) if self._has_folders and RESERVED in stored else stored
 
 
+class _StoredFile(io.RawIOBase):
+    """Raises ``FileReadError`` when the storage fails, so that the task is retried and no file is taken for damaged."""
+
+    def __init__(self, files: fs.FileSystem, path: str):
+        self._path = path
+        self._file = None
+        with self._reading():
+            self._file = files.open_input_file(path)
+
+    def readinto(self, buffer: memoryview) -> int:
+        with self._reading():
+            return self._file.readinto(buffer)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def close(self) -> None:
+        if self._file:
+            self._file.close()
+        super().close()
+
+    @contextmanager
+    def _reading(self) -> Iterator[None]:
+        try:
+            yield
+        except FileNotFoundError:
+            raise
+        except OSError as error:
+            raise FileReadError(f"Cannot read {self._path}") from error
+
+
 def chunks_of(stream: BinaryIO) -> Iterator[bytes]:
     while chunk := stream.read(CHUNK_BYTES):
         yield chunk

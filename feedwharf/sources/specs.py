@@ -5,10 +5,13 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwharf.errors import SchemaError
+from feedwharf.functions import keys
+from feedwharf.functions.columns import constant
 from feedwharf.operators.conform import LINEAGE_COLUMNS, TargetColumn
 
 # The type names that a JSON type map may use.
@@ -20,23 +23,33 @@ TYPE_NAMES = {
     "date": T.DateType(),
 }
 
+# The lineage columns that hold an extract's day.
+DAY_COLUMNS = ("business_date", "ingest_ds")
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """How one table arrives and how it is stored. Table and source column names are lower-case."""
+    """How one table arrives and how it is stored. Table and source column names are lower-case.
+
+    A table is partitioned by ``source``, so that each extract replaces the feed's last one. If it is partitioned by one
+    of the ``DAY_COLUMNS`` as well, an extract replaces only that of its own day.
+    """
 
     name: str
     source_columns: tuple[str, ...]
     target: tuple[TargetColumn, ...]
     files_per_partition: int = 0
+    partition_by: tuple[str, ...] = ("source",)
 
     def __post_init__(self) -> None:
         if unknown := [column.name for column in self.data_columns if column.name.lower() not in self.source_columns]:
             raise SchemaError(f"The target columns {unknown} of {self.name} are neither source columns nor lineage")
+        if set(self.partition_by) - set(DAY_COLUMNS) != {"source"}:
+            raise SchemaError(f"{self.name} must be partitioned by source, and beyond that only by {DAY_COLUMNS}")
 
     @classmethod
     def from_config(cls, entry: Mapping[str, Any]) -> "TableSpec":
-        """From ``table_name``, ``source_schema``, ``target_schema`` and ``object_per_partition``.
+        """From ``table_name``, ``source_schema``, ``target_schema``, ``object_per_partition`` and ``partition_by``.
 
         The source schema is Spark schema JSON, or just a list of column names. A target schema without any lineage
         column gets all of them.
@@ -51,8 +64,13 @@ class TableSpec:
             source_columns=tuple(name.lower() for name in names),
             target=tuple(target),
             files_per_partition=int(entry.get("object_per_partition") or 0),
+            partition_by=tuple(entry.get("partition_by") or cls.partition_by),
         )
 
+    @property
+    def keeps_days(self) -> bool:
+        return any(name in DAY_COLUMNS for name in self.partition_by)
+
     @property
     def source_schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, T.StringType()) for name in self.source_columns])
@@ -80,6 +98,15 @@ def read_specs(table_specs: DataFrame) -> Specs:
     return specs_from_config(row.asDict() for row in table_specs.collect())
 
 
+def partition_day(specs: Specs) -> Column:
+    """The day in a file's ``input_file_name`` if its ``table_name`` keeps days apart, else empty.
+
+    Files replace one another if they agree in table, source and this.
+    """
+    dated_tables = constant([name for name, spec in specs.items() if spec.keeps_days], "array<string>")
+    return F.when(F.array_contains(dated_tables, F.col("table_name")), keys.name_day("input_file_name")).otherwise("")
+
+
 def schema_from_type_map(type_map: str | Mapping[str, Mapping[str, Any]]) -> T.StructType:
     """A schema from a JSON map of column name to ``type``, ``nullable`` and ``metadata``, in the map's order."""
     schema = T.StructType()

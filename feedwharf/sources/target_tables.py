@@ -43,7 +43,6 @@ class TargetTables:
     spark: SparkSession
     folder: str
     specs: Specs
-    partition_by: tuple[str, ...] = ("source",)
     extra_columns: tuple[str, ...] = ()
 
     def path(self, name: str) -> str:
@@ -82,7 +81,7 @@ class TargetTables:
         """Bind the ``fields`` of one table's records, which have their lineage, conform them and replace partitions."""
         spec = self.specs[name]
         rows = conform(bind_columns(records.drop("table_name"), spec.source_columns), self.columns(name))
-        write_partitions(rows, self.path(name), self.partition_by, files_per_partition=spec.files_per_partition)
+        write_partitions(rows, self.path(name), spec.partition_by, files_per_partition=spec.files_per_partition)
         log.info("Wrote %s", self.path(name))
 
     def widest_first(self) -> list[str]:
@@ -126,7 +125,7 @@ class TargetTables:
 
         def register_table(name: str) -> CatalogTable:
             table = CatalogTable(self.spark, database, name)
-            table.register(self.path(name), self.columns(name), self.partition_by)
+            table.register(self.path(name), self.columns(name), self.specs[name].partition_by)
             return table
 
         with partition_discovery(self.spark):

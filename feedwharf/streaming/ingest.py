@@ -21,7 +21,7 @@ from feedwharf.sources.specs import Specs, TableSpec
 from feedwharf.sources.target_tables import TargetTables
 from feedwharf.streaming.runner import run_available
 
-PARTITION = ("table_name", "source")
+PARTITION = ("table_name", "source", "partition_day")
 
 
 class ArchiveStream:
@@ -41,7 +41,7 @@ class ArchiveStream:
         self.loaded = KeyedTable(
             feeds.sparkSession,
             f"{self._folder}/loaded",
-            "table_name string, source string, loaded_key string",
+            "table_name string, source string, partition_day string, loaded_key string",
             lambda rows: greatest_row(rows, PARTITION, ["loaded_key"]),
         )
 

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,15 @@ def test_the_last_file_with_records_is_loaded_into_one_file(spark, tables, run,
         verify_load(outcomes.withColumn("record_count", F.col("record_count") + 1), tables)
 
 
+def test_a_table_that_is_partitioned_by_day_keeps_an_extract_for_each(spark, lake, run):
+    specs = {**SPECS, "sites": replace(SPECS["sites"], partition_by=("business_date", "source"))}
+    files = [(staged(day, table), f"h\n{day}") for day in ("20240701", "20240702") for table in ("Items", "Sites")]
+    contents, tables = frame(spark, files, FILE_SCHEMA), TargetTables(spark, lake.tables, specs)
+    load_files(contents.select("object_key"), StagedTable(contents), configs(spark, feed("a")), tables, run)
+    assert values_of(tables.read("items"), "item_key") == [20240702]
+    assert values_of(tables.read("sites"), "site_key") == [20240701, 20240702]
+
+
 def test_a_strict_load_stores_each_record_in_its_table_or_in_quarantine(spark, tables, lake, run):
     files = [(staged("20240701"), 'h\n1,"two\nlines"\n ,blank key\n3'), (staged("20240702"), "h\n,no key\n4,a,b")]
     blocks = as_blocks(routed_files(frame(spark, files, FILE_SCHEMA), configs(spark, feed("a")), SPECS))

@@ -24,6 +24,12 @@ def test_a_target_column_must_come_from_somewhere():
         TableSpec.from_config({**ENTRY, "target_schema": [["price", "double"]]})
 
 
+@pytest.mark.parametrize("partition_by", [["business_date"], ["source", "key"]])
+def test_a_partition_must_hold_exactly_one_extract_of_one_feed(partition_by):
+    with pytest.raises(SchemaError, match="partitioned by source"):
+        TableSpec.from_config({**ENTRY, "partition_by": partition_by})
+
+
 def test_a_type_map_keeps_order_nullability_and_metadata():
     type_map = '{"z": {"type": "bool", "nullable": false, "metadata": {"k": 1}}, "a": {"type": "date"}}'
     schema = schema_from_type_map(type_map)
