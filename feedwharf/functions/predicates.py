@@ -38,6 +38,9 @@ COMPARISONS = {
     "<=": operator.le,
     ">": operator.gt,
     ">=": operator.ge,
+    "like": F.like,
+    "not like": lambda column, pattern: ~F.like(column, pattern),
+    "rlike": F.rlike,
 }
 
 
@@ -60,9 +63,10 @@ class Bounds:
             raise ConfigurationError(f"Cannot build a condition from {dict(entry)}: {error}") from error
         if increment > 0:
             return cls("<=", end, start)
-        if settings["operator"] not in COMPARISONS:
-            raise ConfigurationError(f"Unknown operator {settings['operator']!r}; use one of {list(COMPARISONS)}")
-        return cls(settings["operator"], end)
+        comparison = settings["operator"].strip().lower()
+        if comparison not in COMPARISONS:
+            raise ConfigurationError(f"Unknown operator {comparison!r}; use one of {list(COMPARISONS)}")
+        return cls(comparison, end)
 
     def applied_to(self, name: str) -> Column:
         column = F.col(identifier(name))

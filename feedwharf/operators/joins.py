@@ -1,4 +1,7 @@
-"""Joins against lookup tables that are usually small, but grow with the data and may meet very frequent keys."""
+"""Joins that broadcast only what has been measured, and that share out frequent keys.
+
+Spark's own choice rests on estimates, which take a frame that was exploded or listed from a few rows for tiny.
+"""
 
 from collections.abc import Sequence
 
@@ -30,7 +33,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 def join_unique(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """``join_lookup`` for rows that all differ in their key, such as files: there is nothing to salt."""
-    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, list(on), how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_shuffled(rows, lookup, on, how)
+
+
+def join_shuffled(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A sort-merge join, for two sides that grow alike and have no frequent key."""
+    return left.join(right.hint("merge"), list(on), how)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -60,4 +70,4 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         is_frequent = key_hash.isin(frequent)
     salted = rows.withColumn("_salt", F.when(is_frequent, F.spark_partition_id() % ways).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_frequent, ways - 1).otherwise(0))))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return join_shuffled(salted, repeated, [*on, "_salt"], how).drop("_salt")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
-from feedwharf.operators.joins import join_lookup
+from feedwharf.operators.joins import join_lookup, join_shuffled
 from feedwharf.plans.feeds import archive_feeds, is_inactive, resolve_feeds, with_key_parts
 from feedwharf.plans.listing import run_listing
 from feedwharf.plans.marks import move_marks, start_run, store_marks
@@ -70,8 +70,9 @@ def commit_run(feeds: DataFrame, manifests: DataFrame, lake: Lake, run: Run) ->
     unpacked = read_report(spark, lake, "unpacked", run, "source string, last_key string, skipped bigint")
     loads = read_report(spark, lake, "loads", run, "source string, object_key string, status string")
     dealt_with = loads.where(~F.col("status").isin("missing", "inactive"))
-    unfinished = manifest_keys(manifests, MEMBERS).join(dealt_with, ["source", "object_key"], "left_anti")
-    finished = unpacked.where(F.col("skipped") == 0).join(unfinished.select("source").distinct(), "source", "left_anti")
+    unfinished = join_shuffled(manifest_keys(manifests, MEMBERS), dealt_with, ["source", "object_key"], "left_anti")
+    sound = unpacked.where(F.col("skipped") == 0)
+    finished = join_shuffled(sound, unfinished.select("source").distinct(), ["source"], "left_anti")
     return move_marks(feeds, with_key_parts(finished, "last_key"), StateStore(spark, lake.state), run)
 
 
@@ -106,19 +107,16 @@ def _outcomes(feeds: DataFrame, listed: DataFrame, results: DataFrame) -> DataFr
         .otherwise("succeeded")
     )
     succeeded = status == "succeeded"
-    return (
-        feeds.join(listed, "source", "left")
-        .join(results, "source", "left")
-        .withColumns(
-            {
-                "status": status,
-                "num_keys": F.coalesce("num_keys", F.lit(0)),
-                "tables_loaded": F.coalesce(F.when(succeeded, F.col("tables_loaded")), F.lit(0)).cast("int"),
-                "rows_loaded": F.coalesce(F.when(succeeded, F.col("rows_loaded")), F.lit(0)),
-                "new_ds": F.when(succeeded, keys.ingest_ds("last_key")).otherwise(F.col("mark_ds")),
-                "new_ts": F.when(succeeded, keys.ingest_ts("last_key")).otherwise(F.col("mark_ts")),
-            }
-        )
+    facts = join_shuffled(join_shuffled(feeds, listed, ["source"], "left"), results, ["source"], "left")
+    return facts.withColumns(
+        {
+            "status": status,
+            "num_keys": F.coalesce("num_keys", F.lit(0)),
+            "tables_loaded": F.coalesce(F.when(succeeded, F.col("tables_loaded")), F.lit(0)).cast("int"),
+            "rows_loaded": F.coalesce(F.when(succeeded, F.col("rows_loaded")), F.lit(0)),
+            "new_ds": F.when(succeeded, keys.ingest_ds("last_key")).otherwise(F.col("mark_ds")),
+            "new_ts": F.when(succeeded, keys.ingest_ts("last_key")).otherwise(F.col("mark_ts")),
+        }
     )
 
 

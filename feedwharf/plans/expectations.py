@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
 from feedwharf.functions.columns import constant
-from feedwharf.operators.joins import join_lookup
+from feedwharf.operators.joins import join_lookup, join_shuffled
 from feedwharf.plans.archive_checks import record_counts
 from feedwharf.plans.feeds import feed_objects
 from feedwharf.plans.unpack import feed_archives
@@ -36,12 +36,9 @@ def daily_volumes(listing: DataFrame, configs: DataFrame, first: date, last: dat
         .groupBy("source", "ingest_ds")
         .agg(F.count("*").alias("volume"))
     )
-    return (
-        configs.select("source", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
-        .withColumn("ingest_ds", keys.as_day("day"))
-        .join(counts, ["source", "ingest_ds"], "left")
-        .fillna(0, "volume")
-    )
+    days = configs.select("source", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    days = days.withColumn("ingest_ds", keys.as_day("day"))
+    return join_shuffled(days, counts, ["source", "ingest_ds"], "left").fillna(0, "volume")
 
 
 def forecast_volumes(listing: DataFrame, configs: DataFrame, first: date, last: date, horizon_days: int) -> DataFrame:
@@ -57,10 +54,8 @@ def forecast_volumes(listing: DataFrame, configs: DataFrame, first: date, last:
     factor = F.get(constant(_weekday_factors(past), "array<double>"), "weekday")
     levels = past.groupBy("source").agg(F.median(F.try_divide("volume", factor)).alias("level"))
     predicted = F.coalesce(F.col("level") * factor, F.lit(0.0))
-    return (
-        volumes.where(F.col("day") > last)
-        .join(levels, "source")
-        .select("source", "ingest_ds", F.col("volume").alias("actual_count"), predicted.alias("predicted_count"))
+    return join_shuffled(volumes.where(F.col("day") > last), levels, ["source"]).select(
+        "source", "ingest_ds", F.col("volume").alias("actual_count"), predicted.alias("predicted_count")
     )
 
 
@@ -95,7 +90,7 @@ def unusual_deliveries(
         .agg(F.max("departure").alias("score"), F.array_join(F.sort_array(F.collect_list(reason)), ", ").alias("found"))
     )
     reasons = F.when(F.col("problem").isNotNull(), "unreadable").otherwise(F.nullif("found", F.lit("")))
-    return deliveries.join(verdicts, ["source", "archive_key"], "left").select(
+    return join_shuffled(deliveries, verdicts, ["source", "archive_key"], "left").select(
         "source",
         "archive_key",
         keys.ingest_ds("archive_key").alias("ingest_ds"),

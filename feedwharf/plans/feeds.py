@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedwharf.functions import keys
 from feedwharf.functions.delimited import delimiter_or_default
 from feedwharf.functions.readings import reading
-from feedwharf.operators.joins import join_lookup
+from feedwharf.operators.joins import join_lookup, join_shuffled
 from feedwharf.run import Run
 from feedwharf.scratch import materialize
 from feedwharf.sources.state import RECORD_KEY, SETTINGS, current_records
@@ -45,7 +45,7 @@ def resolve_feeds(configs: DataFrame, records: DataFrame) -> DataFrame:
         *RECORD_KEY, "audit_timestamp", F.struct(*SETTINGS).alias("stored")
     )
     feeds = (
-        deployed.join(stored, list(RECORD_KEY), "left")
+        join_shuffled(deployed, stored, RECORD_KEY, "left")
         .withColumn("settings", F.coalesce("stored", "defaults"))
         .select("*", "settings.*", F.when(F.col("stored").isNull(), "default").otherwise("stored").alias("origin"))
         .drop("defaults", "stored", "settings")
@@ -115,6 +115,10 @@ def pending_objects(listing: DataFrame, feeds: DataFrame, run: Run) -> DataFrame
 
 
 def _usable_pattern(pattern: Column) -> Column:
-    """No pattern matches every key. One that does not compile matches none, instead of failing every feed's run."""
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
-    return F.when(pattern.isNull(), "").when(compiled.isNull(), "(?!)").otherwise(pattern)
+    """No pattern matches every key. One that does not compile matches none, instead of failing every feed's run.
+
+    Patterns are often written for Python, so its spelling of named groups is accepted and only LF ends a line.
+    """
+    translated = F.regexp_replace(F.coalesce(pattern, F.lit("")), r"\(\?P<\w+>", "(")
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), translated)
+    return F.when(compiled.isNull(), "(?!)").otherwise(F.concat(F.lit("(?d)"), translated))

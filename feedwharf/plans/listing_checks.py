@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
-from feedwharf.operators.joins import join_lookup
+from feedwharf.operators.joins import join_lookup, join_shuffled
 from feedwharf.operators.ordered import with_earlier_max
 from feedwharf.plans.feeds import (
     FEED_FOLDER,
@@ -48,7 +48,7 @@ def feed_totals(listing: DataFrame, feeds: DataFrame) -> DataFrame:
         F.max("ingest_ts").alias("max_ts"),
         keys.ingest_ts(F.max("object_key")).alias("last_ts"),
     )
-    return feeds.select("source").join(totals, "source", "left").fillna(0)
+    return join_shuffled(feeds.select("source"), totals, ["source"], "left").fillna(0)
 
 
 def backlog(listing: DataFrame, feeds: DataFrame, run: Run) -> DataFrame:
@@ -74,7 +74,7 @@ def backlog(listing: DataFrame, feeds: DataFrame, run: Run) -> DataFrame:
     )
     counts = ["pending_keys", "pending_bytes", "pending_deliveries"]
     return (
-        feeds.join(totals, "source", "left")
+        join_shuffled(feeds, totals, ["source"], "left")
         .select("source", status.alias("status"), *counts, keys.as_day("first_date").alias("first_pending_day"))
         .fillna(0, counts)
     )

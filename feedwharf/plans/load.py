@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedwharf.errors import TableWriteError
 from feedwharf.functions import keys
 from feedwharf.functions.delimited import delimiter_or_default
-from feedwharf.operators.joins import join_lookup
+from feedwharf.operators.joins import join_lookup, join_shuffled
 from feedwharf.plans.feeds import is_inactive
 from feedwharf.run import Lake, Run
 from feedwharf.scratch import materialize
@@ -36,7 +36,7 @@ def run_load(
     outcomes = load_files(wanted.select("object_key"), staging, feeds, tables, run)
 
     status = F.when(is_inactive(), "inactive").otherwise(F.coalesce("status", F.lit("missing")))
-    statuses = listed.join(outcomes, ["source", "object_key"], "left").select(
+    statuses = join_shuffled(listed, outcomes, ["source", "object_key"], "left").select(
         "source", "object_key", status.alias("status"), "table_name", "record_count"
     )
     report = stored_report(statuses, lake, "loads", run)
@@ -68,7 +68,7 @@ def with_load_status(counted: DataFrame, specs: Specs) -> DataFrame:
     )
     status = F.when(~routed, "unrouted").when(~has_records, "empty").when(F.col("is_last"), "loaded")
     return (
-        counted.join(last_keys, "object_key", "left")
+        join_shuffled(counted, last_keys, ["object_key"], "left")
         .withColumns({"status": status.otherwise("superseded"), "record_count": F.when(routed, F.col("record_count"))})
         .drop("is_last")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
 from feedwharf.functions import keys
+from feedwharf.operators.joins import join_shuffled
 from feedwharf.operators.ordered import with_previous_row
 from feedwharf.plans.feeds import feed_objects, resolve_feeds
 from feedwharf.run import Run
@@ -108,9 +109,8 @@ def summarize_marks(records: DataFrame) -> DataFrame:
 def _set_marks(feeds: DataFrame, targets: DataFrame, allowed: Column, state: StateStore, run: Run) -> DataFrame:
     moved = (F.col("active") & allowed).eqNullSafe(True)
     new = F.when(moved, F.col("target")).otherwise(keys.stamp("mark"))
-    moves = materialize(
-        feeds.join(targets, "source", "left").withColumns({"new_ds": new["ds"], "new_ts": new["ts"], "moved": moved})
-    )
+    aimed = join_shuffled(feeds, targets, ["source"], "left")
+    moves = materialize(aimed.withColumns({"new_ds": new["ds"], "new_ts": new["ts"], "moved": moved}))
     store_marks(moves.where(F.col("moved")), state, run)
     old = (F.col("mark_ds").alias("old_ds"), F.col("mark_ts").alias("old_ts"))
     return moves.select("source", *old, "new_ds", "new_ts", "moved")

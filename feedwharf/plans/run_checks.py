@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
-from feedwharf.operators.joins import join_lookup
+from feedwharf.operators.joins import join_lookup, join_shuffled
 from feedwharf.plans.feeds import eligible_objects, with_key_parts
 from feedwharf.plans.load import describe_files, with_load_status
 from feedwharf.scratch import materialize
@@ -31,7 +31,7 @@ def manifest_findings(listing: DataFrame, feeds: DataFrame, manifests: DataFrame
         .when(F.col("manifest_count") == 0, "never_listed")
     )
     return (
-        counts.join(present, "object_key", "left")
+        join_shuffled(counts, present, ["object_key"], "left")
         .select("source", "object_key", finding.alias("finding"), "manifest_count")
         .where(F.col("finding").isNotNull())
     )
@@ -88,6 +88,6 @@ def staging_retention(
     handed = manifest_keys(manifests, MEMBERS).distinct().withColumn("handed", F.lit(True))
     keep = F.col("status") == "loaded"
     reason = F.when(~keep, F.col("status")).when(F.col("handed"), "current").otherwise("never_handed_on")
-    return outcomes.join(handed, ["source", "object_key"], "left").select(
+    return join_shuffled(outcomes, handed, ["source", "object_key"], "left").select(
         "object_key", "source", "table_name", keep.alias("keep"), reason.alias("reason")
     )

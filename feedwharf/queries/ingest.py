@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
+from feedwharf.operators.joins import join_shuffled
 from feedwharf.operators.setops import union_all
 from feedwharf.plans.daily import run_daily
 from feedwharf.plans.feeds import resolve_feeds
@@ -64,7 +65,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         _run_daily(inputs)
     totals = inputs.tables.totals("source", "input_file_name")
     marks = resolve_feeds(inputs.configs, state.records())
-    return totals.join(marks, "source").select(*totals.columns, "mark_ds", "mark_ts")
+    return join_shuffled(totals, marks, ["source"]).select(*totals.columns, "mark_ds", "mark_ts")
 
 
 def resolve_feed_settings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,8 +44,10 @@ def write_partitions(
     """
     if mode not in ("overwrite", "append"):
         raise ConfigurationError(f"The mode is 'overwrite' or 'append', not {mode!r}")
-    if not partition_by or files_per_partition < 0:
-        raise ConfigurationError("A table needs a partition column and a file limit of 0 or more")
+    if mode == "overwrite" and not partition_by:
+        raise ConfigurationError(f"Overwriting needs a partition column; without one it would remove all of {path}")
+    if files_per_partition < 0:
+        raise ConfigurationError("A file limit is 0 or more")
     options = {"partitionOverwriteMode": "dynamic", **WITHOUT_CHECKSUM_FILES}
     if files_per_partition:
         rows = _in_file_slots(rows, partition_by, files_per_partition)
@@ -113,6 +115,8 @@ def write_settings(spark: SparkSession) -> AbstractContextManager:
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
             # A task that meets only a few partitions keeps their files open instead of sorting its rows first.
             "spark.sql.maxConcurrentOutputFileWriters": "16",
+            # Encoding rows is much more work than reading them, so even a small input is worth several tasks.
+            "spark.sql.files.openCostInBytes": "512k",
         },
     )
 
@@ -131,8 +135,8 @@ def partition_discovery(spark: SparkSession) -> AbstractContextManager:
 
 def _in_file_slots(rows: DataFrame, partition_by: Sequence[str], slots: int) -> DataFrame:
     """Shuffle so that each partition meets at most ``slots`` tasks. Values decide, so a retry finds the same slot."""
-    slot = [F.pmod(F.xxhash64(*identifiers(rows.columns)), F.lit(slots))] if slots > 1 else []
-    return rows.repartition(*identifiers(partition_by), *slot)
+    slot = F.pmod(F.xxhash64(*identifiers(rows.columns)), F.lit(slots)) if slots > 1 else F.lit("only")
+    return rows.repartition(*identifiers(partition_by), slot)
 
 
 def _read(spark: SparkSession, base: str, folders: list[str], schema: StructType | str | None) -> DataFrame:

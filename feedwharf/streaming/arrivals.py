@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
+from feedwharf.operators.joins import join_shuffled
 from feedwharf.operators.ordered import greatest_row, with_earlier_max
 from feedwharf.plans.feeds import FEED_FOLDER, with_key_parts
 from feedwharf.scratch import materialize
@@ -124,5 +125,5 @@ class LateArrivals:
         )
         if first_day := late.agg(F.min("arrival_ds")).first()[0]:
             stored = self.late_objects().where(F.col("arrival_ds") >= first_day)
-            new = late.join(stored, "object_key", "left_anti")
+            new = join_shuffled(late, stored, ["object_key"], "left_anti")
             write_partitions(new, f"{self._folder}/late", ["arrival_ds"], mode="append")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedwharf.operators import extracts
 from feedwharf.operators.conform import conform, with_lineage
+from feedwharf.operators.joins import join_shuffled
 from feedwharf.operators.ordered import greatest_row
 from feedwharf.operators.records import as_blocks, bind_columns, split_records
 from feedwharf.plans.feeds import active_feeds, archive_feeds, pending_objects
@@ -56,7 +57,7 @@ class ArchiveStream:
         members = materialize(pending.members(["source", "delimiter"]))
         report_skipped(members, self._lake, replace(self._run, run_id=f"{self._run.run_id}-batch-{batch_id}"))
 
-        newest = members_to_load(members, self.tables.specs).join(self.loaded.read(), list(PARTITION), "left")
+        newest = join_shuffled(members_to_load(members, self.tables.specs), self.loaded.read(), PARTITION, "left")
         chosen = materialize(newest.where(F.col("loaded_key").isNull() | (F.col("archive_key") > F.col("loaded_key"))))
         self.tables.load(Archives.from_table(batch).read_blocks(chosen), self._run).require_success()
         self.loaded.merge(chosen.select(*PARTITION, F.col("archive_key").alias("loaded_key")))

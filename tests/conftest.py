@@ -50,12 +50,9 @@ def database() -> str:
 
 
 @pytest.fixture
-def no_broadcasts(spark, monkeypatch):
+def no_broadcasts(monkeypatch):
     """Makes every lookup count as too large to broadcast, as it would be in a very large installation."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture

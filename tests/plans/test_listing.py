@@ -34,6 +34,13 @@ def test_mark_window_pattern_and_today_bound_a_listing(spark, run):
     assert values_of(new_objects(listing(spark, 2 * taken + left), settings, run), "object_key") == taken
 
 
+def test_patterns(spark, run):
+    patterns = {"none": None, "empty": "", "named": r"(?P<file_day>\d{8})FULL", "other": "full", "invalid": "*FULL"}
+    settings = feeds(spark, *(feed(source, pattern=pattern) for source, pattern in patterns.items()))
+    objects = listing(spark, [raw_key(source, "20240726") for source in patterns])
+    assert values_of(new_objects(objects, settings, run), "source") == ["empty", "named", "none"]
+
+
 @pytest.mark.parametrize(("max_objects", "count"), [("0", 1), ("many", 1), ("2", 3), ("3", 3), ("4", 4)])
 def test_a_budget_never_cuts_a_delivery(spark, run, max_objects, count):
     days = ["20240726", "20240727", "20240727", "20240728"]
