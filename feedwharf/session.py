@@ -58,6 +58,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, earlier[key])
 
 
+def unsorted_writes(open_files: int) -> dict[str, str]:
+    """The setting by which a task writes to this many partitions at once before it falls back to sorting its rows."""
+    return {"spark.sql.maxConcurrentOutputFileWriters": str(open_files)}
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

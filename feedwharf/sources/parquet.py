@@ -15,10 +15,13 @@ from feedwharf.errors import ConfigurationError, TableReadError, TableWriteError
 from feedwharf.folders import WITHOUT_CHECKSUM_FILES, Folder
 from feedwharf.functions.quoting import identifiers
 from feedwharf.operators.conform import conform
-from feedwharf.session import core_count, session_settings
+from feedwharf.session import core_count, session_settings, unsorted_writes
 
 log = logging.getLogger(__name__)
 
+# Each open file buffers a row group, so a task should not keep many.
+OPEN_FILES = 16
+
 
 class PathRead(NamedTuple):
     """The rows found under some paths, and the paths that matched nothing."""
@@ -49,13 +52,16 @@ def write_partitions(
     if files_per_partition < 0:
         raise ConfigurationError("A file limit is 0 or more")
     options = {"partitionOverwriteMode": "dynamic", **WITHOUT_CHECKSUM_FILES}
+    settings = {}
     if files_per_partition:
         rows = _in_file_slots(rows, partition_by, files_per_partition)
         options["maxRecordsPerFile"] = "0"
     elif rebalance:
         rows = rows.hint("rebalance", *partition_by)
+    else:
+        settings = unsorted_writes(OPEN_FILES)
     try:
-        with write_settings(rows.sparkSession):
+        with small_write_tasks(rows.sparkSession), session_settings(rows.sparkSession, settings):
             rows.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
     except (PySparkException, Py4JJavaError) as error:
         raise TableWriteError(f"Cannot write the table at {path}") from error
@@ -106,18 +112,11 @@ def partition_sizes(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     )
 
 
-def write_settings(spark: SparkSession) -> AbstractContextManager:
-    """The settings under which partitions are written."""
+def small_write_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Spark sizes tasks by bytes, but opening files and encoding rows is so much work that small ones pay off."""
     return session_settings(
         spark,
-        {
-            # Opening a file costs more than a few rows do, so many small partitions should not go to one task.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-            # A task that meets only a few partitions keeps their files open instead of sorting its rows first.
-            "spark.sql.maxConcurrentOutputFileWriters": "16",
-            # Encoding rows is much more work than reading them, so even a small input is worth several tasks.
-            "spark.sql.files.openCostInBytes": "512k",
-        },
+        {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k", "spark.sql.files.openCostInBytes": "512k"},
     )
 
 

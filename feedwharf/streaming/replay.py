@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from feedwharf.errors import ConfigurationError
 from feedwharf.folders import Folder
 from feedwharf.scratch import WorkFolder
-from feedwharf.sources.parquet import write_settings
 from feedwharf.streaming.runner import inbox_stream
 
 WAVES = 3
@@ -36,8 +35,6 @@ def _deliver(table: DataFrame, wave: Column, job: StreamJob) -> None:
     with WorkFolder(spark, "replay") as work:
         inbox = f"{work.path}/inbox"
         Folder(spark, inbox).create()
-        with write_settings(spark):
-            waves = work.store_parts(table, wave)
-        for number, folder in waves.items():
+        for number, folder in work.store_parts(table, wave).items():
             Folder(spark, folder).move_to(f"{inbox}/{number}")
             job(inbox_stream(spark, inbox, table.schema))

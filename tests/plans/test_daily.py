@@ -1,13 +1,16 @@
 """The daily run on real folders."""
 
 import json
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from feedwharf.plans.daily import run_daily
 from feedwharf.plans.feeds import resolve_feeds
+from feedwharf.sources.object_store import UNFINISHED, ObjectStore
 from feedwharf.sources.raw_store import RawFolder
 from feedwharf.sources.state import StateStore
 from feedwharf.sources.target_tables import TargetTables
@@ -101,6 +104,24 @@ def test_a_stopped_run_moves_no_mark_and_a_restart_moves_each_once(spark, site,
     assert values_of(StateStore(spark, lake.state).records(), "ingest_ds").count("20240726") == 2
 
 
+def test_tasks_that_are_lost_while_writing_are_repeated_without_harm(site, lake, run, monkeypatch):
+    create = ObjectStore.create
+
+    @contextmanager
+    def lose_first_attempt(store, key):
+        with create(store, key) as target:
+            if TaskContext.get().attemptNumber() == 0:
+                target.write(b"half")
+                raise ConnectionError("lost on purpose")
+            yield target
+
+    monkeypatch.setattr(ObjectStore, "create", lose_first_attempt)
+    site.run(run)
+    assert list(Path(lake.root).rglob(f"{UNFINISHED}*"))
+    assert_same_rows(site.rows(), LOADED)
+    assert json.loads(Path(lake.manifests, "a/s3_listings/run-1.json").read_text()) == {"keys": list(DELIVERIES)[:1]}
+
+
 def test_test_mode_leaves_everything_live_alone(spark, site, lake, run):
     site.run(run, test_mode=True)
     assert_same_rows(site.rows("tables_tmp"), LOADED)
