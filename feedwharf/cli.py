@@ -17,8 +17,8 @@ from feedwharf.run import Run
 from feedwharf.session import build_session
 
 # The later steps of a run find the work of the earlier ones by the run id, so they cannot make one up.
-LATER_STEPS = ("unpack", "load", "commit")
-OTHER_JOBS = ("register", "stream", "backlog", "audit", "unusual", "freshness", "backfill")
+LATER_STEPS = ("unpack", "headers", "casts", "load", "commit")
+OTHER_JOBS = ("register", "rewind", "stream", "backlog", "runs", "audit", "unusual", "freshness", "backfill")
 
 SUCCEEDED, FEEDS_FAILED, JOB_FAILED = 0, 1, 2
 

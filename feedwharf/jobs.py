@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from feedwharf.deployment import Deployment
 from feedwharf.errors import ConfigurationError
-from feedwharf.plans import archive_checks, expectations, listing_checks, recovery, table_checks
+from feedwharf.plans import archive_checks, file_checks, listing_checks, recovery, run_checks, table_checks
 from feedwharf.plans.daily import commit_run, run_daily
-from feedwharf.plans.feeds import resolve_feeds
+from feedwharf.plans.expectations import unusual_deliveries
+from feedwharf.plans.feeds import FEED_FOLDER, resolve_feeds
 from feedwharf.plans.listing import day_windows, run_listing
-from feedwharf.plans.load import run_load
-from feedwharf.plans.marks import change_settings, start_run
+from feedwharf.plans.load import routed_files, run_load
+from feedwharf.plans.marks import change_settings, rewind_marks, start_run
 from feedwharf.plans.unpack import run_unpack, stored_archives
 from feedwharf.run import Lake, Run
+from feedwharf.scratch import materialize
 from feedwharf.sources.archives import Archives
-from feedwharf.sources.manifests import read_manifest_files
+from feedwharf.sources.manifests import MEMBERS, manifest_keys, read_manifest_files
 from feedwharf.sources.raw_store import RawFolder
 from feedwharf.sources.staging import StagedFolder
 from feedwharf.sources.state import StateStore
@@ -33,7 +35,8 @@ class Jobs:
     """Each method runs one job and returns its account of what it did.
 
     ``daily`` is the whole run. ``list``, ``unpack``, ``load``, ``register`` and ``commit`` are its steps, for
-    schedulers that run them one by one under one run id; they hand work on through manifests and reports.
+    schedulers that run them one by one under one run id; they hand work on through manifests and reports. ``headers``
+    and ``casts`` check a run's files between ``unpack`` and ``load``.
     """
 
     spark: SparkSession
@@ -56,10 +59,17 @@ class Jobs:
         staged = run_unpack(self._configs, self._manifests(), self._raw, self.lake, self.run)
         return staged.select("source", "staged_key", "archive_key", "size_bytes")
 
+    def headers(self) -> DataFrame:
+        """Compare the headers of this run's staged files with their tables' source columns."""
+        return file_checks.header_drift(self._staged_blocks(), self.deployment.specs)
+
+    def casts(self) -> DataFrame:
+        """Count the values in this run's staged files that the load would turn into null."""
+        return file_checks.cast_failures(self._staged_blocks(), self.deployment.specs)
+
     def load(self) -> DataFrame:
         """Replace table partitions with this run's staged files."""
-        staging = StagedFolder(self.lake.staging_root)
-        return run_load(self._feeds(), self._manifests(), staging, self.tables, self.lake, self.run)
+        return run_load(self._feeds(), self._manifests(), self._staging, self.tables, self.lake, self.run)
 
     def register(self) -> DataFrame:
         """Register the stored tables, with their partitions, in the catalog."""
@@ -82,6 +92,15 @@ class Jobs:
         shown = ["source", "active", "pattern", "mark_ds", "mark_ts", "max_days", "max_objects"]
         return self._feeds().where(own).select(shown)
 
+    def rewind(self) -> DataFrame:
+        """Set each feed's mark back to before the first object that no run was handed."""
+        self._require_live("move marks")
+        feeds = self._feeds()
+        days = (F.col("default_ds").alias("first_day"), F.col("mark_ds").alias("last_day"))
+        listing = materialize(self._raw.listing(feeds.select(*FEED_FOLDER, *days)))
+        missed = run_checks.never_listed(listing, feeds, read_manifest_files(self.spark, self.lake.manifests))
+        return rewind_marks(feeds, missed, self._state, self.run)
+
     def stream(self) -> DataFrame:
         """Load the archives that appeared since the stream last ran, in place of the daily run."""
         job = ArchiveStream(self._feeds(), self.deployment.specs, self.lake, self.run)
@@ -94,13 +113,17 @@ class Jobs:
         listing = self._raw.listing(day_windows(feeds, self.run, until_today=True))
         return listing_checks.backlog(listing, feeds, self.run)
 
+    def runs(self) -> DataFrame:
+        """Show each feed's earlier runs, and whether their marks were committed."""
+        return run_checks.run_history(read_manifest_files(self.spark, self.lake.manifests), self._feeds())
+
     def audit(self) -> DataFrame:
         """Check that every archive in the raw store unpacks, and count its members."""
         return archive_checks.audit(self._archives(), self.deployment.specs)
 
     def unusual(self) -> DataFrame:
         """Flag the archives that depart from their feed's habits."""
-        return expectations.unusual_deliveries(self._archives(), self._configs, self.deployment.specs)
+        return unusual_deliveries(self._archives(), self._configs, self.deployment.specs)
 
     def freshness(self) -> DataFrame:
         """Show how old each stored partition is."""
@@ -134,6 +157,10 @@ class Jobs:
     def _raw(self) -> RawFolder:
         return RawFolder(self.deployment.raw)
 
+    @property
+    def _staging(self) -> StagedFolder:
+        return StagedFolder(self.lake.staging_root)
+
     @property
     def _state(self) -> StateStore:
         return StateStore(self.spark, self.lake.state)
@@ -144,6 +171,10 @@ class Jobs:
     def _manifests(self) -> DataFrame:
         return read_manifest_files(self.spark, self.lake.manifests, self.run.run_id)
 
+    def _staged_blocks(self) -> DataFrame:
+        files = manifest_keys(self._manifests(), MEMBERS).select("object_key")
+        return self._staging.blocks(routed_files(files, self._configs, self.deployment.specs))
+
     def _archives(self) -> Archives:
         return stored_archives(self._raw, self._configs)
 

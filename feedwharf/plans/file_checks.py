@@ -1,7 +1,7 @@
 """Checks on the text of staged files.
 
 All tables are checked by one plan: a record is an array of fields, and its table's layout is looked up in a constant.
-The jobs take ``blocks`` of routed files. Those that report on single files or records need one block per file.
+The jobs take ``blocks`` of routed files. A record's number counts within its block.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,8 +31,11 @@ def header_drift(blocks: DataFrame, specs: Specs) -> DataFrame:
     """How each file's header differs from its table's source columns, which fields bind to by position."""
     line, pattern = F.col("line"), delimited.delimiter_pattern("delimiter")
     names = F.transform(delimited.fields(line, F.col("delimiter"), pattern), lambda name: ascii_lower(name))
-    headers = blocks.withColumn("line", delimited.header_line("text", pattern)).withColumns(
-        {"expected": _source_columns(specs), "found": F.when(line.isNotNull(), names).otherwise(F.array())}
+    headers = (
+        blocks.where(F.col("block_no") == 0)
+        .withColumn("line", delimited.header_line("text", pattern))
+        .withColumn("expected", _source_columns(specs))
+        .withColumn("found", F.when(line.isNotNull(), names).otherwise(F.array()))
     )
     expected, found = F.col("expected"), F.col("found")
     status = (

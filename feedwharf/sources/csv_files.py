@@ -17,13 +17,18 @@ from feedwharf.sources.object_store import ObjectStore, chunks_of
 
 
 def read_blocks(files: DataFrame, root: str) -> DataFrame:
-    """The text of the files that ``files`` names by ``object_key`` and ``delimiter``, as blocks with its columns."""
+    """The text of the files that ``files`` names by ``object_key`` and ``delimiter``, as blocks with its columns.
+
+    Even an empty file has a first block.
+    """
     store = ObjectStore(files.sparkSession, root)
 
     def read(key: str, delimiter: str) -> Iterator[tuple]:
         try:
             with store.open(key) as stream:
-                yield from enumerate(cut_blocks(chunks_of(stream), delimiter))
+                blocks = cut_blocks(chunks_of(stream), delimiter)
+                yield 0, next(blocks, "")
+                yield from enumerate(blocks, 1)
         except FileNotFoundError as error:
             raise FileReadError(f"There is no file {store.root}/{key}") from error
 

@@ -57,12 +57,22 @@ def test_the_daily_run_and_the_reports_on_it(job):
 def test_a_run_in_steps_commits_only_what_was_unpacked_and_loaded(job):
     assert values_of(job("list"), "source") == ["a", "damaged"]
     assert job("unpack").count() == 3
+    assert values_of(job("headers"), "status") == ["fewer_columns", "fewer_columns", "renamed"]
+    assert values_of(job("casts"), "record_count") == [1, 3]
     assert job("commit").where("moved").isEmpty()
     assert values_of(job("load"), "status") == ["loaded", "loaded", "superseded"]
     assert_same_rows(job("register"), [("items", "a", 9, 1), ("sites", "a", 8, 1)])
     assert_same_rows(job("commit").where("moved").select("source", "new_ds"), [("a", "20240728")])
 
 
+def test_marks_are_rewound_to_objects_that_no_run_was_handed(job):
+    job("list")
+    job("set", "stalled", "ingest_ds=20240801")
+    assert_same_rows(job("runs").select("source", "status"), [("a", "uncommitted"), ("damaged", "uncommitted")])
+    rewound = job("rewind").where("moved").select("source", "new_ds", "new_ts")
+    assert_same_rows(rewound, [("stalled", "20240731", "079999")])
+
+
 def test_changed_settings_count_from_then_on(spark, deployment, job):
     changed = job("set", "a", "active=false", "ingest_ds=20240701", "pattern=a=b")
     assert_same_rows(changed, [("a", False, "a=b", "20240701", "120000", "10", "100")])
