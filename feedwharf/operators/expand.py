@@ -93,5 +93,18 @@ def for_each_group(rows: DataFrame, order: Sequence[str], action: Callable[[str,
     _run_to_end(scan_groups(rows, order, act, "done boolean"))
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the rows that repeat another of their Arrow batch, without a shuffle or state. Some copies remain.
+
+    A stream's ``dropDuplicates``, unlike a batch's, sends every copy of a key to one task. This goes in front of it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def _run_to_end(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
+from feedwharf.operators.expand import thin_out_copies
 from feedwharf.operators.joins import join_shuffled
 from feedwharf.operators.ordered import greatest_row, with_earlier_max
 from feedwharf.plans.feeds import FEED_FOLDER, with_key_parts
@@ -45,7 +46,7 @@ class DeliveryMonitor:
         )
 
     def consume(self, stream: DataFrame) -> None:
-        objects = with_key_parts(stream.dropDuplicates(["object_key"]))
+        objects = with_key_parts(thin_out_copies(stream).dropDuplicates(["object_key"]))
         totals = objects.groupBy(*FEED_FOLDER, "ingest_ds").agg(
             F.count("*").alias("object_count"),
             F.sum("size_bytes").alias("total_bytes"),

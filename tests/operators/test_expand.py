@@ -26,6 +26,13 @@ def test_groups_arrive_whole_and_in_order_across_batches(spark):
     assert_same_rows(found, [("0", 25_000, True), ("1", 25_000, True)])
 
 
+def test_thinning_out_keeps_every_value_and_few_copies(spark):
+    rows = spark.range(50_000, numPartitions=2).select(F.when(F.col("id") % 1000 == 0, F.col("id")).alias("key"))
+    thinned = expand.thin_out_copies(rows)
+    assert_same_rows(thinned.distinct(), rows.distinct())
+    assert thinned.count() < 60
+
+
 def test_fan_out_gives_each_target_its_own_rows_and_cleans_up(spark):
     rows = frame(spark, [("a/b", 1), ("a/b", 2), ("c", 3), ("unknown", 4), (None, 5)], "target string, n int")
     results = fan_out(rows, "target", ["c", "unused", "a/b"], lambda _, own: values_of(own, "n"))
