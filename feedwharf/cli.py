@@ -20,11 +20,12 @@ from feedwharf.session import build_session
 LATER_STEPS = ("unpack", "headers", "casts", "load", "commit")
 OTHER_JOBS = ("register", "rewind", "stream", "backlog", "runs", "audit", "unusual", "freshness", "backfill")
 
-SUCCEEDED, FEEDS_FAILED, JOB_FAILED = 0, 1, 2
+# Python itself exits with 1 after an unexpected error, and with 2 after a mistake in the arguments.
+SUCCEEDED, JOB_FAILED, FEEDS_FAILED = 0, 1, 3
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if a daily run ended with failed feeds, and 2 if a job gave up."""
+    """Run one command. The exit status is 1 if the job gave up, and 3 if a daily run ended with failed feeds."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("feedwharf").setLevel(logging.INFO)

@@ -28,9 +28,6 @@ class KeyedTable:
     combine: Callable[[DataFrame], DataFrame]
     rewrite_every: int = 16
 
-    def exists(self) -> bool:
-        return bool(self._current_folders())
-
     def read(self) -> DataFrame:
         folders = self._current_folders()
         return self.combine(self._scan(folders)) if len(folders) > 1 else self._scan(folders)

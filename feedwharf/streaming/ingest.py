@@ -28,9 +28,9 @@ PARTITION = ("table_name", "source", "partition_day")
 class ArchiveStream:
     """Keeps each table's partitions at their newest delivery, from archives that may come in any order.
 
-    An archive counts if it was pending under its feed's mark when the stream first started. The table ``loaded`` has
-    the archive that each partition came from, so that an older delivery that arrives later is not unpacked again.
-    It is updated after the partitions, so a batch that stopped halfway is done again.
+    An archive counts if it was pending under the mark that its feed had when the stream first saw that feed. The
+    table ``loaded`` has the archive that each partition came from, so that an older delivery that arrives later is not
+    unpacked again. It is updated after the partitions, so a batch that stopped halfway is done again.
     """
 
     def __init__(self, feeds: DataFrame, specs: Specs, lake: Lake, run: Run):
@@ -38,7 +38,7 @@ class ArchiveStream:
         self._lake = lake
         self._run = run
         self._folder = lake.stream("archives")
-        self._feeds = _as_first_seen(archive_feeds(active_feeds(feeds)), f"{self._folder}/feeds")
+        self._feeds = _with_first_marks(archive_feeds(active_feeds(feeds)), f"{self._folder}/marks")
         self.loaded = KeyedTable(
             feeds.sparkSession,
             f"{self._folder}/loaded",
@@ -100,9 +100,12 @@ class UpsertStream:
         return extracts.versioned_rows(extracts.dated(rows), self._columns)
 
 
-def _as_first_seen(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` unless an earlier start did, and return the stored ones."""
-    stored = KeyedTable(rows.sparkSession, path, rows.schema, lambda same: same)
-    if not stored.exists():
-        stored.merge(rows)
-    return stored.read()
+def _with_first_marks(feeds: DataFrame, path: str) -> DataFrame:
+    """The feeds with their present settings and the marks stored at ``path``, where those of new feeds are added."""
+    mark = ["mark_ds", "mark_ts", "mark_date"]
+    marks = feeds.select("source", *mark)
+    stored = KeyedTable(feeds.sparkSession, path, marks.schema, lambda rows: rows.distinct())
+    new = join_shuffled(marks, stored.read(), ["source"], "left_anti")
+    if not new.isEmpty():
+        stored.merge(new)
+    return materialize(join_shuffled(feeds.drop(*mark), stored.read(), ["source"]))

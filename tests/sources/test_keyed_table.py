@@ -14,7 +14,6 @@ def table(spark, tmp_path):
 
 
 def test_merges_combine_and_a_rewrite_bounds_what_readers_open(spark, table):
-    assert not table.exists()
     assert table.read().isEmpty()
     for batch in ([("a", 2), ("b", 1)], [("a", 1), ("c", 1)], [("b", 3)], [("b", 3), ("d", 1)]):
         table.merge(frame(spark, batch, SCHEMA))

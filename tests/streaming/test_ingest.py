@@ -35,6 +35,14 @@ def test_an_older_archive_that_arrives_later_replaces_nothing(spark, lake, run,
     assert values_of(read_table(spark, lake.report("skipped_archives")), "archive_key") == [raw_key("a b", "20240729")]
 
 
+def test_feeds_that_are_added_or_switched_off_count_from_the_next_start(spark, lake, run, tmp_path):
+    ArchiveStream(feeds(spark, feed("old")), SPECS, lake, run)
+    job = ArchiveStream(feeds(spark, feed("old", active=False), feed("new")), SPECS, lake, run)
+    archives = {raw_key(source, "20240726"): zipped(("20240726Sites.csv", "h\n1")) for source in ("old", "new")}
+    job.consume(archive_stream(spark, write_files(tmp_path / "raw", archives)))
+    assert values_of(job.tables.read("sites"), "source") == ["new"]
+
+
 def test_a_replayed_batch_appends_no_file_twice(spark, run, tmp_path):
     inbox, path, progress = (str(tmp_path / name) for name in ("inbox", "table", "progress"))
     schema = "object_key string, content string"
