@@ -42,7 +42,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the earlier values back afterwards.
 
-    Settings belong to the whole session. Where concurrent jobs need them, also apply them around all of those jobs.
+    Settings belong to the whole session, so other threads' jobs may see them change halfway. Use this only for those
+    that tolerate it, such as task sizes. Where concurrent jobs need a setting, also apply it around all of them.
     """
     earlier = {key: spark.conf.get(key, None) for key in settings}
     changed = [key for key in settings if earlier[key] != settings[key]]
@@ -58,11 +59,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, earlier[key])
 
 
-def unsorted_writes(open_files: int) -> dict[str, str]:
-    """The setting by which a task writes to this many partitions at once before it falls back to sorting its rows."""
-    return {"spark.sql.maxConcurrentOutputFileWriters": str(open_files)}
-
-
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -3,10 +3,12 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from feedwharf import Lake
 from feedwharf.errors import TableWriteError
 from feedwharf.operators.records import as_blocks
 from feedwharf.plans.file_checks import load_strictly
 from feedwharf.plans.load import load_files, routed_files, verify_load
+from feedwharf.session import run_concurrently
 from feedwharf.sources import object_store
 from feedwharf.sources.staging import StagedFolder, StagedTable
 from feedwharf.sources.target_tables import TargetTables
@@ -73,6 +75,22 @@ def test_a_strict_load_stores_each_record_in_its_table_or_in_quarantine(spark, t
     assert values_of(tables.read_all("row_text"), "row_text") == ["1|two\nlines", "|no key"]
 
 
+def test_the_quarantine_and_the_tables_are_written_side_by_side_without_disturbing_each_other(spark, tmp_path, run):
+    files = [
+        (f"staging/source {number % 5}/business_date={number}/20240701{table}.csv", "h\n1\n2|two")
+        for number in range(40)
+        for table in ("Items", "Sites")
+    ]
+
+    def load(attempt: int) -> tuple[int, int]:
+        session, lake = spark.newSession(), Lake(str(tmp_path / str(attempt)))
+        tables = TargetTables(session, lake.tables, SPECS)
+        blocks = as_blocks(routed_files(frame(session, files, FILE_SCHEMA), configs(session), SPECS))
+        return load_strictly(blocks, tables, lake, run).count(), tables.read_all().count()
+
+    assert run_concurrently(spark, load, range(6)) == 6 * [(80, 80)]
+
+
 def test_tables_that_were_never_written_have_no_rows(tables):
     assert tables.totals("source").isEmpty()
     assert tables.read("items").isEmpty()
