@@ -1,0 +1,98 @@
+"""The closed vocabulary of an n-gram model, and n-grams as single integers.
+
+A frequent word has an id of its own. Any other counts as its *shape*: how it starts, how it ends and how long it is.
+So a rare word of ordinary prose is an ordinary event, while ``SALE!!`` or ``a###`` stays a surprising one.
+
+An n-gram packs its ids into one integer, the last word in the lowest bits. No id is 0, so n-grams of all orders can
+share one table, in which 0 is the empty n-gram.
+"""
+
+import string
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedwharf.errors import ConfigurationError
+from feedwharf.llm.arrays import by_bytes, offsets_of
+from feedwharf.llm.words import split_words
+from feedwharf.scratch import WorkFolder
+
+ID_BITS = 16
+MAX_ORDER = 64 // ID_BITS
+
+# Bytes of text that are split into words at a time, and that a task counts before it hands the counts on.
+SPLITTING_BYTES = 1 << 20
+COUNTING_BYTES = 16 << 20
+
+# The kinds of first and of last characters that shapes tell apart. Any other character counts as a small letter.
+FIRST_KINDS = (string.ascii_uppercase, string.digits, string.punctuation)
+LAST_KINDS = (string.ascii_uppercase, string.digits, *string.punctuation)
+LENGTH_STEP, LENGTH_KINDS = 8, 4
+
+# The ids that stand before and after the words of a text, and those at which the shapes and the known words start.
+START, END, FIRST_SHAPE = 1, 2, 3
+FIRST_WORD = FIRST_SHAPE + (len(FIRST_KINDS) + 1) * (len(LAST_KINDS) + 1) * LENGTH_KINDS
+
+
+class Vocabulary:
+    """Turns texts into n-grams. Words are split at ASCII white space, and keep their case and punctuation."""
+
+    def __init__(self, word_hashes: np.ndarray):
+        self._known = pd.Index(word_hashes, np.int64)
+        self._first_kinds, self._last_kinds = _kinds_by_byte(FIRST_KINDS), _kinds_by_byte(LAST_KINDS)
+
+    def __len__(self) -> int:
+        """How many different ids a model predicts."""
+        return FIRST_WORD - END + len(self._known)
+
+    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams that end at each word and at the end of each text that has words, and their offsets."""
+        words = split_words(texts)
+        ends = self._last_kinds[words.last_bytes] * (len(FIRST_KINDS) + 1) + self._first_kinds[words.first_bytes]
+        shapes = ends * LENGTH_KINDS + np.minimum(words.lengths // LENGTH_STEP, LENGTH_KINDS - 1)
+        ranks = self._known.get_indexer(words.hashes.view(np.int64))
+        counts = np.diff(words.offsets)
+        ids = np.where(ranks < 0, FIRST_SHAPE + shapes, FIRST_WORD + ranks)
+        ids, offsets = np.insert(ids, words.offsets[1:][counts > 0], END), offsets_of(counts + (counts > 0))
+
+        grams, openings = ids.copy(), offsets[:-1][counts > 0]
+        for back in range(1, order):
+            ids = np.roll(ids, 1)
+            ids[openings] = START
+            grams |= ids << (back * ID_BITS)
+        return grams, offsets
+
+
+def learn_vocabulary(texts: DataFrame, size: int, work: WorkFolder) -> Vocabulary:
+    """At most ``size`` of the most frequent words that occur twice. Words that tie are all taken, or none of them."""
+    if not 0 <= size <= (1 << ID_BITS) - FIRST_WORD:
+        raise ConfigurationError(f"A vocabulary holds at most {(1 << ID_BITS) - FIRST_WORD} words")
+    counts = texts.select("text").mapInArrow(_count_words, "word bigint, count bigint")
+    counts = work.store(counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 1))
+    # N words have fewer than the square root of 2N different counts.
+    ties = counts.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
+    too_rare = ties["count"].to_numpy()[np.cumsum(ties["words"].to_numpy()) > size].max(initial=0)
+    known = counts.where(F.col("count") > int(too_rare)).toArrow()
+    return Vocabulary(known.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy())
+
+
+def suffix_mask(length: int) -> int:
+    """The bits that hold the last ``length`` words of an n-gram, as a signed 64-bit number."""
+    return -1 if length == MAX_ORDER else (1 << length * ID_BITS) - 1
+
+
+def _kinds_by_byte(kinds: tuple[str, ...]) -> np.ndarray:
+    table = np.zeros(256, np.int64)
+    for number, characters in enumerate(kinds, 1):
+        table[list(characters.encode())] = number
+    return table
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_bytes(batches, COUNTING_BYTES):
+        hashes = np.concatenate([split_words(part["text"]).hashes for part in by_bytes([batch], SPLITTING_BYTES)])
+        yield pa.record_batch(list(np.unique(hashes.view(np.int64), return_counts=True)), names=["word", "count"])
