@@ -4,7 +4,7 @@ import json
 import string
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -25,6 +25,11 @@ def constant(value: list | dict, type_name: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), type_name)
 
 
+def constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A small frame. Unlike one from ``createDataFrame`` it needs no Python worker each time that it is read."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
+
+
 def timestamp(moment: datetime, type_name: str = "timestamp") -> Column:
     """A constant time, read like the times in the data. ``lit`` would read it in this machine's time zone."""
     return F.lit(moment.isoformat(sep=" ")).cast(type_name)

@@ -10,18 +10,24 @@ that may hold quoted line breaks nor leave those line breaks unchanged.
 
 import codecs
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedwharf.errors import FileReadError
 from feedwharf.functions.columns import ColumnOrName
 
 DEFAULT_DELIMITER = "|"
 BYTE_ORDER_MARK = "\ufeff"
 
-# A quote that is still open after this many characters is taken for a stray one when a file is cut into blocks.
-LONGEST_QUOTED_FIELD = 64 << 20
+# The reader options besides the delimiter, as they are unless a source has its own.
+DEFAULT_OPTIONS = {"encoding": "UTF-8", "null_value": None, "header": True, "check_header": False}
+Options = Mapping[str, Any]
+
+# Spark holds at most 2 GB in one value, so a record of more characters than this fails the job.
+LONGEST_RECORD = 1 << 29
 
 # <D> stands for the delimiter. All repetition is possessive, so matching is linear and needs no stack.
 _OPENING_QUOTE = r'"(?:(?<![^\n]")|(?<=<D>"))'
@@ -32,6 +38,13 @@ RECORD = rf'(?:[^"\r\n]++|{QUOTED_FIELD}|"|\r(?!\n))++'
 FIELD = rf'(?s)((?:"{_QUOTED_TEXT}")?+.*?)<D>'
 
 
+class FileFacts(NamedTuple):
+    """What one pass over a file tells. The header is kept only if the options ask for its check."""
+
+    record_count: int | None = None
+    header_line: str | None = None
+
+
 def delimiter_or_default(configured: Column) -> Column:
     """The configured delimiter, or the default where it is null or empty."""
     return F.when(configured != "", configured).otherwise(DEFAULT_DELIMITER)
@@ -74,32 +87,70 @@ def fields(line: Column, delimiter: Column, pattern: Column) -> Column:
     return F.when(line.contains('"'), F.transform(spelled, unquote)).otherwise(F.split(line, pattern))
 
 
-def cut_blocks(chunks: Iterable[bytes], delimiter: str) -> Iterator[str]:
+def cut_blocks(chunks: Iterable[bytes], delimiter: str, encoding: str = "UTF-8", name: str = "A file") -> Iterator[str]:
     """Decode a file's bytes into blocks of whole records, about one per chunk. The first block holds the header.
 
-    This runs inside the task that reads the file, and lets a file of any size be parsed by many tasks.
+    This runs inside the task that reads the file, and lets a file of any size be parsed by many tasks. A single chunk
+    is never cut. After an opening quote, text is held back until the quote closes or the file ends.
     """
-    record, quoted = _compiled(RECORD, delimiter), _compiled(QUOTED_OR_OPEN_FIELD, delimiter)
-    pieces = codecs.iterdecode(chunks, "utf-8", errors="replace")
-    pending = next(pieces, "").removeprefix(BYTE_ORDER_MARK)
-    for piece in pieces:
-        end = _end_of_last_record(pending, quoted)
-        if len(pending) - end > LONGEST_QUOTED_FIELD:
-            end = pending.rfind("\n") + 1
-        if record.search(pending, 0, end):
-            yield pending[:end]
-        pending = pending[end:] + piece
-    if record.search(pending):
-        yield pending
-
-
-def count_records(chunks: Iterable[bytes], delimiter: str) -> int:
-    """``record_count`` for bytes that a task is reading anyway."""
-    quoted, count = _compiled(QUOTED_FIELD, delimiter), 0
-    for block in cut_blocks(chunks, delimiter):
-        *ended, rest = quoted.sub("field", block).split("\n")
-        count += len(ended) - ended.count("") - ended.count("\r") + bool(rest)
-    return max(count - 1, 0)
+    decoder, quoted = codecs.getincrementaldecoder(encoding)("replace"), _compiled(QUOTED_OR_OPEN_FIELD, delimiter)
+
+    def cut() -> Iterator[str]:
+        held, size, searched, longest = [], 0, 0, 0
+        for piece in filter(None, map(decoder.decode, chunks)):
+            # Text in which no record ended is searched again only when it has doubled, which keeps the work linear.
+            if size > 2 * searched:
+                text = "".join(held)
+                end = _end_of_last_record(text, quoted)
+                if (searched := len(text) - end) > LONGEST_RECORD:
+                    raise FileReadError(f"{name} has a record or an unclosed quote of over {LONGEST_RECORD} characters")
+                yield text[:end]
+                held, size = [text[end:]], searched
+            held.append(piece if longest else piece.removeprefix(BYTE_ORDER_MARK))
+            size, longest = size + len(piece), max(longest, len(piece))
+        yield from _cut_after_stray_quote("".join(held) + decoder.decode(b"", final=True), delimiter, longest)
+
+    return filter(_compiled(RECORD, delimiter).search, cut())
+
+
+def numbered_blocks(
+    chunks: Iterable[bytes], name: str, delimiter: str, options: Options = DEFAULT_OPTIONS
+) -> Iterator[tuple[int, str]]:
+    """The blocks of a file, each after the number of its first line. The header is line 0, the first record line 1."""
+    number, earlier = int(not options["header"]), ""
+    for block in cut_blocks(chunks, delimiter, options["encoding"], name):
+        number, earlier = number + _count_lines(earlier, delimiter), block
+        yield number, block
+
+
+def inspect_text(
+    chunks: Iterable[bytes], name: str, delimiter: str, options: Options = DEFAULT_OPTIONS, count_all: bool = True
+) -> FileFacts:
+    """Count the records in bytes that a task is reading anyway; unless ``count_all``, only until some are found."""
+    count, header_line = -int(options["header"]), None
+    for block in cut_blocks(chunks, delimiter, options["encoding"], name):
+        if count < 0 and options["check_header"]:
+            header_line = _compiled(RECORD, delimiter).search(block)[0]
+        count += _count_lines(block, delimiter)
+        if count > 0 and not count_all:
+            break
+    return FileFacts(max(count, 0), header_line)
+
+
+def _count_lines(block: str, delimiter: str) -> int:
+    *ended, rest = _compiled(QUOTED_FIELD, delimiter).sub("field", block).split("\n")
+    return len(ended) - ended.count("") - ended.count("\r") + bool(rest)
+
+
+def _cut_after_stray_quote(text: str, delimiter: str, size: int) -> Iterator[str]:
+    """The end of a file. After a quote that never closes no field can hold a line break, so any is a place to cut."""
+    start = 0
+    for field in _compiled(QUOTED_OR_OPEN_FIELD, delimiter).finditer(text) if len(text) > 2 * size else ():
+        if field.end() == len(text) and field[0].count('"') % 2:
+            while end := text.find("\n", max(start + size, field.start())) + 1:
+                yield text[start:end]
+                start = end
+    yield text[start:]
 
 
 def _end_of_last_record(text: str, quoted: re.Pattern) -> int:

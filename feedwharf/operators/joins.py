@@ -60,7 +60,9 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     The frequent keys are found with a sketch of fixed size. A stream cannot be measured beforehand, so there every
     key is spread, over a few tasks.
     """
-    lookup = lookup.withColumns({name: F.col(identifier(name)).cast(rows.schema[name].dataType) for name in on})
+    # Equal keys hash alike only if they have the same type.
+    types = dict(column for column in rows.dtypes if column[0] in on and column not in lookup.dtypes)
+    lookup = lookup.withColumns({name: F.col(identifier(name)).cast(type_name) for name, type_name in types.items()})
     if rows.isStreaming:
         ways, is_frequent = FEWEST_SALTS, F.lit(True)
     else:

@@ -1,7 +1,8 @@
 """From text to records.
 
-Text travels as *blocks*: rows with the ``text`` of whole records, the file's ``delimiter`` and a ``block_no`` that
-counts a file's blocks from 0. Any other column describes the file and is passed on to its records.
+Text travels as *blocks*: rows with the ``text`` of whole records, the file's ``delimiter`` and the number of their
+``first_line``. A file's header is line 0 and its records count from 1. Any other column describes the file and is
+passed on to its records.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,17 +13,20 @@ from pyspark.sql import functions as F
 from feedwharf.functions import delimited
 from feedwharf.functions.quoting import identifier, identifiers
 
-BLOCK_COLUMNS = ("text", "delimiter", "block_no")
+BLOCK_COLUMNS = ("text", "delimiter", "first_line")
 
 
 def as_blocks(files: DataFrame) -> DataFrame:
     """Treat each file whose whole text is in ``content`` as a single block."""
     text = delimited.without_byte_order_mark(F.col("content"))
-    return files.withColumns({"text": text, "block_no": F.lit(0)}).drop("content")
+    return files.withColumns({"text": text, "first_line": F.lit(0).cast("bigint")}).drop("content")
 
 
 def split_records(blocks: DataFrame, header: bool = True) -> DataFrame:
-    """One row per record, with its ``fields`` and its ``record_no``, which counts from 1 within the block."""
+    """One row per record, with its ``fields`` and its ``record_no`` in the file.
+
+    If the blocks have reader ``options``, a field that equals their ``null_value`` becomes empty.
+    """
     return record_splitter(header)(blocks)
 
 
@@ -31,14 +35,16 @@ def record_splitter(header: bool = True) -> Callable[[DataFrame], DataFrame]:
     delimiter, pattern = F.col("delimiter"), F.col("_pattern")
     per_block = delimited.delimiter_pattern(delimiter)
     lines = F.posexplode(delimited.record_lines("text", pattern)).alias("_index", "_line")
-    # A header is line 0 of its file, so the lines of any other block are numbered from 1.
-    first_no = F.when((F.col("block_no") == 0) & F.lit(header), 0).otherwise(1).cast("bigint")
-    per_line = {"record_no": first_no + F.col("_index"), "fields": delimited.fields(F.col("_line"), delimiter, pattern)}
-    is_record = F.col("record_no") > 0
+    record_no = F.col("first_line") + F.col("_index") + int(not header)
+    per_line = {"record_no": record_no, "fields": delimited.fields(F.col("_line"), delimiter, pattern)}
+    is_record, null_value = F.col("record_no") > 0, F.col("options.null_value")
+    emptied = F.transform("fields", lambda field: F.when(field == null_value, "").otherwise(field))
 
     def split(blocks: DataFrame) -> DataFrame:
         records = blocks.withColumn("_pattern", per_block).select("*", lines).withColumns(per_line).where(is_record)
-        return records.drop(*BLOCK_COLUMNS, "_pattern", "_index", "_line")
+        if "options" in blocks.columns:
+            records = records.withColumn("fields", F.when(null_value.isNull(), F.col("fields")).otherwise(emptied))
+        return records.drop(*BLOCK_COLUMNS, "options", "_pattern", "_index", "_line")
 
     return split
 

@@ -1,7 +1,8 @@
 """ZIP archives as a source of rows.
 
 Work on archives takes two passes. The first checks them and returns a few facts per member, on which Spark decides
-what is wanted. The second unpacks only that. Unpacked bytes are streamed and never shuffled just to be thrown away.
+what is wanted. The second unpacks only that. The first pass never shuffles an archive, and the second at most the
+wanted ones. Unpacked bytes are streamed.
 """
 
 import hashlib
@@ -19,11 +20,13 @@ from typing import BinaryIO, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwharf.functions.delimited import count_records, cut_blocks
+from feedwharf.functions.delimited import FileFacts, inspect_text, numbered_blocks
 from feedwharf.operators.expand import expand_rows, for_each_row
-from feedwharf.operators.joins import join_unique
+from feedwharf.operators.joins import join_shuffled
+from feedwharf.operators.wide_rows import join_named, probably_named
 from feedwharf.session import spread_names
 from feedwharf.sources.object_store import ObjectStore, chunks_of
+from feedwharf.sources.reader_options import dialect_columns
 
 ABSENT = "absent"
 
@@ -41,7 +44,8 @@ DAMAGE = (
     ValueError,
 )
 
-MEMBER_SCHEMA = "position int, file_name string, size_bytes bigint, record_count bigint, digest string, problem string"
+MEMBER_SCHEMA = """position int, file_name string, size_bytes bigint, record_count bigint, header_line string,
+    digest string, problem string"""
 
 
 class Member(NamedTuple):
@@ -51,6 +55,7 @@ class Member(NamedTuple):
     file_name: str | None = None
     size_bytes: int | None = None
     record_count: int | None = None
+    header_line: str | None = None
     digest: str | None = None
     problem: str | None = None
 
@@ -59,11 +64,13 @@ class Member(NamedTuple):
 class Archives:
     """Archives by ``archive_key``, with any columns that describe them.
 
-    Their bytes are in the column ``content`` or, if there is a ``store``, in its files, which may have any size.
+    Their bytes are in the files of a ``store``, which may have any size; or in a table of ``contents`` that may hold
+    other archives too; or else in the rows' own column ``content``.
     """
 
     rows: DataFrame
     store: ObjectStore | None = None
+    contents: DataFrame | None = None
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Archives":
@@ -73,7 +80,7 @@ class Archives:
     @classmethod
     def from_files(cls, wanted: DataFrame, root: str) -> "Archives":
         """From the files below ``root`` that ``wanted`` names by ``archive_key``."""
-        return cls(wanted, ObjectStore(wanted.sparkSession, root)).named_in(wanted)
+        return cls(wanted, ObjectStore(wanted.sparkSession, root))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Archives":
         """Filter the archives or add columns to them."""
@@ -81,23 +88,25 @@ class Archives:
 
     def named_in(self, wanted: DataFrame) -> "Archives":
         """The archives of the same table or store that ``wanted`` names by ``archive_key``, described by its rows."""
-        if self.store:
-            return replace(self, rows=spread_names(wanted, "archive_key"))
-        return replace(self, rows=join_unique(self.rows.select("archive_key", "content"), wanted, ["archive_key"]))
+        has_bytes = self.store is None and self.contents is None
+        return Archives(wanted, self.store, self.rows.select("archive_key", "content") if has_bytes else self.contents)
 
-    def members(self, keep: Sequence[str] = (), digest: str | None = None) -> DataFrame:
+    def members(self, keep: Sequence[str] = (), digest: str | None = None, count_all: bool = True) -> DataFrame:
         """Check every archive and describe its members, with ``archive_key`` and the ``keep`` columns.
 
-        ``position`` counts members from 1, and ``file_name`` has no folders. ``record_count`` is filled if a
+        ``position`` counts members from 1, and ``file_name`` has no folders. The ``FileFacts`` are filled if a
         ``delimiter`` is kept, and ``digest`` if a hash is named. An archive without members has one row with a null
-        position. So has one of which any entry fails to unpack; its ``problem`` says why.
+        position. So has one that is absent, or of which any entry fails to unpack; its ``problem`` says why.
         """
-        opener = self._opener
+        opener, dialect = self._opener, dialect_columns(list(keep))
+
+        def describe(locator: bytes | str, key: str, *how: object) -> list[Member]:
+            def read(chunks: Iterator[bytes], name: str) -> FileFacts:
+                return inspect_text(chunks, f"{name} in {key}", *how, count_all=count_all) if how else FileFacts()
 
-        def describe(locator: bytes | str, delimiter: str | None = None) -> list[Member]:
             try:
                 with _open_zip(opener, locator) as archive:
-                    facts = [(entry, _entry_facts(archive, entry, delimiter, digest)) for entry in archive.infolist()]
+                    facts = [(entry, _entry_facts(archive, entry, read, digest)) for entry in archive.infolist()]
             except FileNotFoundError:
                 return [Member(problem=ABSENT)]
             except DAMAGE as error:
@@ -105,21 +114,29 @@ class Archives:
             members = [(entry.filename.rpartition("/")[2], *rest) for entry, rest in facts if _is_member(entry)]
             return [Member(position, *member) for position, member in enumerate(members, 1)] or [Member()]
 
-        inputs = [self._locator, "delimiter"] if "delimiter" in keep else [self._locator]
-        return expand_rows(self.rows, describe, inputs, MEMBER_SCHEMA, ["archive_key", *keep])
+        read_as = ["archive_key", *dialect]
+        if self.contents is None:
+            rows = spread_names(self.rows, "archive_key") if self.store else self.rows
+            return expand_rows(rows, describe, [self._locator, *read_as], MEMBER_SCHEMA, ["archive_key", *keep])
+        scanned = probably_named(self.contents, self.rows, "archive_key", dialect)
+        found = expand_rows(scanned, describe, ["content", *read_as], MEMBER_SCHEMA, read_as)
+        found = found.withColumn("found", F.lit(True))
+        members = join_shuffled(self.rows.select("archive_key", *keep), found, read_as, "left")
+        return members.withColumn("problem", F.when(F.col("found"), F.col("problem")).otherwise(ABSENT)).drop("found")
 
     def read_blocks(self, chosen: DataFrame) -> DataFrame:
         """The text of some rows of ``members`` that have a ``delimiter``, as blocks with all their columns."""
-        opener = self._opener
+        opener, dialect = self._opener, dialect_columns(chosen.columns)
 
         def read(locator: bytes | str, wanted: list[dict]) -> Iterator[tuple]:
             for member, stream in _open_members(opener, locator, wanted):
-                for block_no, text in enumerate(cut_blocks(chunks_of(stream), member["delimiter"])):
-                    yield member, block_no, text
+                name = f"{stream.name} in {member['archive_key']}"
+                for block in numbered_blocks(chunks_of(stream), name, *(member[column] for column in dialect)):
+                    yield member, *block
 
-        outputs = f"member {chosen.schema.simpleString()}, block_no int, text string"
+        outputs = f"member {chosen.schema.simpleString()}, first_line bigint, text string"
         blocks = expand_rows(self._with_wanted(chosen), read, [self._locator, "wanted"], outputs)
-        return blocks.select("member.*", "block_no", "text")
+        return blocks.select("member.*", "first_line", "text")
 
     def copy_members(self, chosen: DataFrame, root: str) -> None:
         """Copy some rows of ``members``, byte for byte, to their ``staged_key`` below ``root``."""
@@ -137,7 +154,9 @@ class Archives:
         per_archive = chosen.groupBy("archive_key").agg(
             F.collect_list(F.struct(*chosen.columns)).alias("wanted"), F.sum("size_bytes").alias("size_bytes")
         )
-        return self.named_in(per_archive).rows
+        if self.store:
+            return spread_names(per_archive, "archive_key")
+        return join_named(self.named_in(per_archive).contents, per_archive, "archive_key")
 
     @property
     def _locator(self) -> str:
@@ -168,8 +187,8 @@ def _is_member(entry: zipfile.ZipInfo) -> bool:
     return not entry.filename.endswith("/")
 
 
-def _entry_facts(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, delimiter: str | None, digest: str | None) -> tuple:
-    """Size, record count and digest. Reading an entry to its end is what verifies its checksum."""
+def _entry_facts(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, read: Callable, digest: str | None) -> tuple:
+    """Size, what ``read`` finds, and digest. Reading an entry to its end is what verifies its checksum."""
     hasher = hashlib.new(digest, usedforsecurity=False) if digest else None
     size = 0
 
@@ -183,6 +202,6 @@ def _entry_facts(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, delimiter: st
                 yield chunk
 
     unpacked = chunks()
-    records = count_records(unpacked, delimiter) if delimiter else None
+    found = read(unpacked, entry.filename)
     deque(unpacked, maxlen=0)
-    return size, records, hasher.hexdigest() if hasher else None
+    return size, *found, hasher.hexdigest() if hasher else None

@@ -1,6 +1,8 @@
 """Delimited files with an explicit schema."""
 
+from collections import deque
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +10,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedwharf.errors import FileReadError
-from feedwharf.functions.delimited import DEFAULT_DELIMITER, cut_blocks
+from feedwharf.functions.columns import constant
+from feedwharf.functions.delimited import DEFAULT_DELIMITER, FileFacts, inspect_text, numbered_blocks
 from feedwharf.operators.conform import conform
 from feedwharf.operators.expand import expand_rows
 from feedwharf.operators.records import bind_columns, split_records
+from feedwharf.scratch import materialize
 from feedwharf.session import spread_names
-from feedwharf.sources.object_store import ObjectStore, chunks_of
+from feedwharf.sources.compression import DAMAGE, unpacked_chunks
+from feedwharf.sources.object_store import ObjectStore
+from feedwharf.sources.reader_options import dialect_columns, has_bad_header, with_reader_options
+
+# The blocks of a file that unpacks to more than this are dealt out to other tasks for parsing.
+LARGE_FILE_BYTES = 16 << 20
+
+MISSING = "there is no such file"
+
+
+class CheckedRead(NamedTuple):
+    """The records of the files that could be read, and the ``status`` and ``reason`` of those that were rejected."""
+
+    rows: DataFrame
+    rejected: DataFrame
 
 
 def read_blocks(files: DataFrame, root: str) -> DataFrame:
@@ -23,17 +41,65 @@ def read_blocks(files: DataFrame, root: str) -> DataFrame:
     """
     store = ObjectStore(files.sparkSession, root)
 
-    def read(key: str, delimiter: str) -> Iterator[tuple]:
+    def read(key: str, *dialect: object) -> Iterator[tuple]:
         try:
             with store.open(key) as stream:
-                blocks = cut_blocks(chunks_of(stream), delimiter)
-                yield 0, next(blocks, "")
-                yield from enumerate(blocks, 1)
+                blocks = numbered_blocks(unpacked_chunks(stream, key), f"{store.root}/{key}", *dialect)
+                yield next(blocks, (0, ""))
+                yield from blocks
         except FileNotFoundError as error:
             raise FileReadError(f"There is no file {store.root}/{key}") from error
 
-    files = spread_names(files, "object_key")
-    return expand_rows(files, read, ["object_key", "delimiter"], "block_no int, text string", files.columns)
+    inputs = ["object_key", *dialect_columns(files.columns)]
+    return expand_rows(spread_names(files, "object_key"), read, inputs, "first_line bigint, text string", files.columns)
+
+
+def inspect_files(files: DataFrame, root: str, count_all: bool = True) -> DataFrame:
+    """Read each file to its end, and add its ``FileFacts`` and unpacked ``size_bytes``, or its ``problem``."""
+    store = ObjectStore(files.sparkSession, root)
+
+    def read(key: str, *dialect: object) -> Iterator[tuple]:
+        size = 0
+
+        def measured() -> Iterator[bytes]:
+            nonlocal size
+            with store.open(key) as stream:
+                for chunk in unpacked_chunks(stream, key):
+                    size += len(chunk)
+                    yield chunk
+
+        try:
+            found = inspect_text(chunks := measured(), f"{store.root}/{key}", *dialect, count_all=count_all)
+            deque(chunks, maxlen=0)
+        except FileNotFoundError:
+            yield *FileFacts(), None, MISSING
+        except (*DAMAGE, LookupError) as error:
+            yield *FileFacts(), None, str(error)
+        else:
+            yield *found, size, None
+
+    inputs = ["object_key", *dialect_columns(files.columns)]
+    outputs = "record_count bigint, header_line string, size_bytes bigint, problem string"
+    return expand_rows(spread_names(files, "object_key"), read, inputs, outputs, files.columns)
+
+
+def read_with_options(files: DataFrame, root: str, schema: StructType, reader_options: DataFrame) -> CheckedRead:
+    """Read any number of files (``object_key`` below ``root``, ``source``), each under its source's reader options.
+
+    Files are checked first, so a rejected one gives no record at all. It is ``unreadable`` if it is missing, does not
+    unpack to its end or has an unknown encoding, and has a ``bad_header`` if that was to be checked and differs.
+    """
+    files = with_reader_options(files.select("object_key", "source"), reader_options)
+    expected = constant([name.lower() for name in schema.names], "array<string>")
+    status = F.when(F.col("problem").isNotNull(), "unreadable").when(has_bad_header(expected), "bad_header")
+    checked = materialize(inspect_files(files, root, count_all=False).withColumn("status", status))
+
+    sound = checked.where(F.col("status").isNull()).select("object_key", "delimiter", "options", "size_bytes")
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    blocks = read_blocks(sound.where(is_large), root).hint("rebalance").union(read_blocks(sound.where(~is_large), root))
+    reason = F.coalesce("problem", F.concat(F.lit("the header is "), "header_line")).alias("reason")
+    rejected = checked.dropna(subset="status").select("object_key", "status", reason)
+    return CheckedRead(parse_blocks(blocks.drop("size_bytes"), schema), rejected)
 
 
 def read_listed_files(
@@ -65,7 +131,7 @@ def read_csv(
 ) -> DataFrame:
     """Read one or more paths with Spark's CSV source, adding each row's ``file_path``.
 
-    This is the reader for other dialects, encodings and compressed files: ``options`` go to that source unchanged.
+    This is the reader for dialects beyond the reader options: ``options`` go to that source unchanged.
     ``enforceSchema=False``, for one, makes it check the header. Values are typed by the same rules as everywhere else.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)

@@ -16,12 +16,14 @@ from typing import BinaryIO
 from urllib.parse import quote, unquote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwharf.errors import FileReadError
 from feedwharf.folders import Folder
 from feedwharf.operators.expand import for_each_row
+from feedwharf.operators.joins import join_unique
+from feedwharf.scratch import materialize
 
 CHUNK_BYTES = 1 << 20
 LONGEST_NAME_BYTES = 255
@@ -144,6 +146,19 @@ def write_objects(objects: DataFrame, root: str) -> None:
     for_each_row(payloads, lambda key, content: store.copy_from(io.BytesIO(content), key))
 
 
+def with_path_keys(objects: DataFrame) -> DataFrame:
+    """The rows whose ``object_key`` can be a file's path as it stands, and is not the folder of another one."""
+    segments = F.split("object_key", "/")
+
+    def is_name(segment: Column) -> Column:
+        return ~segment.isin("", ".", "..") & ~segment.contains("\0") & (F.octet_length(segment) <= LONGEST_NAME_BYTES)
+
+    paths = objects.where(F.forall(segments, is_name))
+    folders = F.transform(segments, lambda _, count: F.array_join(F.slice(segments, 1, count), "/"))
+    folders = paths.select(F.explode(folders).alias("object_key"))
+    return join_unique(paths, materialize(paths.select("object_key").intersect(folders)), ["object_key"], "left_anti")
+
+
 def _storable(segment: str) -> str:
     special = segment in ("", ".", "..") or segment.startswith(RESERVED) or "\0" in segment
     if not special and len(segment.encode()) <= LONGEST_NAME_BYTES:

@@ -1,28 +1,24 @@
 """The staging area with the unpacked members, in the two forms in which the load job can be given it."""
 
-import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from feedwharf.errors import ConfigurationError
 from feedwharf.functions import delimited
-from feedwharf.operators.expand import expand_rows
-from feedwharf.operators.joins import join_unique
+from feedwharf.operators.joins import join_shuffled
 from feedwharf.operators.records import as_blocks
-from feedwharf.session import spread_names
-from feedwharf.sources.csv_files import read_blocks
-from feedwharf.sources.object_store import ObjectStore, chunks_of
-
-log = logging.getLogger(__name__)
+from feedwharf.operators.wide_rows import join_named, probably_named
+from feedwharf.sources.csv_files import inspect_files, read_blocks
 
 
 class Staging(Protocol):
     """What a load needs from the staging area. ``files`` has each file's ``object_key`` and ``delimiter``."""
 
     def with_record_counts(self, files: DataFrame) -> DataFrame:
-        """Those of the files that can be read, with their ``record_count``."""
+        """The files that can be read, with their ``record_count`` and, if it is to be checked, ``header_line``."""
 
     def blocks(self, files: DataFrame) -> DataFrame:
         """The text of the files, as blocks with their columns."""
@@ -30,23 +26,12 @@ class Staging(Protocol):
 
 @dataclass(frozen=True)
 class StagedFolder:
-    """Files of any size below a root, as the unpack job leaves them."""
+    """Files of any size below a root, as the unpack job leaves them. They may have reader ``options``."""
 
     root: str
 
     def with_record_counts(self, files: DataFrame) -> DataFrame:
-        store = ObjectStore(files.sparkSession, self.root)
-
-        def count(key: str, delimiter: str) -> Iterator[tuple]:
-            try:
-                with store.open(key) as stream:
-                    yield delimited.count_records(chunks_of(stream), delimiter), stream.tell()
-            except FileNotFoundError:
-                log.warning("%s/%s is not there", store.root, key)
-
-        outputs = "record_count bigint, size_bytes bigint"
-        files = spread_names(files, "object_key")
-        return expand_rows(files, count, ["object_key", "delimiter"], outputs, files.columns)
+        return inspect_files(files, self.root).where(F.col("problem").isNull()).drop("problem")
 
     def blocks(self, files: DataFrame) -> DataFrame:
         return read_blocks(files, self.root)
@@ -59,8 +44,16 @@ class StagedTable:
     contents: DataFrame
 
     def with_record_counts(self, files: DataFrame) -> DataFrame:
-        count = delimited.record_count("text", delimited.delimiter_pattern("delimiter"))
-        return self.blocks(files).select(*files.columns, count.alias("record_count"))
+        if "options" in files.columns:
+            raise ConfigurationError("Reader options apply to real files; the text in a table is already decoded")
+        read_as = ["object_key", "delimiter"]
+        texts = as_blocks(probably_named(self._texts, files, "object_key", ["delimiter"]))
+        count = delimited.record_count("text", delimited.delimiter_pattern("delimiter")).alias("record_count")
+        return join_shuffled(files, texts.select(*read_as, count), read_as)
 
     def blocks(self, files: DataFrame) -> DataFrame:
-        return as_blocks(join_unique(self.contents.select("object_key", "content"), files, ["object_key"]))
+        return as_blocks(join_named(self._texts, files, "object_key"))
+
+    @property
+    def _texts(self) -> DataFrame:
+        return self.contents.select("object_key", "content")

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedwharf.errors import FileReadError
 from feedwharf.functions import delimited
 from feedwharf.operators.records import as_blocks, bind_columns, split_records
 from tests.support.builders import frame
@@ -71,7 +72,7 @@ def test_blocks_hold_whole_records_wherever_the_chunks_end(records, chunk_size):
     blocks = list(delimited.cut_blocks(chunks, ","))
     assert all(parse(block, ",") for block in blocks)
     assert [fields for block in blocks for fields in parse(block, ",")] == records
-    assert delimited.count_records(chunks, ",") == max(len(records) - 1, 0)
+    assert delimited.inspect_text(chunks, "a file", ",").record_count == max(len(records) - 1, 0)
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=1000)
@@ -80,12 +81,23 @@ def test_cutting_changes_no_record_even_where_quotes_are_badly_closed(text, chun
     chunks = [text[start : start + chunk_size].encode() for start in range(0, len(text), chunk_size)]
     lines = parse(text, ",")
     assert [fields for block in delimited.cut_blocks(chunks, ",") for fields in parse(block, ",")] == lines
-    assert delimited.count_records(chunks, ",") == len(lines[1:])
+    assert delimited.inspect_text(chunks, "a file", ",").record_count == len(lines[1:])
 
 
-def test_a_stray_quote_does_not_make_the_rest_of_a_file_one_block(monkeypatch):
-    monkeypatch.setattr(delimited, "LONGEST_QUOTED_FIELD", 100)
+def test_a_stray_quote_does_not_make_the_rest_of_a_file_one_block():
     chunks = [b'h\n"stray\n', *[b"a,b\n"] * 200]
     blocks = list(delimited.cut_blocks(chunks, ","))
     assert "".join(blocks).encode() == b"".join(chunks)
     assert max(map(len, blocks)) < 200
+
+
+def test_a_quoted_field_of_66_mebibytes_stays_one_field():
+    chunks = [b'h\n1,"', *[(b"x" * 1023 + b"\n") * 1024] * 66, b'"\n', b"2,short\n"]
+    assert delimited.inspect_text(chunks, "a file", ",").record_count == 2
+    assert all(block.count('"') in (0, 2) for block in delimited.cut_blocks(chunks, ","))
+
+
+def test_a_record_that_cannot_be_held_fails_with_its_file(monkeypatch):
+    monkeypatch.setattr(delimited, "LONGEST_RECORD", 100)
+    with pytest.raises(FileReadError, match="notes.csv"):
+        delimited.inspect_text([b'h\n"', *[b"a,b\n"] * 200, b'"'], "notes.csv", ",")

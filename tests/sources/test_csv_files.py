@@ -1,3 +1,4 @@
+import bz2
 import gzip
 
 import pytest
@@ -5,7 +6,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from feedwharf.errors import FileReadError
-from feedwharf.sources.csv_files import read_csv, read_listed_files
+from feedwharf.sources import csv_files, object_store
+from feedwharf.sources.csv_files import read_csv, read_listed_files, read_with_options
+from feedwharf.sources.reader_options import READER_OPTIONS_SCHEMA
 from feedwharf.sources.specs import schema_from_type_map
 from tests.support.builders import frame, write_files
 from tests.support.compare import assert_same_rows
@@ -46,3 +49,35 @@ def test_no_paths_give_an_empty_table_with_the_schema(spark):
     found = read_csv(spark, [], SCHEMA)
     assert found.isEmpty()
     assert found.dtypes == [("file_path", "string"), ("name", "string"), ("sold", "boolean")]
+
+
+def test_each_source_has_its_own_options_and_a_rejected_file_gives_no_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(object_store, "CHUNK_BYTES", 7)
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 30)
+    options = [
+        ("wide", "::", "UTF-16LE", "N/A", None, True),
+        ("bare", "", "windows-1252", None, False, True),
+        ("odd", None, "no such encoding", None, None, None),
+    ]
+    sound = {
+        "wide/a.gz": gzip.compress('\ufeffNAME::sold\n"N/A"::y\nn/a::N/A\n"é::\n"::0'.encode("utf-16-le")),
+        "wide/empty.gz": b"",
+        "bare/a.bz2": bz2.compress(b"\x80|1\n") + bz2.compress(b"\x81|0\n"),
+        "plain/a": "any|header\nN/A|t",
+    }
+    # Damaged on purpose for the test.
+    unreadable = {
+        "plain/cut.gz": gzip.compress(b"h\n" + b"a|1\n" * 99)[:-4],
+        "plain/text.gz": "h\na|1",
+        "plain/cut.bz2": bz2.compress(b"h\na|1\n")[:-1],
+        "plain/later.bz2": bz2.compress(b"h\na|1\n") + bz2.compress(b"b|1\n").replace(b"BZh", b"BZx"),
+        "odd/a": "h\na|1",
+    }
+    files = {**sound, **unreadable, "wide/swapped": "sold::name\n1::x".encode("utf-16-le")}
+    named = frame(spark, [(key, key.split("/")[0]) for key in files], "object_key string, source string")
+    read = read_with_options(named, write_files(tmp_path, files), SCHEMA, frame(spark, options, READER_OPTIONS_SCHEMA))
+
+    records = [(None, True), ("n/a", None), ("é::\n", False), ("€", True), ("\ufffd", False), ("N/A", True)]
+    assert_same_rows(read.rows.drop("object_key"), records)
+    rejected = [*((key, "unreadable") for key in unreadable), ("wide/swapped", "bad_header")]
+    assert_same_rows(read.rejected.dropna().drop("reason"), rejected)
