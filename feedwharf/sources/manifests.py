@@ -2,21 +2,26 @@
 
 import json
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwharf.folders import Folder
 from feedwharf.functions import keys
-from feedwharf.operators.expand import for_each_group
+from feedwharf.operators.expand import expand_rows, for_each_group
+from feedwharf.session import spread_names
 from feedwharf.sources.object_store import ObjectStore
 
 # The folder names of the two kinds of manifest: raw keys chosen by a listing, and staged keys of unpacked members.
 LISTING = "s3_listings"
 MEMBERS = "unzip_file"
 
-# A manifest is written by one task and read as one value, so a feed with more keys than this gets several.
-MOST_KEYS = 1_000_000
+# A manifest has one key on each line between these, so that it can be read in pieces of so many keys.
+OPENING, CLOSING = b'{"keys": [\n', b"\n]}\n"
+PIECE_KEYS = 10_000
 
 
 def parse_manifests(manifests: DataFrame) -> DataFrame:
@@ -56,37 +61,64 @@ def manifest_keys(manifests: DataFrame, kind: str) -> DataFrame:
 
 def manifest_run(manifest_key: str) -> Column:
     """The id of the run that wrote a manifest."""
-    return F.regexp_replace(keys.file_name(manifest_key), r"(\.[0-9]+)?\.json\z", "")
+    return F.regexp_replace(keys.file_name(manifest_key), r"\.json\z", "")
 
 
 def read_manifest_files(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """``manifest_key`` and ``body`` of the manifests below ``root``: those of one run, or all."""
-    names = f"{run_id}.*json" if run_id else "*.json"
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
-    return reader.load([root] if Folder(spark, root).exists() else []).select(
-        F.substring_index("path", "/", -3).alias("manifest_key"), F.col("content").cast("string").alias("body")
-    )
+    """``manifest_key`` and ``body`` of the manifests below ``root``: all, or those of one run without listing others.
+
+    A long manifest comes as several rows, each with a body of its own for some of the keys.
+    """
+    store = ObjectStore(spark, root)
+
+    def read(source: str) -> Iterator[tuple]:
+        own = (f"{source}/{kind}/{run_id}.json" for kind in (LISTING, MEMBERS))
+        for key in own if run_id else (key for key, *_ in store.objects(source) if key.endswith(".json")):
+            try:
+                with store.open(key) as stream:
+                    yield from ((key, body.decode(errors="replace")) for body in _bodies(stream))
+            except FileNotFoundError:
+                continue
+
+    start = spark.range(1, numPartitions=1).select(F.lit("").alias("prefix"))
+    sources = expand_rows(start, lambda prefix: zip(store.folders(prefix)), ["prefix"], "source string")
+    return expand_rows(spread_names(sources, "source"), read, ["source"], "manifest_key string, body string")
 
 
 def write_manifests(listed: DataFrame, root: str, kind: str, run_id: str) -> None:
     """Write one manifest of sorted keys for each ``source`` that has any ``object_key``. ``listed`` is read twice.
 
-    Keys are sorted by Spark and streamed to the file. A feed with more than ``MOST_KEYS`` is split by a hash of the
-    key into ``<run id>.json``, ``<run id>.1.json`` and so on; readers take all of them.
+    All tasks sort and encode a range of the keys. One task per feed then only streams the finished pieces to the file.
     """
     store = ObjectStore(listed.sparkSession, root)
 
-    def write(manifest_key: str, rows: Iterator[tuple]) -> None:
-        with store.create(manifest_key) as target:
-            target.write(b'{"keys": [')
-            for index, (_, key) in enumerate(rows):
-                target.write(f"{', ' if index else ''}{json.dumps(key)}".encode())
-            target.write(b"]}")
-
-    # There is at most one oversized feed per million keys, which bounds the broadcast.
-    parts = F.ceil(F.count("*") / MOST_KEYS).alias("parts")
-    oversized = listed.groupBy("source").agg(parts).where(F.col("parts") > 1)
-    part = F.nullifzero(F.pmod(F.xxhash64("object_key"), F.col("parts")))
-    name = F.concat_ws(".", F.concat("source", F.lit(f"/{kind}/{run_id}")), part.cast("string"), F.lit("json"))
-    entries = listed.join(F.broadcast(oversized), "source", "left").select(name.alias("manifest_key"), "object_key")
-    for_each_group(entries, ["object_key"], write)
+    def write(source: str, pieces: Iterator[tuple]) -> None:
+        with store.create(f"{source}/{kind}/{run_id}.json") as target:
+            for index, (_, _, lines) in enumerate(pieces):
+                target.write((b",\n" if index else OPENING) + lines.encode())
+            target.write(CLOSING)
+
+    order = ["source", "object_key"]
+    ranged = listed.select(order).repartitionByRange(*order).sortWithinPartitions(*order)
+    pieces = ranged.mapInArrow(_encode_pieces, "source string, first_key string, lines string")
+    for_each_group(pieces, ["first_key"], write)
+
+
+def _encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pieces = []
+        for source, rows in groupby(zip(*batch.to_pydict().values()), itemgetter(0)):
+            own = [key for _, key in rows]
+            lines = json.dumps(own, separators=(",\n", ":"))[1:-1]
+            pieces.append({"source": source, "first_key": own[0], "lines": lines})
+        yield pa.RecordBatch.from_pylist(pieces)
+
+
+def _bodies(stream: BinaryIO) -> Iterator[bytes]:
+    """Cut a manifest between lines. One in another layout stays whole, and one that was cut short ends broken."""
+    opening = stream.readline()
+    lines = b"".join(islice(stream, PIECE_KEYS))
+    while opening == OPENING and lines.endswith(b'",\n'):
+        yield opening + lines.removesuffix(b",\n") + CLOSING
+        lines = b"".join(islice(stream, PIECE_KEYS))
+    yield opening + lines + stream.read()

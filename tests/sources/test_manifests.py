@@ -1,7 +1,8 @@
 import json
 
 from feedwharf.sources import manifests
-from tests.support.builders import frame
+from feedwharf.sources.object_store import ObjectStore
+from tests.support.builders import frame, write_files
 from tests.support.compare import assert_same_rows, values_of
 
 # Broken on purpose for the tests.
@@ -51,16 +52,27 @@ def test_written_manifests_are_sorted_and_read_back_by_run(spark, tmp_path):
     assert manifests.manifest_keys(stored, manifests.MEMBERS).isEmpty()
 
 
-def test_a_feed_with_very_many_keys_gets_several_manifests(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(manifests, "MOST_KEYS", 40)
-    listed = frame(spark, [("small", "k"), *(("huge", str(n)) for n in range(100))], "source string, object_key string")
+def test_a_feed_of_any_size_gets_one_sorted_manifest_that_is_read_in_pieces(spark, tmp_path, all_partitions):
+    listed = spark.range(25_000).selectExpr("if(id = 7, 'small', 'huge') AS source", "string(id) AS object_key")
     manifests.write_manifests(listed, str(tmp_path), manifests.MEMBERS, "r")
 
-    stored = manifests.read_manifest_files(spark, str(tmp_path), "r")
-    assert sorted(path.name for path in tmp_path.glob("huge/*/*")) == ["r.1.json", "r.2.json", "r.json"]
-    assert set(values_of(stored.select(manifests.manifest_run("manifest_key").alias("run")), "run")) == {"r"}
+    (path,) = tmp_path.glob("huge/*/*")
+    assert (path.name, json.loads(path.read_text())["keys"]) == ("r.json", sorted({*map(str, range(25_000))} - {"7"}))
+    stored = manifests.read_manifest_files(spark, str(tmp_path))
+    assert values_of(stored.select(manifests.manifest_run("manifest_key").alias("run")), "run") == 4 * ["r"]
     assert_same_rows(manifests.manifest_keys(stored, manifests.MEMBERS), listed)
 
+    # Cut short on purpose for the test.
+    path.write_bytes(path.read_bytes()[:-10])
+    assert manifests.parse_manifests(stored).where("keys IS NULL").count() == 1
+
+
+def test_reading_one_run_lists_no_other_manifest(spark, tmp_path, monkeypatch):
+    root = write_files(tmp_path, {f"a/s3_listings/{run}.json": json.dumps({"keys": [run]}) for run in ("old", "new")})
+    monkeypatch.delattr(ObjectStore, "objects")
+    stored = manifests.read_manifest_files(spark, root, "new")
+    assert_same_rows(manifests.manifest_keys(stored, manifests.LISTING), [("a", "new")])
+
 
 def test_no_manifests_yet(spark, tmp_path):
     assert manifests.read_manifest_files(spark, str(tmp_path / "nothing")).isEmpty()
