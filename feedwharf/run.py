@@ -63,6 +63,11 @@ class Lake:
         """Test mode reads the live state too."""
         return f"{self.root.rstrip('/')}/state"
 
+    @property
+    def exclusions(self) -> str:
+        """Test mode reads the live exclude lists too."""
+        return f"{self.root.rstrip('/')}/exclusions"
+
     def report(self, name: str) -> str:
         return f"{self.folder('reports')}/{name}"
 

@@ -3,6 +3,7 @@
 import json
 import logging
 import operator
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -17,17 +18,17 @@ from feedwharf.errors import NoNewDataError, TableReadError, TableWriteError
 from feedwharf.folders import Folder
 from feedwharf.functions.predicates import configured_condition
 from feedwharf.functions.quoting import identifier, identifiers, literal
-from feedwharf.operators.joins import join_lookup
+from feedwharf.operators.joins import join_lookup, join_shuffled
 from feedwharf.scratch import materialize
-from feedwharf.sources.parquet import partition_discovery, write_partitions
+from feedwharf.sources.parquet import VERSION_ENDING, partition_discovery, write_partitions
 
 log = logging.getLogger(__name__)
 
 PRODUCTION_PREFIX = "prod_"
 LOCATION_PROPERTY = "feedwharf.location"
 
-# Up to this many partitions are named one by one in a read; beyond it, only the range that they span.
-MOST_NAMED_PARTITIONS = 5_000
+# So many partitions are added to the catalog by one statement.
+PARTITIONS_AT_ONCE = 500
 
 RowChoice = Column | str | Mapping[str, Mapping[str, Any]] | DataFrame | None
 
@@ -48,13 +49,19 @@ class CatalogTable:
         return replace(self, database=prefix + self.database)
 
     def register(
-        self, path: str, columns: Sequence[Sequence[str]], partition_by: Sequence[str], relocate: bool = False
+        self,
+        path: str,
+        columns: Sequence[Sequence[str]],
+        partition_by: Sequence[str],
+        relocate: bool = False,
+        written: Sequence[Mapping[str, str]] | None = None,
     ) -> None:
         """Make a Parquet folder readable by name, with the partitions it has now. No data is copied.
 
         ``columns`` are (name, type) entries. If the table is already registered with other columns, the change is
-        logged and not applied, so that its consumers do not break. It is pointed at another folder only with
-        ``relocate``, and only if this package registered it; the old folder stays as it is.
+        logged and not applied, so that its consumers do not break. It follows a new version of its folder, columns and
+        all. To any other folder it moves only with ``relocate``, and only if this package registered it; the old folder
+        stays as it is. If the partitions ``written`` since the last registration are given, no folder is listed.
         """
         location = Folder(self.spark, path).uri
         layout = ", ".join(f"{identifier(name)} {type_name}" for name, type_name, *_ in columns)
@@ -62,13 +69,15 @@ class CatalogTable:
             self._create(location, layout, partition_by)
         elif (registered := self._description().get("table_properties", {}).get(LOCATION_PROPERTY)) == location:
             self._log_schema_change(layout)
-        elif registered and relocate:
+            self._add_partitions(partition_by, written)
+        elif registered and (relocate or VERSION_ENDING.sub("", registered) == VERSION_ENDING.sub("", location)):
+            # The new entry is completed under another name, so that no reader sees it with partitions missing.
+            draft = replace(self, name=f"{self.name}_{uuid.uuid4().hex}")
+            draft._create(location, layout, partition_by)
             self.spark.sql(f"DROP TABLE {self._quoted}")
-            self._create(location, layout, partition_by)
+            self.spark.sql(f"ALTER TABLE {draft._quoted} RENAME TO {self._quoted}")
         else:
             raise TableWriteError(f"{self} exists and does not stand for {location}")
-        with partition_discovery(self.spark):
-            self.spark.catalog.recoverPartitions(self._quoted)
 
     def publish(
         self, rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = False, relocate: bool = False
@@ -108,7 +117,7 @@ class CatalogTable:
     def _filtered(self, where: RowChoice) -> DataFrame:
         rows = self.spark.table(self._quoted)
         if isinstance(where, DataFrame):
-            return _having_keys(rows, where, self._description().get("partition_columns", []))
+            return self._having_keys(rows, where)
         if isinstance(where, Mapping):
             return rows.where(configured_condition(where))
         return rows.where(where) if isinstance(where, Column) or where else rows
@@ -116,12 +125,42 @@ class CatalogTable:
     def _description(self) -> dict[str, Any]:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._quoted} AS JSON").first()[0])
 
+    def _having_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """A semi join. Spark prunes partitions by one only if the keys are filtered, so the pruning is spelled out."""
+        keys = materialize(keys.dropna().distinct())
+        if pruning := [name for name in self._description().get("partition_columns", []) if name in keys.columns]:
+            typed = [F.col(identifier(name)).try_cast(rows.schema[name].dataType).alias(name) for name in pruning]
+            known, named = (side.select(typed).distinct() for side in (self._partitions(pruning), keys))
+            rows = rows.where(_is_one_of(materialize(join_shuffled(known, named, pruning, "left_semi"))))
+        return join_lookup(rows, keys, keys.columns, "left_semi").select(*identifiers(rows.columns))
+
+    def _partitions(self, columns: Sequence[str]) -> DataFrame:
+        """Some partition columns, as text, for each partition that the catalog knows."""
+        escaped = F.str_to_map(F.replace("partition", F.lit("+"), F.lit("%2B")), F.lit("/"), F.lit("="))
+        values = (F.url_decode(escaped[name]).alias(name) for name in columns)
+        return self.spark.sql(f"SHOW PARTITIONS {self._quoted}").select(*values)
+
     def _create(self, location: str, layout: str, partition_by: Sequence[str]) -> None:
+        partitioning = f"PARTITIONED BY ({', '.join(identifiers(partition_by))})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {self._quoted} ({layout}) USING parquet "
-            f"PARTITIONED BY ({', '.join(identifiers(partition_by))}) LOCATION {literal(location)} "
+            f"CREATE TABLE {self._quoted} ({layout}) USING parquet {partitioning} LOCATION {literal(location)} "
             f"TBLPROPERTIES ({literal(LOCATION_PROPERTY)} = {literal(location)})"
         )
+        self._add_partitions(partition_by, None)
+
+    def _add_partitions(self, partition_by: Sequence[str], written: Sequence[Mapping[str, str]] | None) -> None:
+        if partition_by and written is None:
+            with partition_discovery(self.spark):
+                self.spark.catalog.recoverPartitions(self._quoted)
+            return
+        clauses = [
+            f"PARTITION ({', '.join(f'{identifier(name)} = {literal(values[name])}' for name in partition_by)})"
+            for values in written or ()
+        ]
+        for start in range(0, len(clauses), PARTITIONS_AT_ONCE):
+            named = " ".join(dict.fromkeys(clauses[start : start + PARTITIONS_AT_ONCE]))
+            self.spark.sql(f"ALTER TABLE {self._quoted} ADD IF NOT EXISTS {named}")
+        self.spark.catalog.refreshTable(self._quoted)
 
     def _log_schema_change(self, layout: str) -> None:
         known = set(self.spark.table(self._quoted).dtypes)
@@ -136,25 +175,14 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {literal(Folder(spark, folder).uri)}")
 
 
-def _having_keys(rows: DataFrame, keys: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
-    """A semi join. Spark prunes partitions by one only if the keys are filtered, so the pruning is spelled out."""
-    keys = materialize(keys.dropna().distinct())
-    if pruning := [name for name in keys.columns if name in partition_columns]:
-        partitions = keys.select(*(F.col(identifier(name)).try_cast(rows.schema[name].dataType) for name in pruning))
-        rows = rows.where(_covering_condition(partitions.dropna()))
-    return join_lookup(rows, keys, keys.columns, "left_semi").select(*identifiers(rows.columns))
-
-
-def _covering_condition(partitions: DataFrame) -> Column:
-    """A condition of bounded size that holds for at least these partitions. The join makes the result exact."""
+def _is_one_of(partitions: DataFrame) -> Column:
+    """A condition that holds for exactly these partitions. They are a part of the catalog's own list."""
     columns = identifiers(partitions.columns)
-    # Ranges are what a metastore can evaluate itself.
+    folder = "concat_ws('/', {})".format(", ".join(f"url_encode(CAST({column} AS string))" for column in columns))
+    named = [literal(name) for (name,) in partitions.selectExpr(folder).collect()]
+    if not named:
+        return F.lit(False)
+    # Ranges are what a metastore can evaluate itself. The list is text, because isin calls the JVM for each value.
     spans = partitions.agg(*(F.array(F.min(column), F.max(column)) for column in columns)).first()
-    conditions = [F.col(column).between(low, high) for column, (low, high) in zip(columns, spans)]
-
-    folder = "concat_ws('/', {})".format(", ".join(f"CAST({column} AS string)" for column in columns))
-    named = [literal(name) for (name,) in partitions.selectExpr(folder).distinct().take(MOST_NAMED_PARTITIONS + 1)]
-    if 0 < len(named) <= MOST_NAMED_PARTITIONS:
-        # As text, because isin makes several calls into the JVM for each value.
-        conditions.append(F.expr(f"{folder} IN ({', '.join(named)})"))
-    return reduce(operator.and_, conditions)
+    ranges = (F.col(column).between(low, high) for column, (low, high) in zip(columns, spans))
+    return reduce(operator.and_, ranges, F.expr(f"{folder} IN ({', '.join(named)})"))

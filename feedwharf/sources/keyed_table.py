@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedwharf.folders import WITHOUT_CHECKSUM_FILES, Folder
+from feedwharf.folders import MARK_SUCCESS, WITHOUT_CHECKSUM_FILES, Folder
 
 WHOLE, CHANGES = "whole", "changes"
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)

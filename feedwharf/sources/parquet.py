@@ -1,6 +1,7 @@
 """Partitioned Parquet tables."""
 
 import logging
+import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from typing import NamedTuple
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwharf.errors import ConfigurationError, TableReadError, TableWriteError
-from feedwharf.folders import WITHOUT_CHECKSUM_FILES, Folder
+from feedwharf.folders import MARK_SUCCESS, WITHOUT_CHECKSUM_FILES, Folder
 from feedwharf.functions.quoting import identifiers
 from feedwharf.operators.conform import conform
 from feedwharf.session import core_count, session_settings
 
 log = logging.getLogger(__name__)
 
+# A table that was rewritten whole lies beside its first folder, in the last complete one with such an ending.
+VERSION_ENDING = re.compile(r"\.v([0-9]+)\Z")
+
 
 class PathRead(NamedTuple):
     """The rows found under some paths, and the paths that matched nothing."""
@@ -35,12 +39,14 @@ def write_partitions(
     mode: str = "overwrite",
     files_per_partition: int = 0,
     rebalance: bool = False,
+    gathered: bool = False,
 ) -> None:
     """Replace the partitions that occur in ``rows``, or with the mode ``append`` add to them. Others stay untouched.
 
     ``files_per_partition`` is the most files this write leaves in a partition, and so the most tasks that can write
     one. With 0 there is no limit and no shuffle: each task writes a file to each partition that it meets. If the
-    partitions are many and mixed in the input, ``rebalance`` gathers them first, splitting large ones.
+    partitions are many and mixed in the input, ``rebalance`` gathers them first, splitting large ones. With
+    ``gathered`` the caller promises that each partition lies in one task already, so that no limit needs a shuffle.
     """
     if mode not in ("overwrite", "append"):
         raise ConfigurationError(f"The mode is 'overwrite' or 'append', not {mode!r}")
@@ -48,9 +54,11 @@ def write_partitions(
         raise ConfigurationError(f"Overwriting needs a partition column; without one it would remove all of {path}")
     if files_per_partition < 0:
         raise ConfigurationError("A file limit is 0 or more")
-    options = {"partitionOverwriteMode": "dynamic", **WITHOUT_CHECKSUM_FILES}
+    options = {"partitionOverwriteMode": "dynamic", **MARK_SUCCESS, **WITHOUT_CHECKSUM_FILES}
+    # A new table has nothing to replace, which spares moving every partition a second time.
+    mode = mode if Folder(rows.sparkSession, path).exists() else "append"
     if files_per_partition:
-        rows = _in_file_slots(rows, partition_by, files_per_partition)
+        rows = rows if gathered else _in_file_slots(rows, partition_by, files_per_partition)
         options["maxRecordsPerFile"] = "0"
     elif rebalance:
         rows = rows.hint("rebalance", *partition_by)
@@ -61,6 +69,20 @@ def write_partitions(
         raise TableWriteError(f"Cannot write the table at {path}") from error
 
 
+def write_version(rows: DataFrame, path: str, partition_by: Sequence[str], files_per_partition: int = 0) -> None:
+    """Replace a whole table by writing its next version, which counts only once it is complete. Nothing is removed."""
+    spark = rows.sparkSession
+    if Folder(spark, path).exists():
+        path = f"{path}.v{max(_versions(spark, path, ''), default=0) + 1}"
+    write_partitions(rows, path, partition_by, mode="append", files_per_partition=files_per_partition)
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder that now holds the table that was first written to ``path``."""
+    complete = _versions(spark, path, "/_SUCCESS")
+    return f"{path}.v{max(complete)}" if complete else path
+
+
 def write_batch(
     rows: DataFrame,
     path: str,
@@ -82,7 +104,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
 
     With a schema, a table that was never written has no rows.
     """
-    return _read(spark, path, [path] if Folder(spark, path).exists() else [], schema)
+    return read_files(spark, path, [path] if Folder(spark, path).exists() else [], schema)
 
 
 def read_paths(
@@ -95,7 +117,21 @@ def read_paths(
     if dropped:
         log.warning("Dropped %d of %d paths below %s that match nothing: %s", len(dropped), len(found), path, dropped)
     folders = [f"{path}/{pattern}" for pattern, exists in found.items() if exists]
-    return PathRead(_read(spark, path, folders, schema), dropped)
+    return PathRead(read_files(spark, path, folders, schema), dropped)
+
+
+def read_files(spark: SparkSession, base: str, paths: list[str], schema: StructType | str | None) -> DataFrame:
+    """Some files or folders of the table at ``base``, with the partition columns above them."""
+    if not paths:
+        if schema is None:
+            raise TableReadError(f"Nothing to read at {base}, and no schema for an empty result")
+        return spark.read.schema(schema).parquet()
+    reader = spark.read.option("basePath", base)
+    try:
+        with partition_discovery(spark):
+            return (reader if schema is None else reader.schema(schema)).parquet(*paths)
+    except (PySparkException, Py4JJavaError) as error:
+        raise TableReadError(f"Cannot read the table at {base}") from error
 
 
 def partition_sizes(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -132,14 +168,7 @@ def _in_file_slots(rows: DataFrame, partition_by: Sequence[str], slots: int) ->
     return rows.repartition(*identifiers(partition_by), slot)
 
 
-def _read(spark: SparkSession, base: str, folders: list[str], schema: StructType | str | None) -> DataFrame:
-    if not folders:
-        if schema is None:
-            raise TableReadError(f"Nothing to read at {base}, and no schema for an empty result")
-        return spark.read.schema(schema).parquet()
-    reader = spark.read.option("basePath", base)
-    try:
-        with partition_discovery(spark):
-            return (reader if schema is None else reader.schema(schema)).parquet(*folders)
-    except (PySparkException, Py4JJavaError) as error:
-        raise TableReadError(f"Cannot read the table at {base}") from error
+def _versions(spark: SparkSession, path: str, holding: str) -> list[int]:
+    parent, _, name = path.rpartition("/")
+    folders = (match.partition("/")[0] for match in Folder(spark, parent).matches(f"{name}.v*{holding}"))
+    return [int(found[1]) for folder in folders if (found := VERSION_ENDING.fullmatch(folder, len(name)))]

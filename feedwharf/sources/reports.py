@@ -1,24 +1,28 @@
 """Tables in which jobs account for what a run did, with a partition for each run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedwharf.folders import WITHOUT_CHECKSUM_FILES
 from feedwharf.run import Lake, Run
-from feedwharf.sources.parquet import read_table, write_partitions
+from feedwharf.sources.parquet import read_table
 
 
 def write_report(rows: DataFrame, lake: Lake, name: str, run: Run) -> None:
-    """Store a run's rows in the report ``name``. Those of a repeated run replace its earlier ones."""
-    write_partitions(rows.withColumn("run_id", F.lit(run.run_id)), lake.report(name), ["run_id"])
+    """Store a run's rows in the report ``name``. A repeated run replaces its own earlier ones, even by none."""
+    rows.write.mode("overwrite").options(**WITHOUT_CHECKSUM_FILES).parquet(_partition(lake, name, run))
 
 
 def read_report(spark: SparkSession, lake: Lake, name: str, run: Run, schema: StructType | str) -> DataFrame:
     """The columns in ``schema`` of the rows, if any, that a run stored in the report ``name``."""
-    return read_table(spark, f"{lake.report(name)}/run_id={run.run_id}", schema)
+    return read_table(spark, _partition(lake, name, run), schema)
 
 
 def stored_report(rows: DataFrame, lake: Lake, name: str, run: Run) -> DataFrame:
     """Write a report and return it as stored, so that using it does not compute it again."""
     write_report(rows, lake, name, run)
     return read_report(rows.sparkSession, lake, name, run, rows.schema)
+
+
+def _partition(lake: Lake, name: str, run: Run) -> str:
+    return f"{lake.report(name)}/run_id={run.run_id}"

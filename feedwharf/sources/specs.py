@@ -31,8 +31,9 @@ DAY_COLUMNS = ("business_date", "ingest_ds")
 class TableSpec:
     """How one table arrives and how it is stored. Table and source column names are lower-case.
 
-    A table is partitioned by ``source``, so that each extract replaces the feed's last one. If it is partitioned by one
-    of the ``DAY_COLUMNS`` as well, an extract replaces only that of its own day.
+    An extract replaces the partitions that it has records for. By default a table is partitioned by ``source``, so
+    each extract replaces the feed's last one. With one of the ``DAY_COLUMNS`` as well, it replaces only that of its own
+    day. Any other target columns will do too, and without any the table is one partition for all feeds.
     """
 
     name: str
@@ -44,8 +45,9 @@ class TableSpec:
     def __post_init__(self) -> None:
         if unknown := [column.name for column in self.data_columns if column.name.lower() not in self.source_columns]:
             raise SchemaError(f"The target columns {unknown} of {self.name} are neither source columns nor lineage")
-        if set(self.partition_by) - set(DAY_COLUMNS) != {"source"}:
-            raise SchemaError(f"{self.name} must be partitioned by source, and beyond that only by {DAY_COLUMNS}")
+        names = [column.name for column in self.target]
+        if unknown := [name for name in self.partition_by if name not in names]:
+            raise SchemaError(f"The partition columns {unknown} of {self.name} are no target columns")
 
     @classmethod
     def from_config(cls, entry: Mapping[str, Any]) -> "TableSpec":
@@ -64,9 +66,14 @@ class TableSpec:
             source_columns=tuple(name.lower() for name in names),
             target=tuple(target),
             files_per_partition=int(entry.get("object_per_partition") or 0),
-            partition_by=tuple(entry.get("partition_by") or cls.partition_by),
+            partition_by=cls.partition_by if entry.get("partition_by") is None else tuple(entry["partition_by"]),
         )
 
+    @property
+    def has_partition_per_file(self) -> bool:
+        """Whether a file's source and name tell the one partition that all its records belong to."""
+        return set(self.partition_by) - set(DAY_COLUMNS) == {"source"}
+
     @property
     def keeps_days(self) -> bool:
         return any(name in DAY_COLUMNS for name in self.partition_by)
@@ -101,10 +108,22 @@ def read_specs(table_specs: DataFrame) -> Specs:
 def partition_day(specs: Specs) -> Column:
     """The day in a file's ``input_file_name`` if its ``table_name`` keeps days apart, else empty.
 
-    Files replace one another if they agree in table, source and this.
+    Files replace one another if they agree in table, source and this. Where the partitions depend on the records, no
+    file is known to replace another, so there it is the file's own ``file_order``.
     """
-    dated_tables = constant([name for name, spec in specs.items() if spec.keeps_days], "array<string>")
-    return F.when(F.array_contains(dated_tables, F.col("table_name")), keys.name_day("input_file_name")).otherwise("")
+
+    def is_one_of(names: Iterable[str]) -> Column:
+        return F.array_contains(constant(list(names), "array<string>"), F.col("table_name"))
+
+    by_record = is_one_of(name for name, spec in specs.items() if not spec.has_partition_per_file)
+    by_day = is_one_of(name for name, spec in specs.items() if spec.keeps_days)
+    return F.when(by_record, F.col("file_order")).when(by_day, keys.name_day("input_file_name")).otherwise("")
+
+
+def source_columns(specs: Specs) -> Column:
+    """The source column names of a row's ``table_name``."""
+    names = {name: spec.source_columns for name, spec in specs.items()}
+    return F.try_element_at(constant(names, "map<string, array<string>>"), "table_name")
 
 
 def schema_from_type_map(type_map: str | Mapping[str, Mapping[str, Any]]) -> T.StructType:

@@ -7,19 +7,31 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedwharf.errors import TableWriteError
 from feedwharf.folders import Folder
-from feedwharf.functions.quoting import identifier
+from feedwharf.functions import keys
+from feedwharf.functions.quoting import identifier, identifiers
 from feedwharf.functions.readings import row_text
 from feedwharf.operators.conform import TargetColumn, conform, with_lineage
 from feedwharf.operators.fan_out import fan_out
+from feedwharf.operators.joins import join_lookup
 from feedwharf.operators.records import BLOCK_COLUMNS, bind_columns, record_splitter
 from feedwharf.operators.setops import union_all
 from feedwharf.run import Run
+from feedwharf.scratch import materialize
 from feedwharf.session import run_concurrently
+from feedwharf.sources import object_store
 from feedwharf.sources.catalog import CatalogTable, create_database
-from feedwharf.sources.parquet import partition_discovery, read_table, small_write_tasks, write_partitions
+from feedwharf.sources.parquet import (
+    current_version,
+    partition_discovery,
+    read_table,
+    small_write_tasks,
+    write_partitions,
+    write_version,
+)
 from feedwharf.sources.specs import Specs
 
 log = logging.getLogger(__name__)
@@ -46,22 +58,33 @@ class TargetTables:
     extra_columns: tuple[str, ...] = ()
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        return current_version(self.spark, f"{self.folder}/{name}")
 
     def columns(self, name: str) -> list[TargetColumn]:
         return [*self.specs[name].target, *(TargetColumn(extra, "string") for extra in self.extra_columns)]
 
-    def load(self, blocks: DataFrame, run: Run, on_written: Callable[[str], None] | None = None) -> LoadResult:
+    def schema(self, name: str) -> StructType:
+        return StructType.fromDDL(self._layout(name))
+
+    def load(
+        self,
+        blocks: DataFrame,
+        run: Run,
+        on_written: Callable[[str], None] | None = None,
+        files: DataFrame | None = None,
+    ) -> LoadResult:
         """Replace partitions with the records in blocks of text. A table that cannot be written stops no other.
 
-        Blocks carry ``table_name``, ``source``, ``input_file_name`` and the extra columns. They are read once for all
-        tables, which are then written side by side. ``on_written`` hears of each finished table.
+        Blocks carry ``table_name``, ``source``, ``input_file_name``, ``file_order`` and the extra columns. They are
+        read once for all tables, which are then written side by side. ``on_written`` hears of each finished table.
+        Given the ``files`` behind the blocks, a table whose partitions are one block each is written without a shuffle.
         """
         split_records = record_splitter()
+        in_pieces = self.specs if files is None else _tables_in_pieces(files)
 
         def load_table(name: str, own_blocks: DataFrame) -> TableWriteError | None:
             try:
-                self.write(name, split_records(own_blocks))
+                self.write(name, split_records(own_blocks), whole_files=name not in in_pieces)
             except TableWriteError as error:
                 log.exception("Run %s could not write %s", run.run_id, name)
                 return error
@@ -69,7 +92,8 @@ class TargetTables:
                 on_written(name)
             return None
 
-        blocks = blocks.select("table_name", "source", "input_file_name", *self.extra_columns, *BLOCK_COLUMNS)
+        needed = ["table_name", "source", "input_file_name", "file_order", *self.extra_columns, *BLOCK_COLUMNS]
+        blocks = blocks.select(*needed, *{"options"}.intersection(blocks.columns))
         with small_write_tasks(blocks.sparkSession):
             errors = fan_out(with_lineage(blocks, run), "table_name", self.widest_first(), load_table)
         return LoadResult(
@@ -77,12 +101,33 @@ class TargetTables:
             failed={name: error for name, error in errors.items() if error},
         )
 
-    def write(self, name: str, records: DataFrame) -> None:
-        """Bind the ``fields`` of one table's records, which have their lineage, conform them and replace partitions."""
+    def write(self, name: str, records: DataFrame, whole_files: bool = False) -> None:
+        """Bind the ``fields`` of one table's records, which have their lineage, conform them and replace partitions.
+
+        Where several files have records for one partition, the last by ``file_order`` wins; without an order, all do.
+        """
+        spec = self.specs[name]
+        rows = bind_columns(records.drop("table_name"), spec.source_columns)
+        if spec.has_partition_per_file or "file_order" not in records.columns:
+            rows = conform(rows, self.columns(name))
+        else:
+            rows = _of_last_files(conform(rows, [*self.columns(name), ("file_order", "string")]), spec.partition_by)
+        self.replace_partitions(name, rows, gathered=whole_files and spec.has_partition_per_file)
+
+    def replace_partitions(self, name: str, rows: DataFrame, gathered: bool = False) -> None:
+        """Replace the partitions that conformed rows belong to. A table without partition columns is one partition."""
         spec = self.specs[name]
-        rows = conform(bind_columns(records.drop("table_name"), spec.source_columns), self.columns(name))
-        write_partitions(rows, self.path(name), spec.partition_by, files_per_partition=spec.files_per_partition)
-        log.info("Wrote %s", self.path(name))
+        if spec.partition_by:
+            limit = spec.files_per_partition
+            write_partitions(rows, self.path(name), spec.partition_by, files_per_partition=limit, gathered=gathered)
+        else:
+            self.rewrite(name, rows)
+        log.info("Wrote %s in %s", name, self.folder)
+
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Replace a whole table at once by a new version."""
+        spec = self.specs[name]
+        write_version(rows, f"{self.folder}/{name}", spec.partition_by, spec.files_per_partition)
 
     def widest_first(self) -> list[str]:
         """The order in which to start the tables' jobs, so that none of the slowest is left to run alone at the end."""
@@ -94,16 +139,20 @@ class TargetTables:
         return [name for name in self.specs if name in folders]
 
     def read(self, name: str) -> DataFrame:
-        schema = ", ".join(f"{identifier(column.name)} {column.type_name}" for column in self.columns(name))
-        return read_table(self.spark, self.path(name), schema)
+        return read_table(self.spark, self.path(name), self._layout(name))
+
+    def read_all(self, *columns: str, database: str | None = None) -> DataFrame:
+        """The rows of all tables in one shape, from their folders or by their names in a ``database``.
 
-    def read_all(self, *columns: str) -> DataFrame:
-        """The rows of all tables in one shape: ``table_name``, then text columns that they share, or ``row_text``."""
+        After ``table_name`` come text columns that they share, or the printed ``row_text`` or ``partition_values``.
+        """
 
         def flattened(name: str) -> DataFrame:
-            printed = row_text(column.name for column in self.specs[name].data_columns).alias("row_text")
-            selected = (printed if column == "row_text" else column for column in columns)
-            return self.read(name).select(F.lit(name).alias("table_name"), *selected)
+            spec = self.specs[name]
+            printed = {"row_text": [column.name for column in spec.data_columns], "partition_values": spec.partition_by}
+            selected = (row_text(printed[column]).alias(column) if column in printed else column for column in columns)
+            rows = CatalogTable(self.spark, database, name).read(allow_empty=True) if database else self.read(name)
+            return rows.select(F.lit(name).alias("table_name"), *selected)
 
         with partition_discovery(self.spark):
             tables = run_concurrently(self.spark, flattened, self.stored())
@@ -119,14 +168,47 @@ class TargetTables:
             .agg(F.count("*").alias("row_count"), F.sum(F.length("row_text")).alias("text_length"))
         )
 
-    def register(self, database: str, names: Sequence[str] | None = None) -> list[CatalogTable]:
-        """Register the named tables, or all stored ones, in a catalog database, with the partitions they have now."""
+    def register(
+        self, database: str, names: Sequence[str] | None = None, files: DataFrame | None = None
+    ) -> list[CatalogTable]:
+        """Register the named tables, or all stored ones, in a catalog database, with the partitions they have now.
+
+        Given the ``files`` loaded since the last time, a known table gets just their partitions and is not listed.
+        """
+        is_known = files is not None and self.spark.catalog.databaseExists(identifier(database))
+        written = _partitions_by_table(files) if is_known else {}
         create_database(self.spark, database, f"{self.folder}.db")
 
         def register_table(name: str) -> CatalogTable:
-            table = CatalogTable(self.spark, database, name)
-            table.register(self.path(name), self.columns(name), self.specs[name].partition_by)
+            table, spec = CatalogTable(self.spark, database, name), self.specs[name]
+            partitions = written.get(name) if spec.has_partition_per_file else None
+            table.register(self.path(name), self.columns(name), spec.partition_by, written=partitions)
             return table
 
         with partition_discovery(self.spark):
             return run_concurrently(self.spark, register_table, self.stored() if names is None else names)
+
+    def _layout(self, name: str) -> str:
+        return ", ".join(f"{identifier(column.name)} {column.type_name}" for column in self.columns(name))
+
+
+def _tables_in_pieces(files: DataFrame) -> set[str]:
+    """The tables with a file that may be cut into several blocks. Files without a size are rows, and never cut."""
+    if "size_bytes" not in files.columns:
+        return set()
+    large = files.where(F.col("size_bytes") > object_store.CHUNK_BYTES)
+    return {name for (name,) in large.select("table_name").distinct().collect()}
+
+
+def _of_last_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """In each partition, only the rows with the greatest ``file_order``. Inside a struct, null equals null."""
+    rows = rows.withColumn("_partition", F.struct(F.lit(True), *identifiers(partition_by)))
+    last_files = materialize(rows.groupBy("_partition").agg(F.max("file_order").alias("file_order")))
+    return join_lookup(rows, last_files, ["_partition", "file_order"], "left_semi").drop("_partition", "file_order")
+
+
+def _partitions_by_table(files: DataFrame) -> dict[str, list]:
+    """The lineage values that tell each loaded file's partition. Committing the write has just held as many paths."""
+    day, date = keys.name_day("input_file_name"), keys.dashed("input_file_name")
+    values = F.struct("source", day.alias("ingest_ds"), date.alias("business_date"))
+    return dict(files.groupBy("table_name").agg(F.collect_list(values)).collect())

@@ -3,7 +3,6 @@ from pathlib import Path
 import pytest
 
 from feedwharf.errors import NoNewDataError, TableReadError, TableWriteError
-from feedwharf.sources import catalog
 from feedwharf.sources.catalog import CatalogTable, create_database
 from feedwharf.sources.parquet import write_partitions
 from tests.support.builders import data_files, frame
@@ -48,10 +47,22 @@ def test_key_rows_open_exactly_their_partitions(spark, table, path):
     assert values_of(table.read(where=keys), "n") == [1, 4]
 
 
-def test_very_many_key_rows_prune_by_range_and_stay_exact(spark, table, path, monkeypatch, no_broadcasts):
-    monkeypatch.setattr(catalog, "MOST_NAMED_PARTITIONS", 1)
-    ruin(path, "day=03")
-    assert values_of(table.read(where=frame(spark, [("01", 1), ("02", 2)], "day string, site int")), "n") == [1, 4]
+def test_very_many_scattered_key_rows_open_no_other_partition(spark, table, path, no_broadcasts):
+    ruin(path, "day=01/site=2", "day=02/site=1", "day=03")
+    scattered = [(f"0{site % 4}", site) for site in range(6000)]
+    assert values_of(table.read(where=frame(spark, scattered, "day string, site int")), "n") == [1, 4]
+
+
+def test_key_rows_find_partitions_whose_folder_names_are_escaped(spark, table, path):
+    days = ["a/b=c", "50% + 1", "10:30 ", "a"]
+    table.publish(frame(spark, [(10 + n, "x", day, 1) for n, day in enumerate(days)], SCHEMA), path, PARTITIONS)
+    assert values_of(table.read(where=frame(spark, zip(days[:3]), "day string")), "n") == [10, 11, 12]
+
+
+def test_partitions_that_are_named_are_added_without_listing_the_table(spark, table, path):
+    write_partitions(frame(spark, [(6, "x", "a/b", 1), (7, "x", "05", 1)], SCHEMA), path, PARTITIONS)
+    table.register(path, table.read().dtypes, PARTITIONS, written=[{"day": day, "site": "1"} for day in ("a/b", "01")])
+    assert values_of(table.read(), "n") == [1, 2, 3, 4, 5, 6]
 
 
 def test_keys_may_be_any_column_and_null_never_matches(spark, table):

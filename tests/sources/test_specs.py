@@ -24,10 +24,15 @@ def test_a_target_column_must_come_from_somewhere():
         TableSpec.from_config({**ENTRY, "target_schema": [["price", "double"]]})
 
 
-@pytest.mark.parametrize("partition_by", [["business_date"], ["source", "key"]])
-def test_a_partition_must_hold_exactly_one_extract_of_one_feed(partition_by):
-    with pytest.raises(SchemaError, match="partitioned by source"):
-        TableSpec.from_config({**ENTRY, "partition_by": partition_by})
+@pytest.mark.parametrize("partition_by", [[], ["business_date"], ["source", "key"]])
+def test_any_target_columns_may_partition_a_table(partition_by):
+    spec = TableSpec.from_config({**ENTRY, "partition_by": partition_by})
+    assert (spec.partition_by, spec.has_partition_per_file) == (tuple(partition_by), False)
+
+
+def test_a_partition_column_that_is_not_stored_is_named():
+    with pytest.raises(SchemaError, match="'name'"):
+        TableSpec.from_config({**ENTRY, "partition_by": ["source", "name"]})
 
 
 def test_a_type_map_keeps_order_nullability_and_metadata():
