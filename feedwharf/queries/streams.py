@@ -37,7 +37,7 @@ def stream_upsert_paperwork(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     batches = inputs.table("paperwork_batches")
     site, status, warnings = "paperworkbatch_site_key", "paperworkbatch_submit_status", "paperworkbatch_warnings"
-    job = UpsertStream(batches, inputs.lake.stream("paperwork"), [site, "paperworkbatch_busdate", status, warnings])
+    job = UpsertStream(batches, inputs.lake.stream("paperwork"))
     replay(batches, job.consume, scatter_by=["paperworkbatch_key", "ts", "input_file_name"])
     return with_bus_date(job.table.read()).select(
         F.col("row_key").alias("paperworkbatch_key"),

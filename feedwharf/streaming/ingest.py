@@ -1,11 +1,11 @@
 """Streams that keep target tables current."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwharf.errors import ConfigurationError
 from feedwharf.operators import extracts
 from feedwharf.operators.conform import conform, with_lineage
 from feedwharf.operators.joins import join_shuffled
@@ -18,6 +18,7 @@ from feedwharf.run import Lake, Run
 from feedwharf.scratch import materialize
 from feedwharf.sources.archives import Archives
 from feedwharf.sources.keyed_table import KeyedTable
+from feedwharf.sources.reader_options import dialect_columns, with_reader_options
 from feedwharf.sources.specs import Specs, TableSpec
 from feedwharf.sources.target_tables import TargetTables
 from feedwharf.streaming.runner import run_available
@@ -33,7 +34,10 @@ class ArchiveStream:
     unpacked again. It is updated after the partitions, so a batch that stopped halfway is done again.
     """
 
-    def __init__(self, feeds: DataFrame, specs: Specs, lake: Lake, run: Run):
+    def __init__(self, feeds: DataFrame, specs: Specs, lake: Lake, run: Run, reader_options: DataFrame | None = None):
+        if by_record := [name for name, spec in specs.items() if not spec.has_partition_per_file]:
+            raise ConfigurationError(f"A stream cannot keep {by_record} current: their partitions depend on records")
+        self._reader_options = reader_options
         self.tables = TargetTables(feeds.sparkSession, lake.tables, specs, extra_columns=("archive_key",))
         self._lake = lake
         self._run = run
@@ -53,13 +57,14 @@ class ArchiveStream:
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Unreadable archives go to the report ``skipped_archives``, under a run id that names the batch."""
         objects = batch.select("object_key", "content", F.octet_length("content").alias("size_bytes"))
-        pending = Archives.from_table(pending_objects(objects, self._feeds, self._run))
-        members = materialize(pending.members(["source", "delimiter"]))
+        pending = with_reader_options(pending_objects(objects, self._feeds, self._run), self._reader_options)
+        keep = ["source", *dialect_columns(pending.columns)]
+        members = materialize(Archives.from_table(pending).members(keep, count_all=False))
         report_skipped(members, self._lake, replace(self._run, run_id=f"{self._run.run_id}-batch-{batch_id}"))
 
         newest = join_shuffled(members_to_load(members, self.tables.specs), self.loaded.read(), PARTITION, "left")
         chosen = materialize(newest.where(F.col("loaded_key").isNull() | (F.col("archive_key") > F.col("loaded_key"))))
-        self.tables.load(Archives.from_table(batch).read_blocks(chosen), self._run).require_success()
+        self.tables.load(Archives.from_table(batch).read_blocks(chosen), self._run, files=chosen).require_success()
         self.loaded.merge(chosen.select(*PARTITION, F.col("archive_key").alias("loaded_key")))
 
 
@@ -79,12 +84,11 @@ class UpsertStream:
     """Keeps each key's winning row from a stream of extract rows that come repeated and out of order.
 
     The winner is a maximum, so order, repeats and replays cannot change it, and no row is too late. ``like`` is any
-    frame with the columns of the stream, and ``columns`` are the source columns that the table must have.
+    frame with the columns of the stream.
     """
 
-    def __init__(self, like: DataFrame, folder: str, columns: Sequence[str] | None = None):
+    def __init__(self, like: DataFrame, folder: str):
         self._folder = folder
-        self._columns = columns
         self.table = KeyedTable(
             like.sparkSession,
             f"{folder}/table",
@@ -97,7 +101,7 @@ class UpsertStream:
         run_available(writer, f"{self._folder}/progress")
 
     def _entries(self, rows: DataFrame) -> DataFrame:
-        return extracts.versioned_rows(extracts.dated(rows), self._columns)
+        return extracts.versioned_rows(extracts.dated(rows))
 
 
 def _with_first_marks(feeds: DataFrame, path: str) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql.types import StructType
 from feedwharf.folders import Folder
 
 BATCH_BYTES = 64 << 30
+
+# By default Spark skips, without a word, a file that is a week older than the newest that it has seen.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -15,7 +19,7 @@ def inbox_stream(
     spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows of the Parquet files that appear below ``inbox``, oldest file first, in batches of bounded size."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    reader = spark.readStream.schema(schema).options(**EVERY_FILE, maxBytesPerTrigger=batch_bytes)
     return reader.parquet(inbox)
 
 
@@ -24,7 +28,7 @@ def archive_stream(spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTE
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]", maxBytesPerTrigger=batch_bytes)
+        .options(**EVERY_FILE, pathGlobFilter="*.[zZ][iI][pP]", maxBytesPerTrigger=batch_bytes)
         .load(root)
     )
     key_start = len(Folder(spark, root).uri.rstrip("/") + "/") + 1

@@ -1,9 +1,10 @@
+import os
 from datetime import datetime
 from pathlib import Path
 
 from feedwharf.sources.parquet import read_table
-from feedwharf.streaming.ingest import ArchiveStream, append_staged_files
-from feedwharf.streaming.replay import replay_in_order
+from feedwharf.streaming.ingest import ArchiveStream, UpsertStream, append_staged_files
+from feedwharf.streaming.replay import replay, replay_in_order
 from feedwharf.streaming.runner import archive_stream, inbox_stream, run_available
 from tests.support.builders import SPECS, configs, feed, feeds, frame, raw_key, write_files, zipped
 from tests.support.compare import assert_same_rows, values_of
@@ -67,3 +68,20 @@ def test_a_replay_in_order_delivers_every_row_once_in_several_batches(spark, tmp
     replay_in_order(frame(spark, [(at,) for at in reversed(times)], "at timestamp_ntz"), job, "at")
     assert len(batches) == 3
     assert [at for batch in batches for at in batch] == times
+
+
+def test_an_archive_that_appears_with_an_old_modification_time_is_loaded(spark, lake, run, tmp_path):
+    job = ArchiveStream(feeds(spark, feed("a")), SPECS, lake, run)
+    for day, modified in (("20240726", None), ("20240727", (1, 1))):
+        root = write_files(tmp_path / "raw", {raw_key("a", day): zipped((f"{day}Sites.csv", f"h\n{day}"))})
+        os.utime(Path(root, raw_key("a", day)), modified)
+        job.consume(archive_stream(spark, root))
+    assert values_of(job.tables.read("sites"), "site_key") == [20240727]
+
+
+def test_the_keyed_table_stores_every_source_column(spark, data_dir, tmp_path):
+    batches = spark.read.parquet(f"{data_dir}/paperwork_batches.parquet")
+    job = UpsertStream(batches, str(tmp_path))
+    replay(batches, job.consume, scatter_by=["ts"], waves=1)
+    stored = spark.read.parquet(*job.table.read().inputFiles())
+    assert len(stored.drop("row_key").columns) == 39
