@@ -17,8 +17,9 @@ from feedwharf.run import Run
 from feedwharf.session import build_session
 
 # The later steps of a run find the work of the earlier ones by the run id, so they cannot make one up.
-LATER_STEPS = ("unpack", "headers", "casts", "load", "commit")
-OTHER_JOBS = ("register", "rewind", "stream", "backlog", "runs", "audit", "unusual", "freshness", "backfill")
+LATER_STEPS = ("unpack", "headers", "casts", "load", "publish", "commit")
+WRITING_JOBS = ("register", "unblock", "rewind", "migrate", "stream", "backfill")
+REPORTS = ("backlog", "runs", "audit", "unusual", "freshness")
 
 # Python itself exits with 1 after an unexpected error, and with 2 after a mistake in the arguments.
 SUCCEEDED, JOB_FAILED, FEEDS_FAILED = 0, 1, 3
@@ -39,7 +40,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.write.parquet(arguments.output)
     else:
         result.show(arguments.show, truncate=False)
-    if arguments.command == "daily" and not result.where(F.col("status") == "failed").isEmpty():
+    if arguments.command in ("daily", "unblock") and not result.where(F.col("status") == "failed").isEmpty():
         return FEEDS_FAILED
     return SUCCEEDED
 
@@ -63,8 +64,10 @@ def build_parser() -> argparse.ArgumentParser:
         return job
 
     for name in ("daily", "list"):
-        add_job(name).add_argument("--skip-gaps", action="store_true", help="start day windows at the first new object")
-    for name in (*LATER_STEPS, *OTHER_JOBS):
+        listing = add_job(name)
+        listing.add_argument("--skip-gaps", action="store_true", help="start day windows at the first new object")
+        listing.add_argument("--exclude", action="store_true", help="leave out the keys on the feeds' exclude lists")
+    for name in (*LATER_STEPS, *WRITING_JOBS, *REPORTS):
         add_job(name)
     change = add_job("set")
     change.add_argument("source", help="the feed")
@@ -88,7 +91,7 @@ def _execute(arguments: argparse.Namespace, spark: SparkSession) -> DataFrame:
     job = getattr(jobs, arguments.command)
     match arguments.command:
         case "daily" | "list":
-            return job(arguments.skip_gaps)
+            return job(arguments.skip_gaps, arguments.exclude)
         case "set":
             return job(arguments.source, dict(arguments.changes))
         case "restore":

@@ -8,11 +8,12 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
-from feedwharf.functions.columns import constant
+from feedwharf.functions.columns import constant_rows
+from feedwharf.functions.delimited import DEFAULT_OPTIONS
 from feedwharf.plans.feeds import CONFIG_SCHEMA
+from feedwharf.sources.reader_options import READER_OPTIONS_SCHEMA
 from feedwharf.sources.specs import Specs, specs_from_config
 
 REQUIRED_FEED_FIELDS = ("source", "subtenant", "database_name", "feed_name", "ingest_ds", "ingest_ts")
@@ -31,13 +32,14 @@ FEED_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Deployment:
-    """``feeds`` is a list of feed entries or, for a large installation, the path of a Parquet table of them."""
+    """``feeds`` and ``reader_options`` are lists of entries or, for a large installation, paths of Parquet tables."""
 
     raw: str
     lake: str
     database: str
     feeds: str | Sequence[Mapping[str, Any]]
     specs: Specs
+    reader_options: str | Sequence[Mapping[str, Any]] = ()
 
     @classmethod
     def from_file(cls, path: str) -> "Deployment":
@@ -57,16 +59,33 @@ class Deployment:
                 database=document["database"],
                 feeds=feeds if isinstance(feeds, str) else _completed_feeds(feeds),
                 specs=specs_from_config(document["tables"]),
+                reader_options=_checked_options(document.get("reader_options") or ()),
             )
         except KeyError as error:
             raise ConfigurationError(f"The deployment lacks the field {error}") from error
 
     def feed_configs(self, spark: SparkSession) -> DataFrame:
         """One row per feed, as the jobs take them."""
-        if isinstance(self.feeds, str):
-            return spark.read.schema(CONFIG_SCHEMA).parquet(self.feeds)
-        entries = constant(list(self.feeds), f"array<struct<{CONFIG_SCHEMA}>>")
-        return spark.range(1, numPartitions=1).select(F.inline(entries))
+        return _as_table(spark, self.feeds, CONFIG_SCHEMA)
+
+    def options_by_source(self, spark: SparkSession) -> DataFrame | None:
+        """One row for each source that has reader options of its own; None if no source has."""
+        return _as_table(spark, self.reader_options, READER_OPTIONS_SCHEMA) if self.reader_options else None
+
+
+def _as_table(spark: SparkSession, entries: str | Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    if isinstance(entries, str):
+        return spark.read.schema(schema).parquet(entries)
+    return constant_rows(spark, list(entries), schema)
+
+
+def _checked_options(entries: str | Sequence[Mapping[str, Any]]) -> str | Sequence[Mapping[str, Any]]:
+    if not isinstance(entries, str):
+        if unknown := sorted({name for entry in entries for name in entry} - {"source", "sep", *DEFAULT_OPTIONS}):
+            raise ConfigurationError(f"The reader options have the unknown fields {unknown}")
+        if len({entry["source"] for entry in entries}) < len(entries):
+            raise ConfigurationError("A source has several entries of reader options")
+    return entries
 
 
 def _completed_feeds(feeds: Sequence[Mapping[str, Any]]) -> list[dict[str, Any]]:

@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 from feedwharf.deployment import Deployment
 from feedwharf.errors import ConfigurationError
 from feedwharf.plans import archive_checks, file_checks, listing_checks, recovery, run_checks, table_checks
-from feedwharf.plans.daily import commit_run, run_daily
+from feedwharf.plans.daily import commit_run, load_step, run_daily, run_past_bad_archives, unpack_step
 from feedwharf.plans.expectations import unusual_deliveries
 from feedwharf.plans.feeds import FEED_FOLDER, resolve_feeds
 from feedwharf.plans.listing import day_windows, run_listing
-from feedwharf.plans.load import routed_files, run_load
+from feedwharf.plans.load import routed_files
 from feedwharf.plans.marks import change_settings, rewind_marks, start_run
-from feedwharf.plans.unpack import run_unpack, stored_archives
+from feedwharf.plans.migration import migrate_tables
+from feedwharf.plans.publishing import publish_checked
+from feedwharf.plans.unpack import stored_archives
 from feedwharf.run import Lake, Run
 from feedwharf.scratch import materialize
 from feedwharf.sources.archives import Archives
+from feedwharf.sources.exclusions import all_exclusions
 from feedwharf.sources.manifests import MEMBERS, manifest_keys, read_manifest_files
 from feedwharf.sources.raw_store import RawFolder
+from feedwharf.sources.reader_options import with_reader_options
 from feedwharf.sources.staging import StagedFolder
 from feedwharf.sources.state import StateStore
 from feedwharf.sources.target_tables import TargetTables
@@ -44,19 +48,27 @@ class Jobs:
     run: Run
     test_mode: bool = False
 
-    def daily(self, skip_gaps: bool = False) -> DataFrame:
+    def daily(self, skip_gaps: bool = False, exclude: bool = False) -> DataFrame:
         """List, unpack and load new archives, register the tables and move the marks."""
-        specs, database = self.deployment.specs, self.deployment.database
-        return run_daily(self._configs, specs, self._raw, self.lake, database, self.run, skip_gaps=skip_gaps)
+        where = self._configs, self.deployment.specs, self._raw, self.lake, self.deployment.database
+        return run_daily(*where, self.run, skip_gaps=skip_gaps, exclude=exclude, reader_options=self._options)
 
-    def list(self, skip_gaps: bool = False) -> DataFrame:
+    def unblock(self) -> DataFrame:
+        """Do the daily run, put the archives that fail a feed on its exclude list, and run that feed again."""
+        self._require_live("change exclude lists")
+        where = self._configs, self.deployment.specs, self._raw, self.lake, self.deployment.database
+        return run_past_bad_archives(*where, self.run, reader_options=self._options)
+
+    def list(self, skip_gaps: bool = False, exclude: bool = False) -> DataFrame:
         """Choose each feed's new objects and write the listing manifests."""
         feeds = self._feeds() if self.test_mode else start_run(self._configs, self._state, self.run)
-        return run_listing(feeds, self._raw, self.lake, self.run, skip_gaps).summary
+        excluded = all_exclusions(feeds, self.lake) if exclude else None
+        return run_listing(feeds, self._raw, self.lake, self.run, skip_gaps, excluded).summary
 
     def unpack(self) -> DataFrame:
         """Copy the members of this run's listed archives to staging."""
-        staged = run_unpack(self._configs, self._manifests(), self._raw, self.lake, self.run)
+        specs = self.deployment.specs
+        staged = unpack_step(self._feeds(), self._manifests(), specs, self._raw, self.lake, self.run, self._options)
         return staged.select("source", "staged_key", "archive_key", "size_bytes")
 
     def headers(self) -> DataFrame:
@@ -69,7 +81,17 @@ class Jobs:
 
     def load(self) -> DataFrame:
         """Replace table partitions with this run's staged files."""
-        return run_load(self._feeds(), self._manifests(), self._staging, self.tables, self.lake, self.run)
+        return load_step(self.tables, self.lake, self.run, self._options)
+
+    def publish(self) -> DataFrame:
+        """Load this run's staged files beside the tables, and replace only the partitions that pass their checks."""
+        files = with_reader_options(self._staged_files(), self._options)
+        return publish_checked(files, self._staging, self.tables, self.lake, self.run)
+
+    def migrate(self) -> DataFrame:
+        """Rewrite the stored tables whose target schema has changed, and show the new columns in the catalog."""
+        self._require_live("migrate tables")
+        return migrate_tables(self.tables, self.deployment.database, self.lake, self.run)
 
     def register(self) -> DataFrame:
         """Register the stored tables, with their partitions, in the catalog."""
@@ -103,8 +125,10 @@ class Jobs:
 
     def stream(self) -> DataFrame:
         """Load the archives that appeared since the stream last ran, in place of the daily run."""
-        job = ArchiveStream(self._feeds(), self.deployment.specs, self.lake, self.run)
+        job = ArchiveStream(self._feeds(), self.deployment.specs, self.lake, self.run, self._options)
         job.consume(archive_stream(self.spark, self.deployment.raw))
+        if not self.test_mode:
+            job.tables.register(self.deployment.database)
         return job.loaded.read()
 
     def backlog(self) -> DataFrame:
@@ -131,7 +155,8 @@ class Jobs:
 
     def backfill(self) -> DataFrame:
         """Rebuild dated history tables from every archive in the raw store."""
-        history = recovery.backfill(self._archives(), self._configs, self.deployment.specs, self.lake, self.run)
+        specs = self.deployment.specs
+        history = recovery.backfill(self._archives(), self._configs, specs, self.lake, self.run, self._options)
         return history.totals("source", "business_date", "archive_key")
 
     def restore(self, table: str, as_of: datetime) -> DataFrame:
@@ -139,7 +164,7 @@ class Jobs:
         if table.lower() not in self.deployment.specs:
             raise ConfigurationError(f"The deployment has no table {table}")
         spec = self.deployment.specs[table.lower()]
-        return recovery.restore(self._archives(), self._configs, spec, as_of, self.lake, self.run)
+        return recovery.restore(self._archives(), self._configs, spec, as_of, self.lake, self.run, self._options)
 
     @property
     def lake(self) -> Lake:
@@ -153,6 +178,10 @@ class Jobs:
     def _configs(self) -> DataFrame:
         return self.deployment.feed_configs(self.spark)
 
+    @cached_property
+    def _options(self) -> DataFrame | None:
+        return self.deployment.options_by_source(self.spark)
+
     @property
     def _raw(self) -> RawFolder:
         return RawFolder(self.deployment.raw)
@@ -171,9 +200,12 @@ class Jobs:
     def _manifests(self) -> DataFrame:
         return read_manifest_files(self.spark, self.lake.manifests, self.run.run_id)
 
-    def _staged_blocks(self) -> DataFrame:
+    def _staged_files(self) -> DataFrame:
         files = manifest_keys(self._manifests(), MEMBERS).select("object_key")
-        return self._staging.blocks(routed_files(files, self._configs, self.deployment.specs))
+        return routed_files(files, self._configs, self.deployment.specs)
+
+    def _staged_blocks(self) -> DataFrame:
+        return self._staging.blocks(with_reader_options(self._staged_files(), self._options))
 
     def _archives(self) -> Archives:
         return stored_archives(self._raw, self._configs)

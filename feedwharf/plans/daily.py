@@ -1,26 +1,35 @@
-"""The daily run, from the stored marks to registered tables."""
+"""The daily run, from the stored marks to registered tables: as one job, in steps, and past bad archives."""
 
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
-from feedwharf.operators.joins import join_lookup, join_shuffled
+from feedwharf.operators.joins import join_shuffled
+from feedwharf.operators.ordered import greatest_row
+from feedwharf.operators.setops import union_all
+from feedwharf.plans import unpack
 from feedwharf.plans.feeds import archive_feeds, is_inactive, resolve_feeds, with_key_parts
 from feedwharf.plans.listing import run_listing
+from feedwharf.plans.load import with_load_status
 from feedwharf.plans.marks import move_marks, start_run, store_marks
-from feedwharf.plans.unpack import DELIVERY_ORDER, check_archives, members_to_load, stage_members
 from feedwharf.run import Lake, Run
 from feedwharf.scratch import materialize
+from feedwharf.sources.exclusions import added_exclusions, all_exclusions
 from feedwharf.sources.manifests import MEMBERS, manifest_keys
 from feedwharf.sources.raw_store import RawStore
-from feedwharf.sources.reports import read_report, stored_report
+from feedwharf.sources.reader_options import with_reader_options
+from feedwharf.sources.reports import read_report, stored_report, write_report
 from feedwharf.sources.specs import Specs
 from feedwharf.sources.staging import StagedFolder
 from feedwharf.sources.state import StateStore
 from feedwharf.sources.target_tables import TargetTables
 
+# What the unpack step tells the load step about each staged file.
+STAGED_SCHEMA = "source string, staged_key string, archive_key string, position int, file_name string, delimiter string"
+
 
 def run_daily(
     configs: DataFrame,
@@ -31,13 +40,15 @@ def run_daily(
     run: Run,
     *,
     skip_gaps: bool = False,
+    exclude: bool = False,
+    reader_options: DataFrame | None = None,
     on_table_written: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """List, unpack and load what the archive feeds delivered, move their marks, and return the report ``runs``.
 
     All feeds share the same Spark jobs. Archives are checked before anything is staged, so a feed with an absent or
     unreadable one loads nothing and keeps its mark while the others go on. If a table cannot be written, the feeds
-    that delivered it keep their marks.
+    that delivered it keep their marks. With ``exclude`` the keys on the feeds' exclude lists are left out.
 
     Marks move only after the last table is written, and every earlier step replaces its own output. A run that stopped
     anywhere is therefore just started again. In test mode the state and the catalog are left alone.
@@ -47,19 +58,101 @@ def run_daily(
     configs = archive_feeds(configs)
     feeds = resolve_feeds(configs, state.records()) if lake.test_mode else start_run(configs, state, run)
 
-    listing = run_listing(feeds, raw, lake, run, skip_gaps)
-    staged, archive_failures = _unpack(listing.objects, raw, lake, run)
-    chosen = materialize(members_to_load(staged, specs).withColumnRenamed("staged_key", "object_key"))
-    load = tables.load(StagedFolder(lake.staging_root).blocks(chosen), run, on_table_written)
+    listing = run_listing(feeds, raw, lake, run, skip_gaps, all_exclusions(feeds, lake) if exclude else None)
+    wanted = listing.objects.select(F.col("object_key").alias("archive_key"), "source", "delimiter", "size_bytes")
+    staged, skipped = unpack.unpack_sound_feeds(with_reader_options(wanted, reader_options), specs, raw, lake, run)
+    chosen = materialize(unpack.members_to_load(staged, specs).withColumnRenamed("staged_key", "object_key"))
+    load = tables.load(StagedFolder(lake.staging_root).blocks(chosen), run, on_table_written, files=chosen)
 
+    reason = F.min(F.format_string("%s is %s", "archive_key", "problem")).alias("reason")
+    archive_failures = skipped.groupBy("source").agg(reason)
     results = _load_totals(chosen, load.failed).unionByName(archive_failures, allowMissingColumns=True)
     outcomes = materialize(_outcomes(feeds, listing.summary, results))
     if not lake.test_mode:
-        tables.register(database, load.written)
+        tables.register(database, load.written, files=chosen)
         store_marks(outcomes.where(F.col("status") == "succeeded"), state, run)
     return stored_report(_report(outcomes), lake, "runs", run)
 
 
+def run_past_bad_archives(
+    configs: DataFrame, specs: Specs, raw: RawStore, lake: Lake, database: str, run: Run, **options: object
+) -> DataFrame:
+    """``run_daily`` with the exclude lists, repeated for the feeds that fail until no bad archive stops them.
+
+    Each absent or unreadable archive is added to its feed's stored exclude list and to the report
+    ``excluded_archives``. Returns each feed's last outcome, its ``run_count`` and its number of ``bad_keys``.
+    """
+    spark, attempt, reports, bad = configs.sparkSession, run, [], []
+    while True:
+        report = run_daily(configs, specs, raw, lake, database, attempt, exclude=True, **options)
+        reports.append(report.withColumn("run_count", F.lit(len(reports) + 1)))
+        bad.append(read_report(spark, lake, unpack.SKIPPED, attempt, unpack.SKIPPED_SCHEMA))
+        if bad[-1].isEmpty():
+            break
+        added_exclusions(spark, lake).merge(bad[-1].select("source", F.col("archive_key").alias("object_key")))
+        configs = materialize(join_shuffled(configs, bad[-1].select("source").distinct(), ["source"], "left_semi"))
+        attempt = replace(run, run_id=f"{run.run_id}-retry-{len(reports)}")
+
+    excluded = stored_report(union_all(bad), lake, "excluded_archives", run)
+    counts = excluded.groupBy("source").agg(F.count_distinct("archive_key").alias("bad_keys"))
+    last_runs = greatest_row(union_all(reports), ["source"], ["run_count"])
+    return join_shuffled(last_runs, counts, ["source"], "left").fillna(0, "bad_keys")
+
+
+def as_stored(report: DataFrame, configs: DataFrame, specs: Specs, lake: Lake) -> DataFrame:
+    """Replace the totals and marks that a run reported by what the lake now holds, so that a lost write shows.
+
+    ``tables_loaded``, ``rows_loaded`` and ``text_length`` then count a feed's rows, whichever run wrote them.
+    """
+    spark = report.sparkSession
+    totals = (
+        TargetTables(spark, lake.tables, specs)
+        .totals("source")
+        .groupBy("source")
+        .agg(
+            F.count("*").cast("int").alias("tables_loaded"),
+            F.sum("row_count").alias("rows_loaded"),
+            F.sum("text_length").alias("text_length"),
+        )
+    )
+    marks = resolve_feeds(configs, StateStore(spark, lake.state).records()).select("source", "mark_ds", "mark_ts")
+    stored = join_shuffled(marks, totals, ["source"], "left").fillna(0)
+    return join_shuffled(report.drop(*stored.columns[1:]), stored, ["source"]).select(*report.columns, "text_length")
+
+
+def unpack_step(
+    feeds: DataFrame,
+    manifests: DataFrame,
+    specs: Specs,
+    raw: RawStore,
+    lake: Lake,
+    run: Run,
+    reader_options: DataFrame | None = None,
+) -> DataFrame:
+    """Stage what the daily run would from the archives in a run's listing ``manifests``. Returns the staged files."""
+    wanted = with_reader_options(unpack.listed_archives(feeds, manifests, "delimiter"), reader_options)
+    staged, skipped = unpack.unpack_sound_feeds(wanted, specs, raw, lake, run)
+    write_report(staged, lake, "staged", run)
+    unpack.report_unpacked(wanted, skipped, lake, run)
+    return staged
+
+
+def load_step(tables: TargetTables, lake: Lake, run: Run, reader_options: DataFrame | None = None) -> DataFrame:
+    """Load what the daily run would from the files that ``unpack_step`` staged, and return the report ``loads``."""
+    staging = StagedFolder(lake.staging_root)
+    staged = unpack.with_table_name(read_report(tables.spark, lake, "staged", run, STAGED_SCHEMA), tables.specs)
+    staged = staged.withColumnsRenamed({"staged_key": "object_key", "file_name": "input_file_name"})
+    # The files are counted anew, since they may have been repaired or removed between the steps.
+    counted = materialize(staging.with_record_counts(with_reader_options(staged, reader_options)))
+    outcomes = materialize(with_load_status(counted, tables.specs, unpack.delivery_order()))
+    chosen = outcomes.where(F.col("status") == "loaded")
+    tables.load(staging.blocks(chosen), run, files=chosen).require_success()
+
+    statuses = join_shuffled(staged.select("source", "object_key"), outcomes, ["source", "object_key"], "left")
+    statuses = statuses.select("source", "object_key", "status", "table_name", "record_count")
+    return stored_report(statuses.fillna("missing", "status"), lake, "loads", run)
+
+
 def commit_run(feeds: DataFrame, manifests: DataFrame, lake: Lake, run: Run) -> DataFrame:
     """End a run whose steps were separate jobs, given its ``manifests``, and return the moves of the marks.
 
@@ -69,26 +162,13 @@ def commit_run(feeds: DataFrame, manifests: DataFrame, lake: Lake, run: Run) ->
     spark = feeds.sparkSession
     unpacked = read_report(spark, lake, "unpacked", run, "source string, last_key string, skipped bigint")
     loads = read_report(spark, lake, "loads", run, "source string, object_key string, status string")
-    dealt_with = loads.where(~F.col("status").isin("missing", "inactive"))
+    dealt_with = loads.where(F.col("status").isin("loaded", "superseded", "empty", "unrouted"))
     unfinished = join_shuffled(manifest_keys(manifests, MEMBERS), dealt_with, ["source", "object_key"], "left_anti")
     sound = unpacked.where(F.col("skipped") == 0)
     finished = join_shuffled(sound, unfinished.select("source").distinct(), ["source"], "left_anti")
     return move_marks(feeds, with_key_parts(finished, "last_key"), StateStore(spark, lake.state), run)
 
 
-def _unpack(objects: DataFrame, raw: RawStore, lake: Lake, run: Run) -> tuple[DataFrame, DataFrame]:
-    """Stage the members of the feeds whose archives are all sound. Returns them, and the others' ``reason``."""
-    wanted = objects.select(F.col("object_key").alias("archive_key"), "source", "delimiter", "size_bytes")
-    archives = raw.archives(wanted)
-    members = check_archives(wanted, archives, ["source", "delimiter"])
-    reason = F.min(F.format_string("%s is %s", "archive_key", "problem")).alias("reason")
-    failures = materialize(members.where(F.col("problem").isNotNull()).groupBy("source").agg(reason))
-
-    # An empty file sent later must not take the staged key of the extract that is to be loaded.
-    sound = join_lookup(members, failures, ["source"], "left_anti").withColumn("has_records", F.col("record_count") > 0)
-    return stage_members(sound, archives, lake, run, order=["has_records", *DELIVERY_ORDER]), failures
-
-
 def _load_totals(chosen: DataFrame, failed_tables: Iterable[str]) -> DataFrame:
     failed_table = F.when(F.col("table_name").isin(list(failed_tables)), F.col("table_name"))
     return chosen.groupBy("source").agg(

@@ -66,7 +66,8 @@ def unusual_deliveries(
 
     The archives need ``last_modified`` and ``archive_bytes``. ``score`` is the largest departure of size, time of day
     or a table's record count from the feed's median, in robust standard deviations. Missing and surprising tables are
-    reasons too. A feed with fewer than ``least_history`` readable archives has no habits yet: only damage is held.
+    reasons too. A feed with fewer than ``least_history`` readable archives has no habits yet. Its damaged archives
+    are held, and the others are not passed either: their ``hold`` is null, and the reason is ``not judged``.
     """
     described = ["last_modified", "archive_bytes"]
     members = feed_archives(archives, configs).members(["source", "delimiter", *described])
@@ -90,14 +91,15 @@ def unusual_deliveries(
         .agg(F.max("departure").alias("score"), F.array_join(F.sort_array(F.collect_list(reason)), ", ").alias("found"))
     )
     reasons = F.when(F.col("problem").isNotNull(), "unreadable").otherwise(F.nullif("found", F.lit("")))
+    is_judged = F.coalesce("problem", "found").isNotNull()
     return join_shuffled(deliveries, verdicts, ["source", "archive_key"], "left").select(
         "source",
         "archive_key",
         keys.ingest_ds("archive_key").alias("ingest_ds"),
         keys.ingest_ts("archive_key").alias("ingest_ts"),
-        reasons.isNotNull().alias("hold"),
+        F.when(is_judged, reasons.isNotNull()).alias("hold"),
         "score",
-        reasons.alias("reasons"),
+        F.when(is_judged, reasons).otherwise("not judged").alias("reasons"),
     )
 
 

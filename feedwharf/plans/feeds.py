@@ -1,5 +1,6 @@
 """Feeds: their settings, and which raw objects belong to them."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,15 @@ from feedwharf.functions.readings import reading
 from feedwharf.operators.joins import join_lookup, join_shuffled
 from feedwharf.run import Run
 from feedwharf.scratch import materialize
-from feedwharf.sources.state import RECORD_KEY, SETTINGS, current_records
+from feedwharf.sources.state import SETTINGS, WRITE_ORDER
 
 FEED_FOLDER = ("database_name", "feed_name")
 FEED_RECORD_TYPE = "custom"
 ARCHIVE_FORMAT = "csv"
 
+# A state record of this type holds the mark that its feed had before it was rewound.
+REWIND_RECORD_TYPE = "rewound_from"
+
 CONFIG_SCHEMA = """source string, subtenant string, database_name string, feed_name string, file_format string,
     delimiters string, active boolean, pattern string, ingest_ds string, ingest_ts string, max_days string,
     max_objects string, exclude_keys array<string>"""
@@ -28,6 +32,9 @@ def resolve_feeds(configs: DataFrame, records: DataFrame) -> DataFrame:
     The stamp in force becomes ``mark_ds`` and ``mark_ts``, the deployed one ``default_ds`` and ``default_ts``. The
     settings stay as they were stored; what they mean is added as ``delimiter``, ``key_pattern``, ``mark_date`` (null
     for an unusable mark), ``day_limit`` and ``object_limit``. Jobs read the result often, so it is materialized.
+
+    A rewound feed's limits reach back to its old mark. A run that stopped short of it would put an older extract in
+    the place of a newer one.
     """
     deployed = configs.select(
         "source",
@@ -41,24 +48,33 @@ def resolve_feeds(configs: DataFrame, records: DataFrame) -> DataFrame:
         F.lit(FEED_RECORD_TYPE).alias("hwm_type"),
         F.struct(*SETTINGS).alias("defaults"),
     )
-    stored = current_records(records.where(F.col("hwm_type") == FEED_RECORD_TYPE)).select(
-        *RECORD_KEY, "audit_timestamp", F.struct(*SETTINGS).alias("stored")
+    kind, record = F.col("hwm_type"), F.struct(*WRITE_ORDER, F.struct(*SETTINGS).alias("stored"))
+    stored = (
+        records.where(kind.isin(FEED_RECORD_TYPE, REWIND_RECORD_TYPE))
+        .groupBy("hwm_id")
+        .agg(
+            F.max(F.when(kind == FEED_RECORD_TYPE, record)).alias("last"),
+            F.max(F.when(kind == REWIND_RECORD_TYPE, keys.stamp())).alias("rewound_from"),
+        )
+        .select("hwm_id", "last.audit_timestamp", "last.stored", "rewound_from")
     )
     feeds = (
-        join_shuffled(deployed, stored, RECORD_KEY, "left")
+        join_shuffled(deployed, stored, ["hwm_id"], "left")
         .withColumn("settings", F.coalesce("stored", "defaults"))
         .select("*", "settings.*", F.when(F.col("stored").isNull(), "default").otherwise("stored").alias("origin"))
         .drop("defaults", "stored", "settings")
         .withColumnsRenamed({"ingest_ds": "mark_ds", "ingest_ts": "mark_ts"})
     )
+    is_rewound = keys.stamp("mark") < F.col("rewound_from")
+    days_rewound = F.when(is_rewound, F.datediff(keys.as_date("rewound_from.ds"), keys.as_date("mark_ds")) + 1)
     meanings = {
         "delimiter": delimiter_or_default(F.col("delimiters")),
         "key_pattern": _usable_pattern(F.col("pattern")),
         "mark_date": keys.as_date("mark_ds"),
-        "day_limit": F.greatest(reading("max_days", "bigint"), F.lit(1)),
-        "object_limit": F.greatest(reading("max_objects", "bigint"), F.lit(1)),
+        "day_limit": F.greatest(reading("max_days", "bigint"), F.lit(1), days_rewound),
+        "object_limit": F.greatest(reading("max_objects", "bigint"), F.lit(1), F.when(is_rewound, sys.maxsize)),
     }
-    return materialize(feeds.withColumns(meanings))
+    return materialize(feeds.withColumns(meanings).drop("rewound_from"))
 
 
 def active_feeds(feeds: DataFrame) -> DataFrame:

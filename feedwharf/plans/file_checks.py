@@ -1,7 +1,7 @@
 """Checks on the text of staged files.
 
 All tables are checked by one plan: a record is an array of fields, and its table's layout is looked up in a constant.
-The jobs take ``blocks`` of routed files. A record's number counts within its block.
+The jobs take ``blocks`` of routed files.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from feedwharf.scratch import materialize
 from feedwharf.session import session_settings
 from feedwharf.sources.parquet import small_write_tasks
 from feedwharf.sources.reports import read_report, write_report
-from feedwharf.sources.specs import Specs
+from feedwharf.sources.specs import Specs, source_columns
 from feedwharf.sources.target_tables import TargetTables
 
 QUARANTINE = "quarantine"
@@ -32,9 +32,9 @@ def header_drift(blocks: DataFrame, specs: Specs) -> DataFrame:
     line, pattern = F.col("line"), delimited.delimiter_pattern("delimiter")
     names = F.transform(delimited.fields(line, F.col("delimiter"), pattern), lambda name: ascii_lower(name))
     headers = (
-        blocks.where(F.col("block_no") == 0)
+        blocks.where(F.col("first_line") == 0)
         .withColumn("line", delimited.header_line("text", pattern))
-        .withColumn("expected", _source_columns(specs))
+        .withColumn("expected", source_columns(specs))
         .withColumn("found", F.when(line.isNotNull(), names).otherwise(F.array()))
     )
     expected, found = F.col("expected"), F.col("found")
@@ -80,7 +80,7 @@ def column_profile(blocks: DataFrame, specs: Specs) -> DataFrame:
     """For each table and source column: exact counts, the longest field and an estimate of the distinct ones."""
     profile = (
         split_records(blocks.select("table_name", *BLOCK_COLUMNS))
-        .select("table_name", "fields", F.posexplode(_source_columns(specs)).alias("index", "column_name"))
+        .select("table_name", "fields", F.posexplode(source_columns(specs)).alias("index", "column_name"))
         .withColumn("value", _field_at(F.col("index")))
         .groupBy("table_name", "column_name")
         .agg(
@@ -100,7 +100,7 @@ def column_profile(blocks: DataFrame, specs: Specs) -> DataFrame:
 def check_records(blocks: DataFrame, specs: Specs) -> DataFrame:
     """Every record with the ``reason`` why it is bad, or null, and for a bad value its column and text."""
     records = split_records(blocks)
-    width, field_count = F.size(_source_columns(specs)), F.size("fields")
+    width, field_count = F.size(source_columns(specs)), F.size("fields")
     unfit = F.expr(f"filter(typed_columns, typed -> {_is_unfit('get(fields, typed.index)', 'typed.rule', specs)})")
     reason = (
         F.when(field_count < width, "too_few_fields")
@@ -134,7 +134,9 @@ def load_strictly(blocks: DataFrame, tables: TargetTables, lake: Lake, run: Run)
 
     targeted = checked.withColumn("target", F.when(F.col("reason").isNull(), F.col("table_name")).otherwise(set_aside))
     with small_write_tasks(blocks.sparkSession):
-        fan_out(targeted, "target", [set_aside, *tables.widest_first()], store)
+        stored = fan_out(targeted, "target", [set_aside, *tables.widest_first()], store)
+    if set_aside not in stored:
+        write_report(checked.limit(0), lake, QUARANTINE, run)
     return read_report(blocks.sparkSession, lake, QUARANTINE, run, checked.schema)
 
 
@@ -144,12 +146,6 @@ def _field_at(index: Column) -> Column:
     return F.when(field != "", field)
 
 
-def _source_columns(specs: Specs) -> Column:
-    """The source column names of a row's table."""
-    names = {name: spec.source_columns for name, spec in specs.items()}
-    return F.try_element_at(constant(names, "map<string, array<string>>"), "table_name")
-
-
 def _typed_columns(specs: Specs) -> Column:
     """The target columns of a row's table that are not text, in order, with their field's ``index`` and ``rule``."""
     rules = _rules(specs)

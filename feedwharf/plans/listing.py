@@ -21,6 +21,7 @@ from feedwharf.plans.marks import move_marks
 from feedwharf.run import Lake, Run
 from feedwharf.scratch import materialize
 from feedwharf.session import run_together
+from feedwharf.sources.exclusions import deployed_exclusions
 from feedwharf.sources.manifests import LISTING, write_manifests
 from feedwharf.sources.raw_store import RawStore
 from feedwharf.sources.reports import stored_report
@@ -38,13 +39,16 @@ class Listing(NamedTuple):
     summary: DataFrame
 
 
-def run_listing(feeds: DataFrame, raw: RawStore, lake: Lake, run: Run, skip_gaps: bool = False) -> Listing:
+def run_listing(
+    feeds: DataFrame, raw: RawStore, lake: Lake, run: Run, skip_gaps: bool = False, excluded: DataFrame | None = None
+) -> Listing:
     """Choose each active feed's new objects, and write its listing manifest and the report ``listings``.
 
     With ``skip_gaps`` a feed's day window starts on its first day with pending objects instead of its mark's day.
+    Objects that ``excluded`` names by ``source`` and ``object_key`` are left out and use no budget.
     """
     choose = new_objects_after_gap if skip_gaps else new_objects
-    taken = materialize(choose(raw.listing(day_windows(active_feeds(feeds), run, skip_gaps)), feeds, run))
+    taken = materialize(choose(raw.listing(day_windows(active_feeds(feeds), run, skip_gaps)), feeds, run, excluded))
     summary, _ = run_together(
         feeds.sparkSession,
         lambda: stored_report(key_ranges(taken, "source"), lake, "listings", run),
@@ -63,27 +67,26 @@ def day_windows(feeds: DataFrame, run: Run, until_today: bool = False) -> DataFr
     return usable.select(*FEED_FOLDER, F.col("mark_ds").alias("first_day"), last_day.alias("last_day"))
 
 
-def new_objects(listing: DataFrame, feeds: DataFrame, run: Run) -> DataFrame:
+def new_objects(listing: DataFrame, feeds: DataFrame, run: Run, excluded: DataFrame | None = None) -> DataFrame:
     """The active feeds' pending objects within ``max_days`` from the mark's day and within the object budget."""
-    pending = pending_objects(listing, active_feeds(feeds), run)
+    pending = _without(pending_objects(listing, active_feeds(feeds), run), excluded)
     return _within_budget(pending.where(F.col("days_past_mark") < F.col("day_limit")))
 
 
 def new_objects_except_excluded(listing: DataFrame, feeds: DataFrame) -> DataFrame:
     """Like ``new_objects`` without each feed's ``exclude_keys``, over a window one day longer that may pass today."""
-    excluded = feeds.withColumn("relative_key", F.explode(F.array_compact("exclude_keys"))).select(
-        "source", F.concat_ws("/", *FEED_FOLDER, "relative_key").alias("object_key")
-    )
     candidates = objects_past_mark(listing, active_feeds(feeds)).where(F.col("days_past_mark") <= F.col("day_limit"))
-    return _within_budget(join_lookup(candidates, excluded, ["source", "object_key"], "left_anti"))
+    return _within_budget(_without(candidates, deployed_exclusions(feeds)))
 
 
-def new_objects_after_gap(listing: DataFrame, feeds: DataFrame, run: Run) -> DataFrame:
+def new_objects_after_gap(
+    listing: DataFrame, feeds: DataFrame, run: Run, excluded: DataFrame | None = None
+) -> DataFrame:
     """Like ``new_objects`` with a window from the first pending day, so that a long pause cannot stall a feed.
 
     Adds that day as ``window_start``, and ``days_skipped`` to get there.
     """
-    pending = _distinct_objects(pending_objects(listing, active_feeds(feeds), run))
+    pending = _distinct_objects(_without(pending_objects(listing, active_feeds(feeds), run), excluded))
     so_far = _deliveries_so_far()
     deliveries = _deliveries(pending).withColumns(
         {"window_start": F.first("ingest_ds").over(so_far), "days_skipped": F.first("days_past_mark").over(so_far)}
@@ -126,6 +129,10 @@ def batch_keys(listing: DataFrame, batch_size: int) -> DataFrame:
     )
 
 
+def _without(objects: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    return objects if excluded is None else join_lookup(objects, excluded, ["source", "object_key"], "left_anti")
+
+
 def _within_budget(candidates: DataFrame) -> DataFrame:
     objects = _distinct_objects(candidates)
     return _objects_of_affordable(objects, _deliveries(objects))

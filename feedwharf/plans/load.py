@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.errors import TableWriteError
@@ -14,8 +14,9 @@ from feedwharf.plans.feeds import is_inactive
 from feedwharf.run import Lake, Run
 from feedwharf.scratch import materialize
 from feedwharf.sources.manifests import MEMBERS, manifest_keys
+from feedwharf.sources.reader_options import has_bad_header, with_reader_options
 from feedwharf.sources.reports import stored_report
-from feedwharf.sources.specs import Specs, partition_day
+from feedwharf.sources.specs import Specs, partition_day, source_columns
 from feedwharf.sources.staging import Staging
 from feedwharf.sources.target_tables import TargetTables
 
@@ -30,10 +31,8 @@ def run_load(
     Its ``status`` is one of those of ``with_load_status``, or ``inactive``, or ``missing`` if it names no staged file
     of its own feed. Missing keys are skipped and stop nothing. Returns the report.
     """
-    listed = join_lookup(manifest_keys(manifests, MEMBERS), feeds.select("source", "active"), ["source"])
-    listed = materialize(listed.distinct())
-    wanted = listed.where(F.col("active") & (keys.staged_source("object_key") == F.col("source")))
-    outcomes = load_files(wanted.select("object_key"), staging, feeds, tables, run)
+    listed = listed_files(feeds, manifests)
+    outcomes = load_files(listed.where(F.col("is_wanted")).select("object_key"), staging, feeds, tables, run)
 
     status = F.when(is_inactive(), "inactive").otherwise(F.coalesce("status", F.lit("missing")))
     statuses = join_shuffled(listed, outcomes, ["source", "object_key"], "left").select(
@@ -45,28 +44,51 @@ def run_load(
     return report
 
 
-def load_files(files: DataFrame, staging: Staging, configs: DataFrame, tables: TargetTables, run: Run) -> DataFrame:
-    """Give each partition the file with the greatest ``object_key`` among those for it that have records.
+def listed_files(feeds: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Each ``object_key`` in a feed's member manifests. It ``is_wanted`` if the feed is active and the key its own."""
+    listed = join_lookup(manifest_keys(manifests, MEMBERS), feeds.select("source", "active"), ["source"])
+    is_wanted = F.col("active") & (keys.staged_source("object_key") == F.col("source"))
+    return materialize(listed.distinct().withColumn("is_wanted", is_wanted))
+
+
+def load_files(
+    files: DataFrame,
+    staging: Staging,
+    configs: DataFrame,
+    tables: TargetTables,
+    run: Run,
+    reader_options: DataFrame | None = None,
+) -> DataFrame:
+    """Give each partition the file with the greatest ``object_key`` among those that have records for it.
 
     That is where replacing partitions file by file would end, for one write. Returns the files that are there, as
     ``with_load_status`` does.
     """
-    counted = materialize(staging.with_record_counts(describe_files(files, configs, tables.specs)))
-    outcomes = materialize(with_load_status(counted, tables.specs))
-    tables.load(staging.blocks(outcomes.where(F.col("status") == "loaded")), run).require_success()
+    described = materialize(with_reader_options(describe_files(files, configs, tables.specs), reader_options))
+    outcomes = materialize(with_load_status(materialize(staging.with_record_counts(described)), tables.specs))
+    chosen = outcomes.where(F.col("status") == "loaded")
+    tables.load(staging.blocks(chosen), run, files=chosen).require_success()
     return outcomes
 
 
-def with_load_status(counted: DataFrame, specs: Specs) -> DataFrame:
-    """Add what a load does with each counted file: ``unrouted``, ``empty``, ``superseded`` or ``loaded``."""
-    routed, has_records = F.col("table_name").isNotNull(), F.col("record_count") > 0
+def with_load_status(counted: DataFrame, specs: Specs, order: Column | None = None) -> DataFrame:
+    """Add what a load does with each counted file, and its ``file_order``: the text ``order``, or else its key.
+
+    The ``status`` is ``unrouted``, ``bad_header``, ``empty``, ``superseded`` or ``loaded``.
+    """
+    routed = F.col("table_name").isNotNull()
+    unusable = F.when(~routed, "unrouted")
+    if "options" in counted.columns:
+        unusable = unusable.when(has_bad_header(source_columns(specs)), "bad_header")
+    unusable = unusable.when(F.col("record_count") == 0, "empty")
+    counted = counted.withColumn("file_order", F.col("object_key") if order is None else order)
     last_keys = (
-        counted.where(routed & has_records)
+        counted.where(unusable.isNull())
         .groupBy("table_name", "source", partition_day(specs))
-        .agg(F.max("object_key").alias("object_key"))
+        .agg(F.max_by("object_key", "file_order").alias("object_key"))
         .select("object_key", F.lit(True).alias("is_last"))
     )
-    status = F.when(~routed, "unrouted").when(~has_records, "empty").when(F.col("is_last"), "loaded")
+    status = unusable.when(F.col("is_last"), "loaded")
     return (
         join_shuffled(counted, last_keys, ["object_key"], "left")
         .withColumns({"status": status.otherwise("superseded"), "record_count": F.when(routed, F.col("record_count"))})

@@ -10,7 +10,7 @@ from feedwharf.errors import ConfigurationError
 from feedwharf.functions import keys
 from feedwharf.operators.joins import join_shuffled
 from feedwharf.operators.ordered import with_previous_row
-from feedwharf.plans.feeds import feed_objects, resolve_feeds
+from feedwharf.plans.feeds import REWIND_RECORD_TYPE, feed_objects, resolve_feeds
 from feedwharf.run import Run
 from feedwharf.scratch import materialize
 from feedwharf.sources.manifests import LISTING, manifest_keys
@@ -55,22 +55,23 @@ def move_marks(feeds: DataFrame, loaded: DataFrame, state: StateStore, run: Run)
     Returns each feed's ``source``, ``old_ds``, ``old_ts``, ``new_ds``, ``new_ts`` and whether the mark ``moved``.
     """
     targets = loaded.groupBy("source").agg(F.max(keys.stamp()).alias("target"))
-    return _set_marks(feeds, targets, F.col("target") > keys.stamp("mark"), state, run)
+    return _store_moves(_moves(feeds, targets, F.col("target") > keys.stamp("mark")), state, run)
 
 
 def rewind_marks(feeds: DataFrame, missed: DataFrame, state: StateStore, run: Run) -> DataFrame:
     """Set each active feed's mark to just before the least stamp among its ``missed`` objects, and never ahead.
 
-    The next runs then list those objects and all later ones. Returns the same columns as ``move_marks``.
+    The next run then takes those objects and all later ones up to the old mark in one load, whatever the feed's limits,
+    so that no partition goes back to an older extract. Returns the same columns as ``move_marks``.
     """
-    day, time = F.col("first.ds"), F.col("first.ts").cast("int")
-    just_before = F.struct(
-        F.when(time > 0, day).otherwise(keys.as_day(F.date_sub(keys.as_date(day), 1))).alias("ds"),
-        F.format_string("%06d", F.when(time > 0, time - 1).otherwise(999_999)).alias("ts"),
-    )
+    # Before 000000 comes -00001, which sorts below it and keeps the mark on the missed day.
+    time_before = F.format_string("%06d", F.col("first.ts").cast("int") - 1)
     firsts = missed.groupBy("source").agg(F.min(keys.stamp()).alias("first"))
-    targets = firsts.select("source", just_before.alias("target"))
-    return _set_marks(feeds, targets, F.col("target") < keys.stamp("mark"), state, run)
+    targets = firsts.select("source", F.struct("first.ds", time_before.alias("ts")).alias("target"))
+    moves = _moves(feeds, targets, F.col("target") < keys.stamp("mark"))
+    old_marks = _as_records(moves.where(F.col("moved")), "mark", F.lit(run.audit_timestamp))
+    state.append(old_marks.withColumn("hwm_type", F.lit(REWIND_RECORD_TYPE)))
+    return _store_moves(moves, state, run)
 
 
 def commit_listed_runs(feeds: DataFrame, manifests: DataFrame, state: StateStore, run: Run) -> DataFrame:
@@ -106,11 +107,14 @@ def summarize_marks(records: DataFrame) -> DataFrame:
     )
 
 
-def _set_marks(feeds: DataFrame, targets: DataFrame, allowed: Column, state: StateStore, run: Run) -> DataFrame:
+def _moves(feeds: DataFrame, targets: DataFrame, allowed: Column) -> DataFrame:
     moved = (F.col("active") & allowed).eqNullSafe(True)
     new = F.when(moved, F.col("target")).otherwise(keys.stamp("mark"))
     aimed = join_shuffled(feeds, targets, ["source"], "left")
-    moves = materialize(aimed.withColumns({"new_ds": new["ds"], "new_ts": new["ts"], "moved": moved}))
+    return materialize(aimed.withColumns({"new_ds": new["ds"], "new_ts": new["ts"], "moved": moved}))
+
+
+def _store_moves(moves: DataFrame, state: StateStore, run: Run) -> DataFrame:
     store_marks(moves.where(F.col("moved")), state, run)
     old = (F.col("mark_ds").alias("old_ds"), F.col("mark_ts").alias("old_ts"))
     return moves.select("source", *old, "new_ds", "new_ts", "moved")

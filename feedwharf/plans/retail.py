@@ -57,7 +57,7 @@ def costs_in_effect(
 
     precedence = ["effective", "vendcost_key"]
     latest = greatest_row(_valid_costs(vendor_costs, moment), ["venditem_key", "site_key", "zone_key"], precedence)
-    priced = join_lookup(latest, packs, ["venditem_key"], "left")
+    priced = join_lookup(materialize(latest), packs, ["venditem_key"], "left")
     at_sites = join_lookup(priced, zones, ["zone_key"], "left").select(
         F.coalesce("site_key", "zone_site").alias("site_key"),
         "venditem_key",

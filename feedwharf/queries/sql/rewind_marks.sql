@@ -5,7 +5,6 @@ WITH first_missed AS (
     GROUP BY source
 )
 SELECT source, mark_ds AS old_ds, mark_ts AS old_ts,
-    CASE WHEN ts > 0 THEN ds WHEN ts = 0 THEN strftime(as_date(ds) - 1, '%Y%m%d') ELSE mark_ds END AS new_ds,
-    CASE WHEN ts > 0 THEN printf('%06d', ts - 1) WHEN ts = 0 THEN '999999' ELSE mark_ts END AS new_ts,
+    coalesce(ds, mark_ds) AS new_ds, coalesce(printf('%06d', ts - 1), mark_ts) AS new_ts,
     ts IS NOT NULL AS moved
 FROM feeds LEFT JOIN first_missed USING (source)

@@ -8,13 +8,26 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from feedwharf.plans.daily import run_daily
+from feedwharf.plans.daily import as_stored, run_daily, run_past_bad_archives
 from feedwharf.plans.feeds import resolve_feeds
+from feedwharf.plans.marks import rewind_marks
 from feedwharf.sources.object_store import UNFINISHED, ObjectStore
+from feedwharf.sources.parquet import read_table
 from feedwharf.sources.raw_store import RawFolder
+from feedwharf.sources.reader_options import READER_OPTIONS_SCHEMA
 from feedwharf.sources.state import StateStore
 from feedwharf.sources.target_tables import TargetTables
-from tests.support.builders import SPECS, configs, data_files, feed, raw_key, with_wrong_checksum, write_files, zipped
+from tests.support.builders import (
+    SPECS,
+    configs,
+    data_files,
+    feed,
+    frame,
+    raw_key,
+    with_wrong_checksum,
+    write_files,
+    zipped,
+)
 from tests.support.compare import assert_same_rows, rows_of, values_of
 
 DELIVERIES = {
@@ -127,3 +140,48 @@ def test_test_mode_leaves_everything_live_alone(spark, site, lake, run):
     assert_same_rows(site.rows("tables_tmp"), LOADED)
     assert all(path.name.endswith("_tmp") for path in Path(lake.root).iterdir())
     assert not spark.catalog.databaseExists(site.database)
+
+
+def test_a_lost_write_shows_in_the_report_as_stored(site, lake, run):
+    report = site.run(run)
+    for file in Path(lake.tables, "items/source=a").glob("*.parquet"):
+        file.unlink()
+    stored = as_stored(report, site.configs, SPECS, lake).select("source", "tables_loaded", "rows_loaded", "mark_ds")
+    assert_same_rows(stored, [("a", 1, 1, "20240726"), ("b", 1, 1, "20240726")])
+
+
+def test_after_a_rewind_the_missed_object_loads_and_no_partition_gets_older(spark, site, lake, run):
+    site.configs = configs(spark, feed("a", ingest_ds="20240726", ingest_ts="000000", max_days="1", max_objects="1"))
+    site.run(run)
+    missed = zipped(("20240720Items.csv", "h\n5,older"), ("20240720notes.txt", "made up"))
+    write_files(site.raw, {raw_key("a", "20240720", "000000"): missed})
+    state = StateStore(spark, lake.state)
+    stamps = frame(spark, [("a", "20240720", "000000")], "source string, ingest_ds string, ingest_ts string")
+    rewind_marks(resolve_feeds(site.configs, state.records()), stamps, state, run)
+
+    assert_same_rows(site.run(replace(run, run_id="run-2")).select("num_keys", "mark_ds"), [(2, "20240726")])
+    assert Path(lake.root, "staging/a/business_date=20240720/20240720notes.txt").exists()
+    assert_same_rows(site.rows(), [row for row in LOADED if row[1] == "a"])
+    assert_same_rows(resolve_feeds(site.configs, state.records()).select("day_limit", "object_limit"), [(1, 1)])
+
+
+def test_bad_archives_are_excluded_for_good_and_only_their_feeds_run_again(spark, site, lake, run):
+    deployed = raw_key("a", "20240725", "130000").removeprefix("db/a/")
+    site.configs = configs(spark, feed("a", max_objects="1", exclude_keys=[deployed, None]), feed("b"), feed("c"))
+    damaged = [*(raw_key("a", "20240725", time) for time in ("130000", "140000", "150000")), raw_key("c", "20240726")]
+    write_files(site.raw, dict.fromkeys(damaged, b"corrupted on purpose"))
+
+    report = run_past_bad_archives(site.configs, SPECS, RawFolder(str(site.raw)), lake, site.database, run)
+    expected = [("a", "succeeded", 3, 2), ("b", "succeeded", 1, 0), ("c", "no_data", 2, 1)]
+    assert_same_rows(report.select("source", "status", "run_count", "bad_keys"), expected)
+    assert values_of(read_table(spark, lake.report("excluded_archives")), "archive_key") == damaged[1:]
+    assert values_of(spark.table(f"{site.database}.items"), "job_id") == ["run-1", "run-1-retry-2", "run-1-retry-2"]
+    assert values_of(site.run(replace(run, run_id="run-2"), exclude=True), "status") == 3 * ["no_data"]
+
+
+def test_a_feed_is_loaded_under_its_reader_options(spark, site, run):
+    write_files(site.raw, {raw_key("a", "20240726"): zipped(("20240726Items.csv", "NULL;é".encode("utf-16-be")))})
+    options = [("a", ";", "UTF-16BE", "NULL", False, None), ("b", None, None, None, None, True)]
+    report = site.run(run, reader_options=frame(spark, options, READER_OPTIONS_SCHEMA))
+    assert_same_rows(site.rows(), [("items", "a", "|é")])
+    assert report.where("source = 'b'").first().reason.endswith("20240726Items.csv has a bad header")

@@ -32,6 +32,8 @@ def test_planted_faults_are_held_and_habits_are_not(spark):
     verdicts = unusual_deliveries(archives, configs(spark, feed("steady"), feed("night"), feed("young")), SPECS)
     held = verdicts.where("hold").select("archive_key", "reasons")
     assert_same_rows(held, [(archive[0], reasons) for reasons, archive in faults.items()])
+    undecided = verdicts.where("hold IS NULL").select("archive_key", "reasons")
+    assert_same_rows(undecided, [(archive[0], "not judged") for archive in too_young])
 
 
 def test_the_forecast_learns_weekdays_and_ignores_an_outage_and_later_days(spark):

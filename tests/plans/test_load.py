@@ -75,6 +75,36 @@ def test_a_strict_load_stores_each_record_in_its_table_or_in_quarantine(spark, t
     assert values_of(tables.read_all("row_text"), "row_text") == ["1|two\nlines", "|no key"]
 
 
+def test_records_count_through_a_large_file_and_a_repaired_rerun_leaves_no_report(spark, tables, lake, run, tmp_path):
+    lines = ["h", *(f"{n},{'x' * 100}" for n in range(30_000))]
+    files = routed_files(frame(spark, [(staged("20240701"),)], "object_key string"), configs(spark, feed("a")), SPECS)
+    for last_line, bad_numbers in (("short", [30_001]), ("7,repaired", [])):
+        staging = StagedFolder(write_files(tmp_path, {staged("20240701"): "\n".join([*lines, last_line])}))
+        assert values_of(load_strictly(staging.blocks(files), tables, lake, run), "record_no") == bad_numbers
+
+
+def test_a_file_replaces_only_the_partitions_that_it_has_records_for(spark, lake, run, database):
+    partitioning = {"items": ("item_name",), "sites": ()}
+    specs = {name: replace(spec, partition_by=partitioning[name]) for name, spec in SPECS.items()}
+    tables = TargetTables(spark, lake.tables, specs)
+
+    def load(files):
+        contents = frame(spark, files.items(), FILE_SCHEMA)
+        load_files(contents.select("object_key"), StagedTable(contents), configs(spark, feed("a")), tables, run)
+        tables.register(database)
+
+    load({staged("20240701"): "h\n1,007\n2, x \n3,\n3,", staged("20240701", "Sites"): "h\n1"})
+    untouched = {name for name in data_files(tables.folder) if "item_name=007" in name}
+    sites = {staged("20240702", "Sites"): "h\n2", staged("20240703", "Sites"): "h\n3\n3"}
+    load({staged("20240702"): "h\n4, x \n5,", staged("20240703"): "h\n6,\n7,7", **sites})
+
+    items = spark.table(f"{database}.items").select("item_key", "item_name")
+    assert_same_rows(items, [(1, "007"), (4, " x "), (6, None), (7, "7")])
+    assert len(untouched) == 1 and untouched < data_files(tables.folder)
+    assert values_of(spark.table(f"{database}.sites"), "site_key") == [3, 3]
+    assert values_of(tables.read("sites"), "site_key") == [3, 3]
+
+
 def test_the_quarantine_and_the_tables_are_written_side_by_side_without_disturbing_each_other(spark, tmp_path, run):
     files = [
         (f"staging/source {number % 5}/business_date={number}/20240701{table}.csv", "h\n1\n2|two")

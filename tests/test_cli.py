@@ -59,6 +59,7 @@ def test_a_run_in_steps_commits_only_what_was_unpacked_and_loaded(job):
     assert job("unpack").count() == 3
     assert values_of(job("headers"), "status") == ["fewer_columns", "fewer_columns", "renamed"]
     assert values_of(job("casts"), "record_count") == [1, 3]
+    assert values_of(job("publish"), "status") == 3 * ["bad_header"]
     assert job("commit").where("moved").isEmpty()
     assert values_of(job("load"), "status") == ["loaded", "loaded", "superseded"]
     assert_same_rows(job("register"), [("items", "a", 9, 1), ("sites", "a", 8, 1)])
@@ -87,9 +88,17 @@ def test_jobs_on_all_stored_archives(job):
     assert values_of(job("restore", "--table", "Items", "--as-of", "2999-01-01"), "item_name") == ["three"]
 
 
-def test_the_stream_in_place_of_the_daily_run(job):
+def test_the_stream_in_place_of_the_daily_run(spark, job, database):
     loaded = job("stream").select("table_name", "source")
     assert_same_rows(loaded, [("items", "a"), ("sites", "a"), ("sites", "stalled")])
+    assert values_of(spark.table(f"{database}.sites"), "site_key") == [7, 8]
+
+
+def test_a_damaged_archive_is_put_on_the_exclude_list(job):
+    assert values_of(job("unblock"), "bad_keys") == [0, 0, 1]
+    assert values_of(job("list"), "source") == ["damaged"]
+    assert job("list", "--exclude").isEmpty()
+    assert job("migrate").isEmpty()
 
 
 def test_a_query_prints_its_result(spark, data_dir, capsys):
