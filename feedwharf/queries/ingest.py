@@ -7,20 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
+from feedwharf.operators.conform import TargetColumn
 from feedwharf.operators.joins import join_shuffled
 from feedwharf.operators.setops import union_all
-from feedwharf.plans.daily import run_daily
+from feedwharf.plans.daily import as_stored, run_daily, run_past_bad_archives
 from feedwharf.plans.feeds import resolve_feeds
-from feedwharf.plans.load import load_files, run_load, verify_load
+from feedwharf.plans.load import listed_files, load_files, routed_files, run_load, verify_load
 from feedwharf.plans.marks import commit_listed_runs, start_run
+from feedwharf.plans.migration import migrate_tables
+from feedwharf.plans.publishing import publish_checked
 from feedwharf.plans.table_checks import catalog_partitions, freshness
 from feedwharf.plans.unpack import run_unpack
 from feedwharf.queries.inputs import RUN, Inputs
 from feedwharf.run import Lake, Run
+from feedwharf.sources.object_store import with_path_keys, write_objects
+from feedwharf.sources.raw_store import RawFolder
+from feedwharf.sources.specs import Specs
 from feedwharf.sources.target_tables import TargetTables
 
 RECORD_COLUMNS = ("source", "input_file_name", "business_date", "job_id", "row_text")
 
+# The tables that ``load_with_partition_columns`` does not partition by source alone.
+PARTITION_COLUMNS = {
+    "vendor_costs": ("source", "vendcost_type", "vendcost_is_promo"),
+    "paperwork_batches": ("paperworkbatch_busdate", "source"),
+    "sites": ("source", "site_zip"),
+    "item_sizes": (),
+}
+
 
 class RunStopped(Exception):
     """Ends a run on purpose, to rehearse a restart."""
@@ -38,7 +52,27 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the daily run and return each archive feed's outcome, listing summary, load totals and mark."""
     inputs = Inputs(spark, data_dir)
     inputs.restore_state()
-    return _run_daily(inputs).drop("reason")
+    return as_stored(_run_daily(inputs), inputs.configs, inputs.specs, inputs.lake).drop("reason", "text_length")
+
+
+def daily_ingest_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archives as files in day folders, do the daily run on that folder, and return every stored record."""
+    inputs = Inputs(spark, data_dir)
+    raw = RawFolder(inputs.lake.folder("raw"))
+    write_objects(with_path_keys(inputs.table("raw_archives").where(keys.is_well_formed("object_key"))), raw.root)
+    inputs.restore_state()
+    run_daily(inputs.configs, inputs.specs, raw, inputs.lake, inputs.database, RUN)
+    return inputs.tables.read_all(*RECORD_COLUMNS)
+
+
+def ingest_past_bad_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the daily run, exclude the archives that fail a feed and run it again; return what each active feed stored."""
+    inputs = Inputs(spark, data_dir)
+    inputs.restore_state()
+    report = run_past_bad_archives(inputs.configs, inputs.specs, inputs.raw_store, inputs.lake, inputs.database, RUN)
+    stored = as_stored(report.where(F.col("status") != "inactive"), inputs.configs, inputs.specs, inputs.lake)
+    totals = ["tables_loaded", "rows_loaded", "text_length"]
+    return stored.select("source", "status", "run_count", "bad_keys", "num_keys", *totals, "mark_ds", "mark_ts")
 
 
 def refresh_existing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +133,39 @@ def load_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.tables.read_all(*RECORD_COLUMNS)
 
 
+def load_with_partition_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged files in two runs into tables with partition columns of their own; return every stored record."""
+    inputs = Inputs(spark, data_dir)
+    specs = {
+        name: replace(spec, partition_by=PARTITION_COLUMNS.get(name, spec.partition_by))
+        for name, spec in inputs.specs.items()
+    }
+    tables = replace(inputs.tables, specs=specs)
+    files = listed_files(inputs.feeds, inputs.manifests).where(F.col("is_wanted")).select("object_key")
+    is_earlier = keys.segment("object_key", 3) < "business_date=20240717"
+    load_files(files.where(is_earlier), inputs.staging, inputs.configs, tables, replace(RUN, run_id="run-0"))
+    load_files(files.where(~is_earlier), inputs.staging, inputs.configs, tables, RUN)
+    tables.register(inputs.database)
+    return tables.read_all("partition_values", "source", "input_file_name", "job_id", "row_text")
+
+
+def migrate_target_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged files, apply three changed target schemas, and return every record as the catalog shows it."""
+    inputs = Inputs(spark, data_dir)
+    _run_load(inputs, replace(RUN, run_id="run-0"))
+    inputs.tables.register(inputs.database)
+    tables = replace(inputs.tables, specs=_with_changed_targets(inputs.specs))
+    migrate_tables(tables, inputs.database, inputs.lake, RUN)
+    return tables.read_all("source", "input_file_name", "job_id", "row_text", database=inputs.database)
+
+
+def publish_checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each staging day beside the live tables, publish what passes its checks, and return every verdict."""
+    inputs = Inputs(spark, data_dir)
+    files = routed_files(inputs.table("staged_files").select("object_key"), inputs.configs, inputs.specs)
+    return publish_checked(files, inputs.staging, inputs.tables, inputs.lake, RUN)
+
+
 def load_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files of all member manifests and account for each: its status, records read and rows stored."""
     inputs = Inputs(spark, data_dir)
@@ -156,3 +223,26 @@ def _run_daily(inputs: Inputs, on_table_written: Callable[[str], None] | None =
 
 def _run_load(inputs: Inputs, run: Run = RUN) -> DataFrame:
     return run_load(inputs.feeds, inputs.manifests, inputs.staging, inputs.tables, inputs.lake, run)
+
+
+def _with_changed_targets(specs: Specs) -> Specs:
+    """The layouts after a release that retypes, adds, moves and drops columns."""
+    replacements = {
+        ("retail_prices", "site_id"): lambda column: [column._replace(type_name="bigint")],
+        ("retail_prices", "retailprice"): lambda column: [column, TargetColumn("currency", "string")],
+        ("vendor_costs", "vendcost_type"): lambda column: [column._replace(type_name="boolean")],
+        ("vendors", "vend_tax_id"): lambda column: [],
+    }
+
+    def changed(name: str) -> tuple[TargetColumn, ...]:
+        columns = []
+        for column in sorted(specs[name].target, key=lambda column: (name, column.name) != ("vendor_costs", "ts")):
+            columns += replacements[name, column.name](column) if (name, column.name) in replacements else [column]
+        return tuple(columns)
+
+    # Sources will send a new column after their others. Until they do, the missing field reads as null.
+    sent_last = {"retail_prices": ("currency",)}
+    return {
+        name: replace(spec, source_columns=spec.source_columns + sent_last.get(name, ()), target=changed(name))
+        for name, spec in specs.items()
+    }

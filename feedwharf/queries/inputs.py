@@ -14,6 +14,7 @@ from feedwharf.scratch import new_folder
 from feedwharf.session import spread_scan
 from feedwharf.sources.archives import Archives
 from feedwharf.sources.raw_store import LISTING_SCHEMA, RawTables
+from feedwharf.sources.reader_options import READER_OPTIONS_SCHEMA
 from feedwharf.sources.specs import Specs, read_specs
 from feedwharf.sources.staging import StagedTable
 from feedwharf.sources.state import RECORD_SCHEMA, StateStore
@@ -29,6 +30,8 @@ SCHEMAS = {
     "object_listing": LISTING_SCHEMA,
     "raw_archives": "object_key string, last_modified timestamp_ntz, content binary",
     "staged_files": "object_key string, content string",
+    "price_exports": "object_key string, content binary",
+    "reader_options": READER_OPTIONS_SCHEMA,
     "run_manifests": "manifest_key string, body string",
     "feed_configs": CONFIG_SCHEMA,
     "hwm_records": RECORD_SCHEMA,

@@ -1,13 +1,16 @@
 """Queries on staged files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedwharf.functions import keys
 from feedwharf.operators.records import as_blocks
 from feedwharf.plans import file_checks, run_checks
 from feedwharf.plans.load import route_files, routed_files
 from feedwharf.queries.inputs import RUN, Inputs
-from feedwharf.sources.csv_files import parse_blocks, read_listed_files
+from feedwharf.sources.csv_files import parse_blocks, read_listed_files, read_with_options
 from feedwharf.sources.object_store import write_objects
+from feedwharf.sources.reports import stored_report
 from feedwharf.sources.specs import schema_from_type_map
 
 VENDOR_COST_TYPES = """{
@@ -40,6 +43,17 @@ def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_listed_files(files.select("object_key", "delimiter"), inputs.lake.root, spec.source_schema)
 
 
+def read_csv_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the price exports as files and read each under its source's reader options, or report why not."""
+    inputs = Inputs(spark, data_dir)
+    exports, schema = inputs.table("price_exports"), inputs.specs["retail_prices"].source_schema
+    write_objects(exports, inputs.lake.root)
+    files = exports.select("object_key", keys.staged_source("object_key").alias("source"))
+    read = read_with_options(files, inputs.lake.root, schema, inputs.table("reader_options"))
+    rejected = stored_report(read.rejected, inputs.lake, "rejected_files", RUN).drop("reason")
+    return rejected.unionByName(read.rows.withColumn("status", F.lit("ok")), allowMissingColumns=True)
+
+
 def read_csv_with_type_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all staged vendor cost extracts, typed by a JSON type map."""
     inputs = Inputs(spark, data_dir)

@@ -8,15 +8,18 @@ import pyarrow as pa
 import pytest
 
 from feedwharf.queries.registry import queries_by_name
-from tests.support.compare import plan_of
+from tests.support.executed import executed_plans
 from tests.support.sample_tables import write_sample_tables
 
 QUERIES_AT_ONCE = 4
 
+# Operators that pair all rows, or hand them to Python one at a time.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 class Answer(NamedTuple):
     rows: pa.Table
-    plan: str
+    columns: str
 
 
 @pytest.fixture(scope="session")
@@ -30,14 +33,14 @@ def answer(spark, request) -> Iterator[Callable[[str, str], Answer]]:
     """Runs a query, by name, on a folder.
 
     On small tables a query leaves most cores idle. So the first call also starts the queries of the other selected
-    tests in its class, each in a session of its own.
+    tests in its class, each in a session of its own. In the end no step of any may have used an unscalable operator.
     """
     selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
     started: dict[tuple[str, str], Future] = {}
 
     def run_query(name: str, folder: str) -> Answer:
         result = queries_by_name()[name](spark.newSession(), folder)
-        return Answer(result.toArrow(), plan_of(result))
+        return Answer(result.toArrow(), ", ".join(map(" ".join, result.dtypes)))
 
     def get(name: str, folder: str) -> Answer:
         if (name, folder) not in started:
@@ -45,5 +48,7 @@ def answer(spark, request) -> Iterator[Callable[[str, str], Answer]]:
         return started[name, folder].result()
 
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
-    yield get
-    pool.shutdown(cancel_futures=True)
+    with executed_plans(spark) as plans:
+        yield get
+        pool.shutdown(cancel_futures=True)
+    assert not [plan for plan in plans if any(operator in plan for operator in UNSCALABLE)]

@@ -1,10 +1,13 @@
 """The queries on archives and delimited text, which SQL cannot state, return what plain Python loops compute."""
 
+from functools import cache
+
 import pytest
 
 from feedwharf.queries import sql
 from feedwharf.queries.registry import queries_by_name
 from tests.support.compare import assert_same_rows
+from tests.support.documented import documented_columns
 from tests.support.plain_model import PlainModel
 
 QUERIES = queries_by_name()
@@ -20,23 +23,34 @@ ESTIMATES = {
     "limit_files_per_partition",
 }
 
+# The queries that need tables or columns which the small odd tables lack.
+NEED_FULL_TABLES = {
+    "load_with_partition_columns",
+    "migrate_target_schemas",
+    "read_csv_with_options",
+    "replace_snapshot",
+}
+
+model_of = cache(PlainModel)
+
 
 def check(rows, name, folder):
-    expected = list(getattr(PlainModel(folder), name)())
+    expected = list(getattr(model_of(folder), name)())
     assert expected
     assert_same_rows(rows, expected)
 
 
 class TestOnOddRows:
-    @pytest.mark.parametrize("name", [name for name in MODELLED if name != "replace_snapshot"])
+    @pytest.mark.parametrize("name", [name for name in MODELLED if name not in NEED_FULL_TABLES])
     def test_query_equals_the_model(self, answer, sample_dir, name):
         check(answer(name, sample_dir).rows, name, sample_dir)
 
 
 class TestOnAllTables:
-    @pytest.mark.parametrize("name", ["daily_ingest", "replace_snapshot", "cast_failure_counts", "table_volume_drift"])
+    @pytest.mark.parametrize("name", MODELLED)
     def test_query_equals_the_model(self, answer, data_dir, name):
         check(answer(name, data_dir).rows, name, data_dir)
+        assert answer(name, data_dir).columns == documented_columns(name)
 
 
 @pytest.mark.usefixtures("no_broadcasts")

@@ -5,13 +5,11 @@ import pytest
 from feedwharf.queries import sql
 from feedwharf.queries.registry import queries_by_name
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.documented import documented_columns
 
 QUERIES = queries_by_name()
 STATEMENTS = sql.statements()
 
-# Operators that pair all rows, or hand them to Python one at a time.
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 LISTING_QUERIES = (
     "advance_marks",
     "feed_backlog",
@@ -29,7 +27,7 @@ def check(found, name, folder):
     assert expected.num_rows > 0
     assert found.rows.column_names == expected.column_names
     assert_same_rows(found.rows, expected)
-    assert not [operator for operator in UNSCALABLE if operator in found.plan]
+    assert found.columns == documented_columns(name)
 
 
 class TestOnAllTables:

@@ -3,11 +3,14 @@
 Each public method is named after a query and returns its rows.
 """
 
+import bz2
+import gzip
 import hashlib
 import io
 import json
 import re
 import zipfile
+import zlib
 from collections import defaultdict
 from functools import cache, cached_property
 from itertools import pairwise, zip_longest
@@ -58,6 +61,21 @@ def unzip(content: bytes) -> list[tuple[str, bytes]] | None:
     return [(file_name(name), data) for name, data in entries if not name.endswith("/")]
 
 
+def unpack(key: str, content: bytes) -> bytes | None:
+    try:
+        if not key.endswith(".bz2"):
+            return gzip.decompress(content) if key.endswith(".gz") else content
+        data = b""
+        while content:
+            stream = bz2.BZ2Decompressor()
+            data, content = data + stream.decompress(content), stream.unused_data
+            if not stream.eof:
+                return None
+        return data
+    except (EOFError, OSError, zlib.error):
+        return None
+
+
 def last_with_records(extracts, place=lambda extract: (extract.table, extract.source)) -> list[Extract]:
     return list({place(extract): extract for extract in extracts if extract.records}.values())
 
@@ -82,6 +100,21 @@ class PlainModel:
             ends = min(taken, default=None), max(taken, default=None)
             yield feed["source"], status, len(taken), *ends, len(loaded), sum(len(e.records) for e in loaded), *mark
 
+    def daily_ingest_from_files(self):
+        paths = (key for key in self.archives if all(0 < len(name.encode()) < 256 for name in key.split("/")))
+        listed = self._by_folder(key for key in paths if self.archives[key]["content"])
+        return self._stored_records(e for feed in self._archive_feeds for e in self._run_feed(feed, listed)[-1])
+
+    def ingest_past_bad_archives(self):
+        for feed in (feed for feed in self._archive_feeds if feed["active"]):
+            deployed = {f"{feed['database_name']}/{feed['feed_name']}/{key}" for key in feed["exclude_keys"] or []}
+            bad, run_count, status = set(), 0, "failed"
+            while status == "failed":
+                _, status, taken, mark, loaded = self._run_feed(feed, self._listed, deployed | bad)
+                bad, run_count = bad | {key for key in taken if self._members(key) is None}, run_count + 1
+            totals = (sum(self._totals(extract)[place] for extract in loaded) for place in (0, 1))
+            yield feed["source"], status, run_count, len(bad), len(taken), len(loaded), *totals, *mark
+
     def ingest_restart(self):
         for *_, mark, loaded in self._daily_run:
             yield from ((e.table, e.source, e.name, *self._totals(e), *mark) for e in loaded)
@@ -103,6 +136,55 @@ class PlainModel:
     def load_staged_tables(self):
         return self._stored_records(self._staged_load)
 
+    def load_with_partition_columns(self):
+        partition_columns = {
+            "vendor_costs": ["source", "vendcost_type", "vendcost_is_promo"],
+            "paperwork_batches": ["paperworkbatch_busdate", "source"],
+            "sites": ["source", "site_zip"],
+            "item_sizes": [],
+        }
+        stored = {}
+        for run_id in ("run-0", "run-1"):
+            for e in self._handed:
+                if (e.origin.split("/")[2] < "business_date=20240717") == (run_id == "run-0"):
+                    delivered = defaultdict(list)
+                    for row in self._typed(e):
+                        named = {"source": e.source, **dict(zip(dict(self._target(e.table)), row))}
+                        values = [named[name] for name in partition_columns.get(e.table, ["source"])]
+                        delivered[e.table, *values].append((printed(values), e.source, e.name, run_id, printed(row)))
+                    stored |= delivered
+        return [(table, *row) for (table, *_), rows in stored.items() for row in rows]
+
+    def migrate_target_schemas(self):
+        retyped = {("retail_prices", "site_id"): "bigint", ("vendor_costs", "vendcost_type"): "boolean"}
+        for e in self._staged_load:
+            for row in self._typed(e):
+                values = []
+                for name, value in zip(dict(self._target(e.table)), row):
+                    column = e.table, name
+                    if column == ("vendor_costs", "ts"):
+                        values.insert(0, value)
+                    elif column == ("retail_prices", "retailprice"):
+                        values += [value, None]
+                    elif column != ("vendors", "vend_tax_id"):
+                        values.append(read(printed([value]), retyped[column]) if column in retyped else value)
+                yield e.table, e.source, e.name, "run-0", printed(values)
+
+    def publish_checked_load(self):
+        live = {}
+        for day in sorted({key.split("/")[2] for key in self._staged_extracts}):
+            for e in last_with_records(e for key, e in self._staged_extracts.items() if key.split("/")[2] == day):
+                count, (_, before) = len(e.records), live.setdefault((e.table, e.source), (None, None))
+                verdicts = {
+                    "bad_header": list(map(ascii_lower, e.lines[0])) != self._source_columns(e.table),
+                    "shrunk": before and count < before / 2,
+                    "grown": before and count > before * 1.5,
+                    "published": True,
+                }
+                if (status := next(filter(verdicts.get, verdicts))) == "published":
+                    live[e.table, e.source] = e.name, count
+                yield e.origin, e.table, e.source, status, count, before, *live[e.table, e.source]
+
     def register_tables(self):
         for extract in self._staged_load:
             yield extract.table, extract.source, len(self.specs[extract.table]["target_schema"]), len(extract.records)
@@ -150,6 +232,25 @@ class PlainModel:
     def read_csv_files(self):
         return [(e.origin, *row.values()) for e in self._staged_of("retail_prices") for row in self._bound(e)]
 
+    def read_csv_with_options(self):
+        names, options = self._source_columns("retail_prices"), defaultdict(dict)
+        for row in self._rows("reader_options"):
+            options[row["source"]] = {name: value for name, value in row.items() if value not in (None, "")}
+        for export in self._rows("price_exports"):
+            key, nulls = export["object_key"], [None] * len(names)
+            own = options[key.split("/")[1]]
+            if (data := unpack(key, export["content"])) is None:
+                yield key, "unreadable", *nulls
+                continue
+            lines = parse(data.decode(own.get("encoding", "UTF-8"), "replace"), own.get("sep", "|"))
+            header = list(map(ascii_lower, lines.pop(0))) if lines and own.get("header", True) else names
+            if own.get("check_header") and header != names:
+                yield key, "bad_header", *nulls
+                continue
+            for fields in lines:
+                values = [None if field in ("", own.get("null_value")) else field for field in fields]
+                yield key, "ok", *(values + nulls)[: len(names)]
+
     def read_csv_with_type_map(self):
         types = ["string"] * 3 + ["timestamp", "boolean", "date", "double", "string", "string", "boolean", "string"]
         for extract in self._staged_of("vendor_costs"):
@@ -270,24 +371,30 @@ class PlainModel:
 
     @cached_property
     def _daily_run(self) -> list[tuple]:
+        return [self._run_feed(feed, self._listed) for feed in self._archive_feeds]
+
+    @cached_property
+    def _archive_feeds(self) -> list[dict]:
+        return [feed for feed in self.feeds.values() if feed["file_format"] == "csv"]
+
+    @cached_property
+    def _listed(self) -> dict[tuple, list[str]]:
+        return self._by_folder(row["object_key"] for row in self._rows("object_listing") if row["size_bytes"] > 0)
+
+    def _run_feed(self, feed: dict, listed: dict, excluded=()) -> tuple:
         """Feed, status, taken keys, mark afterwards and loaded extracts."""
-        listed = self._by_folder(row["object_key"] for row in self._rows("object_listing") if row["size_bytes"] > 0)
-        outcomes = []
-        for feed in (feed for feed in self.feeds.values() if feed["file_format"] == "csv"):
-            mark = feed["ingest_ds"], feed["ingest_ts"]
-            max_days, max_objects = (max(read(feed[name], "bigint") or 1, 1) for name in ("max_days", "max_objects"))
-            pending = [key for key in listed[feed["database_name"], feed["feed_name"]] if self._is_pending(feed, key)]
-            window = [key for key in pending if (real_date(key_parts(key)[2]) - real_date(mark[0])).days < max_days]
-            taken = window[:max_objects]
-            taken += [key for key in window[max_objects:] if key_parts(key) == key_parts(taken[-1])]
-            if not feed["active"] or not taken:
-                outcomes.append((feed, "no_data" if feed["active"] else "inactive", [], mark, []))
-            elif any(self._members(key) is None for key in taken):
-                outcomes.append((feed, "failed", taken, mark, []))
-            else:
-                loaded = last_with_records(self._extracts_in(feed, taken))
-                outcomes.append((feed, "succeeded", taken, key_parts(taken[-1])[2:], loaded))
-        return outcomes
+        mark = feed["ingest_ds"], feed["ingest_ts"]
+        max_days, max_objects = (max(read(feed[name], "bigint") or 1, 1) for name in ("max_days", "max_objects"))
+        own = (key for key in listed[feed["database_name"], feed["feed_name"]] if key not in excluded)
+        pending = [key for key in own if self._is_pending(feed, key)]
+        window = [key for key in pending if (real_date(key_parts(key)[2]) - real_date(mark[0])).days < max_days]
+        taken = window[:max_objects]
+        taken += [key for key in window[max_objects:] if key_parts(key) == key_parts(taken[-1])]
+        if not feed["active"] or not taken:
+            return feed, "no_data" if feed["active"] else "inactive", [], mark, []
+        if any(self._members(key) is None for key in taken):
+            return feed, "failed", taken, mark, []
+        return feed, "succeeded", taken, key_parts(taken[-1])[2:], last_with_records(self._extracts_in(feed, taken))
 
     @staticmethod
     def _is_pending(feed: dict, key: str) -> bool:
@@ -319,9 +426,13 @@ class PlainModel:
 
     @cached_property
     def _staged_load(self) -> list[Extract]:
+        return last_with_records(self._handed)
+
+    @cached_property
+    def _handed(self) -> list[Extract]:
         active = {source for source, feed in self.feeds.items() if feed["active"]}
         handed = (e for e in self._staged_extracts.values() if e.origin in self._manifest_keys[e.source, "unzip_file"])
-        return last_with_records(extract for extract in handed if extract.source in active)
+        return [extract for extract in handed if extract.source in active]
 
     @cached_property
     def _staged_columns(self) -> dict[tuple, list]:
