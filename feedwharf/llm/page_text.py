@@ -5,8 +5,8 @@ a site with one or two pages. For those the page's own markup is asked.
 """
 
 import re
-from bisect import bisect_left
-from collections.abc import Collection, Iterable
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection
 from itertools import accumulate
 
 from feedwharf.llm.html_outline import BLOCK_TAGS, Element, Outline
@@ -41,107 +41,130 @@ class Page:
         outline = Outline(html, seed)
         self._pieces, self._elements = outline.pieces, outline.elements
         self._whole = Element("", "", 0, len(self._pieces))
-        self._delete([])
-        self._landmarks = [element for element in self._elements if element.tag in ("article", "h1", "main")]
-        self._core = self._marked_article()
+        self._headlines, self._articles, self._mains = (
+            _Places([element for element in self._elements if element.tag == tag]) for tag in ("h1", "article", "main")
+        )
+        self._size = _Sizes([len(piece.strip()) for piece in self._pieces])
+        self._furniture = [element for element in self._elements if self._is_furniture(element)]
+        self._template: list[Element] = []
+        self._marked = self._marked_article(self._size.without(self._furniture))
 
     def subtrees(self) -> list[Element]:
-        """The blocks that could be part of a site's template: all but the article and those around it."""
-        return [element for element in self._elements if element.tag in BLOCK_TAGS and not self._holds_core(element)]
+        """The blocks that could be part of a site's template: all but the marked article and those around it."""
+        blocks = (element for element in self._elements if element.tag in BLOCK_TAGS)
+        return [block for block in blocks if not (self._marked and block.holds(self._marked))]
 
     def delete_template(self, recurring: Collection[int], fixed: Collection[int]) -> int:
         """Delete subtrees by their hashes, and return how many characters that removed.
 
         ``fixed`` ones are on nearly all of the site's pages. ``recurring`` ones are on many, and go only if they are
-        named boxes outside the article, since a paragraph that several articles share belongs to each of them.
+        boxes outside the article, since a paragraph that several articles share belongs to each of them.
         """
-        before, inside, outside = self._size(self._whole), [], []
-        for element in self.subtrees():
-            if element.digest in recurring:
-                is_inside = self._core.holds(element) if self._core else element.tag in PROSE_TAGS
-                is_box = element.tag in FURNITURE_TAGS or element.tag not in PROSE_TAGS and element.attributes
-                if is_inside and element.digest in fixed:
-                    inside.append(element)
-                elif not is_inside and (element.digest in fixed or is_box and not self._could_be_article(element)):
-                    outside.append(element)
-        self._delete(outside)
-        repeated = sum(map(self._size, _outermost(inside)))
-        if repeated <= max(LONGEST_NOTICE, self._size(self._core or self._whole) / 2):
-            self._delete(inside)
-        return before - self._size(self._whole)
+        boxes, prose = [], []
+        for block in (block for block in self.subtrees() if block.digest in recurring):
+            if self._may_be_prose(block):
+                prose += [block] if block.digest in fixed else []
+            elif block.digest in fixed or block.attributes or block.tag in FURNITURE_TAGS:
+                boxes.append(block)
+        size = self._size.without(boxes)
+        is_notice = sum(map(size, _outermost(prose))) <= max(LONGEST_NOTICE, size(self._marked or self._whole) / 2)
+        self._template = boxes + prose if is_notice else boxes
+        return sum(map(self._size, _outermost(self._template)))
 
     def article_text(self) -> str:
-        """Delete what the markup calls furniture, and return the words of the remaining article."""
-        self._delete([element for element in self._elements if self._is_furniture(element)])
-        article = self._marked_article() or self._unmarked_article()
-        return " ".join("".join(self._pieces[article.start : article.end]).split())
-
-    def _marked_article(self) -> Element | None:
-        """The largest ``article`` with a headline, or else the largest that is a fair part of the page."""
-        articles = sorted(self._remaining("article"), key=self._size, reverse=True)
-        headlines = [headline.start for headline in self._remaining("h1")]
-        for article in articles:
-            if bisect_left(headlines, article.start) < bisect_left(headlines, article.end):
-                return article
-        around = self._largest("main") or self._whole
-        is_fair_part = articles and (len(articles) == 1 or 2 * self._size(articles[0]) > self._size(around))
-        return articles[0] if is_fair_part and not _is_named_furniture(articles[0]) else None
-
-    def _unmarked_article(self) -> Element:
-        """The smallest block around the headline with a fair part of the other text; else ``main`` or the page."""
-        around = self._largest("main") or self._whole
-        for headline in filter(around.holds, self._remaining("h1")):
-            enough = self._size(headline) + (self._size(around) - self._size(headline)) / 4
-            blocks = (block for block in self._elements if block.holds(headline) and self._size(block) > enough)
-            return next(blocks, around)
-        return around
+        """The words of the article, without the deleted template and what the markup calls furniture."""
+        deleted, pieces = _outermost(self._template + self._furniture), self._pieces.copy()
+        article = self._marked or self._unmarked_article(self._size.without(deleted))
+        for element in deleted:
+            pieces[element.start : element.end] = [""] * (element.end - element.start)
+        return " ".join("".join(pieces[article.start : article.end]).split())
 
     def _is_furniture(self, element: Element) -> bool:
-        if not (element.tag in FURNITURE_TAGS or _is_named_furniture(element)) or self._holds_core(element):
+        if element.tag not in FURNITURE_TAGS and not (element.attributes and _is_named_furniture(element)):
             return False
-        if self._core:
-            return not (self._core.holds(element) and any(map(element.holds, self._remaining("h1"))))
-        return element.tag in FURNITURE_TAGS - {"form"} or not self._could_be_article(element, needs_headline=True)
+        if self._headlines.count_in(element) and (self._articles.cover(element) or self._mains.cover(element)):
+            return False
+        return (element.tag in FURNITURE_TAGS and element.tag != "form") or not self._is_wrapper(element)
 
-    def _could_be_article(self, element: Element, needs_headline: bool = False) -> bool:
-        """Whether, on a page that marks no article, an element holds ``main`` or most of the text."""
-        if self._core or any(map(element.holds, self._remaining("main"))):
-            return not self._core
-        is_most = 2 * self._size(element) > self._size(self._whole)
-        return is_most and (not needs_headline or any(map(element.holds, self._remaining("h1"))))
+    def _is_wrapper(self, element: Element) -> bool:
+        """Whether an element lies around the content, like a form or a box that is called ``has-sidebar``."""
+        if self._mains.count_in(element) or (self._articles.count_in(element) and self._headlines.count_in(element)):
+            return True
+        marks = self._headlines if self._headlines.elements else self._articles
+        return self._is_most(element) and 0 < marks.count_in(element) == len(marks.elements)
+
+    def _may_be_prose(self, block: Element) -> bool:
+        if self._marked:
+            return self._marked.holds(block)
+        return block.tag in PROSE_TAGS or (block.tag not in FURNITURE_TAGS and self._is_most(block))
+
+    def _is_most(self, element: Element) -> bool:
+        return 2 * self._size(element) > self._size(self._whole)
+
+    def _marked_article(self, size: "_Sizes") -> Element | None:
+        """The largest ``article`` with a headline, or else one that has most of the text."""
+        articles = sorted(filter(size, self._articles.elements), key=size, reverse=True)
+        around = max(self._mains.elements, key=size, default=self._whole)
+        with_most = (article for article in articles if 2 * size(article) > size(around))
+        return next(filter(self._headlines.count_in, articles), None) or next(with_most, None)
+
+    def _unmarked_article(self, size: "_Sizes") -> Element:
+        """``main``, or the smallest block around the headline with a fair part of the other text, or the page."""
+        if mains := list(filter(size, self._mains.elements)):
+            return max(mains, key=size)
+        if headline := next(filter(size, self._headlines.elements), None):
+            enough = size(headline) + (size(self._whole) - size(headline)) / 3
+            blocks = (block for block in self._elements if block.holds(headline) and size(block) > enough)
+            return next(blocks, self._whole)
+        return self._whole
+
+
+class _Sizes:
+    """Tells how many characters of text an element has."""
+
+    def __init__(self, by_piece: list[int]):
+        self._by_piece, self._ends = by_piece, [0, *accumulate(by_piece)]
+
+    def __call__(self, element: Element) -> int:
+        return self._ends[element.end] - self._ends[element.start]
 
-    def _holds_core(self, element: Element) -> bool:
-        return self._core is not None and element.holds(self._core)
+    def without(self, elements: list[Element]) -> "_Sizes":
+        by_piece = self._by_piece.copy()
+        for element in _outermost(elements):
+            by_piece[element.start : element.end] = [0] * (element.end - element.start)
+        return _Sizes(by_piece)
 
-    def _remaining(self, tag: str) -> list[Element]:
-        return [element for element in self._landmarks if element.tag == tag and self._size(element)]
 
-    def _largest(self, tag: str) -> Element | None:
-        return max(self._remaining(tag), key=self._size, default=None)
+class _Places:
+    """Where the elements with one tag lie."""
 
-    def _size(self, element: Element) -> int:
-        return self._ends[element.end] - self._ends[element.start]
+    def __init__(self, elements: list[Element]):
+        self.elements, self._outermost = elements, _outermost(elements)
+        self._starts = sorted(element.start for element in elements)
 
-    def _delete(self, elements: list[Element]) -> None:
-        for element in _outermost(elements):
-            self._pieces[element.start : element.end] = [""] * (element.end - element.start)
-        self._ends = [0, *accumulate(map(len, map(str.strip, self._pieces)))]
+    def count_in(self, element: Element) -> int:
+        return bisect_left(self._starts, element.end) - bisect_left(self._starts, element.start)
+
+    def cover(self, element: Element) -> bool:
+        place = bisect_right(self._outermost, element.start, key=lambda other: other.start)
+        return place > 0 and self._outermost[place - 1].holds(element)
 
 
 def _is_named_furniture(element: Element) -> bool:
     """Whether an element's attributes call it furniture or hide it."""
-    for name, value in ATTRIBUTE.findall(element.attributes) if element.attributes else ():
+    for name, value in ATTRIBUTE.findall(element.attributes):
         name = name.lower()
         if name in ("class", "id", "role") and not FURNITURE_WORDS.isdisjoint(map(str.lower, NAME_WORD.findall(value))):
             return True
-        if name == "hidden" or name == "style" and INVISIBLE.search(value):
+        if name == "hidden" or (name == "style" and INVISIBLE.search(value)):
             return True
     return False
 
 
-def _outermost(elements: list[Element]) -> Iterable[Element]:
-    """Of elements in the order in which they end, those that lie in no other."""
-    last = None
-    for element in reversed(elements):
-        if last is None or not last.holds(element):
-            yield (last := element)
+def _outermost(elements: list[Element]) -> list[Element]:
+    """Those of the elements that lie in no other, in page order."""
+    found: list[Element] = []
+    for element in sorted(elements, key=lambda element: (element.start, -element.end)):
+        if not found or not found[-1].holds(element):
+            found.append(element)
+    return found
