@@ -22,6 +22,9 @@ from feedwharf.scratch import materialize
 # From the widest level to the narrowest. All hosts share one ``web``.
 LEVELS = ("web", "suffix", "domain", "name")
 
+# Each level has a column for its labelled pages and one for the bad ones among them.
+COUNTS = ("n", "bad")
+
 # A prior is worth so many labelled pages: at least, at most, and where the labels cannot tell.
 WEAKEST_PRIOR, STRONGEST_PRIOR, DEFAULT_PRIOR = 2.0, 200.0, 10.0
 
@@ -87,25 +90,30 @@ def host_reputations(outcomes: DataFrame, deviations: float = 1.645, suffixes: S
             .withColumn("domain", registered_domain(F.col("name"), suffixes))
             .withColumns({"suffix": public_suffix("domain"), "web": F.lit("")})
         )
-        total, bad = (count or 0 for count in hosts.agg(F.sum("name_n"), F.sum("name_bad")).first())
-        counts = {"name": hosts, "domain": work.store(_totals(hosts, "domain")), "suffix": _totals(hosts, "suffix")}
-        for level in ("domain", "suffix"):
-            hosts = join_lookup(hosts, counts[level].select(level, f"{level}_n", f"{level}_bad"), [level])
-
-        mean = F.lit((bad + 0.5) / (total + 1))
-        for above, level, below in zip(LEVELS, LEVELS[1:], [*LEVELS[2:], None]):
-            # A level leaves out the pages that the next one will count, so that each is evidence just once.
-            own_n, own_bad = (F.col(f"{level}_{x}") - (F.col(f"{below}_{x}") if below else 0) for x in ("n", "bad"))
-            strength = _prior_strength(counts[level], level, above)
-            mean = (own_bad + strength * mean) / (own_n + strength)
-        deviation = F.sqrt(mean * (1 - mean) / (own_n + strength + 1))
+        # Upwards, each level sums the evidence of the one below.
+        counts, strengths = hosts, {}
+        for depth in range(len(LEVELS) - 1, 0, -1):
+            level, above = LEVELS[depth], LEVELS[depth - 1]
+            strengths[level] = _prior_strength(counts, level, above)
+            sums = {f"{above}_{count}": F.sum(_evidence(level, count, strengths[level])) for count in COUNTS}
+            counts = work.store(counts.groupBy(*LEVELS[:depth]).agg(*(sums[name].alias(name) for name in sums)))
+            hosts = join_lookup(hosts, counts.select(above, *sums), [above])
+
+        # Downwards, each leaves out what the next will count, so that a page is evidence just once.
+        mean = (F.col("web_bad") + 0.5) / (F.col("web_n") + 1)
+        for level, below in zip(LEVELS[1:], [*LEVELS[2:], None]):
+            n, bad = (F.col(f"{level}_{count}") for count in COUNTS)
+            if below:
+                n, bad = n - _evidence(below, "n", strengths[below]), bad - _evidence(below, "bad", strengths[below])
+            mean = (bad + strengths[level] * mean) / (n + strengths[level])
+        deviation = F.sqrt(mean * (1 - mean) / (F.col("name_n") + strengths["name"] + 1))
         rates = mean.alias("bad_rate"), F.greatest(mean - deviations * deviation, F.lit(0.0)).alias("bad_rate_low")
         return materialize(hosts.select("name", "domain", "suffix", F.col("name_n").alias("n_labelled"), *rates))
 
 
-def _totals(hosts: DataFrame, level: str) -> DataFrame:
-    sums = (F.sum(f"name_{count}").alias(f"{level}_{count}") for count in ("n", "bad"))
-    return hosts.groupBy(*LEVELS[: LEVELS.index(level) + 1]).agg(*sums)
+def _evidence(level: str, count: str, strength: float) -> Column:
+    """What a count is worth to the level above. However large, a host is only one draw from its domain's prior."""
+    return F.col(f"{level}_{count}") * (strength + 1) / (F.col(f"{level}_n") + strength)
 
 
 def _prior_strength(counts: DataFrame, level: str, above: str) -> float:
