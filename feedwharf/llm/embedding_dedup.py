@@ -143,7 +143,7 @@ class _Tile:
     """A tile's members inside a task."""
 
     def __init__(self, members: pa.StructArray, axes: np.ndarray):
-        nodes, copies, embeddings = members.flatten()
+        nodes, copies, embeddings = map(members.field, ("node", "copies", "embedding"))
         self.nodes, self.copies, self.vectors = nodes.to_numpy(), copies.to_numpy(), _matrix(embeddings)
         self.norms = np.linalg.norm(self.vectors, axis=1)
         self.rotated = _unit(self.vectors) @ axes if self.vectors.shape[1] == len(axes) else _unit(self.vectors)

@@ -197,7 +197,7 @@ def _encode_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _encode_group(members: pa.StructArray) -> dict:
-    nodes, sizes, copies, tokens = members.flatten()
+    nodes, sizes, copies, tokens = map(members.field, ("node", "size", "copies", "tokens"))
     union, places = np.unique(flattened(tokens), return_inverse=True)
     holders = np.zeros((len(union), len(members)), bool)
     holders[places, np.repeat(np.arange(len(members)), tokens.value_lengths())] = True
@@ -225,7 +225,7 @@ def _rows_to_probe(group: _Group, cells: pa.StructArray, ratio: Fraction) -> np.
     It is enough that the smaller document of a pair finds the other, and at similarity t it shares at least
     2t / (1 + t) of its tokens. So it may skip one fewer than that many, and it skips the most widely held.
     """
-    tokens, holders, rows = (column.to_numpy() for column in cells.flatten())
+    tokens, holders, rows = (cells.field(name).to_numpy() for name in ("token", "holders", "row"))
     commonest_first = np.lexsort((rows, -holders))
     held = group.holders(np.searchsorted(group.tokens, tokens[commonest_first]))
     needed = -(-2 * ratio.numerator * group.sizes // (ratio.numerator + ratio.denominator))
