@@ -111,7 +111,11 @@ class _StoredFile(io.RawIOBase):
             return self._file.readinto(buffer)
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._file.seek(offset, whence)
+        try:
+            return self._file.seek(offset, whence)
+        except ValueError as error:
+            # The ZIP reader probes before the start of a very short archive, and expects this error there.
+            raise OSError(str(error)) from error
 
     def readable(self) -> bool:
         return True
