@@ -4,7 +4,7 @@ A window function sorts each group in a single task. These operators cut the sor
 inside each range, and carry one summary row across each cut, so one huge group is shared by many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +48,34 @@ def with_earlier_max(
     Group columns must not be null. Rows that tie in ``order`` count as earlier than one another in no fixed way.
     Choosing the ranges samples ``rows``, so pass an expensive frame materialized.
     """
+    return _with_earlier(rows, group, order, value, name, F.max, F.greatest)
+
+
+def with_earlier_sum(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """``with_earlier_max`` for the sum of the earlier values, which is 0 without any."""
+
+    def added(*sums: str) -> Column:
+        return sum(map(F.zeroifnull, sums))
+
+    return _with_earlier(rows, group, order, value, name, F.sum, added)
+
+
+def with_previous_row(rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add the struct ``previous``: ``order`` and ``columns`` of the row directly before. ``order`` must not tie."""
+    return with_earlier_max(rows, group, order, F.struct(*order, *columns), "previous")
+
+
+def _with_earlier(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    aggregate: Callable[..., Column],
+    combine: Callable[..., Column],
+) -> DataFrame:
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     in_range = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     across_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -55,17 +83,12 @@ def with_earlier_max(
     # Only one group can continue across each cut, so fewer rows are carried than there are ranges.
     carried = (
         ranged.groupBy(*group, "_range")
-        .agg(F.max(value).alias("_top"))
-        .select(*group, "_range", F.max("_top").over(across_ranges).alias("_carried"))
+        .agg(aggregate(value).alias("_summary"))
+        .select(*group, "_range", aggregate("_summary").over(across_ranges).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
     return (
-        ranged.withColumn("_local", F.max(value).over(in_range))
+        ranged.withColumn("_local", aggregate(value).over(in_range))
         .join(F.broadcast(carried), [*group, "_range"], "left")
-        .select(*identifiers(rows.columns), F.greatest("_local", "_carried").alias(name))
+        .select(*identifiers(rows.columns), combine("_local", "_carried").alias(name))
     )
-
-
-def with_previous_row(rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add the struct ``previous``: ``order`` and ``columns`` of the row directly before. ``order`` must not tie."""
-    return with_earlier_max(rows, group, order, F.struct(*order, *columns), "previous")

@@ -8,14 +8,14 @@ a day has at most a million however many objects arrive, and the objects themsel
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
 from feedwharf.functions import keys
 from feedwharf.operators.expand import scan_groups
 from feedwharf.operators.joins import join_lookup
-from feedwharf.operators.ordered import number_rows
+from feedwharf.operators.ordered import number_rows, with_earlier_sum
 from feedwharf.plans.feeds import FEED_FOLDER, active_feeds, objects_past_mark, pending_objects
 from feedwharf.plans.marks import move_marks
 from feedwharf.run import Lake, Run
@@ -87,10 +87,8 @@ def new_objects_after_gap(
     Adds that day as ``window_start``, and ``days_skipped`` to get there.
     """
     pending = _distinct_objects(_without(pending_objects(listing, active_feeds(feeds), run), excluded))
-    so_far = _deliveries_so_far()
-    deliveries = _deliveries(pending).withColumns(
-        {"window_start": F.first("ingest_ds").over(so_far), "days_skipped": F.first("days_past_mark").over(so_far)}
-    )
+    starts = F.min("ingest_ds").alias("window_start"), F.min("days_past_mark").alias("days_skipped")
+    deliveries = join_lookup(_deliveries(pending), materialize(pending.groupBy("source").agg(*starts)), ["source"])
     in_window = deliveries.where(F.col("days_past_mark") - F.col("days_skipped") < F.col("day_limit"))
     return _objects_of_affordable(pending, in_window, "window_start", "days_skipped")
 
@@ -146,16 +144,10 @@ def _deliveries(objects: DataFrame) -> DataFrame:
     return objects.groupBy(*DELIVERY, *LIMIT_COLUMNS).agg(F.count("*").alias("object_count"))
 
 
-def _deliveries_so_far() -> WindowSpec:
-    in_order = Window.partitionBy("source").orderBy("ingest_ds", "ingest_ts")
-    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def _objects_of_affordable(objects: DataFrame, deliveries: DataFrame, *per_feed: str) -> DataFrame:
     """The objects of each feed's deliveries up to and including the one that uses up its ``object_limit``."""
-    spent_before = F.sum("object_count").over(_deliveries_so_far()) - F.col("object_count")
     last_deliveries = (
-        deliveries.withColumn("spent_before", spent_before)
+        with_earlier_sum(deliveries, ["source"], ["ingest_ds", "ingest_ts"], F.col("object_count"), "spent_before")
         .where(F.col("spent_before") < F.col("object_limit"))
         .groupBy("source", *per_feed)
         .agg(F.max(keys.stamp()).alias("last_stamp"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedwharf.operators.ordered import greatest_row, number_rows, with_earlier_max, with_previous_row
+from feedwharf.operators.ordered import greatest_row, number_rows, with_earlier_max, with_earlier_sum, with_previous_row
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
 
@@ -46,3 +46,10 @@ def test_greatest_row_breaks_ties_from_left_to_right_with_null_lowest(spark):
     rows = [("a", "z", None), ("a", None, 2), ("a", "b", 2), ("a", "c", 1), (None, "x", None)]
     found = greatest_row(frame(spark, rows, "g string, name string, version int"), ["g"], ["version"])
     assert_same_rows(found, [("a", 2, "b"), (None, None, "x")])
+
+
+def test_the_earlier_sums_of_one_huge_group_are_shared_among_tasks(spark, all_partitions):
+    rows = spark.range(4000).withColumn("feed", (F.col("id") >= 3990).cast("int"))
+    summed = with_earlier_sum(rows, ["feed"], ["id"], F.lit(2), "before")
+    assert_same_rows(summed, [(n, n // 3990, 2 * (n % 3990)) for n in range(4000)])
+    assert summed.where("feed = 0").select(F.spark_partition_id(), "before").toPandas().iloc[:, 0].nunique() > 3
