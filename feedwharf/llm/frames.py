@@ -18,6 +18,8 @@ STEP_SETTINGS = {
     "parquet.page.size.row.check.min": "4",
     # Most columns are hashes, for which a dictionary is built in vain.
     "parquet.enable.dictionary": "false",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
 

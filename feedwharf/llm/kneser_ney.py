@@ -5,10 +5,10 @@ For a word w after the context h, whose own suffix without its first word is h':
     p(w | h) = (count(hw) - discount(hw)) / total(h) + backoff(h) * p(w | h')
 
 Below the highest order, ``count`` is the number of different words seen before an n-gram. The table holds this model
-as one *weight* for each n-gram, such that a text's log-probability is a plain sum over the n-grams in it:
+as *weights* of n-grams, such that a text's log-probability is a plain sum over the n-grams in it. Each has up to two:
 
-* ``gain`` is the logarithm of how much likelier the n-gram's last word is than by backing off alone;
-* ``log_backoff`` is what the next word pays for having this n-gram as its context.
+* the logarithm of how much likelier its last word is than by backing off alone;
+* the logarithm of its backoff, which the next word pays for having it as its context.
 
 Both are 0 for an n-gram that was never seen. So scoring is a join of n-gram counts with the table, in any order and
 over any number of shards.
@@ -17,7 +17,7 @@ over any number of shards.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,7 @@ from feedwharf.llm.vocabulary import (
     suffix_mask,
 )
 from feedwharf.operators.joins import join_shuffled
+from feedwharf.operators.setops import union_all
 from feedwharf.scratch import WorkFolder
 
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
@@ -45,7 +46,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``table`` has ``gram``, its ``occurrences`` in the ``n_words`` of training text, ``gain`` and ``log_backoff``."""
+    """``table`` has ``gram``, its ``occurrences`` in the ``n_words`` of training text, and a ``weight``."""
 
     order: int
     vocabulary: Vocabulary
@@ -82,11 +83,9 @@ def train_model(
             contexts = steps.store(_contexts(grams))
             kept = grams.where(F.col("count") >= cutoff)
             lower = steps.store(_interpolate(kept, length, contexts, lower, 1 / len(vocabulary)))
-            parts += [lower, contexts.select(F.col("context").alias("gram"), F.log("backoff").alias("log_backoff"))]
-
-        rows = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
-        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("occurrences", "gain", "log_backoff")]
-        return NgramModel(order, vocabulary, n_words or 0, work.store(rows.groupBy("gram").agg(*sums)))
+            backoffs = contexts.select("context", "occurrences", F.log("backoff").cast("float"))
+            parts += [lower.drop("probability"), backoffs.toDF("gram", "occurrences", "weight")]
+        return NgramModel(order, vocabulary, n_words or 0, work.store(union_all(parts)))
 
 
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -116,15 +115,19 @@ def _discount(count_of_counts: list[int], cutoff: int) -> Column:
 
 def _contexts(grams: DataFrame) -> DataFrame:
     """The ``total`` and ``backoff`` of each ``context`` that keeps any probability for itself."""
-    backoff = F.sum("discount") / F.sum("count")
-    contexts = grams.groupBy("context").agg(F.sum("count").alias("total"), backoff.alias("backoff"))
+    contexts = grams.groupBy("context").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("count").alias("total"),
+        (F.sum("discount") / F.sum("count")).alias("backoff"),
+    )
     return contexts.where(F.col("backoff") < 1)
 
 
 def _interpolate(
     grams: DataFrame, length: int, contexts: DataFrame, lower: DataFrame | None, uniform: float
 ) -> DataFrame:
-    """Each n-gram's ``probability`` and ``gain``, given the same table for the next ``lower`` order."""
+    """Each n-gram's ``probability`` and ``weight``, given the same table for the next ``lower`` order."""
+    contexts = contexts.drop("occurrences")
     if lower is None:
         # Single words have just one context, the empty one.
         grams = grams.join(F.broadcast(contexts), "context").withColumn("shorter", F.lit(uniform))
@@ -133,8 +136,8 @@ def _interpolate(
         grams = join_shuffled(grams, contexts, ["context"]).withColumn("suffix", _suffix(length - 1))
         grams = join_shuffled(grams, shorter, ["suffix"])
     own, inherited = (F.col("count") - F.col("discount")) / F.col("total"), F.col("backoff") * F.col("shorter")
-    gain = F.log1p(own / inherited)
-    return grams.select("gram", "occurrences", (own + inherited).alias("probability"), gain.alias("gain"))
+    values = {"probability": own + inherited, "weight": F.log1p(own / inherited)}
+    return grams.select("gram", "occurrences", *(value.cast("float").alias(name) for name, value in values.items()))
 
 
 def _suffix(length: int) -> Column:

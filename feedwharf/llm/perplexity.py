@@ -45,9 +45,8 @@ def perplexities(texts: DataFrame, model: NgramModel) -> DataFrame:
 
     The perplexity is per predicted word, the end of the text counting as one. Without words it is null.
     """
-    weight = F.round((F.col("gain") + F.col("log_backoff")) / WEIGHT_UNIT).cast("bigint").alias("weight")
-    # Only the empty n-gram and the contexts of a first word never occur themselves.
-    in_head = (F.shiftrightunsigned("gram", ID_BITS) == 0) | (F.col("occurrences") == 0)
+    weight = F.rint(F.col("weight") / WEIGHT_UNIT).cast("bigint").alias("weight")
+    in_head = (F.shiftrightunsigned("gram", ID_BITS) == 0) | F.col("gram").isin(_first_contexts(model.order).tolist())
     in_head |= F.col("occurrences") >= model.n_words / HEAD_GRAMS
     head = model.table.where(in_head).select("gram", weight).toArrow()
     tail = model.table.where(~in_head).select("gram", weight)
@@ -73,7 +72,8 @@ class _Weights:
     """A part of the model inside a task."""
 
     def __init__(self, grams: np.ndarray, weights: np.ndarray):
-        self._grams, self._weights = pd.Index(grams), np.append(weights, 0)
+        by_gram = pd.Series(weights).groupby(grams, sort=False).sum()
+        self._grams, self._weights = by_gram.index, np.append(by_gram, 0)
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each n-gram, 0 where this part lacks it, and where that is so."""
@@ -86,13 +86,12 @@ class _Dealer:
 
     def __init__(self, model: NgramModel, head: _Weights, shards: int):
         self._order, self._vocabulary, self._head, self._shards = model.order, model.vocabulary, head, shards
-        before_first_word = sum(START << back * ID_BITS for back in range(model.order))
-        self._per_text = self._route(np.array([before_first_word]))[0].item()
-        self._per_word = head.look_up(np.array([0]))[0].item()
+        backoffs, _ = head.look_up(_first_contexts(model.order))
+        self._per_word, self._per_text = backoffs[0], backoffs[1:].sum()
 
     def deal_weights(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, weights = batch["gram"].to_numpy(), batch["weight"].to_numpy()
+            grams, weights = (column.to_numpy() for column in batch.sort_by("gram").columns)
             yield self._parcels(WEIGHTS, self._route(grams)[1], np.zeros_like(grams), grams, weights)
 
     def deal_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,6 +137,11 @@ class _Dealer:
         return _as_batch(kind, shards, contents)
 
 
+def _first_contexts(order: int) -> np.ndarray:
+    """The contexts of a text's first word, from the empty one up. They are no n-grams of any text."""
+    return offsets_of([START << back * ID_BITS for back in range(order - 1)])
+
+
 def _answer(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One shard's side of the join. Its weights arrive first."""
     received, shard = [np.empty((2, 0), np.int64)], None
@@ -165,7 +169,10 @@ def _as_batch(kind: int, shards: np.ndarray, contents: list[tuple[np.ndarray, ..
 
 def _packed(values: np.ndarray) -> bytes:
     """64-bit integers, compressed byte plane by byte plane: most of their high bytes are zero."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.copy().tobytes(), 1)
+    packer = zstandard.ZstdCompressor(level=1).compressobj(values.nbytes)
+    planes = values.view(np.uint8).reshape(-1, 8).T.copy()
+    blocks = [packer.compress(plane) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join(blocks) + packer.flush()
 
 
 def _unpacked(packed: pa.Buffer) -> np.ndarray:

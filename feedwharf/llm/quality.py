@@ -1,6 +1,6 @@
 """A quality filter: keep the documents that a language model of trusted text does not find far too surprising."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
@@ -48,12 +48,9 @@ def limit_by_language(scores: DataFrame, quantiles: tuple[float, float], margin:
     if not 0 < quantiles[0] <= quantiles[1] <= 1 or margin < 0:
         raise ConfigurationError("Quantiles must rise within (0, 1], and the margin must not be negative")
     scores = scores.withColumns({"language": F.struct("lang"), "step": F.ceil(F.log("perplexity") / LOG_STEP)})
-    # The window sees a histogram, whose few thousand steps do not grow with the corpus.
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    histogram = scores.dropna(subset="step").groupBy("language", "step").count().withColumn("share", share)
-    low, high = (F.min(F.when(F.col("share") >= quantile, F.col("step"))) for quantile in quantiles)
-    limits = materialize(histogram.groupBy("language").agg(F.floor(high + margin * (high - low)).alias("last_step")))
+    # Every task counts its rows by step, and there are only a few thousand steps however large the corpus is.
+    low, high = (F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY step)") for share in quantiles)
+    limits = materialize(scores.groupBy("language").agg(F.floor(high + margin * (high - low)).alias("last_step")))
     verdict = {
         "max_perplexity": F.exp(F.col("last_step") * LOG_STEP),
         "kept": F.coalesce(F.col("step") <= F.col("last_step"), F.lit(False)),
