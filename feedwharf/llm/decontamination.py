@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedwharf.errors import ConfigurationError
 from feedwharf.llm.frames import texts_of, workspace
 from feedwharf.operators.joins import join_lookup, join_unique
+from feedwharf.operators.wide_rows import join_named
 from feedwharf.scratch import materialize
 
 WORD_PATTERN = r"[\p{L}\p{N}\p{M}]+"
@@ -100,7 +101,7 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Data
             .agg(F.min("item_position").alias("first_hit"), F.max("item_position").alias("last_hit"))
         )
 
-        suspects = join_unique(texts, hits.select("doc_id"), ["doc_id"], "left_semi")
+        suspects = join_named(texts, hits.select("doc_id").distinct(), "doc_id")
         # As a generator's output the words are made once per document; as a plain column, again for each hit.
         suspects = suspects.select("doc_id", F.explode(F.array(_words())).alias("doc_words"))
         return materialize(_verify(join_lookup(join_unique(suspects, hits, ["doc_id"]), items, ["item"]), rule))

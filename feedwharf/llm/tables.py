@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwharf.folders import Folder
-from feedwharf.operators.joins import join_unique
+from feedwharf.operators.wide_rows import join_named
 from feedwharf.session import core_count
 
 # The tokenizer that batches are planned for.
@@ -28,4 +28,5 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``labels`` (``doc_id``, ``quality``, ``toxic``) calls good and does not call toxic."""
     trusted = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    return join_unique(docs.select("doc_id", "text"), trusted.select("doc_id"), ["doc_id"], "left_semi")
+    doc_id = F.col("doc_id").cast("bigint")
+    return join_named(docs.select(doc_id, "text"), trusted.select(doc_id).distinct(), "doc_id")
