@@ -22,6 +22,12 @@ FURNITURE_WORDS = frozenset(
     sponsored subscribe toolbar topbar widget""".split()
 )
 
+# Words that mark a box with the headline, such as ``post-header``, as the article's own.
+CONTENT_WORDS = frozenset("article content entry post story".split())
+
+# Outside a marked article, a box with several links is a menu if they make up this share of its text.
+MENU_LINK_SHARE = 0.7
+
 # Elements that articles are written in. They may recur on many pages and still be an article's own.
 PROSE_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 
@@ -41,13 +47,16 @@ class Page:
         outline = Outline(html, seed)
         self._pieces, self._elements = outline.pieces, outline.elements
         self._whole = Element("", "", 0, len(self._pieces))
-        self._headlines, self._articles, self._mains = (
-            _Places([element for element in self._elements if element.tag == tag]) for tag in ("h1", "article", "main")
+        self._headlines, self._articles, self._mains, self._links = (
+            _Places([element for element in self._elements if element.tag == tag])
+            for tag in ("h1", "article", "main", "a")
         )
         self._size = _Sizes([len(piece.strip()) for piece in self._pieces])
         self._furniture = [element for element in self._elements if self._is_furniture(element)]
         self._template: list[Element] = []
         self._marked = self._marked_article(self._size.without(self._furniture))
+        if not self._marked:
+            self._furniture += self._menus()
 
     def subtrees(self) -> list[Element]:
         """The blocks that could be part of a site's template: all but the marked article and those around it."""
@@ -82,10 +91,25 @@ class Page:
     def _is_furniture(self, element: Element) -> bool:
         if element.tag not in FURNITURE_TAGS and not (element.attributes and _is_named_furniture(element)):
             return False
-        if self._headlines.count_in(element) and (self._articles.cover(element) or self._mains.cover(element)):
+        if self._headlines.count_in(element) and self._is_in_content(element):
             return False
         return (element.tag in FURNITURE_TAGS and element.tag != "form") or not self._is_wrapper(element)
 
+    def _is_in_content(self, element: Element) -> bool:
+        is_named_so = not CONTENT_WORDS.isdisjoint(_words(element.attributes))
+        return is_named_so or self._articles.cover(element) or self._mains.cover(element)
+
+    def _menus(self) -> list[Element]:
+        unlinked = self._size.without(self._links.elements)
+        paragraphs = _Places([element for element in self._elements if element.tag == "p" and unlinked(element)])
+        return [
+            box
+            for box in self._elements
+            if box.tag not in PROSE_TAGS and self._links.count_in(box) > 1
+            if unlinked(box) <= (1 - MENU_LINK_SHARE) * self._size(box)
+            if not (paragraphs.count_in(box) or self._headlines.count_in(box) or paragraphs.cover(box))
+        ]
+
     def _is_wrapper(self, element: Element) -> bool:
         """Whether an element lies around the content, like a form or a box that is called ``has-sidebar``."""
         if self._mains.count_in(element) or (self._articles.count_in(element) and self._headlines.count_in(element)):
@@ -154,13 +178,17 @@ def _is_named_furniture(element: Element) -> bool:
     """Whether an element's attributes call it furniture or hide it."""
     for name, value in ATTRIBUTE.findall(element.attributes):
         name = name.lower()
-        if name in ("class", "id", "role") and not FURNITURE_WORDS.isdisjoint(map(str.lower, NAME_WORD.findall(value))):
+        if name in ("class", "id", "role") and not FURNITURE_WORDS.isdisjoint(_words(value)):
             return True
         if name == "hidden" or (name == "style" and INVISIBLE.search(value)):
             return True
     return False
 
 
+def _words(names: str) -> list[str]:
+    return [word.lower() for word in NAME_WORD.findall(names)]
+
+
 def _outermost(elements: list[Element]) -> list[Element]:
     """Those of the elements that lie in no other, in page order."""
     found: list[Element] = []

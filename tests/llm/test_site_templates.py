@@ -41,6 +41,8 @@ def texts_of(spark, pages):
         ('<article><h1>T</h1><div id="comments"><article>a far longer comment</article></div></article>', "T"),
         ('<div><h1>T</h1><p>own text</div><div id="comments"><article>a comment</article></div>', "T own text"),
         ("<div><h1>T</h1><p>its own text</div><aside><article>teaser</article></aside>", "T its own text"),
+        ("<div><a>Home</a> | <a>Shop</a></div><p>See <b><a>one</a> <a>two</a></b>.", "See one two."),
+        ('<div class="header"><h1>Site</h1></div><div class="post-header"><h1>T</h1></div><p>its text', "T its text"),
         ("<div>elsewhere</div><main><p>inside</main>", "inside"),
         ("<main><div><h1>T</h1><p>a long lead</p></div><div><p>the rest</div></main>", "T a long lead the rest"),
         ('<svg/><p>after an icon<script src="a"/><p>and a script', "after an icon and a script"),
@@ -70,7 +72,7 @@ def test_counting_finds_a_template_that_the_markup_does_not_name(spark, no_broad
     markup = [UNMARKED.format(n=n, offer=n % 3, text=text, shared=shared[n]) for n, text in enumerate(texts)]
     found = texts_of(spark, [*(("https://Site.test/", page) for page in markup), ("https://other.test/", markup[1])])
     assert found[:24] == [text + " A line that articles share" * bool(line) for text, line in zip(texts, shared)]
-    assert found[24] == f"Home Shop Offer number 1 {texts[1]} Thanks for reading All rights reserved"
+    assert found[24] == f"Offer number 1 {texts[1]} Thanks for reading All rights reserved"
 
 
 def test_copies_and_near_copies_of_an_article_stay_whole(spark):
