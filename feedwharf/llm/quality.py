@@ -1,5 +1,7 @@
 """A quality filter: keep the documents that a language model of trusted text does not find far too surprising."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from feedwharf.scratch import materialize
 # Quantiles are exact up to one step of this size in the logarithm of the perplexity.
 LOG_STEP = 0.001
 
+# The least ratio assumed between the two quantiles, which a large family of near copies could otherwise both fill.
+LEAST_SPREAD = 1.25
+
 
 def judge_quality(
     docs: DataFrame,
@@ -43,14 +48,17 @@ def limit_by_language(scores: DataFrame, quantiles: tuple[float, float], margin:
 
     With the two ``quantiles`` low and high of all of a language's rows, the limit is ``high * (high / low) ** margin``.
     A margin of 0 cuts at the upper quantile and so always rejects a fixed share. A wider one rejects only outliers,
-    and leaves a clean corpus whole. Ties share their verdict, and rows without a language form one more language.
+    and leaves a clean corpus whole. Ties, such as copies, count once and share their verdict. Rows without a language
+    form one more language.
     """
     if not 0 < quantiles[0] <= quantiles[1] <= 1 or margin < 0:
         raise ConfigurationError("Quantiles must rise within (0, 1], and the margin must not be negative")
     scores = scores.withColumns({"language": F.struct("lang"), "step": F.ceil(F.log("perplexity") / LOG_STEP)})
     # Every task counts its rows by step, and there are only a few thousand steps however large the corpus is.
     low, high = (F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY step)") for share in quantiles)
-    limits = materialize(scores.groupBy("language").agg(F.floor(high + margin * (high - low)).alias("last_step")))
+    last_step = F.floor(high + margin * F.greatest(high - low, F.lit(math.log(LEAST_SPREAD) / LOG_STEP)))
+    distinct = scores.select("language", "perplexity", "step").distinct()
+    limits = materialize(distinct.groupBy("language").agg(last_step.alias("last_step")))
     verdict = {
         "max_perplexity": F.exp(F.col("last_step") * LOG_STEP),
         "kept": F.coalesce(F.col("step") <= F.col("last_step"), F.lit(False)),

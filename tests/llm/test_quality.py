@@ -107,6 +107,14 @@ def test_each_language_has_its_own_quantiles_and_ties_share_a_verdict(spark, no_
     assert_same_rows(rejected, [(17,), (1700,), (None,)])
 
 
+def test_copies_and_near_copies_do_not_narrow_the_limit(spark):
+    ordinary = [100.0 + n for n in range(100)]
+    rows = [("copies", value) for value in [*ordinary, 9000.0, *[2.0] * 120]]
+    rows += [("near", value) for value in [*ordinary, 9000.0, *(150 + n / 1000 for n in range(200))]]
+    verdicts = limit_by_language(frame(spark, rows, "lang string, perplexity double"), (0.5, 0.75), 5)
+    assert values_of(verdicts.where("NOT kept"), "perplexity") == [9000, 9000]
+
+
 def test_without_trusted_text_or_without_documents(spark):
     docs, nothing = frame(spark, [(1, "ta ri", "aa"), (2, "X!!", "aa")], SCHEMA), frame(spark, [], SCHEMA)
     assert values_of(judge_quality(docs, nothing), "kept") == [True, True]
