@@ -10,6 +10,10 @@ A *token* is the 64-bit hash of a shingle.
    holding none of them cannot overlap it enough.
 4. A document's overlap with a group's union bounds its overlap with every member. Only the groups whose bound reaches
    the threshold are opened and compared member by member.
+
+A very large family of near copies fills many groups, which all qualify for one another. Unless every link is to be
+counted, a first pass therefore opens only one group for each token looked up. What that connects is a *family*, and the
+exhaustive pass pairs only groups of different families.
 """
 
 import math
@@ -27,10 +31,16 @@ from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
 from feedwharf.llm.arrays import by_bytes, by_shard, flattened, lists_of, runs, shard_of
-from feedwharf.llm.components import SUMMARY_SCHEMA, duplicate_classes, summarize_links, summary_batch
+from feedwharf.llm.components import (
+    SUMMARY_SCHEMA,
+    connected_components,
+    duplicate_classes,
+    summarize_links,
+    summary_batch,
+)
 from feedwharf.llm.frames import texts_of, workspace
 from feedwharf.llm.words import shingle_sets
-from feedwharf.operators.joins import join_lookup, join_shuffled
+from feedwharf.operators.joins import join_lookup, join_shuffled, join_unique
 from feedwharf.scratch import WorkFolder, materialize
 from feedwharf.session import core_count
 
@@ -49,15 +59,18 @@ GROUP_TOKENS = 1 << 17
 PRODUCT_TOKENS = 1 << 14
 
 POSTINGS_SCHEMA = "shard int, nodes array<bigint>, tokens array<bigint>"
-GROUP_SCHEMA = """group_id bigint, nodes array<bigint>, sizes array<bigint>, copies array<bigint>,
+GROUP_SCHEMA = """group_id bigint, family bigint, nodes array<bigint>, sizes array<bigint>, copies array<bigint>,
     tokens array<bigint>, bits binary"""
 
 
-def jaccard_classes(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, count_links: bool = False
+) -> DataFrame:
     """Link all documents (``doc_id``, ``text``) whose shingle sets have at least the Jaccard similarity ``threshold``.
 
-    Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id``, the smallest id that its links reach,
-    and ``n_links``, the other documents that it links to directly. A similarity equal to the threshold links.
+    Returns one row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links reach.
+    A similarity equal to the threshold links. ``count_links`` adds ``n_links``, the other documents that it links to
+    directly, at a cost that grows with the square of the largest family of differing near copies.
 
     Words are split at ASCII white space, with A to Z lower-cased. A text shorter than a shingle is one shingle. A null
     text, or one without words, has no shingles and links to nothing, not even to its like. Null and repeated ids, other
@@ -78,11 +91,16 @@ def jaccard_classes(docs: DataFrame, threshold: float = 0.8, shingle_words: int
         shared = _shared_tokens(texts, shingle_words, sets.agg(F.sum("size")).first()[0] or 0)
         shares_enough = F.size("tokens").cast("bigint") * ratio.denominator >= F.col("size") * ratio.numerator
         candidates = join_shuffled(shared, originals.drop("fingerprint"), ["node"]).where(shares_enough)
-        groups = work.store(_form_groups(work.store(candidates)))
-        summaries = _compare(groups, _group_pairs(groups, ratio, work), ratio)
+        candidates = work.store(candidates.withColumn("min_hash", F.array_min("tokens")))
+
+        families = None if count_links else _find_families(candidates, ratio, work)
+        groups = _form_groups(candidates, families, work)
+        summaries = _compare(groups, _all_pairs(groups, *_look_up(groups, ratio, work)), ratio)
+        if families is not None:
+            summaries = summaries.union(families.select("node", "family", F.lit(1)))
         classes = duplicate_classes(sets, originals, summaries, work)
-        names = {"id": "doc_id", "size": "n_shingles"}
-        return materialize(classes.select("id", "size", "component_id", "n_links").withColumnsRenamed(names))
+        classes = classes.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+        return materialize(classes if count_links else classes.drop("n_links"))
 
 
 def _shared_tokens(texts: DataFrame, shingle_words: int, token_count: int) -> DataFrame:
@@ -107,33 +125,66 @@ def _shared_tokens(texts: DataFrame, shingle_words: int, token_count: int) -> Da
     return shared.groupBy("shard").applyInArrow(by_document, "node bigint, tokens array<bigint>")
 
 
-def _form_groups(candidates: DataFrame) -> DataFrame:
+def _find_families(candidates: DataFrame, ratio: Fraction, work: WorkFolder) -> DataFrame | None:
+    """``node`` and ``family`` for documents that are proven connected; None if no min-hash fills several groups."""
+    if _crowded(candidates, "min_hash").count() == 0:
+        return None
+    groups = _form_groups(candidates, None, work)
+    probes, cells = _look_up(groups, ratio, work)
+    largest = work.store(cells.groupBy("row").agg(F.max(F.struct("members", "target"))["target"].alias("target")))
+    pairs = join_lookup(probes, largest, ["row"]).select("query", "target")
+    summaries = _compare(groups, pairs.union(groups.select("group_id", "group_id")).distinct(), ratio)
+    stars = connected_components(summaries, work)
+    return work.store(stars.selectExpr("explode(array(node, anchor)) AS node", "anchor AS family").distinct())
+
+
+def _form_groups(candidates: DataFrame, families: DataFrame | None, work: WorkFolder) -> DataFrame:
     """Rows of ``GROUP_SCHEMA``. The more similar two documents are, the likelier they share their smallest token."""
-    candidates = candidates.withColumn("min_hash", F.array_min("tokens"))
-    load = F.greatest(F.count("*") / GROUP_MEMBERS, F.sum(F.size("tokens")) / GROUP_TOKENS)
-    crowded = candidates.groupBy("min_hash").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
-    return (
-        join_lookup(candidates, crowded, ["min_hash"], "left")
-        .groupBy("min_hash", F.pmod(F.xxhash64("node"), "parts"))
+    if families is None:
+        candidates = candidates.withColumn("family", F.lit(None).cast("bigint"))
+    else:
+        candidates = join_unique(candidates, families, ["node"], "left")
+    candidates = candidates.withColumn("bucket", F.xxhash64("min_hash", "family"))
+    return work.store(
+        join_lookup(candidates, work.store(_crowded(candidates, "bucket")), ["bucket"], "left")
+        .groupBy("family", "bucket", F.pmod(F.xxhash64("node"), "parts"))
         .agg(F.collect_list(F.struct("node", "size", "copies", "tokens")).alias("members"))
-        .select("members")
+        .select("family", "members")
         .mapInArrow(_encode_groups, GROUP_SCHEMA)
     )
 
 
-def _group_pairs(groups: DataFrame, ratio: Fraction, work: WorkFolder) -> DataFrame:
-    """Each group with itself, and once with every other that the matrix does not rule out: ``query``, ``target``."""
-    cells = groups.select("group_id", F.explode("tokens").alias("token"))
+def _crowded(candidates: DataFrame, key: str) -> DataFrame:
+    """The keys whose documents must be split, and into how many ``parts``."""
+    load = F.greatest(F.count("*") / GROUP_MEMBERS, F.sum("size") / GROUP_TOKENS)
+    return candidates.groupBy(key).agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
+
+
+def _look_up(groups: DataFrame, ratio: Fraction, work: WorkFolder) -> tuple[DataFrame, DataFrame]:
+    """The matrix ``row``s that each ``query`` group looks up, and the ``target`` groups in every row."""
+    family = F.coalesce("family", "group_id").alias("family")
+    cells = groups.select("group_id", family, F.size("nodes").alias("members"), F.explode("tokens").alias("token"))
     # Tokens that exactly the same groups hold, like those of a shared passage, make one row of the matrix.
-    rows = cells.groupBy("token").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("group_id")).alias("row"))
-    matrix = work.store(join_lookup(cells, work.store(rows.where(F.col("holders") > 1)), ["token"]))
+    rows = cells.groupBy("token").agg(
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("group_id")).alias("row"),
+        (F.min("family") < F.max("family")).alias("joins_families"),
+    )
+    matrix = work.store(join_lookup(cells, work.store(rows.where(F.col("joins_families"))), ["token"]))
 
     held = matrix.groupBy("group_id").agg(F.collect_list(F.struct("token", "holders", "row")).alias("cells"))
-    probes = join_shuffled(groups, held, ["group_id"]).select(F.struct(*groups.columns).alias("group"), "cells")
-    probes = work.store(probes.mapInArrow(partial(_choose_probes, ratio), "query bigint, row bigint"))
-    found = join_lookup(probes, matrix.select("row", F.col("group_id").alias("target")).distinct(), ["row"])
+    group = F.struct(*groups.columns).alias("group")
+    queries = join_shuffled(groups, held, ["group_id"]).select(group, family, "cells")
+    probes = work.store(queries.mapInArrow(partial(_choose_probes, ratio), "query bigint, own bigint, row bigint"))
+    return probes, work.store(matrix.selectExpr("row", "group_id AS target", "family", "members").distinct())
+
+
+def _all_pairs(groups: DataFrame, probes: DataFrame, cells: DataFrame) -> DataFrame:
+    """Once, each ``query`` and ``target`` group that may hold a link which no family already implies."""
+    strangers = join_lookup(probes, cells.select("row", "family").distinct(), ["row"])
+    found = join_lookup(strangers.where(F.col("family") != F.col("own")), cells, ["row", "family"])
     pairs = found.select(F.least("query", "target").alias("query"), F.greatest("query", "target").alias("target"))
-    return pairs.union(groups.select("group_id", "group_id")).distinct()
+    return pairs.union(groups.where(F.col("family").isNull()).select("group_id", "group_id")).distinct()
 
 
 def _compare(groups: DataFrame, pairs: DataFrame, ratio: Fraction) -> DataFrame:
@@ -193,7 +244,8 @@ def _postings(shard: np.ndarray, nodes: np.ndarray, tokens: np.ndarray) -> pa.Re
 
 def _encode_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([_encode_group(members.values) for members in batch["members"]])
+        groups = pa.RecordBatch.from_pylist([_encode_group(members.values) for members in batch["members"]])
+        yield groups.add_column(1, "family", batch["family"])
 
 
 def _encode_group(members: pa.StructArray) -> dict:
@@ -215,8 +267,9 @@ def _choose_probes(ratio: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         groups = [_Group(row) for row in batch["group"]]
         rows = [_rows_to_probe(group, cells.values, ratio) for group, cells in zip(groups, batch["cells"])]
-        queries = np.repeat([group.group_id for group in groups], [len(part) for part in rows])
-        yield pa.record_batch({"query": queries, "row": np.concatenate(rows)})
+        origins = np.repeat(np.arange(len(groups)), [len(part) for part in rows])
+        queries = {"query": batch["group"].field("group_id").take(origins), "own": batch["family"].take(origins)}
+        yield pa.record_batch({**queries, "row": np.concatenate(rows)})
 
 
 def _rows_to_probe(group: _Group, cells: pa.StructArray, ratio: Fraction) -> np.ndarray:

@@ -27,10 +27,7 @@ WITH RECURSIVE split AS (
     UNION
     SELECT links.doc_id, reached FROM links JOIN reach ON reach.doc_id = other
 )
-SELECT doc_id, n_shingles,
-    (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes
+SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """
 
 NEAR_DUPLICATE_EMBEDDINGS = """

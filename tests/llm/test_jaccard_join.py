@@ -61,19 +61,41 @@ def test_odd_texts_and_the_exact_threshold(spark):
     expected = by_brute_force(texts)
     assert {(10, 5, 9, 1), (11, 4, 11, 0), (2, 0, 2, 0), (2**62, 199_996, -(2**62), 1)} <= set(expected)
     docs = documents(spark, texts)
-    assert_same_rows(jaccard_classes(docs.union(docs.where("doc_id IN (1, 9)"))), expected)
+    assert_same_rows(jaccard_classes(docs.union(docs.where("doc_id IN (1, 9)")), count_links=True), expected)
 
 
 def test_families_of_near_copies(spark):
     texts = families(1)
-    assert_same_rows(jaccard_classes(documents(spark, texts).coalesce(1)), by_brute_force(texts))
+    assert_same_rows(jaccard_classes(documents(spark, texts).coalesce(1), count_links=True), by_brute_force(texts))
 
 
 def test_small_groups_and_shards_without_broadcasts_change_nothing(spark, monkeypatch, no_broadcasts, all_partitions):
     for name, size in {"GROUP_MEMBERS": 4, "SHARD_TOKENS": 500, "DEALING_BYTES": 2000, "PRODUCT_TOKENS": 16}.items():
         monkeypatch.setattr(jaccard_join, name, size)
     texts = families(2)
-    assert_same_rows(jaccard_classes(documents(spark, texts), 0.87, 3), by_brute_force(texts, 87, 3))
+    assert_same_rows(jaccard_classes(documents(spark, texts), 0.87, 3, count_links=True), by_brute_force(texts, 87, 3))
+
+
+def test_without_counting_the_classes_are_the_same(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "GROUP_MEMBERS", 2)
+    texts = families(3)
+    expected = [row[:3] for row in by_brute_force(texts)]
+    assert_same_rows(jaccard_classes(documents(spark, texts)), expected)
+
+
+def test_a_large_family_takes_a_few_comparisons_per_group(spark, monkeypatch):
+    compare, compared = jaccard_join._compare, []
+
+    def counting(groups, pairs, ratio):
+        compared.append((groups.count(), pairs.count()))
+        return compare(groups, pairs, ratio)
+
+    monkeypatch.setattr(jaccard_join, "GROUP_MEMBERS", 4)
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    base = prose(random.Random(4), 200)
+    texts = {n: " ".join([*base[: n % 200], f"own{n}", *base[n % 200 :]]) for n in range(2000)}
+    assert jaccard_classes(documents(spark, texts)).where("component_id = 0").count() == 2000
+    assert all(groups > 400 and pairs < 5 * groups for groups, pairs in compared)
 
 
 def test_a_group_stays_closed_unless_a_bound_reaches_the_threshold():
@@ -88,6 +110,6 @@ def test_a_group_stays_closed_unless_a_bound_reaches_the_threshold():
 
 def test_no_documents(spark):
     found = jaccard_classes(documents(spark, {}))
-    assert (found.count(), found.columns) == (0, ["doc_id", "n_shingles", "component_id", "n_links"])
+    assert (found.count(), found.columns) == (0, ["doc_id", "n_shingles", "component_id"])
     with pytest.raises(ConfigurationError):
         jaccard_classes(documents(spark, {}), threshold=0)
