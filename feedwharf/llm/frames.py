@@ -13,6 +13,8 @@ from feedwharf.session import session_settings
 STEP_SETTINGS = {
     # Every step ends in a stored table, so nothing will read its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python works on a few megabytes of text at a time, so larger batches would only take memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A row may hold a megabyte, and a reader unpacks up to a whole row group at once.
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "4",
