@@ -91,7 +91,7 @@ def _judge(
         .when(F.col("record_count") > most, "grown")
         .otherwise(PUBLISHED)
     )
-    facts = join_shuffled(join_shuffled(candidates, headers, ["object_key"]), before, PARTITION, "left")
+    facts = join_shuffled(join_shuffled(candidates, headers, ["object_key"], "left"), before, PARTITION, "left")
     return facts.withColumns({"status": status, "check_status": status})
 
 
