@@ -3,7 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and learns what it
 needs from all the documents that it is given. Every stage but the last returns those that it keeps, with the
 ``DOCUMENT_COLUMNS``. Other columns and rows without an id are dropped, and of rows that share an id the greatest goes
-on. No documents in give no rows out.
+on. A null text is empty, a null language is unlabelled, and nulls in the other columns pass through. Texts of any length
+are judged whole, and ties are broken as each operator states. No documents in give no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
