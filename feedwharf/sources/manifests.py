@@ -60,8 +60,8 @@ def manifest_keys(manifests: DataFrame, kind: str) -> DataFrame:
 
 
 def manifest_run(manifest_key: str) -> Column:
-    """The id of the run that wrote a manifest."""
-    return F.regexp_replace(keys.file_name(manifest_key), r"\.json\z", "")
+    """The id of the run that wrote a manifest. Older lakes may hold one in numbered parts."""
+    return F.regexp_replace(keys.file_name(manifest_key), r"(\.[0-9]+)?\.json\z", "")
 
 
 def read_manifest_files(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
