@@ -45,8 +45,8 @@ from feedwharf.scratch import WorkFolder, materialize
 from feedwharf.session import core_count
 
 # Bytes of text that are shingled at a time, and whose tokens are dealt out to shards together.
-SHINGLING_BYTES = 1 << 20
-DEALING_BYTES = 8 << 20
+SHINGLING_BYTES = 1 << 19
+DEALING_BYTES = 2 << 20
 
 # Tokens that one task holds at a time to find those that repeat.
 SHARD_TOKENS = 2_000_000
@@ -108,10 +108,10 @@ def _shared_tokens(texts: DataFrame, shingle_words: int, token_count: int) -> Da
     shards = max(core_count(texts.sparkSession), math.ceil(token_count / SHARD_TOKENS))
 
     def keep_shared(postings: pa.Table) -> pa.Table:
-        nodes, tokens = flattened(postings["nodes"]), flattened(postings["tokens"])
         if postings["shard"][0].as_py() < shards:
-            repeated = pd.Series(tokens).duplicated(keep=False).to_numpy()
-            nodes, tokens = nodes[repeated], tokens[repeated]
+            nodes, tokens = _repeated(postings)
+        else:
+            nodes, tokens = flattened(postings["nodes"]), flattened(postings["tokens"])
         return pa.table(_postings(shard_of(nodes, shards), nodes, tokens))
 
     def by_document(postings: pa.Table) -> pa.Table:
@@ -235,6 +235,18 @@ def _deal_tokens(shingle_words: int, shards: int, batches: Iterator[pa.RecordBat
         yield _postings(shard, nodes, tokens)
 
 
+def _repeated(postings: pa.Table) -> np.ndarray:
+    """The nodes and the tokens of those postings whose token occurs more than once. Copies one batch at a time."""
+    batches = postings.to_batches()
+    ordered = np.concatenate([flattened(batch["tokens"]) for batch in batches])
+    ordered.sort()
+    repeated, kept = pd.Index(runs(ordered[1:][ordered[1:] == ordered[:-1]])[0]), []
+    for batch in batches:
+        entries = np.stack([flattened(batch["nodes"]), flattened(batch["tokens"])])
+        kept.append(entries[:, repeated.get_indexer(entries[1]) >= 0])
+    return np.ascontiguousarray(np.concatenate(kept, axis=1))
+
+
 def _postings(shard: np.ndarray, nodes: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
     """One row of ``POSTINGS_SCHEMA`` for each shard, which shuffles far faster than a row for each token."""
     order, numbers, offsets = by_shard(shard)

@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 # References are drawn in passages of so many bytes. Texts are parsed in windows of that size, side by side; the parse
 # starts anew in each, which costs every language alike at most one more phrase.
 WINDOW_BYTES = 256
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 # So many times the wanted passages are drawn, since repeated ones count once.
 OVERDRAW = 2

@@ -26,10 +26,10 @@ from feedwharf.session import core_count
 HEAD_GRAMS = 1 << 18
 
 # The n-grams of the model that one task holds. Documents' entries stream past them.
-SHARD_GRAMS = 2_000_000
+SHARD_GRAMS = 700_000
 
 # Bytes of text whose entries are dealt out together.
-DEALING_BYTES = 8 << 20
+DEALING_BYTES = 2 << 20
 
 # Weights are whole multiples of this, so that sums do not depend on the order in which shards answer.
 WEIGHT_UNIT = 2.0**-20
@@ -72,8 +72,9 @@ class _Weights:
     """A part of the model inside a task."""
 
     def __init__(self, grams: np.ndarray, weights: np.ndarray):
-        by_gram = pd.Series(weights).groupby(grams, sort=False).sum()
-        self._grams, self._weights = by_gram.index, np.append(by_gram, 0)
+        order = np.argsort(grams)
+        distinct, offsets = runs(grams[order])
+        self._grams, self._weights = pd.Index(distinct), np.append(np.add.reduceat(weights[order], offsets[:-1]), 0)
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each n-gram, 0 where this part lacks it, and where that is so."""
@@ -153,7 +154,8 @@ def _answer(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         elif kind == HEAD_SUMS:
             yield pa.record_batch({"doc_id": doc_ids, "predicted": sizes, "weight": amounts})
         else:
-            shard = shard or _Weights(*np.concatenate(received, axis=1))
+            if shard is None:
+                shard, received = _Weights(*np.concatenate(received, axis=1)), []
             weights = sum(shard.look_up(grams & suffix_mask(length))[0] for length in range(2, order + 1))
             sums = np.diff(offsets_of(weights * amounts)[offsets_of(sizes)])
             yield pa.record_batch({"doc_id": doc_ids, "predicted": np.zeros_like(sums), "weight": sums})

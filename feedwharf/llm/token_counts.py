@@ -24,7 +24,7 @@ from feedwharf.llm.arrays import by_bytes, bytes_of, offsets_of, runs, strings_o
 from feedwharf.llm.frames import texts_of
 
 # Bytes of text that are cut up at a time, and characters of new pieces that are handed to the tokenizer in one call.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 ENCODING_CHARS = 1 << 15
 
 # A task remembers the counts of about so many pieces, each of at most so many characters.

@@ -25,8 +25,8 @@ ID_BITS = 16
 MAX_ORDER = 64 // ID_BITS
 
 # Bytes of text that are split into words at a time, and that a task counts before it hands the counts on.
-SPLITTING_BYTES = 1 << 20
-COUNTING_BYTES = 16 << 20
+SPLITTING_BYTES = 1 << 19
+COUNTING_BYTES = 4 << 20
 
 # The kinds of first and of last characters that shapes tell apart. Any other character counts as a small letter.
 FIRST_KINDS = (string.ascii_uppercase, string.digits, string.punctuation)
