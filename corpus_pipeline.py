@@ -3,15 +3,15 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and learns what it
 needs from all the documents that it is given. Every stage but the last returns those that it keeps, with the
 ``DOCUMENT_COLUMNS``. Other columns and rows without an id are dropped, and of rows that share an id the greatest goes
-on. A null text is empty, a null language is unlabelled, and nulls in the other columns pass through. Texts of any length
-are judged whole, and ties are broken as each operator states. No documents in give no rows out.
+on. A null text is empty, a null language is unlabelled, and nulls in the other columns pass through. Texts of any
+length are judged whole, and ties are broken as each operator states. No documents in give no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwharf.llm.decontamination import flag_contaminated
-from feedwharf.llm.frames import one_row_per_id
+from feedwharf.llm.frames import STEP_SETTINGS, one_row_per_id
 from feedwharf.llm.jaccard_join import jaccard_classes
 from feedwharf.llm.language_id import UNDETERMINED, identify_languages, learn_languages
 from feedwharf.llm.packing import pack_batches
@@ -20,6 +20,7 @@ from feedwharf.llm.tables import TRAINING_TOKENIZER, read_table, read_texts, tru
 from feedwharf.llm.token_counts import TokenizerFile, count_tokens
 from feedwharf.operators.joins import join_unique
 from feedwharf.scratch import materialize, new_folder
+from feedwharf.session import session_settings
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -78,5 +79,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    rejected = materialize(rejected.select("doc_id"))
+    with session_settings(docs.sparkSession, STEP_SETTINGS):
+        rejected = materialize(rejected.select("doc_id"))
     return join_unique(one_row_per_id(docs, *DOCUMENT_COLUMNS), rejected, ["doc_id"], "left_anti")
