@@ -55,6 +55,9 @@ SHARD_TOKENS = 2_000_000
 GROUP_MEMBERS = 256
 GROUP_TOKENS = 1 << 17
 
+# While no min-hash fills more groups than this, pairing them all costs less than a first pass for families.
+MOST_PAIRED_GROUPS = 32
+
 # Tokens per matrix product. Counts this small are exact in single precision.
 PRODUCT_TOKENS = 1 << 14
 
@@ -126,8 +129,8 @@ def _shared_tokens(texts: DataFrame, shingle_words: int, token_count: int) -> Da
 
 
 def _find_families(candidates: DataFrame, ratio: Fraction, work: WorkFolder) -> DataFrame | None:
-    """``node`` and ``family`` for documents that are proven connected; None if no min-hash fills several groups."""
-    if _crowded(candidates, "min_hash").count() == 0:
+    """``node`` and ``family`` for documents that are proven connected; None if no min-hash fills many groups."""
+    if _crowded(candidates, "min_hash").where(F.col("parts") > MOST_PAIRED_GROUPS).count() == 0:
         return None
     groups = _form_groups(candidates, None, work)
     probes, cells = _look_up(groups, ratio, work)

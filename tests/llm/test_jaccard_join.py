@@ -78,6 +78,7 @@ def test_small_groups_and_shards_without_broadcasts_change_nothing(spark, monkey
 
 def test_without_counting_the_classes_are_the_same(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "GROUP_MEMBERS", 2)
+    monkeypatch.setattr(jaccard_join, "MOST_PAIRED_GROUPS", 1)
     texts = families(3)
     expected = [row[:3] for row in by_brute_force(texts)]
     assert_same_rows(jaccard_classes(documents(spark, texts)), expected)
