@@ -1,14 +1,20 @@
 """A quality filter: keep the documents that a language model of trusted text does not find far too surprising."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
+from feedwharf.llm.arrays import by_bytes
 from feedwharf.llm.frames import one_row_per_id, workspace
 from feedwharf.llm.kneser_ney import train_model
 from feedwharf.llm.perplexity import perplexities
+from feedwharf.llm.vocabulary import SPLITTING_BYTES
+from feedwharf.llm.words import shingle_sets
 from feedwharf.operators.joins import join_lookup, join_shuffled
 from feedwharf.scratch import materialize
 
@@ -18,6 +24,9 @@ LOG_STEP = 0.001
 # The least ratio assumed between the two quantiles, which a large family of near copies could otherwise both fill.
 LEAST_SPREAD = 1.25
 
+# Repeats are counted in runs of so many words as written. To the model, all rare words of one shape look alike.
+RUN_WORDS = 3
+
 
 def judge_quality(
     docs: DataFrame,
@@ -25,22 +34,33 @@ def judge_quality(
     order: int = 3,
     quantiles: tuple[float, float] = (0.5, 0.75),
     margin: float = 5.0,
+    max_repeated: float = 0.5,
 ) -> DataFrame:
     """Score documents (``doc_id``, ``text``, ``lang``) with a Kneser-Ney model of all ``text`` in ``trusted``.
 
     Documents that are trusted themselves score far better than their like, so the lower of the ``quantiles`` should
-    lie above their share of the corpus. Perplexity does not notice ordinary words that merely repeat.
+    lie above their share of the corpus. One fluent line said over and over has the perplexity of that line, so a text
+    is also rejected if more than ``max_repeated`` of its runs of three words repeat an earlier one. 1 turns that off.
 
-    Returns ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``max_perplexity`` and ``kept``; see
-    ``limit_by_language`` for the last two. A null text, or one without words, has no perplexity and is not kept.
-    Without any trusted text all other documents score alike and are kept. Null and repeated ids, other columns and an
-    empty input follow the rules of the package.
+    Returns ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``repeated_share``, ``max_perplexity`` and ``kept``; see
+    ``limit_by_language`` for the limit. A null text, or one without words, has neither score and is not kept. Without
+    any trusted text all other documents have the same perplexity, which is within the limit. Null and repeated ids,
+    other columns and an empty input follow the rules of the package.
     """
+    if not 0 <= max_repeated <= 1:
+        raise ConfigurationError("The share of repeats must be between 0 and 1")
     docs = one_row_per_id(docs, "doc_id", "text", "lang").withColumn("text", F.coalesce("text", F.lit("")))
     with workspace(docs.sparkSession, "quality") as work:
         scores = perplexities(docs, train_model(trusted, work, order))
-        scores = work.store(join_shuffled(docs.select("doc_id", "lang"), scores, ["doc_id"]))
-        return materialize(limit_by_language(scores, quantiles, margin))
+        counted = docs.mapInArrow(_count_distinct_runs, docs.drop("text").schema.toDDL() + ", distinct_runs bigint")
+        all_runs = F.when(F.col("n_words") > 0, F.greatest(F.col("n_words") - RUN_WORDS + 1, F.lit(1)))
+        scores = work.store(
+            join_shuffled(counted, scores, ["doc_id"])
+            .withColumn("repeated_share", (all_runs - F.col("distinct_runs")) / all_runs)
+            .drop("distinct_runs")
+        )
+        kept = F.col("kept") & (F.col("repeated_share") <= max_repeated)
+        return materialize(limit_by_language(scores, quantiles, margin).withColumn("kept", kept))
 
 
 def limit_by_language(scores: DataFrame, quantiles: tuple[float, float], margin: float) -> DataFrame:
@@ -64,3 +84,9 @@ def limit_by_language(scores: DataFrame, quantiles: tuple[float, float], margin:
         "kept": F.coalesce(F.col("step") <= F.col("last_step"), F.lit(False)),
     }
     return join_lookup(scores, limits, ["language"], "left").withColumns(verdict).drop("language", "step", "last_step")
+
+
+def _count_distinct_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_bytes(batches, SPLITTING_BYTES):
+        _, offsets = shingle_sets(batch["text"], RUN_WORDS)
+        yield batch.drop_columns("text").append_column("distinct_runs", pa.array(np.diff(offsets), pa.int64()))

@@ -96,6 +96,27 @@ def test_junk_goes_and_held_out_prose_stays(spark):
     assert_same_rows(found.select("doc_id", "kept"), [(row[0], row[0] >= 0) for row in clean + junk])
 
 
+def test_a_text_that_mostly_repeats_itself_goes_whatever_its_perplexity(spark):
+    generator = random.Random(6)
+    line = prose(generator, 12)
+    texts = {
+        1: prose(generator, 300),
+        2: [*line, *prose(generator, 60), *line],
+        3: ["ta"],
+        4: 4 * ["ta"],
+        -1: 5 * ["ta"],
+        -2: 8 * line,
+        -3: 20_000 * line,
+    }
+    docs = frame(spark, [*((key, " ".join(words), None) for key, words in texts.items()), (0, None, None)], SCHEMA)
+    found = judge_quality(docs, frame(spark, [], SCHEMA))
+    assert_same_rows(found.select("doc_id", "kept"), [(key, key > 0) for key in (0, *texts)])
+
+    runs = {key: list(zip(words, words[1:], words[2:])) or [words[0]] for key, words in texts.items()}
+    expected = {key: 1 - len(set(own)) / len(own) for key, own in runs.items()}
+    assert dict(rows_of(found.select("doc_id", "repeated_share").dropna())) == pytest.approx(expected, abs=1e-6)
+
+
 def test_each_language_has_its_own_quantiles_and_ties_share_a_verdict(spark, no_broadcasts):
     rows = [(lang, scale * value) for lang, scale in (("aa", 1.0), (None, 100.0)) for value in (2, 4, 8, 8, 15, 17)]
     scores = frame(spark, [*rows, ("aa", None)], "lang string, perplexity double")
