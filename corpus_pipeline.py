@@ -29,7 +29,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without words, and those whose perplexity is an outlier within their language."""
+    """Drop documents whose perplexity is an outlier within their language, and those without words or of repeats."""
     verdicts = judge_quality(docs, trusted_documents(docs, read_table(spark, sf_dir, "labels")))
     return _without(docs, verdicts.where(~F.col("kept")))
 
