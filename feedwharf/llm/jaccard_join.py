@@ -12,8 +12,8 @@ A *token* is the 64-bit hash of a shingle.
    the threshold are opened and compared member by member.
 
 A very large family of near copies fills many groups, which all qualify for one another. Unless every link is to be
-counted, a first pass therefore opens only one group for each token looked up. What that connects is a *family*, and the
-exhaustive pass pairs only groups of different families.
+counted, a first pass over the crowded min-hashes therefore opens only one group for each token looked up. What that
+connects is a *family*, and the exhaustive pass over all documents pairs only groups of different families.
 """
 
 import math
@@ -130,9 +130,10 @@ def _shared_tokens(texts: DataFrame, shingle_words: int, token_count: int) -> Da
 
 def _find_families(candidates: DataFrame, ratio: Fraction, work: WorkFolder) -> DataFrame | None:
     """``node`` and ``family`` for documents that are proven connected; None if no min-hash fills many groups."""
-    if _crowded(candidates, "min_hash").where(F.col("parts") > MOST_PAIRED_GROUPS).count() == 0:
+    crowded = _crowded(candidates, "min_hash")
+    if crowded.where(F.col("parts") > MOST_PAIRED_GROUPS).count() == 0:
         return None
-    groups = _form_groups(candidates, None, work)
+    groups = _form_groups(join_lookup(candidates, work.store(crowded), ["min_hash"], "left_semi"), None, work)
     probes, cells = _look_up(groups, ratio, work)
     largest = work.store(cells.groupBy("row").agg(F.max(F.struct("members", "target"))["target"].alias("target")))
     pairs = join_lookup(probes, largest, ["row"]).select("query", "target")

@@ -99,6 +99,22 @@ def test_a_large_family_takes_a_few_comparisons_per_group(spark, monkeypatch):
     assert all(groups > 400 and pairs < 5 * groups for groups, pairs in compared)
 
 
+def test_a_large_family_does_not_have_other_documents_compared_twice(spark, monkeypatch):
+    compare, outsiders = jaccard_join._compare, []
+
+    def counting(groups, pairs, ratio):
+        outsiders.append(groups.selectExpr("explode(nodes) AS node").where("node < 0").count())
+        return compare(groups, pairs, ratio)
+
+    monkeypatch.setattr(jaccard_join, "GROUP_MEMBERS", 4)
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    generator = random.Random(5)
+    base, twins = " ".join(prose(generator, 80)), [" ".join(prose(generator, 80)) for _ in range(20)]
+    texts = {n: f"{base if n >= 0 else twins[n % 20]} own{n}" for n in range(-40, 200)}
+    assert_same_rows(jaccard_classes(documents(spark, texts)), [row[:3] for row in by_brute_force(texts)])
+    assert outsiders == [0, 40]
+
+
 def test_a_group_stays_closed_unless_a_bound_reaches_the_threshold():
     def group(node, *token_sets):
         members = [{"node": node + n, "size": 10, "copies": 1, "tokens": own} for n, own in enumerate(token_sets)]
