@@ -100,4 +100,4 @@ def test_good_documents_stay_and_most_poor_ones_go(results, table):
     docs = one_for_each(results["document_quality"], table("documents")).merge(table("labels"))
     # Toxic documents are not trained on, so the good ones among them are held out.
     assert docs.kept[(docs.quality == 1) & (docs.toxic == 1)].mean() > 0.97
-    assert docs.kept[docs.quality == 0].mean() < 0.3
+    assert docs.kept[docs.quality == 0].mean() < 0.1
