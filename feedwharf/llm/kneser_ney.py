@@ -12,6 +12,8 @@ as *weights* of n-grams, such that a text's log-probability is a plain sum over
 
 Both are 0 for an n-gram that was never seen. So scoring is a join of n-gram counts with the table, in any order and
 over any number of shards.
+
+Every word of the training text is known. An unseen word is as likely as one word with a count of 0.
 """
 
 import math
@@ -19,7 +21,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +28,7 @@ from pyspark.sql import functions as F
 from feedwharf.errors import ConfigurationError
 from feedwharf.llm.arrays import by_bytes
 from feedwharf.llm.frames import workspace
-from feedwharf.llm.vocabulary import (
-    COUNTING_BYTES,
-    ID_BITS,
-    MAX_ORDER,
-    SPLITTING_BYTES,
-    Vocabulary,
-    learn_vocabulary,
-    suffix_mask,
-)
+from feedwharf.llm.ngrams import MAX_ORDER, SPLITTING_BYTES, key_of, ngram_words
 from feedwharf.operators.joins import join_shuffled
 from feedwharf.operators.setops import union_all
 from feedwharf.scratch import WorkFolder
@@ -46,46 +39,47 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``table`` has ``gram``, its ``occurrences`` in the ``n_words`` of training text, and a ``weight``."""
+    """``table`` has ``gram``, its ``occurrences`` in the ``n_words`` of training text, and a ``weight``.
+
+    ``vocabulary_size`` counts that text's different words, the end of a text, and one unseen word.
+    """
 
     order: int
-    vocabulary: Vocabulary
+    vocabulary_size: int
     n_words: int
     table: DataFrame
 
     @property
     def log_uniform(self) -> float:
         """The log-probability that every word starts from."""
-        return -math.log(len(self.vocabulary))
+        return -math.log(self.vocabulary_size)
 
 
-def train_model(
-    trusted: DataFrame, work: WorkFolder, order: int = 3, vocabulary_size: int = 32_000, min_count: int = 2
-) -> NgramModel:
+def train_model(trusted: DataFrame, work: WorkFolder, order: int = 3, min_count: int = 1) -> NgramModel:
     """Train on the ``text`` of all rows. The model's table lies in ``work``.
 
-    N-grams of the highest order that occur fewer than ``min_count`` times give their whole count to the backoff.
-    Without any text the model is uniform. The vocabulary bounds the rows of every key that is grouped or joined on.
+    All n-grams are kept, unless ``min_count`` is raised: those of the highest order that occur fewer times then give
+    their whole count to the backoff. Without any text the model is uniform. A frequent word has a row for each of its
+    different neighbours; those are summed within tasks first, and Spark's adaptive skew join splits them when joining.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ConfigurationError(f"The order of the model must be between 1 and {MAX_ORDER}")
     texts = trusted.select("text").dropna()
     with workspace(texts.sparkSession, "training") as steps:
-        vocabulary = learn_vocabulary(texts, vocabulary_size, steps)
-        parts, lower, n_words = [], None, 0
-        for length, counts in enumerate(_count_all_orders(texts, vocabulary, order, steps), 1):
+        parts, lower = [], None
+        for length, counts in enumerate(_count_all_orders(texts, order, steps), 1):
             rarest = [F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)]
-            n_words, *count_of_counts = counts.agg(F.sum("occurrences"), *rarest).first()
-            cutoff = min_count if length == order else 1
-            grams = counts.withColumns(
-                {"context": F.shiftrightunsigned("gram", ID_BITS), "discount": _discount(count_of_counts, cutoff)}
-            )
-            contexts = steps.store(_contexts(grams))
-            kept = grams.where(F.col("count") >= cutoff)
-            lower = steps.store(_interpolate(kept, length, contexts, lower, 1 / len(vocabulary)))
-            backoffs = contexts.select("context", "occurrences", F.log("backoff").cast("float"))
-            parts += [lower.drop("probability"), backoffs.toDF("gram", "occurrences", "weight")]
-        return NgramModel(order, vocabulary, n_words or 0, work.store(union_all(parts)))
+            n_grams, n_words, *count_of_counts = counts.agg(F.count("*"), F.sum("occurrences"), *rarest).first()
+            if length == 1:
+                vocabulary_size = n_grams + 1
+            words, cutoff = _word_columns(length), min_count if length == order else 1
+            grams = counts.withColumn("discount", _discount(count_of_counts, cutoff))
+            contexts = steps.store(_contexts(grams, words[1:]))
+            lower = _interpolate(grams.where(F.col("count") >= cutoff), words, contexts, lower, 1 / vocabulary_size)
+            if length < order:
+                lower = steps.store(lower)
+            parts += [_weights(lower, words, F.col("weight")), _weights(contexts, words[1:], F.log("backoff"))]
+        return NgramModel(order, vocabulary_size, n_words or 0, work.store(union_all(parts)))
 
 
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -97,13 +91,20 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _count_all_orders(texts: DataFrame, vocabulary: Vocabulary, order: int, work: WorkFolder) -> list[DataFrame]:
-    """For each order, from single words up: every ``gram`` with its ``occurrences`` and its ``count``."""
-    seen = texts.mapInArrow(partial(_count_ngrams, vocabulary, order), "gram bigint, occurrences bigint")
+def _word_columns(length: int) -> list[str]:
+    """The columns with an n-gram's words, from the last one back."""
+    return [f"word_{back}" for back in range(length)]
+
+
+def _count_all_orders(texts: DataFrame, order: int, work: WorkFolder) -> list[DataFrame]:
+    """For each order, from single words up: every n-gram's words with its ``occurrences`` and its ``count``."""
+    words = _word_columns(order)
+    seen = texts.mapInArrow(partial(_list_ngrams, order), ", ".join(f"{word} bigint" for word in words))
+    longest = work.store(seen.groupBy(words).agg(F.count("*").alias("occurrences")))
+    counts = [longest.withColumn("count", F.col("occurrences"))]
     occurrences = F.sum("occurrences").alias("occurrences")
-    counts = [work.store(seen.groupBy("gram").agg(occurrences)).withColumn("count", F.col("occurrences"))]
     for length in range(order - 1, 0, -1):
-        suffixes = counts[0].groupBy(_suffix(length).alias("gram"))
+        suffixes = counts[0].groupBy(words[:length])
         counts.insert(0, work.store(suffixes.agg(occurrences, F.count("*").alias("count"))))
     return counts
 
@@ -113,9 +114,9 @@ def _discount(count_of_counts: list[int], cutoff: int) -> Column:
     return F.when(count < cutoff, count.cast("double")).when(count == 1, once).when(count == 2, twice).otherwise(more)
 
 
-def _contexts(grams: DataFrame) -> DataFrame:
-    """The ``total`` and ``backoff`` of each ``context`` that keeps any probability for itself."""
-    contexts = grams.groupBy("context").agg(
+def _contexts(grams: DataFrame, context: list[str]) -> DataFrame:
+    """The ``total`` and ``backoff`` of each context that keeps any probability for itself."""
+    contexts = grams.groupBy(context).agg(
         F.sum("occurrences").alias("occurrences"),
         F.sum("count").alias("total"),
         (F.sum("discount") / F.sum("count")).alias("backoff"),
@@ -124,27 +125,26 @@ def _contexts(grams: DataFrame) -> DataFrame:
 
 
 def _interpolate(
-    grams: DataFrame, length: int, contexts: DataFrame, lower: DataFrame | None, uniform: float
+    grams: DataFrame, words: list[str], contexts: DataFrame, lower: DataFrame | None, uniform: float
 ) -> DataFrame:
     """Each n-gram's ``probability`` and ``weight``, given the same table for the next ``lower`` order."""
     contexts = contexts.drop("occurrences")
     if lower is None:
         # Single words have just one context, the empty one.
-        grams = grams.join(F.broadcast(contexts), "context").withColumn("shorter", F.lit(uniform))
+        total, backoff = contexts.first() or (1, 1.0)
+        grams = grams.withColumns({"total": F.lit(total), "backoff": F.lit(backoff), "shorter": F.lit(uniform)})
     else:
-        shorter = lower.select(F.col("gram").alias("suffix"), F.col("probability").alias("shorter"))
-        grams = join_shuffled(grams, contexts, ["context"]).withColumn("suffix", _suffix(length - 1))
-        grams = join_shuffled(grams, shorter, ["suffix"])
+        shorter = lower.select(*words[:-1], F.col("probability").alias("shorter"))
+        grams = join_shuffled(join_shuffled(grams, shorter, words[:-1]), contexts, words[1:])
     own, inherited = (F.col("count") - F.col("discount")) / F.col("total"), F.col("backoff") * F.col("shorter")
     values = {"probability": own + inherited, "weight": F.log1p(own / inherited)}
-    return grams.select("gram", "occurrences", *(value.cast("float").alias(name) for name, value in values.items()))
+    return grams.select(*words, "occurrences", *(value.cast("float").alias(name) for name, value in values.items()))
 
 
-def _suffix(length: int) -> Column:
-    return F.col("gram").bitwiseAND(F.lit(suffix_mask(length)).cast("bigint"))
+def _weights(grams: DataFrame, words: list[str], weight: Column) -> DataFrame:
+    return grams.select(key_of(words).alias("gram"), "occurrences", weight.cast("float").alias("weight"))
 
 
-def _count_ngrams(vocabulary: Vocabulary, order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches, COUNTING_BYTES):
-        grams = [vocabulary.ngrams(part["text"], order)[0] for part in by_bytes([batch], SPLITTING_BYTES)]
-        yield pa.record_batch(list(np.unique(np.concatenate(grams), return_counts=True)), names=["gram", "occurrences"])
+def _list_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_bytes(batches, SPLITTING_BYTES):
+        yield pa.record_batch(list(ngram_words(batch["text"], order)[0]), names=_word_columns(order))

@@ -1,14 +1,12 @@
 """Scoring documents by joining their n-gram counts with a model table that no single machine need hold.
 
-Single words and the most frequent n-grams, which would be the hot keys of that join, are the model's *head*. It is
-bounded and goes to every task. The rest is dealt out to shards. An n-gram belongs to the shard of its shortest suffix
-outside the head, where it meets all its other suffixes. So a document sends one entry for each distinct n-gram of the
-highest order, its text never moves, and each shard answers with one sum per document.
+The most frequent words and n-grams, which would be the hot keys of that join, are the model's *head*. It is bounded and
+goes to every task. All the rest is dealt out to shards by key. A document sends one entry for each of its distinct
+n-grams outside the head, its text never moves, and each shard answers with one sum per document.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedwharf.llm.arrays import by_bytes, by_shard, distinct_within, offsets_of, runs, shard_of
 from feedwharf.llm.kneser_ney import NgramModel
-from feedwharf.llm.vocabulary import ID_BITS, SPLITTING_BYTES, START, suffix_mask
+from feedwharf.llm.ngrams import SPLITTING_BYTES, START, ngram_words, suffix_keys
 from feedwharf.session import core_count
 
 # An n-gram is in the head if it makes up one in so many words of the training text, which bounds each order's share.
@@ -46,7 +44,7 @@ def perplexities(texts: DataFrame, model: NgramModel) -> DataFrame:
     The perplexity is per predicted word, the end of the text counting as one. Without words it is null.
     """
     weight = F.rint(F.col("weight") / WEIGHT_UNIT).cast("bigint").alias("weight")
-    in_head = (F.shiftrightunsigned("gram", ID_BITS) == 0) | F.col("gram").isin(_first_contexts(model.order).tolist())
+    in_head = F.col("gram").isin(_first_contexts(model.order).tolist())
     in_head |= F.col("occurrences") >= model.n_words / HEAD_GRAMS
     head = model.table.where(in_head).select("gram", weight).toArrow()
     tail = model.table.where(~in_head).select("gram", weight)
@@ -59,7 +57,7 @@ def perplexities(texts: DataFrame, model: NgramModel) -> DataFrame:
     sums = (
         parcels.repartitionById(shards, "shard")
         .sortWithinPartitions("kind")
-        .mapInArrow(partial(_answer, model.order), "doc_id bigint, predicted bigint, weight bigint")
+        .mapInArrow(_answer, "doc_id bigint, predicted bigint, weight bigint")
         .groupBy("doc_id")
         .agg(F.sum("predicted").alias("predicted"), F.sum("weight").alias("weight"))
     )
@@ -86,14 +84,14 @@ class _Dealer:
     """Sends the model's weights and the documents' counts to the shards where they meet."""
 
     def __init__(self, model: NgramModel, head: _Weights, shards: int):
-        self._order, self._vocabulary, self._head, self._shards = model.order, model.vocabulary, head, shards
+        self._order, self._head, self._shards = model.order, head, shards
         backoffs, _ = head.look_up(_first_contexts(model.order))
         self._per_word, self._per_text = backoffs[0], backoffs[1:].sum()
 
     def deal_weights(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _by_rows(batches, SHARD_GRAMS):
             grams, weights = (column.to_numpy() for column in batch.sort_by("gram").columns)
-            yield self._parcels(WEIGHTS, self._route(grams)[1], np.zeros_like(grams), grams, weights)
+            yield self._parcels(WEIGHTS, np.zeros_like(grams), grams, weights)
 
     def deal_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, DEALING_BYTES):
@@ -106,30 +104,17 @@ class _Dealer:
     def _count(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """Per document its id, predicted words and sum over the head; then the arguments of ``_parcels``."""
         doc_ids = batch["doc_id"].to_numpy()
-        grams, offsets = self._vocabulary.ngrams(batch["text"], self._order)
+        words, offsets = ngram_words(batch["text"], self._order)
         predicted = np.diff(offsets)
-        grams, offsets, counts = distinct_within(grams, offsets)
-        weights, keys = self._route(grams)
+        grams, offsets, counts = distinct_within(suffix_keys(words).T.ravel(), offsets * self._order)
+        weights, lacking = self._head.look_up(grams)
         sums = np.diff(offsets_of(weights * counts)[offsets]) + predicted * self._per_word + self._per_text
-        sent = np.flatnonzero(keys)
+        sent = np.flatnonzero(lacking)
         owners = np.repeat(doc_ids, np.diff(np.searchsorted(sent, offsets)))
-        return doc_ids, predicted, sums, keys[sent], owners, grams[sent], counts[sent]
-
-    def _route(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each n-gram, the weight of its suffixes in the head, and its shortest other suffix, or 0 without one."""
-        totals, keys = np.zeros_like(grams), np.zeros_like(grams)
-        for length in range(self._order, 0, -1):
-            suffixes = grams & suffix_mask(length)
-            weights, lacking = self._head.look_up(suffixes)
-            totals += weights
-            # The head has all single words, so no n-gram of the model ends in a word that it lacks.
-            keys = np.where(lacking, suffixes if length > 1 else 0, keys)
-        return totals, keys
-
-    def _parcels(
-        self, kind: int, keys: np.ndarray, owners: np.ndarray, grams: np.ndarray, amounts: np.ndarray
-    ) -> pa.RecordBatch:
-        order, shards, offsets = by_shard(shard_of(keys, self._shards))
+        return doc_ids, predicted, sums, owners, grams[sent], counts[sent]
+
+    def _parcels(self, kind: int, owners: np.ndarray, grams: np.ndarray, amounts: np.ndarray) -> pa.RecordBatch:
+        order, shards, offsets = by_shard(shard_of(grams, self._shards))
         contents = []
         for start, stop in zip(offsets[:-1], offsets[1:]):
             entries = order[start:stop]
@@ -140,10 +125,23 @@ class _Dealer:
 
 def _first_contexts(order: int) -> np.ndarray:
     """The contexts of a text's first word, from the empty one up. They are no n-grams of any text."""
-    return offsets_of([START << back * ID_BITS for back in range(order - 1)])
+    return np.append(0, suffix_keys(np.full((order - 1, 1), START, np.int64)))
+
+
+def _by_rows(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have ``limit`` rows, so that each shard's parcel is worth its wrapping."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= limit:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.concat_batches(held)
 
 
-def _answer(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One shard's side of the join. Its weights arrive first."""
     received, shard = [np.empty((2, 0), np.int64)], None
     for parcel in (parcel for batch in batches for parcel in batch.to_struct_array()):
@@ -156,7 +154,7 @@ def _answer(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         else:
             if shard is None:
                 shard, received = _Weights(*np.concatenate(received, axis=1)), []
-            weights = sum(shard.look_up(grams & suffix_mask(length))[0] for length in range(2, order + 1))
+            weights, _ = shard.look_up(grams)
             sums = np.diff(offsets_of(weights * amounts)[offsets_of(sizes)])
             yield pa.record_batch({"doc_id": doc_ids, "predicted": np.zeros_like(sums), "weight": sums})
 

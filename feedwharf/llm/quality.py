@@ -12,8 +12,8 @@ from feedwharf.errors import ConfigurationError
 from feedwharf.llm.arrays import by_bytes
 from feedwharf.llm.frames import one_row_per_id, workspace
 from feedwharf.llm.kneser_ney import train_model
+from feedwharf.llm.ngrams import SPLITTING_BYTES
 from feedwharf.llm.perplexity import perplexities
-from feedwharf.llm.vocabulary import SPLITTING_BYTES
 from feedwharf.llm.words import shingle_sets
 from feedwharf.operators.joins import join_lookup, join_shuffled
 from feedwharf.scratch import materialize
@@ -24,7 +24,7 @@ LOG_STEP = 0.001
 # The least ratio assumed between the two quantiles, which a large family of near copies could otherwise both fill.
 LEAST_SPREAD = 1.25
 
-# Repeats are counted in runs of so many words as written. To the model, all rare words of one shape look alike.
+# Repeats are counted in runs of so many words as written.
 RUN_WORDS = 3
 
 

@@ -4,26 +4,25 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
 
 from feedwharf.llm import perplexity
 from feedwharf.llm.frames import texts_of, workspace
 from feedwharf.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate_discounts, train_model
 from feedwharf.llm.quality import judge_quality, limit_by_language
-from feedwharf.llm.vocabulary import END, FIRST_WORD, START
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of, values_of
 
 SCHEMA = "doc_id bigint, text string, lang string"
+START, END, UNSEEN = "the start", "the end", "an unseen word"
 
 
 class TextbookModel:
     """Interpolated modified Kneser-Ney by recursion over dictionaries."""
 
-    def __init__(self, texts, vocabulary, order, min_count):
-        self.vocabulary, self.order = vocabulary, order
+    def __init__(self, texts, order, min_count):
+        self.vocabulary, self.order = {END, UNSEEN, *(word for text in texts for word in text.split())}, order
         counts = Counter(gram for text in texts for gram in self.grams(text))
         self.followers = defaultdict(dict)
         for length in range(order, 0, -1):
@@ -34,8 +33,8 @@ class TextbookModel:
             counts = Counter(gram[1:] for gram in counts)
 
     def grams(self, text):
-        ids = [START] * (self.order - 1) + self.vocabulary.ngrams(pa.array([text]), 1)[0].tolist()
-        return [tuple(ids[at : at + self.order]) for at in range(len(ids) - self.order + 1)]
+        words = [*[START] * (self.order - 1), *text.split(), END] if text else []
+        return [tuple(words[at : at + self.order]) for at in range(len(words) - self.order + 1)]
 
     def probability(self, gram):
         if not gram:
@@ -51,7 +50,7 @@ class TextbookModel:
         return math.exp(-sum(logs) / len(logs))
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(1, 1), (3, 2), (4, 1)])
+@pytest.mark.parametrize(("order", "min_count"), [(1, 1), (3, 1), (3, 2), (4, 1)])
 def test_sharded_scores_equal_the_formula(spark, monkeypatch, order, min_count):
     monkeypatch.setattr(perplexity, "HEAD_GRAMS", 300)
     monkeypatch.setattr(perplexity, "DEALING_BYTES", 500)
@@ -61,17 +60,29 @@ def test_sharded_scores_equal_the_formula(spark, monkeypatch, order, min_count):
     texts |= {-1: "", -2: "ta", -3: "NEVER!! seen### before", -4: "ta ri " * 300}
 
     with workspace(spark, "test") as work:
-        model = train_model(documents(spark, trusted), work, order, vocabulary_size=60, min_count=min_count)
+        model = train_model(documents(spark, trusted), work, order, min_count=min_count)
         found = rows_of(perplexity.perplexities(texts_of(documents(spark, texts)), model))
-    textbook = TextbookModel(trusted.values(), model.vocabulary, order, min_count)
-    assert 30 < len(model.vocabulary) + END - FIRST_WORD <= 60
+    textbook = TextbookModel(trusted.values(), order, min_count)
+    assert model.vocabulary_size == len(textbook.vocabulary)
     assert {doc_id: n_words for doc_id, n_words, _ in found} == {n: len(text.split()) for n, text in texts.items()}
     expected = {doc_id: textbook.perplexity(text) for doc_id, text in texts.items() if text}
     assert {doc_id: value for doc_id, _, value in found if value is not None} == pytest.approx(expected, rel=1e-5)
 
     context = textbook.grams(texts[-4])[5][:-1]
-    ids = range(END, END + len(model.vocabulary))
-    assert sum(textbook.probability((*context, word)) for word in ids) == pytest.approx(1)
+    assert sum(textbook.probability((*context, word)) for word in textbook.vocabulary) == pytest.approx(1)
+
+
+def test_every_trusted_word_and_ngram_keeps_its_own_count(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "HEAD_GRAMS", 300)
+    words = [f"w{n}" for n in range(70_000)]
+    trusted = {1: " ".join(words), 2: " ".join(reversed(words)), 3: "said only once"}
+    texts = {1: "w5 w6 w7", 2: "w5 w60000 w7", 3: "x5 x6 x7", 4: "said only once"}
+    with workspace(spark, "test") as work:
+        model = train_model(documents(spark, trusted), work)
+        found = dict(rows_of(perplexity.perplexities(texts_of(documents(spark, texts)), model).drop("n_words")))
+    assert found[1] < found[2] < found[3]
+    textbook = TextbookModel(trusted.values(), 3, 1)
+    assert found == pytest.approx({doc_id: textbook.perplexity(text) for doc_id, text in texts.items()}, rel=1e-5)
 
 
 def test_discounts_follow_the_counts_of_counts():
