@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
@@ -16,7 +16,7 @@ from feedwharf.llm.ngrams import SPLITTING_BYTES
 from feedwharf.llm.perplexity import perplexities
 from feedwharf.llm.words import shingle_sets
 from feedwharf.operators.joins import join_lookup, join_shuffled
-from feedwharf.scratch import materialize
+from feedwharf.scratch import WorkFolder, materialize
 
 # Quantiles are exact up to one step of this size in the logarithm of the perplexity.
 LOG_STEP = 0.001
@@ -24,6 +24,9 @@ LOG_STEP = 0.001
 # The least ratio assumed between the two quantiles, which a large family of near copies could otherwise both fill.
 LEAST_SPREAD = 1.25
 
+# A language needs so many different held-out scores, lest one odd text set both of its quantiles.
+FEWEST_HELD_OUT = 4
+
 # Repeats are counted in runs of so many words as written.
 RUN_WORDS = 3
 
@@ -38,9 +41,11 @@ def judge_quality(
 ) -> DataFrame:
     """Score documents (``doc_id``, ``text``, ``lang``) with a Kneser-Ney model of all ``text`` in ``trusted``.
 
-    Documents that are trusted themselves score far better than their like, so the lower of the ``quantiles`` should
-    lie above their share of the corpus. One fluent line said over and over has the perplexity of that line, so a text
-    is also rejected if more than ``max_repeated`` of its runs of three words repeat an earlier one. 1 turns that off.
+    Each language's limit comes from held-out trusted text, so junk cannot raise it however much there is: a second
+    model learns half of the trusted texts and scores the other half. A trusted text's language is its own ``lang``, or
+    without that column that of the documents with the same text. One fluent line said over and over has the perplexity
+    of that line, so a text is also rejected if more than ``max_repeated`` of its runs of three words repeat an earlier
+    one. 1 turns that off.
 
     Returns ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``repeated_share``, ``max_perplexity`` and ``kept``; see
     ``limit_by_language`` for the limit. A null text, or one without words, has neither score and is not kept. Without
@@ -51,7 +56,9 @@ def judge_quality(
         raise ConfigurationError("The share of repeats must be between 0 and 1")
     docs = one_row_per_id(docs, "doc_id", "text", "lang").withColumn("text", F.coalesce("text", F.lit("")))
     with workspace(docs.sparkSession, "quality") as work:
-        scores = perplexities(docs, train_model(trusted, work, order))
+        held_out = _score_held_out(trusted, order, work)
+        scores = _score(docs, trusted, order, work)
+        docs = docs.withColumn("fingerprint", F.xxhash64("text"))
         counted = docs.mapInArrow(_count_distinct_runs, docs.drop("text").schema.toDDL() + ", distinct_runs bigint")
         all_runs = F.when(F.col("n_words") > 0, F.greatest(F.col("n_words") - RUN_WORDS + 1, F.lit(1)))
         scores = work.store(
@@ -59,31 +66,78 @@ def judge_quality(
             .withColumn("repeated_share", (all_runs - F.col("distinct_runs")) / all_runs)
             .drop("distinct_runs")
         )
+        lang = ["lang"] if "lang" in trusted.columns else []
+        known = work.store(trusted.select(F.xxhash64("text").alias("fingerprint"), *lang))
+        languages = (known if lang else scores).select("fingerprint", "lang").distinct()
+        held_out = join_shuffled(held_out, languages, ["fingerprint"])
+        known = known.select("fingerprint", F.lit(True).alias("trained_on")).distinct()
+        scores = work.store(join_lookup(scores, known, ["fingerprint"], "left").drop("fingerprint"))
+        verdicts = limit_by_language(scores, quantiles, margin, held_out, F.col("trained_on").isNull())
         kept = F.col("kept") & (F.col("repeated_share") <= max_repeated)
-        return materialize(limit_by_language(scores, quantiles, margin).withColumn("kept", kept))
+        return materialize(verdicts.withColumn("kept", kept).drop("trained_on"))
 
 
-def limit_by_language(scores: DataFrame, quantiles: tuple[float, float], margin: float) -> DataFrame:
+def limit_by_language(
+    scores: DataFrame,
+    quantiles: tuple[float, float],
+    margin: float,
+    held_out: DataFrame | None = None,
+    is_unseen: Column | None = None,
+) -> DataFrame:
     """Add the ``max_perplexity`` of each row's ``lang``, and ``kept``: whether its ``perplexity`` is not above that.
 
-    With the two ``quantiles`` low and high of all of a language's rows, the limit is ``high * (high / low) ** margin``.
-    A margin of 0 cuts at the upper quantile and so always rejects a fixed share. A wider one rejects only outliers,
-    and leaves a clean corpus whole. Ties, such as copies, count once and share their verdict. Rows without a language
-    form one more language.
+    With the two ``quantiles`` low and high of a language, the limit is ``high * (high / low) ** margin``. A margin of 0
+    cuts at the upper quantile. A wider one rejects only outliers, and leaves a clean corpus whole. Ties, such as
+    copies, count once and share their verdict. Rows without a language form one more language.
+
+    The quantiles are those of ``held_out``, the ``lang`` and ``perplexity`` of clean texts, or without it those of
+    ``scores``. A language with too few held-out texts falls back on its own rows that the model has not seen, as
+    ``is_unseen`` tells, at half the quantiles, which junk reaches only as a clear majority. Without such rows it
+    has no limit.
     """
     if not 0 < quantiles[0] <= quantiles[1] <= 1 or margin < 0:
         raise ConfigurationError("Quantiles must rise within (0, 1], and the margin must not be negative")
-    scores = scores.withColumns({"language": F.struct("lang"), "step": F.ceil(F.log("perplexity") / LOG_STEP)})
-    # Every task counts its rows by step, and there are only a few thousand steps however large the corpus is.
-    low, high = (F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY step)") for share in quantiles)
-    last_step = F.floor(high + margin * F.greatest(high - low, F.lit(math.log(LEAST_SPREAD) / LOG_STEP)))
-    distinct = scores.select("language", "perplexity", "step").distinct()
-    limits = materialize(distinct.groupBy("language").agg(last_step.alias("last_step")))
+    own = scores if is_unseen is None else scores.where(is_unseen)
+    if held_out is None:
+        limits = _limits(own, quantiles, margin)
+    else:
+        limits = materialize(_limits(held_out, quantiles, margin).where(F.col("n_scores") >= FEWEST_HELD_OUT))
+        fallback = _limits(own, (quantiles[0] / 2, quantiles[1] / 2), margin)
+        limits = limits.union(join_shuffled(fallback, limits, ["language"], "left_anti"))
     verdict = {
         "max_perplexity": F.exp(F.col("last_step") * LOG_STEP),
-        "kept": F.coalesce(F.col("step") <= F.col("last_step"), F.lit(False)),
+        "kept": F.coalesce(F.col("step") <= F.col("last_step"), F.col("step").isNotNull()),
     }
-    return join_lookup(scores, limits, ["language"], "left").withColumns(verdict).drop("language", "step", "last_step")
+    limited = join_lookup(_in_steps(scores), materialize(limits.drop("n_scores")), ["language"], "left")
+    return limited.withColumns(verdict).drop("language", "step", "last_step")
+
+
+def _score(texts: DataFrame, trusted: DataFrame, order: int, work: WorkFolder) -> DataFrame:
+    """The ``perplexities`` of ``texts``, stored in ``work``. The model's far larger table is not kept."""
+    with workspace(texts.sparkSession, "model") as steps:
+        return work.store(perplexities(texts, train_model(trusted, steps, order)))
+
+
+def _score_held_out(trusted: DataFrame, order: int, work: WorkFolder) -> DataFrame:
+    """``fingerprint`` and ``perplexity`` of half of the texts under a model of the rest. Copies share a half."""
+    texts = trusted.select(F.xxhash64("text").alias("doc_id"), "text").dropna()
+    is_held_out = F.col("doc_id") % 2 == 0
+    # Copies add up under one id, which leaves their perplexity per word as it is.
+    scores = _score(texts.where(is_held_out), texts.where(~is_held_out), order, work)
+    return scores.select(F.col("doc_id").alias("fingerprint"), "perplexity")
+
+
+def _in_steps(scores: DataFrame) -> DataFrame:
+    return scores.withColumns({"language": F.struct("lang"), "step": F.ceil(F.log("perplexity") / LOG_STEP)})
+
+
+def _limits(scores: DataFrame, quantiles: tuple[float, float], margin: float) -> DataFrame:
+    """Each ``language`` with the ``last_step`` within its limit, and the ``n_scores`` that this rests on."""
+    # Every task counts its rows by step, and there are only a few thousand steps however large the corpus is.
+    low, high = (F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY step)") for share in quantiles)
+    last_step = F.floor(high + margin * F.greatest(high - low, F.lit(math.log(LEAST_SPREAD) / LOG_STEP)))
+    distinct = _in_steps(scores).select("language", "perplexity", "step").distinct()
+    return distinct.groupBy("language").agg(last_step.alias("last_step"), F.count("step").alias("n_scores"))
 
 
 def _count_distinct_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -107,6 +107,18 @@ def test_junk_goes_and_held_out_prose_stays(spark):
     assert_same_rows(found.select("doc_id", "kept"), [(row[0], row[0] >= 0) for row in clean + junk])
 
 
+def test_a_large_source_of_junk_does_not_raise_its_own_limit(spark):
+    generator = random.Random(7)
+    clean = [(n, " ".join(prose(generator, 150, lang)), lang) for n, lang in enumerate(100 * ["aa", "cc"])]
+    clean += [(n, " ".join(prose(generator, 150)), "untrusted") for n in range(200, 300)]
+    # Spam made up for the test: a third of two languages, and three quarters of another.
+    langs = 50 * ["aa", "untrusted"] + 300 * ["cc"]
+    junk = [(-n, "!! ".join(prose(generator, 40 + n)).upper(), lang) for n, lang in enumerate(langs, 1)]
+    docs = frame(spark, clean + junk, SCHEMA)
+    found = judge_quality(docs, docs.where("doc_id BETWEEN 0 AND 59").select("text"))
+    assert_same_rows(found.select("doc_id", "kept"), [(row[0], row[0] >= 0) for row in clean + junk])
+
+
 def test_a_text_that_mostly_repeats_itself_goes_whatever_its_perplexity(spark):
     generator = random.Random(6)
     line = prose(generator, 12)
