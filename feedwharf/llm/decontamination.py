@@ -31,7 +31,7 @@ class OverlapRule:
     """A document overlaps an item if ``window`` words in a row are the same, but for ``substitutions`` of them.
 
     An item shorter than the window must occur whole and unchanged. One shorter than the first mask, which has no
-    zeros, is too unspecific to be looked for.
+    zeros, is found by the hash of all its words. So an item of one common word overlaps every text with that word.
     """
 
     window: int = 13
@@ -92,9 +92,12 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Data
     with workspace(texts.sparkSession, "decontamination") as work:
         items = benchmark.select("item_id", _words().alias("words")).distinct()
         items = work.store(items.withColumn("item", F.xxhash64("item_id", "words")))
-        item_seeds = work.store(_seeds(items, "item", rule).withColumnRenamed("position", "item_position"))
+        size = F.size("words")
+        short = items.where(size.between(1, len(rule.masks[0]) - 1)).select(size).distinct().collect()
+        whole = tuple("1" * length for (length,) in sorted(short))
+        item_seeds = work.store(_seeds(items, "item", rule.masks, whole).withColumnRenamed("position", "item_position"))
 
-        doc_seeds = _seeds(texts.select("doc_id", _words().alias("words")), "doc_id", rule)
+        doc_seeds = _seeds(texts.select("doc_id", _words().alias("words")), "doc_id", (*rule.masks, *whole))
         hits = work.store(
             join_lookup(doc_seeds, item_seeds, ["seed"])
             .groupBy("doc_id", "item", (F.col("position") - F.col("item_position")).alias("shift"))
@@ -111,17 +114,18 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD_PATTERN), 0)
 
 
-def _seeds(rows: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
-    """``key``, ``position`` and ``seed`` for every mask at every position of ``words``; null where it does not fit."""
+def _seeds(rows: DataFrame, key: str, masks: tuple[str, ...], whole: tuple[str, ...] = ()) -> DataFrame:
+    """``key``, ``position`` and ``seed`` for every mask at every position of ``words``; null where it does not fit.
+
+    The further masks in ``whole`` fit only where they cover all of a row's words.
+    """
     position, size = F.col("position"), F.size("words")
+    fits = [position + len(mask) <= size for mask in masks] + [(position == 0) & (size == len(mask)) for mask in whole]
     seeds = [
-        F.when(
-            position + len(mask) <= size,
-            F.xxhash64(F.lit(number), *(F.get("words", position + offset) for offset in _ones(mask))),
-        )
-        for number, mask in enumerate(rule.masks)
+        F.when(fit, F.xxhash64(F.lit(number), *(F.get("words", position + offset) for offset in _ones(mask))))
+        for number, (mask, fit) in enumerate(zip((*masks, *whole), fits))
     ]
-    positions = F.sequence(F.lit(0), F.greatest(size - min(map(len, rule.masks)), F.lit(0)))
+    positions = F.sequence(F.lit(0), F.greatest(size - min(map(len, masks)), F.lit(0)))
     return rows.withColumn("position", F.explode(positions)).select(
         key, "position", F.explode(F.array(*seeds)).alias("seed")
     )
