@@ -23,12 +23,10 @@ from feedwharf.scratch import WorkFolder, materialize
 PAGES_AT_ONCE = 500
 
 
-def extract_main_text(
-    pages: DataFrame, min_pages: int = 4, min_share: float = 0.01, fixed_share: float = 0.8
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 4, *, fixed_share: float = 0.8) -> DataFrame:
     """The article of each page (``page_id``, ``url``, ``html``), without the site's template or any markup.
 
-    A subtree belongs to the template if it is on at least ``min_pages`` pages and ``min_share`` of its host's. Pages
+    A subtree belongs to the template if it is on at least ``min_pages`` pages of its host, however large. Pages
     with the same article count as one, so that copies stay whole. Inside an article only what is on ``fixed_share`` of
     the pages goes. What the markup itself calls a menu, advert, form or comment goes even if it does not recur.
 
@@ -37,8 +35,8 @@ def extract_main_text(
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. A page whose URL has no host
     shares a template with no other. Null and repeated ids, other columns and an empty input follow the package's rules.
     """
-    if min_pages < 2 or not 0 <= min_share <= fixed_share:
-        raise ConfigurationError("A template recurs on two pages or more, and the fixed share is the greater share")
+    if min_pages < 2 or fixed_share < 0:
+        raise ConfigurationError("A template recurs on two pages or more, and the fixed share is not negative")
     host = F.nullif(url_host("url"), F.lit(""))
     pages = one_row_per_id(pages, "page_id", "url", "html").withColumns(
         {"site": F.xxhash64(F.coalesce(host, F.concat(F.lit("/"), "page_id"))), "html": F.coalesce("html", F.lit(""))}
@@ -46,7 +44,7 @@ def extract_main_text(
     with workspace(pages.sparkSession, "templates") as work:
         schema = "page_id bigint, site bigint, article bigint, subtrees array<bigint>"
         outlines = work.store(pages.drop("url").mapInArrow(_hash_subtrees, schema))
-        templates = _templates(outlines, min_pages, work).where(F.col("share") >= min_share)
+        templates = _templates(outlines, min_pages, work)
         templates = work.store(templates.select("subtree", (F.col("share") >= fixed_share).alias("is_fixed")))
         deletions = materialize(
             join_lookup(outlines.select("page_id", F.explode("subtrees").alias("subtree")), templates, ["subtree"])

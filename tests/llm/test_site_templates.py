@@ -75,6 +75,13 @@ def test_counting_finds_a_template_that_the_markup_does_not_name(spark, no_broad
     assert found[24] == f"Offer number 1 {texts[1]} Thanks for reading All rights reserved"
 
 
+def test_the_box_of_a_small_section_goes_on_a_large_host(spark):
+    section = '<div class="a3">More on gardens</div><p>A line that articles share</p>'
+    pages = [("https://large.test/", f"<p>The own words of article {n}</p>{section * (n < 4)}") for n in range(600)]
+    expected = [f"The own words of article {n}" + " A line that articles share" * (n < 4) for n in range(600)]
+    assert texts_of(spark, pages) == expected
+
+
 def test_copies_and_near_copies_of_an_article_stay_whole(spark):
     body = " ".join(prose(random.Random(2), 200))
     copies = [("http://a.test", f'<div class="ad">{n}</div><div class="x"><p>short</p></div>') for n in range(9)]
