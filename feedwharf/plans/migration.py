@@ -21,11 +21,9 @@ from feedwharf.session import run_concurrently, spread_names
 from feedwharf.sources.object_store import ObjectStore
 from feedwharf.sources.parquet import partition_discovery, read_files, small_write_tasks
 from feedwharf.sources.reports import stored_report
+from feedwharf.sources.small_files import SPARK_SCHEMA_KEY
 from feedwharf.sources.target_tables import TargetTables
 
-# The entry of a Parquet footer in which Spark keeps the schema that it wrote.
-SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
-
 CHANGE_SCHEMA = "table_name string, column_name string, old_type string, new_type string, nulled_values bigint"
 
 
