@@ -99,8 +99,9 @@ def _publish(judged: DataFrame, beside: TargetTables, live: TargetTables) -> Non
     passed = F.col("check_status") == PUBLISHED
 
     def publish(name: str) -> None:
-        live.replace_partitions(name, beside.read(name).where(passed).drop("object_key", "check_status"))
+        live.replace_partitions(name, candidates[name].where(passed).drop("object_key", "check_status"))
 
     names = {name for (name,) in judged.where(passed).select("table_name").distinct().collect()}
+    candidates = beside.read_whole({name: [column.name for column in beside.columns(name)] for name in names})
     with partition_discovery(live.spark), small_write_tasks(live.spark):
         run_concurrently(live.spark, publish, [name for name in live.widest_first() if name in names])
