@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedwharf.errors import ConfigurationError
 from feedwharf.folders import WITHOUT_CHECKSUM_FILES, Folder
+from feedwharf.session import unsorted_writes
 
 # A row may hold a whole file. By default Parquet looks at the size of a page only every 100 to 10,000 rows, and a
 # reader unpacks a row group of 128 MB at once, both of which could then take gigabytes.
@@ -64,6 +65,7 @@ class WorkFolder(Folder):
         """Write rows of any size, without a shuffle, to a folder for each ``number``. Returns the folders by number."""
         path = f"{self.path}/{uuid.uuid4().hex}"
         writer = rows.withColumn("part_no", number).write.options(**WITHOUT_CHECKSUM_FILES, **FOR_LARGE_ROWS)
-        writer.partitionBy("part_no").parquet(path)
+        with unsorted_writes(rows.sparkSession):
+            writer.partitionBy("part_no").parquet(path)
         names = Folder(rows.sparkSession, path).matches("part_no=[0-9]*")
         return dict(sorted((int(name.removeprefix("part_no=")), f"{path}/{name}") for name in names))

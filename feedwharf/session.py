@@ -1,9 +1,10 @@
 """Session set-up, and the helpers that decide how work is handed to Spark."""
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,9 @@ CONCURRENT_JOBS = 12
 # How many bytes of files one task should have to open.
 TASK_BYTES = 128 << 20
 
+# How many partitions a task writes at once before it sorts the rest of its rows by partition.
+OPEN_PARTITIONS = 32
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -43,20 +47,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     """Apply SQL settings inside a block and put the earlier values back afterwards.
 
     Settings belong to the whole session, so other threads' jobs may see them change halfway. Use this only for those
-    that tolerate it, such as task sizes. Where concurrent jobs need a setting, also apply it around all of them.
+    that tolerate it, such as task sizes. A setting that several threads apply stays until the last of them is done.
     """
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    changed = [key for key in settings if earlier[key] != settings[key]]
-    for key in changed:
-        spark.conf.set(key, settings[key])
-    try:
+    with ExitStack() as held:
+        for key, value in settings.items():
+            held.enter_context(_session_setting(spark, key, value))
         yield
-    finally:
-        for key in changed:
-            if earlier[key] is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, earlier[key])
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
+    """Let a task stream its rows into a few partitions. By default it first holds all of them, to sort them.
+
+    A partitioned write must not see this end while it starts, so every one that may run beside it applies it too.
+    """
+    return session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_PARTITIONS)})
 
 
 def core_count(spark: SparkSession) -> int:
@@ -101,3 +105,25 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """``run_concurrently`` for jobs of different kinds."""
     return run_concurrently(spark, lambda job: job(), jobs)
+
+
+@contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """The session remembers a setting's own value, then those of the open blocks. Globals would travel to tasks."""
+    lock, held = vars(spark).setdefault("_feedwharf_settings", (threading.Lock(), {}))
+    with lock:
+        values = held.get(key) or [spark.conf.get(key, None)]
+        spark.conf.set(key, value)
+        held[key] = [*values, value]
+    try:
+        yield
+    finally:
+        with lock:
+            values = held.pop(key)
+            del values[-1 - values[::-1].index(value)]
+            if len(values) > 1:
+                held[key] = values
+            if values[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[-1])

@@ -16,7 +16,7 @@ from feedwharf.errors import ConfigurationError, TableReadError, TableWriteError
 from feedwharf.folders import MARK_SUCCESS, WITHOUT_CHECKSUM_FILES, Folder
 from feedwharf.functions.quoting import identifiers
 from feedwharf.operators.conform import conform
-from feedwharf.session import core_count, session_settings
+from feedwharf.session import core_count, session_settings, unsorted_writes
 from feedwharf.sources.small_files import add_partitions, mounted_folder
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 # A table that was rewritten whole lies beside its first folder, in the last complete one with such an ending.
 VERSION_ENDING = re.compile(r"\.v([0-9]+)\Z")
 
+# Each file that a task has open holds one row group in memory.
+ROW_GROUP_BYTES = 16 << 20
+
 
 class PathRead(NamedTuple):
     """The rows found under some paths, and the paths that matched nothing."""
@@ -58,6 +61,7 @@ def write_partitions(
     if files_per_partition < 0:
         raise ConfigurationError("A file limit is 0 or more")
     options = {"partitionOverwriteMode": "dynamic", **MARK_SUCCESS, **WITHOUT_CHECKSUM_FILES}
+    options["parquet.block.size"] = str(ROW_GROUP_BYTES)
     # A new table has nothing to replace, which spares moving every partition a second time.
     mode = mode if Folder(rows.sparkSession, path).exists() else "append"
     if files_per_partition:
@@ -71,7 +75,7 @@ def write_partitions(
 
     folder = many_small and files_per_partition and mounted_folder(rows.sparkSession, path, rows.schema, partition_by)
     try:
-        with small_write_tasks(rows.sparkSession):
+        with small_write_tasks(rows.sparkSession), unsorted_writes(rows.sparkSession):
             if folder:
                 add_partitions(rows, folder, partition_by, write)
             else:
