@@ -20,7 +20,7 @@ from feedwharf.functions.predicates import configured_condition
 from feedwharf.functions.quoting import identifier, identifiers, literal
 from feedwharf.operators.joins import join_lookup, join_shuffled
 from feedwharf.scratch import materialize
-from feedwharf.sources.parquet import VERSION_ENDING, partition_discovery, write_partitions
+from feedwharf.sources.parquet import VERSION_ENDING, partition_discovery, small_write_tasks, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -175,6 +175,15 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {literal(Folder(spark, folder).uri)}")
 
 
+def scan_now(rows: DataFrame) -> DataFrame:
+    """Materialize a frame that reads catalog tables with many partitions.
+
+    Spark lists a catalog table's folders only when a query on it runs. Left until later, that takes a task per folder.
+    """
+    with partition_discovery(rows.sparkSession), small_write_tasks(rows.sparkSession):
+        return materialize(rows)
+
+
 def _is_one_of(partitions: DataFrame) -> Column:
     """A condition that holds for exactly these partitions. They are a part of the catalog's own list."""
     columns = identifiers(partitions.columns)

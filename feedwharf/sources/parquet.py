@@ -89,7 +89,7 @@ def write_version(rows: DataFrame, path: str, partition_by: Sequence[str], files
     spark = rows.sparkSession
     if Folder(spark, path).exists():
         path = f"{path}.v{max(_versions(spark, path, ''), default=0) + 1}"
-    write_partitions(rows, path, partition_by, mode="append", files_per_partition=files_per_partition)
+    write_partitions(rows, path, partition_by, mode="append", files_per_partition=files_per_partition, many_small=True)
 
 
 def current_version(spark: SparkSession, path: str) -> str:

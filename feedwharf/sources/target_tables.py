@@ -24,7 +24,7 @@ from feedwharf.run import Run
 from feedwharf.scratch import materialize
 from feedwharf.session import run_concurrently
 from feedwharf.sources import object_store, small_files
-from feedwharf.sources.catalog import CatalogTable, create_database
+from feedwharf.sources.catalog import CatalogTable, create_database, scan_now
 from feedwharf.sources.parquet import (
     current_version,
     partition_discovery,
@@ -190,7 +190,7 @@ class TargetTables:
             tables = run_concurrently(self.spark, flattened, names)
         if not tables:
             return self.spark.createDataFrame([], ", ".join(f"{name} string" for name in ("table_name", *columns)))
-        return union_all(tables)
+        return scan_now(union_all(tables)) if database else union_all(tables)
 
     def totals(self, *columns: str) -> DataFrame:
         """``row_count`` and ``text_length``, a cheap fingerprint of the values, per table and shared columns."""

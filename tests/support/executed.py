@@ -1,5 +1,6 @@
 """Looking at all that Spark ran for a job, not only at the plan of its result."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -23,3 +24,18 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
             break
         plans.insert(0, execution.physicalPlanDescription())
     assert plans
+
+
+@contextmanager
+def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of tasks of every stage of its jobs."""
+    context, group, widths = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield widths
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    widths.extend(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
