@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedwharf.functions import keys
 from feedwharf.operators.setops import union_all
 from feedwharf.run import Run
-from feedwharf.sources.catalog import CatalogTable
+from feedwharf.sources.catalog import CatalogTable, scan_now
 from feedwharf.sources.target_tables import TargetTables
 
 
@@ -23,7 +23,7 @@ def catalog_partitions(spark: SparkSession, tables: Sequence[CatalogTable]) -> D
     if not tables:
         return spark.createDataFrame([], "table_name string, source string, column_count int, row_count bigint")
     rows = union_all([sources(table) for table in tables])
-    return rows.groupBy("table_name", "source", "column_count").agg(F.count("*").alias("row_count"))
+    return scan_now(rows.groupBy("table_name", "source", "column_count").agg(F.count("*").alias("row_count")))
 
 
 def freshness(tables: TargetTables, run: Run) -> DataFrame:
