@@ -62,6 +62,16 @@ def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
     _run_to_end(expand_rows(rows, act, rows.columns, "done boolean"))
 
 
+def for_each_task(rows: DataFrame, action: Callable[[Iterator[tuple]], None]) -> None:
+    """``for_each_row`` for an ``action`` that takes the stream of all rows of a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
+        yield from ()
+
+    _run_to_end(rows.mapInArrow(run, "done boolean"))
+
+
 def scan_groups(
     rows: DataFrame, order: Sequence[str], scan: Callable[[str, Iterator[tuple]], Iterable[tuple]], outputs: str
 ) -> DataFrame:

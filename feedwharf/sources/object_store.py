@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import islice
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 
@@ -21,13 +22,17 @@ from pyspark.sql import functions as F
 
 from feedwharf.errors import FileReadError
 from feedwharf.folders import Folder
-from feedwharf.operators.expand import for_each_row
+from feedwharf.operators.expand import for_each_task
 from feedwharf.operators.joins import join_unique
 from feedwharf.scratch import materialize
+from feedwharf.session import session_settings
 
 CHUNK_BYTES = 1 << 20
 LONGEST_NAME_BYTES = 255
 
+# A row's content reaches Python in parts, and in batches, of about this size.
+PART_BYTES = 4 << 20
+
 # File systems that show a file before it is complete, and that have real folders with rules for names.
 FOLDER_SCHEMES = ("file", "hdfs", "viewfs")
 
@@ -144,10 +149,23 @@ def chunks_of(stream: BinaryIO) -> Iterator[bytes]:
 
 
 def write_objects(objects: DataFrame, root: str) -> None:
-    """Store each row's ``content``, text or bytes, as a file at its ``object_key``."""
+    """Store each row's ``content``, text or bytes, as a file at its ``object_key``. Python never holds a whole one."""
     store = ObjectStore(objects.sparkSession, root)
+
+    def write(parts: Iterator[tuple]) -> None:
+        for key, further, first in parts:
+            with store.create(key) as target:
+                target.write(first or b"")
+                for _, _, part in islice(parts, further):
+                    target.write(part)
+
+    # Nothing is shuffled, so the parts of a row follow one another in order.
+    last = F.greatest(F.floor((F.octet_length("content") - 1) / PART_BYTES), F.lit(0)).cast("int")
     payloads = objects.select("object_key", F.col("content").cast("binary"))
-    for_each_row(payloads, lambda key, content: store.copy_from(io.BytesIO(content), key))
+    numbered = payloads.withColumn("number", F.explode(F.sequence(F.lit(0), last)))
+    content = F.substr("content", F.col("number") * PART_BYTES + 1, F.lit(PART_BYTES))
+    with session_settings(objects.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(PART_BYTES)}):
+        for_each_task(numbered.select("object_key", last.alias("further"), content.alias("part")), write)
 
 
 def with_path_keys(objects: DataFrame) -> DataFrame:
