@@ -6,7 +6,7 @@ from feedwharf.queries.registry import queries_by_name
 from tests.support.executed import executed_plans
 
 
-@pytest.mark.parametrize("name", ["catalog_read_by_keys"])
+@pytest.mark.parametrize("name", ["catalog_read_by_keys", "catalog_read_predicate"])
 def test_a_catalog_table_is_written_without_a_sort(spark, sample_dir, name):
     with executed_plans(spark) as plans:
         queries_by_name()[name](spark, sample_dir)
