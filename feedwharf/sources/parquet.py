@@ -4,6 +4,7 @@ import logging
 import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -17,7 +18,7 @@ from feedwharf.folders import MARK_SUCCESS, WITHOUT_CHECKSUM_FILES, Folder
 from feedwharf.functions.quoting import identifiers
 from feedwharf.operators.conform import conform
 from feedwharf.session import core_count, session_settings, unsorted_writes
-from feedwharf.sources.small_files import add_partitions, mounted_folder
+from feedwharf.sources.small_files import mounted_folder, put_partitions
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,7 @@ def write_partitions(
     rebalance: bool = False,
     gathered: bool = False,
     many_small: bool = False,
+    replaced: str | None = None,
 ) -> None:
     """Replace the partitions that occur in ``rows``, or with the mode ``append`` add to them. Others stay untouched.
 
@@ -52,7 +54,9 @@ def write_partitions(
     one. With 0 there is no limit and no shuffle: each task writes a file to each partition that it meets. If the
     partitions are many and mixed in the input, ``rebalance`` gathers them first, splitting large ones. With
     ``gathered`` the caller promises that each partition lies in one task already, so that no limit needs a shuffle.
-    ``many_small`` says that making the files is most of the work, so under a limit ``add_partitions`` writes new ones.
+    ``many_small`` says that making the files is most of the work, so under a limit and on mounted storage
+    ``put_partitions`` writes them. It keeps the partitions that it replaces in the folder ``replaced``, which must be
+    on the same storage and is ``<path>.replaced`` by default.
     """
     if mode not in ("overwrite", "append"):
         raise ConfigurationError(f"The mode is 'overwrite' or 'append', not {mode!r}")
@@ -69,17 +73,16 @@ def write_partitions(
         options["maxRecordsPerFile"] = "0"
     elif rebalance:
         rows = rows.hint("rebalance", *partition_by)
-
-    def write(part: DataFrame) -> None:
-        part.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
-
-    folder = many_small and files_per_partition and mounted_folder(rows.sparkSession, path, rows.schema, partition_by)
+    mounted = partial(mounted_folder, rows.sparkSession, schema=rows.schema, partition_by=partition_by)
+    folder = many_small and files_per_partition and mounted(path)
     try:
         with small_write_tasks(rows.sparkSession), unsorted_writes(rows.sparkSession):
-            if folder:
-                add_partitions(rows, folder, partition_by, write)
+            if folder and mode == "append":
+                put_partitions(rows, folder, partition_by, None)
+            elif folder and (kept := mounted(replaced or f"file:{folder}.replaced")):
+                put_partitions(rows, folder, partition_by, kept)
             else:
-                write(rows)
+                rows.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
     except (PySparkException, Py4JJavaError, OSError) as error:
         raise TableWriteError(f"Cannot write the table at {path}") from error
 

@@ -120,7 +120,7 @@ class TargetTables:
         spec = self.specs[name]
         if spec.partition_by:
             how = {"files_per_partition": spec.files_per_partition, "gathered": gathered, "many_small": True}
-            write_partitions(rows, self.path(name), spec.partition_by, **how)
+            write_partitions(rows, self.path(name), spec.partition_by, replaced=f"{self.folder}.replaced/{name}", **how)
         else:
             self.rewrite(name, rows)
         log.info("Wrote %s in %s", name, self.folder)
