@@ -14,39 +14,60 @@ Both are 0 for an n-gram that was never seen. So scoring is a join of n-gram cou
 over any number of shards.
 
 Every word of the training text is known. An unseen word is as likely as one word with a count of 0.
+
+Training shuffles each order twice: by context, to count the n-grams and their totals, and then by suffix, to meet the
+probabilities of the next lower order. An n-gram whose context or suffix is among the most frequent goes by its own key
+instead, and the few figures of those contexts and suffixes go to every task.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
-from feedwharf.llm.arrays import by_bytes
+from feedwharf.llm.arrays import by_bytes, runs
 from feedwharf.llm.frames import workspace
-from feedwharf.llm.ngrams import MAX_ORDER, SPLITTING_BYTES, key_of, ngram_words
-from feedwharf.operators.joins import join_shuffled
+from feedwharf.llm.ngrams import MAX_ORDER, SPLITTING_BYTES, first_contexts, key_of, ngram_words, suffix_keys
+from feedwharf.llm.parcels import PARCEL_SCHEMA, Batches, Wave, for_storage, opened, plan_waves, wrapped
 from feedwharf.operators.setops import union_all
 from feedwharf.scratch import WorkFolder
 
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Weights are whole multiples of this, so that sums do not depend on the order in which shards answer.
+WEIGHT_UNIT = 2.0**-20
+
+# The n-grams of so many contexts and suffixes are spread over all shards. This only evens out the tasks.
+FREQUENT_GRAMS = 4096
+
+# Bytes of text whose n-grams are dealt out together.
+COUNTING_BYTES = 2 << 20
+
+# What meets in a shard: the probabilities of suffixes, and the n-grams that end in them.
+SHORTER, LONGER = range(2)
+
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``table`` has ``gram``, its ``occurrences`` in the ``n_words`` of training text, and a ``weight``.
+    """``table`` has parcels of at most ``n_weights`` entries in all.
 
-    ``vocabulary_size`` counts that text's different words, the end of a text, and one unseen word.
+    Their first arrays are n-grams' keys, their occurrences in the ``n_words`` of training text, and their weights in
+    ``WEIGHT_UNIT``. ``vocabulary_size`` counts that text's different words, the end of a text, and one unseen word.
     """
 
     order: int
     vocabulary_size: int
     n_words: int
+    n_weights: int
     table: DataFrame
 
     @property
@@ -59,27 +80,31 @@ def train_model(trusted: DataFrame, work: WorkFolder, order: int = 3, min_count:
     """Train on the ``text`` of all rows. The model's table lies in ``work``.
 
     All n-grams are kept, unless ``min_count`` is raised: those of the highest order that occur fewer times then give
-    their whole count to the backoff. Without any text the model is uniform. A frequent word has a row for each of its
-    different neighbours; those are summed within tasks first, and Spark's adaptive skew join splits them when joining.
+    their whole count to the backoff. Without any text the model is uniform.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ConfigurationError(f"The order of the model must be between 1 and {MAX_ORDER}")
-    texts = trusted.select("text").dropna()
-    with workspace(texts.sparkSession, "training") as steps:
-        parts, lower = [], None
-        for length, counts in enumerate(_count_all_orders(texts, order, steps), 1):
-            rarest = [F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)]
-            n_grams, n_words, *count_of_counts = counts.agg(F.count("*"), F.sum("occurrences"), *rarest).first()
-            if length == 1:
-                vocabulary_size = n_grams + 1
-            words, cutoff = _word_columns(length), min_count if length == order else 1
-            grams = counts.withColumn("discount", _discount(count_of_counts, cutoff))
-            contexts = steps.store(_contexts(grams, words[1:]))
-            lower = _interpolate(grams.where(F.col("count") >= cutoff), words, contexts, lower, 1 / vocabulary_size)
+    spark, texts = trusted.sparkSession, trusted.select("text").dropna()
+    with workspace(spark, "training") as steps:
+        n_words, frequent = _frequent_grams(texts, order)
+        orders, source, n_grams = [], texts, n_words
+        for length in range(order, 0, -1):
+            source = _count(source, n_grams, length, frequent, steps)
+            smoothing = _Smoothing(source, frequent, min_count if length == order else 1)
+            orders.insert(0, (source, smoothing))
+            n_grams = smoothing.n_grams
+
+        vocabulary_size = n_grams + 1
+        parts, lower, frequent_lower = [], None, _Probabilities(np.zeros(1, np.int64), np.array([1 / vocabulary_size]))
+        for length, (counts, smoothing) in enumerate(orders, 1):
+            lower = _interpolate(counts, smoothing, lower, frequent_lower, length < order, work)
             if length < order:
-                lower = steps.store(lower)
-            parts += [_weights(lower, words, F.col("weight")), _weights(contexts, words[1:], F.log("backoff"))]
-        return NgramModel(order, vocabulary_size, n_words or 0, work.store(union_all(parts)))
+                found = lower.mapInArrow(partial(_pick_frequent, frequent), "gram bigint, probability double")
+                frequent_lower = _Probabilities(*(column.to_numpy() for column in found.toArrow().columns))
+            backoffs = counts.mapInArrow(smoothing.rare_backoffs, PARCEL_SCHEMA)
+            parts += [lower, work.store(backoffs.union(spark.createDataFrame(smoothing.frequent_backoffs())))]
+        n_weights = sum(smoothing.n_grams for _, smoothing in orders + orders[:-1]) + order
+        return NgramModel(order, vocabulary_size, n_words, n_weights, union_all(parts))
 
 
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -91,60 +116,216 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _word_columns(length: int) -> list[str]:
-    """The columns with an n-gram's words, from the last one back."""
-    return [f"word_{back}" for back in range(length)]
+class _Grams(NamedTuple):
+    """Some n-grams of one order, with their words as ``ngram_words`` gives them."""
+
+    words: np.ndarray
+    occurrences: np.ndarray
+    counts: np.ndarray
+
+    def at(self, places: np.ndarray) -> "_Grams":
+        return _Grams(*(values.take(places, axis=-1) for values in self))
+
+    def summed(self) -> "_Grams":
+        keys = key_of(self.words)
+        order = np.argsort(keys)
+        firsts = runs(keys[order])[1][:-1]
+        sums = (np.add.reduceat(values[order], firsts) for values in (self.occurrences, self.counts))
+        return _Grams(self.words.take(order[firsts], axis=-1), *sums)
+
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        """For a parcel, which holds the hash of each word once."""
+        return *pd.factorize(self.words.ravel()), self.occurrences, self.counts
+
+
+class _Probabilities(NamedTuple):
+    grams: np.ndarray
+    values: np.ndarray
+
+
+class _Contexts(NamedTuple):
+    grams: np.ndarray
+    occurrences: np.ndarray
+    totals: np.ndarray
+    backoffs: np.ndarray
+
+    def weights(self, wanted: np.ndarray | bool) -> pa.RecordBatch:
+        """A parcel of the model, of the ``wanted`` contexts that keep any probability for themselves."""
+        kept = wanted & (self.backoffs < 1)
+        return for_storage(self.grams[kept], self.occurrences[kept], _in_units(np.log(self.backoffs[kept])))
+
+
+class _Smoothing:
+    """What tasks need to know about one order beyond their own shard: the discounts, and the frequent contexts."""
+
+    def __init__(self, counts: DataFrame, frequent: pd.Index, cutoff: int):
+        self.frequent, self._cutoff = frequent, cutoff
+        sums = ["n_grams", "occurrences", "total"]
+        tallies = counts.mapInArrow(self._tally, ", ".join(f"{name} bigint" for name in ("place", "count", *sums)))
+        tallies = tallies.groupBy("place", "count").agg(*(F.sum(name).alias(name) for name in sums)).toArrow()
+        places, capped, n_grams, occurrences, totals = (column.to_numpy() for column in tallies.columns)
+
+        self.n_grams = int(n_grams.sum())
+        self._discounts = np.array(estimate_discounts(*(int(n_grams[capped == count].sum()) for count in (1, 2, 3, 4))))
+        occurrences, totals, set_aside = (
+            np.bincount(places + 1, values, len(frequent) + 1)[1:]
+            for values in (occurrences, totals, n_grams * self._discount(capped))
+        )
+        backoffs = np.divide(set_aside, totals, out=np.ones(len(frequent)), where=totals > 0)
+        self._frequent_contexts = _Contexts(frequent.to_numpy(), occurrences.astype(np.int64), totals, backoffs)
+
+    def frequent_backoffs(self) -> pa.Table:
+        return pa.table(self._frequent_contexts.weights(True))
+
+    def rare_backoffs(self, batches: Batches) -> Batches:
+        for grams in _opened_grams(batches):
+            contexts, _ = self._contexts(grams)
+            yield contexts.weights(self.frequent.get_indexer(contexts.grams) < 0)
+
+    def deal_by_suffix(self, wave: Wave, batches: Batches) -> Batches:
+        """Send each n-gram with the probability that it has by its own count, and the backoff of its context."""
+        for grams in _opened_grams(batches):
+            contexts, sizes = self._contexts(grams)
+            own = (grams.counts - self._discount(grams.counts)) / np.repeat(contexts.totals, sizes)
+            keys, suffixes, kept = key_of(grams.words), key_of(grams.words[:-1]), grams.counts >= self._cutoff
+            sent = keys, grams.occurrences, suffixes, own, np.repeat(contexts.backoffs, sizes)
+            yield _dealt(wave, _spread(suffixes, keys, self.frequent), kept, sent, LONGER)
+
+    def _tally(self, batches: Batches) -> Batches:
+        """Sums by the context's place among the frequent ones, or -1, and by the count as far as it matters."""
+        for grams in _opened_grams(batches):
+            places, capped = self.frequent.get_indexer(key_of(grams.words[1:])), max(self._cutoff, 5)
+            rows = pd.DataFrame({"n_grams": 1, "occurrences": grams.occurrences, "total": grams.counts})
+            sums = rows.groupby([places, np.minimum(grams.counts, capped)]).sum().reset_index(names=["place", "count"])
+            yield pa.RecordBatch.from_pandas(sums)
+
+    def _discount(self, counts: np.ndarray) -> np.ndarray:
+        return np.where(counts < self._cutoff, counts, self._discounts[np.minimum(counts, 3) - 1])
+
+    def _contexts(self, grams: _Grams) -> tuple[_Contexts, np.ndarray]:
+        """The contexts of one shard's counted n-grams, and how many of those in a row have each."""
+        keys, offsets = runs(key_of(grams.words[1:]))
+        amounts = grams.occurrences, grams.counts, self._discount(grams.counts)
+        occurrences, totals, set_aside = (np.add.reduceat(values, offsets[:-1]) for values in amounts)
+        here, places = (keys, occurrences, totals, set_aside / totals), self.frequent.get_indexer(keys)
+        whole = (np.where(places < 0, own, shared[places]) for own, shared in zip(here, self._frequent_contexts))
+        return _Contexts(*whole), np.diff(offsets)
+
+
+def _frequent_grams(texts: DataFrame, order: int) -> tuple[int, pd.Index]:
+    """The number of words to predict, which is how often the empty n-gram occurs, and the keys to spread."""
+    most = FREQUENT_GRAMS
+
+    def frequent_in_batch(batches: Batches) -> Batches:
+        for grams in _grams_in_texts(order, batches):
+            keys, counts = np.unique(suffix_keys(grams.words[:-1]), return_counts=True)
+            kept = counts * most >= len(grams.counts)
+            yield pa.record_batch({"gram": np.append(keys[kept], 0), "n": np.append(counts[kept], len(grams.counts))})
+
+    sums = texts.mapInArrow(frequent_in_batch, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = dict(sums.orderBy(F.desc("n"), "gram").limit(most).collect())
+    return found.get(0, 0), pd.Index(sorted({*found, *first_contexts(order).tolist()}), np.int64)
+
+
+def _count(source: DataFrame, n_entries: int, length: int, frequent: pd.Index, work: WorkFolder) -> DataFrame:
+    """The n-grams of one ``length`` in texts, or at the end of the next longer ones, as a parcel for each shard."""
+    read = partial(_grams_in_texts, length) if "text" in source.columns else _suffixes
+
+    def deal(wave: Wave, batches: Batches) -> Batches:
+        for grams in read(batches):
+            keys = _spread(key_of(grams.words[1:]), key_of(grams.words), frequent)
+            yield wrapped((shard, grams.at(places).summed().arrays()) for shard, places in wave.deal(keys))
+
+    def add_up(batches: Batches) -> Batches:
+        if received := [np.concatenate(values, axis=-1) for values in zip(*_opened_grams(batches))]:
+            grams = _Grams(*received).summed()
+            yield for_storage(*grams.at(np.argsort(key_of(grams.words[1:]))).arrays())
+
+    waves = plan_waves(source.sparkSession, n_entries)
+    dealt = (source.mapInArrow(partial(deal, wave), PARCEL_SCHEMA) for wave in waves)
+    return work.store(*(wave.deliver(parcels, add_up, PARCEL_SCHEMA) for wave, parcels in zip(waves, dealt)))
+
 
+def _interpolate(
+    counts: DataFrame,
+    smoothing: _Smoothing,
+    lower: DataFrame | None,
+    frequent_lower: _Probabilities,
+    has_higher: bool,
+    work: WorkFolder,
+) -> DataFrame:
+    """One order's parcels of the model, given the next ``lower`` ones. For a higher one they end in probabilities."""
 
-def _count_all_orders(texts: DataFrame, order: int, work: WorkFolder) -> list[DataFrame]:
-    """For each order, from single words up: every n-gram's words with its ``occurrences`` and its ``count``."""
-    words = _word_columns(order)
-    seen = texts.mapInArrow(partial(_list_ngrams, order), ", ".join(f"{word} bigint" for word in words))
-    longest = work.store(seen.groupBy(words).agg(F.count("*").alias("occurrences")))
-    counts = [longest.withColumn("count", F.col("occurrences"))]
-    occurrences = F.sum("occurrences").alias("occurrences")
-    for length in range(order - 1, 0, -1):
-        suffixes = counts[0].groupBy(words[:length])
-        counts.insert(0, work.store(suffixes.agg(occurrences, F.count("*").alias("count"))))
-    return counts
+    def deal_lower(wave: Wave, batches: Batches) -> Batches:
+        for shorter in _opened_probabilities(batches):
+            yield _dealt(wave, shorter.grams, smoothing.frequent.get_indexer(shorter.grams) < 0, shorter, SHORTER)
 
+    def weigh(batches: Batches) -> Batches:
+        received = {SHORTER: [[values.view(np.int64) for values in frequent_lower]], LONGER: []}
+        for kind, arrays in opened(batches):
+            received[kind].append(arrays)
+        if not received[LONGER]:
+            return
+        known, shorter = _by_key(received.pop(SHORTER))
+        keys, occurrences, suffixes, own, backoffs = _by_key(received.pop(LONGER))
+        own, backoffs, shorter = (values.view(np.float64) for values in (own, backoffs, shorter))
+        inherited = backoffs * shorter[np.searchsorted(known, suffixes)]
+        probabilities = [(own + inherited).astype(np.float32).astype(np.float64)] if has_higher else []
+        yield for_storage(keys, occurrences, _in_units(np.log1p(own / inherited)), *probabilities)
 
-def _discount(count_of_counts: list[int], cutoff: int) -> Column:
-    count, (once, twice, more) = F.col("count"), estimate_discounts(*count_of_counts)
-    return F.when(count < cutoff, count.cast("double")).when(count == 1, once).when(count == 2, twice).otherwise(more)
+    parts = []
+    # There are at most as many suffixes as n-grams.
+    for wave in plan_waves(counts.sparkSession, 2 * smoothing.n_grams):
+        parcels = counts.mapInArrow(partial(smoothing.deal_by_suffix, wave), PARCEL_SCHEMA)
+        if lower is not None:
+            parcels = parcels.union(lower.mapInArrow(partial(deal_lower, wave), PARCEL_SCHEMA))
+        parts.append(wave.deliver(parcels, weigh, PARCEL_SCHEMA))
+    return work.store(*parts)
 
 
-def _contexts(grams: DataFrame, context: list[str]) -> DataFrame:
-    """The ``total`` and ``backoff`` of each context that keeps any probability for itself."""
-    contexts = grams.groupBy(context).agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.sum("count").alias("total"),
-        (F.sum("discount") / F.sum("count")).alias("backoff"),
-    )
-    return contexts.where(F.col("backoff") < 1)
+def _grams_in_texts(order: int, batches: Batches) -> Iterator[_Grams]:
+    for batch in by_bytes(batches, COUNTING_BYTES):
+        words = np.hstack([ngram_words(part["text"], order)[0] for part in by_bytes([batch], SPLITTING_BYTES)])
+        once = np.ones(words.shape[1], np.int64)
+        yield _Grams(words, once, once)
 
 
-def _interpolate(
-    grams: DataFrame, words: list[str], contexts: DataFrame, lower: DataFrame | None, uniform: float
-) -> DataFrame:
-    """Each n-gram's ``probability`` and ``weight``, given the same table for the next ``lower`` order."""
-    contexts = contexts.drop("occurrences")
-    if lower is None:
-        # Single words have just one context, the empty one.
-        total, backoff = contexts.first() or (1, 1.0)
-        grams = grams.withColumns({"total": F.lit(total), "backoff": F.lit(backoff), "shorter": F.lit(uniform)})
-    else:
-        shorter = lower.select(*words[:-1], F.col("probability").alias("shorter"))
-        grams = join_shuffled(join_shuffled(grams, shorter, words[:-1]), contexts, words[1:])
-    own, inherited = (F.col("count") - F.col("discount")) / F.col("total"), F.col("backoff") * F.col("shorter")
-    values = {"probability": own + inherited, "weight": F.log1p(own / inherited)}
-    return grams.select(*words, "occurrences", *(value.cast("float").alias(name) for name, value in values.items()))
-
-
-def _weights(grams: DataFrame, words: list[str], weight: Column) -> DataFrame:
-    return grams.select(key_of(words).alias("gram"), "occurrences", weight.cast("float").alias("weight"))
-
-
-def _list_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches, SPLITTING_BYTES):
-        yield pa.record_batch(list(ngram_words(batch["text"], order)[0]), names=_word_columns(order))
+def _suffixes(batches: Batches) -> Iterator[_Grams]:
+    for grams in _opened_grams(batches):
+        yield _Grams(grams.words[:-1], grams.occurrences, np.ones_like(grams.counts))
+
+
+def _opened_grams(batches: Batches) -> Iterator[_Grams]:
+    for _, (places, words, occurrences, counts) in opened(batches):
+        yield _Grams(words[places].reshape(-1, len(counts)), occurrences, counts)
+
+
+def _opened_probabilities(batches: Batches) -> Iterator[_Probabilities]:
+    for _, (grams, *_, probabilities) in opened(batches):
+        yield _Probabilities(grams, probabilities.view(np.float64))
+
+
+def _pick_frequent(frequent: pd.Index, batches: Batches) -> Batches:
+    for grams, probabilities in _opened_probabilities(batches):
+        kept = frequent.get_indexer(grams) >= 0
+        yield pa.record_batch({"gram": grams[kept], "probability": probabilities[kept]})
+
+
+def _spread(shared_keys: np.ndarray, own_keys: np.ndarray, frequent: pd.Index) -> np.ndarray:
+    return np.where(frequent.get_indexer(shared_keys) < 0, shared_keys, own_keys)
+
+
+def _dealt(wave: Wave, keys: np.ndarray, wanted: np.ndarray, arrays: Iterable[np.ndarray], kind: int) -> pa.RecordBatch:
+    sent = ((shard, places[wanted[places]]) for shard, places in wave.deal(keys))
+    return wrapped(((shard, [values[places] for values in arrays]) for shard, places in sent), kind)
+
+
+def _by_key(parcels: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """The arrays of all parcels, joined and in the order of the first."""
+    arrays = [np.concatenate(values) for values in zip(*parcels)]
+    order = np.argsort(arrays[0])
+    return [values[order] for values in arrays]
+
+
+def _in_units(weights: np.ndarray) -> np.ndarray:
+    return np.rint(weights.astype(np.float32) / WEIGHT_UNIT).astype(np.int64)

@@ -2,15 +2,11 @@
 
 Words are split at ASCII white space, and keep their case and punctuation. An n-gram's *key* is the exclusive or of its
 words' hashes, each rotated by its distance from the last word. So n-grams of all orders can share one table, in which 0
-is the empty n-gram, and Spark and NumPy arrive at the same keys.
+is the empty n-gram.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from feedwharf.llm.arrays import mixed, offsets_of
 from feedwharf.llm.words import split_words
@@ -51,10 +47,11 @@ def suffix_keys(words: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def key_of(words: Sequence[str]) -> Column:
-    """The key of the n-gram whose words, from the last one back, are in the named columns."""
-    key = F.col(words[0]) if words else F.lit(0).cast("bigint")
-    for back, word in enumerate(words[1:], 1):
-        bits = back * ROTATION
-        key = key.bitwiseXOR(F.shiftleft(word, bits).bitwiseOR(F.shiftrightunsigned(word, 64 - bits)))
-    return key
+def key_of(words: np.ndarray) -> np.ndarray:
+    """The keys of whole n-grams as ``ngram_words`` gives them, or of some neighbouring rows of those."""
+    return suffix_keys(words)[-1] if len(words) else np.zeros(words.shape[1], np.int64)
+
+
+def first_contexts(order: int) -> np.ndarray:
+    """The contexts of a text's first word, from the empty one up. They are no n-grams of any text."""
+    return np.append(0, suffix_keys(np.full((order - 1, 1), START, np.int64)))

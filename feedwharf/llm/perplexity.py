@@ -2,40 +2,36 @@
 
 The most frequent words and n-grams, which would be the hot keys of that join, are the model's *head*. It is bounded and
 goes to every task. All the rest is dealt out to shards by key. A document sends one entry for each of its distinct
-n-grams outside the head, its text never moves, and each shard answers with one sum per document.
+n-grams outside the head, its text never moves, and each shard answers with one sum per document. A large join runs in
+waves, each of which reads the texts for its own share of the n-grams.
 """
 
-import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwharf.llm.arrays import by_bytes, by_shard, distinct_within, offsets_of, runs, shard_of
-from feedwharf.llm.kneser_ney import NgramModel
-from feedwharf.llm.ngrams import SPLITTING_BYTES, START, ngram_words, suffix_keys
-from feedwharf.session import core_count
+from feedwharf.llm.arrays import by_bytes, distinct_within, offsets_of, runs, shard_of
+from feedwharf.llm.frames import workspace
+from feedwharf.llm.kneser_ney import WEIGHT_UNIT, NgramModel
+from feedwharf.llm.ngrams import SPLITTING_BYTES, first_contexts, ngram_words, suffix_keys
+from feedwharf.llm.parcels import PARCEL_SCHEMA, Batches, Wave, opened, plan_waves, wrapped
+from feedwharf.scratch import materialize
 
 # An n-gram is in the head if it makes up one in so many words of the training text, which bounds each order's share.
 HEAD_GRAMS = 1 << 18
 
-# The n-grams of the model that one task holds. Documents' entries stream past them.
-SHARD_GRAMS = 700_000
-
 # Bytes of text whose entries are dealt out together.
 DEALING_BYTES = 2 << 20
 
-# Weights are whole multiples of this, so that sums do not depend on the order in which shards answer.
-WEIGHT_UNIT = 2.0**-20
+# Prose sends about one entry for so many of its bytes.
+BYTES_PER_ENTRY = 4
 
 # A parcel carries many entries to one shard: model weights, documents' counts, or their finished sums over the head.
 WEIGHTS, COUNTS, HEAD_SUMS = range(3)
-PARCEL_SCHEMA = "shard int, kind int, doc_ids binary, sizes binary, grams binary, amounts binary"
-PARCEL_ARRAYS = ("doc_ids", "sizes", "grams", "amounts")
 
 
 def perplexities(texts: DataFrame, model: NgramModel) -> DataFrame:
@@ -43,24 +39,19 @@ def perplexities(texts: DataFrame, model: NgramModel) -> DataFrame:
 
     The perplexity is per predicted word, the end of the text counting as one. Without words it is null.
     """
-    weight = F.rint(F.col("weight") / WEIGHT_UNIT).cast("bigint").alias("weight")
-    in_head = F.col("gram").isin(_first_contexts(model.order).tolist())
-    in_head |= F.col("occurrences") >= model.n_words / HEAD_GRAMS
-    head = model.table.where(in_head).select("gram", weight).toArrow()
-    tail = model.table.where(~in_head).select("gram", weight)
-
-    shards = max(2 * core_count(texts.sparkSession), math.ceil(tail.count() / SHARD_GRAMS))
-    dealer = _Dealer(model, _Weights(head["gram"].to_numpy(), head["weight"].to_numpy()), shards)
-    parcels = tail.mapInArrow(dealer.deal_weights, PARCEL_SCHEMA).union(
-        texts.select("doc_id", "text").mapInArrow(dealer.deal_counts, PARCEL_SCHEMA)
-    )
-    sums = (
-        parcels.repartitionById(shards, "shard")
-        .sortWithinPartitions("kind")
-        .mapInArrow(_answer, "doc_id bigint, predicted bigint, weight bigint")
-        .groupBy("doc_id")
-        .agg(F.sum("predicted").alias("predicted"), F.sum("weight").alias("weight"))
-    )
+    spark, texts = texts.sparkSession, texts.select("doc_id", "text")
+    totals = F.sum("predicted").alias("predicted"), F.sum("weight").alias("weight")
+
+    def sums_in(wave: Wave) -> DataFrame:
+        weights = model.table.mapInArrow(partial(dealer.deal_weights, wave), PARCEL_SCHEMA)
+        counts = texts.mapInArrow(partial(dealer.deal_counts, wave), PARCEL_SCHEMA)
+        answers = wave.deliver(counts.union(weights), _answer, "doc_id bigint, predicted bigint, weight bigint")
+        return answers.groupBy("doc_id").agg(*totals)
+
+    with workspace(spark, "scoring") as work:
+        dealer, text_bytes = _Dealer(model), texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        waves = plan_waves(spark, model.n_weights, text_bytes // BYTES_PER_ENTRY)
+        sums = materialize(work.store(*map(sums_in, waves)).groupBy("doc_id").agg(*totals))
     perplexity = F.exp(-F.try_divide(F.col("weight") * WEIGHT_UNIT, "predicted") - model.log_uniform)
     n_words = F.greatest(F.col("predicted") - 1, F.lit(0))
     return sums.select("doc_id", n_words.alias("n_words"), perplexity.alias("perplexity"))
@@ -83,70 +74,63 @@ class _Weights:
 class _Dealer:
     """Sends the model's weights and the documents' counts to the shards where they meet."""
 
-    def __init__(self, model: NgramModel, head: _Weights, shards: int):
-        self._order, self._head, self._shards = model.order, head, shards
-        backoffs, _ = head.look_up(_first_contexts(model.order))
+    def __init__(self, model: NgramModel):
+        self._order, self._least_in_head = model.order, model.n_words / HEAD_GRAMS
+        head = model.table.mapInArrow(self._pick_head, "gram bigint, weight bigint").toArrow()
+        self._head = _Weights(head["gram"].to_numpy(), head["weight"].to_numpy())
+        backoffs, _ = self._head.look_up(first_contexts(model.order))
         self._per_word, self._per_text = backoffs[0], backoffs[1:].sum()
 
-    def deal_weights(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _by_rows(batches, SHARD_GRAMS):
-            grams, weights = (column.to_numpy() for column in batch.sort_by("gram").columns)
-            yield self._parcels(WEIGHTS, np.zeros_like(grams), grams, weights)
+    def deal_weights(self, wave: Wave, batches: Batches) -> Batches:
+        for _, (grams, occurrences, weights, *_) in opened(batches):
+            sent = np.flatnonzero(~self._in_head(grams, occurrences))
+            yield _parcels(wave, WEIGHTS, np.zeros_like(sent), grams[sent], weights[sent])
 
-    def deal_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal_counts(self, wave: Wave, batches: Batches) -> Batches:
         for batch in by_bytes(batches, DEALING_BYTES):
-            parts = zip(*(self._count(part) for part in by_bytes([batch], SPLITTING_BYTES)))
+            parts = zip(*(self._count(wave, part) for part in by_bytes([batch], SPLITTING_BYTES)))
             doc_ids, predicted, head_sums, *entries = (np.concatenate(part) for part in parts)
-            no_grams = np.empty(0, np.int64)
-            yield _as_batch(HEAD_SUMS, shard_of(doc_ids[:1], self._shards), [(doc_ids, predicted, no_grams, head_sums)])
-            yield self._parcels(COUNTS, *entries)
+            shard, no_grams = shard_of(doc_ids[:1], wave.shards).item(), np.empty(0, np.int64)
+            yield wrapped([(shard, (doc_ids, predicted, no_grams, head_sums))], HEAD_SUMS)
+            yield _parcels(wave, COUNTS, *entries)
+
+    def _pick_head(self, batches: Batches) -> Batches:
+        for _, (grams, occurrences, weights, *_) in opened(batches):
+            in_head = self._in_head(grams, occurrences)
+            yield pa.record_batch({"gram": grams[in_head], "weight": weights[in_head]})
+
+    def _in_head(self, grams: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+        return (occurrences >= self._least_in_head) | np.isin(grams, first_contexts(self._order))
+
+    def _count(self, wave: Wave, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Per document its id, predicted words and sum over the head; then the entries for ``_parcels``.
 
-    def _count(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """Per document its id, predicted words and sum over the head; then the arguments of ``_parcels``."""
-        doc_ids = batch["doc_id"].to_numpy()
+        The words, and what every word and text weighs whatever it says, count in the first wave only.
+        """
+        doc_ids, is_first = batch["doc_id"].to_numpy(), wave.number == 0
         words, offsets = ngram_words(batch["text"], self._order)
-        predicted = np.diff(offsets)
-        grams, offsets, counts = distinct_within(suffix_keys(words).T.ravel(), offsets * self._order)
+        predicted, grams = np.diff(offsets) * is_first, suffix_keys(words).T.ravel()
+        taken = wave.takes(grams)
+        grams, offsets, counts = distinct_within(grams[taken], np.searchsorted(taken, offsets * self._order))
         weights, lacking = self._head.look_up(grams)
-        sums = np.diff(offsets_of(weights * counts)[offsets]) + predicted * self._per_word + self._per_text
+        sums = np.diff(offsets_of(weights * counts)[offsets]) + predicted * self._per_word + is_first * self._per_text
         sent = np.flatnonzero(lacking)
         owners = np.repeat(doc_ids, np.diff(np.searchsorted(sent, offsets)))
         return doc_ids, predicted, sums, owners, grams[sent], counts[sent]
 
-    def _parcels(self, kind: int, owners: np.ndarray, grams: np.ndarray, amounts: np.ndarray) -> pa.RecordBatch:
-        order, shards, offsets = by_shard(shard_of(grams, self._shards))
-        contents = []
-        for start, stop in zip(offsets[:-1], offsets[1:]):
-            entries = order[start:stop]
-            doc_ids, doc_offsets = runs(owners[entries])
-            contents.append((doc_ids, np.diff(doc_offsets), grams[entries], amounts[entries]))
-        return _as_batch(kind, shards, contents)
-
-
-def _first_contexts(order: int) -> np.ndarray:
-    """The contexts of a text's first word, from the empty one up. They are no n-grams of any text."""
-    return np.append(0, suffix_keys(np.full((order - 1, 1), START, np.int64)))
-
 
-def _by_rows(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Join batches until they have ``limit`` rows, so that each shard's parcel is worth its wrapping."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows >= limit:
-            yield pa.concat_batches(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.concat_batches(held)
+def _parcels(wave: Wave, kind: int, owners: np.ndarray, grams: np.ndarray, amounts: np.ndarray) -> pa.RecordBatch:
+    contents = []
+    for shard, entries in wave.deal(grams):
+        doc_ids, doc_offsets = runs(owners[entries])
+        contents.append((shard, (doc_ids, np.diff(doc_offsets), grams[entries], amounts[entries])))
+    return wrapped(contents, kind)
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Batches) -> Batches:
     """One shard's side of the join. Its weights arrive first."""
     received, shard = [np.empty((2, 0), np.int64)], None
-    for parcel in (parcel for batch in batches for parcel in batch.to_struct_array()):
-        doc_ids, sizes, grams, amounts = (_unpacked(parcel[name].as_buffer()) for name in PARCEL_ARRAYS)
-        kind = parcel["kind"].as_py()
+    for kind, (doc_ids, sizes, grams, amounts) in opened(batches):
         if kind == WEIGHTS:
             received.append(np.stack([grams, amounts]))
         elif kind == HEAD_SUMS:
@@ -157,23 +141,3 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights, _ = shard.look_up(grams)
             sums = np.diff(offsets_of(weights * amounts)[offsets_of(sizes)])
             yield pa.record_batch({"doc_id": doc_ids, "predicted": np.zeros_like(sums), "weight": sums})
-
-
-def _as_batch(kind: int, shards: np.ndarray, contents: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    arrays = {
-        name: pa.array([_packed(content[place]) for content in contents], pa.binary())
-        for place, name in enumerate(PARCEL_ARRAYS)
-    }
-    return pa.record_batch({"shard": shards, "kind": np.full_like(shards, kind), **arrays})
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """64-bit integers, compressed byte plane by byte plane: most of their high bytes are zero."""
-    packer = zstandard.ZstdCompressor(level=1).compressobj(values.nbytes)
-    planes = values.view(np.uint8).reshape(-1, 8).T.copy()
-    blocks = [packer.compress(plane) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join(blocks) + packer.flush()
-
-
-def _unpacked(packed: pa.Buffer) -> np.ndarray:
-    return np.column_stack(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)).view(np.int64).ravel()

@@ -55,10 +55,14 @@ class WorkFolder(Folder):
     def __exit__(self, *error: object) -> None:
         self._fs.delete(self._path, True)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Write a frame into this folder and return it as stored. It can be read until the block ends."""
+    def store(self, rows: DataFrame, *more: DataFrame) -> DataFrame:
+        """Write a frame into this folder and return it as stored. It can be read until the block ends.
+
+        Any ``more`` frames with the same columns are added to it, one job after the other.
+        """
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.options(**WITHOUT_CHECKSUM_FILES).parquet(path)
+        for part in (rows, *more):
+            part.write.mode("append").options(**WITHOUT_CHECKSUM_FILES).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def store_parts(self, rows: DataFrame, number: Column) -> dict[int, str]:

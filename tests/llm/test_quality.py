@@ -6,13 +6,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from feedwharf.llm import perplexity
+from feedwharf.llm import kneser_ney, parcels, perplexity
 from feedwharf.llm.frames import texts_of, workspace
 from feedwharf.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate_discounts, train_model
 from feedwharf.llm.quality import judge_quality, limit_by_language
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of, values_of
+from tests.support.executed import executed_plans
 
 SCHEMA = "doc_id bigint, text string, lang string"
 START, END, UNSEEN = "the start", "the end", "an unseen word"
@@ -85,6 +86,26 @@ def test_every_trusted_word_and_ngram_keeps_its_own_count(spark, monkeypatch):
     assert found == pytest.approx({doc_id: textbook.perplexity(text) for doc_id, text in texts.items()}, rel=1e-5)
 
 
+@pytest.mark.parametrize(("frequent", "min_count"), [(1, 1), (20, 2)])
+def test_a_model_moved_in_waves_and_parcels_equals_the_formula(spark, monkeypatch, frequent, min_count):
+    monkeypatch.setattr(perplexity, "HEAD_GRAMS", 300)
+    monkeypatch.setattr(kneser_ney, "FREQUENT_GRAMS", frequent)
+    monkeypatch.setattr(parcels, "LEAST_WAVE_ENTRIES", 2000)
+    generator = random.Random(frequent)
+    texts = {n: " ".join(prose(generator, generator.randint(1, 160))) for n in range(100)}
+    trusted = {n: text for n, text in texts.items() if n < 70}
+
+    with executed_plans(spark) as plans, workspace(spark, "test") as work:
+        model = train_model(documents(spark, trusted), work, min_count=min_count)
+        found = rows_of(perplexity.perplexities(texts_of(documents(spark, texts)), model))
+    assert len([plan for plan in plans if "_answer(" in plan]) == parcels.MOST_WAVES
+    assert not [plan for plan in plans if "SortMergeJoin" in plan]
+    textbook = TextbookModel(trusted.values(), 3, min_count)
+    assert {doc_id: n_words for doc_id, n_words, _ in found} == {n: len(text.split()) for n, text in texts.items()}
+    expected = {doc_id: textbook.perplexity(text) for doc_id, text in texts.items()}
+    assert {doc_id: value for doc_id, _, value in found} == pytest.approx(expected, rel=1e-5)
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts(100, 50, 30, 15) == pytest.approx((0.5, 1.1, 2.0))
     assert estimate_discounts(5, 0, 0, 0) == estimate_discounts(1, 1, 50, 1) == FALLBACK_DISCOUNTS
