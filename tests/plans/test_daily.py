@@ -29,6 +29,7 @@ from tests.support.builders import (
     zipped,
 )
 from tests.support.compare import assert_same_rows, rows_of, values_of
+from tests.support.executed import executed_plans
 
 DELIVERIES = {
     raw_key("a", "20240726"): zipped(("20240726Items.csv", "h\n1,one\n2,two"), ("20240726Sites.csv", "h\n7")),
@@ -185,3 +186,14 @@ def test_a_feed_is_loaded_under_its_reader_options(spark, site, run):
     report = site.run(run, reader_options=frame(spark, options, READER_OPTIONS_SCHEMA))
     assert_same_rows(site.rows(), [("items", "a", "|é")])
     assert report.where("source = 'b'").first().reason.endswith("20240726Items.csv has a bad header")
+
+
+def test_an_ordinary_day_replaces_partitions_in_tasks_and_keeps_the_old_ones(spark, site, lake, run):
+    site.run(run)
+    write_files(site.raw, {raw_key("a", "20240727"): zipped(("20240727Items.csv", "h\n9,nine"))})
+    with executed_plans(spark) as plans:
+        site.run(replace(run, run_id="run-2"))
+    assert not [plan for plan in plans if f"Arguments: file:{lake.tables}/" in plan]
+    assert values_of(spark.table(f"{site.database}.items"), "item_key") == [3, 9]
+    (kept,) = Path(f"{lake.tables}.replaced/items").iterdir()
+    assert_same_rows(read_table(spark, str(kept)).select("source", "item_key"), [("a", 1), ("a", 2)])
