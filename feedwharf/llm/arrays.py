@@ -78,6 +78,14 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[offsets[:-1]], offsets
 
 
+def sums_at(places: np.ndarray, size: int, *amounts: np.ndarray) -> np.ndarray:
+    """A row of ``size`` exact sums for each array of 64-bit ``amounts``, whose values are added at their ``places``."""
+    sums = np.zeros((len(amounts), size), np.int64)
+    for row, values in zip(sums, amounts):
+        np.add.at(row, places, values)
+    return sums
+
+
 def by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A stable order that brings equal shard numbers together, the numbers that occur, and their offsets in it."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
@@ -92,6 +100,6 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
+def shard_of(keys: np.ndarray, shard_count: int | np.ndarray) -> np.ndarray:
     """An even spread of 64-bit keys over ``0 .. shard_count - 1``."""
     return (((mixed(keys) >> 32) * np.uint64(shard_count)) >> 32).astype(np.int32)

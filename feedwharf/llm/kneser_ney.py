@@ -4,41 +4,52 @@ For a word w after the context h, whose own suffix without its first word is h':
 
     p(w | h) = (count(hw) - discount(hw)) / total(h) + backoff(h) * p(w | h')
 
-Below the highest order, ``count`` is the number of different words seen before an n-gram. The table holds this model
-as *weights* of n-grams, such that a text's log-probability is a plain sum over the n-grams in it. Each has up to two:
+Below the highest order, ``count`` is the number of different words seen before an n-gram. The model is applied as
+*weights* of n-grams, such that a text's log-probability is a plain sum over the n-grams in it. Each has up to two:
 
 * the logarithm of how much likelier its last word is than by backing off alone;
 * the logarithm of its backoff, which the next word pays for having it as its context.
 
-Both are 0 for an n-gram that was never seen. So scoring is a join of n-gram counts with the table, in any order and
-over any number of shards.
+Both are 0 for an n-gram that was never seen. So scoring is a join of n-grams with the table, in any order and over any
+number of shards.
 
 Every word of the training text is known. An unseen word is as likely as one word with a count of 0.
 
-Training shuffles each order twice: by context, to count the n-grams and their totals, and then by suffix, to meet the
-probabilities of the next lower order. An n-gram whose context or suffix is among the most frequent goes by its own key
-instead, and the few figures of those contexts and suffixes go to every task.
+The table holds just the counts of the longest n-grams, shuffled once as ``ngram_shards`` tells. A shard derives its
+shorter n-grams and all weights from them when it is used. Only the counts of single words, and the sums of contexts
+that end in a spread anchor, reach beyond a shard. A second, smaller shuffle adds those up, and their totals are stored
+for the shards that need them.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
-from feedwharf.llm.arrays import by_bytes, runs
-from feedwharf.llm.frames import workspace
-from feedwharf.llm.ngrams import MAX_ORDER, SPLITTING_BYTES, first_contexts, key_of, ngram_words, suffix_keys
-from feedwharf.llm.parcels import PARCEL_SCHEMA, Batches, Wave, for_storage, opened, plan_waves, wrapped
-from feedwharf.operators.setops import union_all
+from feedwharf.llm.arrays import by_bytes, by_shard, offsets_of, shard_of, sums_at
+from feedwharf.llm.frames import STEP_SETTINGS
+from feedwharf.llm.ngram_shards import COUNTING_BYTES, Sharding, plan_sharding
+from feedwharf.llm.ngrams import BOUNDARY, MAX_ORDER, distinct_grams, key_of
+from feedwharf.llm.parcels import (
+    PARCEL_SCHEMA,
+    SHARD_ENTRIES,
+    Batches,
+    Parcel,
+    Wave,
+    opened,
+    opened_shards,
+    plan_waves,
+    wrapped,
+)
 from feedwharf.scratch import WorkFolder
+from feedwharf.session import session_settings
 
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -46,285 +57,318 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole multiples of this, so that sums do not depend on the order in which shards answer.
 WEIGHT_UNIT = 2.0**-20
 
-# The n-grams of so many contexts and suffixes are spread over all shards. This only evens out the tasks.
+# The n-grams of at most so many frequent anchors are spread over several shards. This only evens out the tasks.
 FREQUENT_GRAMS = 4096
 
-# Bytes of text whose n-grams are dealt out together.
-COUNTING_BYTES = 2 << 20
+# What parcels carry, in the order in which a shard needs it: counted n-grams, how many of each length have which
+# count, sums that reach beyond the shard, and the n-grams of texts to be scored.
+COUNTS, TALLIES, SHARED_SUMS, QUESTIONS = range(4)
 
-# What meets in a shard: the probabilities of suffixes, and the n-grams that end in them.
-SHORTER, LONGER = range(2)
+# The rows of an n-gram's sums: its count as a single word; then as a context its followers' total count, the part of
+# that which is cut, and how many other followers have a count of 1, 2 and more.
+WORD_COUNT, TOTAL, CUT, SUM_ROWS = 0, 1, 2, 6
 
 
-@dataclass(frozen=True)
-class NgramModel:
-    """``table`` has parcels of at most ``n_weights`` entries in all.
+class _Smoothing(NamedTuple):
+    """How one order discounts. Counts below the ``cutoff`` go to the backoff whole."""
 
-    Their first arrays are n-grams' keys, their occurrences in the ``n_words`` of training text, and their weights in
-    ``WEIGHT_UNIT``. ``vocabulary_size`` counts that text's different words, the end of a text, and one unseen word.
-    """
+    cutoff: float
+    discounts: np.ndarray
 
-    order: int
-    vocabulary_size: int
-    n_words: int
-    n_weights: int
-    table: DataFrame
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        return np.where(counts < self.cutoff, 0, counts - self.discounts[np.minimum(counts, 3) - 1])
 
-    @property
-    def log_uniform(self) -> float:
-        """The log-probability that every word starts from."""
-        return -math.log(self.vocabulary_size)
-
-
-def train_model(trusted: DataFrame, work: WorkFolder, order: int = 3, min_count: int = 1) -> NgramModel:
-    """Train on the ``text`` of all rows. The model's table lies in ``work``.
+    def backoffs(self, sums: np.ndarray) -> np.ndarray:
+        set_aside = sums[CUT] + sum(discount * row for discount, row in zip(self.discounts, sums[CUT + 1 :]))
+        return np.divide(set_aside, sums[TOTAL], out=np.ones(sums.shape[1]), where=sums[TOTAL] > 0)
 
-    All n-grams are kept, unless ``min_count`` is raised: those of the highest order that occur fewer times then give
-    their whole count to the backoff. Without any text the model is uniform.
-    """
-    if not 1 <= order <= MAX_ORDER:
-        raise ConfigurationError(f"The order of the model must be between 1 and {MAX_ORDER}")
-    spark, texts = trusted.sparkSession, trusted.select("text").dropna()
-    with workspace(spark, "training") as steps:
-        n_words, frequent = _frequent_grams(texts, order)
-        orders, source, n_grams = [], texts, n_words
-        for length in range(order, 0, -1):
-            source = _count(source, n_grams, length, frequent, steps)
-            smoothing = _Smoothing(source, frequent, min_count if length == order else 1)
-            orders.insert(0, (source, smoothing))
-            n_grams = smoothing.n_grams
-
-        vocabulary_size = n_grams + 1
-        parts, lower, frequent_lower = [], None, _Probabilities(np.zeros(1, np.int64), np.array([1 / vocabulary_size]))
-        for length, (counts, smoothing) in enumerate(orders, 1):
-            lower = _interpolate(counts, smoothing, lower, frequent_lower, length < order, work)
-            if length < order:
-                found = lower.mapInArrow(partial(_pick_frequent, frequent), "gram bigint, probability double")
-                frequent_lower = _Probabilities(*(column.to_numpy() for column in found.toArrow().columns))
-            backoffs = counts.mapInArrow(smoothing.rare_backoffs, PARCEL_SCHEMA)
-            parts += [lower, work.store(backoffs.union(spark.createDataFrame(smoothing.frequent_backoffs())))]
-        n_weights = sum(smoothing.n_grams for _, smoothing in orders + orders[:-1]) + order
-        return NgramModel(order, vocabulary_size, n_words, n_weights, union_all(parts))
 
+@dataclass(frozen=True)
+class Layout:
+    """What tasks need to know to count n-grams."""
 
-def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
-    """The discounts for counts of 1, 2 and more, from how many n-grams have the counts 1 to 4."""
-    if not (n1 and n2 and n3 and n4):
-        return FALLBACK_DISCOUNTS
-    scale = n1 / (n1 + 2 * n2)
-    discounts = (1 - 2 * scale * n2 / n1, 2 - 3 * scale * n3 / n2, 3 - 4 * scale * n4 / n3)
-    return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
+    sharding: Sharding
+    order: int
+    min_count: int
 
+    def cutoff(self, length: int) -> float:
+        """A model of single words has pairs only for their anchors, and cuts them all."""
+        return math.inf if length > self.order else max(self.min_count, 1) if length == self.order else 1
 
-class _Grams(NamedTuple):
-    """Some n-grams of one order, with their words as ``ngram_words`` gives them."""
 
-    words: np.ndarray
-    occurrences: np.ndarray
-    counts: np.ndarray
+@dataclass(frozen=True)
+class Summary:
+    """What tasks need to know beyond their own shard to weigh n-grams.
 
-    def at(self, places: np.ndarray) -> "_Grams":
-        return _Grams(*(values.take(places, axis=-1) for values in self))
+    ``tallies`` has the sums of the empty context, and then for each length how many n-grams have a count of 0 to 4, and
+    of more.
+    """
 
-    def summed(self) -> "_Grams":
-        keys = key_of(self.words)
-        order = np.argsort(keys)
-        firsts = runs(keys[order])[1][:-1]
-        sums = (np.add.reduceat(values[order], firsts) for values in (self.occurrences, self.counts))
-        return _Grams(self.words.take(order[firsts], axis=-1), *sums)
+    layout: Layout
+    tallies: np.ndarray
 
-    def arrays(self) -> tuple[np.ndarray, ...]:
-        """For a parcel, which holds the hash of each word once."""
-        return *pd.factorize(self.words.ravel()), self.occurrences, self.counts
+    @property
+    def vocabulary_size(self) -> int:
+        return int(self.tallies[1, 1:].sum()) + 1
 
+    def smoothing(self, length: int) -> _Smoothing:
+        return _Smoothing(self.layout.cutoff(length), np.array(estimate_discounts(*self.tallies[length, 1:5].tolist())))
 
-class _Probabilities(NamedTuple):
-    grams: np.ndarray
-    values: np.ndarray
 
+@dataclass(frozen=True)
+class NgramModel:
+    """``table`` has the parcels from which, with the ``summary``, each shard's ``ShardWeights`` follow."""
 
-class _Contexts(NamedTuple):
-    grams: np.ndarray
-    occurrences: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
-
-    def weights(self, wanted: np.ndarray | bool) -> pa.RecordBatch:
-        """A parcel of the model, of the ``wanted`` contexts that keep any probability for themselves."""
-        kept = wanted & (self.backoffs < 1)
-        return for_storage(self.grams[kept], self.occurrences[kept], _in_units(np.log(self.backoffs[kept])))
-
-
-class _Smoothing:
-    """What tasks need to know about one order beyond their own shard: the discounts, and the frequent contexts."""
-
-    def __init__(self, counts: DataFrame, frequent: pd.Index, cutoff: int):
-        self.frequent, self._cutoff = frequent, cutoff
-        sums = ["n_grams", "occurrences", "total"]
-        tallies = counts.mapInArrow(self._tally, ", ".join(f"{name} bigint" for name in ("place", "count", *sums)))
-        tallies = tallies.groupBy("place", "count").agg(*(F.sum(name).alias(name) for name in sums)).toArrow()
-        places, capped, n_grams, occurrences, totals = (column.to_numpy() for column in tallies.columns)
-
-        self.n_grams = int(n_grams.sum())
-        self._discounts = np.array(estimate_discounts(*(int(n_grams[capped == count].sum()) for count in (1, 2, 3, 4))))
-        occurrences, totals, set_aside = (
-            np.bincount(places + 1, values, len(frequent) + 1)[1:]
-            for values in (occurrences, totals, n_grams * self._discount(capped))
-        )
-        backoffs = np.divide(set_aside, totals, out=np.ones(len(frequent)), where=totals > 0)
-        self._frequent_contexts = _Contexts(frequent.to_numpy(), occurrences.astype(np.int64), totals, backoffs)
-
-    def frequent_backoffs(self) -> pa.Table:
-        return pa.table(self._frequent_contexts.weights(True))
-
-    def rare_backoffs(self, batches: Batches) -> Batches:
-        for grams in _opened_grams(batches):
-            contexts, _ = self._contexts(grams)
-            yield contexts.weights(self.frequent.get_indexer(contexts.grams) < 0)
-
-    def deal_by_suffix(self, wave: Wave, batches: Batches) -> Batches:
-        """Send each n-gram with the probability that it has by its own count, and the backoff of its context."""
-        for grams in _opened_grams(batches):
-            contexts, sizes = self._contexts(grams)
-            own = (grams.counts - self._discount(grams.counts)) / np.repeat(contexts.totals, sizes)
-            keys, suffixes, kept = key_of(grams.words), key_of(grams.words[:-1]), grams.counts >= self._cutoff
-            sent = keys, grams.occurrences, suffixes, own, np.repeat(contexts.backoffs, sizes)
-            yield _dealt(wave, _spread(suffixes, keys, self.frequent), kept, sent, LONGER)
-
-    def _tally(self, batches: Batches) -> Batches:
-        """Sums by the context's place among the frequent ones, or -1, and by the count as far as it matters."""
-        for grams in _opened_grams(batches):
-            places, capped = self.frequent.get_indexer(key_of(grams.words[1:])), max(self._cutoff, 5)
-            rows = pd.DataFrame({"n_grams": 1, "occurrences": grams.occurrences, "total": grams.counts})
-            sums = rows.groupby([places, np.minimum(grams.counts, capped)]).sum().reset_index(names=["place", "count"])
-            yield pa.RecordBatch.from_pandas(sums)
-
-    def _discount(self, counts: np.ndarray) -> np.ndarray:
-        return np.where(counts < self._cutoff, counts, self._discounts[np.minimum(counts, 3) - 1])
-
-    def _contexts(self, grams: _Grams) -> tuple[_Contexts, np.ndarray]:
-        """The contexts of one shard's counted n-grams, and how many of those in a row have each."""
-        keys, offsets = runs(key_of(grams.words[1:]))
-        amounts = grams.occurrences, grams.counts, self._discount(grams.counts)
-        occurrences, totals, set_aside = (np.add.reduceat(values, offsets[:-1]) for values in amounts)
-        here, places = (keys, occurrences, totals, set_aside / totals), self.frequent.get_indexer(keys)
-        whole = (np.where(places < 0, own, shared[places]) for own, shared in zip(here, self._frequent_contexts))
-        return _Contexts(*whole), np.diff(offsets)
-
-
-def _frequent_grams(texts: DataFrame, order: int) -> tuple[int, pd.Index]:
-    """The number of words to predict, which is how often the empty n-gram occurs, and the keys to spread."""
-    most = FREQUENT_GRAMS
-
-    def frequent_in_batch(batches: Batches) -> Batches:
-        for grams in _grams_in_texts(order, batches):
-            keys, counts = np.unique(suffix_keys(grams.words[:-1]), return_counts=True)
-            kept = counts * most >= len(grams.counts)
-            yield pa.record_batch({"gram": np.append(keys[kept], 0), "n": np.append(counts[kept], len(grams.counts))})
-
-    sums = texts.mapInArrow(frequent_in_batch, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    found = dict(sums.orderBy(F.desc("n"), "gram").limit(most).collect())
-    return found.get(0, 0), pd.Index(sorted({*found, *first_contexts(order).tolist()}), np.int64)
-
-
-def _count(source: DataFrame, n_entries: int, length: int, frequent: pd.Index, work: WorkFolder) -> DataFrame:
-    """The n-grams of one ``length`` in texts, or at the end of the next longer ones, as a parcel for each shard."""
-    read = partial(_grams_in_texts, length) if "text" in source.columns else _suffixes
-
-    def deal(wave: Wave, batches: Batches) -> Batches:
-        for grams in read(batches):
-            keys = _spread(key_of(grams.words[1:]), key_of(grams.words), frequent)
-            yield wrapped((shard, grams.at(places).summed().arrays()) for shard, places in wave.deal(keys))
-
-    def add_up(batches: Batches) -> Batches:
-        if received := [np.concatenate(values, axis=-1) for values in zip(*_opened_grams(batches))]:
-            grams = _Grams(*received).summed()
-            yield for_storage(*grams.at(np.argsort(key_of(grams.words[1:]))).arrays())
-
-    waves = plan_waves(source.sparkSession, n_entries)
-    dealt = (source.mapInArrow(partial(deal, wave), PARCEL_SCHEMA) for wave in waves)
-    return work.store(*(wave.deliver(parcels, add_up, PARCEL_SCHEMA) for wave, parcels in zip(waves, dealt)))
-
-
-def _interpolate(
-    counts: DataFrame,
-    smoothing: _Smoothing,
-    lower: DataFrame | None,
-    frequent_lower: _Probabilities,
-    has_higher: bool,
-    work: WorkFolder,
-) -> DataFrame:
-    """One order's parcels of the model, given the next ``lower`` ones. For a higher one they end in probabilities."""
-
-    def deal_lower(wave: Wave, batches: Batches) -> Batches:
-        for shorter in _opened_probabilities(batches):
-            yield _dealt(wave, shorter.grams, smoothing.frequent.get_indexer(shorter.grams) < 0, shorter, SHORTER)
-
-    def weigh(batches: Batches) -> Batches:
-        received = {SHORTER: [[values.view(np.int64) for values in frequent_lower]], LONGER: []}
-        for kind, arrays in opened(batches):
-            received[kind].append(arrays)
-        if not received[LONGER]:
-            return
-        known, shorter = _by_key(received.pop(SHORTER))
-        keys, occurrences, suffixes, own, backoffs = _by_key(received.pop(LONGER))
-        own, backoffs, shorter = (values.view(np.float64) for values in (own, backoffs, shorter))
-        inherited = backoffs * shorter[np.searchsorted(known, suffixes)]
-        probabilities = [(own + inherited).astype(np.float32).astype(np.float64)] if has_higher else []
-        yield for_storage(keys, occurrences, _in_units(np.log1p(own / inherited)), *probabilities)
+    summary: Summary
+    table: DataFrame
 
-    parts = []
-    # There are at most as many suffixes as n-grams.
-    for wave in plan_waves(counts.sparkSession, 2 * smoothing.n_grams):
-        parcels = counts.mapInArrow(partial(smoothing.deal_by_suffix, wave), PARCEL_SCHEMA)
-        if lower is not None:
-            parcels = parcels.union(lower.mapInArrow(partial(deal_lower, wave), PARCEL_SCHEMA))
-        parts.append(wave.deliver(parcels, weigh, PARCEL_SCHEMA))
-    return work.store(*parts)
+    @property
+    def order(self) -> int:
+        return self.summary.layout.order
 
+    @property
+    def n_words(self) -> int:
+        """The words of the training text, the end of each text counting as one."""
+        return self.summary.layout.sharding.n_words
 
-def _grams_in_texts(order: int, batches: Batches) -> Iterator[_Grams]:
-    for batch in by_bytes(batches, COUNTING_BYTES):
-        words = np.hstack([ngram_words(part["text"], order)[0] for part in by_bytes([batch], SPLITTING_BYTES)])
-        once = np.ones(words.shape[1], np.int64)
-        yield _Grams(words, once, once)
+    @property
+    def vocabulary_size(self) -> int:
+        """The different words of the training text, the end of a text, and one unseen word."""
+        return self.summary.vocabulary_size
 
+    @property
+    def log_uniform(self) -> float:
+        """The log-probability that every word starts from."""
+        return -math.log(self.vocabulary_size)
 
-def _suffixes(batches: Batches) -> Iterator[_Grams]:
-    for grams in _opened_grams(batches):
-        yield _Grams(grams.words[:-1], grams.occurrences, np.ones_like(grams.counts))
 
+class ShardWeights:
+    """One shard of a model inside a task, from its parcels in the model's table.
 
-def _opened_grams(batches: Batches) -> Iterator[_Grams]:
-    for _, (places, words, occurrences, counts) in opened(batches):
-        yield _Grams(words[places].reshape(-1, len(counts)), occurrences, counts)
+    Two weights fall due at a neighbouring word, whose shard knows them, so only the sum over a whole text has a
+    meaning. A single word's weight counts where it is the anchor. The backoff of a longer context that ends in a spread
+    anchor counts where that anchor is the last word.
+    """
 
+    def __init__(self, summary: Summary, parcels: Sequence[Parcel]):
+        self._summary, self._tables = summary, []
+        self._first_backoff = summary.smoothing(1).backoffs(summary.tallies[:1].T)
+        if not parcels:
+            return
+        shard = _Shard(summary.layout, parcels[0])
+        totals = shard.received(parcels[1:])
+        probabilities, _ = self._single_words(next(totals)[WORD_COUNT])
+        for length, level in enumerate(shard.levels, 2):
+            smoothing, sums = summary.smoothing(length), level.sums
+            sums[:, level.shared], leading = next(totals), next(totals)
+            backoffs = smoothing.backoffs(sums)
+            own = smoothing.kept(level.counts) / sums[TOTAL][level.context_of]
+            probabilities, weights = _interpolated(own, backoffs[level.context_of] * probabilities[level.suffix_of])
+            if leading.size:
+                weights[level.leading] += _in_units(np.log(summary.smoothing(length + 1).backoffs(leading)))
+            self._add_table(slice(0, length), level.grams, weights)
+
+            weights = _in_units(np.log(backoffs))
+            if length == 2:
+                weights += self._single_words(sums[WORD_COUNT])[1]
+            else:
+                # The first is the start of a text, before which there is no word to count it at.
+                weights[level.shared[1:]] = 0
+            self._add_table(slice(1, length), level.contexts, weights)
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """What each n-gram of this shard adds to its text's sum, in ``WEIGHT_UNIT``."""
+        found = np.repeat(_in_units(np.log(self._first_backoff)), words.shape[1])
+        for rows, keys, weights in self._tables:
+            found += weights[keys.get_indexer(key_of(words[rows]))]
+        return found
+
+    def _add_table(self, rows: slice, grams: np.ndarray, weights: np.ndarray) -> None:
+        self._tables.append((rows, pd.Index(key_of(grams)), np.append(weights, 0)))
+
+    def _single_words(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = self._summary.smoothing(1).kept(counts) / max(self._summary.tallies[0, TOTAL], 1)
+        return _interpolated(own, self._first_backoff * (1 / self._summary.vocabulary_size))
+
+
+def train_model(
+    trusted: DataFrame, work: WorkFolder, order: int = 3, min_count: int = 1, wave_entries: int = 0
+) -> NgramModel:
+    """Train on the ``text`` of all rows. The model's table lies in ``work``.
 
-def _opened_probabilities(batches: Batches) -> Iterator[_Probabilities]:
-    for _, (grams, *_, probabilities) in opened(batches):
-        yield _Probabilities(grams, probabilities.view(np.float64))
+    All n-grams are kept, unless ``min_count`` is raised: those of the highest order that occur fewer times then give
+    their whole count to the backoff. Without any text the model is uniform. A caller that has disk for ``wave_entries``
+    n-grams anyway can spare the texts from being read in smaller waves.
+    """
+    if not 1 <= order <= MAX_ORDER:
+        raise ConfigurationError(f"The order of the model must be between 1 and {MAX_ORDER}")
+    texts = trusted.select("text").dropna()
 
+    def counted_in(wave: Wave) -> DataFrame:
+        dealt = texts.mapInArrow(partial(_deal_grams, sharding, wave), PARCEL_SCHEMA)
+        return wave.deliver(dealt, partial(_count_grams, sharding))
 
-def _pick_frequent(frequent: pd.Index, batches: Batches) -> Batches:
-    for grams, probabilities in _opened_probabilities(batches):
-        kept = frequent.get_indexer(grams) >= 0
-        yield pa.record_batch({"gram": grams[kept], "probability": probabilities[kept]})
+    with session_settings(trusted.sparkSession, STEP_SETTINGS):
+        sharding = plan_sharding(texts, order, FREQUENT_GRAMS)
+        layout = Layout(sharding, order, min_count)
+        counts = work.store(*map(counted_in, plan_waves(sharding.shards, sharding.n_words, wave_entries)))
+        shares = counts.mapInArrow(partial(_deal_shares, layout), PARCEL_SCHEMA)
+        totals = work.store(Wave(sharding.shards).deliver(shares, partial(_add_shares, layout.cutoff(1))))
+        tallies = np.zeros((sharding.width + 1, SUM_ROWS), np.int64)
+        for parcel in opened(totals.where(F.col("kind") == TALLIES).toArrow().to_batches()):
+            tallies += parcel.arrays
+    return NgramModel(Summary(layout, tallies), counts.union(totals.where(F.col("kind") == SHARED_SUMS)))
 
 
-def _spread(shared_keys: np.ndarray, own_keys: np.ndarray, frequent: pd.Index) -> np.ndarray:
-    return np.where(frequent.get_indexer(shared_keys) < 0, shared_keys, own_keys)
+def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
+    """The discounts for counts of 1, 2 and more, from how many n-grams have the counts 1 to 4."""
+    if not (n1 and n2 and n3 and n4):
+        return FALLBACK_DISCOUNTS
+    scale = n1 / (n1 + 2 * n2)
+    discounts = (1 - 2 * scale * n2 / n1, 2 - 3 * scale * n3 / n2, 3 - 4 * scale * n4 / n3)
+    return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _dealt(wave: Wave, keys: np.ndarray, wanted: np.ndarray, arrays: Iterable[np.ndarray], kind: int) -> pa.RecordBatch:
-    sent = ((shard, places[wanted[places]]) for shard, places in wave.deal(keys))
-    return wrapped(((shard, [values[places] for values in arrays]) for shard, places in sent), kind)
+class _Level(NamedTuple):
+    """A shard's n-grams of one length, with the places of their suffixes in the next lower level and of their contexts.
 
+    ``sums`` are those of the ``contexts``, as far as this shard knows them. The ``shared`` ones need the other shards'
+    too. The ``leading`` n-grams are themselves shared contexts of the next higher level, in whichever shard.
+    """
 
-def _by_key(parcels: list[list[np.ndarray]]) -> list[np.ndarray]:
-    """The arrays of all parcels, joined and in the order of the first."""
-    arrays = [np.concatenate(values) for values in zip(*parcels)]
-    order = np.argsort(arrays[0])
-    return [values[order] for values in arrays]
+    grams: np.ndarray
+    counts: np.ndarray
+    suffix_of: np.ndarray
+    context_of: np.ndarray
+    contexts: np.ndarray
+    sums: np.ndarray
+    shared: np.ndarray
+    leading: np.ndarray
+
+
+class _Shard:
+    """The ``levels`` from pairs up that follow from one shard's stored counts, in the same order every time."""
+
+    def __init__(self, layout: Layout, stored: Parcel):
+        self._sharding, self.levels = layout.sharding, []
+        grams, counts = _opened_counts(layout.sharding, stored)
+        for length in range(layout.sharding.width, 1, -1):
+            suffixes, suffix_of = distinct_grams(grams[:-1])
+            self.levels.insert(0, self._level(grams, counts, suffix_of, layout.cutoff(length)))
+            passed_on = counts if length > layout.order else np.ones_like(counts)
+            grams, counts = suffixes, sums_at(suffix_of, suffixes.shape[1], passed_on)[0]
+        self._word_counts = counts
+
+        keys = [grams[0]]
+        for level in self.levels:
+            keys += [key_of(level.contexts.take(level.shared, axis=1)), key_of(level.grams.take(level.leading, axis=1))]
+        self.shared_keys, self._cuts = np.concatenate(keys), offsets_of([len(part) for part in keys])[1:-1]
+        self.adders = shard_of(self.shared_keys, layout.sharding.shards)
+
+    def shares(self) -> np.ndarray:
+        """This shard's part of the sums of the ``shared_keys``. It is 0 for those that it only asks about."""
+        shares = np.zeros((SUM_ROWS, len(self.shared_keys)), np.int64)
+        of_words, *others = np.hsplit(shares, self._cuts)
+        of_words[WORD_COUNT] = self._word_counts
+        for level, of_contexts in zip(self.levels, others[::2]):
+            of_contexts[:] = level.sums.take(level.shared, axis=1)
+        return shares
+
+    def received(self, replies: Iterable[Parcel]) -> Iterator[np.ndarray]:
+        """The whole sums of the last words, and then for each level of its shared contexts and its leading n-grams."""
+        ordered = sorted((reply.arrays for reply in replies), key=lambda arrays: arrays[0].item())
+        totals = np.hstack([sums.reshape(SUM_ROWS, -1) for _, sums in ordered])
+        places = np.empty(len(self.adders), np.int64)
+        places[by_shard(self.adders)[0]] = np.arange(totals.shape[1])
+        return iter(np.hsplit(totals.take(places, axis=1), self._cuts))
+
+    def _level(self, grams: np.ndarray, counts: np.ndarray, suffix_of: np.ndarray, cutoff: float) -> _Level:
+        """Every shard has the spread anchors and the start of a text as contexts, since any may be asked for them."""
+        sharding, length = self._sharding, len(grams)
+        everywhere = sharding.spread.to_numpy()[None] if length == 2 else np.full((length - 1, 1), BOUNDARY)
+        contexts, context_of = distinct_grams(np.hstack([everywhere, grams[1:]]))
+        context_of, size = context_of[everywhere.shape[1] :], contexts.shape[1]
+        shared = np.arange(size) if length == 2 else sharding.find_spread(contexts[0])
+        leading = sharding.find_spread(grams[0]) if length < sharding.width else np.arange(0)
+        sums = _context_sums(context_of, size, counts, cutoff)
+        return _Level(grams, counts, suffix_of, context_of, contexts, sums, shared, leading)
+
+
+def _deal_grams(sharding: Sharding, wave: Wave, batches: Batches) -> Batches:
+    def counted(words: np.ndarray) -> tuple[np.ndarray, ...]:
+        grams, places = distinct_grams(words)
+        return np.bincount(places), *sharding.codes.encoded(grams)
+
+    for batch in by_bytes(batches, COUNTING_BYTES * wave.waves):
+        yield wrapped(((shard, counted(words)) for shard, words, _ in sharding.deal(batch, wave)), COUNTS)
+
+
+def _count_grams(sharding: Sharding, batches: Batches) -> Batches:
+    """One parcel for each shard. N-grams that end alike lie side by side in it, which compresses well."""
+    for shard, parcels in opened_shards(batches):
+        held, room = [], 2 * SHARD_ENTRIES
+        for parcel in parcels:
+            held.append(_opened_counts(sharding, parcel))
+            room -= len(held[-1][1])
+            if room < 0:
+                held, room = [_merged(held)], SHARD_ENTRIES
+        grams, counts = _merged(held)
+        order = np.argsort(grams[1] << 32 | grams[0] & 0xFFFFFFFF)
+        yield wrapped([(shard, (counts[order], *sharding.codes.encoded(grams.take(order, axis=1))))], COUNTS)
+
+
+def _deal_shares(layout: Layout, batches: Batches) -> Batches:
+    """Send each shard's tallies, and by their keys its shares of the sums that reach beyond it."""
+    for parcel in opened(batches):
+        shard, sender = _Shard(layout, parcel), np.array([parcel.shard])
+        yield wrapped([(parcel.shard, [_tally(level.counts) for level in shard.levels])], TALLIES)
+        keys, shares, dealt = shard.shared_keys, shard.shares(), Wave(layout.sharding.shards).deal(shard.adders)
+        sent = ((adder, (sender, keys[at], shares.take(at, axis=1).ravel())) for adder, at in dealt if len(at))
+        yield wrapped(sent, SHARED_SUMS)
+
+
+def _add_shares(word_cutoff: float, batches: Batches) -> Batches:
+    """Reply to each sender with the whole sums, in the order of its keys, and add the single words to the tallies."""
+    for adder, parcels in opened_shards(batches):
+        tallies = next(parcels).arrays
+        senders, keys, shares = zip(*(parcel.arrays for parcel in parcels))
+        places, distinct = pd.factorize(np.concatenate(keys))
+        sums = sums_at(places, len(distinct), *np.hstack([share.reshape(SUM_ROWS, -1) for share in shares]))
+        asked = zip(np.concatenate(senders).tolist(), np.split(places, offsets_of([len(part) for part in keys])[1:-1]))
+        yield wrapped(((to, (np.array([adder]), sums.take(at, axis=1).ravel())) for to, at in asked), SHARED_SUMS)
+
+        counts = sums[WORD_COUNT]
+        of_empty_context = _context_sums(np.zeros_like(counts), 1, counts, word_cutoff).ravel()
+        yield wrapped([(adder, (of_empty_context, _tally(counts), *tallies))], TALLIES)
+
+
+def _opened_counts(sharding: Sharding, parcel: Parcel) -> tuple[np.ndarray, np.ndarray]:
+    counts, *coded = parcel.arrays
+    return sharding.codes.decoded(*coded), counts
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of several counted lists, and their counts."""
+    words, counts = (np.concatenate(values, axis=-1) for values in zip(*parts))
+    grams, places = distinct_grams(words)
+    return grams, sums_at(places, grams.shape[1], counts)[0]
+
+
+def _context_sums(context_of: np.ndarray, size: int, counts: np.ndarray, cutoff: float) -> np.ndarray:
+    is_cut = counts < cutoff
+    rows = np.where(is_cut, CUT, CUT + np.minimum(counts, 3))
+    sums = sums_at(rows * size + context_of, SUM_ROWS * size, np.where(is_cut, counts, 1)).reshape(SUM_ROWS, size)
+    np.add.at(sums[TOTAL], context_of, counts)
+    return sums
+
+
+def _tally(counts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(counts, 5), minlength=SUM_ROWS)
+
+
+def _interpolated(own: np.ndarray, inherited: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities and weights, from what n-grams have by their own count and what they get by backing off."""
+    return (own + inherited).astype(np.float32), _in_units(np.log1p(own / inherited))
 
 
 def _in_units(weights: np.ndarray) -> np.ndarray:

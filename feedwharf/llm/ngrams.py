@@ -1,11 +1,13 @@
 """Words and n-grams as 64-bit hashes, so that a model can know any number of them without a list of its words.
 
 Words are split at ASCII white space, and keep their case and punctuation. An n-gram's *key* is the exclusive or of its
-words' hashes, each rotated by its distance from the last word. So n-grams of all orders can share one table, in which 0
-is the empty n-gram.
+words' hashes, each rotated by its distance from the last word. So n-grams of all orders can share one table.
 """
 
+from functools import cached_property
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from feedwharf.llm.arrays import mixed, offsets_of
@@ -19,8 +21,37 @@ ROTATION = 13
 # Bytes of text that are split into words at a time.
 SPLITTING_BYTES = 1 << 19
 
-# The hashes that stand before and after the words of a text.
-START, END = mixed(np.array([1, 2], np.int64)).view(np.int64).tolist()
+# The hash that stands before and after the words of a text.
+BOUNDARY = mixed(np.array([1], np.int64)).view(np.int64).item()
+
+# A word's code is looked for in one of so many slots, a power of two.
+CODE_SLOTS = 1 << 20
+
+
+class WordCodes:
+    """A short spelling of n-grams that loses nothing: common words by their rank, all others by their whole hash."""
+
+    def __init__(self, ranked: np.ndarray, width: int):
+        self._words, self._width = np.append(0, ranked), width
+
+    def encoded(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The code of each word, and the hashes of those whose code is 0."""
+        words = grams.ravel()
+        codes = self._slots[words & CODE_SLOTS - 1].astype(np.int64)
+        codes *= self._words[codes] == words
+        return codes, words.compress(codes == 0)
+
+    def decoded(self, codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        words = self._words[codes]
+        words[np.flatnonzero(codes == 0)] = others
+        return words.reshape(self._width, -1)
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """Of the words that share a slot, the most common one gets it."""
+        slots = np.zeros(CODE_SLOTS, np.int32)
+        slots[self._words[::-1] & CODE_SLOTS - 1] = np.arange(len(self._words) - 1, -1, -1)
+        return slots
 
 
 def ngram_words(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,27 +62,25 @@ def ngram_words(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
     counts = np.diff(words.offsets)
     offsets = offsets_of(counts + (counts > 0))
-    rows = [np.insert(words.hashes.view(np.int64), words.offsets[1:][counts > 0], END)]
+    rows = [np.insert(words.hashes.view(np.int64), words.offsets[1:][counts > 0], BOUNDARY)]
     for _ in range(1, order):
         rows.append(np.roll(rows[-1], 1))
-        rows[-1][offsets[:-1][counts > 0]] = START
+        rows[-1][offsets[:-1][counts > 0]] = BOUNDARY
     return np.stack(rows), offsets
 
 
-def suffix_keys(words: np.ndarray) -> np.ndarray:
-    """For n-grams as ``ngram_words`` gives them, the keys of their last word, of their last two words, and so on."""
-    keys = words.view(np.uint64).copy()
-    for back in range(1, len(keys)):
-        bits = back * ROTATION
-        keys[back] = keys[back - 1] ^ (keys[back] << bits | keys[back] >> 64 - bits)
-    return keys.view(np.int64)
-
-
 def key_of(words: np.ndarray) -> np.ndarray:
     """The keys of whole n-grams as ``ngram_words`` gives them, or of some neighbouring rows of those."""
-    return suffix_keys(words)[-1] if len(words) else np.zeros(words.shape[1], np.int64)
+    keys, *earlier = words.view(np.uint64)
+    for back, hashes in enumerate(earlier, 1):
+        bits = back * ROTATION
+        keys = keys ^ (hashes << bits | hashes >> 64 - bits)
+    return keys.view(np.int64)
 
 
-def first_contexts(order: int) -> np.ndarray:
-    """The contexts of a text's first word, from the empty one up. They are no n-grams of any text."""
-    return np.append(0, suffix_keys(np.full((order - 1, 1), START, np.int64)))
+def distinct_grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams in the order in which they first occur, and the place of each given one among them."""
+    places, keys = pd.factorize(key_of(words))
+    one_of_each = np.empty(len(keys), np.int64)
+    one_of_each[places] = np.arange(len(places))
+    return words.take(one_of_each, axis=1), places

@@ -7,54 +7,80 @@ few *waves*, each for its own share of the shards, so that only that share of it
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedwharf.llm.arrays import by_shard, shard_of
+from feedwharf.llm.arrays import by_shard
 from feedwharf.session import core_count
 
 PARCEL_SCHEMA = "shard int, kind int, arrays array<binary>"
 
-# The entries that one task holds.
+# The entries that a task holds at a time.
 SHARD_ENTRIES = 700_000
 
 # Every wave reads its input again, so there are only a few, and only for so many entries each.
 MOST_WAVES, LEAST_WAVE_ENTRIES = 4, 2_000_000
 
+# A task works off so many shards one after the other, or more where a core would get too many tasks in a wave.
+TASK_SHARDS, MOST_TASKS_PER_CORE = 8, 4
+
 Batches = Iterator[pa.RecordBatch]
 
 
+class Parcel(NamedTuple):
+    """An opened parcel, with its arrays as 64-bit integers."""
+
+    shard: int
+    kind: int
+    arrays: list[np.ndarray]
+
+
 @dataclass(frozen=True)
 class Wave:
-    """One of so many ``waves``, each of which has so many ``shards``."""
+    """One of so many ``waves``, which take turns through all ``shards``."""
 
-    number: int
-    waves: int
     shards: int
+    number: int = 0
+    waves: int = 1
 
-    def takes(self, keys: np.ndarray) -> np.ndarray:
-        """The places of the keys that belong to this wave."""
-        return np.flatnonzero(shard_of(keys, self.waves) == self.number)
+    def takes(self, shards: np.ndarray) -> np.ndarray:
+        """The places of the shard numbers that belong to this wave."""
+        return np.flatnonzero((np.arange(self.shards) % self.waves == self.number).take(shards))
 
-    def deal(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard of this wave that any of the keys belong to, with their places in rising order."""
-        places = self.takes(keys)
-        order, shards, offsets = by_shard(shard_of(keys[places], self.waves * self.shards) - self.number * self.shards)
-        return zip(shards.tolist(), np.split(places[order], offsets[1:-1]))
+    def deal(self, shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each shard of this wave, with the places, if any, at which its number stands, in rising order."""
+        order, present, offsets = by_shard(shards)
+        places = dict(zip(present.tolist(), np.split(order, offsets[1:-1])))
+        return ((shard, places.get(shard, order[:0])) for shard in range(self.number, self.shards, self.waves))
 
-    def deliver(self, parcels: DataFrame, receive: Callable[[Batches], Batches], schema: str) -> DataFrame:
-        """Hand each shard's parcels, in the order of their kinds, to one call of ``receive``."""
-        return parcels.repartitionById(self.shards, "shard").sortWithinPartitions("kind").mapInArrow(receive, schema)
+    def deliver(
+        self, parcels: DataFrame, receive: Callable[[Batches], Batches], schema: str = PARCEL_SCHEMA
+    ) -> DataFrame:
+        """Hand this wave's parcels to ``receive``. One call gets some whole shards, in the order of shard and kind."""
+        cores = core_count(parcels.sparkSession)
+        tasks = cores * min(math.ceil(self.shards / self.waves / cores / TASK_SHARDS), MOST_TASKS_PER_CORE)
+        own = parcels.where(F.col("shard") % self.waves == self.number)
+        dealt = own.repartitionById(tasks, (F.col("shard") / self.waves).cast("int") % tasks)
+        return dealt.sortWithinPartitions("shard", "kind").mapInArrow(receive, schema)
 
 
-def plan_waves(spark: SparkSession, held: int, passing: int = 0) -> list[Wave]:
-    """The waves for so many entries that the shards have to hold, and so many that only stream past them."""
-    waves = min(max((held + passing) // LEAST_WAVE_ENTRIES, 1), MOST_WAVES)
-    shards = max(core_count(spark), math.ceil(held / waves / SHARD_ENTRIES))
-    return [Wave(number, waves, shards) for number in range(waves)]
+def count_shards(spark: SparkSession, entries: int) -> int:
+    """Enough shards to hold so many entries, and as many for each core in each wave."""
+    fewest = core_count(spark) * MOST_WAVES
+    return fewest * max(math.ceil(entries / SHARD_ENTRIES / fewest), 1)
+
+
+def plan_waves(shards: int, entries: int, wave_entries: int = 0) -> list[Wave]:
+    """The waves for moving so many entries. There are no more than it takes to give each ``wave_entries``."""
+    waves = min(max(entries // max(wave_entries, LEAST_WAVE_ENTRIES), 1), MOST_WAVES)
+    return [Wave(shards, number, waves) for number in range(waves)]
 
 
 def wrapped(contents: Iterable[tuple[int, Sequence[np.ndarray]]], kind: int = 0) -> pa.RecordBatch:
@@ -69,16 +95,15 @@ def wrapped(contents: Iterable[tuple[int, Sequence[np.ndarray]]], kind: int = 0)
     )
 
 
-def for_storage(*arrays: np.ndarray) -> pa.RecordBatch:
-    """One parcel that goes to no shard in particular."""
-    return wrapped([(0, arrays)])
+def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
+    for batch in batches:
+        for shard, kind, arrays in zip(batch["shard"].to_pylist(), batch["kind"].to_pylist(), batch["arrays"]):
+            yield Parcel(shard, kind, [_unpacked(packed) for packed in arrays.as_py()])
 
 
-def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The kind of each parcel, and its arrays as 64-bit integers."""
-    for batch in batches:
-        for kind, arrays in zip(batch["kind"].to_pylist(), batch["arrays"]):
-            yield kind, [_unpacked(packed) for packed in arrays.as_py()]
+def opened_shards(batches: Batches) -> Iterator[tuple[int, Iterator[Parcel]]]:
+    """Each shard that was delivered to a task, and the stream of its parcels."""
+    return groupby(opened(batches), attrgetter("shard"))
 
 
 def _packed(values: np.ndarray) -> bytes:

@@ -1,11 +1,13 @@
-"""Scoring documents by joining their n-gram counts with a model table that no single machine need hold.
+"""Scoring documents by joining their n-grams with a model table that no single machine need hold.
 
-The most frequent words and n-grams, which would be the hot keys of that join, are the model's *head*. It is bounded and
-goes to every task. All the rest is dealt out to shards by key. A document sends one entry for each of its distinct
-n-grams outside the head, its text never moves, and each shard answers with one sum per document. A large join runs in
-waves, each of which reads the texts for its own share of the n-grams.
+A document sends one entry for each of its words: the n-gram that ends there, to the one shard that can weigh it. The
+most frequent words are the model's *head*, which is bounded and goes to every task, so that they travel as short codes.
+A task adds up by document what all of its shards find, and answers in parcels, so the rows that Spark handles do not
+multiply with the shards. A large join runs in waves, each of which reads the texts for its own share of the shards.
 """
 
+import math
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,130 +16,130 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwharf.llm.arrays import by_bytes, distinct_within, offsets_of, runs, shard_of
+from feedwharf.llm.arrays import by_bytes, offsets_of, runs, shard_of, sums_at
 from feedwharf.llm.frames import workspace
-from feedwharf.llm.kneser_ney import WEIGHT_UNIT, NgramModel
-from feedwharf.llm.ngrams import SPLITTING_BYTES, first_contexts, ngram_words, suffix_keys
-from feedwharf.llm.parcels import PARCEL_SCHEMA, Batches, Wave, opened, plan_waves, wrapped
+from feedwharf.llm.kneser_ney import QUESTIONS, WEIGHT_UNIT, NgramModel, ShardWeights, Summary
+from feedwharf.llm.ngrams import WordCodes
+from feedwharf.llm.parcels import (
+    PARCEL_SCHEMA,
+    SHARD_ENTRIES,
+    Batches,
+    Wave,
+    opened,
+    opened_shards,
+    plan_waves,
+    wrapped,
+)
 from feedwharf.scratch import materialize
+from feedwharf.session import core_count
 
-# An n-gram is in the head if it makes up one in so many words of the training text, which bounds each order's share.
+# At most so many of the model's ranked words are in the head.
 HEAD_GRAMS = 1 << 18
 
-# Bytes of text whose entries are dealt out together.
-DEALING_BYTES = 2 << 20
+# The entries of so many bytes of text are dealt out together.
+DEALING_BYTES = 8 << 20
 
-# Prose sends about one entry for so many of its bytes.
-BYTES_PER_ENTRY = 4
+# Prose has about one word in so many of its bytes.
+BYTES_PER_ENTRY = 6
 
-# A parcel carries many entries to one shard: model weights, documents' counts, or their finished sums over the head.
-WEIGHTS, COUNTS, HEAD_SUMS = range(3)
+SUM_COLUMNS = ["doc_id", "predicted", "weight"]
 
 
-def perplexities(texts: DataFrame, model: NgramModel) -> DataFrame:
+def perplexities(texts: DataFrame, model: NgramModel, wave_entries: int = 0) -> DataFrame:
     """For each row with a unique ``doc_id`` and a ``text`` that is not null: ``n_words`` and ``perplexity``.
 
     The perplexity is per predicted word, the end of the text counting as one. Without words it is null.
+    ``wave_entries`` is as for ``train_model``.
     """
     spark, texts = texts.sparkSession, texts.select("doc_id", "text")
-    totals = F.sum("predicted").alias("predicted"), F.sum("weight").alias("weight")
-
-    def sums_in(wave: Wave) -> DataFrame:
-        weights = model.table.mapInArrow(partial(dealer.deal_weights, wave), PARCEL_SCHEMA)
-        counts = texts.mapInArrow(partial(dealer.deal_counts, wave), PARCEL_SCHEMA)
-        answers = wave.deliver(counts.union(weights), _answer, "doc_id bigint, predicted bigint, weight bigint")
-        return answers.groupBy("doc_id").agg(*totals)
-
     with workspace(spark, "scoring") as work:
-        dealer, text_bytes = _Dealer(model), texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        waves = plan_waves(spark, model.n_weights, text_bytes // BYTES_PER_ENTRY)
-        sums = materialize(work.store(*map(sums_in, waves)).groupBy("doc_id").agg(*totals))
+        n_texts, entries = measure_texts(texts)
+        scorer = _Scorer(model.summary, Wave(max(core_count(spark), math.ceil(2 * n_texts / SHARD_ENTRIES))))
+        waves = plan_waves(model.summary.layout.sharding.shards, model.n_words + entries, wave_entries)
+        sums = work.store(*(scorer.sums_in(wave, texts, model.table) for wave in waves))
+        sums = materialize(sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in SUM_COLUMNS[1:])))
     perplexity = F.exp(-F.try_divide(F.col("weight") * WEIGHT_UNIT, "predicted") - model.log_uniform)
     n_words = F.greatest(F.col("predicted") - 1, F.lit(0))
     return sums.select("doc_id", n_words.alias("n_words"), perplexity.alias("perplexity"))
 
 
-class _Weights:
-    """A part of the model inside a task."""
-
-    def __init__(self, grams: np.ndarray, weights: np.ndarray):
-        order = np.argsort(grams)
-        distinct, offsets = runs(grams[order])
-        self._grams, self._weights = pd.Index(distinct), np.append(np.add.reduceat(weights[order], offsets[:-1]), 0)
-
-    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weight of each n-gram, 0 where this part lacks it, and where that is so."""
-        places = self._grams.get_indexer(grams)
-        return self._weights[places], places < 0
-
-
-class _Dealer:
-    """Sends the model's weights and the documents' counts to the shards where they meet."""
-
-    def __init__(self, model: NgramModel):
-        self._order, self._least_in_head = model.order, model.n_words / HEAD_GRAMS
-        head = model.table.mapInArrow(self._pick_head, "gram bigint, weight bigint").toArrow()
-        self._head = _Weights(head["gram"].to_numpy(), head["weight"].to_numpy())
-        backoffs, _ = self._head.look_up(first_contexts(model.order))
-        self._per_word, self._per_text = backoffs[0], backoffs[1:].sum()
-
-    def deal_weights(self, wave: Wave, batches: Batches) -> Batches:
-        for _, (grams, occurrences, weights, *_) in opened(batches):
-            sent = np.flatnonzero(~self._in_head(grams, occurrences))
-            yield _parcels(wave, WEIGHTS, np.zeros_like(sent), grams[sent], weights[sent])
-
-    def deal_counts(self, wave: Wave, batches: Batches) -> Batches:
-        for batch in by_bytes(batches, DEALING_BYTES):
-            parts = zip(*(self._count(wave, part) for part in by_bytes([batch], SPLITTING_BYTES)))
-            doc_ids, predicted, head_sums, *entries = (np.concatenate(part) for part in parts)
-            shard, no_grams = shard_of(doc_ids[:1], wave.shards).item(), np.empty(0, np.int64)
-            yield wrapped([(shard, (doc_ids, predicted, no_grams, head_sums))], HEAD_SUMS)
-            yield _parcels(wave, COUNTS, *entries)
-
-    def _pick_head(self, batches: Batches) -> Batches:
-        for _, (grams, occurrences, weights, *_) in opened(batches):
-            in_head = self._in_head(grams, occurrences)
-            yield pa.record_batch({"gram": grams[in_head], "weight": weights[in_head]})
-
-    def _in_head(self, grams: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
-        return (occurrences >= self._least_in_head) | np.isin(grams, first_contexts(self._order))
-
-    def _count(self, wave: Wave, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """Per document its id, predicted words and sum over the head; then the entries for ``_parcels``.
-
-        The words, and what every word and text weighs whatever it says, count in the first wave only.
-        """
-        doc_ids, is_first = batch["doc_id"].to_numpy(), wave.number == 0
-        words, offsets = ngram_words(batch["text"], self._order)
-        predicted, grams = np.diff(offsets) * is_first, suffix_keys(words).T.ravel()
-        taken = wave.takes(grams)
-        grams, offsets, counts = distinct_within(grams[taken], np.searchsorted(taken, offsets * self._order))
-        weights, lacking = self._head.look_up(grams)
-        sums = np.diff(offsets_of(weights * counts)[offsets]) + predicted * self._per_word + is_first * self._per_text
-        sent = np.flatnonzero(lacking)
-        owners = np.repeat(doc_ids, np.diff(np.searchsorted(sent, offsets)))
-        return doc_ids, predicted, sums, owners, grams[sent], counts[sent]
-
-
-def _parcels(wave: Wave, kind: int, owners: np.ndarray, grams: np.ndarray, amounts: np.ndarray) -> pa.RecordBatch:
-    contents = []
-    for shard, entries in wave.deal(grams):
-        doc_ids, doc_offsets = runs(owners[entries])
-        contents.append((shard, (doc_ids, np.diff(doc_offsets), grams[entries], amounts[entries])))
-    return wrapped(contents, kind)
-
-
-def _answer(batches: Batches) -> Batches:
-    """One shard's side of the join. Its weights arrive first."""
-    received, shard = [np.empty((2, 0), np.int64)], None
-    for kind, (doc_ids, sizes, grams, amounts) in opened(batches):
-        if kind == WEIGHTS:
-            received.append(np.stack([grams, amounts]))
-        elif kind == HEAD_SUMS:
-            yield pa.record_batch({"doc_id": doc_ids, "predicted": sizes, "weight": amounts})
-        else:
-            if shard is None:
-                shard, received = _Weights(*np.concatenate(received, axis=1)), []
-            weights, _ = shard.look_up(grams)
-            sums = np.diff(offsets_of(weights * amounts)[offsets_of(sizes)])
-            yield pa.record_batch({"doc_id": doc_ids, "predicted": np.zeros_like(sums), "weight": sums})
+def measure_texts(texts: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how many entries it takes to score their ``text``."""
+    n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return n_texts, (n_bytes or 0) // BYTES_PER_ENTRY
+
+
+class _Scorer:
+    """Sends the documents' n-grams to the model's shards, and the answers ``back`` to shards of documents."""
+
+    def __init__(self, summary: Summary, back: Wave):
+        self._summary, self._sharding, self._back = summary, summary.layout.sharding, back
+        self._head = WordCodes(self._sharding.ranked[:HEAD_GRAMS], self._sharding.width)
+        self._dealing_bytes = DEALING_BYTES
+
+    def sums_in(self, wave: Wave, texts: DataFrame, table: DataFrame) -> DataFrame:
+        """For each document, how many of its words one wave predicts, and their weight."""
+        questions = texts.mapInArrow(partial(self._ask, wave), PARCEL_SCHEMA)
+        answers = wave.deliver(questions.union(table), self._answer)
+        return self._back.deliver(answers, _add_answers, ", ".join(f"{name} bigint" for name in SUM_COLUMNS))
+
+    def _ask(self, wave: Wave, batches: Batches) -> Batches:
+        for batch in by_bytes(batches, self._dealing_bytes * wave.waves):
+            yield wrapped(self._questions(wave, batch), QUESTIONS)
+
+    def _questions(self, wave: Wave, batch: pa.RecordBatch) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+        """For each shard: documents, how many n-grams each has there, and those n-grams."""
+        doc_ids = batch["doc_id"].to_numpy().astype(np.int64)
+        if wave.number == 0:
+            # Documents without words get an answer too.
+            shard = shard_of(doc_ids[:1], wave.shards // wave.waves).item() * wave.waves
+            yield shard, (doc_ids, np.zeros_like(doc_ids), doc_ids[:0], doc_ids[:0])
+        for shard, words, rows in self._sharding.deal(batch, wave):
+            if len(rows):
+                asking, offsets = runs(rows)
+                yield shard, (doc_ids[asking], np.diff(offsets), *self._head.encoded(words))
+
+    def _answer(self, batches: Batches) -> Batches:
+        for sums in _by_document(self._weigh(batches)):
+            dealt = self._back.deal(shard_of(sums[0], self._back.shards))
+            yield wrapped((shard, sums.take(places, axis=1)) for shard, places in dealt if len(places))
+
+    def _weigh(self, batches: Batches) -> Iterator[np.ndarray]:
+        """The ``SUM_COLUMNS`` for each parcel of questions. A shard's part of the model arrives before them."""
+        for _, parcels in opened_shards(batches):
+            stored, weights = [], None
+            for parcel in parcels:
+                if parcel.kind != QUESTIONS:
+                    stored.append(parcel)
+                    continue
+                if weights is None:
+                    weights, stored = ShardWeights(self._summary, stored), []
+                doc_ids, sizes, *coded = parcel.arrays
+                sums = np.diff(offsets_of(weights.of(self._head.decoded(*coded)))[offsets_of(sizes)])
+                yield np.stack([doc_ids, sizes, sums])
+
+
+def _add_answers(batches: Batches) -> Batches:
+    for _, parcels in opened_shards(batches):
+        for sums in _by_document(np.stack(parcel.arrays) for parcel in parcels):
+            yield pa.record_batch(list(sums), SUM_COLUMNS)
+
+
+def _by_document(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Add up arrays of the ``SUM_COLUMNS``. With more documents than a shard holds, some come out more than once."""
+
+    def added_up(held: list[np.ndarray]) -> np.ndarray:
+        doc_ids, *amounts = np.hstack(held)
+        places, distinct = pd.factorize(doc_ids)
+        return np.vstack([distinct, sums_at(places, len(distinct), *amounts)])
+
+    held, room = [], SHARD_ENTRIES
+    for part in parts:
+        held.append(part)
+        room -= part.shape[1]
+        if room < 0:
+            held, room = [added_up(held)], SHARD_ENTRIES
+            if held[0].shape[1] > SHARD_ENTRIES:
+                yield held.pop()
+    if held:
+        yield added_up(held)
