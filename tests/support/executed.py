@@ -1,5 +1,6 @@
 """Looking at all that Spark ran for a job, not only at the plan of its result."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,6 +27,21 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     assert plans
 
 
+@contextmanager
+def rows_made(spark: SparkSession, described_by: str) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of rows out of every plan node whose description has this text."""
+    store, made = spark._jsparkSession.sharedState().statusStore(), []
+    with executed_plans(spark) as plans:
+        yield made
+    executions = store.executionsList()
+    for index, plan in enumerate(plans, executions.size() - len(plans)):
+        if described_by in plan:
+            number = executions.apply(index).executionId()
+            drawn = store.planGraph(number).makeDotFile(store.executionMetrics(number))
+            nodes = "\n".join(line for line in drawn.splitlines() if described_by in line)
+            made += [int(rows.replace(",", "")) for rows in re.findall(r"number of output rows: ([\d,]+)", nodes)]
+
+
 @contextmanager
 def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
     """A list that, after the block, holds the number of tasks of every stage of its jobs."""
