@@ -4,6 +4,7 @@ Many short sequences are held as one array of ``values`` and the ``offsets`` at
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,26 @@ def by_bytes(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
+def streams_by_bytes(batches: Iterable[pa.RecordBatch], limit: int, step: int) -> Iterator[Iterator[pa.RecordBatch]]:
+    """``by_bytes`` without holding a batch's text: each is a stream of parts of about ``step`` bytes, read in turn."""
+    parts = by_bytes(batches, min(step, limit))
+
+    def stream(first: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        room = limit
+        for part in chain([first], parts):
+            yield part
+            if (room := room - part["text"].nbytes) <= 0:
+                return
+
+    return map(stream, parts)
+
+
+def release_freed_memory() -> None:
+    """Arrow and NumPy each keep the memory that they have freed, which neither the other nor Spark can then use."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings that are not null, and their offsets."""
     texts = texts.cast(pa.large_binary())

@@ -15,6 +15,8 @@ STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Python works on a few megabytes of text at a time, so larger batches would only take memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    # Nor need a scan unpack thousands of texts at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A row may hold a megabyte, and a reader unpacks up to a whole row group at once.
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "4",

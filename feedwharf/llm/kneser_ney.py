@@ -33,10 +33,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.errors import ConfigurationError
-from feedwharf.llm.arrays import by_bytes, by_shard, offsets_of, shard_of, sums_at
+from feedwharf.llm.arrays import by_shard, offsets_of, shard_of, streams_by_bytes, sums_at
 from feedwharf.llm.frames import STEP_SETTINGS
 from feedwharf.llm.ngram_shards import COUNTING_BYTES, Sharding, plan_sharding
-from feedwharf.llm.ngrams import BOUNDARY, MAX_ORDER, distinct_grams, key_of
+from feedwharf.llm.ngrams import BOUNDARY, MAX_ORDER, SPLITTING_BYTES, distinct_grams, key_of
 from feedwharf.llm.parcels import (
     PARCEL_SCHEMA,
     SHARD_ENTRIES,
@@ -158,7 +158,8 @@ class ShardWeights:
         shard = _Shard(summary.layout, parcels[0])
         totals = shard.received(parcels[1:])
         probabilities, _ = self._single_words(next(totals)[WORD_COUNT])
-        for length, level in enumerate(shard.levels, 2):
+        for length in range(2, summary.layout.sharding.width + 1):
+            level = shard.levels.pop(0)
             smoothing, sums = summary.smoothing(length), level.sums
             sums[:, level.shared], leading = next(totals), next(totals)
             backoffs = smoothing.backoffs(sums)
@@ -299,13 +300,15 @@ def _deal_grams(sharding: Sharding, wave: Wave, batches: Batches) -> Batches:
         grams, places = distinct_grams(words)
         return np.bincount(places), *sharding.codes.encoded(grams)
 
-    for batch in by_bytes(batches, COUNTING_BYTES * wave.waves):
-        yield wrapped(((shard, counted(words)) for shard, words, _ in sharding.deal(batch, wave)), COUNTS)
+    for parts in streams_by_bytes(batches, COUNTING_BYTES * wave.waves, SPLITTING_BYTES):
+        for shard, words, _ in sharding.deal_stream(parts, wave):
+            yield wrapped([(shard, counted(words))], COUNTS)
 
 
 def _count_grams(sharding: Sharding, batches: Batches) -> Batches:
     """One parcel for each shard. N-grams that end alike lie side by side in it, which compresses well."""
-    for shard, parcels in opened_shards(batches):
+
+    def counted(parcels: Iterable[Parcel]) -> tuple[np.ndarray, ...]:
         held, room = [], 2 * SHARD_ENTRIES
         for parcel in parcels:
             held.append(_opened_counts(sharding, parcel))
@@ -314,18 +317,27 @@ def _count_grams(sharding: Sharding, batches: Batches) -> Batches:
                 held, room = [_merged(held)], SHARD_ENTRIES
         grams, counts = _merged(held)
         order = np.argsort(grams[1] << 32 | grams[0] & 0xFFFFFFFF)
-        yield wrapped([(shard, (counts[order], *sharding.codes.encoded(grams.take(order, axis=1))))], COUNTS)
+        grams = grams.take(order, axis=1)
+        return counts[order], *sharding.codes.encoded(grams)
+
+    for shard, parcels in opened_shards(batches):
+        yield wrapped([(shard, counted(parcels))], COUNTS)
 
 
 def _deal_shares(layout: Layout, batches: Batches) -> Batches:
     """Send each shard's tallies, and by their keys its shares of the sums that reach beyond it."""
-    for parcel in opened(batches):
+
+    def shares_of(parcel: Parcel) -> Batches:
         shard, sender = _Shard(layout, parcel), np.array([parcel.shard])
         yield wrapped([(parcel.shard, [_tally(level.counts) for level in shard.levels])], TALLIES)
         keys, shares, dealt = shard.shared_keys, shard.shares(), Wave(layout.sharding.shards).deal(shard.adders)
         sent = ((adder, (sender, keys[at], shares.take(at, axis=1).ravel())) for adder, at in dealt if len(at))
         yield wrapped(sent, SHARED_SUMS)
 
+    # Each shard is let go before the next is built.
+    for parcel in opened(batches):
+        yield from shares_of(parcel)
+
 
 def _add_shares(word_cutoff: float, batches: Batches) -> Batches:
     """Reply to each sender with the whole sums, in the order of its keys, and add the single words to the tallies."""
@@ -348,8 +360,9 @@ def _opened_counts(sharding: Sharding, parcel: Parcel) -> tuple[np.ndarray, np.n
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The different n-grams of several counted lists, and their counts."""
+    """The different n-grams of several counted lists, and their counts. Empties ``parts``, to hold them only once."""
     words, counts = (np.concatenate(values, axis=-1) for values in zip(*parts))
+    parts.clear()
     grams, places = distinct_grams(words)
     return grams, sums_at(places, grams.shape[1], counts)[0]
 

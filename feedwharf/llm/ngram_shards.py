@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwharf.llm.arrays import by_bytes, shard_of
+from feedwharf.llm.arrays import by_bytes, by_shard, offsets_of, shard_of, streams_by_bytes
 from feedwharf.llm.ngrams import BOUNDARY, SPLITTING_BYTES, WordCodes, ngram_words
 from feedwharf.llm.parcels import Batches, Wave, count_shards
 
@@ -53,11 +53,24 @@ class Sharding:
 
     def deal(self, batch: pa.RecordBatch, wave: Wave) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each shard of a wave, its n-grams in the batch's ``text``, and the row that each is from, in rising order."""
-        parts = (self._taken(part["text"], wave) for part in by_bytes([batch], SPLITTING_BYTES))
-        words, shards, sizes = (np.concatenate(values, axis=-1) for values in zip(*parts))
-        rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        for shard, places in wave.deal(shards):
-            yield shard, words.take(places, axis=1), rows[places]
+        return self.deal_stream(by_bytes([batch], SPLITTING_BYTES), wave)
+
+    def deal_stream(self, parts: Batches, wave: Wave) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """``deal`` for a batch that comes in small parts. The call reads all, and holds just the wave's n-grams."""
+        held, first_row = [], 0
+        for part in parts:
+            words, shards, sizes = self._taken(part["text"], wave)
+            rows = np.repeat(np.arange(first_row, first_row + len(part), dtype=np.int32), sizes)
+            order, offsets = by_shard(shards)[0], offsets_of(np.bincount(shards, minlength=self.shards))
+            held.append((words.take(order, axis=1), rows[order], offsets))
+            first_row += len(part)
+
+        def gathered(shard: int) -> tuple[int, np.ndarray, np.ndarray]:
+            spans = ((words, rows, slice(offsets[shard], offsets[shard + 1])) for words, rows, offsets in held)
+            own = [(words[:, at], rows[at]) for words, rows, at in spans]
+            return shard, *(np.concatenate(values, axis=-1) for values in zip(*own))
+
+        return map(gathered, wave.own_shards)
 
     def _taken(self, texts: pa.Array, wave: Wave) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The n-grams that belong to a wave, their shards, and how many of them each text has."""
@@ -84,8 +97,8 @@ def plan_sharding(texts: DataFrame, order: int, most_spread: int) -> Sharding:
 
 def _repeated_words(batches: Batches) -> Batches:
     """The counts of the words that recur within a batch. The word 0 stands for all words, and so ranks first."""
-    for batch in by_bytes(batches, COUNTING_BYTES):
-        words = np.hstack([ngram_words(part["text"], 1)[0] for part in by_bytes([batch], SPLITTING_BYTES)])
+    for parts in streams_by_bytes(batches, COUNTING_BYTES, SPLITTING_BYTES):
+        words = np.hstack([ngram_words(part["text"], 1)[0] for part in parts])
         distinct, counts = np.unique(words, return_counts=True)
         kept = counts > 1
         yield pa.record_batch({"word": np.append(distinct[kept], 0), "n": np.append(counts[kept], words.size)})

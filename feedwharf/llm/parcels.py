@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwharf.llm.arrays import by_shard
+from feedwharf.llm.arrays import by_shard, release_freed_memory
 from feedwharf.session import core_count
 
 PARCEL_SCHEMA = "shard int, kind int, arrays array<binary>"
@@ -50,6 +50,10 @@ class Wave:
     number: int = 0
     waves: int = 1
 
+    @property
+    def own_shards(self) -> range:
+        return range(self.number, self.shards, self.waves)
+
     def takes(self, shards: np.ndarray) -> np.ndarray:
         """The places of the shard numbers that belong to this wave."""
         return np.flatnonzero((np.arange(self.shards) % self.waves == self.number).take(shards))
@@ -58,7 +62,7 @@ class Wave:
         """Each shard of this wave, with the places, if any, at which its number stands, in rising order."""
         order, present, offsets = by_shard(shards)
         places = dict(zip(present.tolist(), np.split(order, offsets[1:-1])))
-        return ((shard, places.get(shard, order[:0])) for shard in range(self.number, self.shards, self.waves))
+        return ((shard, places.get(shard, order[:0])) for shard in self.own_shards)
 
     def deliver(
         self, parcels: DataFrame, receive: Callable[[Batches], Batches], schema: str = PARCEL_SCHEMA
@@ -90,7 +94,8 @@ def wrapped(contents: Iterable[tuple[int, Sequence[np.ndarray]]], kind: int = 0)
         {
             "shard": pa.array([shard for shard, _ in rows], pa.int32()),
             "kind": pa.array([kind] * len(rows), pa.int32()),
-            "arrays": pa.array([arrays for _, arrays in rows], pa.list_(pa.binary())),
+            # From NumPy's allocator, so that a large parcel fills the room that its arrays have left.
+            "arrays": pa.array([row[1] for row in rows], pa.list_(pa.binary()), memory_pool=pa.system_memory_pool()),
         }
     )
 
@@ -103,7 +108,9 @@ def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
 
 def opened_shards(batches: Batches) -> Iterator[tuple[int, Iterator[Parcel]]]:
     """Each shard that was delivered to a task, and the stream of its parcels."""
-    return groupby(opened(batches), attrgetter("shard"))
+    release_freed_memory()
+    yield from groupby(opened(batches), attrgetter("shard"))
+    release_freed_memory()
 
 
 def _packed(values: np.ndarray) -> bytes:

@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwharf.llm.arrays import by_bytes, offsets_of, runs, shard_of, sums_at
+from feedwharf.llm.arrays import offsets_of, runs, shard_of, streams_by_bytes, sums_at
 from feedwharf.llm.frames import workspace
 from feedwharf.llm.kneser_ney import QUESTIONS, WEIGHT_UNIT, NgramModel, ShardWeights, Summary
-from feedwharf.llm.ngrams import WordCodes
+from feedwharf.llm.ngrams import SPLITTING_BYTES, WordCodes
 from feedwharf.llm.parcels import (
     PARCEL_SCHEMA,
     SHARD_ENTRIES,
     Batches,
+    Parcel,
     Wave,
     opened,
     opened_shards,
@@ -84,39 +85,47 @@ class _Scorer:
         return self._back.deliver(answers, _add_answers, ", ".join(f"{name} bigint" for name in SUM_COLUMNS))
 
     def _ask(self, wave: Wave, batches: Batches) -> Batches:
-        for batch in by_bytes(batches, self._dealing_bytes * wave.waves):
-            yield wrapped(self._questions(wave, batch), QUESTIONS)
+        for parts in streams_by_bytes(batches, self._dealing_bytes * wave.waves, SPLITTING_BYTES):
+            for question in self._questions(wave, parts):
+                yield wrapped([question], QUESTIONS)
 
-    def _questions(self, wave: Wave, batch: pa.RecordBatch) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    def _questions(self, wave: Wave, parts: Batches) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
         """For each shard: documents, how many n-grams each has there, and those n-grams."""
-        doc_ids = batch["doc_id"].to_numpy().astype(np.int64)
+        ids = []
+
+        def noted(part: pa.RecordBatch) -> pa.RecordBatch:
+            ids.append(part["doc_id"].to_numpy().astype(np.int64))
+            return part
+
+        dealt = self._sharding.deal_stream(map(noted, parts), wave)
+        doc_ids = np.concatenate(ids)
         if wave.number == 0:
             # Documents without words get an answer too.
             shard = shard_of(doc_ids[:1], wave.shards // wave.waves).item() * wave.waves
             yield shard, (doc_ids, np.zeros_like(doc_ids), doc_ids[:0], doc_ids[:0])
-        for shard, words, rows in self._sharding.deal(batch, wave):
+        for shard, words, rows in dealt:
             if len(rows):
                 asking, offsets = runs(rows)
                 yield shard, (doc_ids[asking], np.diff(offsets), *self._head.encoded(words))
 
     def _answer(self, batches: Batches) -> Batches:
-        for sums in _by_document(self._weigh(batches)):
+        weighed = (sums for _, parcels in opened_shards(batches) for sums in self._weigh(parcels))
+        for sums in _by_document(weighed):
             dealt = self._back.deal(shard_of(sums[0], self._back.shards))
             yield wrapped((shard, sums.take(places, axis=1)) for shard, places in dealt if len(places))
 
-    def _weigh(self, batches: Batches) -> Iterator[np.ndarray]:
-        """The ``SUM_COLUMNS`` for each parcel of questions. A shard's part of the model arrives before them."""
-        for _, parcels in opened_shards(batches):
-            stored, weights = [], None
-            for parcel in parcels:
-                if parcel.kind != QUESTIONS:
-                    stored.append(parcel)
-                    continue
-                if weights is None:
-                    weights, stored = ShardWeights(self._summary, stored), []
-                doc_ids, sizes, *coded = parcel.arrays
-                sums = np.diff(offsets_of(weights.of(self._head.decoded(*coded)))[offsets_of(sizes)])
-                yield np.stack([doc_ids, sizes, sums])
+    def _weigh(self, parcels: Iterable[Parcel]) -> Iterator[np.ndarray]:
+        """The ``SUM_COLUMNS`` for each parcel of questions to one shard. Its part of the model arrives before them."""
+        stored, weights = [], None
+        for parcel in parcels:
+            if parcel.kind != QUESTIONS:
+                stored.append(parcel)
+                continue
+            if weights is None:
+                weights, stored = ShardWeights(self._summary, stored), []
+            doc_ids, sizes, *coded = parcel.arrays
+            sums = np.diff(offsets_of(weights.of(self._head.decoded(*coded)))[offsets_of(sizes)])
+            yield np.stack([doc_ids, sizes, sums])
 
 
 def _add_answers(batches: Batches) -> Batches:
