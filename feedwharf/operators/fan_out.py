@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from feedwharf.folders import Folder
 from feedwharf.functions.columns import constant
 from feedwharf.scratch import WorkFolder
-from feedwharf.session import run_concurrently
+from feedwharf.session import TASK_BYTES, run_concurrently, share_tasks
 
 Result = TypeVar("Result")
 
 # Spark would split even a tiny target among all cores, which the other targets' jobs keep busy anyway.
 LEAST_TASK_BYTES = 128 << 10
 
+# Bytes tell only roughly how much work a target is, so each core gets enough tasks for them to even out.
+TASKS_PER_CORE = 12
+
 
 def fan_out(
     rows: DataFrame, column: str, targets: Sequence[str], job: Callable[[str, DataFrame], Result]
@@ -31,9 +34,11 @@ def fan_out(
     with WorkFolder(spark, "fan-out") as work:
         parts = work.store_parts(rows, place)
         folders = {target: parts[number] for number, target in enumerate(targets, 1) if number in parts}
+        sizes = {target: Folder(spark, folder).size_bytes() for target, folder in folders.items()}
+        shares = share_tasks(spark, {target: size / LEAST_TASK_BYTES for target, size in sizes.items()}, TASKS_PER_CORE)
 
         def run(target: str) -> Result:
-            most_tasks = math.ceil(Folder(spark, folders[target]).size_bytes() / LEAST_TASK_BYTES)
+            most_tasks = max(shares[target], math.ceil(sizes[target] / TASK_BYTES))
             return job(target, spark.read.schema(rows.schema).parquet(folders[target]).coalesce(most_tasks))
 
         return dict(zip(folders, run_concurrently(spark, run, folders)))

@@ -87,6 +87,15 @@ def spread_names(names: DataFrame, *by: str) -> DataFrame:
     return names.repartition(max(core_count(names.sparkSession), math.ceil((total or 0) / TASK_BYTES)), *by)
 
 
+def share_tasks(spark: SparkSession, work: Mapping[Item, float], per_core: int) -> dict[Item, int]:
+    """How many tasks each of some jobs that run side by side gets, where one unit of ``work`` is worth a task.
+
+    Together they get about ``per_core`` tasks for each core at most. More would only pay again for starting up.
+    """
+    per_task = max(sum(work.values()) / (per_core * core_count(spark)), 1)
+    return {job: max(math.ceil(units / per_task), 1) for job, units in work.items()}
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle.
 
