@@ -53,6 +53,9 @@ LEAST_TASK_FILES, LEAST_TASK_BYTES = 500, 4 << 20
 # With fewer rows than this, a dictionary only makes a file larger.
 DICTIONARY_ROWS = 200
 
+# With fewer rows than this, each column's least and greatest value cost more to write and read than they could save.
+STATISTICS_ROWS = 100
+
 PLAIN_TYPES = (T.StringType, T.BooleanType, T.NumericType, T.DateType, T.TimestampType)
 CODECS = {"snappy": "snappy", "gzip": "gzip", "zstd": "zstd", "none": "none", "uncompressed": "none"}
 
@@ -211,6 +214,7 @@ def _write_file(row_groups: Iterator[pa.Table], folder: str, name: str, footer:
     os.makedirs(folder, exist_ok=True)
     first, hidden = next(row_groups), f"{folder}/.{uuid.uuid4().hex}"
     how = {"compression": codec, "use_dictionary": first.num_rows >= DICTIONARY_ROWS, "store_schema": False}
+    how["write_statistics"] = first.num_rows >= STATISTICS_ROWS
     with pa.output_stream(hidden, None, 1 << 16) as stream, pq.ParquetWriter(stream, first.schema, **how) as writer:
         for rows in chain([first], row_groups):
             writer.write_table(rows)
