@@ -6,7 +6,6 @@ and its tasks open the files with Arrow. The folders and files are those of any
 """
 
 import json
-import math
 import os
 import re
 import shutil
@@ -35,7 +34,7 @@ from feedwharf.functions.columns import constant_rows
 from feedwharf.functions.quoting import identifier, identifiers
 from feedwharf.operators.expand import BATCH_BYTES, BATCH_ROWS, expand_rows
 from feedwharf.scratch import materialize
-from feedwharf.session import spread_names
+from feedwharf.session import share_tasks, spread_names
 
 # The entry of a Parquet footer in which Spark keeps the schema that it wrote.
 SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
@@ -50,6 +49,9 @@ MANY_FILES, SMALL_FILE_BYTES = 64, 1 << 20
 # Starting a task is worth it for so many files, or so many bytes of them.
 LEAST_TASK_FILES, LEAST_TASK_BYTES = 500, 4 << 20
 
+# Tables that are read together share about so many tasks for each core.
+TASKS_PER_CORE = 4
+
 # With fewer rows than this, a dictionary only makes a file larger.
 DICTIONARY_ROWS = 200
 
@@ -138,8 +140,8 @@ def list_files(spark: SparkSession, tables: Mapping[str, Path]) -> dict[str, Dat
     listed = expand_rows(tops, files, ["top"], "path string, bytes bigint", ["table_name"])
     listed = materialize(spread_names(listed, "path"))
     work = F.count("*") / LEAST_TASK_FILES + F.sum("bytes") / LEAST_TASK_BYTES
-    tasks = dict(listed.groupBy("table_name").agg(work).collect())
-    return {name: listed.where(F.col("table_name") == name).coalesce(math.ceil(tasks.get(name, 1))) for name in tables}
+    tasks = share_tasks(spark, dict(listed.groupBy("table_name").agg(work).collect()), TASKS_PER_CORE)
+    return {name: listed.where(F.col("table_name") == name).coalesce(tasks.get(name, 1)) for name in tables}
 
 
 def read_listed(files: DataFrame, schema: T.StructType, partition_by: Sequence[str]) -> DataFrame:
@@ -151,7 +153,9 @@ def read_listed(files: DataFrame, schema: T.StructType, partition_by: Sequence[s
     def pieces(paths: Iterable[str]) -> Iterator[Piece]:
         for path in paths:
             with pa.OSFile(path) as stream:
-                file = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us")
+                # A small file is fetched with one request, and not with one for each column.
+                source = pa.BufferReader(stream.read_buffer()) if stream.size() < SMALL_FILE_BYTES else stream
+                file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
                 names = file.schema_arrow.names
                 wanted = [name for name in names if name.lower() in in_files] or names[:1]
                 for rows in file.iter_batches(BATCH_ROWS, columns=wanted, use_threads=False):
