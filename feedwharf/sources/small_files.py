@@ -228,14 +228,16 @@ def _write_file(row_groups: Iterator[pa.Table], folder: str, name: str, footer:
 
 def _move_into(draft: str, table: str, depth: int, kept: str | None) -> None:
     """Move the partitions that lie ``depth`` folders below a draft. Given ``kept``, stored ones go there first."""
-    for name in [entry.name for entry in _visible(draft)]:
+    is_stored = {entry.name: os.path.exists(f"{table}/{entry.name}") for entry in _visible(draft)}
+    if kept and depth == 1 and any(is_stored.values()):
+        os.makedirs(kept, exist_ok=True)
+    for name in is_stored:
         new, stored = f"{draft}/{name}", f"{table}/{name}"
-        if not os.path.exists(stored):
+        if not is_stored[name]:
             os.rename(new, stored)
         elif depth > 1 or not kept:
             _move_into(new, stored, depth - 1, kept and f"{kept}/{name}")
         else:
-            os.makedirs(kept, exist_ok=True)
             os.rename(stored, f"{kept}/{name}")
             try:
                 os.rename(new, stored)
