limit_files_per_partition: write one file a day without a shuffle

Symptom: The query shuffled 232 MB for 27 MB of vendor costs.
Evidence: Both limited writes sent all 2,256,311 rows through an exchange, 111 MB for the limit of 1 and 122 MB for the limit of 4, although the write without a limit already parts the rows by day.
Fix: The new write_compacted gives each folder of a stored table to one task, which writes it as one file. The table with a limit of 1 is made that way from the table without a limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 595 -> 536 s, shuffle 2.42 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.93 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2668 -> 2350 s, shuffle 14.36 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 5.57 GB, longest task 90 -> 102 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 512 -> 634 s, shuffle 2.65 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.95 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -70,12 +70,16 @@ def limit_files_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def written(limit: int) -> DataFrame:
         path = f"{folder}/vendor_costs_{limit}"
-        parquet.write_partitions(costs, path, ["ingest_ds"], files_per_partition=limit)
+        if limit == 1:
+            parquet.write_compacted(spark, f"{folder}/vendor_costs_0", path, ["ingest_ds"], costs.schema)
+        else:
+            parquet.write_partitions(costs, path, ["ingest_ds"], files_per_partition=limit)
         sizes = parquet.partition_sizes(parquet.read_table(spark, path, costs.schema), ["ingest_ds"])
         return sizes.select(F.lit(limit).alias("object_per_partition"), "*")
 
     with parquet.small_write_tasks(spark), parquet.partition_discovery(spark):
-        return union_all(run_concurrently(spark, written, (0, 1, 4)))
+        # The table without a limit comes first: it parts the rows by day, which spares the limit of 1 its shuffle.
+        return union_all([written(0), *run_concurrently(spark, written, (1, 4))])
 
 
 def read_parquet_partition(spark: SparkSession, data_dir: str) -> DataFrame:

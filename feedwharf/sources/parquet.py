@@ -17,6 +17,7 @@ from feedwharf.errors import ConfigurationError, TableReadError, TableWriteError
 from feedwharf.folders import MARK_SUCCESS, WITHOUT_CHECKSUM_FILES, Folder
 from feedwharf.functions.quoting import identifiers
 from feedwharf.operators.conform import conform
+from feedwharf.operators.setops import union_all
 from feedwharf.session import core_count, session_settings, unsorted_writes
 from feedwharf.sources.small_files import mounted_folder, put_partitions
 
@@ -28,6 +29,9 @@ VERSION_ENDING = re.compile(r"\.v([0-9]+)\Z")
 # Each file that a task has open holds one row group in memory.
 ROW_GROUP_BYTES = 16 << 20
 
+# Each partition that a job compacts adds a scan to its plan, so a job takes just enough to keep the cores busy.
+COMPACTED_PER_CORE = 4
+
 
 class PathRead(NamedTuple):
     """The rows found under some paths, and the paths that matched nothing."""
@@ -87,6 +91,24 @@ def write_partitions(
         raise TableWriteError(f"Cannot write the table at {path}") from error
 
 
+def write_compacted(
+    spark: SparkSession, source: str, path: str, partition_by: Sequence[str], schema: StructType | str
+) -> None:
+    """Write each partition of the stored table at ``source`` to the table at ``path``, as one file.
+
+    The task that writes a partition reads just that partition's folder, so nothing is shuffled.
+    """
+    if not partition_by:
+        raise ConfigurationError(f"Compacting {source} needs its partition columns")
+    folders = [f"{source}/{name}" for name in Folder(spark, source).matches("/".join("*=*" for _ in partition_by))]
+    per_job = COMPACTED_PER_CORE * core_count(spark)
+    # Spark runs a union in a single task if each of its inputs has exactly one. This input has none.
+    no_rows = read_files(spark, source, [], schema)
+    for start in range(0, max(len(folders), 1), per_job):
+        parts = [read_files(spark, source, [folder], schema).coalesce(1) for folder in folders[start : start + per_job]]
+        write_partitions(union_all([no_rows, *parts]), path, partition_by, files_per_partition=1, gathered=True)
+
+
 def write_version(rows: DataFrame, path: str, partition_by: Sequence[str], files_per_partition: int = 0) -> None:
     """Replace a whole table by writing its next version, which counts only once it is complete. Nothing is removed."""
     spark = rows.sparkSession
