cost_version_history: pick winners and versions in one shuffle

Symptom: The query shuffled 203 MB for 27 MB of vendor costs.
Evidence: Rows went through an exchange by key and extract (132 MB) and then one by key (71 MB). Reducing before the first removed only 0.5% of the rows.
Fix: Histories and change feeds now shuffle once, by key. A sketch of fixed size first shows how keys repeat: hot keys are reduced before that shuffle, and tables full of repeats keep the two-step plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 513 -> 477 s, shuffle 2.20 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.34 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 1992 -> 1982 s, shuffle 13.57 -> 7.28 GB, spill 4.76 -> 0.00 GB, read 1.78 -> 2.06 GB, longest task 67 -> 39 s, peak JVM execution memory of a task 2651 -> 185 MB; with hot keys, at 1 GB of input CPU 460 -> 477 s, shuffle 1.88 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.68 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -4,6 +4,7 @@ Such a table has its source columns, the first being the key, and then ``input_f
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,19 @@ from feedwharf.operators.ordered import greatest_row
 # The source column that rises with every edit of a row.
 ROW_VERSION = "ts"
 
+# The sketch of frequent keys must track six times as many as it reports to find all with a thousandth of the rows.
+REPORTED_KEYS, TRACKED_KEYS = 1000, 6000
+
+# Up to this many losing rows for each winner cost less to shuffle than a second shuffle of the winners does.
+RARE_REPEATS = 0.25
+
+
+class Repeats(NamedTuple):
+    """The most common of the keys with over two rows an extract, and whether the other keys rarely repeat."""
+
+    frequent_keys: list[int]
+    otherwise_rare: bool
+
 
 def source_columns(table: DataFrame) -> list[str]:
     """The columns that came from the source system."""
@@ -82,11 +96,44 @@ def versioned_rows(table: DataFrame, needed: Sequence[str] | None = None, keep:
     return with_row_key(table).where(F.col("row_key").isNotNull()).select("row_key", *deciding, *keep)
 
 
-def winners(table: DataFrame, needed: Sequence[str] | None = None, within: Sequence[str] = ()) -> DataFrame:
-    """For each ``row_key``, and each value of ``within``, the row with the greatest row version."""
-    return greatest_row(versioned_rows(table, needed, within), ["row_key", *within], [ROW_VERSION])
+def estimate_repeats(table: DataFrame) -> Repeats:
+    """How keys repeat within the extracts, by sketches of fixed size. It decides only how rows are shuffled."""
+    day = keys.name_day("input_file_name")
+    # Before a shuffle, a task can reduce only the repeats among its own rows.
+    group = F.xxhash64("row_key", day, F.spark_partition_id())
+    keyed = with_row_key(table).select("row_key", day.alias("day"), group.alias("group"))
+    rows, days, groups, common = keyed.agg(
+        F.count("row_key"),
+        F.approx_count_distinct("day"),
+        F.approx_count_distinct("group"),
+        F.expr(f"approx_top_k(row_key, {REPORTED_KEYS}, {TRACKED_KEYS})"),
+    ).first()
+    frequent = {key: count for key, count in common if key is not None and count > 2 * days}
+    return Repeats(list(frequent), rows - sum(frequent.values()) <= (1 + RARE_REPEATS) * groups)
+
+
+def winners(
+    table: DataFrame, needed: Sequence[str] | None = None, within: Sequence[str] = (), repeats: Repeats | None = None
+) -> DataFrame:
+    """For each ``row_key``, and each value of ``within``, the row with the greatest row version.
+
+    If ``repeats`` shows that there is little to reduce before the shuffle, rows are shuffled by ``row_key`` alone. A
+    window over each key's winners then needs no second shuffle.
+    """
+    rows, group = versioned_rows(table, needed, within), ["row_key", *within]
+    if repeats and repeats.otherwise_rare:
+        rows = _reduce_keys(rows, group, repeats.frequent_keys).repartition("row_key")
+    return greatest_row(rows, group, [ROW_VERSION])
 
 
 def current_rows(table: DataFrame, needed: Sequence[str] | None = None) -> DataFrame:
     """The winners of the newest extract: the table as the source system has it now."""
     return winners(newest_extract(table), needed)
+
+
+def _reduce_keys(rows: DataFrame, group: Sequence[str], row_keys: Sequence[int]) -> DataFrame:
+    """Keep only the winners of some keys, whose rows would swamp a task, and all rows of the others."""
+    if not row_keys:
+        return rows
+    chosen = F.col("row_key").isin(*row_keys)
+    return rows.where(~chosen).unionByName(greatest_row(rows.where(chosen), group, [ROW_VERSION]))

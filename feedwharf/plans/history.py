@@ -144,7 +144,8 @@ def _key_steps(table: DataFrame, spec: TableSpec, days: Column) -> DataFrame:
     untracked = (spec.source_columns[0], extracts.ROW_VERSION)
     values = [reading(*column).alias(column.name) for column in spec.data_columns if column.name not in untracked]
     place = F.array_position(days, keys.name_day("input_file_name")) - 1
-    winners = extracts.winners(extracts.dated(table).withColumn("extract_no", place.cast("int")), within=["extract_no"])
+    numbered = extracts.dated(table).withColumn("extract_no", place.cast("int"))
+    winners = extracts.winners(numbered, within=["extract_no"], repeats=extracts.estimate_repeats(table))
 
     number, over_time = F.col("extract_no"), _key_over_time()
     return winners.select("row_key", number, F.struct(*values).alias("new")).withColumns(

@@ -5,6 +5,7 @@ import pytest
 from feedwharf.operators import extracts
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, plan_of
+from tests.support.executed import executed_plans
 
 SCHEMA = "key string, name string, note string, ts string, input_file_name string, delivered_at timestamp_ntz"
 EARLY, LATE = datetime(2024, 7, 2), datetime(2024, 7, 3)
@@ -33,6 +34,21 @@ def test_current_rows_are_the_winners_of_the_newest_extract(table):
     assert_same_rows(extracts.current_rows(table).select("row_key", "name"), [(2, "new"), (3, "tie")])
 
 
+@pytest.mark.parametrize("frequent_keys", [[], [2], [1, 2, 3, 4, 5]])
+@pytest.mark.parametrize("otherwise_rare", [True, False])
+def test_no_estimate_of_the_repeats_changes_a_winner(table, frequent_keys, otherwise_rare):
+    rows, repeats = extracts.with_file_day(table.union(table)), extracts.Repeats(frequent_keys, otherwise_rare)
+    found = extracts.winners(rows, within=["ingest_ds"], repeats=repeats)
+    assert_same_rows(found, extracts.winners(rows, within=["ingest_ds"]))
+
+
+def test_repeats_are_estimated_from_the_key_and_the_file_name_alone(spark, table, tmp_path):
+    table.write.parquet(str(tmp_path / "table"))
+    with executed_plans(spark) as plans:
+        assert extracts.estimate_repeats(spark.read.parquet(str(tmp_path / "table"))).frequent_keys == []
+    assert "ReadSchema: struct<key:string,input_file_name:string>" in plans[-1]
+
+
 def test_a_table_without_extracts_has_no_current_rows(table):
     assert extracts.current_rows(table.where(table.name == "undated")).isEmpty()
 

@@ -13,7 +13,8 @@ from feedwharf.sources.parquet import read_table
 from feedwharf.sources.specs import TableSpec
 from feedwharf.sources.state import StateStore
 from tests.support.builders import data_files, frame
-from tests.support.compare import assert_same_rows, values_of
+from tests.support.compare import assert_same_rows, plan_of, values_of
+from tests.support.executed import rows_shuffled
 
 SPEC = TableSpec.from_config(
     {
@@ -31,6 +32,9 @@ EXTRACTS = {
     "20240705": [("1", "5", "04"), ("2", "unfit", "02")],
 }
 
+# How often each row comes, so that no key is frequent, one is, or all are.
+REPEATS = ["1", "2", "if(key = '2', 50, 1)", "50"]
+
 
 @pytest.fixture
 def costs(spark):
@@ -38,6 +42,36 @@ def costs(spark):
     return frame(spark, rows, "key string, cost string, ts string, input_file_name string, delivered_at timestamp_ntz")
 
 
+@pytest.fixture
+def odd_costs(spark):
+    # Made up for the test: ties that the key's spelling or the raw cost decides, nulls, and a day without any key.
+    rows = [
+        ("1", "5", "01", "20240701Costs.csv"),
+        ("01", "6", "01", "20240701Costs.csv"),
+        ("1", "8", "01", "20240702Costs.csv"),
+        ("1 ", "7", "01", "20240702Costs.csv"),
+        ("2", "9", None, "20240701Costs.csv"),
+        ("2", "10", None, "20240701Costs.csv"),
+        ("2", None, "", "20240702Costs.csv"),
+        ("2", "3", None, "20240702Costs.csv"),
+        (None, "1", "01", "20240703Costs.csv"),
+        ("", "1", "01", "20240703Costs.csv"),
+        ("2", "", "01", "20240704Costs.csv"),
+        ("3", "1", "01", "20240799Costs.csv"),
+        ("3", "1", "01", None),
+    ]
+    return frame(spark, rows, "key string, cost string, ts string, input_file_name string")
+
+
+def repeated(table, times: str):
+    return table.withColumn("copy", F.explode(F.expr(f"sequence(1, {times})"))).drop("copy")
+
+
+def large_extract(spark, size: int, key: str):
+    columns = (f"string({key}) AS key", "string(id) AS cost", "'01' AS ts", "'20240701Costs.csv' AS input_file_name")
+    return spark.range(size, numPartitions=4).selectExpr(*columns)
+
+
 def july(day: int) -> date:
     return date(2024, 7, day)
 
@@ -71,6 +105,43 @@ def test_version_history(costs):
     )
 
 
+@pytest.mark.parametrize("times", REPEATS)
+def test_version_history_of_ties_nulls_and_repeated_rows(odd_costs, times):
+    assert_same_rows(
+        history.version_history(repeated(odd_costs, times), SPEC),
+        [
+            (1, 1, july(1), july(2), 5),
+            (1, 2, july(2), july(3), 7),
+            (2, 1, july(1), july(2), 9),
+            (2, 2, july(2), july(3), None),
+            (2, 3, july(4), None, None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("kept", ["false", "key IS NULL", "key = '3'"])
+def test_there_are_no_versions_without_dated_keys(odd_costs, kept):
+    assert history.version_history(odd_costs.where(kept), SPEC).isEmpty()
+
+
+def test_a_version_history_takes_one_shuffle(costs):
+    assert plan_of(history.version_history(costs, SPEC)).count(") Exchange") == 1
+
+
+def test_neither_a_hot_key_nor_keyless_rows_pile_up_in_one_task(spark):
+    rows = large_extract(spark, 30_000, "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END")
+    with rows_shuffled(spark) as shuffled:
+        assert history.version_history(rows, SPEC).toArrow().num_rows == 10_001
+    assert 10_001 <= sum(shuffled) < 10_100
+
+
+def test_repeats_among_all_keys_are_reduced_before_any_shuffle(spark):
+    rows = large_extract(spark, 100_000, "id div 10")
+    with rows_shuffled(spark) as shuffled:
+        assert values_of(history.version_history(rows, SPEC), "cost") == list(range(9, 100_000, 10))
+    assert 10_000 <= sum(shuffled) < 20_100
+
+
 def test_merging_in_any_order_or_twice_gives_the_same_table(costs, tmp_path):
     merged = history.MergedExtracts(costs, str(tmp_path))
     for day in ("20240705", "20240702", "20240701", "20240704", "20240702"):

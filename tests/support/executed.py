@@ -42,6 +42,19 @@ def rows_made(spark: SparkSession, described_by: str) -> Iterator[list[int]]:
             made += [int(rows.replace(",", "")) for rows in re.findall(r"number of output rows: ([\d,]+)", nodes)]
 
 
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of rows that every exchange wrote."""
+    store, shuffled = spark._jsparkSession.sharedState().statusStore(), []
+    with executed_plans(spark) as plans:
+        yield shuffled
+    executions = store.executionsList()
+    for index in range(executions.size() - len(plans), executions.size()):
+        number = executions.apply(index).executionId()
+        drawn = store.planGraph(number).makeDotFile(store.executionMetrics(number))
+        shuffled += [int(rows.replace(",", "")) for rows in re.findall(r"shuffle records written: ([\d,]+)", drawn)]
+
+
 @contextmanager
 def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
     """A list that, after the block, holds the number of tasks of every stage of its jobs."""
