extract_changes: stop shuffling each key twice

Symptom: With one shuffle left of the two that took 202 MB, the query still shuffled 130 MB for 27 MB of vendor costs.
Evidence: Each of the 2,251,809 shuffled rows carried its key both as a number and as text, although the text only breaks ties.
Fix: The text travels only where it is not the plain spelling of the number, and is restored after the shuffle, so ties fall as before. Version histories share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 446 -> 422 s, shuffle 2.20 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.30 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 1684 -> 1543 s, shuffle 13.56 -> 7.28 GB, spill 5.13 -> 0.00 GB, read 1.56 -> 1.79 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 906 -> 185 MB; with hot keys, at 1 GB of input CPU 412 -> 411 s, shuffle 1.88 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.61 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions import keys
-from feedwharf.functions.quoting import identifiers
+from feedwharf.functions.quoting import identifier, identifiers
 from feedwharf.functions.readings import reading
 from feedwharf.operators.ordered import greatest_row
 
@@ -122,7 +122,7 @@ def winners(
     """
     rows, group = versioned_rows(table, needed, within), ["row_key", *within]
     if repeats and repeats.otherwise_rare:
-        rows = _reduce_keys(rows, group, repeats.frequent_keys).repartition("row_key")
+        rows = _shuffle_by_key(_reduce_keys(rows, group, repeats.frequent_keys), table.columns[0])
     return greatest_row(rows, group, [ROW_VERSION])
 
 
@@ -137,3 +137,10 @@ def _reduce_keys(rows: DataFrame, group: Sequence[str], row_keys: Sequence[int])
         return rows
     chosen = F.col("row_key").isin(*row_keys)
     return rows.where(~chosen).unionByName(greatest_row(rows.where(chosen), group, [ROW_VERSION]))
+
+
+def _shuffle_by_key(rows: DataFrame, key_column: str) -> DataFrame:
+    """The key's text is needed to break ties, but travels only where it is not the plain spelling of ``row_key``."""
+    text, plain = F.col(identifier(key_column)), F.col("row_key").cast("string")
+    shuffled = rows.withColumn(key_column, F.nullif(text, plain)).repartition("row_key")
+    return shuffled.withColumn(key_column, F.coalesce(text, plain))

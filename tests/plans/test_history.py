@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -90,6 +91,32 @@ def test_change_feed(costs):
     )
 
 
+@pytest.mark.parametrize("times", REPEATS)
+def test_change_feed_of_ties_nulls_and_repeated_rows(odd_costs, times):
+    changes = history.change_feed(repeated(odd_costs, times), SPEC)
+    assert_same_rows(
+        changes.select("ingest_ds", "row_key", "change", "old.cost", "new.cost"),
+        [
+            ("20240702", 1, "update", 5, 7),
+            ("20240702", 2, "update", 9, None),
+            ("20240703", 1, "delete", 7, None),
+            ("20240703", 2, "delete", None, None),
+            ("20240704", 2, "insert", None, None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("kept", ["false", "key IS NULL", "key = '3'"])
+def test_there_are_no_changes_without_dated_keys(odd_costs, kept):
+    assert history.change_feed(odd_costs.where(kept), SPEC).isEmpty()
+
+
+def test_a_change_feed_takes_one_shuffle_which_leaves_out_plainly_spelled_keys(spark):
+    plan = plan_of(history.change_feed(large_extract(spark, 100, "id"), SPEC))
+    before_shuffle, _ = plan.split(") Exchange")
+    assert re.search(r"= cast\(row_key#\w+ as string\)\)+ null else key#", before_shuffle)
+
+
 def test_version_history(costs):
     assert_same_rows(
         history.version_history(costs, SPEC),
